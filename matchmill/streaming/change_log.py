@@ -1,0 +1,54 @@
+"""A keyed table that takes upserts and deletions at the cost of the change, not of the table."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchmill.operators.ranking import last_per_key
+from matchmill.sources.warehouse import Warehouse
+
+FOLD_AFTER_BATCHES = 16
+_VERSION = "_version"
+_DELETED = "_deleted"
+
+
+class ChangeLog:
+    """Changed rows are appended with a version, and readers take the latest per key.
+
+    Once the log has `FOLD_AFTER_BATCHES` parts, the next change rewrites it as the current rows alone.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str]):
+        self.warehouse, self.name, self.keys = warehouse, name, keys
+
+    def exists(self) -> bool:
+        """Whether any change was applied yet."""
+        return self.warehouse.has(self.name)
+
+    def current(self, choose_keys: Callable[[DataFrame], DataFrame] = lambda log: log) -> DataFrame:
+        """The table as it stands. ``choose_keys`` may filter on key columns before versions are compared."""
+        log = choose_keys(self.warehouse.read(self.name))
+        live = self._live(log) if self._parts() > 1 else log.where(~F.col(_DELETED))
+        return live.drop(_VERSION, _DELETED)
+
+    def apply(
+        self, changes: DataFrame, deleted: str | None = None, also_append: Mapping[str, DataFrame] | None = None
+    ) -> None:
+        """Upsert rows, at most one per key; where their boolean column ``deleted`` is true, delete the key instead.
+
+        ``also_append`` adds rows to other tables in the same commit.
+        """
+        flagged = changes.withColumnRenamed(deleted, _DELETED) if deleted else changes.withColumn(_DELETED, F.lit(False))
+        entries = flagged.withColumn(_VERSION, F.lit(self.warehouse.version).cast("long"))
+        if self._parts() < FOLD_AFTER_BATCHES:
+            self.warehouse.commit(append={self.name: entries, **(also_append or {})})
+        else:
+            folded = self._live(self.warehouse.read(self.name).unionByName(entries))
+            self.warehouse.commit(replace={self.name: folded}, append=also_append)
+
+    def _parts(self) -> int:
+        return len(self.warehouse.locations(self.name)) if self.exists() else 0
+
+    def _live(self, log: DataFrame) -> DataFrame:
+        return last_per_key(log, self.keys, [_VERSION]).where(~F.col(_DELETED)).select(*log.columns)
