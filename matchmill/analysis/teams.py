@@ -35,6 +35,7 @@ def role_distribution(match_documents: DataFrame) -> DataFrame:
     roles = (
         first_copies(parse_headers(match_documents), seats)
         .select(F.inline("seats"))
+        .where(F.isnotnull("championName"))
         .groupBy(F.col("championName").alias("champion"), role.alias("role_name"))
         .agg(F.count("*").alias("games"), win_rate().alias("win_rate"), F.avg("totalMinionsKilled").alias("avg_minions"))
     )

@@ -18,6 +18,12 @@ def _json_list(values: str, name: str, element: str) -> str:
     return f"CASE WHEN {values} IS NOT NULL THEN '[' || coalesce({joined}, '') || ']' END"
 
 
+def _json_string(value: str) -> str:
+    """DuckDB escapes control characters with upper-case digits, so those are written one by one and lowered."""
+    escaped = "if(unicode(letter) < 32, lower(to_json(letter)::TEXT), to_json(letter)::TEXT)[2:-2]"
+    return f"""'"' || array_to_string([{escaped} FOR letter IN string_split({value}, '')], '') || '"' """
+
+
 def _json_object(value: str, **members: str) -> str:
     pairs = " || ', ' || ".join(f"""'"{key}": ' || coalesce({members[key]}, 'null')""" for key in sorted(members))
     return f"CASE WHEN {value} IS NOT NULL THEN '{{' || {pairs} || '}}' END"
@@ -29,7 +35,7 @@ _TEAM = _json_object(
     win="team.win::TEXT",
     teamId="team.teamId::TEXT",
     objectives=_json_object("team.objectives", **_OBJECTIVES),
-    bans=_json_list("team.bans", "ban", "to_json(ban)::TEXT"),
+    bans=_json_list("team.bans", "ban", _json_string("ban")),
 )
 _RENAMED_EXTRACT = "(SELECT * RENAME (gold AS gold_earned, damage AS total_damage_to_champions) FROM participants_extract)"
 _NARROW_EXTRACT = f"(SELECT DISTINCT * EXCLUDE (team_id, item_ids) FROM {_RENAMED_EXTRACT})"

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from matchmill.session import build_session
+from tests.builders import SCHEMAS, write_tables
+from tests.hostile import hostile_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +39,13 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def medium_dir(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
