@@ -17,7 +17,7 @@ from matchmill.arguments import require_counts
 from matchmill.facts import player_picks, with_start_time
 from matchmill.functions.columns import first_elements
 from matchmill.operators.joins import skew_join
-from matchmill.operators.kernels import best_columns, dense_rows
+from matchmill.operators.kernels import best_columns, dense_rows, symmetric_inverse
 from matchmill.operators.sequences import running_count, with_running
 from matchmill.sources.schemas import BOT
 from matchmill.sources.scratch import checkpointed, staged
@@ -100,7 +100,7 @@ def _item_weights(pools: DataFrame, width: int) -> np.ndarray:
     summed = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
     gram = PENALTY_PER_PLAYER * pools.count() * np.eye(width)
     gram.flat[summed["cell"].to_numpy()] += summed["product"].to_numpy()
-    precision = np.linalg.inv(gram)
+    precision = symmetric_inverse(gram)
     return np.eye(width) - precision / precision.diagonal()
 
 

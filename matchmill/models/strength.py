@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmill.facts import champion_records, lineups, victories
+from matchmill.operators.kernels import symmetric_inverse
 from matchmill.sources.scratch import checkpointed
 from matchmill.sources.tables import read_table
 
@@ -47,7 +48,7 @@ def bradley_terry(wins: np.ndarray) -> np.ndarray:
         variance = meetings * chance * chance.T
         # Strengths are only defined up to a factor. Adding a constant to the Hessian picks the step that sums to 0.
         hessian = np.diag(variance.sum(axis=1)) - variance + 1
-        step = np.linalg.solve(hessian, (wins * chance.T - wins.T * chance).sum(axis=1))
+        step = symmetric_inverse(hessian) @ (wins * chance.T - wins.T * chance).sum(axis=1)
         while np.abs(step).max(initial=0) > 0.1 and (wins * (log_chances(log_strength + step) - current)).sum() < 0:
             step /= 2
         log_strength += step

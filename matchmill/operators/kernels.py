@@ -1,4 +1,4 @@
-"""The NumPy steps that run inside tasks, each on an Arrow batch of bounded size.
+"""The few NumPy steps of the library, each on an Arrow batch or a matrix of bounded size.
 
 The module is pickled by value and imports nothing else from this package, so executors need not have it installed.
 """
@@ -57,6 +57,15 @@ def dense_rows(profiles: pa.ListArray, width: int | None = None) -> np.ndarray:
     return matrix
 
 
+def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a small symmetric matrix, by way of its eigenvalues.
+
+    ``numpy.linalg.inv`` is avoided on purpose: with some OpenBLAS builds its threaded LU factorisation hangs in a
+    process that has forked, and starting a Spark session forks.
+    """
+    return np.linalg.pinv(matrix, hermitian=True)
+
+
 def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, rank from 1 and column of each row's ``count`` highest finite scores. Ties go to the first column."""
     best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
