@@ -37,10 +37,11 @@ def weekly_retention(participants: DataFrame, match_headers: DataFrame) -> DataF
 
 def daily_player_sketches(participants: DataFrame, match_headers: DataFrame) -> DataFrame:
     """``region, day, players``: a HyperLogLog sketch of each day's players. Sketches merge without double counting."""
+    # The sketch would skip an empty text, which is an id like any other; its hash is not skipped.
     return (
         _appearances(participants, match_headers)
         .groupBy(region_of().alias("region"), "day")
-        .agg(F.hll_sketch_agg("puuid", SKETCH_PRECISION).alias("players"))
+        .agg(F.hll_sketch_agg(F.xxhash64("puuid"), SKETCH_PRECISION).alias("players"))
     )
 
 

@@ -39,7 +39,8 @@ def playstyle_clusters(participants: DataFrame, clusters: int = 6, min_games: in
 
 
 def _assigned(points: DataFrame, clusters: int, starts: int) -> DataFrame:
-    if clusters == 1 or points.isEmpty():
+    # MLlib needs at least two clusters and two different points.
+    if clusters == 1 or not points.agg(F.min("point") < F.max("point")).first()[0]:
         return points.withColumn("cluster_id", F.lit(0))
     vectors = points.withColumn("features", array_to_vector("point"))
     attempts = [KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id") for seed in range(starts)]

@@ -44,7 +44,7 @@ class ConcurrentChangeError(RuntimeError):
 
 
 class Warehouse:
-    """The tables of a folder, as they were when it was opened or last committed to through this object."""
+    """The tables of a folder as they were when it was opened, plus what was committed through this object since."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -134,14 +134,16 @@ class Warehouse:
         return int(name.removesuffix(".json")), json.loads(self.folder.read_text(f"{_COMMITS}/{name}"))
 
     def _publish(self, entries: Mapping[str, dict], notes: Mapping[str, str]) -> None:
+        def updated(manifest: dict) -> dict:
+            return {"tables": {**manifest["tables"], **entries}, "notes": {**manifest["notes"], **notes}}
+
         with _PUBLISHING:
             version, newest = self._newest()
             changed = [name for name in entries if newest["tables"].get(name) != self._manifest["tables"].get(name)]
             if changed:
                 raise ConcurrentChangeError(f"Changed by another job meanwhile: {', '.join(changed)}")
-            manifest = {"tables": {**newest["tables"], **entries}, "notes": {**newest["notes"], **notes}}
-            self.folder.create_text(f"{_COMMITS}/{version + 1:012d}.json", json.dumps(manifest))
-            self.version, self._manifest = version + 1, manifest
+            self.folder.create_text(f"{_COMMITS}/{version + 1:012d}.json", json.dumps(updated(newest)))
+            self.version, self._manifest = version + 1, updated(self._manifest)
         for name in entries:
             log.info("Committed %s: %s", name, self.locations(name)[-1])
 
