@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matchmill.arguments import require_counts
 from matchmill.facts import champion_records, lineups, teams, victories
 from matchmill.functions.measures import percent, win_rate
-from matchmill.operators.joins import MAX_BROADCAST_KEYS
+from matchmill.operators.joins import fits_broadcast, skew_join
 from matchmill.operators.unions import stacked
 from matchmill.sources.schemas import TEAM_SIZE
 from matchmill.sources.scratch import checkpointed
@@ -80,11 +80,10 @@ def frequent_team_cores(participants: DataFrame, min_games: int = 3, one_in: int
         candidates = full_teams.select(F.inline(_subsets(F.col("champions"), size)), "win")
         if levels:
             smaller = levels[-1].select(*names[:-1])
-            # A team holds only so many sets of one size, which bounds how many sets can be that frequent.
-            if math.comb(TEAM_SIZE, size - 1) * one_in <= MAX_BROADCAST_KEYS // size:
+            if fits_broadcast(smaller):
                 smaller = F.broadcast(smaller)
             for part in (names[:-1], names[1:]):
-                candidates = candidates.join(smaller.toDF(*part), part, "left_semi")
+                candidates = skew_join(candidates, smaller.toDF(*part), part, "left_semi")
         counts = candidates.groupBy(*names).agg(F.count("*").alias("games"), win_rate().alias("win_rate"))
         padding = [F.lit(None).cast("string").alias(name) for name in _CORE_COLUMNS[size:]]
         frequent = counts.where(F.col("games") >= threshold)

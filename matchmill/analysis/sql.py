@@ -177,3 +177,17 @@ WITH seen AS (
     WHERE queue = 'RANKED_SOLO_5x5' GROUP BY 1, 2)
 SELECT games.puuid, match_id, start_time, league_points, fetched_at AS points_seen_at
 FROM {GAMES} AS games ASOF LEFT JOIN seen ON games.puuid = seen.puuid AND start_time >= fetched_at"""
+
+CHAMPION_BAN_RATES = """
+WITH bans AS (
+    FROM (SELECT match_id, unnest(team.bans) AS champion
+          FROM (SELECT match_id, unnest(teams) AS team FROM match_headers_extract))
+    WHERE COLUMNS(*) IS NOT NULL)
+SELECT champion, count(DISTINCT match_id) AS banned_in,
+       100 * banned_in / (SELECT count(DISTINCT match_id) FROM bans) AS ban_rate
+FROM bans GROUP BY 1"""
+
+ITEM_WIN_RATES = f"""
+SELECT item_id, count(*) AS games, count(DISTINCT champion) AS champions_count, {WIN_RATE} AS win_rate
+FROM (SELECT DISTINCT match_id, puuid, champion, win, unnest(item_ids) AS item_id FROM participants_extract)
+WHERE match_id IS NOT NULL AND item_id IS NOT NULL GROUP BY 1 HAVING games >= 10"""

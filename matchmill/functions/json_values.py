@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 
 
 def parse_whole(text: Column) -> Column:
-    """Parse text that is exactly one JSON value into a variant; anything else gives null.
+    """Parse JSON text into a variant. Text that is malformed, cut off or followed by debris gives null.
 
-    The parser stops after the first value, so the text is put inside an object whose last key is only reached if
-    nothing trails that value.
+    The parser stops after the first value. Wrapping the text makes it read on, and so stumble over what trails it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}')))
-
-    def unwrap(parsed: Column) -> Column:
-        return F.when(F.try_variant_get(parsed, "$.whole", "boolean"), F.try_variant_get(parsed, "$.value", "variant"))
-
-    return F.transform(F.array(wrapped), unwrap)[0]
+    wrapped = F.concat(F.lit('[[{"value":'), text, F.lit("}]]"))
+    return F.try_variant_get(F.try_parse_json(wrapped), "$[0][0].value", "variant")
 
 
 def strictly(value: Column, sql_type: str) -> Column:

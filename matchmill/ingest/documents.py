@@ -51,31 +51,29 @@ def parse_headers(match_documents: DataFrame) -> DataFrame:
 
     ``requested_id`` is the id that was asked for, and ``match_id`` the one that the document states.
     """
-    served = F.col("status").eqNullSafe(STATUS_OK)
-    requests = match_documents.select(
-        "fetch_id",
-        F.col("match_id").alias("requested_id"),
-        "fetched_at",
-        served.alias("served"),
-        evaluated_once(parse_whole(F.when(served, F.col("body")))).alias("document"),
-    )
-    header = F.col("document").try_cast(HEADER_SCHEMA)
-    match_id = strictly(header["metadata"]["matchId"], "string")
+    served, header = F.col("status").eqNullSafe(STATUS_OK), F.col("header")
     fault = (
-        F.when(~F.col("served"), "failed_request")
+        F.when(~served, "failed_request")
         .when(header.isNull(), "bad_json")
-        .when(match_id.isNull(), "no_match_id")
+        .when(F.isnull("match_id"), "no_match_id")
         .when(header["info"].isNull(), "no_info")
     )
-    return requests.select(
-        "fetch_id",
-        "requested_id",
-        "fetched_at",
-        "document",
-        fault.isNull().alias("usable"),
-        fault.alias("fault"),
-        match_id.alias("match_id"),
-        *_typed(header["info"], HEADER_KEYS, MATCH_HEADERS),
+    return (
+        match_documents.withColumnRenamed("match_id", "requested_id")
+        .withColumn("document", evaluated_once(parse_whole(F.when(served, F.col("body")))))
+        .withColumn("header", F.col("document").try_cast(HEADER_SCHEMA))
+        .withColumn("match_id", strictly(header["metadata"]["matchId"], "string"))
+        .withColumn("fault", fault)
+        .select(
+            "fetch_id",
+            "requested_id",
+            "fetched_at",
+            "document",
+            F.isnull("fault").alias("usable"),
+            "fault",
+            "match_id",
+            *_typed(header["info"], HEADER_KEYS, MATCH_HEADERS),
+        )
     )
 
 

@@ -119,3 +119,28 @@ SELECT listed.*, coalesce(attempts, 0) AS attempts, status AS last_status
 FROM listed ANTI JOIN match_headers USING (match_id)
 ANTI JOIN (SELECT match_id FROM match_documents WHERE status = 200) USING (match_id)
 LEFT JOIN last_attempts USING (match_id)"""
+
+FETCH_RETRY_OUTCOMES = """
+SELECT first_status, count(*) AS matches_count, count(*) FILTER (requests > 1) AS retried, count(wait) AS recovered,
+       avg(wait) / 1e6 AS avg_wait_seconds, 100 * recovered / nullif(retried, 0) AS recovery_rate
+FROM (SELECT first(status ORDER BY fetched_at, fetch_id) AS first_status, count(*) AS requests,
+             min(epoch_us(fetched_at)) FILTER (status = 200) - min(epoch_us(fetched_at)) AS wait
+      FROM match_documents GROUP BY match_id)
+WHERE first_status IS DISTINCT FROM 200 GROUP BY 1"""
+
+DOCUMENT_CORRECTIONS = f"""
+WITH headers AS (
+         SELECT fetch_id, match_id, NULL::INT AS participant_pos, COLUMNS('^game_')::TEXT FROM {USABLE_DOCUMENTS}),
+     seats AS (
+         SELECT fetch_id, match_id, participant_pos, COLUMNS(* EXCLUDE (fetch_id, match_id, participant_pos))::TEXT
+         FROM ({FLATTEN_PARTICIPANTS})),
+     cells AS (
+         FROM headers UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('^game_')))
+         UNION ALL
+         FROM seats UNPIVOT INCLUDE NULLS (
+             value FOR column_name IN (COLUMNS(* EXCLUDE (fetch_id, match_id, participant_pos)))))
+SELECT earlier.match_id, earlier.participant_pos, column_name, earlier.value AS old_value, later.value AS new_value
+FROM cells AS earlier JOIN cells AS later USING (match_id, column_name)
+WHERE earlier.fetch_id IN (SELECT min(fetch_id) FROM headers GROUP BY match_id)
+  AND later.fetch_id IN (SELECT max(fetch_id) FROM headers GROUP BY match_id)
+  AND earlier.participant_pos IS NOT DISTINCT FROM later.participant_pos AND old_value IS DISTINCT FROM new_value"""

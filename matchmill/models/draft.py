@@ -2,10 +2,9 @@
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,9 +47,11 @@ def drafts(participants: DataFrame, match_headers: DataFrame) -> DataFrame:
 
 
 def draft_win_prediction(participants: DataFrame, match_headers: DataFrame) -> DataFrame:
-    """Side A's chance in each held-out match, by ridge logistic regression with one effect per champion.
+    """Side A's chance in each held-out match, from log odds that are a sum of one effect per champion.
 
-    Every training match is also shown from side B, so a champion's effect is the same on either side.
+    Drafts leave the odds close to even, where one Newton step of a logistic fit is as good as converged. That step
+    is a ridge regression on labels of +2 and -2, which takes one pass over the matches instead of a hundred. Every
+    training match is also shown from side B, so a champion's effect is the same on either side.
     """
     matches = checkpointed(drafts(participants, match_headers))
     earlier, later = matches.where(~F.col("held_out")), matches.where("held_out")
@@ -59,17 +60,15 @@ def draft_win_prediction(participants: DataFrame, match_headers: DataFrame) -> D
         return later.select("match_id", "a_won", F.lit(0.5).alias("p_a_wins"))
 
     def view(own: str, other: str, won: Column) -> Column:
-        return F.struct(_tokens(own, other).alias("tokens"), won.cast("double").alias("label"))
+        return F.struct(_tokens(own, other).alias("tokens"), F.when(won, 2.0).otherwise(-2.0).alias("label"))
 
     views = F.array(view("side_a", "side_b", F.col("a_won")), view("side_b", "side_a", ~F.col("a_won")))
     training = earlier.select(F.inline(views))
     encoder = CountVectorizer(inputCol="tokens", outputCol="features").fit(training)
-    penalty = 1 / (2 * training_matches * PRIOR_SPREAD**2)
-    model = LogisticRegression(regParam=penalty, fitIntercept=False, standardization=False, tol=1e-5).fit(
-        encoder.transform(training)
-    )
+    ridge = LinearRegression(regParam=4 / (training_matches * PRIOR_SPREAD**2), fitIntercept=False, standardization=False)
+    model = ridge.fit(encoder.transform(training))
     scored = model.transform(encoder.transform(later.withColumn("tokens", _tokens("side_a", "side_b"))))
-    return scored.select("match_id", "a_won", vector_to_array("probability")[1].alias("p_a_wins"))
+    return scored.select("match_id", "a_won", (1 / (1 + F.exp(-F.col("prediction")))).alias("p_a_wins"))
 
 
 def prediction_quality(predictions: DataFrame) -> DataFrame:

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
 from matchmill.functions.columns import all_present
+from matchmill.operators.components import both_directions
 from matchmill.operators.joins import skew_join
 from matchmill.sources.schemas import BOT
-from matchmill.sources.scratch import staged
+from matchmill.sources.scratch import checkpointed, staged
 
-# A real match has ten seats. An id with more than this many is a collision, and may hold any share of the table.
-MAX_ORDINARY_SEATS = 32
+# A real match has ten rows, or a few times as many if it was loaded again. An id with more rows than this is a
+# collision, and may hold any share of the table.
+MAX_ORDINARY_ROWS = 64
 _TEAM = ["match_id", "win"]
+_DUO = ["node", "neighbour"]
 
 
 def teammate_links(participants: DataFrame, min_matches: int = 3) -> DataFrame:
@@ -22,37 +25,53 @@ def teammate_links(participants: DataFrame, min_matches: int = 3) -> DataFrame:
     either, so those largest only need to confirm duos that were found elsewhere.
     """
     require_counts(min_matches=min_matches)
-    seats = participants.where(all_present(*_TEAM) & (F.col("puuid") != BOT)).select(*_TEAM, "puuid").distinct()
-    seats = staged(skew_join(seats, seats.groupBy("match_id").agg(F.count("*").alias("size")), "match_id"))
-    oversized = seats.where(F.col("size") > MAX_ORDINARY_SEATS)
-    together = _ordinary_duos(seats.where(F.col("size") <= MAX_ORDINARY_SEATS))
-    if not oversized.isEmpty():
-        together = together.unionByName(_oversized_duos(oversized, together, min_matches))
-    links = together.groupBy("node", "neighbour").agg(F.count_distinct("match_id").alias("weight"))
-    return links.where(F.col("weight") >= min_matches)
+    seats = participants.where(all_present(*_TEAM) & (F.col("puuid") != BOT)).select(*_TEAM, "puuid")
+    sizes = staged(seats.groupBy("match_id").agg(F.count("*").alias("size")).where(F.col("size") > MAX_ORDINARY_ROWS))
+    if sizes.isEmpty():
+        together = _ordinary_duos(seats)
+    else:
+        ordinary = _ordinary_duos(skew_join(seats, sizes, "match_id", "left_anti"))
+        together = _with_oversized(ordinary, checkpointed(skew_join(seats, sizes, "match_id").distinct()), min_matches)
+    return _summed(together).where(F.col("weight") >= min_matches)
 
 
 def _ordinary_duos(seats: DataFrame) -> DataFrame:
-    later = F.slice("team", F.col("index") + 2, MAX_ORDINARY_SEATS)
+    won, puuid = F.col("win"), F.col("puuid")
+    sides = seats.groupBy("match_id").agg(
+        F.sort_array(F.collect_set(F.when(won, puuid))).alias("winners"),
+        F.sort_array(F.collect_set(F.when(~won, puuid))).alias("losers"),
+    )
+    # Contradicting rows can put two players on both sides of one match, which still is one match.
+    both_won = F.array_contains("winners", F.col("node")) & F.array_contains("winners", F.col("neighbour"))
     return (
-        seats.groupBy(*_TEAM)
-        .agg(F.sort_array(F.collect_list("puuid")).alias("team"))
-        .select("match_id", "team", F.posexplode("team").alias("index", "node"))
-        .select("node", F.explode(later).alias("neighbour"), "match_id")
+        sides.select("winners", F.posexplode(F.array("winners", "losers")).alias("side", "team"))
+        .select("*", F.posexplode("team").alias("index", "node"))
+        .withColumn("neighbour", F.explode(F.slice("team", F.col("index") + 2, MAX_ORDINARY_ROWS)))
+        .where((F.col("side") == 0) | ~both_won)
+        .select(*_DUO, F.lit(1).alias("weight"))
     )
 
 
-def _oversized_duos(seats: DataFrame, found: DataFrame, min_matches: int) -> DataFrame:
+def _with_oversized(ordinary: DataFrame, seats: DataFrame, min_matches: int) -> DataFrame:
     def seats_of(end: str, rows: DataFrame) -> DataFrame:
         return rows.select(F.col("puuid").alias(end), *_TEAM)
 
     by_size = Window.partitionBy("puuid").orderBy(F.desc("size"), "match_id")
-    largest = seats.withColumn("rank", F.dense_rank().over(by_size)).where(F.col("rank") < min_matches)
-    probes = seats.join(largest, ["puuid", "match_id"], "left_anti")
-    met = skew_join(seats_of("node", probes), seats_of("neighbour", probes), _TEAM).where("node < neighbour")
-    candidates = found.select("node", "neighbour").union(met.select("node", "neighbour")).distinct()
-    return (
-        skew_join(candidates, seats_of("node", seats), "node")
-        .join(seats_of("neighbour", seats), ["neighbour", *_TEAM], "left_semi")
-        .select("node", "neighbour", "match_id")
+    largest = checkpointed(seats.withColumn("rank", F.dense_rank().over(by_size)).where(F.col("rank") < min_matches))
+    others = skew_join(seats, largest.select("puuid", "match_id"), ["puuid", "match_id"], "left_anti")
+    met = checkpointed(
+        skew_join(seats_of("node", others), seats_of("neighbour", others), _TEAM)
+        .where(F.col("node") < F.col("neighbour"))
+        .select(*_DUO, "match_id")
+    )
+    candidates = staged(_summed(ordinary.unionByName(met.select(*_DUO, F.lit(0).alias("weight")))))
+    confirmed = (
+        skew_join(both_directions(candidates.select(*_DUO)), seats_of("node", largest), "node")
+        .transform(skew_join, seats_of("neighbour", seats), ["neighbour", *_TEAM], "left_semi")
+        .select(F.least(*_DUO).alias("node"), F.greatest(*_DUO).alias("neighbour"), "match_id")
     )
+    return candidates.unionByName(met.unionByName(confirmed).distinct().select(*_DUO, F.lit(1).alias("weight")))
+
+
+def _summed(duos: DataFrame) -> DataFrame:
+    return duos.groupBy(*_DUO).agg(F.sum("weight").alias("weight"))

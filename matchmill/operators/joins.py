@@ -6,37 +6,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.functions.columns import quoted
+from matchmill.functions.measures import total
 
-# At eight bytes a key, a broadcast of this many stays in the tens of megabytes.
-MAX_BROADCAST_KEYS = 2_000_000
-_KEY_HASH = "_key_hash"
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_ROW = 32
 
 
 def skew_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which adaptive execution is always free to split a hot key of ``facts`` over many tasks.
+    """An inner or left equi-join in which adaptive execution is free to split a hot key of ``facts`` over many tasks.
 
     Spark splits a skewed join only if both sides are shuffled just for it and nothing after it relies on its
     partitioning. A lookup that was aggregated by the join key, the usual case here, breaks the first condition, and a
     following aggregation by that key breaks the second. Joining on the key's hash as well changes no result but gives
     the join a partitioning of its own. A lookup that proves small is still broadcast.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
-    joined = facts.withColumn(_KEY_HASH, key_hash).join(lookup.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
-    added = [] if how in ("left_semi", "left_anti") else [name for name in lookup.columns if name not in keys]
-    return joined.select(*map(quoted, facts.columns + added))
+    renamed = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    condition = " AND ".join(
+        "{0} = {1} AND hash(string({0})) = hash(string({1}))".format(*map(quoted, names)) for names in renamed.items()
+    )
+    return facts.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether a table of flat columns is at most `MAX_BROADCAST_BYTES` large.
+
+    Spark would find out too, but only after it has begun to shuffle the other, huge side of the join.
+    """
+    row_bytes = F.octet_length(F.concat_ws("", *map(quoted, rows.columns))) + _BYTES_PER_ROW
+    return rows.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def without_keys(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is null or not among the arrivals. They are not shuffled unless the keys are many."""
+    keys = arrivals.select(key).distinct()
+    return skew_join(stored, F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_anti")
 
 
 def near_keys(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     """Thin out ``stored`` before it is shuffled to meet a much smaller table.
 
-    Every row whose key (null included) occurs in ``arrivals`` stays, and possibly others. The keys are broadcast only
-    if they are few; with more than `MAX_BROADCAST_KEYS` arrivals all rows stay.
+    Every row whose key (null included) occurs in ``arrivals`` stays, and possibly others: all of them, if the keys
+    are too many to broadcast.
     """
-    if arrivals.count() > MAX_BROADCAST_KEYS:
+    wanted = arrivals.select(F.xxhash64(key).alias("_wanted")).distinct()
+    if not fits_broadcast(wanted):
         return stored
-    wanted = arrivals.select(F.xxhash64(key).alias(_KEY_HASH))
-    return stored.join(F.broadcast(wanted), F.xxhash64(key) == F.col(_KEY_HASH), "left_semi")
+    return stored.join(F.broadcast(wanted), F.xxhash64(key) == F.col("_wanted"), "left_semi")
 
 
 def unseen_rows(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:

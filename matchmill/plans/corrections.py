@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.ingest.documents import parse_headers
-from matchmill.operators.joins import near_keys, skew_join
+from matchmill.operators.joins import near_keys, skew_join, without_keys
 from matchmill.operators.ranking import last_per_key
 from matchmill.sources.schemas import MATCH_HEADERS
 from matchmill.sources.scratch import checkpointed
@@ -25,8 +25,7 @@ def latest_headers(match_documents: DataFrame) -> DataFrame:
 
 def with_matches_replaced(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """``fresh`` and the stored rows of all other matches. Stored rows without an id stay."""
-    kept = skew_join(stored, fresh.select("match_id").distinct(), "match_id", "left_anti")
-    return kept.unionByName(fresh, allowMissingColumns=True)
+    return without_keys(stored, fresh, "match_id").unionByName(fresh, allowMissingColumns=True)
 
 
 def upsert_match_headers(target: Warehouse, headers: DataFrame) -> DataFrame:

@@ -9,21 +9,41 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmill.operators.unions import merged, stacked
+from matchmill.operators.joins import unseen_rows
+from matchmill.operators.unions import aligned, merged, stacked
 from matchmill.sources.schemas import STORED_TABLES
 from matchmill.sources.tables import with_stored_names
 from matchmill.sources.warehouse import Warehouse, working_copy
 
 EXTRACT_SUFFIX = "_extract"
+_MERGED = "merged"
 
 
-def merge_tables(target: Warehouse, extracts: Mapping[str, DataFrame]) -> DataFrame:
-    """Replace each named table by its `merged` rows with its extract, all in one commit.
+def merge_into(target: Warehouse, extracts: Mapping[str, DataFrame], one_folder: bool = False) -> None:
+    """Make each named table its `merged` rows with its extract, all in one commit.
 
-    Returns the shapes before and after. ``duplicates_removed`` includes repeats that were stored already.
+    A table has to be shuffled whole only to find its own repeats or to take on new columns. If a merge was the last
+    to write it and the columns stay, just the extract's unseen rows are added: in a folder of their own, or with
+    ``one_folder`` in a copy of the table.
     """
+    replace, append = {}, {}
+    for name, stored in target.read_all(list(extracts)).items():
+        extract = with_stored_names(extracts[name])
+        if target.label(name) != _MERGED or aligned(extract, stored).dtypes != stored.dtypes:
+            replace[name] = merged(with_stored_names(stored), extract)
+            continue
+        unseen = unseen_rows(aligned(extract, stored), stored, key=stored.columns[0])
+        if one_folder:
+            replace[name] = stored.unionByName(unseen)
+        else:
+            append[name] = unseen
+    target.commit(replace, append, label=_MERGED)
+
+
+def merge_tables(target: Warehouse, extracts: Mapping[str, DataFrame]) -> DataFrame:
+    """`merge_into`, returning the shapes before and after. ``duplicates_removed`` includes stored repeats."""
     old = target.read_all(list(extracts))
-    target.commit({name: merged(with_stored_names(old[name]), with_stored_names(extracts[name])) for name in old})
+    merge_into(target, extracts)
     shapes = _shapes(old=old, new=extracts, final=target.read_all(list(old)))
     return shapes.withColumn("duplicates_removed", F.col("old_rows") + F.col("new_rows") - F.col("final_rows"))
 
@@ -93,7 +113,7 @@ def run_merge_schema_drift(
 ) -> DataFrame:
     """Merge one table's extract, whose columns may be renamed or new, and return the merged rows."""
     target, extracts = _open(spark, data_dir, out_dir, extract_dir, [table])
-    merge_tables(target, extracts)
+    merge_into(target, extracts)
     return target.read(table)
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from matchmill.ingest.documents import extract_tables, parse_documents
 from matchmill.ingest.rejects import QUARANTINE_TABLE, document_rejects
 from matchmill.plans.load import trial_database
-from matchmill.plans.merge import merge_tables
+from matchmill.plans.merge import merge_into
 from matchmill.reports.overview import region_activity
 from matchmill.sources.catalog import named_tables, register_tables
 from matchmill.sources.schemas import STORED_TABLES
 from matchmill.sources.scratch import staged
+from matchmill.sources.tables import spread
 from matchmill.sources.warehouse import Warehouse, working_copy
 
 REPORT_TABLE = "region_report"
@@ -31,11 +32,11 @@ def refresh(match_documents: DataFrame, target: Warehouse, database: str) -> Non
     """Bring the target's three tables, their catalog names and its regional report up to date with the documents."""
     landed = _fingerprint(match_documents)
     if target.note("refresh.extracted") != landed:
-        parsed = staged(parse_documents(match_documents))
+        parsed = staged(parse_documents(spread(match_documents)))
         extract = {name + LANDED_SUFFIX: rows for name, rows in extract_tables(parsed).items()}
         target.commit({**extract, QUARANTINE_TABLE: document_rejects(parsed)}, notes={"refresh.extracted": landed})
     if target.note("refresh.merged") != landed:
-        merge_tables(target, {name: target.read(name + LANDED_SUFFIX) for name in STORED_TABLES})
+        merge_into(target, {name: target.read(name + LANDED_SUFFIX) for name in STORED_TABLES}, one_folder=True)
         target.commit(notes={"refresh.merged": landed})
     register_tables(target, database, STORED_TABLES)
     participants = named_tables(target.spark, database, STORED_TABLES)["participants"]

@@ -9,6 +9,7 @@ from matchmill.functions.regions import region_of
 from matchmill.functions.times import instant_of, utc_day
 from matchmill.operators.order_statistics import values_at
 from matchmill.operators.ranking import top
+from matchmill.reports.inspection import value_counts
 from matchmill.sources.tables import read_table
 
 
@@ -59,6 +60,11 @@ def game_mode_counts(match_headers: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("cnt"), F.asc_nulls_last("game_mode"))
 
 
+def region_match_counts(match_headers: DataFrame) -> DataFrame:
+    """Rows per region, most frequent first."""
+    return value_counts(match_headers.select(region_of().alias("region")), "region")
+
+
 def top_game_versions(match_headers: DataFrame, top_n: int = 20) -> DataFrame:
     """The full version texts with the most rows."""
     return top(match_headers.groupBy("game_version").agg(F.count("*").alias("cnt")), "cnt", "game_version", top_n)
@@ -122,6 +128,11 @@ def run_game_mode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_mode_counts(read_table(spark, data_dir, "match_headers"))
 
 
+def run_region_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many matches each region has."""
+    return region_match_counts(read_table(spark, data_dir, "match_headers"))
+
+
 def run_top_game_versions(spark: SparkSession, data_dir: str, top_n: int = 20) -> DataFrame:
     """The most played game versions."""
     return top_game_versions(read_table(spark, data_dir, "match_headers"), top_n)

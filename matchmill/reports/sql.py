@@ -48,6 +48,8 @@ FROM binned GROUP BY ALL ORDER BY bin"""
 
 GAME_MODE_COUNTS = "SELECT game_mode, count(*) AS cnt FROM match_headers GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST"
 
+REGION_MATCH_COUNTS = f"SELECT {REGION} AS region, count(*) AS cnt FROM match_headers GROUP BY 1 ORDER BY 2 DESC, 1"
+
 TOP_GAME_VERSIONS = """
 SELECT game_version, count(*) AS cnt FROM match_headers GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST LIMIT 20"""
 

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Sketches per champion or day number a few hundred; past the default of 128 a task would sort all its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Jobs that iterate use more pieces of generated code per step than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams accept rows however late they come, so their state belongs on disk and not on the heap.

@@ -51,5 +51,9 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(self.child(name))
 
+    def remove_at_exit(self, name: str) -> None:
+        """Have something that this application has just written removed when the application ends."""
+        self._fs.deleteOnExit(self._path(name))
+
     def _path(self, name: str):
         return self._new_path(self.child(name))

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchmill.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,9 +39,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like `checkpointed`, but as Parquet: readers skip columns and partitions, and the planner knows the true size."""
-    location = new_folder(rows.sparkSession, "staged")
-    rows.write.partitionBy(*partition_by).parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    spark, name = rows.sparkSession, f"staged-{uuid.uuid4().hex}"
+    scratch = Folder(spark, scratch_root(spark))
+    rows.write.partitionBy(*partition_by).parquet(scratch.child(name))
+    scratch.remove_at_exit(name)
+    return spark.read.schema(rows.schema).parquet(scratch.child(name))
 
 
 @contextmanager

@@ -33,9 +33,17 @@ def conformed(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has fewer splits than there are cores, before costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """The named tables of a folder. Fails naming every one that is missing."""
-    return [conformed(rows, name) for name, rows in Warehouse(spark, data_dir).read_all(names).items()]
+    tables = {name: conformed(rows, name) for name, rows in Warehouse(spark, data_dir).read_all(names).items()}
+    # Documents compress tenfold and are slow to parse, so the size of their files understates the work.
+    return [spread(rows) if name == "match_documents" else rows for name, rows in tables.items()]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

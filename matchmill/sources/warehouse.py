@@ -49,6 +49,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
+        self.reload()
+
+    def reload(self) -> None:
+        """Take in what other jobs have committed meanwhile."""
         self.version, self._manifest = self._newest()
 
     def has(self, name: str) -> bool:
@@ -81,6 +85,10 @@ class Warehouse:
         """What an earlier commit noted under this key; jobs record their progress this way."""
         return self._manifest["notes"].get(key)
 
+    def label(self, name: str) -> str | None:
+        """The label of the commit that last changed the table."""
+        return self._manifest["tables"].get(name, {}).get("label")
+
     def adopt(self, source: "Warehouse", originals: Mapping[str, str]) -> None:
         """Start each table that is absent here as a working copy of its original in ``source``. No data is copied."""
         absent = {name: original for name, original in originals.items() if not self.has(name)}
@@ -94,6 +102,7 @@ class Warehouse:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         notes: Mapping[str, str] | None = None,
+        label: str | None = None,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
     ) -> None:
@@ -106,7 +115,8 @@ class Warehouse:
             rows, path = tables[name], f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
             writer = rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).partitionBy(*partition_by)
             writer.save(self.folder.child(path))
-            return {"paths": [*earlier.get(name, []), path], "format": file_format, "schema": rows.schema.jsonValue()}
+            paths = [*earlier.get(name, []), path]
+            return {"paths": paths, "format": file_format, "schema": rows.schema.jsonValue(), "label": label}
 
         self._publish(dict(zip(tables, concurrently(self.spark, write, tables))), notes or {})
 

@@ -41,12 +41,17 @@ def start(
 
     Progress is kept under ``name`` beside the tables, so starting again with the same output resumes.
     """
+
+    def apply_to_current_tables(batch: DataFrame, _batch_id: int) -> None:
+        output.reload()
+        apply_batch(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", output.folder.child(f"_streams/{name}"))
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _: apply_batch(batch))
+        .foreachBatch(apply_to_current_tables)
         .start()
     )
 

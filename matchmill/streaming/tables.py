@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from matchmill.ingest.documents import extract_tables, parse_documents
 from matchmill.ingest.rejects import QUARANTINE_TABLE, document_rejects
 from matchmill.operators.joins import near_keys, unseen_rows
-from matchmill.operators.unions import aligned, merged
+from matchmill.operators.unions import aligned
+from matchmill.plans.merge import merge_into
 from matchmill.sources.scratch import cached
+from matchmill.sources.tables import spread
 from matchmill.sources.warehouse import Warehouse, open_output, working_copy
 from matchmill.streaming.runner import read_stream, start
 
@@ -35,7 +37,7 @@ def ingest_batch(match_documents: DataFrame, output: Warehouse) -> None:
 
     A match keeps the header that landed first. A corrected copy of its document adds the participants that differ.
     """
-    with cached(parse_documents(match_documents)) as parsed:
+    with cached(parse_documents(spread(match_documents))) as parsed:
         additions = {**extract_tables(parsed), QUARANTINE_TABLE: document_rejects(parsed)}
         for name, (unseen, key) in _NOVELTY.items():
             if output.has(name):
@@ -49,24 +51,14 @@ def ingest_documents(match_documents: DataFrame, output: Warehouse, every: str |
     return start(match_documents, output, "ingest_documents", lambda batch: ingest_batch(batch, output), every=every)
 
 
-def merge_extract(
-    extract: DataFrame, target: Warehouse, table: str, key: str, every: str | None = None
-) -> StreamingQuery:
-    """Merge a stream of extract rows into a table, with the result of the batch merge.
+def merge_extract(extract: DataFrame, target: Warehouse, table: str, every: str | None = None) -> StreamingQuery:
+    """Merge a stream of extract rows into a table. The first batch rewrites and widens it; later ones only add."""
 
-    The table is rewritten once, to drop its own repeats and take on the extract's columns; after that it only grows.
-    """
-    name = f"merge_{table}"
-    if target.note(name) != extract.schema.simpleString():
-        no_rows = target.spark.createDataFrame([], extract.schema).limit(0)
-        target.commit({table: merged(target.read(table), no_rows)}, notes={name: extract.schema.simpleString()})
-
-    def add_unseen(batch: DataFrame) -> None:
-        stored = target.read(table)
-        with cached(aligned(batch, stored)) as arrivals:
-            target.commit(append={table: unseen_rows(arrivals, stored, key)})
+    def merge_batch(batch: DataFrame) -> None:
+        with cached(batch):
+            merge_into(target, {table: batch})
 
-    return start(extract, target, name, add_unseen, every=every)
+    return start(extract, target, f"merge_{table}", merge_batch, every=every)
 
 
 def run_stream_ingest_documents(
@@ -92,5 +84,5 @@ def run_stream_merge_extract(
     """Merge files of ``match_headers_extract`` into the match headers as they land. Returns the table."""
     extract = read_stream(spark, data_dir, "match_headers_extract", files_per_batch)
     target = working_copy(Warehouse(spark, data_dir), out_dir, ["match_headers"])
-    merge_extract(extract, target, "match_headers", "match_id", every).awaitTermination()
+    merge_extract(extract, target, "match_headers", every).awaitTermination()
     return target.read("match_headers")

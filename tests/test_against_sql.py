@@ -12,6 +12,7 @@ ORDERED = {
     "matches_by_day",
     "participants_per_match",
     "player_stats",
+    "region_match_counts",
     "region_summary",
     "top_game_versions",
     "value_counts",

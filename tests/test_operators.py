@@ -95,12 +95,13 @@ def test_skew_join_splits_a_hot_key_where_a_plain_join_cannot(spark, how):
     assert "skew=true" in balanced._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("limit", [0, 100])
-def test_unseen_rows_are_the_same_with_and_without_a_broadcast(spark, monkeypatch, limit):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_lookups_are_the_same_with_and_without_a_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     stored = spark.sql("VALUES ('a', 1), (null, 1), ('z', null) AS t(key, n)")
     arrivals = spark.sql("VALUES ('a', 1), ('a', 2), ('a', 2), (null, 1), (null, null) AS t(key, n)")
     assert_rows(joins.unseen_rows(arrivals, stored, "key"), [("a", 2), (None, None)])
+    assert_rows(joins.without_keys(stored, arrivals, "key"), [(None, 1), ("z", None)])
 
 
 def test_merge_compares_nested_cells_by_value(spark):

@@ -10,6 +10,7 @@ from matchmill.plans import load, refresh
 from matchmill.plans.corrections import UNKEYED_TABLE
 from matchmill.plans.export import PARTITIONED_TABLE
 from matchmill.plans.load import trial_database
+from matchmill.plans.merge import merge_into
 from matchmill.sources.schemas import STORED_TABLES
 from matchmill.sources.warehouse import MissingTablesError, Warehouse
 from tests.builders import body, entry, fetch, header, land, seat, write_tables
@@ -51,6 +52,28 @@ def test_an_extracted_folder_can_be_merged_in_place_and_reported_on(spark, tmp_p
     assert_rows(JOBS["region_summary"](spark, stored).select("region", "participant_rows"), [("Europe", 1), ("Japan", 1)])
 
 
+def test_later_merges_only_add_rows_unless_the_columns_change(spark, tmp_path):
+    target = Warehouse(spark, write_tables(tmp_path, players=[("a",), ("a",)]))
+
+    def folders_after(extract):
+        merge_into(target, {"players": spark.sql(extract)})
+        return target.locations("players")
+
+    first = folders_after("SELECT 'b' AS puuid")
+    assert folders_after("VALUES ('b'), ('c'), ('c') AS t(puuid)")[:-1] == first
+    assert_rows(target.read("players"), [("a",), ("b",), ("c",)])
+    assert len(folders_after("SELECT 'c' AS puuid, 'Cy' AS name")) == 1
+    target.commit(append={"players": target.read("players")})
+    folders_after("SELECT 'a' AS puuid")
+    assert_rows(target.read("players"), [("a", None), ("b", None), ("c", None), ("c", "Cy")])
+
+
+def test_bans_and_items_can_still_be_studied_after_a_merge(spark, hostile_dir, tmp_path):
+    JOBS["merge_regional_extract"](spark, hostile_dir, str(tmp_path))
+    for name, table in {"champion_ban_rates": "match_headers", "item_win_rates": "participants"}.items():
+        assert_same(JOBS[name](spark, str(tmp_path), table), answer(hostile_dir, SQL[name]))
+
+
 def test_merge_fails_without_its_target_or_its_extract(spark, tmp_path):
     with pytest.raises(MissingTablesError, match="players_extract, match_headers_extract, participants_extract"):
         JOBS["merge_regional_extract"](spark, write_tables(tmp_path / "a", **STORED))
@@ -133,7 +156,7 @@ def test_dashboard_publishes_each_report_under_its_name(spark, small_dir, tmp_pa
         assert_same(Warehouse(spark, tmp_path).read(name), answer(small_dir, SQL[name]))
 
 
-@pytest.mark.parametrize("step", ["merge_tables", "register_tables"])
+@pytest.mark.parametrize("step", ["merge_into", "register_tables"])
 def test_refresh_resumes_after_a_stop_without_extracting_again(spark, hostile_dir, tmp_path, monkeypatch, step):
     job, database = JOBS["end_to_end_refresh"], trial_database()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

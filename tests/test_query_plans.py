@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tests.builders import fetch, land
 from tests.compare import JOBS
 
 DECLARATIVE = [
@@ -33,11 +34,18 @@ def test_top_per_region_is_trimmed_before_the_shuffle(spark, small_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(spark, small_dir, "best_players_by_region"))
 
 
-@pytest.mark.parametrize("name", ["flatten_participants", "top_ladder_players", "match_details", "canonical_json"])
+@pytest.mark.parametrize("name", ["top_ladder_players", "match_details", "canonical_json"])
 def test_row_by_row_jobs_do_not_shuffle(spark, small_dir, name):
     assert "Exchange" not in plan_of(spark, small_dir, name)
 
 
+def test_documents_are_shuffled_only_if_their_files_would_leave_cores_idle(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files in range(1, cores + 1):
+        land(tmp_path, "match_documents", [fetch(files, "M", "{}")])
+        assert ("Exchange" in plan_of(spark, str(tmp_path), "flatten_participants")) == (files < cores)
+
+
 @pytest.mark.parametrize("name", ["flatten_participants", "match_dimension", "player_dimension", "team_results"])
 def test_documents_are_parsed_once(spark, small_dir, name):
     assert plan_of(spark, small_dir, name).count("parseJson") == 1
