@@ -32,7 +32,7 @@ def weekly_retention(participants: DataFrame, match_headers: DataFrame) -> DataF
         .agg(F.count("*").alias("active_players"))
     )
     first_week = F.first("active_players").over(Window.partitionBy("cohort_week").orderBy("weeks_later"))
-    return active.withColumn("cohort_size", first_week).withColumn("retention", percent("active_players", "cohort_size"))
+    return active.withColumns({"cohort_size": first_week, "retention": percent("active_players", first_week)})
 
 
 def daily_player_sketches(participants: DataFrame, match_headers: DataFrame) -> DataFrame:

@@ -38,7 +38,11 @@ def item_win_rates(participants: DataFrame, min_games: int = 10) -> DataFrame:
         .where(all_present("match_id", "item_id"))
         .distinct()
         .groupBy("item_id")
-        .agg(F.count("*").alias("games"), F.count_distinct("champion").alias("champions_count"), win_rate().alias("win_rate"))
+        .agg(
+            F.count("*").alias("games"),
+            F.count_distinct("champion").alias("champions_count"),
+            win_rate().alias("win_rate"),
+        )
         .where(F.col("games") >= min_games)
     )
 

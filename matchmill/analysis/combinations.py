@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matchmill.arguments import require_counts
 from matchmill.facts import champion_records, lineups, teams, victories
 from matchmill.functions.measures import percent, win_rate
-from matchmill.operators.joins import fits_broadcast, skew_join
+from matchmill.operators.joins import broadcast_if_small, skew_join
 from matchmill.operators.unions import stacked
 from matchmill.sources.schemas import TEAM_SIZE
 from matchmill.sources.scratch import checkpointed
@@ -79,16 +79,14 @@ def frequent_team_cores(participants: DataFrame, min_games: int = 3, one_in: int
         names = _CORE_COLUMNS[:size]
         candidates = full_teams.select(F.inline(_subsets(F.col("champions"), size)), "win")
         if levels:
-            smaller = levels[-1].select(*names[:-1])
-            if fits_broadcast(smaller):
-                smaller = F.broadcast(smaller)
+            smaller = broadcast_if_small(levels[-1].select(*names[:-1]))
             for part in (names[:-1], names[1:]):
                 candidates = skew_join(candidates, smaller.toDF(*part), part, "left_semi")
-        counts = candidates.groupBy(*names).agg(F.count("*").alias("games"), win_rate().alias("win_rate"))
-        padding = [F.lit(None).cast("string").alias(name) for name in _CORE_COLUMNS[size:]]
-        frequent = counts.where(F.col("games") >= threshold)
-        levels.append(checkpointed(frequent.select(*names, *padding, F.lit(size).alias("core_size"), "games", "win_rate")))
-    return stacked(levels)
+        counts = candidates.groupBy(*names).agg(
+            F.lit(size).alias("core_size"), F.count("*").alias("games"), win_rate().alias("win_rate")
+        )
+        levels.append(checkpointed(counts.where(F.col("games") >= threshold)))
+    return stacked(reversed(levels))
 
 
 def _subsets(champions: Column, size: int) -> Column:

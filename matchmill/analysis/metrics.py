@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
 from matchmill.functions.columns import all_present
-from matchmill.operators.joins import skew_join
+from matchmill.operators.joins import broadcast_if_small, skew_join
 from matchmill.operators.order_statistics import values_at
 from matchmill.sources.schemas import METRICS
+from matchmill.sources.scratch import checkpointed
 from matchmill.sources.tables import read_table
 
 GOLD, DAMAGE, VISION = "gold_earned", "total_damage_to_champions", "vision_score"
@@ -38,16 +39,16 @@ def metric_win_correlation(participants: DataFrame) -> DataFrame:
 def performance_outliers(participants: DataFrame, min_games: int = 10) -> DataFrame:
     """The distinct rows whose damage lies beyond the fences around their champion's exact quartiles."""
     require_counts(min_games=min_games)
-    rows = (
-        participants.where(all_present("champion", DAMAGE))
-        .distinct()
-        .select("match_id", "puuid", "champion", F.col(DAMAGE).alias("damage"))
+    rows = participants.where(all_present("champion", DAMAGE)).withColumnRenamed(DAMAGE, "damage")
+    quartiles = values_at(
+        rows.distinct(), ["champion"], "damage", q1=lambda n: F.ceil(n / 4), q3=lambda n: F.ceil(3 * n / 4)
     )
-    quartiles = values_at(rows, ["champion"], "damage", q1=lambda n: F.ceil(n / 4), q3=lambda n: F.ceil(3 * n / 4))
+    known = checkpointed(quartiles.where(F.col("values_count") >= min_games).drop("values_count"))
     q1, q3 = F.col("q1").cast("decimal(19,0)"), F.col("q3").cast("decimal(19,0)")
     usual = F.col("damage").between(q1 - FENCE * (q3 - q1), q3 + FENCE * (q3 - q1))
-    known = quartiles.where(F.col("values_count") >= min_games).drop("values_count")
-    return skew_join(rows, known, "champion").where(~usual)
+    # This second pass filters before it removes repeats, so it shuffles only the outliers.
+    outliers = skew_join(rows, broadcast_if_small(known), "champion").where(~usual).distinct()
+    return outliers.select("match_id", "puuid", "champion", "damage", "q1", "q3")
 
 
 def approx_metric_percentiles(participants: DataFrame, accuracy: int = 2000) -> DataFrame:

@@ -24,7 +24,8 @@ WITH patches AS (
                 {WIN_RATE} AS win_rate
          FROM picks JOIN sizes USING (patch) GROUP BY patch, champion, matches)
 SELECT patch[1] AS major, patch[2] AS minor, champion, games, pick_rate, win_rate,
-       pick_rate - lag(pick_rate) OVER earlier AS pick_rate_change, win_rate - lag(win_rate) OVER earlier AS win_rate_change
+       pick_rate - lag(pick_rate) OVER earlier AS pick_rate_change,
+       win_rate - lag(win_rate) OVER earlier AS win_rate_change
 FROM rates WINDOW earlier AS (PARTITION BY champion ORDER BY patch)"""
 
 CHAMPION_WIN_RATE_BY_LENGTH = f"""
@@ -50,15 +51,16 @@ WITH teams AS (SELECT win, list_sort(list(champion)) AS team FROM {PICKS} GROUP
      cores AS (
          SELECT win, [team[i + 1] FOR i IN range(5) IF (mask >> i) & 1 = 1] AS core
          FROM (SELECT *, unnest(range(32)) AS mask FROM teams) WHERE bit_count(mask) >= 3)
-SELECT core[1] AS champion_1, core[2] AS champion_2, core[3] AS champion_3, core[4] AS champion_4, core[5] AS champion_5,
-       len(core)::INT AS core_size, count(*) AS games, {WIN_RATE} AS win_rate
+SELECT core[1] AS champion_1, core[2] AS champion_2, core[3] AS champion_3, core[4] AS champion_4,
+       core[5] AS champion_5, len(core)::INT AS core_size, count(*) AS games, {WIN_RATE} AS win_rate
 FROM cores GROUP BY core HAVING games >= 3 AND 10000 * games >= (SELECT count(*) FROM teams)"""
 
 _SEATS = f"""(
     SELECT match_id, game_mode, {json_value("e", "championName", "VARCHAR")} AS champion,
            {json_value("e", "teamPosition", "VARCHAR")} AS team_position, {json_value("e", "win", "BOOLEAN")} AS win,
            {json_value("e", "teamId", "BIGINT")} AS team_id, {json_value("e", "kills", "BIGINT")} AS kills,
-           {json_value("e", "goldEarned", "BIGINT")} AS gold, {json_value("e", "totalMinionsKilled", "BIGINT")} AS minions
+           {json_value("e", "goldEarned", "BIGINT")} AS gold,
+           {json_value("e", "totalMinionsKilled", "BIGINT")} AS minions
     FROM (SELECT match_id, game_mode, unnest(elements) AS e FROM {FIRST_DOCUMENTS}))"""
 
 ROLE_DISTRIBUTION = f"""
@@ -80,7 +82,8 @@ WITH teams AS (SELECT unnest({json_list("doc", "info.teams")}) AS team FROM {FIR
          SELECT entry.key AS objective, {json_value("entry.value", "kills", "BIGINT")} AS taken,
                 {json_value("entry.value", "first", "BOOLEAN")} IS TRUE AS took_first,
                 {json_value("team", "win", "BOOLEAN")} AS win
-         FROM (SELECT team, unnest(map_entries(TRY_CAST(json_extract(team, '$.objectives') AS MAP(TEXT, JSON)))) AS entry
+         FROM (SELECT team,
+                      unnest(map_entries(TRY_CAST(json_extract(team, '$.objectives') AS MAP(TEXT, JSON)))) AS entry
                FROM teams WHERE json_type(team, '$.objectives') = 'OBJECT'))
 SELECT objective, taken, took_first, count(*) AS teams_count, {WINS} AS wins, {WIN_RATE} AS win_rate
 FROM seen WHERE win IS NOT NULL AND taken IS NOT NULL GROUP BY 1, 2, 3"""
@@ -166,8 +169,8 @@ FROM weeks JOIN cohorts USING (puuid) GROUP BY 1, 2, cohort_size"""
 
 LADDER_MOVEMENT = f"""
 SELECT ladder_id, puuid, region, queue, fetched_at, league_points, place,
-       league_points - lag(league_points) OVER history AS points_change, place - lag(place) OVER history AS place_change,
-       lead(fetched_at) OVER history AS valid_to
+       league_points - lag(league_points) OVER history AS points_change,
+       place - lag(place) OVER history AS place_change, lead(fetched_at) OVER history AS valid_to
 FROM (SELECT *, rank() OVER (PARTITION BY ladder_id ORDER BY league_points DESC)::INT AS place FROM {SIGHTINGS})
 WINDOW history AS (PARTITION BY region, queue, puuid ORDER BY fetched_at, ladder_id)"""
 

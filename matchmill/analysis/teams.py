@@ -37,7 +37,11 @@ def role_distribution(match_documents: DataFrame) -> DataFrame:
         .select(F.inline("seats"))
         .where(F.isnotnull("championName"))
         .groupBy(F.col("championName").alias("champion"), role.alias("role_name"))
-        .agg(F.count("*").alias("games"), win_rate().alias("win_rate"), F.avg("totalMinionsKilled").alias("avg_minions"))
+        .agg(
+            F.count("*").alias("games"),
+            win_rate().alias("win_rate"),
+            F.avg("totalMinionsKilled").alias("avg_minions"),
+        )
     )
     share = percent("games", F.sum("games").over(Window.partitionBy("champion")))
     return roles.select("champion", "role_name", "games", share.alias("role_share"), "win_rate", "avg_minions")

@@ -39,7 +39,7 @@ def games(participants: DataFrame, match_headers: DataFrame) -> DataFrame:
 
 def player_picks(participants: DataFrame) -> DataFrame:
     """``puuid, match_id, champion``: a player's choice of champion in a match."""
-    return participants.select("puuid", "match_id", "champion").where(all_present("puuid", "match_id", "champion")).distinct()
+    return participants.select("puuid", "match_id", "champion").dropna().distinct()
 
 
 def lineups(participants: DataFrame) -> DataFrame:

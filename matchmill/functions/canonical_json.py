@@ -31,8 +31,8 @@ def json_text(value: Column, data_type: T.DataType) -> Column:
     """The canonical text of a value of the given type; null for null."""
     if isinstance(data_type, T.StructType):
         members = [
-            F.concat(F.lit(json.dumps(field.name, ensure_ascii=False) + ": "), _inner(value[field.name], field.dataType))
-            for field in sorted(data_type, key=lambda field: field.name)
+            F.concat(F.lit(json.dumps(name, ensure_ascii=False) + ": "), _inner(value[name], data_type[name].dataType))
+            for name in sorted(data_type.names)
         ]
         return F.when(value.isNotNull(), _enclosed("{", F.array(*members), "}"))
     if isinstance(data_type, T.MapType):

@@ -74,7 +74,9 @@ def skipped(trail: DataFrame) -> DataFrame:
     return trail.where(F.isnotnull("skip_reason")).select("puuid", "match_id", "skip_reason").distinct()
 
 
-def top_player_trail(ladders: DataFrame, histories: DataFrame, players_count: int, matches_per_player: int) -> DataFrame:
+def top_player_trail(
+    ladders: DataFrame, histories: DataFrame, players_count: int, matches_per_player: int
+) -> DataFrame:
     """`follow_histories` from the top players of each ladder. A match that several of them share appears for each."""
     seeds = top_ladder_players(ladders, players_count).select("ladder_id", "player_rank", "puuid")
     return follow_histories(seeds, histories, matches_per_player)

@@ -17,6 +17,14 @@ def _player_columns(entry: Column) -> list[Column]:
     ]
 
 
+def select_ladders(ladders: DataFrame, queue: str | None = None, region: str | None = None) -> DataFrame:
+    """The responses for one queue and one platform code, such as 'euw1'. None stands for all."""
+    for column, wanted in (("queue", queue), ("region", region)):
+        if wanted is not None:
+            ladders = ladders.where(F.col(column) == wanted)
+    return ladders
+
+
 def ladder_entries(ladders: DataFrame) -> DataFrame:
     """One row per element of every list, with its place from 1. Nothing is dropped or merged."""
     return ladders.select("*", F.posexplode("entries").alias("index", "entry")).select(
@@ -49,9 +57,7 @@ def top_ladder_players(
             *_player_columns(entry),
         )
 
-    lists = ladders.where(F.col("queue") == queue)
-    if region is not None:
-        lists = lists.where(F.col("region") == region)
+    lists = select_ladders(ladders, queue, region)
     best = first_elements(F.sort_array(F.transform("entries", sortable)), players_count)
     return lists.select("ladder_id", "region", F.posexplode(best).alias("index", "entry")).select(
         "ladder_id",
@@ -77,9 +83,11 @@ def resolve_puuid(ladders: DataFrame, summoners: DataFrame) -> DataFrame:
     )
 
 
-def run_ladder_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per player on every landed ladder."""
-    return ladder_entries(read_table(spark, data_dir, "ladders"))
+def run_ladder_entries(
+    spark: SparkSession, data_dir: str, queue: str | None = None, region: str | None = None
+) -> DataFrame:
+    """One row per player on every landed ladder, or on those of one queue or region."""
+    return ladder_entries(select_ladders(read_table(spark, data_dir, "ladders"), queue, region))
 
 
 def run_top_ladder_players(

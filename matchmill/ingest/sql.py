@@ -109,7 +109,8 @@ FROM ({TOP_PLAYER_MATCH_IDS}) AS listed JOIN {ANSWERS} ON requested_id = listed.
 
 CRAWL_FRONTIER = """
 WITH listed AS (
-         SELECT match_id, count(DISTINCT puuid) AS listed_by, make_timestamp(min(epoch_us(fetched_at))) AS first_listed_at
+         SELECT match_id, count(DISTINCT puuid) AS listed_by,
+                make_timestamp(min(epoch_us(fetched_at))) AS first_listed_at
          FROM (SELECT unnest(match_ids) AS match_id, puuid, fetched_at FROM histories)
          WHERE match_id IS NOT NULL GROUP BY 1),
      last_attempts AS (

@@ -65,7 +65,8 @@ def draft_win_prediction(participants: DataFrame, match_headers: DataFrame) -> D
     views = F.array(view("side_a", "side_b", F.col("a_won")), view("side_b", "side_a", ~F.col("a_won")))
     training = earlier.select(F.inline(views))
     encoder = CountVectorizer(inputCol="tokens", outputCol="features").fit(training)
-    ridge = LinearRegression(regParam=4 / (training_matches * PRIOR_SPREAD**2), fitIntercept=False, standardization=False)
+    penalty = 4 / (training_matches * PRIOR_SPREAD**2)
+    ridge = LinearRegression(regParam=penalty, fitIntercept=False, standardization=False)
     model = ridge.fit(encoder.transform(training))
     scored = model.transform(encoder.transform(later.withColumn("tokens", _tokens("side_a", "side_b"))))
     return scored.select("match_id", "a_won", (1 / (1 + F.exp(-F.col("prediction")))).alias("p_a_wins"))
@@ -74,7 +75,8 @@ def draft_win_prediction(participants: DataFrame, match_headers: DataFrame) -> D
 def prediction_quality(predictions: DataFrame) -> DataFrame:
     """One row with the number of predicted matches and their accuracy, Brier score and area under the ROC curve."""
     chance, outcome = F.col("p_a_wins"), F.col("a_won").cast("double")
-    roc_area = BinaryClassificationEvaluator(rawPredictionCol="p_a_wins").evaluate(predictions.withColumn("label", outcome))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_a_wins")
+    roc_area = evaluator.evaluate(predictions.withColumn("label", outcome))
     return predictions.agg(
         F.count("*").alias("matches"),
         F.avg(((chance > 0.5) == F.col("a_won")).cast("double")).alias("accuracy"),

@@ -1,6 +1,6 @@
 """Clusters of players with similar mean performance."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,8 @@ def playstyle_clusters(participants: DataFrame, clusters: int = 6, min_games: in
     points = players.select("puuid", "games", standard_scores(players, METRICS).alias("point"))
     assigned = _assigned(points, clusters, starts)
     axes = range(len(METRICS))
-    centres = assigned.groupBy("cluster_id").agg(F.array(*[F.avg(F.col("point")[axis]) for axis in axes]).alias("centre"))
+    centre = F.array(*[F.avg(F.col("point")[axis]) for axis in axes])
+    centres = assigned.groupBy("cluster_id").agg(centre.alias("centre"))
     distance = F.sqrt(sum((F.col("point")[axis] - F.col("centre")[axis]) ** 2 for axis in axes))
     # There is one centre per cluster, which bounds the broadcast.
     return assigned.join(F.broadcast(centres), "cluster_id").select(
@@ -43,8 +44,11 @@ def _assigned(points: DataFrame, clusters: int, starts: int) -> DataFrame:
     if clusters == 1 or not points.agg(F.min("point") < F.max("point")).first()[0]:
         return points.withColumn("cluster_id", F.lit(0))
     vectors = points.withColumn("features", array_to_vector("point"))
-    attempts = [KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id") for seed in range(starts)]
-    models = concurrently(points.sparkSession, lambda attempt: attempt.fit(vectors), attempts)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id").fit(vectors)
+
+    models = concurrently(points.sparkSession, fit, range(starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 
 

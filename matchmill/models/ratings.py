@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.facts import match_starts
-from matchmill.functions.columns import all_present
 from matchmill.functions.times import monday_of, utc_day
 from matchmill.operators.joins import skew_join
 from matchmill.sources.schemas import BOT
@@ -23,7 +22,7 @@ TENFOLD_LEAD = 400
 
 def rated_seats(participants: DataFrame, match_headers: DataFrame) -> DataFrame:
     """``match_id, puuid, win, week`` of the matches that have a start, both outcomes and no computer player."""
-    seats = participants.select("match_id", "puuid", "win").where(all_present("match_id", "puuid", "win"))
+    seats = participants.select("match_id", "puuid", "win").dropna()
     fair = F.bool_or("win") & ~F.bool_and("win") & ~F.bool_or(F.col("puuid") == BOT)
     weeks = (
         seats.groupBy("match_id")
@@ -58,7 +57,7 @@ def after_week(ratings: DataFrame, seats: DataFrame) -> DataFrame:
 def weekly_player_ratings(participants: DataFrame, match_headers: DataFrame) -> DataFrame:
     """Each player's number of rated games and their rating after the last week."""
     seats = staged(rated_seats(participants, match_headers).hint("rebalance", "week"), "week")
-    ratings = seats.select("puuid", F.lit(0).cast("long").alias("games"), F.lit(INITIAL_RATING).alias("rating")).limit(0)
+    ratings = seats.sparkSession.createDataFrame([], "puuid string, games long, rating double").limit(0)
     for (week,) in sorted(seats.select("week").distinct().collect()):
         ratings = staged(after_week(ratings, seats.where(F.col("week") == week)))
     return ratings

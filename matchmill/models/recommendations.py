@@ -63,10 +63,12 @@ def champion_recommendations(history: DataFrame, count: int = 5, min_champions:
         )
     )
     scored = _best_modelled(pools.where(F.size("played") >= min_champions), _item_weights(pools, width), count)
-    last_needed = F.least(width + F.size("played") + count, F.lit(roster_size - 1))
-    rare = F.array_except(F.sequence(F.lit(width), last_needed, F.lit(1)), "played") if roster_size > width else F.array()
-    chosen = scored.select("puuid", F.posexplode(first_elements(F.concat("best", rare), count)).alias("index", "feature"))
-    return skew_join(chosen, roster, "feature").select("puuid", (F.col("index") + 1).alias("suggestion_rank"), "champion")
+    best = F.col("best")
+    if roster_size > width:
+        last_needed = F.least(width + F.size("played") + count, F.lit(roster_size - 1))
+        best = first_elements(F.concat(best, F.array_except(F.sequence(F.lit(width), last_needed), "played")), count)
+    chosen = skew_join(scored.select("puuid", F.posexplode(best).alias("index", "feature")), roster, "feature")
+    return chosen.select("puuid", (F.col("index") + 1).alias("suggestion_rank"), "champion")
 
 
 def suggestion_hits(suggestions: DataFrame, history: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ def pick_profiles(participants: DataFrame, min_matches: int = 5) -> DataFrame:
     )
 
 
-def similar_players(participants: DataFrame, neighbours: int = 5, min_matches: int = 5, orderings: int = 4) -> DataFrame:
+def similar_players(
+    participants: DataFrame, neighbours: int = 5, min_matches: int = 5, orderings: int = 4
+) -> DataFrame:
     """For each regular player, others whose `pick_profiles` have nearly the highest cosine with theirs."""
     found = nearest_neighbours(pick_profiles(participants, min_matches), neighbours, orderings)
     return found.toDF("puuid", "neighbour_rank", "neighbour", "similarity")

@@ -71,6 +71,8 @@ def run_premade_groups(spark: SparkSession, data_dir: str, min_matches: int = 3)
     return premade_groups(read_table(spark, data_dir, "participants"), min_matches)
 
 
-def run_player_communities(spark: SparkSession, data_dir: str, min_matches: int = 3, readable_size: int = 30) -> DataFrame:
+def run_player_communities(
+    spark: SparkSession, data_dir: str, min_matches: int = 3, readable_size: int = 30
+) -> DataFrame:
     """Large groups of linked players split into communities that mostly play among themselves."""
     return player_communities(read_table(spark, data_dir, "participants"), min_matches, readable_size)

@@ -27,7 +27,7 @@ def skew_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     return facts.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def _fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether a table of flat columns is at most `MAX_BROADCAST_BYTES` large.
 
     Spark would find out too, but only after it has begun to shuffle the other, huge side of the join.
@@ -36,10 +36,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it is measured to be small. Otherwise a join with it shuffles as usual."""
+    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
+
+
 def without_keys(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key is null or not among the arrivals. They are not shuffled unless the keys are many."""
-    keys = arrivals.select(key).distinct()
-    return skew_join(stored, F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_anti")
+    return skew_join(stored, broadcast_if_small(arrivals.select(key).distinct()), key, "left_anti")
 
 
 def near_keys(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
@@ -48,10 +52,10 @@ def near_keys(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     Every row whose key (null included) occurs in ``arrivals`` stays, and possibly others: all of them, if the keys
     are too many to broadcast.
     """
-    wanted = arrivals.select(F.xxhash64(key).alias("_wanted")).distinct()
-    if not fits_broadcast(wanted):
+    wanted = arrivals.select(F.xxhash64(quoted(key)).alias("_wanted")).distinct()
+    if not _fits_broadcast(wanted):
         return stored
-    return stored.join(F.broadcast(wanted), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    return stored.join(F.broadcast(wanted), F.xxhash64(quoted(key)) == F.col("_wanted"), "left_semi")
 
 
 def unseen_rows(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:

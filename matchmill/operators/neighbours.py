@@ -44,7 +44,7 @@ def nearest_neighbours(profiles: DataFrame, count: int, orderings: int = 4, bloc
         .groupBy("ordering", "block")
         .applyInArrow(search, f"id {id_type}, neighbour {id_type}, similarity double")
     )
-    closest_first = F.sort_array(F.collect_set(F.struct((-F.col("similarity")).alias("key"), "neighbour", "similarity")))
+    closest_first = F.sort_array(F.collect_set(F.struct(-F.col("similarity"), "neighbour", "similarity")))
     return (
         candidates.groupBy("id")
         .agg(closest_first.alias("found"))

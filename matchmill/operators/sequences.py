@@ -57,11 +57,10 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **m
         .where(F.col("_slices") > 1)
     )
     inside = Window.partitionBy(*keys, _SLICE).orderBy(F.desc(_FROM_END))
-    return (
-        sliced.repartition(*keys, _SLICE)
-        .join(F.broadcast(carried), part == F.col("_part"), "left")
-        .select(*rows.columns, *[m.finish(F.col(f"_carried_{name}"), inside).alias(name) for name, m in measures.items()])
-    )
+    finished = [m.finish(F.col(f"_carried_{name}"), inside).alias(name) for name, m in measures.items()]
+    # Shuffling for the window before the join keeps the carried values out of the shuffle.
+    primed = sliced.repartition(*keys, _SLICE).join(F.broadcast(carried), part == F.col("_part"), "left")
+    return primed.select(*rows.columns, *finished)
 
 
 def running_sum(value: Column) -> Measure:
@@ -124,7 +123,7 @@ def previous(value: Column) -> Measure:
     return Measure(
         F.min_by(value, _FROM_END),
         lambda lasts, slices: F.lag(lasts).over(slices),
-        lambda carried, rows: F.when(F.lag(_FROM_END).over(rows).isNull(), carried).otherwise(F.lag(value).over(rows)),
+        lambda carried, rows: F.when(_at_edge(F.lag, rows), carried).otherwise(F.lag(value).over(rows)),
     )
 
 
@@ -133,7 +132,7 @@ def following(value: Column) -> Measure:
     return Measure(
         F.max_by(value, _FROM_END),
         lambda firsts, slices: F.lead(firsts).over(slices),
-        lambda carried, rows: F.when(F.lead(_FROM_END).over(rows).isNull(), carried).otherwise(F.lead(value).over(rows)),
+        lambda carried, rows: F.when(_at_edge(F.lead, rows), carried).otherwise(F.lead(value).over(rows)),
     )
 
 
@@ -146,6 +145,10 @@ def last_known(value: Column) -> Measure:
     )
 
 
+def _at_edge(look: Callable[[str], Column], rows: WindowSpec) -> Column:
+    return look(_FROM_END).over(rows).isNull()
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

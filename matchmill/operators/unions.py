@@ -16,8 +16,8 @@ class IncompatibleColumnsError(TypeError):
 
 
 def stacked(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several tables with the same columns."""
-    return reduce(DataFrame.unionByName, tables)
+    """All rows of several tables. Columns align by name, and those that a table lacks are null."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name", count: str = "rows_count") -> DataFrame:

@@ -75,7 +75,10 @@ def extract_change_report(participants: DataFrame, extract: DataFrame) -> DataFr
     )
     shared, added, lacking = F.col("shared_rows"), F.col("extract_only_rows"), F.col("stored_only_rows")
     status = (
-        F.when(shared + lacking == 0, "new").when(added == 0, "known").when(lacking == 0, "extended").otherwise("conflict")
+        F.when(shared + lacking == 0, "new")
+        .when(added == 0, "known")
+        .when(lacking == 0, "extended")
+        .otherwise("conflict")
     )
     return matches.where(shared + added > 0).withColumn("status", status)
 
@@ -97,4 +100,5 @@ def run_replace_reloaded_matches(spark: SparkSession, data_dir: str, out_dir: st
 
 def run_extract_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ``participants_extract`` would change, match by match. Writes nothing."""
-    return extract_change_report(*Warehouse(spark, data_dir).read_all(["participants", "participants_extract"]).values())
+    tables = Warehouse(spark, data_dir).read_all(["participants", "participants_extract"])
+    return extract_change_report(*tables.values())

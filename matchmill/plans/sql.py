@@ -37,7 +37,8 @@ _TEAM = _json_object(
     objectives=_json_object("team.objectives", **_OBJECTIVES),
     bans=_json_list("team.bans", "ban", _json_string("ban")),
 )
-_RENAMED_EXTRACT = "(SELECT * RENAME (gold AS gold_earned, damage AS total_damage_to_champions) FROM participants_extract)"
+_RENAMED_EXTRACT = """(
+    SELECT * RENAME (gold AS gold_earned, damage AS total_damage_to_champions) FROM participants_extract)"""
 _NARROW_EXTRACT = f"(SELECT DISTINCT * EXCLUDE (team_id, item_ids) FROM {_RENAMED_EXTRACT})"
 
 EXTRACTED_PARTICIPANTS = f"SELECT DISTINCT * EXCLUDE (fetch_id, participant_pos) FROM ({FLATTEN_PARTICIPANTS})"
@@ -142,7 +143,8 @@ SELECT * FROM participants ANTI JOIN participants_extract USING (match_id)
 UNION ALL SELECT * FROM {_NARROW_EXTRACT} WHERE match_id IS NOT NULL"""
 
 EXTRACT_CHANGE_REPORT = f"""
-SELECT match_id, count(*) FILTER (side = 'both') AS shared_rows, count(*) FILTER (side = 'extract') AS extract_only_rows,
+SELECT match_id, count(*) FILTER (side = 'both') AS shared_rows,
+       count(*) FILTER (side = 'extract') AS extract_only_rows,
        count(*) FILTER (side = 'stored') AS stored_only_rows,
        CASE WHEN shared_rows + stored_only_rows = 0 THEN 'new' WHEN extract_only_rows = 0 THEN 'known'
             WHEN stored_only_rows = 0 THEN 'extended' ELSE 'conflict' END AS status

@@ -139,4 +139,6 @@ def run_filtered_champion_stats(
 ) -> DataFrame:
     """Champion statistics for a region, mode, player or champion. A filter set to None is off."""
     tables = read_tables(spark, data_dir, "participants", "match_headers")
-    return filtered_champion_stats(*tables, min_games, region=region, game_mode=game_mode, puuid=puuid, champion=champion)
+    return filtered_champion_stats(
+        *tables, min_games, region=region, game_mode=game_mode, puuid=puuid, champion=champion
+    )

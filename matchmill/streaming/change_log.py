@@ -39,8 +39,11 @@ class ChangeLog:
 
         ``also_append`` adds rows to other tables in the same commit.
         """
-        flagged = changes.withColumnRenamed(deleted, _DELETED) if deleted else changes.withColumn(_DELETED, F.lit(False))
-        entries = flagged.withColumn(_VERSION, F.lit(self.warehouse.version).cast("long"))
+        entries = changes.select(
+            *[name for name in changes.columns if name != deleted],
+            (F.col(deleted) if deleted else F.lit(False)).alias(_DELETED),
+            F.lit(self.warehouse.version).cast("long").alias(_VERSION),
+        )
         if self._parts() < FOLD_AFTER_BATCHES:
             self.warehouse.commit(append={self.name: entries, **(also_append or {})})
         else:

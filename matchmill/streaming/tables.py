@@ -4,6 +4,8 @@ A copy of a row may land months after the first, so the table itself is the memo
 only its new rows, and only those stored rows that share a key with it are shuffled.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +19,8 @@ from matchmill.sources.tables import spread
 from matchmill.sources.warehouse import Warehouse, open_output, working_copy
 from matchmill.streaming.runner import read_stream, start
 
+log = logging.getLogger(__name__)
+
 
 def _unseen_keys(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     known = near_keys(stored, arrivals, key).select(key).distinct().toDF("_known")
@@ -38,6 +42,8 @@ def ingest_batch(match_documents: DataFrame, output: Warehouse) -> None:
     A match keeps the header that landed first. A corrected copy of its document adds the participants that differ.
     """
     with cached(parse_documents(spread(match_documents))) as parsed:
+        # Counting fills the cache before four writes race to do so.
+        log.info("Ingesting %d documents", parsed.count())
         additions = {**extract_tables(parsed), QUARANTINE_TABLE: document_rejects(parsed)}
         for name, (unseen, key) in _NOVELTY.items():
             if output.has(name):

@@ -27,7 +27,8 @@ SCHEMAS["participants_extract"] = pa.schema(
 def arrow(name, rows):
     """Rows of the named table, given as tuples or as dicts in which absent columns are null."""
     schema = SCHEMAS[name]
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, name, rows):

@@ -15,6 +15,8 @@ CHAMPIONS = ["Ana", "Bo", "Cy", "Dee", "Eli", "Fay", "ana", "Ana ", "", '"Q", \\
 MATCHES = [f"{platform}_{number}" for number in range(40) for platform in ("EUW1", "EUW1_x", "na1", "JP1", "KR")]
 MATCHES += ["EUW1", "", "_", "EUW1\n", "EUW10_1", "#1"]
 VERSIONS = ["31.9.1", "31.10", "31.010.2", "30.24.", "31", "31.x", "1234567890.1", "31.9\n", "٣١.٩", ""]
+DAYS = [0, 6, 7, 20, 45]
+MINUTES = [0, 30, 60, 90, 180, 271, 1439]
 ODD_STARTS = [0, -1, 10**12, 10**12 + 1, 2**63 - 1, -(2**63), 253402300799999, 253402300800000, -62135596801]
 ODD_JSON = [None, "7", "true", 1.5, 3.0, True, 5, [], {}, "", 2**70]
 
@@ -40,7 +42,7 @@ class _Maker:
         return "BOT" if self.chance(0.3) else self.one(PLAYERS, nulls)
 
     def moment(self):
-        return at(days=self.random.choice([0, 6, 7, 20, 45]), minutes=self.random.choice([0, 30, 60, 90, 180, 271, 1439]))
+        return at(days=self.random.choice(DAYS), minutes=self.random.choice(MINUTES))
 
     def header(self, match_id):
         start = int(self.moment().timestamp()) * self.random.choice([1, 1000]) + self.random.choice([0, 0, 1])
@@ -86,15 +88,17 @@ class _Maker:
             )
             for _ in range(self.random.randint(0, 6))
         ]
-        objectives = {name: {"first": self.chance(0.5), "kills": self.one([0, 1])} for name in ("tower", "Tower", "a.b")}
+        objectives = {
+            name: {"first": self.chance(0.5), "kills": self.one([0, 1])} for name in ("tower", "Tower", "a.b")
+        }
         teams = [{"win": win, "objectives": objectives} for win in (True, False)]
         info = {"gameMode": mode, "gameVersion": version, "gameDuration": duration, "gameStartTimestamp": start}
         stated_id = self.one(MATCHES) if self.chance(0.1) else match_id
         document = {"metadata": {"matchId": stated_id}, "info": {**info, "participants": seats, "teams": teams}}
         spoiled = self.spoil(document, self.random.choice([0, 0.02, 0.15]))
         text = json.dumps(spoiled, ensure_ascii=self.chance(0.5), indent=self.one([2], 0.7))
-        broken = [text[:-1], text + "}", text + " x", text + text, f"[{text}]", text.replace('"', "'"), "", "<html>", None]
-        return self.random.choice(broken) if self.chance(0.12) else text
+        broken = [text[:-1], text + "}", text + " x", text + text, f"[{text}]", text.replace('"', "'")]
+        return self.random.choice([*broken, "", "<html>", None]) if self.chance(0.12) else text
 
     def ladder_entry(self):
         values = {

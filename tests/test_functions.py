@@ -75,7 +75,7 @@ _CELL = st.none() | st.fixed_dictionaries(
 def test_canonical_json_is_what_python_writes_with_sorted_keys(spark, cells):
     schema = "cell struct<words: array<string>, `by.name`: map<string, bigint>, Flag: boolean>"
     texts = canonical_json(spark.createDataFrame([(cell,) for cell in cells], schema)).collect()
-    assert [text for (text,) in texts] == [cell and json.dumps(cell, sort_keys=True, ensure_ascii=False) for cell in cells]
+    assert texts == [(cell and json.dumps(cell, sort_keys=True, ensure_ascii=False),) for cell in cells]
 
 
 @pytest.mark.parametrize(

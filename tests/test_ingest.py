@@ -47,14 +47,15 @@ def test_first_copy_gives_the_header_even_without_participants(spark):
 
 
 def test_long_documents_are_read_to_the_end(spark):
-    text = json.dumps({"info": {"events": ["x" * 50] * 40_000, "participants": [entry("a")]}, "metadata": {"matchId": "M"}})
+    info = {"events": ["x" * 50] * 40_000, "participants": [entry("a")]}
+    text = json.dumps({"info": info, "metadata": {"matchId": "M"}})
     assert flatten_participants(parse_documents(documents(spark, text))).count() == 1
 
 
 def test_top_players_keep_list_order_among_equals(spark):
     points = [("none", None), ("z", 5), ("a", 5), ("best", 2**63 - 1), ("worst", -(2**63))]
-    ladders = frame(spark, "ladders", [ladder(1, points), ladder(2, points, queue="FLEX"), ladder(3, points, region="kr")])
-    best = top_ladder_players(ladders, 2**40, region="euw1").select("player_rank", "puuid")
+    rows = [ladder(1, points), ladder(2, points, queue="FLEX"), ladder(3, points, region="kr")]
+    best = top_ladder_players(frame(spark, "ladders", rows), 2**40, region="euw1").select("player_rank", "puuid")
     assert_rows(best, list(enumerate(["best", "z", "a", "worst", "none"], start=1)))
 
 

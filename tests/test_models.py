@@ -72,7 +72,8 @@ def test_strength_of_a_lone_and_of_an_unbeaten_champion(spark):
 def test_ratings_equal_a_week_by_week_loop(spark, data_dir):
     matches = f"""
         SELECT date_trunc('week', start_time), list(DISTINCT puuid) FILTER (win), list(DISTINCT puuid) FILTER (NOT win)
-        FROM participants JOIN {MATCH_STARTS} USING (match_id) WHERE puuid IS NOT NULL GROUP BY 1, match_id ORDER BY 1"""
+        FROM participants JOIN {MATCH_STARTS} USING (match_id) WHERE puuid IS NOT NULL
+        GROUP BY 1, match_id ORDER BY 1"""
     rating, games = defaultdict(lambda: 1500.0), Counter()
     for _, week in groupby(rows_of(data_dir, matches), key=lambda row: row[0]):
         changes = []
@@ -89,7 +90,8 @@ def test_ratings_equal_a_week_by_week_loop(spark, data_dir):
 
 
 def test_win_factors_are_the_penalised_optimum(spark, data_dir):
-    rows = rows_of(data_dir, f"FROM (SELECT win, {METRIC_LIST} FROM {DISTINCT_PARTICIPANTS}) WHERE COLUMNS(*) IS NOT NULL")
+    complete = f"FROM (SELECT win, {METRIC_LIST} FROM {DISTINCT_PARTICIPANTS}) WHERE COLUMNS(*) IS NOT NULL"
+    rows = rows_of(data_dir, complete)
     won = np.array([row[0] for row in rows])
     inputs = np.column_stack([standardised([row[1:] for row in rows]), np.ones(len(rows))])
     optimum, ridge = np.zeros(7), np.diag([0.001] * 6 + [0])
@@ -166,7 +168,8 @@ def test_identical_profiles_all_get_their_neighbours(spark, players, neighbours_
 def test_draft_model_keeps_up_with_smoothed_win_rates(spark, data_dir, tmp_path):
     matches = rows_of(
         data_dir,
-        f"""SELECT match_id, list_sort(list(champion) FILTER (win)) AS w, list_sort(list(champion) FILTER (NOT win)) AS l
+        f"""SELECT match_id, list_sort(list(champion) FILTER (win)) AS w,
+                   list_sort(list(champion) FILTER (NOT win)) AS l
             FROM {PICKS} JOIN {MATCH_STARTS} USING (match_id) GROUP BY match_id, start_time
             HAVING len(w) = 5 AND len(l) = 5 AND w <> l ORDER BY start_time, match_id""",
     )
@@ -198,14 +201,17 @@ def test_later_outcomes_do_not_reach_the_draft_model(spark, small_dir):
 @pytest.mark.parametrize("modelled", [1024, 3])
 def test_suggestions_are_new_and_beat_popularity(spark, data_dir, tmp_path, monkeypatch, modelled):
     monkeypatch.setattr(recommendations, "MODELLED_CHAMPIONS", modelled)
-    picks = rows_of(data_dir, f"SELECT puuid, champion, start_time FROM {HUMAN_PICKS} JOIN {MATCH_STARTS} USING (match_id)")
+    timed_picks = f"SELECT puuid, champion, start_time FROM {HUMAN_PICKS} JOIN {MATCH_STARTS} USING (match_id)"
+    picks = rows_of(data_dir, timed_picks)
     cutoff = max(start for *_, start in picks) - timedelta(days=28)
     played, later, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
     for puuid, champion, start in picks:
         (played if start <= cutoff else later)[puuid].add(champion)
     fans = Counter(champion for pool in played.values() for champion in pool)
     popular = sorted(fans, key=lambda champion: (-fans[champion], champion))
-    unplayed = {puuid: [name for name in popular if name not in pool] for puuid, pool in played.items() if len(pool) >= 3}
+    unplayed = {
+        puuid: [name for name in popular if name not in pool] for puuid, pool in played.items() if len(pool) >= 3
+    }
 
     for puuid, rank, champion in sorted(tuples(JOBS["champion_recommendations"](spark, data_dir, str(tmp_path)))):
         suggested[puuid].append(champion)
@@ -220,7 +226,8 @@ def test_active_players_are_close_to_the_exact_counts(spark, data_dir):
     exact = f"""
         SELECT region, period, period_start, count(DISTINCT puuid)
         FROM (SELECT {REGION} AS region, puuid, unnest(['day', 'week', 'all']) AS period,
-                     unnest([start_time::DATE, date_trunc('week', start_time)::DATE, NULL]) AS period_start FROM {GAMES})
+                     unnest([start_time::DATE, date_trunc('week', start_time)::DATE, NULL]) AS period_start
+              FROM {GAMES})
         GROUP BY ALL"""
     estimates = {row[:3]: row[3] for row in tuples(JOBS["approx_active_players"](spark, data_dir))}
     assert estimates == pytest.approx({row[:3]: row[3] for row in rows_of(data_dir, exact)}, rel=0.03)

@@ -81,7 +81,7 @@ def test_values_at_exact_places(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_join_splits_a_hot_key_where_a_plain_join_cannot(spark, how):
-    facts = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"), "id")
+    facts = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
     lookup = spark.range(50_000).groupBy((F.col("id") % 40_000).alias("key")).count()
     tiny_thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

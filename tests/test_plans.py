@@ -49,7 +49,8 @@ def test_an_extracted_folder_can_be_merged_in_place_and_reported_on(spark, tmp_p
         shapes.select("table_name", "old_rows", "new_rows", "final_rows", "duplicates_removed"),
         [("players", 1, 1, 2, 0), ("match_headers", 1, 1, 2, 0), ("participants", 2, 1, 2, 1)],
     )
-    assert_rows(JOBS["region_summary"](spark, stored).select("region", "participant_rows"), [("Europe", 1), ("Japan", 1)])
+    summary = JOBS["region_summary"](spark, stored)
+    assert_rows(summary.select("region", "participant_rows"), [("Europe", 1), ("Japan", 1)])
 
 
 def test_later_merges_only_add_rows_unless_the_columns_change(spark, tmp_path):
@@ -130,7 +131,8 @@ def test_sql_over_views_binds_parameters(spark, tmp_path):
 
 
 def test_csv_keeps_awkward_text_and_other_readers_agree(spark, tmp_path):
-    texts = [" a ", "null", '"', '""', 'a,"b"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "\n", "#x", "\t", "é😀", "\0"]
+    texts = [" a ", "null", '"', '""', 'a,"b"', "\\", '\\"']
+    texts += ["a\nb", "a\r\nb", "a\rb", "\r", "\n", "#x", "\t", "é😀", "\0"]
     data_dir = write_tables(tmp_path, participants=[seat(text, text, text) for text in [*texts, ""]], match_headers=[])
     read_back = JOBS["csv_export"](spark, data_dir, data_dir)
     assert_rows(read_back.select("match_id", "champion"), [(text, text) for text in [*texts, None]])

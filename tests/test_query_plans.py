@@ -8,6 +8,7 @@ import pytest
 from tests.builders import fetch, land
 from tests.compare import JOBS
 
+TOP_LISTS = ["champion_stats", "player_stats", "combat_stats", "top_game_versions", "value_counts"]
 DECLARATIVE = [
     name
     for name, job in JOBS.items()
@@ -25,7 +26,7 @@ def test_rows_stay_in_the_jvm_and_no_join_is_a_product(spark, small_dir, name):
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plan_of(spark, small_dir, name))
 
 
-@pytest.mark.parametrize("name", ["champion_stats", "player_stats", "combat_stats", "top_game_versions", "value_counts"])
+@pytest.mark.parametrize("name", TOP_LISTS)
 def test_top_lists_do_not_sort_everything(spark, small_dir, name):
     assert "TakeOrderedAndProject" in plan_of(spark, small_dir, name)
 
