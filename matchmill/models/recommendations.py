@@ -6,7 +6,6 @@ matrix over the champions, which tasks add up from their own players; scoring is
 
 import logging
 from collections.abc import Iterator
-from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from matchmill.arguments import require_counts
 from matchmill.facts import player_picks, with_start_time
 from matchmill.functions.columns import first_elements
+from matchmill.functions.times import SECONDS_PER_DAY
 from matchmill.operators.joins import skew_join
 from matchmill.operators.kernels import best_columns, dense_rows, symmetric_inverse
 from matchmill.operators.sequences import running_count, with_running
@@ -36,11 +36,11 @@ QUALITY_TABLE = "champion_suggestion_hits"
 
 def pick_history(participants: DataFrame, match_headers: DataFrame, held_out_days: int = 28) -> DataFrame:
     """``puuid, champion, picks, later_picks``: human players' picks before and within the last days of the data."""
-    picks = with_start_time(player_picks(participants.where(F.col("puuid") != BOT)), match_headers)
-    start = F.unix_millis("start_time")
-    cutoff = picks.agg(F.max(start)).scalar() - timedelta(days=held_out_days) // timedelta(milliseconds=1)
+    picks, start = player_picks(participants.where(F.col("puuid") != BOT)), F.unix_millis("start_time")
+    latest = with_start_time(picks.select("match_id").distinct(), match_headers).agg(F.max(start)).scalar()
     return (
-        picks.withColumn("later", start > cutoff)
+        with_start_time(picks, match_headers)
+        .withColumn("later", start > latest - held_out_days * SECONDS_PER_DAY * 1000)
         .groupBy("puuid", "champion")
         .agg(F.count_if(~F.col("later")).alias("picks"), F.count_if("later").alias("later_picks"))
     )

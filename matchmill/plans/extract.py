@@ -10,6 +10,7 @@ from matchmill.ingest.ladders import top_ladder_players
 from matchmill.ingest.rejects import QUARANTINE_TABLE, document_rejects
 from matchmill.operators.joins import skew_join
 from matchmill.operators.unions import row_counts
+from matchmill.sources.layout import clustered
 from matchmill.sources.schemas import SOLO_QUEUE, STORED_TABLES
 from matchmill.sources.scratch import checkpointed, staged
 from matchmill.sources.tables import read_table, read_tables
@@ -23,7 +24,7 @@ def write_extract(parsed: DataFrame, output: Warehouse, **more_tables: DataFrame
 
     ``parsed`` is read four times, so it should be staged.
     """
-    output.commit({**extract_tables(parsed), QUARANTINE_TABLE: document_rejects(parsed), **more_tables})
+    output.commit({**clustered(extract_tables(parsed)), QUARANTINE_TABLE: document_rejects(parsed), **more_tables})
     counts = dict(row_counts(output.read_all(STORED_TABLES)).collect())
     log.info("Extracted to %s: %s", output.folder.location, counts)
     return counts

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matchmill.operators.joins import unseen_rows
 from matchmill.operators.unions import aligned, merged, stacked
+from matchmill.sources.layout import clustered
 from matchmill.sources.schemas import STORED_TABLES
 from matchmill.sources.tables import with_stored_names
 from matchmill.sources.warehouse import Warehouse, working_copy
@@ -26,18 +27,18 @@ def merge_into(target: Warehouse, extracts: Mapping[str, DataFrame], one_folder:
     to write it and the columns stay, just the extract's unseen rows are added: in a folder of their own, or with
     ``one_folder`` in a copy of the table.
     """
-    replace, append = {}, {}
+    rewritten, unseen = {}, {}
     for name, stored in target.read_all(list(extracts)).items():
         extract = with_stored_names(extracts[name])
-        if target.label(name) != _MERGED or aligned(extract, stored).dtypes != stored.dtypes:
-            replace[name] = merged(with_stored_names(stored), extract)
-            continue
-        unseen = unseen_rows(aligned(extract, stored), stored, key=stored.columns[0])
-        if one_folder:
-            replace[name] = stored.unionByName(unseen)
+        if target.label(name) == _MERGED and aligned(extract, stored).dtypes == stored.dtypes:
+            unseen[name] = unseen_rows(aligned(extract, stored), stored, key=stored.columns[0])
         else:
-            append[name] = unseen
-    target.commit(replace, append, label=_MERGED)
+            rewritten[name] = merged(with_stored_names(stored), extract)
+    if one_folder:
+        copies = {name: target.read(name).unionByName(rows) for name, rows in clustered(unseen).items()}
+        target.commit({**clustered(rewritten), **copies}, label=_MERGED)
+    else:
+        target.commit(clustered(rewritten), append=clustered(unseen), label=_MERGED)
 
 
 def merge_tables(target: Warehouse, extracts: Mapping[str, DataFrame]) -> DataFrame:
@@ -51,7 +52,7 @@ def merge_tables(target: Warehouse, extracts: Mapping[str, DataFrame]) -> DataFr
 def dedupe_tables(target: Warehouse, names: Sequence[str]) -> DataFrame:
     """Replace each named table by its distinct rows, all in one commit, and return the sizes before and after."""
     before = target.read_all(names)
-    target.commit({name: rows.distinct() for name, rows in before.items()})
+    target.commit(clustered({name: rows.distinct() for name, rows in before.items()}))
     return _shapes(before=before, after=target.read_all(names)).select(
         "table_name",
         F.col("before_rows").alias("rows_before"),

@@ -65,6 +65,7 @@ def combat_stats(participants: DataFrame, min_games: int = 10, top_n: int = 30)
 
 def vision_ranking(participants: DataFrame, min_games: int = 10, top_n: int = 30) -> DataFrame:
     """The rows of `combat_stats` ranked by mean vision. A champion outside that list never appears."""
+    # The window needs no partitions, because it only sees the `top_n` rows of the list.
     by_vision = Window.orderBy(F.desc_nulls_last("avg_vision"), F.asc_nulls_last("champion"))
     listed = combat_stats(participants, min_games, top_n)
     return listed.withColumn("vision_rank", F.row_number().over(by_vision)).orderBy("vision_rank")

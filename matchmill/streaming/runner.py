@@ -9,24 +9,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from matchmill.sources.folders import Folder
 from matchmill.sources.formats import READ_OPTIONS
 from matchmill.sources.schemas import DECLARED
-from matchmill.sources.warehouse import MissingTablesError, Warehouse
+from matchmill.sources.warehouse import Warehouse
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that land in ``<data_dir>/<name>.<format>``, with the table's declared schema."""
-    folder = Folder(spark, data_dir)
+    source = Warehouse(spark, data_dir)
+    folder, locations = source.folder, source.locations(name)
     for file_format, options in READ_OPTIONS.items():
         landing = f"{name}.{file_format}"
-        if folder.exists(landing):
+        if locations == [folder.child(landing)]:
             # The file source takes a folder or a pattern, so a single file is given as a pattern that matches it.
             path = folder.child(f"{{{landing}}}" if folder.is_file(landing) else landing)
             limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
             # By default Spark ignores a file that is a week older than the newest, as a backfill may well be.
             return spark.readStream.load(path, file_format, DECLARED[name], maxFileAge="36500d", **options, **limit)
-    raise MissingTablesError([name], folder.location)
+    raise ValueError(f"{name} in {folder.location} was written by a job; a stream can only follow a landing folder")
 
 
 def start(

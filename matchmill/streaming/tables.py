@@ -14,6 +14,7 @@ from matchmill.ingest.rejects import QUARANTINE_TABLE, document_rejects
 from matchmill.operators.joins import near_keys, unseen_rows
 from matchmill.operators.unions import aligned
 from matchmill.plans.merge import merge_into
+from matchmill.sources.layout import clustered
 from matchmill.sources.scratch import cached
 from matchmill.sources.tables import spread
 from matchmill.sources.warehouse import Warehouse, open_output, working_copy
@@ -49,7 +50,7 @@ def ingest_batch(match_documents: DataFrame, output: Warehouse) -> None:
             if output.has(name):
                 stored = output.read(name)
                 additions[name] = unseen(aligned(additions[name], stored), stored, key)
-        output.commit(append=additions)
+        output.commit(append=clustered(additions))
 
 
 def ingest_documents(match_documents: DataFrame, output: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -71,6 +71,13 @@ def test_a_timely_fetch_that_lands_late_clears_its_flag(spark, tmp_path):
     assert_rows(flagged(), [("too_late",)])
 
 
+def test_a_stream_does_not_follow_files_that_a_commit_has_superseded(spark, tmp_path):
+    warehouse = Warehouse(spark, write_tables(tmp_path, participants=[]))
+    warehouse.commit(warehouse.read_all(["participants"]))
+    with pytest.raises(ValueError, match="landing folder"):
+        JOBS["stream_champion_stats"](spark, str(tmp_path))
+
+
 def test_change_log_folds_without_changing_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(change_log, "FOLD_AFTER_BATCHES", 2)
     warehouse, expected = Warehouse(spark, tmp_path), {}
