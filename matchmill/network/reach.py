@@ -1,33 +1,67 @@
-"""How far from the ladders each player is, for a crawl that follows shared matches."""
+"""How far from the ladders each player is, for a crawl that follows shared matches.
+
+The breadth-first search alternates between players and matches, so it never forms pairs of players, and it drops each
+match once it has been visited, so every step reads less than the one before. A few steps reach nearly everyone. What
+is left then are islands and thin chains, which could take hundreds of steps; those are dealt with piece by piece.
+"""
+
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmill.operators.components import connected_components
 from matchmill.operators.joins import skew_join
+from matchmill.operators.kernels import steps_within_piece
 from matchmill.operators.unions import stacked
 from matchmill.sources.schemas import BOT, SOLO_QUEUE
 from matchmill.sources.scratch import checkpointed, staged
 from matchmill.sources.tables import read_tables
 
+STEPS_BETWEEN_SPLITS = 8
+MAX_SEATS_IN_SMALL_PIECE = 100_000
 
-def crawl_reach(participants: DataFrame, ladders: DataFrame, queue: str = SOLO_QUEUE) -> DataFrame:
-    """Every human player's least number of ``hops`` over shared matches to a player on a ladder; null without a path.
 
-    The breadth-first search alternates between players and matches, so it never forms pairs of players, and it drops
-    each match once it has been visited, so every step reads less than the one before.
-    """
+def crawl_reach(participants: DataFrame, ladders: DataFrame, queue: str = SOLO_QUEUE) -> DataFrame:
+    """Each human player's least number of ``hops`` over shared matches to a player on a ladder; null without a path."""
     seats = participants.where(F.isnotnull("match_id") & (F.col("puuid") != BOT)).select("match_id", "puuid")
     frontier = ladders.where(F.col("queue") == queue).select(F.explode("entries.puuid").alias("puuid")).distinct()
-    unvisited, layers = seats, []
-    while True:
+    unvisited, reached = seats, []
+    for hops in count():
         frontier = checkpointed(frontier)
-        layers.append(frontier.withColumn("hops", F.lit(len(layers))))
+        reached.append(frontier.withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():
-            return seats.select("puuid").distinct().join(stacked(layers), "puuid", "left")
-        opened = skew_join(unvisited, frontier, "puuid", "left_semi").select("match_id", F.lit(True).alias("opened"))
-        marked = staged(skew_join(unvisited, opened.distinct(), "match_id", "left"))
-        frontier = marked.where("opened").select("puuid").distinct().join(frontier, "puuid", "left_anti")
-        unvisited = marked.where(F.isnull("opened")).drop("opened")
+            break
+        if hops and hops % STEPS_BETWEEN_SPLITS == 0:
+            settled, unvisited = _settle_small_pieces(frontier, unvisited)
+            reached.append(settled.select("puuid", (F.col("steps") + hops).alias("hops")))
+        frontier, unvisited = _step(frontier, unvisited)
+    return seats.select("puuid").distinct().join(stacked(reached), "puuid", "left")
+
+
+def _step(frontier: DataFrame, unvisited: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The players one match beyond the frontier, and the seats of the matches that are still unvisited."""
+    opened = skew_join(unvisited, frontier, "puuid", "left_semi").select("match_id", F.lit(True).alias("opened"))
+    marked = staged(skew_join(unvisited, opened.distinct(), "match_id", "left"))
+    beyond = marked.where("opened").select("puuid").distinct().transform(skew_join, frontier, "puuid", "left_anti")
+    return beyond, marked.where(F.isnull("opened")).drop("opened")
+
+
+def _settle_small_pieces(frontier: DataFrame, unvisited: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut the unvisited seats into connected pieces, and drop those that the frontier does not touch.
+
+    Returns the ``steps`` beyond the frontier for the players of the small pieces, and the seats of the large ones.
+    """
+    match_node, player_node = F.concat(F.lit("match "), "match_id"), F.concat(F.lit("player "), "puuid")
+    seats = unvisited.distinct().withColumns({"node": match_node, "neighbour": player_node})
+    labelled = skew_join(seats, connected_components(seats), "node").select("label", "match_id", "puuid")
+    marked = checkpointed(skew_join(labelled, frontier.withColumn("start", F.lit(True)), "puuid", "left"))
+    pieces = marked.groupBy("label").agg(
+        F.bool_or("start").alias("touched"), (F.count("*") <= MAX_SEATS_IN_SMALL_PIECE).alias("small")
+    )
+    touched = skew_join(marked, pieces.where("touched"), "label")
+    settled = touched.where("small").groupBy("label").applyInArrow(steps_within_piece, "puuid string, steps int")
+    return settled, staged(touched.where(~F.col("small")).select("match_id", "puuid"))
 
 
 def run_crawl_reach(spark: SparkSession, data_dir: str, queue: str = SOLO_QUEUE) -> DataFrame:

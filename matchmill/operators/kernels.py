@@ -1,9 +1,10 @@
-"""The few NumPy steps of the library, each on an Arrow batch or a matrix of bounded size.
+"""The few steps that run in Python, each on an Arrow batch or a matrix of bounded size.
 
 The module is pickled by value and imports nothing else from this package, so executors need not have it installed.
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -44,6 +45,21 @@ def local_components(edges: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes.take(by_priority), "root": nodes.take(by_priority[root])})
 
 
+def steps_within_piece(seats: pa.Table) -> pa.Table:
+    """For the seats of some connected matches, how many matches each other player is from those marked ``start``."""
+    matches_of, players_of = defaultdict(list), defaultdict(list)
+    for puuid, match_id in zip(seats["puuid"].to_pylist(), seats["match_id"].to_pylist()):
+        matches_of[puuid].append(match_id)
+        players_of[match_id].append(puuid)
+    frontier, step, steps = set(seats["puuid"].filter(seats["start"]).to_pylist()), 0, {}
+    while frontier:
+        step += 1
+        opened = [players_of.pop(match_id, ()) for puuid in frontier for match_id in matches_of[puuid]]
+        frontier = set().union(*opened) - frontier
+        steps.update(dict.fromkeys(frontier, step))
+    return pa.table({"puuid": pa.array(list(steps), pa.string()), "steps": pa.array(list(steps.values()), pa.int32())})
+
+
 def dense_rows(profiles: pa.ListArray, width: int | None = None) -> np.ndarray:
     """Lists of (feature, weight) as a matrix. With ``width`` the features are column numbers, else any labels."""
     entries = profiles.flatten()

@@ -32,6 +32,10 @@ class Folder:
         found = self._fs.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def locations_matching(self, pattern: str) -> list[str]:
+        """The full locations of everything that fits a glob pattern."""
+        return [found.getPath().toString() for found in self._fs.globStatus(self._path(pattern)) or []]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(name))

@@ -3,9 +3,9 @@
 Spark's overwrite mode empties the target before it writes, so a failed job loses the table, and a job cannot replace
 its own input. Here every write goes to a new folder, and a small manifest then names each table's current folders::
 
-    root/participants.parquet            plain files: the table until a commit replaces it
-    root/participants/000002-4f1c.../    written by commit 2
-    root/_commits/000000000002.json      the newest manifest says what is current
+    root/participants.parquet                plain files: the table until a commit replaces it
+    root/participants/000000000002-4f1c/     written for commit 2
+    root/_commits/000000000002.json          the newest manifest says what is current
 
 All tables of one commit change together or not at all. Nothing is ever moved or deleted.
 """
@@ -70,6 +70,12 @@ class Warehouse:
         self.require(name)
         return [path if ":" in path else self.folder.child(path) for path in self._entry(name)["paths"]]
 
+    def superseded(self, name: str) -> list[str]:
+        """The folders of a table's earlier and failed writes, for a retention policy to expire."""
+        current, older = self.locations(name), f"{name}/{self.version + 1:012d}"
+        written = self.folder.locations_matching(f"{name}/{'[0-9]' * 12}-*")
+        return [location for location in written if location not in current and location < self.folder.child(older)]
+
     def read(self, name: str) -> DataFrame:
         """The table with all its columns, as stored."""
         locations, entry = self.locations(name), self._entry(name)
@@ -112,7 +118,7 @@ class Warehouse:
         earlier = {name: self._paths_to_extend(name, rows, file_format) for name, rows in append.items()}
 
         def write(name: str) -> dict:
-            rows, path = tables[name], f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+            rows, path = tables[name], f"{name}/{self.version + 1:012d}-{uuid.uuid4().hex[:12]}"
             writer = rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).partitionBy(*partition_by)
             writer.save(self.folder.child(path))
             paths = [*earlier.get(name, []), path]

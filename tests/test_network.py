@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from matchmill.network import reach
 from matchmill.network.groups import player_communities
 from matchmill.network.links import teammate_links
 from matchmill.network.reach import crawl_reach
@@ -64,6 +65,18 @@ def test_reach_follows_a_chain_but_not_through_computer_players(spark):
     assert_rows(crawl_reach(participants, ladders), [*[(f"p{n}", abs(n - 1)) for n in range(6)], ("alone", None)])
 
 
+@pytest.mark.parametrize(("length", "small_piece"), [(500, 100_000), (7, 8)])
+def test_reach_finishes_long_chains_piece_by_piece(spark, monkeypatch, length, small_piece):
+    monkeypatch.setattr(reach, "STEPS_BETWEEN_SPLITS", 2)
+    monkeypatch.setattr(reach, "MAX_SEATS_IN_SMALL_PIECE", small_piece)
+    chain = [seat(f"{step}", f"{step + side}") for step in range(length) for side in (0, 1)]
+    ring = [seat(f"ring{step}", f"r{(step + side) % 9}") for step in range(9) for side in (0, 1)]
+    participants = frame(spark, "participants", [*chain, *chain, *ring, seat("island", "alone")])
+    expected = [(f"{n}", n) for n in range(length + 1)] + [(f"r{n}", min(n, 9 - n)) for n in range(9)]
+    found = crawl_reach(participants, frame(spark, "ladders", [ladder(1, [("0", 1), ("r0", 1)])]))
+    assert_rows(found, [*expected, ("alone", None)])
+
+
 def test_planted_circles_are_found_and_small_groups_stay_whole(spark):
     circles = [[f"c{circle}-{member}" for member in range(5)] for circle in range(8)]
     rows = [row for circle in circles for row in thrice(*circle)]

@@ -171,7 +171,7 @@ def test_refresh_resumes_after_a_stop_without_extracting_again(spark, hostile_di
 
 
 def test_refresh_picks_up_documents_that_landed_since(spark, tmp_path):
-    data_dir, database = write_tables(tmp_path, **STORED), trial_database()
+    data_dir, database = write_tables(tmp_path / "team's data", **STORED), trial_database()
     for number in (1, 2):
         land(data_dir, "match_documents", [fetch(number, "JP1_9", body("JP1_9", [entry(f"new{number}")]))])
         JOBS["end_to_end_refresh"](spark, data_dir, data_dir, database)

@@ -35,6 +35,16 @@ def test_a_failed_write_changes_none_of_its_tables(spark, warehouse):
     assert after.note("step") is None
 
 
+def test_superseded_folders_are_listed_but_kept(spark, warehouse):
+    warehouse.commit({"numbers": spark.range(1)})
+    first = warehouse.locations("numbers")
+    warehouse.commit({"numbers": spark.range(2)})
+    warehouse.commit(append={"numbers": spark.range(3)})
+    reopened(warehouse).commit(append={"numbers": spark.range(4)})
+    assert warehouse.superseded("numbers") == first
+    assert spark.read.parquet(*first).count() == 1
+
+
 def test_appending_keeps_earlier_rows_and_checks_columns(spark, warehouse):
     warehouse.commit(append={"players": spark.sql("SELECT 'b' AS puuid")})
     assert_rows(reopened(warehouse).read("players"), [("a",), ("a",), ("b",)])
