@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
 from matchmill.functions.columns import all_present
-from matchmill.operators.joins import broadcast_if_small, skew_join
+from matchmill.operators.joins import measured_join
 from matchmill.operators.order_statistics import values_at
 from matchmill.sources.schemas import METRICS
 from matchmill.sources.scratch import checkpointed
@@ -47,7 +47,7 @@ def performance_outliers(participants: DataFrame, min_games: int = 10) -> DataFr
     q1, q3 = F.col("q1").cast("decimal(19,0)"), F.col("q3").cast("decimal(19,0)")
     usual = F.col("damage").between(q1 - FENCE * (q3 - q1), q3 + FENCE * (q3 - q1))
     # This second pass filters before it removes repeats, so it shuffles only the outliers.
-    outliers = skew_join(rows, broadcast_if_small(known), "champion").where(~usual).distinct()
+    outliers = measured_join(rows, known, "champion").where(~usual).distinct()
     return outliers.select("match_id", "puuid", "champion", "damage", "q1", "q3")
 
 

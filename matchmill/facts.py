@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.columns import all_present
 from matchmill.functions.times import instant_of
-from matchmill.operators.joins import skew_join
+from matchmill.operators.joins import salted_join
 
 
 def match_starts(match_headers: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def match_starts(match_headers: DataFrame) -> DataFrame:
 
 def with_start_time(rows: DataFrame, match_headers: DataFrame) -> DataFrame:
     """Those rows whose match has a start, with that ``start_time``."""
-    return skew_join(rows, match_starts(match_headers), "match_id")
+    return salted_join(rows, match_starts(match_headers), "match_id")
 
 
 def games(participants: DataFrame, match_headers: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchmill.facts import match_starts
 from matchmill.functions.times import monday_of, utc_day
-from matchmill.operators.joins import skew_join
+from matchmill.operators.joins import salted_join, skew_join
 from matchmill.sources.schemas import BOT
 from matchmill.sources.scratch import staged
 from matchmill.sources.tables import read_tables
@@ -31,7 +31,7 @@ def rated_seats(participants: DataFrame, match_headers: DataFrame) -> DataFrame:
         .join(match_starts(match_headers), "match_id")
         .select("match_id", F.unix_date(monday_of(utc_day("start_time"))).alias("week"))
     )
-    return skew_join(seats, weeks, "match_id").distinct()
+    return salted_join(seats, weeks, "match_id").distinct()
 
 
 def after_week(ratings: DataFrame, seats: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
-from matchmill.facts import player_picks, with_start_time
+from matchmill.facts import match_starts, with_start_time
 from matchmill.functions.columns import first_elements
 from matchmill.functions.times import SECONDS_PER_DAY
-from matchmill.operators.joins import skew_join
+from matchmill.operators.joins import salted_join, skew_join
 from matchmill.operators.kernels import best_columns, dense_rows, symmetric_inverse
 from matchmill.operators.sequences import running_count, with_running
 from matchmill.sources.schemas import BOT
@@ -36,11 +36,13 @@ QUALITY_TABLE = "champion_suggestion_hits"
 
 def pick_history(participants: DataFrame, match_headers: DataFrame, held_out_days: int = 28) -> DataFrame:
     """``puuid, champion, picks, later_picks``: human players' picks before and within the last days of the data."""
-    picks, start = player_picks(participants.where(F.col("puuid") != BOT)), F.unix_millis("start_time")
-    latest = with_start_time(picks.select("match_id").distinct(), match_headers).agg(F.max(start)).scalar()
+    picks = participants.select("puuid", "match_id", "champion").dropna().where(F.col("puuid") != BOT)
+    start = F.unix_millis("start_time")
+    latest = match_starts(match_headers).join(picks.select("match_id").distinct(), "match_id").agg(F.max(start))
     return (
         with_start_time(picks, match_headers)
-        .withColumn("later", start > latest - held_out_days * SECONDS_PER_DAY * 1000)
+        .distinct()
+        .withColumn("later", start > latest.scalar() - held_out_days * SECONDS_PER_DAY * 1000)
         .groupBy("puuid", "champion")
         .agg(F.count_if(~F.col("later")).alias("picks"), F.count_if("later").alias("later_picks"))
     )
@@ -55,7 +57,7 @@ def champion_recommendations(history: DataFrame, count: int = 5, min_champions:
     width = min(roster_size, MODELLED_CHAMPIONS)
     entry = F.struct("feature", F.sqrt("picks").alias("weight"))
     pools = checkpointed(
-        skew_join(training, roster, "champion")
+        salted_join(training, roster, "champion")
         .groupBy("puuid")
         .agg(
             F.collect_list(F.when(F.col("feature") < width, entry)).alias("profile"),

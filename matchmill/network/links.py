@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchmill.arguments import require_counts
 from matchmill.functions.columns import all_present
 from matchmill.operators.components import both_directions
-from matchmill.operators.joins import skew_join
+from matchmill.operators.joins import salted_join, skew_join
 from matchmill.sources.schemas import BOT
 from matchmill.sources.scratch import checkpointed, staged
 
@@ -30,8 +30,9 @@ def teammate_links(participants: DataFrame, min_matches: int = 3) -> DataFrame:
     if sizes.isEmpty():
         together = _ordinary_duos(seats)
     else:
-        ordinary = _ordinary_duos(skew_join(seats, sizes, "match_id", "left_anti"))
-        together = _with_oversized(ordinary, checkpointed(skew_join(seats, sizes, "match_id").distinct()), min_matches)
+        ordinary = _ordinary_duos(salted_join(seats, sizes, "match_id", "left_anti"))
+        oversized = checkpointed(salted_join(seats, sizes, "match_id").distinct())
+        together = _with_oversized(ordinary, oversized, min_matches)
     return _summed(together).where(F.col("weight") >= min_matches)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.operators.components import connected_components
-from matchmill.operators.joins import skew_join
+from matchmill.operators.joins import salted_join, skew_join
 from matchmill.operators.kernels import steps_within_piece
 from matchmill.operators.unions import stacked
 from matchmill.sources.schemas import BOT, SOLO_QUEUE
@@ -41,8 +41,8 @@ def crawl_reach(participants: DataFrame, ladders: DataFrame, queue: str = SOLO_Q
 
 def _step(frontier: DataFrame, unvisited: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The players one match beyond the frontier, and the seats of the matches that are still unvisited."""
-    opened = skew_join(unvisited, frontier, "puuid", "left_semi").select("match_id", F.lit(True).alias("opened"))
-    marked = staged(skew_join(unvisited, opened.distinct(), "match_id", "left"))
+    opened = salted_join(unvisited, frontier, "puuid", "left_semi").select("match_id", F.lit(True).alias("opened"))
+    marked = staged(salted_join(unvisited, opened.distinct(), "match_id", "left"))
     beyond = marked.where("opened").select("puuid").distinct().transform(skew_join, frontier, "puuid", "left_anti")
     return beyond, marked.where(F.isnull("opened")).drop("opened")
 

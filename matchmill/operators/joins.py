@@ -1,13 +1,23 @@
-"""Joins from a large table with hot keys to a table that also grows with the data."""
+"""Joins from a large table with hot keys to a table that also grows with the data.
+
+* `salted_join` is for rows straight from a stored table, which may repeat without limit.
+* `skew_join` is for derived rows that are distinct already, and takes no extra pass over them.
+* `measured_join` is for a lookup that is likely, but not certain, to be small.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.functions.columns import quoted
 from matchmill.functions.measures import total
 
+SALT = "_salt"
+ROWS_PER_SALT = 10_000
+MAX_SALTS_PER_KEY = 10_000
+# A key outside the hundred largest holds under 1% of the rows, and adaptive execution can still split it.
+MAX_SALTED_KEYS = 100
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW = 32
 
@@ -27,23 +37,52 @@ def skew_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
     return facts.join(lookup.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether a table of flat columns is at most `MAX_BROADCAST_BYTES` large.
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keep_salt: bool = False
+) -> DataFrame:
+    """A `skew_join` that first counts the keys of ``facts`` and cuts the hot ones, null included, into parts.
 
-    Spark would find out too, but only after it has begun to shuffle the other, huge side of the join.
+    Adaptive execution measures skew in compressed bytes, and so overlooks a billion copies of one row. A row's part
+    goes by its input partition: unlike a random number that is the same when a task is retried, and unlike a hash it
+    tells identical rows apart. The lookup rows of a hot key are repeated for each part.
+
+    ``keep_salt`` leaves the part in the column `SALT` for a later shuffle. Without it, nothing is counted if the
+    lookup is broadcast anyway.
     """
-    row_bytes = F.octet_length(F.concat_ws("", *map(quoted, rows.columns))) + _BYTES_PER_ROW
-    return rows.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
+    if not keep_salt and _broadcast_by_default(lookup):
+        return skew_join(facts, lookup, key, how)
+    hot = (
+        facts.groupBy(F.col(key).alias("_hot_key"))
+        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_parts"))
+        .where(F.col("_parts") > 1)
+        .orderBy(F.desc("_parts"), "_hot_key")
+        .limit(MAX_SALTED_KEYS)
+    )
 
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.withColumn(SALT, salt).drop(*hot.columns)
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if it is measured to be small. Otherwise a join with it shuffles as usual."""
-    return F.broadcast(lookup) if _fits_broadcast(lookup) else lookup
+    parts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(MAX_SALTS_PER_KEY))
+    cut = with_salt(facts, F.spark_partition_id() % parts)
+    joined = skew_join(cut, with_salt(lookup, F.explode(F.sequence(F.lit(0), parts - 1))), [key, SALT], how)
+    return joined if keep_salt else joined.drop(SALT)
 
 
-def without_keys(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key is null or not among the arrivals. They are not shuffled unless the keys are many."""
-    return skew_join(stored, broadcast_if_small(arrivals.select(key).distinct()), key, "left_anti")
+def measured_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Broadcast the lookup if `fits_broadcast` says so, and otherwise make a `salted_join`."""
+    if fits_broadcast(lookup):
+        return skew_join(facts, F.broadcast(lookup), key, how)
+    return salted_join(facts, lookup, key, how)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether a table of flat columns is at most `MAX_BROADCAST_BYTES` large.
+
+    Spark would find out too, but only after it has begun to shuffle the other, huge side of the join.
+    """
+    row_bytes = F.octet_length(F.concat_ws("", *map(quoted, rows.columns))) + _BYTES_PER_ROW
+    return rows.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def near_keys(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
@@ -52,10 +91,11 @@ def near_keys(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     Every row whose key (null included) occurs in ``arrivals`` stays, and possibly others: all of them, if the keys
     are too many to broadcast.
     """
-    wanted = arrivals.select(F.xxhash64(quoted(key)).alias("_wanted")).distinct()
-    if not _fits_broadcast(wanted):
+    key_hash = F.xxhash64(quoted(key))
+    wanted = arrivals.select(key_hash.alias("_wanted")).distinct()
+    if not fits_broadcast(wanted):
         return stored
-    return stored.join(F.broadcast(wanted), F.xxhash64(quoted(key)) == F.col("_wanted"), "left_semi")
+    return stored.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
 
 
 def unseen_rows(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -64,3 +104,8 @@ def unseen_rows(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     candidates = near_keys(stored.select(*columns), arrivals, key)
     both = arrivals.withColumn("_stored", F.lit(False)).unionByName(candidates.withColumn("_stored", F.lit(True)))
     return both.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
+
+
+def _broadcast_by_default(lookup: DataFrame) -> bool:
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

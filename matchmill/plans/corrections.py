@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.ingest.documents import parse_headers
-from matchmill.operators.joins import near_keys, skew_join, without_keys
+from matchmill.operators.joins import measured_join, near_keys, salted_join
 from matchmill.operators.ranking import last_per_key
 from matchmill.sources.schemas import MATCH_HEADERS
 from matchmill.sources.scratch import checkpointed
@@ -25,7 +25,8 @@ def latest_headers(match_documents: DataFrame) -> DataFrame:
 
 def with_matches_replaced(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """``fresh`` and the stored rows of all other matches. Stored rows without an id stay."""
-    return without_keys(stored, fresh, "match_id").unionByName(fresh, allowMissingColumns=True)
+    kept = measured_join(stored, fresh.select("match_id").distinct(), "match_id", "left_anti")
+    return kept.unionByName(fresh, allowMissingColumns=True)
 
 
 def upsert_match_headers(target: Warehouse, headers: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def upsert_match_headers(target: Warehouse, headers: DataFrame) -> DataFrame:
     target.commit({"match_headers": with_matches_replaced(stored, headers)})
     known = near_keys(stored, headers, "match_id").select("match_id", F.lit("updated").alias("action")).distinct()
     actions = headers.select("match_id").join(known, "match_id", "left").fillna({"action": "inserted"})
-    return skew_join(target.read("match_headers"), actions, "match_id", "left").fillna({"action": "kept"})
+    return salted_join(target.read("match_headers"), actions, "match_id", "left").fillna({"action": "kept"})
 
 
 def replace_reloaded_matches(target: Warehouse, extract: DataFrame) -> None:

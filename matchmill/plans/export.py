@@ -7,7 +7,7 @@ from matchmill.facts import match_starts
 from matchmill.functions.canonical_json import canonical_json
 from matchmill.functions.regions import region_of
 from matchmill.functions.times import utc_day
-from matchmill.operators.joins import skew_join
+from matchmill.operators.joins import SALT, salted_join
 from matchmill.sources.tables import read_tables
 from matchmill.sources.warehouse import Warehouse, open_output
 
@@ -27,9 +27,10 @@ def export_csv(tables: dict[str, DataFrame], output: Warehouse) -> None:
 def export_partitioned(participants: DataFrame, match_headers: DataFrame, output: Warehouse) -> None:
     """Write every participant row into a Parquet folder for its region and day. Rows without a day are kept."""
     days = match_starts(match_headers).select("match_id", utc_day("start_time").alias("game_date"))
-    filed = skew_join(participants.withColumn("region", region_of()), days, "match_id", "left")
-    # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-    output.commit({PARTITIONED_TABLE: filed.hint("rebalance", *PARTITION_COLUMNS)}, partition_by=PARTITION_COLUMNS)
+    filed = salted_join(participants.withColumn("region", region_of()), days, "match_id", "left", keep_salt=True)
+    # Rebalancing gives a quiet day one file and splits a busy one over many tasks, as the salt does a hot match.
+    balanced = filed.hint("rebalance", *PARTITION_COLUMNS, SALT).drop(SALT)
+    output.commit({PARTITIONED_TABLE: balanced}, partition_by=PARTITION_COLUMNS)
 
 
 def run_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from matchmill.ingest.crawl import SKIPS_TABLE, answers, follow_documents, follo
 from matchmill.ingest.documents import extract_tables, parse_documents
 from matchmill.ingest.ladders import top_ladder_players
 from matchmill.ingest.rejects import QUARANTINE_TABLE, document_rejects
-from matchmill.operators.joins import skew_join
+from matchmill.operators.joins import salted_join
 from matchmill.operators.unions import row_counts
 from matchmill.sources.layout import clustered
 from matchmill.sources.schemas import SOLO_QUEUE, STORED_TABLES
@@ -67,4 +67,4 @@ def run_documents_to_tables(spark: SparkSession, data_dir: str, out_dir: str | N
     """Write the three tables for all landed documents. Returns the participants with their match's header."""
     output = open_output(spark, out_dir)
     extract_documents(read_table(spark, data_dir, "match_documents"), output)
-    return skew_join(output.read("participants"), output.read("match_headers"), "match_id", "left")
+    return salted_join(output.read("participants"), output.read("match_headers"), "match_id", "left")

@@ -13,16 +13,21 @@ from matchmill.sources.catalog import absent_tables, named_tables, register_tabl
 from matchmill.sources.schemas import STORED_TABLES
 from matchmill.sources.warehouse import Warehouse, open_output
 
-# `hash(puuid)` is there for the reason given in `operators.joins.skew_join`.
+# Repeated rows are summed before the joins. `hash(puuid)` is there for the reason given in `skew_join`.
 ACTIVITY_BY_MODE = """
+WITH seats AS (
+    SELECT match_id, puuid, count(*) AS copies, sum(double(kills)) AS kills, count(kills) AS copies_with_kills
+    FROM participants
+    GROUP BY match_id, puuid
+)
 SELECT game_mode,
-       count(*) AS participant_rows,
+       sum(copies) AS participant_rows,
        count(DISTINCT match_id) AS matches_count,
        count(DISTINCT puuid) AS players_count,
-       avg(kills) AS avg_kills
-FROM participants
+       try_divide(sum(kills), sum(copies_with_kills)) AS avg_kills
+FROM seats
 JOIN (SELECT DISTINCT match_id, game_mode FROM match_headers) USING (match_id)
-WHERE (puuid, hash(puuid)) IN (SELECT puuid, hash(puuid) FROM players GROUP BY puuid)
+JOIN (SELECT DISTINCT puuid AS known FROM players) ON puuid = known AND hash(puuid) = hash(known)
 GROUP BY game_mode
 """
 

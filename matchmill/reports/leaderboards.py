@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchmill.arguments import require_counts
 from matchmill.functions.measures import kda, short_id, two_decimals, win_rate
 from matchmill.functions.regions import REGIONS, region_of
-from matchmill.operators.joins import skew_join
+from matchmill.operators.joins import salted_join
 from matchmill.operators.ranking import top
 from matchmill.sources.tables import read_table, read_tables
 
@@ -88,7 +88,7 @@ def filter_participants(
     if game_mode is None:
         return participants
     in_mode = match_headers.where(F.col("game_mode") == game_mode).select("match_id").distinct()
-    return skew_join(participants, in_mode, "match_id", "left_semi")
+    return salted_join(participants, in_mode, "match_id", "left_semi")
 
 
 def filtered_champion_stats(

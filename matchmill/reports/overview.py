@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.measures import percent, total, two_decimals, win_rate
 from matchmill.functions.regions import region_of, region_order
-from matchmill.operators.joins import skew_join
+from matchmill.operators.joins import salted_join
 from matchmill.sources.schemas import STORED_TABLES
 from matchmill.sources.tables import read_table, read_tables
 
@@ -18,8 +18,9 @@ def overview(players: DataFrame, match_headers: DataFrame, participants: DataFra
     """
     copies = F.coalesce("copies", F.lit(1))
     player_copies = players.groupBy("puuid").agg(F.count("*").alias("copies"))
+    repeated_players = player_copies.where(F.col("copies") > 1)
     seats_per_match = (
-        skew_join(participants.select("match_id", "puuid", "win"), player_copies.where("copies > 1"), "puuid", "left")
+        salted_join(participants.select("match_id", "puuid", "win"), repeated_players, "puuid", "left")
         .groupBy("match_id")
         .agg(F.sum(copies).alias("seats"), total(F.when(F.col("win"), copies)).alias("seats_won"))
     )

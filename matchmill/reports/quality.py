@@ -1,13 +1,13 @@
 """Audits of the keys that the stored tables are meant to have but do not enforce.
 
-Rows are counted per key before any join, so neither a hot key nor a repeated one can blow a join up.
+Every join is to one row per key, from rows that are counted per key or salted, so no key can blow a join up.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.measures import total
-from matchmill.operators.joins import skew_join
+from matchmill.operators.joins import salted_join
 from matchmill.operators.unions import stacked
 from matchmill.sources.schemas import STORED_TABLES, TEAM_SIZE
 from matchmill.sources.tables import read_table, read_tables
@@ -62,8 +62,9 @@ def data_quality_audit(players: DataFrame, match_headers: DataFrame, participant
     A match is ``sound`` if it has an id, one header and two full teams of different rows, all of known players.
     """
     known = players.select("puuid", F.lit(True).alias("known")).distinct()
+    marked = salted_join(participants, known, "puuid", "left")
     seats = (
-        skew_join(_copies(participants, *participants.columns), known, "puuid", "left")
+        _copies(marked, *marked.columns)
         .groupBy("match_id")
         .agg(
             F.sum("copies").alias("participant_rows"),

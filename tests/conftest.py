@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from matchmill.session import build_session
-from tests.builders import SCHEMAS, write_tables
+from tests.builders import SCHEMAS, land, write_tables
 from tests.hostile import hostile_tables
 
 
@@ -43,7 +43,11 @@ def medium_dir(data_root):
 
 @pytest.fixture(scope="session")
 def hostile_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables())
+    folder = tmp_path_factory.mktemp("hostile")
+    for name, rows in hostile_tables().items():
+        for part in range(3):
+            land(folder, name, rows[part::3])
+    return str(folder)
 
 
 @pytest.fixture(scope="session")

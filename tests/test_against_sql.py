@@ -2,6 +2,7 @@
 
 import pytest
 
+from matchmill.operators import joins
 from tests.compare import JOBS, SQL, answer, assert_same, like_a_cluster
 
 ORDERED = {
@@ -33,7 +34,9 @@ def test_sample_data(spark, medium_dir, name):
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_hostile_data_in_many_partitions(spark, hostile_dir, name):
+def test_hostile_data_in_many_partitions(spark, hostile_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     with like_a_cluster(spark):
         assert check(spark, name, hostile_dir) > 0
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import groupby, takewhile
 
 import pyarrow as pa
@@ -95,13 +96,26 @@ def test_skew_join_splits_a_hot_key_where_a_plain_join_cannot(spark, how):
     assert "skew=true" in balanced._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_spreads_identical_rows_and_changes_no_result(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    key = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN -7 WHEN 2 THEN id END AS key"
+    facts = spark.range(0, 16_000, 1, 16).selectExpr(key)
+    lookup = spark.range(12_000).selectExpr("int(id % 9000) AS key", "id AS found")
+    with like_a_cluster(spark), settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        placed = tuples(joins.salted_join(facts, lookup, "key", how).withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in placed) == Counter(tuples(facts.join(lookup, "key", how)))
+    for hot_key in {7, -7, None} & {row[0] for row in placed}:
+        assert len({row[-1] for row in placed if row[0] == hot_key}) > 8
+
+
 @pytest.mark.parametrize("limit", [0, 2**20])
 def test_lookups_are_the_same_with_and_without_a_broadcast(spark, monkeypatch, limit):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     stored = spark.sql("VALUES ('a', 1), (null, 1), ('z', null) AS t(key, n)")
     arrivals = spark.sql("VALUES ('a', 1), ('a', 2), ('a', 2), (null, 1), (null, null) AS t(key, n)")
     assert_rows(joins.unseen_rows(arrivals, stored, "key"), [("a", 2), (None, None)])
-    assert_rows(joins.without_keys(stored, arrivals, "key"), [(None, 1), ("z", None)])
+    assert_rows(joins.measured_join(stored, arrivals.select("key"), "key", "left_anti"), [(None, 1), ("z", None)])
 
 
 def test_merge_compares_nested_cells_by_value(spark):
