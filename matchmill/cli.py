@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from matchmill.jobs import all_jobs
 from matchmill.session import build_session
 from matchmill.sources.formats import WRITE_OPTIONS
-from matchmill.sources.warehouse import Warehouse
+from matchmill.sources.warehouse import MissingTablesError, Warehouse
 
 
 def _summary(job: Callable[..., DataFrame]) -> str:
@@ -22,12 +22,19 @@ def _optional_text(text: str) -> str | None:
     return text or None
 
 
+def _json_value(text: str) -> object:
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        raise argparse.ArgumentTypeError(f"expected a number or other JSON value, not {text!r}") from None
+
+
 def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable[..., DataFrame]) -> None:
     """A command whose options are the job's keyword arguments. Those that are not text are given as JSON."""
     command = commands.add_parser(name, description=inspect.getdoc(job))
     command.add_argument("data_dir", help="folder that holds the input tables")
     for option in list(inspect.signature(job).parameters.values())[2:]:
-        convert = {str: str, str | None: _optional_text}.get(option.annotation, json.loads)
+        convert = {str: str, str | None: _optional_text}.get(option.annotation, _json_value)
         flag = "--" + option.name.replace("_", "-")
         command.add_argument(flag, type=convert, default=option.default, help="default: %(default).60r")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
@@ -53,7 +60,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("matchmill").setLevel(logging.INFO)
     show, save_to, save_as = options.pop("show"), options.pop("save_to"), options.pop("save_as")
     spark = build_session()
-    result = jobs[name](spark, **options)
+    try:
+        result = jobs[name](spark, **options)
+    except MissingTablesError as error:
+        parser.exit(1, f"{error}\n")
     if save_to:
         saved = Warehouse(spark, save_to)
         saved.commit({name: result}, file_format=save_as)

@@ -58,6 +58,7 @@ def weekly_player_ratings(participants: DataFrame, match_headers: DataFrame) ->
     """Each player's number of rated games and their rating after the last week."""
     seats = staged(rated_seats(participants, match_headers).hint("rebalance", "week"), "week")
     ratings = seats.sparkSession.createDataFrame([], "puuid string, games long, rating double").limit(0)
+    # Only the week numbers are collected, and the calendar bounds those.
     for (week,) in sorted(seats.select("week").distinct().collect()):
         ratings = staged(after_week(ratings, seats.where(F.col("week") == week)))
     return ratings

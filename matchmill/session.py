@@ -7,19 +7,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Sketches per champion or day number a few hundred; past the default of 128 a task would sort all its rows.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Jobs that iterate use more pieces of generated code per step than the default of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every Column triples the time it takes to build a plan.
+    # Recording the Python call site of every Column takes longer than building the Column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+UNLESS_CONFIGURED = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per champion or day number a few hundred; past the default of 128 a task would sort all its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streams accept rows however late they come, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +30,11 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("matchmill").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    settings = {**AT_START, **(settings or {})}
+    builder = SparkSession.builder.appName("matchmill").config(map=settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for key, value in UNLESS_CONFIGURED.items():
+        if key not in settings and not submitted.contains(key):
+            spark.conf.set(key, value)
+    return spark

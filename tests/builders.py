@@ -44,10 +44,11 @@ def write_tables(folder, **tables):
 
 
 def land(folder, name, rows):
-    """Add one more file to a table's landing folder."""
+    """Add one more file to a table's landing folder. It appears whole, since a stream may be watching."""
     landing = Path(folder) / f"{name}.parquet"
     landing.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow(name, rows), landing / f"part-{len(list(landing.iterdir())):03d}.parquet")
+    pq.write_table(arrow(name, rows), landing / "_incoming")
+    (landing / "_incoming").rename(landing / f"part-{len(list(landing.iterdir())):03d}.parquet")
 
 
 def at(**offset):

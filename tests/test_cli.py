@@ -27,3 +27,9 @@ def test_an_empty_value_turns_a_filter_off(spark, small_dir, tmp_path):
     cli.main(["filtered_champion_stats", small_dir, *off, "--save-to", str(tmp_path)])
     saved = Warehouse(spark, tmp_path).read("filtered_champion_stats")
     assert saved.groupBy().sum("games").first()[0] == Warehouse(spark, small_dir).read("participants").count()
+
+
+def test_missing_tables_end_the_command_with_their_names(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["region_summary", str(tmp_path)])
+    assert "match_headers, participants" in capsys.readouterr().err

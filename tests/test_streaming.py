@@ -8,7 +8,9 @@ from pyspark.errors import StreamingQueryException
 from matchmill.ingest.rejects import QUARANTINE_TABLE
 from matchmill.sources.warehouse import Warehouse
 from matchmill.streaming import change_log
-from tests.builders import at, fetch, land, write_tables
+from matchmill.streaming.runner import read_stream
+from matchmill.streaming.tables import ingest_documents
+from tests.builders import at, body, entry, fetch, land, write_tables
 from tests.compare import JOBS, SQL, answer, assert_rows, assert_same, settings
 from tests.hostile import hostile_tables
 
@@ -71,6 +73,21 @@ def test_a_timely_fetch_that_lands_late_clears_its_flag(spark, tmp_path):
     assert_rows(flagged(), [("too_late",)])
 
 
+def test_a_running_stream_carries_on_after_its_tables_were_compacted(spark, tmp_path):
+    out_dir = str(tmp_path / "out")
+    land(tmp_path, "match_documents", [fetch(1, "M", body("M", [entry("a")], gameMode="first"))])
+    query = ingest_documents(read_stream(spark, tmp_path, "match_documents"), Warehouse(spark, out_dir), "1 second")
+    try:
+        query.processAllAvailable()
+        JOBS["dedupe_stored_tables"](spark, out_dir, out_dir)
+        land(tmp_path, "match_documents", [fetch(2, "M", body("M", [entry("a"), entry("b")], gameMode="second"))])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(Warehouse(spark, out_dir).read("participants").select("puuid"), [("a",), ("b",)])
+    assert_rows(Warehouse(spark, out_dir).read("match_headers").select("game_mode"), [("first",)])
+
+
 def test_a_stream_does_not_follow_files_that_a_commit_has_superseded(spark, tmp_path):
     warehouse = Warehouse(spark, write_tables(tmp_path, participants=[]))
     warehouse.commit(warehouse.read_all(["participants"]))
