@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchmill.arguments import require_counts
 from matchmill.functions.columns import all_present
 from matchmill.operators.components import both_directions
-from matchmill.operators.joins import salted_join, skew_join
+from matchmill.operators.joins import measured_join, salted_join, skew_join
 from matchmill.sources.schemas import BOT
 from matchmill.sources.scratch import checkpointed, staged
 
@@ -65,7 +65,11 @@ def _with_oversized(ordinary: DataFrame, seats: DataFrame, min_matches: int) ->
         .where(F.col("node") < F.col("neighbour"))
         .select(*_DUO, "match_id")
     )
-    candidates = staged(_summed(ordinary.unionByName(met.select(*_DUO, F.lit(0).alias("weight")))))
+    found = _summed(ordinary.unionByName(met.select(*_DUO, F.lit(0).alias("weight"))))
+    # Oversized matches can add no more to a duo than either player has seats in them, which is rarely more than one.
+    several = seats_of("node", seats).groupBy("node").count().where(F.col("count") > 1)
+    within_reach = F.col("weight") + F.coalesce("count", F.lit(1)) >= min_matches
+    candidates = staged(measured_join(found, several, "node", "left").where(within_reach).drop("count"))
     confirmed = (
         skew_join(both_directions(candidates.select(*_DUO)), seats_of("node", largest), "node")
         .transform(skew_join, seats_of("neighbour", seats), ["neighbour", *_TEAM], "left_semi")

@@ -10,7 +10,8 @@ from matchmill.sources.tables import conformed
 from matchmill.sources.warehouse import Warehouse, open_output
 
 TOTALS_TABLE = "champion_totals"
-# Between them these two hold exactly the rows that the totals have counted, whatever happens to `participants` later.
+# These two hold the rows that the totals have counted. The first points at the files that `participants` had when
+# the totals were built, so later commits to that table do not disturb it.
 BASE_TABLE = "champion_totals_base"
 ADDED_TABLE = "champion_totals_added"
 
