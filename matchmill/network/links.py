@@ -66,10 +66,10 @@ def _with_oversized(ordinary: DataFrame, seats: DataFrame, min_matches: int) ->
         .select(*_DUO, "match_id")
     )
     found = _summed(ordinary.unionByName(met.select(*_DUO, F.lit(0).alias("weight"))))
-    # Oversized matches can add no more to a duo than either player has seats in them, which is rarely more than one.
-    several = seats_of("node", seats).groupBy("node").count().where(F.col("count") > 1)
-    within_reach = F.col("weight") + F.coalesce("count", F.lit(1)) >= min_matches
-    candidates = staged(measured_join(found, several, "node", "left").where(within_reach).drop("count"))
+    # A duo can gain no more than the oversized matches that its first player was in, which is rarely more than one.
+    room = seats_of("node", seats).groupBy("node").agg(F.count_distinct("match_id").alias("room"))
+    within_reach = F.col("weight") + F.coalesce("room", F.lit(1)) >= min_matches
+    candidates = staged(measured_join(found, room.where("room > 1"), "node", "left").where(within_reach).drop("room"))
     confirmed = (
         skew_join(both_directions(candidates.select(*_DUO)), seats_of("node", largest), "node")
         .transform(skew_join, seats_of("neighbour", seats), ["neighbour", *_TEAM], "left_semi")

@@ -20,12 +20,11 @@ EXTRACT_SUFFIX = "_extract"
 _MERGED = "merged"
 
 
-def merge_into(target: Warehouse, extracts: Mapping[str, DataFrame], one_folder: bool = False) -> None:
+def merge_into(target: Warehouse, extracts: Mapping[str, DataFrame]) -> None:
     """Make each named table its `merged` rows with its extract, all in one commit.
 
     A table has to be shuffled whole only to find its own repeats or to take on new columns. If a merge was the last
-    to write it and the columns stay, just the extract's unseen rows are added: in a folder of their own, or with
-    ``one_folder`` in a copy of the table.
+    to write it and the columns stay, just the extract's unseen rows are added.
     """
     rewritten, unseen = {}, {}
     for name, stored in target.read_all(list(extracts)).items():
@@ -34,11 +33,7 @@ def merge_into(target: Warehouse, extracts: Mapping[str, DataFrame], one_folder:
             unseen[name] = unseen_rows(aligned(extract, stored), stored, key=stored.columns[0])
         else:
             rewritten[name] = merged(with_stored_names(stored), extract)
-    if one_folder:
-        copies = {name: target.read(name).unionByName(rows) for name, rows in clustered(unseen).items()}
-        target.commit({**clustered(rewritten), **copies}, label=_MERGED)
-    else:
-        target.commit(clustered(rewritten), append=clustered(unseen), label=_MERGED)
+    target.commit(clustered(rewritten), append=clustered(unseen), label=_MERGED)
 
 
 def merge_tables(target: Warehouse, extracts: Mapping[str, DataFrame]) -> DataFrame:

@@ -36,7 +36,7 @@ def refresh(match_documents: DataFrame, target: Warehouse, database: str) -> Non
         extract = {name + LANDED_SUFFIX: rows for name, rows in extract_tables(parsed).items()}
         target.commit({**extract, QUARANTINE_TABLE: document_rejects(parsed)}, notes={"refresh.extracted": landed})
     if target.note("refresh.merged") != landed:
-        merge_into(target, {name: target.read(name + LANDED_SUFFIX) for name in STORED_TABLES}, one_folder=True)
+        merge_into(target, {name: target.read(name + LANDED_SUFFIX) for name in STORED_TABLES})
         target.commit(notes={"refresh.merged": landed})
     register_tables(target, database, STORED_TABLES)
     participants = named_tables(target.spark, database, STORED_TABLES)["participants"]

@@ -30,7 +30,7 @@ def register_tables(warehouse: Warehouse, database: str, names: Iterable[str]) -
     """Point catalog names at the Parquet tables of a warehouse, replacing tables of the same name.
 
     The tables are external, so replacing one touches no data. A managed table is refused, because dropping it would
-    delete files that belong to someone else. A name has one location, so a table in several folders is joined first.
+    delete files that belong to someone else. A name has one location, so the tables are compacted first.
     """
     spark, names = warehouse.spark, list(names)
     if not spark.catalog.databaseExists(quoted(database)):
@@ -41,9 +41,8 @@ def register_tables(warehouse: Warehouse, database: str, names: Iterable[str]) -
     managed = [name for name in replaced if spark.catalog.getTable(_full_name(database, name)).tableType != "EXTERNAL"]
     if managed:
         raise ValueError(f"Only external tables are replaced; drop these from {database} first: {', '.join(managed)}")
-    scattered = [name for name in names if len(warehouse.locations(name)) > 1]
-    if scattered:
-        warehouse.commit(warehouse.read_all(scattered))
+    for name in names:
+        warehouse.compact(name)
     for name in names:
         (location,) = warehouse.locations(name)
         if name in replaced:

@@ -112,7 +112,10 @@ class Warehouse:
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
     ) -> None:
-        """Write some tables anew and add rows to others, then make all of it current in one step."""
+        """Write some tables anew and add rows to others, then make all of it current in one step.
+
+        A ``label`` vouches for the content of these tables, and is gone as soon as another commit changes them.
+        """
         append = append or {}
         tables = {**(replace or {}), **append}
         earlier = {name: self._paths_to_extend(name, rows, file_format) for name, rows in append.items()}
@@ -126,6 +129,11 @@ class Warehouse:
 
         self._publish(dict(zip(tables, concurrently(self.spark, write, tables))), notes or {})
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that appends have spread over several folders into one. Its rows and its label stay."""
+        if len(self.locations(name)) > 1:
+            self.commit({name: self.read(name)}, label=self.label(name), file_format=self._entry(name)["format"])
+
     def _paths_to_extend(self, name: str, rows: DataFrame, file_format: str) -> list[str]:
         entry = self._entry(name)
         if entry is None:

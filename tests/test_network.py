@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchmill.network import reach
 from matchmill.network.groups import player_communities
-from matchmill.network.links import teammate_links
+from matchmill.network.links import MAX_ORDINARY_ROWS, teammate_links
 from matchmill.network.reach import crawl_reach
 from matchmill.operators import components
 from matchmill.sources.tables import read_table
@@ -35,6 +36,19 @@ def test_links_are_exact_with_oversized_matches(spark, hostile_dir, min_matches)
     assert_rows(teammate_links(participants, min_matches), links_by_brute_force(participants, min_matches))
 
 
+@pytest.mark.parametrize("oversized", [1, 2, 4])
+def test_links_are_exact_where_few_duos_reach_the_minimum(spark, oversized):
+    dice = random.Random(oversized)
+    sizes = [MAX_ORDINARY_ROWS + 1] * oversized + [6] * 150
+    rows = [
+        seat(f"M{number}", f"p{dice.randrange(40)}", win=dice.random() < 0.6)
+        for number, size in enumerate(sizes)
+        for _ in range(size)
+    ]
+    participants = frame(spark, "participants", rows)
+    assert_rows(teammate_links(participants), links_by_brute_force(participants))
+
+
 def test_two_giant_matches_confirm_links_without_being_paired_up(spark):
     """Pairing up these matches would take ten billion rows."""
     giants = spark.range(200_000).select(

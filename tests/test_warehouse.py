@@ -52,6 +52,13 @@ def test_appending_keeps_earlier_rows_and_checks_columns(spark, warehouse):
         warehouse.commit(append={"players": spark.range(1)})
 
 
+def test_compaction_keeps_rows_and_label(spark, warehouse):
+    warehouse.commit(append={"players": spark.sql("SELECT 'b' AS puuid")}, label="checked")
+    warehouse.compact("players")
+    assert (len(warehouse.locations("players")), warehouse.label("players")) == (1, "checked")
+    assert_rows(warehouse.read("players"), [("a",), ("a",), ("b",)])
+
+
 def test_a_job_cannot_overwrite_a_change_it_has_not_seen(spark, warehouse):
     reopened(warehouse).commit({"players": spark.sql("SELECT 'rival' AS puuid")})
     warehouse.commit({"unrelated": spark.range(1)})
