@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmill.operators.unions import row_counts
-from matchmill.reports.leaderboards import champion_stats, combat_stats, player_stats
+from matchmill.reports.leaderboards import champion_measures, most_damaging, most_played, player_stats
 from matchmill.reports.matches import game_mode_counts, match_details, matches_by_day, top_game_versions
 from matchmill.reports.overview import overview, region_summary, win_distribution
 from matchmill.reports.quality import duplicate_keys, orphan_rows, participants_per_match
 from matchmill.sources.schemas import STORED_TABLES
+from matchmill.sources.scratch import checkpointed
 from matchmill.sources.tables import read_tables
 from matchmill.sources.warehouse import open_output
 
@@ -21,13 +22,18 @@ def dashboard_reports(
     player_min_games: int = 5,
     player_top_n: int = 30,
 ) -> dict[str, DataFrame]:
-    """The thirteen reports by name, not computed yet."""
+    """The thirteen reports by name.
+
+    The two champion lists share one pass. The others each scan just their own few columns, which costs less than
+    caching a table that does not fit in memory.
+    """
+    champions = checkpointed(champion_measures(participants))
     return {
         "overview": overview(players, match_headers, participants),
         "region_summary": region_summary(match_headers, participants),
         "player_stats": player_stats(participants, player_min_games, player_top_n),
-        "champion_stats": champion_stats(participants, champion_min_games, champion_top_n),
-        "combat_stats": combat_stats(participants),
+        "champion_stats": most_played(champions, champion_min_games, champion_top_n),
+        "combat_stats": most_damaging(champions),
         "duplicate_keys": duplicate_keys(players, match_headers, participants),
         "orphan_rows": orphan_rows(players, match_headers, participants),
         "participants_per_match": participants_per_match(participants),

@@ -29,16 +29,33 @@ def _with_enough_games(groups: DataFrame, min_games: int) -> DataFrame:
     return groups.where(F.col("games") >= min_games)
 
 
-def champion_stats(participants: DataFrame, min_games: int = 10, top_n: int = 30) -> DataFrame:
-    """The champions with the most rows, with their win rate, KDA and mean performance."""
-    champions = participants.groupBy("champion").agg(
+def champion_measures(participants: DataFrame) -> DataFrame:
+    """Every champion's rows, win rate, KDA and mean performance. All champion lists are cut from this."""
+    return participants.groupBy("champion").agg(
         F.count("*").alias("games"),
         two_decimals(win_rate()).alias("win_rate"),
         *_means("avg_kills", "avg_deaths", "avg_assists"),
         two_decimals(kda()).alias("kda"),
         *_means("avg_gold", "avg_damage", "avg_vision"),
     )
-    return top(_with_enough_games(champions, min_games), "games", "champion", top_n)
+
+
+def most_played(measures: DataFrame, min_games: int = 10, top_n: int = 30) -> DataFrame:
+    """The `champion_measures` with the most games."""
+    return top(_with_enough_games(measures, min_games), "games", "champion", top_n)
+
+
+def most_damaging(measures: DataFrame, min_games: int = 10, top_n: int = 30) -> DataFrame:
+    """The combat means of the `champion_measures` with the highest mean damage, as rounded."""
+    combat = measures.select(
+        "champion", "games", "avg_kills", "avg_deaths", "avg_assists", "avg_damage", "avg_gold", "avg_vision"
+    )
+    return top(_with_enough_games(combat, min_games), "avg_damage", "champion", top_n)
+
+
+def champion_stats(participants: DataFrame, min_games: int = 10, top_n: int = 30) -> DataFrame:
+    """The champions with the most rows, with their win rate, KDA and mean performance."""
+    return most_played(champion_measures(participants), min_games, top_n)
 
 
 def player_stats(participants: DataFrame, min_games: int = 5, top_n: int = 30) -> DataFrame:
@@ -56,11 +73,7 @@ def player_stats(participants: DataFrame, min_games: int = 5, top_n: int = 30) -
 
 def combat_stats(participants: DataFrame, min_games: int = 10, top_n: int = 30) -> DataFrame:
     """The champions with the highest mean damage, as rounded, and their other combat means."""
-    champions = participants.groupBy("champion").agg(
-        F.count("*").alias("games"),
-        *_means("avg_kills", "avg_deaths", "avg_assists", "avg_damage", "avg_gold", "avg_vision"),
-    )
-    return top(_with_enough_games(champions, min_games), "avg_damage", "champion", top_n)
+    return most_damaging(champion_measures(participants), min_games, top_n)
 
 
 def vision_ranking(participants: DataFrame, min_games: int = 10, top_n: int = 30) -> DataFrame:
