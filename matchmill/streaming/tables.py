@@ -7,12 +7,14 @@ only its new rows, and only those stored rows that share a key with it are shuff
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchmill.ingest.documents import extract_tables, parse_documents
 from matchmill.ingest.rejects import QUARANTINE_TABLE, document_rejects
 from matchmill.operators.joins import near_keys, unseen_rows
 from matchmill.operators.unions import aligned
+from matchmill.plans.corrections import with_matches_replaced
 from matchmill.plans.merge import merge_into
 from matchmill.sources.layout import clustered
 from matchmill.sources.scratch import cached
@@ -22,6 +24,8 @@ from matchmill.streaming.runner import read_stream, start
 
 log = logging.getLogger(__name__)
 
+HEADER_SOURCES_TABLE = "match_header_sources"
+
 
 def _unseen_keys(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     known = near_keys(stored, arrivals, key).select(key).distinct().toDF("_known")
@@ -40,17 +44,32 @@ _NOVELTY = {
 def ingest_batch(match_documents: DataFrame, output: Warehouse) -> None:
     """Add what is new in some documents to the three tables and the quarantine, in one commit.
 
-    A match keeps the header that landed first. A corrected copy of its document adds the participants that differ.
+    The tables end up as the batch extraction would write them. Fetch ids rise in landing order, so the headers
+    normally only grow; they are rewritten just when an earlier copy of a match turns up after a later one.
     """
     with cached(parse_documents(spread(match_documents))) as parsed:
-        # Counting fills the cache before four writes race to do so.
+        # Counting fills the cache before several writes race to do so.
         log.info("Ingesting %d documents", parsed.count())
-        additions = {**extract_tables(parsed), QUARANTINE_TABLE: document_rejects(parsed)}
+        arrivals = {**extract_tables(parsed), QUARANTINE_TABLE: document_rejects(parsed)}
+        sources = parsed.where("usable").groupBy("match_id").agg(F.min("fetch_id").alias("fetch_id"))
+        replace, append = {}, {**arrivals, HEADER_SOURCES_TABLE: sources}
         for name, (unseen, key) in _NOVELTY.items():
             if output.has(name):
                 stored = output.read(name)
-                additions[name] = unseen(aligned(additions[name], stored), stored, key)
-        output.commit(append=clustered(additions))
+                append[name] = unseen(aligned(arrivals[name], stored), stored, key)
+        if output.has(HEADER_SOURCES_TABLE):
+            earlier = _overtaken(sources, output.read(HEADER_SOURCES_TABLE))
+            if not earlier.isEmpty():
+                corrected = arrivals["match_headers"].join(earlier, "match_id", "left_semi")
+                headers = with_matches_replaced(output.read("match_headers"), corrected)
+                replace["match_headers"] = headers.unionByName(append.pop("match_headers"))
+        output.commit(replace, append=clustered(append))
+
+
+def _overtaken(sources: DataFrame, known: DataFrame) -> DataFrame:
+    """The matches for which a batch brings a lower fetch id than any seen before."""
+    lowest = near_keys(known, sources, "match_id").groupBy("match_id").agg(F.min("fetch_id").alias("lowest_known"))
+    return sources.join(lowest, "match_id").where(F.col("fetch_id") < F.col("lowest_known"))
 
 
 def ingest_documents(match_documents: DataFrame, output: Warehouse, every: str | None = None) -> StreamingQuery:

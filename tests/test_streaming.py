@@ -55,10 +55,9 @@ def test_shuffled_files_and_a_crash_between_sink_and_checkpoint(spark, tmp_path,
 
     if name == "stream_ingest_documents":
         output = Warehouse(spark, out_dir)
-        match_ids = answer(data_dir, SQL["match_dimension"]).select(["match_id"])
         rejects = answer(data_dir, f"FROM ({SQL['ingest_rejects']}) WHERE stage = 'match'")
         assert_same(output.read("players"), answer(data_dir, SQL["player_dimension"]))
-        assert_same(output.read("match_headers").select("match_id"), match_ids)
+        assert_same(output.read("match_headers"), answer(data_dir, SQL["match_dimension"]))
         assert_same(output.read(QUARANTINE_TABLE), rejects)
 
 
