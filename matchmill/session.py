@@ -1,6 +1,7 @@
 """A Spark session set up for this library.
 
-Results do not depend on these settings, so any session will do; they only make the jobs cheaper.
+Results do not depend on these settings, so any session will do. Those that jobs need at scale are filled in by
+`fit_for_scale` whenever a job opens a folder, whoever made the session.
 """
 
 from collections.abc import Mapping
@@ -15,8 +16,8 @@ AT_START = {
     # Recording the Python call site of every Column takes longer than building the Column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-UNLESS_CONFIGURED = {
-    "spark.sql.session.timeZone": "UTC",
+FOR_SCALE = {
+    # Without it, Spark leaves a hot join key in one task whenever splitting it would cost another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches per champion or day number a few hundred; past the default of 128 a task would sort all its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
@@ -33,8 +34,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     settings = {**AT_START, **(settings or {})}
     builder = SparkSession.builder.appName("matchmill").config(map=settings)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for key, value in UNLESS_CONFIGURED.items():
-        if key not in settings and not submitted.contains(key):
-            spark.conf.set(key, value)
+    _set_unless_configured(spark, {"spark.sql.session.timeZone": "UTC"})
+    return fit_for_scale(spark)
+
+
+def fit_for_scale(spark: SparkSession) -> SparkSession:
+    """Have the session split hot join keys and keep stream state on disk. Settings made by the caller stay."""
+    _set_unless_configured(spark, FOR_SCALE)
     return spark
+
+
+def _set_unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
