@@ -13,9 +13,14 @@ from matchmill.sources.scratch import staged
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def read_plain_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder, on all cores."""
-    return on_all_cores(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    """A table of texts that are worked on where they are read."""
+    return on_all_cores(read_plain_table(spark, data_dir, name))
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

@@ -1,11 +1,18 @@
 """Each operator applied to a whole table of a data folder, with the result summarised for audits."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmill.llm.frames import read_corpus_table
+from matchmill.llm.decontamination import benchmark_overlap
+from matchmill.llm.fingerprints import edit_sensitivity, written
+from matchmill.llm.frames import read_corpus_table, read_plain_table
+from matchmill.llm.html_text import extract_main_text
+from matchmill.llm.licenses import labels_of, scan_licenses
+from matchmill.llm.mixing import SCHEDULE_COLUMNS, mix_sources
 from matchmill.llm.near_duplicates import near_duplicate_groups
+from matchmill.llm.quality import MIN_SCORE, is_held_out, quality_scores
 from matchmill.llm.repeats import remove_repeats
+from matchmill.llm.secrets import BASE_KINDS, scan_secrets
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,11 +21,96 @@ def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
+        _count(F.col("spans")).alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
+def run_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten consecutive words of a benchmark item, and of how many items."""
+    docs, benchmark = read_corpus_table(spark, data_dir, "documents"), read_plain_table(spark, data_dir, "benchmark")
+    return benchmark_overlap(docs, benchmark, window_words=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _count(F.col("item_ids")).alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a licence, the labels of names and notices, and its best score, or 0 without any."""
+    matches, named = F.col("matches"), F.filter("matches", lambda match: match["by_name"])
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        _count(named).alias("n_base"),
+        F.array_min(named["start"]).alias("first_word"),
+        F.array_max(named["start"]).alias("last_word"),
+        F.array_join(labels_of(named), ",").alias("base_labels"),
+        F.array_join(labels_of(matches), ",").alias("labels"),
+        F.coalesce(F.array_max(matches["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def run_source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slots of every document in a mixture that weighs each source by the square root of its size."""
+    return mix_sources(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "source", *SCHEDULE_COLUMNS)
+
+
+def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, and whether its label was kept from the model."""
+    docs, labels = read_corpus_table(spark, data_dir, "documents"), read_plain_table(spark, data_dir, "labels")
+    return quality_scores(docs, labels).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def run_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length in code points."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets of each document as ``kind:start:end`` of their values, counted by kind and by verdict."""
+
+    def having(field: str, *values: str) -> Column:
+        return F.filter("findings", lambda finding: finding[field].isin(*values))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[_count(having("kind", kind)).alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(having("kind", *BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        *[_count(having("verdict", verdict)).alias(f"n_{verdict}") for verdict in ("live", "example")],
+    )
+
+
+def run_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how like it are those of an edited copy and of the next document."""
+    return edit_sensitivity(read_plain_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        written(F.col("anchors")).alias("fingerprint"),
+        written(F.col("edited_anchors")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
+
+
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of each document at a similarity of 0.85 over five-word shingles, and whether it is the one kept."""
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), threshold=0.85).drop("text_hash")
+
+
+def _count(values: Column) -> Column:
+    return F.size(values).cast("long")

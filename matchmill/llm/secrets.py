@@ -1,0 +1,140 @@
+"""Credentials in a corpus, judged by how many owners have them.
+
+Patterns propose candidates. A value that many owners publish is an example copied from documentation, while one that
+is confined to a few and looks random is probably live. Only hashes of values are shuffled or written.
+"""
+
+import hashlib
+import math
+import re
+from collections import Counter
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from matchmill.llm.frames import join_verdicts, keyed_texts, map_texts, stage, unused_name
+from matchmill.operators.joins import skew_join
+
+
+class Rule(NamedTuple):
+    """The secret is the pattern's last group. Matches of a ``base`` rule are reported whoever else has the value."""
+
+    kind: str
+    pattern: str
+    min_length: int
+    base: bool
+
+
+# The published shapes of common credentials, in the syntax that Python and RE2 share.
+RULES = (
+    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6, True),
+    Rule("access", r"(AKIA[A-Z0-9]{16,})", 20, True),
+    Rule("hex", r"([0-9a-f]{24,})", 24, True),
+    Rule("provider", r"\b((?:gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza|npm_)[\w-]{16,})", 20, False),
+    Rule("bearer", r"\b(?i:bearer) +([\w.~+/-]{20,}=*)", 20, False),
+    Rule("jwt", r"(?:^|[^\w-])(eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+)", 30, False),
+    Rule("url_password", r"://[^\s:/@]+:([^\s:/@]+)@", 6, False),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s+([A-Za-z0-9+/=]+(?:\r?\n[A-Za-z0-9+/=]+)*)", 40, False),
+)
+BASE_KINDS = tuple(rule.kind for rule in RULES if rule.base)
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 5
+MIN_BITS_PER_CHARACTER = 2.5
+MASKS = {"live": "[SECRET]", "example": "[EXAMPLE]", "placeholder": "[EXAMPLE]"}
+_PLACEHOLDER = re.compile(r"example|sample|dummy|changeme|placeholder|your[_-]|xxxx|[${}<>*]", re.IGNORECASE)
+_CANDIDATE = pa.struct(
+    {"start": pa.int32(), "rule": pa.int32(), "end": pa.int32(), "value_hash": pa.binary(), "random": pa.bool_()}
+)
+_CANDIDATES = "candidates array<struct<start: int, rule: int, end: int, value_hash: binary, random: boolean>>"
+
+
+def scan_secrets(
+    docs: DataFrame,
+    owner: str = "source",
+    repository: str = "doc_id",
+    example_owners: int = EXAMPLE_OWNERS,
+    example_repositories: int = EXAMPLE_REPOSITORIES,
+) -> DataFrame:
+    """``doc_id, text_hash, findings`` for each input row. ``owner`` and ``repository`` name columns of ``docs``.
+
+    A finding has ``kind``, ``start`` and ``end`` in code points (end exclusive), the numbers of distinct ``owners`` and
+    ``repositories`` with its value, and a ``verdict``: "example" if both reach the given numbers, else "live" if the
+    value looks random, else "placeholder". Kinds outside `BASE_KINDS` are reported only when live. Findings are
+    ordered by start, then as in `RULES`.
+
+    A null text has no findings, and long texts are searched whole. Null counts as one owner, or one repository of its
+    owner. Repeated rows count once and get equal results. No rows give no rows.
+    """
+    texts = keyed_texts(docs, owner=F.col(owner).cast("string"), repository=F.col(repository).cast("string"))
+    scanned = stage(map_texts(texts, _candidates, _CANDIDATES))
+    document = F.concat_ws(":", "doc_id", "text_hash").alias("document")
+    candidates = scanned.select(document, "owner", "repository", F.inline("candidates"))
+    ownership = (
+        candidates.select("value_hash", "owner", "repository")
+        .distinct()
+        .groupBy("value_hash", "owner")
+        .count()
+        .groupBy("value_hash")
+        .agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
+    )
+    copied = (F.col("owners") >= example_owners) & (F.col("repositories") >= example_repositories)
+    verdict = F.when(copied, "example").when(F.col("random"), "live").otherwise("placeholder")
+    finding = F.struct("start", "rule", "end", "kind", "owners", "repositories", "verdict")
+    judged = (
+        skew_join(candidates, ownership, "value_hash")
+        .withColumns({"kind": F.lit([rule.kind for rule in RULES])[F.col("rule")], "verdict": verdict})
+        .where(F.col("kind").isin(*BASE_KINDS) | (F.col("verdict") == "live"))
+        .groupBy("document")
+        .agg(F.transform(F.sort_array(F.collect_set(finding)), lambda one: one.dropFields("rule")).alias("findings"))
+    )
+    return skew_join(scanned.select("doc_id", "text_hash", document), judged, "document", "left").select(
+        "doc_id", "text_hash", F.coalesce("findings", F.array()).alias("findings")
+    )
+
+
+def redact_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
+    """All documents and columns, with each finding of `scan_secrets` replaced by the mask for its verdict."""
+    findings = unused_name(docs, "findings")
+    found = scan_secrets(docs, owner, repository).where(F.size("findings") > 0).dropDuplicates(["doc_id", "text_hash"])
+    joined = join_verdicts(docs, stage(found).withColumnRenamed("findings", findings), "left")
+    return joined.withColumn("text", F.coalesce(masked(F.col("text"), F.col(findings)), "text")).drop(findings)
+
+
+def masked(text: Column, findings: Column) -> Column:
+    """The text without its findings. Those that overlap get one mask, that of the first."""
+
+    def cut(so_far: Column, finding: Column) -> Column:
+        mask = F.create_map(*[F.lit(part) for pair in MASKS.items() for part in pair])[finding.verdict]
+        longer = F.concat(so_far.text, F.substring(text, so_far.reach + 1, finding.start - so_far.reach), mask)
+        return F.struct(
+            F.when(finding.start >= so_far.reach, longer).otherwise(so_far.text).alias("text"),
+            F.greatest(so_far.reach, finding.end).alias("reach"),
+        )
+
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("reach"))
+    return F.aggregate(findings, nothing, cut, lambda done: F.concat(done.text, F.substr(text, done.reach + 1)))
+
+
+def _candidates(texts: pa.Array) -> dict:
+    """One automaton finds the few texts that match any rule; only those are searched rule by rule for positions."""
+    any_rule = "|".join(f"(?:{rule.pattern})" for rule in RULES)
+    found = [[] for _ in range(len(texts))]
+    for at in pc.indices_nonzero(pc.match_substring_regex(texts, any_rule).fill_null(False)).to_pylist():
+        found[at] = list(_matches(texts[at].as_buffer().to_pybytes().decode(errors="replace")))
+    return {"candidates": pa.array(found, pa.list_(_CANDIDATE))}
+
+
+def _matches(text: str) -> Iterator[tuple]:
+    for number, rule in enumerate(RULES):
+        for match in re.finditer(rule.pattern, text, re.ASCII):
+            start, end = match.span(match.lastindex)
+            if end - start >= rule.min_length:
+                yield start, number, end, hashlib.sha256(text[start:end].encode()).digest(), _looks_random(text[start:end])
+
+
+def _looks_random(value: str) -> bool:
+    entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
+    return entropy >= MIN_BITS_PER_CHARACTER and not _PLACEHOLDER.search(value)

@@ -1,8 +1,10 @@
 """Small made-up corpora for the tests."""
 
 import random
+import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 # Names that the operators use for their own columns, and some that need quoting.
 CLASHING = "row text_hash node label score spans block verdict_id verdict_hash copies kept slot epoch lane".split()
@@ -38,3 +40,14 @@ def documents(spark, rows, **more):
 def bag(rows):
     """Rows in an order that depends only on their values."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def sample(data_dir, name="documents", *columns):
+    """Columns of a sample table as tuples; by default the ids and texts of the documents."""
+    table = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns or ["doc_id", "text"]))
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
+def plain_words(text):
+    """The runs of letters, digits and non-ASCII characters, with A-Z in lower case."""
+    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())

@@ -5,7 +5,6 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +12,7 @@ from hypothesis import strategies as st
 from matchmill.llm import bwt
 from matchmill.llm.queries import run_repeated_passages
 from matchmill.llm.repeats import remove_repeats
-from tests.llm.corpus import bag, documents, edited, prose
+from tests.llm.corpus import bag, documents, edited, prose, sample
 
 
 def brute_force(rows, width):
@@ -98,7 +97,7 @@ def test_nothing_to_search(spark, rows):
 
 
 def test_query_on_sample_documents(spark, small_dir):
-    rows = [(row["doc_id"], row["text"]) for row in pq.read_table(f"{small_dir}/documents.parquet").to_pylist()]
+    rows = sample(small_dir)
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(rows, 50)
