@@ -49,7 +49,7 @@ _UNIQUE, _SHARED, _CROWDED = range(3)
 _HASHED_AT_ONCE = 2**15
 # The high bits of a key choose the bucket, so only its low bits travel.
 _ANCHOR_LISTS = "anchor array<int>, load array<short>"
-_PIECE_LISTS = "piece array<binary>, owner array<long>, key array<short>"
+_PIECE_LISTS = "piece array<binary>, owner array<long>, key array<int>"
 
 
 class _Block(NamedTuple):
@@ -108,12 +108,12 @@ def _ask(blocks: DataFrame, questions_of: Callable, schema: str, buckets: int) -
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _unpack(batches):
             keys, columns = questions_of(block)
-            bucket = ((keys >> 32) * buckets >> 32).view(np.int64)
+            bucket = ((keys >> 32) * buckets >> 32).astype(np.int32)
             starts = np.flatnonzero(changes(bucket))
             parcels = {name: lists(np.append(starts, len(keys)), values) for name, values in columns.items()}
             yield pa.record_batch({"bucket": bucket[starts], "block": np.full(len(starts), block.number), **parcels})
 
-    return blocks.mapInArrow(deal, f"bucket long, block long, {schema}")
+    return blocks.mapInArrow(deal, f"bucket int, block long, {schema}").repartitionById(buckets, "bucket")
 
 
 def _answer(questions: DataFrame, answers_to: Callable, name: str, answer_type: str) -> DataFrame:
@@ -125,7 +125,7 @@ def _answer(questions: DataFrame, answers_to: Callable, name: str, answer_type:
         bounds = bounds_of(pc.list_value_length(parcels[asked[0]]).to_numpy())
         return parcels.select(["bucket", "block"]).append_column("answers", lists(bounds, answers))
 
-    schema = f"bucket long, block long, answers array<{answer_type}>"
+    schema = f"bucket int, block long, answers array<{answer_type}>"
     answered = questions.groupBy("bucket").applyInArrow(answer, schema)
     in_order = F.sort_array(F.collect_list(F.struct("bucket", "answers")))["answers"]
     return stage(answered.repartition("block").groupBy("block").agg(F.flatten(in_order).alias(name)))
@@ -259,19 +259,22 @@ def _fold(
 def _distinct_pieces(width: int, block: _Block) -> tuple[np.ndarray, dict]:
     pieces, strings, owners = _suspect_pieces(width, block)
     strings, earliest, keys, _ = _fold(strings, owners, pieces.keys)
-    return keys, {"piece": strings, "owner": earliest, "key": keys.astype(np.int16)}
+    return keys, {"piece": strings, "owner": earliest, "key": keys.astype(np.int32)}
 
 
 def _repeated_windows(width: int, strings: pa.Array, owners: pa.Array, keys: pa.Array) -> np.ndarray:
     """For each piece of a bucket, the windows that a document with a smaller id has too, as bits."""
     owners = owners.to_numpy()
     strings, earliest, keys, folded = _fold(strings, owners, keys.to_numpy())
-    key_bounds = np.append(np.flatnonzero(changes(keys)), len(keys))
+    # Equal windows have equal keys, so a piece that is now alone under its key has nothing to be compared with.
+    opens = changes(keys)
+    rivals = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+    strings, key_bounds = strings.take(rivals), np.append(np.flatnonzero(opens[rivals]), len(rivals))
     repeated = np.zeros(len(keys), np.int64)
     for low, high in portions(np.diff(text_bytes(strings)[1][key_bounds]), MERGE_SYMBOLS):
-        start, end = key_bounds[low], key_bounds[high]
-        string, offset = later_windows(strings[start:end], earliest[start:end], width)
-        np.add.at(repeated, start + string, 1 << offset)
+        part = slice(key_bounds[low], key_bounds[high])
+        string, offset = later_windows(strings[part], earliest[rivals[part]], width)
+        np.add.at(repeated, rivals[part][string], 1 << offset)
     return np.where(owners > earliest[folded], _ALL_WINDOWS, repeated[folded]).astype(np.int32)
 
 
