@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from matchmill.jobs import all_jobs
 from matchmill.session import build_session
-from matchmill.sources.formats import WRITE_OPTIONS
+from matchmill.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 from matchmill.sources.warehouse import MissingTablesError, Warehouse
 
 
@@ -66,6 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{error}\n")
     if save_to:
         saved = Warehouse(spark, save_to)
-        saved.commit({name: result}, file_format=save_as)
-        result = saved.read(name)
+        saved.replace({name: result}, file_format=save_as)
+        location = saved.folder.child(f"{name}.{save_as}")
+        result = spark.read.load(location, save_as, result.schema, **READ_OPTIONS[save_as])
     result.show(show, truncate=40)

@@ -5,17 +5,28 @@ therefore declared as variants, which keep their JSON type, and converted only w
 Variants also keep apart a key whose value is null (a variant null) and an absent key (an SQL null).
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Have `parse_whole` take the last value of a repeated key, as most parsers do. In Spark that is a setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_whole(text: Column) -> Column:
     """Parse JSON text into a variant. Text that is malformed, cut off or followed by debris gives null.
 
-    The parser stops after the first value. Wrapping the text makes it read on, and so stumble over what trails it.
+    The parser stops after the first value. So the text is put in a list before its own hash, which no text can
+    contain: if the hash comes back as the second element, the text was exactly one value.
     """
-    wrapped = F.concat(F.lit('[[{"value":'), text, F.lit("}]]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0][0].value", "variant")
+    seal = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    def unsealed(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "bigint") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return F.transform(F.array(wrapped), unsealed)[0]
 
 
 def strictly(value: Column, sql_type: str) -> Column:

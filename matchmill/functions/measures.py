@@ -34,6 +34,11 @@ def total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def varies(column: Column | str) -> Column:
+    """Aggregate: whether two values differ. A floating variance cannot tell, being rarely exactly 0 once merged."""
+    return F.min(column) < F.max(column)
+
+
 def short_id(column: Column | str) -> Column:
     """An id cut to the length of a chart label."""
     return F.concat(F.substring(column, 1, SHORT_ID_LENGTH), F.lit("..."))

@@ -1,7 +1,5 @@
 """The region of a match, which the platform code at the front of its id tells."""
 
-from itertools import product
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,16 +9,18 @@ OTHER_REGION = "Other"
 REGIONS = (*REGION_BY_PLATFORM.values(), OTHER_REGION)
 
 
-def _spellings(platform: str) -> list[str]:
-    return sorted({"".join(letters) for letters in product(*zip(platform, platform.lower()))})
-
-
 def region_of(match_id: Column | str = "match_id") -> Column:
     """The region for an id such as ``EUW1_123``, in any letter case. Unknown platforms and null ids are 'Other'."""
-    # Listing the few spellings spares every JVM the seconds that `upper` takes to load its Unicode tables.
-    platform = F.substring_index(match_id, "_", 1)
-    known = [F.when(platform.isin(_spellings(code)), region) for code, region in REGION_BY_PLATFORM.items()]
-    return F.coalesce(*known, F.lit(OTHER_REGION))
+    platform = F.upper(F.substring_index(match_id, "_", 1))
+    regions = F.create_map(*[F.lit(name) for pair in REGION_BY_PLATFORM.items() for name in pair])
+    return F.coalesce(F.try_element_at(regions, platform), F.lit(OTHER_REGION))
+
+
+def is_in_region(region: str | None) -> Column:
+    """A filter for the matches of one of the `REGIONS`, or with None for all."""
+    if region is not None and region not in REGIONS:
+        raise ValueError(f"region must be one of {', '.join(REGIONS)}, not {region!r}")
+    return F.lit(True) if region is None else region_of() == region
 
 
 def region_order(region: Column) -> Column:

@@ -11,7 +11,7 @@ from matchmill.arguments import require_counts
 from matchmill.functions.columns import first_elements
 from matchmill.ingest.documents import parse_headers
 from matchmill.ingest.ladders import top_ladder_players
-from matchmill.operators.joins import salted_join, skew_join
+from matchmill.operators.joins import measured_join, salted_join, skew_join
 from matchmill.operators.ranking import first_per_key, last_per_key
 from matchmill.sources.scratch import checkpointed
 from matchmill.sources.tables import read_table, read_tables
@@ -51,6 +51,11 @@ def follow_histories(seeds: DataFrame, histories: DataFrame, matches_per_player:
     )
 
 
+def wanted(match_documents: DataFrame, trail: DataFrame) -> DataFrame:
+    """The requests for the matches on a trail, so that no other body has to be parsed."""
+    return measured_join(match_documents, trail.select("match_id").dropna().distinct(), "match_id", "left_semi")
+
+
 def answers(parsed: DataFrame, *columns: str) -> DataFrame:
     """The answer that counts for each ``requested_id``: its first usable document, or else its first failure."""
     requests = parsed.select("requested_id", "fetch_id", "usable", "fault", *columns)
@@ -59,9 +64,11 @@ def answers(parsed: DataFrame, *columns: str) -> DataFrame:
 
 def follow_documents(trail: DataFrame, match_answers: DataFrame) -> DataFrame:
     """Add the columns of `answers` to the rows of `follow_histories`; a match without a usable one is skipped."""
-    found = skew_join(trail, match_answers.withColumnRenamed("requested_id", "match_id"), "match_id", "left")
+    listed, unlisted = trail.where(F.isnotnull("match_id")), trail.where(F.isnull("match_id"))
+    found = skew_join(listed, match_answers.withColumnRenamed("requested_id", "match_id"), "match_id", "left")
     unanswered = F.when(F.isnull("fetch_id"), "never_requested").when(~F.col("usable"), F.col("fault"))
-    return found.withColumn("skip_reason", F.coalesce("skip_reason", unanswered)).drop("usable", "fault")
+    judged = found.withColumn("skip_reason", unanswered).drop("usable", "fault")
+    return judged.unionByName(unlisted, allowMissingColumns=True)
 
 
 def reached(trail: DataFrame) -> DataFrame:
@@ -84,7 +91,7 @@ def top_player_trail(
 
 def _record_skips(trail: DataFrame, out_dir: str | None) -> DataFrame:
     trail = checkpointed(trail)
-    open_output(trail.sparkSession, out_dir).commit({SKIPS_TABLE: skipped(trail)})
+    open_output(trail.sparkSession, out_dir).replace({SKIPS_TABLE: skipped(trail)})
     return reached(trail)
 
 
@@ -107,10 +114,8 @@ def run_top_player_matches(
 ) -> DataFrame:
     """The documents of the top players' latest matches. Writes skipped players and matches to ``crawl_skips``."""
     ladders, histories, documents = read_tables(spark, data_dir, "ladders", "histories", "match_documents")
-    trail = follow_documents(
-        top_player_trail(ladders, histories, players_count, matches_per_player),
-        answers(parse_headers(documents), "game_mode", "game_duration"),
-    )
+    trail = checkpointed(top_player_trail(ladders, histories, players_count, matches_per_player))
+    trail = follow_documents(trail, answers(parse_headers(wanted(documents, trail)), "game_mode", "game_duration"))
     return _record_skips(trail, out_dir).select(
         "ladder_id", "player_rank", "match_pos", "match_id", "fetch_id", "game_mode", "game_duration"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchmill.functions.columns import all_present, evaluated_once
-from matchmill.functions.json_values import parse_whole, strictly
+from matchmill.functions.json_values import allow_repeated_keys, parse_whole, strictly
 from matchmill.operators.ranking import first_per_key
 from matchmill.sources.schemas import MATCH_HEADERS, PARTICIPANTS, STATUS_OK
 from matchmill.sources.tables import read_table
@@ -51,6 +51,7 @@ def parse_headers(match_documents: DataFrame) -> DataFrame:
 
     ``requested_id`` is the id that was asked for, and ``match_id`` the one that the document states.
     """
+    allow_repeated_keys(match_documents.sparkSession)
     served, header = F.col("status").eqNullSafe(STATUS_OK), F.col("header")
     fault = (
         F.when(~served, "failed_request")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmill.functions.measures import percent
@@ -39,7 +39,10 @@ def fetch_retry_outcomes(match_documents: DataFrame) -> DataFrame:
 def document_corrections(match_documents: DataFrame) -> DataFrame:
     """One row per value that differs between the first and the last usable copy of a match, in landing order.
 
-    Participants are compared by their place in the list, as far as both copies reach. Header values have no place.
+    Participants are paired by ``puuid`` and its ``occurrence`` in the list, from 1, so reordering players changes
+    nothing. ``change`` is 'changed', or 'added' or 'removed' for all values of a participant that only one copy has.
+    Header values have neither player nor occurrence.
+
     Each corrected participant is stored in both versions, so this explains keys that repeat after an extraction.
     """
     copy = F.struct("fetch_id", *HEADER_KEYS, "participants")
@@ -51,15 +54,20 @@ def document_corrections(match_documents: DataFrame) -> DataFrame:
         .agg(F.min(copy).alias("first"), F.max(copy).alias("last"))
         .where(first["fetch_id"] != last["fetch_id"])
     )
-    headers = refetched.select("match_id", F.lit(None).cast("int").alias("participant_pos"), _values(HEADER_KEYS))
-    seats = F.arrays_zip(first["participants"].alias("first"), last["participants"].alias("last"))
+    headers = refetched.select("match_id", F.lit("changed").alias("change"), _values(HEADER_KEYS))
+    in_list = Window.partitionBy("match_id", "copy", "seat.puuid").orderBy("place")
+    change = F.when(first.isNull(), "added").when(last.isNull(), "removed").otherwise("changed")
+    lists = F.posexplode(F.array(first["participants"], last["participants"])).alias("copy", "seats")
     participants = (
-        refetched.select("match_id", F.posexplode(seats).alias("index", "seat"))
-        .select("match_id", "index", "seat.*")
-        .where(first.isNotNull() & last.isNotNull() & (first != last))
-        .select("match_id", (F.col("index") + 1).alias("participant_pos"), _values(PARTICIPANT_KEYS))
+        refetched.select("match_id", lists)
+        .select("match_id", "copy", F.posexplode("seats").alias("place", "seat"))
+        .withColumn("occurrence", F.row_number().over(in_list))
+        .groupBy("match_id", "seat.puuid", "occurrence")
+        .agg(*[F.max(F.when(F.col("copy") == n, F.col("seat"))).alias(end) for n, end in enumerate(("first", "last"))])
+        .select("match_id", "puuid", "occurrence", change.alias("change"), _values(list(PARTICIPANT_KEYS)[1:]))
     )
-    return headers.unionByName(participants).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    differs = (F.col("change") != "changed") | ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    return participants.unionByName(headers, allowMissingColumns=True).where(differs)
 
 
 def _values(names: Iterable[str]) -> Column:

@@ -43,5 +43,5 @@ def run_ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write every bad ladder, history and match response to ``quarantine`` and return that table."""
     responses = read_tables(spark, data_dir, "ladders", "histories", "match_documents")
     output = open_output(spark, out_dir)
-    output.commit({QUARANTINE_TABLE: ingest_rejects(*responses)})
+    output.replace({QUARANTINE_TABLE: ingest_rejects(*responses)})
     return output.read(QUARANTINE_TABLE)

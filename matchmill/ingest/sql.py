@@ -131,17 +131,24 @@ WHERE first_status IS DISTINCT FROM 200 GROUP BY 1"""
 
 DOCUMENT_CORRECTIONS = f"""
 WITH headers AS (
-         SELECT fetch_id, match_id, NULL::INT AS participant_pos, COLUMNS('^game_')::TEXT FROM {USABLE_DOCUMENTS}),
+         SELECT fetch_id, match_id, NULL::TEXT AS puuid, NULL::INT AS occurrence, COLUMNS('^game_')::TEXT
+         FROM {USABLE_DOCUMENTS}),
      seats AS (
-         SELECT fetch_id, match_id, participant_pos, COLUMNS(* EXCLUDE (fetch_id, match_id, participant_pos))::TEXT
+         SELECT fetch_id, match_id, puuid,
+                row_number() OVER (PARTITION BY fetch_id, puuid ORDER BY participant_pos)::INT AS occurrence,
+                COLUMNS(* EXCLUDE (fetch_id, match_id, puuid, participant_pos))::TEXT
          FROM ({FLATTEN_PARTICIPANTS})),
      cells AS (
-         FROM headers UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('^game_')))
-         UNION ALL
-         FROM seats UNPIVOT INCLUDE NULLS (
-             value FOR column_name IN (COLUMNS(* EXCLUDE (fetch_id, match_id, participant_pos)))))
-SELECT earlier.match_id, earlier.participant_pos, column_name, earlier.value AS old_value, later.value AS new_value
-FROM cells AS earlier JOIN cells AS later USING (match_id, column_name)
-WHERE earlier.fetch_id IN (SELECT min(fetch_id) FROM headers GROUP BY match_id)
-  AND later.fetch_id IN (SELECT max(fetch_id) FROM headers GROUP BY match_id)
-  AND earlier.participant_pos IS NOT DISTINCT FROM later.participant_pos AND old_value IS DISTINCT FROM new_value"""
+         SELECT fetch_id, struct_pack(match_id, puuid, occurrence, column_name) AS cell, value
+         FROM (FROM headers UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('^game_')))
+               UNION ALL
+               FROM seats UNPIVOT INCLUDE NULLS (
+                   value FOR column_name IN (COLUMNS(* EXCLUDE (fetch_id, match_id, puuid, occurrence))))))
+SELECT cell.match_id, cell.puuid, cell.occurrence, change, cell.column_name, old_value, new_value
+FROM (SELECT cell, earlier.value AS old_value, later.value AS new_value,
+             CASE WHEN earlier.fetch_id IS NULL THEN 'added' WHEN later.fetch_id IS NULL THEN 'removed'
+                  ELSE 'changed' END AS change
+      FROM (FROM cells WHERE fetch_id IN (SELECT min(fetch_id) FROM headers GROUP BY match_id)) AS earlier
+      FULL JOIN (FROM cells WHERE fetch_id IN (SELECT max(fetch_id) FROM headers GROUP BY match_id)) AS later
+      USING (cell))
+WHERE change != 'changed' OR old_value IS DISTINCT FROM new_value"""

@@ -7,14 +7,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.functions.columns import quoted
 from matchmill.functions.measures import total
+from matchmill.sources.layout import in_id_ranges
 
 SALT = "_salt"
-ROWS_PER_SALT = 10_000
+ROWS_PER_SALT, SAMPLED_PER_SALT = 10_000, 5
 MAX_SALTS_PER_KEY = 10_000
 # A key outside the hundred largest holds under 1% of the rows, and adaptive execution can still split it.
 MAX_SALTED_KEYS = 100
@@ -40,33 +41,32 @@ def skew_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
 def salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keep_salt: bool = False
 ) -> DataFrame:
-    """A `skew_join` that first counts the keys of ``facts`` and cuts the hot ones, null included, into parts.
+    """A `skew_join` that first looks for the hot keys of ``facts``, null included, and cuts them into parts.
 
     Adaptive execution measures skew in compressed bytes, and so overlooks a billion copies of one row. A row's part
     goes by its input partition: unlike a random number that is the same when a task is retried, and unlike a hash it
     tells identical rows apart. The lookup rows of a hot key are repeated for each part.
 
-    ``keep_salt`` leaves the part in the column `SALT` for a later shuffle. Without it, nothing is counted if the
-    lookup is broadcast anyway.
+    ``keep_salt`` leaves the part in the column `SALT` for a later shuffle.
     """
-    if not keep_salt and _broadcast_by_default(lookup):
-        return skew_join(facts, lookup, key, how)
-    hot = (
-        facts.groupBy(F.col(key).alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"), "_hot_key")
-        .limit(MAX_SALTED_KEYS)
-    )
+    hot = _hot_keys(facts, key)
+    if not hot:
+        joined = skew_join(facts, lookup, key, how).withColumn(SALT, F.lit(0))
+    else:
+        named = [F.lit(value) for pair in hot.items() if pair[0] is not None for value in pair]
+        of_named = F.try_element_at(F.create_map(*named), F.col(key)) if named else F.lit(None)
+        parts = F.when(F.isnull(key), hot.get(None, 1)).otherwise(F.coalesce(of_named, F.lit(1)))
+        cut = facts.withColumn(SALT, F.spark_partition_id() % parts)
+        joined = skew_join(cut, lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), parts - 1))), [key, SALT], how)
+    return joined if keep_salt else joined.drop(SALT)
 
-    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        return marked.withColumn(SALT, salt).drop(*hot.columns)
 
-    parts = F.least(F.coalesce("_parts", F.lit(1)), F.lit(MAX_SALTS_PER_KEY))
-    cut = with_salt(facts, F.spark_partition_id() % parts)
-    joined = skew_join(cut, with_salt(lookup, F.explode(F.sequence(F.lit(0), parts - 1))), [key, SALT], how)
-    return joined if keep_salt else joined.drop(SALT)
+def _hot_keys(facts: DataFrame, key: str) -> dict[str | None, int]:
+    """Into how many parts to cut each hot key. It is estimated from a thin sample, since it changes no result."""
+    sampled = min(SAMPLED_PER_SALT, ROWS_PER_SALT)
+    parts = F.least(F.floor(F.count("*") / sampled), F.lit(MAX_SALTS_PER_KEY))
+    counted = facts.select(key).sample(sampled / ROWS_PER_SALT, seed=0).groupBy(key).agg(parts.alias("_parts"))
+    return dict(counted.where(F.col("_parts") > 1).orderBy(F.desc("_parts"), key).limit(MAX_SALTED_KEYS).collect())
 
 
 def measured_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -89,8 +89,10 @@ def near_keys(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     """Thin out ``stored`` before it is shuffled to meet a much smaller table.
 
     Every row whose key (null included) occurs in ``arrivals`` stays, and possibly others: all of them, if the keys
-    are too many to broadcast.
+    are too many to broadcast. For match ids, row groups that hold only other ranges of ids are not even read.
     """
+    if key == "match_id":
+        stored = stored.where(in_id_ranges(arrivals))
     key_hash = F.xxhash64(quoted(key))
     wanted = arrivals.select(key_hash.alias("_wanted")).distinct()
     if not fits_broadcast(wanted):
@@ -104,8 +106,3 @@ def unseen_rows(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     candidates = near_keys(stored.select(*columns), arrivals, key)
     both = arrivals.withColumn("_stored", F.lit(False)).unionByName(candidates.withColumn("_stored", F.lit(True)))
     return both.groupBy(*columns).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
-
-
-def _broadcast_by_default(lookup: DataFrame) -> bool:
-    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

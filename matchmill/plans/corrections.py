@@ -35,9 +35,9 @@ def upsert_match_headers(target: Warehouse, headers: DataFrame) -> DataFrame:
     Returns the written table with each row's ``action``: 'updated', 'inserted' or 'kept'.
     """
     stored, headers = target.read("match_headers"), checkpointed(headers)
-    target.commit({"match_headers": with_matches_replaced(stored, headers)})
     known = near_keys(stored, headers, "match_id").select("match_id", F.lit("updated").alias("action")).distinct()
-    actions = headers.select("match_id").join(known, "match_id", "left").fillna({"action": "inserted"})
+    actions = checkpointed(headers.select("match_id").join(known, "match_id", "left").fillna({"action": "inserted"}))
+    target.replace({"match_headers": with_matches_replaced(stored, headers)})
     return salted_join(target.read("match_headers"), actions, "match_id", "left").fillna({"action": "kept"})
 
 
@@ -49,7 +49,7 @@ def replace_reloaded_matches(target: Warehouse, extract: DataFrame) -> None:
     stored, extract = with_stored_names(target.read("participants")), with_stored_names(extract)
     added_columns = [name for name in extract.columns if name not in stored.columns]
     fresh = extract.where(F.isnotnull("match_id")).drop(*added_columns).distinct()
-    target.commit(
+    target.replace(
         {"participants": with_matches_replaced(stored, fresh), UNKEYED_TABLE: extract.where(F.isnull("match_id"))}
     )
 

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchmill.concurrency import concurrently
 from matchmill.operators.unions import row_counts
-from matchmill.reports.leaderboards import champion_measures, most_damaging, most_played, player_stats
+from matchmill.reports.leaderboards import champion_measures, most_active, most_damaging, most_played, player_measures
 from matchmill.reports.matches import game_mode_counts, match_details, matches_by_day, top_game_versions
-from matchmill.reports.overview import overview, region_summary, win_distribution
-from matchmill.reports.quality import duplicate_keys, orphan_rows, participants_per_match
+from matchmill.reports.overview import match_totals, overview_of, region_summary, win_distribution_of
+from matchmill.reports.quality import duplicate_keys, orphan_rows_of, participants_per_match_of
 from matchmill.sources.schemas import STORED_TABLES
-from matchmill.sources.scratch import checkpointed
+from matchmill.sources.scratch import staged
 from matchmill.sources.tables import read_tables
 from matchmill.sources.warehouse import open_output
 
@@ -24,20 +25,21 @@ def dashboard_reports(
 ) -> dict[str, DataFrame]:
     """The thirteen reports by name.
 
-    The two champion lists share one pass. The others each scan just their own few columns, which costs less than
-    caching a table that does not fit in memory.
+    The participants are scanned five times, each time for a few columns: once each for a summary per match, per
+    player and per champion, from which seven reports are cut, and for the two reports that count distinct values.
     """
-    champions = checkpointed(champion_measures(participants))
+    summaries = match_totals(players, participants), player_measures(participants), champion_measures(participants)
+    per_match, per_player, per_champion = concurrently(participants.sparkSession, staged, summaries)
     return {
-        "overview": overview(players, match_headers, participants),
+        "overview": overview_of(players, match_headers, per_match, per_player, per_champion),
         "region_summary": region_summary(match_headers, participants),
-        "player_stats": player_stats(participants, player_min_games, player_top_n),
-        "champion_stats": most_played(champions, champion_min_games, champion_top_n),
-        "combat_stats": most_damaging(champions),
+        "player_stats": most_active(per_player, player_min_games, player_top_n),
+        "champion_stats": most_played(per_champion, champion_min_games, champion_top_n),
+        "combat_stats": most_damaging(per_champion),
         "duplicate_keys": duplicate_keys(players, match_headers, participants),
-        "orphan_rows": orphan_rows(players, match_headers, participants),
-        "participants_per_match": participants_per_match(participants),
-        "win_distribution": win_distribution(participants),
+        "orphan_rows": orphan_rows_of(players, match_headers, per_match, per_player),
+        "participants_per_match": participants_per_match_of(per_match),
+        "win_distribution": win_distribution_of(per_match),
         "match_details": match_details(match_headers),
         "game_mode_counts": game_mode_counts(match_headers),
         "top_game_versions": top_game_versions(match_headers),
@@ -56,10 +58,10 @@ def run_dashboard_refresh(
 ) -> DataFrame:
     """Write all dashboard reports, each under its name, and return their sizes.
 
-    They are computed side by side and published in one commit, so a reader never sees old and new reports mixed.
+    They are computed side by side, and none is published before all are written.
     """
     tables = read_tables(spark, data_dir, *STORED_TABLES)
     reports = dashboard_reports(*tables, champion_min_games, champion_top_n, player_min_games, player_top_n)
     output = open_output(spark, out_dir)
-    output.commit(reports)
+    output.replace(reports)
     return row_counts(output.read_all(list(reports)), label="report_name")

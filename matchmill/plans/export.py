@@ -1,4 +1,4 @@
-"""Tables in shapes that other tools read. A rerun replaces an export; `Warehouse.locations` tells where it lies."""
+"""Tables in shapes that other tools read. A rerun replaces an export at the same path."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,20 +8,20 @@ from matchmill.functions.canonical_json import canonical_json
 from matchmill.functions.regions import region_of
 from matchmill.functions.times import utc_day
 from matchmill.operators.joins import SALT, salted_join
+from matchmill.sources.formats import READ_OPTIONS
 from matchmill.sources.tables import read_tables
 from matchmill.sources.warehouse import Warehouse, open_output
 
-CSV_SUFFIX = "_csv"
 PARTITIONED_TABLE = "participants_by_region_day"
 PARTITION_COLUMNS = ("region", "game_date")
 
 
 def export_csv(tables: dict[str, DataFrame], output: Warehouse) -> None:
-    """Write each table as ``<name>_csv``: UTF-8 with a header in every file, and nested cells as JSON text.
+    """Write each table to the folder ``<name>.csv``: UTF-8 with a header in every file, and nested cells as JSON text.
 
     CSV cannot tell null from the empty text, and both come back null. Every other value reads back unchanged.
     """
-    output.commit({name + CSV_SUFFIX: canonical_json(rows) for name, rows in tables.items()}, file_format="csv")
+    output.replace({name: canonical_json(rows) for name, rows in tables.items()}, file_format="csv")
 
 
 def export_partitioned(participants: DataFrame, match_headers: DataFrame, output: Warehouse) -> None:
@@ -30,14 +30,15 @@ def export_partitioned(participants: DataFrame, match_headers: DataFrame, output
     filed = salted_join(participants.withColumn("region", region_of()), days, "match_id", "left", keep_salt=True)
     # Rebalancing gives a quiet day one file and splits a busy one over many tasks, as the salt does a hot match.
     balanced = filed.hint("rebalance", *PARTITION_COLUMNS, SALT).drop(SALT)
-    output.commit({PARTITIONED_TABLE: balanced}, partition_by=PARTITION_COLUMNS)
+    output.replace({PARTITIONED_TABLE: balanced}, partition_by=PARTITION_COLUMNS)
 
 
 def run_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export match headers and participants as CSV. Returns the participants as they read back."""
-    output = open_output(spark, out_dir)
-    export_csv(Warehouse(spark, data_dir).read_all(["match_headers", "participants"]), output)
-    return output.read("participants" + CSV_SUFFIX)
+    tables, output = Warehouse(spark, data_dir).read_all(["match_headers", "participants"]), open_output(spark, out_dir)
+    export_csv(tables, output)
+    schema = canonical_json(tables["participants"]).schema
+    return spark.read.load(output.folder.child("participants.csv"), "csv", schema, **READ_OPTIONS["csv"])
 
 
 def run_partitioned_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,30 +1,34 @@
-"""Extraction: landed responses in, the three tables and a quarantine out. A rerun replaces the outputs."""
+"""Extraction: landed responses in, the three tables and a quarantine out, either anew or on top of earlier ones."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchmill.ingest.crawl import SKIPS_TABLE, answers, follow_documents, follow_histories, reached, skipped
+from matchmill.ingest.crawl import SKIPS_TABLE, answers, follow_documents, follow_histories, reached, skipped, wanted
 from matchmill.ingest.documents import extract_tables, parse_documents
 from matchmill.ingest.ladders import top_ladder_players
 from matchmill.ingest.rejects import QUARANTINE_TABLE, document_rejects
-from matchmill.operators.joins import salted_join
-from matchmill.operators.unions import row_counts
+from matchmill.operators.joins import near_keys, salted_join, unseen_rows
+from matchmill.operators.unions import aligned, row_counts
+from matchmill.plans.corrections import with_matches_replaced
 from matchmill.sources.layout import clustered
 from matchmill.sources.schemas import SOLO_QUEUE, STORED_TABLES
-from matchmill.sources.scratch import checkpointed, staged
-from matchmill.sources.tables import read_table, read_tables
+from matchmill.sources.scratch import cached, checkpointed, staged
+from matchmill.sources.tables import read_table, read_tables, spread
 from matchmill.sources.warehouse import Warehouse, open_output
 
 log = logging.getLogger(__name__)
 
+HEADER_SOURCES_TABLE = "match_header_sources"
+
 
 def write_extract(parsed: DataFrame, output: Warehouse, **more_tables: DataFrame) -> dict[str, int]:
-    """Commit the three tables and the quarantine of some parsed documents, and report the three row counts.
+    """Write the three tables and the quarantine of some parsed documents, and report the three row counts.
 
     ``parsed`` is read four times, so it should be staged.
     """
-    output.commit({**clustered(extract_tables(parsed)), QUARANTINE_TABLE: document_rejects(parsed), **more_tables})
+    output.replace({**clustered(extract_tables(parsed)), QUARANTINE_TABLE: document_rejects(parsed), **more_tables})
     counts = dict(row_counts(output.read_all(STORED_TABLES)).collect())
     log.info("Extracted to %s: %s", output.folder.location, counts)
     return counts
@@ -39,13 +43,56 @@ def extract_crawl(
     seeds: DataFrame, histories: DataFrame, match_documents: DataFrame, output: Warehouse, matches_per_player: int = 10
 ) -> dict[str, int]:
     """Extract only the latest matches of the players in ``seeds``, and record the lookups that found nothing."""
-    trail = follow_histories(seeds.select("puuid").distinct(), histories, matches_per_player)
-    parsed = staged(parse_documents(match_documents))
+    trail = checkpointed(follow_histories(seeds.select("puuid").distinct(), histories, matches_per_player))
+    parsed = staged(parse_documents(wanted(match_documents, trail)))
     trail = checkpointed(follow_documents(trail, answers(parsed)))
     chosen = parsed.join(reached(trail).select("fetch_id").distinct(), "fetch_id", "left_semi")
     return write_extract(checkpointed(chosen), output, **{SKIPS_TABLE: skipped(trail)})
 
 
+def extend_extract(match_documents: DataFrame, output: Warehouse, suffix: str = "") -> None:
+    """Add what is new in some documents to the tables ``<name><suffix>`` and the quarantine. Repeating it adds nothing.
+
+    The tables end up as `extract_documents` would write them. Fetch ids rise in landing order, so the headers
+    normally only grow; they are rewritten just when an earlier copy of a match turns up after a later one.
+    """
+    headers_table, sources_table = "match_headers" + suffix, HEADER_SOURCES_TABLE + suffix
+    # For each table: what makes a row new, and the key by which stored rows are looked up.
+    novelty = {
+        "players" + suffix: (_unseen_keys, "puuid"),
+        headers_table: (_unseen_keys, "match_id"),
+        "participants" + suffix: (unseen_rows, "match_id"),
+        QUARANTINE_TABLE: (unseen_rows, "source_id"),
+    }
+    with cached(parse_documents(spread(match_documents))) as parsed:
+        # Counting fills the cache before several writes race to do so.
+        log.info("Extracting %d documents", parsed.count())
+        arrivals = {name + suffix: rows for name, rows in extract_tables(parsed).items()}
+        added = {**arrivals, QUARANTINE_TABLE: document_rejects(parsed)}
+        for name, stored in output.read_all(list(filter(output.has, novelty))).items():
+            unseen, key = novelty[name]
+            added[name] = unseen(aligned(added[name], stored), stored, key)
+        sources = parsed.where("usable").groupBy("match_id").agg(F.min("fetch_id").alias("fetch_id"))
+        if output.has(sources_table) and not (earlier := _overtaken(sources, output.read(sources_table))).isEmpty():
+            corrected = arrivals[headers_table].join(earlier, "match_id", "left_semi")
+            headers = with_matches_replaced(output.read(headers_table), corrected)
+            output.replace(clustered({headers_table: headers.unionByName(added.pop(headers_table))}))
+        output.append(clustered(added))
+        # The sources come last: once they are on record, a repeated call would no longer correct the headers.
+        output.append(clustered({sources_table: sources}))
+
+
+def _unseen_keys(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    known = near_keys(stored, arrivals, key).select(key).distinct().toDF("_known")
+    return arrivals.join(known, arrivals[key].eqNullSafe(known["_known"]), "left_anti")
+
+
+def _overtaken(sources: DataFrame, known: DataFrame) -> DataFrame:
+    """The matches for which a batch brings a lower fetch id than any seen before."""
+    lowest = near_keys(known, sources, "match_id").groupBy("match_id").agg(F.min("fetch_id").alias("lowest_known"))
+    return sources.join(lowest, "match_id").where(F.col("fetch_id") < F.col("lowest_known"))
+
+
 def run_crawl_extract(
     spark: SparkSession,
     data_dir: str,

@@ -42,7 +42,7 @@ def load_tables(tables: Mapping[str, DataFrame], store: Warehouse, database: str
 
     Names are given only after all data is written, so a table that has a name is always complete.
     """
-    store.commit(tables)
+    store.replace(tables)
     register_tables(store, database, tables)
 
 

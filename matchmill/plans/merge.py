@@ -1,7 +1,7 @@
 """Merging extracts into the stored tables, and removing repeated rows.
 
 The jobs change the tables in ``out_dir``, which start out as those of ``data_dir``. Pass the same folder for both to
-work in place. A merge can be repeated without effect, and one that fails leaves every table as it was.
+work in place. A merge can be repeated without effect, and one that fails loses no stored row.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.operators.joins import unseen_rows
-from matchmill.operators.unions import aligned, merged, stacked
+from matchmill.operators.unions import aligned, merged, row_counts, stacked
 from matchmill.sources.layout import clustered
 from matchmill.sources.schemas import STORED_TABLES
+from matchmill.sources.scratch import checkpointed
 from matchmill.sources.tables import with_stored_names
 from matchmill.sources.warehouse import Warehouse, working_copy
 
@@ -20,8 +21,13 @@ EXTRACT_SUFFIX = "_extract"
 _MERGED = "merged"
 
 
+def is_merged(target: Warehouse, name: str) -> bool:
+    """Whether a merge was the last to change the table, which therefore has no repeated rows."""
+    return target.is_marked(name, _MERGED)
+
+
 def merge_into(target: Warehouse, extracts: Mapping[str, DataFrame]) -> None:
-    """Make each named table its `merged` rows with its extract, all in one commit.
+    """Make each named table its `merged` rows with its extract.
 
     A table has to be shuffled whole only to find its own repeats or to take on new columns. If a merge was the last
     to write it and the columns stay, just the extract's unseen rows are added.
@@ -29,31 +35,31 @@ def merge_into(target: Warehouse, extracts: Mapping[str, DataFrame]) -> None:
     rewritten, unseen = {}, {}
     for name, stored in target.read_all(list(extracts)).items():
         extract = with_stored_names(extracts[name])
-        if target.label(name) == _MERGED and aligned(extract, stored).dtypes == stored.dtypes:
+        if is_merged(target, name) and aligned(extract, stored).dtypes == stored.dtypes:
             unseen[name] = unseen_rows(aligned(extract, stored), stored, key=stored.columns[0])
         else:
             rewritten[name] = merged(with_stored_names(stored), extract)
-    target.commit(clustered(rewritten), append=clustered(unseen), label=_MERGED)
+    target.replace(clustered(rewritten))
+    target.append(clustered(unseen))
+    for name in extracts:
+        target.mark(name, _MERGED)
 
 
 def merge_tables(target: Warehouse, extracts: Mapping[str, DataFrame]) -> DataFrame:
     """`merge_into`, returning the shapes before and after. ``duplicates_removed`` includes stored repeats."""
-    old = target.read_all(list(extracts))
+    before = checkpointed(_shapes(old=target.read_all(list(extracts)), new=extracts))
     merge_into(target, extracts)
-    shapes = _shapes(old=old, new=extracts, final=target.read_all(list(old)))
+    shapes = before.join(_shapes(final=target.read_all(list(extracts))), "table_name")
     return shapes.withColumn("duplicates_removed", F.col("old_rows") + F.col("new_rows") - F.col("final_rows"))
 
 
 def dedupe_tables(target: Warehouse, names: Sequence[str]) -> DataFrame:
-    """Replace each named table by its distinct rows, all in one commit, and return the sizes before and after."""
-    before = target.read_all(names)
-    target.commit(clustered({name: rows.distinct() for name, rows in before.items()}))
-    return _shapes(before=before, after=target.read_all(names)).select(
-        "table_name",
-        F.col("before_rows").alias("rows_before"),
-        F.col("after_rows").alias("rows_after"),
-        (F.col("before_rows") - F.col("after_rows")).alias("duplicates_removed"),
-    )
+    """Replace each named table by its distinct rows, and return the sizes before and after."""
+    tables = target.read_all(names)
+    before = checkpointed(row_counts(tables, count="rows_before"))
+    target.replace(clustered({name: rows.distinct() for name, rows in tables.items()}))
+    sizes = before.join(row_counts(target.read_all(names), count="rows_after"), "table_name")
+    return sizes.withColumn("duplicates_removed", F.col("rows_before") - F.col("rows_after"))
 
 
 def _shapes(**stages: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,46 +1,44 @@
 """The whole way from landed documents to the regional report: extract, merge, load, report.
 
-Every step can be repeated without harm. The two costly ones also note which landed files they have dealt with, so a
-run that is resumed after a stop skips them, and a run after new files have landed does not.
+Every step can be repeated without harm. Extraction and merge also note which files they have dealt with, so a later
+run parses only the documents that have landed since, and adds their rows without rewriting any stored file.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from matchmill.ingest.documents import extract_tables, parse_documents
-from matchmill.ingest.rejects import QUARANTINE_TABLE, document_rejects
+from matchmill.concurrency import concurrently
+from matchmill.plans.extract import extend_extract
 from matchmill.plans.load import trial_database
-from matchmill.plans.merge import merge_into
+from matchmill.plans.merge import is_merged, merge_into
 from matchmill.reports.overview import region_activity
+from matchmill.sources.arrivals import Arrivals
 from matchmill.sources.catalog import named_tables, register_tables
 from matchmill.sources.schemas import STORED_TABLES
-from matchmill.sources.scratch import staged
-from matchmill.sources.tables import spread
 from matchmill.sources.warehouse import Warehouse, working_copy
 
 REPORT_TABLE = "region_report"
 LANDED_SUFFIX = "_landed"
 
 
-def _fingerprint(table: DataFrame) -> str:
-    """A value that changes when a file of the table is added, removed or rewritten."""
-    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    return str(files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0])
+def refresh(source: Warehouse, target: Warehouse, database: str) -> None:
+    """Bring the target's three tables, their catalog names and its regional report up to date with the documents."""
+    documents = Arrivals(source, "match_documents", target, "extracted")
+    if documents.arrived or not target.has("participants" + LANDED_SUFFIX):
+        extend_extract(documents.new_rows(), target, LANDED_SUFFIX)
+        documents.record()
 
+    def extracted(name: str) -> Arrivals:
+        return Arrivals(target, name + LANDED_SUFFIX, target, "taken")
+
+    landed = zip(STORED_TABLES, concurrently(target.spark, extracted, STORED_TABLES))
+    pending = {name: files for name, files in landed if files.arrived or not is_merged(target, name)}
+    merge_into(target, {name: files.new_rows() for name, files in pending.items()})
+    for files in pending.values():
+        files.record()
 
-def refresh(match_documents: DataFrame, target: Warehouse, database: str) -> None:
-    """Bring the target's three tables, their catalog names and its regional report up to date with the documents."""
-    landed = _fingerprint(match_documents)
-    if target.note("refresh.extracted") != landed:
-        parsed = staged(parse_documents(spread(match_documents)))
-        extract = {name + LANDED_SUFFIX: rows for name, rows in extract_tables(parsed).items()}
-        target.commit({**extract, QUARANTINE_TABLE: document_rejects(parsed)}, notes={"refresh.extracted": landed})
-    if target.note("refresh.merged") != landed:
-        merge_into(target, {name: target.read(name + LANDED_SUFFIX) for name in STORED_TABLES})
-        target.commit(notes={"refresh.merged": landed})
     register_tables(target, database, STORED_TABLES)
     participants = named_tables(target.spark, database, STORED_TABLES)["participants"]
-    target.commit({REPORT_TABLE: region_activity(participants)})
+    target.replace({REPORT_TABLE: region_activity(participants)})
 
 
 def run_end_to_end_refresh(
@@ -48,7 +46,6 @@ def run_end_to_end_refresh(
 ) -> DataFrame:
     """Extract the landed documents, merge and load them, and return the regional report. Run it again to resume."""
     source = Warehouse(spark, data_dir)
-    documents = source.read("match_documents")
     target = working_copy(source, out_dir, STORED_TABLES)
-    refresh(documents, target, database or trial_database())
+    refresh(source, target, database or trial_database())
     return target.read(REPORT_TABLE)

@@ -3,14 +3,16 @@
 from matchmill.facts_sql import DISTINCT_PARTICIPANTS, MATCH_STARTS, REGION, WIN_RATE, WINS
 from matchmill.ingest.sql import (
     ANSWERS,
+    FIRST_DOCUMENTS,
     FLATTEN_PARTICIPANTS,
     LISTED_MATCHES,
     MATCH_DIMENSION,
     RANKED_PLAYERS,
     USABLE_DOCUMENTS,
+    json_value,
 )
 from matchmill.reports import sql as reports
-from matchmill.sources.schemas import DECLARED, STORED_TABLES
+from matchmill.sources.schemas import DECLARED, MATCH_HEADERS, PARTICIPANTS, STORED_TABLES
 
 
 def _json_list(values: str, name: str, element: str) -> str:
@@ -160,3 +162,36 @@ SELECT champion, count(*) AS games, {WINS} AS wins, coalesce(sum(kills), 0)::BIG
 FROM (SELECT *, false AS added FROM {DISTINCT_PARTICIPANTS}
       UNION ALL SELECT *, true FROM (FROM {_NARROW_EXTRACT} EXCEPT FROM participants))
 GROUP BY champion"""
+
+_BEST_HEADER, _BEST_SEAT = (
+    " + ".join(f"({name} IS NULL)::INT" for name in table.names) + ", " + ", ".join(table.names)
+    for table in (MATCH_HEADERS, PARTICIPANTS)
+)
+
+REPAIR_STORED_TABLES = f"""
+FROM (FROM participants WHERE puuid IS NOT NULL
+      QUALIFY row_number() OVER (
+          PARTITION BY match_id, puuid, if(puuid = 'BOT', champion, NULL), if(puuid = 'BOT', win, NULL)
+          ORDER BY {_BEST_SEAT}) = 1)
+JOIN (FROM match_headers QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY {_BEST_HEADER}) = 1)
+USING (match_id)"""
+
+PLAYER_DIRECTORY = f"""
+WITH listed AS (
+         SELECT match_id, fetched_at, fetch_id, place, {json_value("e", "puuid", "VARCHAR")} AS puuid,
+                {json_value("e", "summonerName", "VARCHAR")} AS summoner_name,
+                {json_value("e", "teamPosition", "VARCHAR")} AS main_role
+         FROM (SELECT *, unnest(elements) AS e, generate_subscripts(elements, 1) AS place FROM {FIRST_DOCUMENTS})),
+     known AS (
+         SELECT puuid, match_id FROM participants UNION SELECT puuid, match_id FROM listed
+         UNION SELECT puuid, NULL FROM players)
+SELECT puuid, summoner_name, region, main_role, games
+FROM (SELECT puuid, count(match_id) AS games FROM known WHERE puuid IS NOT NULL GROUP BY 1)
+LEFT JOIN (SELECT puuid, last(summoner_name ORDER BY fetched_at, fetch_id, place) AS summoner_name
+           FROM listed WHERE summoner_name != '' GROUP BY 1) USING (puuid)
+LEFT JOIN (SELECT puuid, first(region ORDER BY n DESC, region) AS region
+           FROM (SELECT puuid, {REGION} AS region, count(*) AS n FROM known WHERE match_id IS NOT NULL GROUP BY 1, 2)
+           GROUP BY 1) USING (puuid)
+LEFT JOIN (SELECT puuid, first(main_role ORDER BY n DESC, main_role) AS main_role
+           FROM (SELECT puuid, main_role, count(*) AS n FROM listed WHERE main_role != '' GROUP BY 1, 2)
+           GROUP BY 1) USING (puuid)"""

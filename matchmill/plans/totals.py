@@ -1,56 +1,83 @@
-"""Champion totals that follow each new extract without being recomputed from all participants."""
+"""Champion totals that follow new extracts and new stored rows without being recomputed from all participants.
+
+The totals count the distinct rows of two tables that normally only grow: ``participants``, and a record of every
+extract so far. Each update notes which of their files it has counted, and treats all others as arrivals.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.measures import total
-from matchmill.operators.joins import unseen_rows
-from matchmill.sources.scratch import checkpointed
+from matchmill.operators.joins import near_keys, unseen_rows
+from matchmill.operators.unions import stacked
+from matchmill.sources.arrivals import Arrivals
+from matchmill.sources.layout import clustered
+from matchmill.sources.schemas import PARTICIPANTS
 from matchmill.sources.tables import conformed
 from matchmill.sources.warehouse import Warehouse, open_output
 
 TOTALS_TABLE = "champion_totals"
-# These two hold the rows that the totals have counted. The first points at the files that `participants` had when
-# the totals were built, so later commits to that table do not disturb it.
-BASE_TABLE = "champion_totals_base"
-ADDED_TABLE = "champion_totals_added"
-
-
-def _totals(rows: DataFrame, added: bool) -> DataFrame:
-    return rows.groupBy("champion").agg(
-        F.count("*").alias("games"),
-        F.count_if("win").alias("wins"),
-        *[total(name).alias(name) for name in ("kills", "deaths", "assists")],
-        F.count_if(F.lit(added)).alias("added_games"),
-    )
+EXTRACTED_TABLE = "champion_totals_extracts"
+_COUNTED = "counted"
 
 
-def build_champion_totals(source: Warehouse, target: Warehouse) -> None:
-    """Write the totals of the source's distinct participant rows."""
-    target.adopt(source, {BASE_TABLE: "participants"})
-    rows = conformed(target.read(BASE_TABLE), "participants")
-    target.commit({TOTALS_TABLE: _totals(rows.distinct(), added=False)})
+def update_champion_totals(source: Warehouse, target: Warehouse, extract: DataFrame) -> None:
+    """Make the target's totals those of the source's participants and of all extracts so far, this one included.
 
+    They are built afresh only at first, when a counted file has changed or gone, or after an update stopped halfway.
+    """
+    rows = conformed(extract, "participants")
+    fresh = unseen_rows(rows, target.read(EXTRACTED_TABLE), "match_id") if target.has(EXTRACTED_TABLE) else rows
+    target.append(clustered({EXTRACTED_TABLE: fresh}))
 
-def update_champion_totals(target: Warehouse, extract: DataFrame) -> None:
-    """Add those rows of an extract that the totals have not counted yet; ``added_games`` keeps their number.
+    inputs = Arrivals(source, "participants", target, _COUNTED), Arrivals(target, EXTRACTED_TABLE, target, _COUNTED)
+    is_current = target.is_marked(TOTALS_TABLE, _COUNTED) and not any(files.vanished for files in inputs)
+    if not is_current:
+        for files in inputs:
+            files.forget()
+    arrived = _tagged(*[files.new_rows() for files in inputs], counted=False)
+    if is_current:
+        counted = near_keys(_tagged(*[files.known_rows() for files in inputs], counted=True), arrived, "match_id")
+        parts = target.read(TOTALS_TABLE).unionByName(_changes(arrived.unionByName(counted)))
+        totals = parts.groupBy("champion").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
+    else:
+        totals = _changes(arrived)
+    target.replace({TOTALS_TABLE: totals})
+    for files in inputs:
+        files.record()
+    target.mark(TOTALS_TABLE, _COUNTED)
 
-    The rows and the new totals are committed together, so a repeated or resumed update cannot count a row twice.
-    """
-    counted = conformed(target.read(BASE_TABLE), "participants")
-    if target.has(ADDED_TABLE):
-        counted = counted.unionByName(target.read(ADDED_TABLE))
-    fresh = checkpointed(unseen_rows(conformed(extract, "participants"), counted, "match_id"))
-    parts = target.read(TOTALS_TABLE).unionByName(_totals(fresh, added=True))
-    totals = parts.groupBy("champion").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
-    target.commit(replace={TOTALS_TABLE: totals}, append={ADDED_TABLE: fresh})
+
+def _tagged(stored: DataFrame, extracted: DataFrame, counted: bool) -> DataFrame:
+    return stacked(
+        conformed(rows, "participants").withColumns({"stored": F.lit(rows is stored), "counted": F.lit(counted)})
+        for rows in (stored, extracted)
+    )
+
+
+def _changes(rows: DataFrame) -> DataFrame:
+    """What the rows that are not yet counted add to each total. A row stops being 'added' once it is stored too."""
+    stored, counted = F.col("stored"), F.col("counted")
+    distinct = rows.groupBy(*PARTICIPANTS.names).agg(
+        (~F.bool_or(counted)).alias("is_new"),
+        (~F.bool_or(stored)).alias("is_added"),
+        (F.bool_or(counted) & ~F.bool_or(counted & stored)).alias("was_added"),
+    )
+    is_new = F.col("is_new")
+    return distinct.groupBy("champion").agg(
+        F.count_if(is_new).alias("games"),
+        F.count_if(is_new & F.col("win")).alias("wins"),
+        *[total(F.when(is_new, F.col(name))).alias(name) for name in ("kills", "deaths", "assists")],
+        (F.count_if("is_added") - F.count_if("was_added")).alias("added_games"),
+    )
 
 
 def run_incremental_champion_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring ``champion_totals`` up to date with ``participants_extract``, building it first if need be."""
     source, target = Warehouse(spark, data_dir), open_output(spark, out_dir)
+    source.require("participants", "participants_extract")
     extract = source.read("participants_extract")
     if not target.has(TOTALS_TABLE):
-        build_champion_totals(source, target)
-    update_champion_totals(target, extract)
+        update_champion_totals(source, target, extract.limit(0))
+    update_champion_totals(source, target, extract)
     return target.read(TOTALS_TABLE)

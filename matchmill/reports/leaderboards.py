@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
 from matchmill.functions.measures import kda, short_id, two_decimals, win_rate
-from matchmill.functions.regions import REGIONS, region_of
+from matchmill.functions.regions import is_in_region
 from matchmill.operators.joins import salted_join
 from matchmill.operators.ranking import top
 from matchmill.sources.tables import read_table, read_tables
@@ -58,9 +58,10 @@ def champion_stats(participants: DataFrame, min_games: int = 10, top_n: int = 30
     return most_played(champion_measures(participants), min_games, top_n)
 
 
-def player_stats(participants: DataFrame, min_games: int = 5, top_n: int = 30) -> DataFrame:
-    """The players with the most distinct matches. All measures other than ``games`` are taken over rows."""
-    players = participants.groupBy("puuid").agg(
+def player_measures(participants: DataFrame) -> DataFrame:
+    """Every player's distinct matches as ``games``, their number of ``rows``, and their measures over those rows."""
+    return participants.groupBy("puuid").agg(
+        F.count("*").alias("rows"),
         F.count_distinct("match_id").alias("games"),
         two_decimals(win_rate()).alias("win_rate"),
         *[F.sum(name).alias(name) for name in ("kills", "deaths", "assists")],
@@ -68,7 +69,16 @@ def player_stats(participants: DataFrame, min_games: int = 5, top_n: int = 30) -
         *_means("avg_gold", "avg_damage", "avg_vision"),
         short_id("puuid").alias("puuid_short"),
     )
-    return top(_with_enough_games(players, min_games), "games", "puuid", top_n)
+
+
+def most_active(measures: DataFrame, min_games: int = 5, top_n: int = 30) -> DataFrame:
+    """The `player_measures` with the most games."""
+    return top(_with_enough_games(measures.drop("rows"), min_games), "games", "puuid", top_n)
+
+
+def player_stats(participants: DataFrame, min_games: int = 5, top_n: int = 30) -> DataFrame:
+    """The players with the most distinct matches. All measures other than ``games`` are taken over rows."""
+    return most_active(player_measures(participants), min_games, top_n)
 
 
 def combat_stats(participants: DataFrame, min_games: int = 10, top_n: int = 30) -> DataFrame:
@@ -93,9 +103,8 @@ def filter_participants(
     champion: str | None = None,
 ) -> DataFrame:
     """The rows that pass every filter given, as input for any report. Repeated headers do not multiply them."""
-    if region is not None and region not in REGIONS:
-        raise ValueError(f"region must be one of {', '.join(REGIONS)}, not {region!r}")
-    for column, wanted in ((F.col("puuid"), puuid), (F.col("champion"), champion), (region_of(), region)):
+    participants = participants.where(is_in_region(region))
+    for column, wanted in ((F.col("puuid"), puuid), (F.col("champion"), champion)):
         if wanted is not None:
             participants = participants.where(column == wanted)
     if game_mode is None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.measures import percent, total, two_decimals, win_rate
 from matchmill.functions.regions import region_of, region_order
-from matchmill.operators.joins import salted_join
+from matchmill.operators.joins import measured_join
 from matchmill.sources.schemas import STORED_TABLES
 from matchmill.sources.tables import read_table, read_tables
 
@@ -16,32 +16,50 @@ def overview(players: DataFrame, match_headers: DataFrame, participants: DataFra
     A key that repeats in ``players`` or ``match_headers`` multiplies the rows of that join, and the mean duration is
     taken per joined row. The joined rows are never built: each row is weighted by how many it would become.
     """
-    copies = F.coalesce("copies", F.lit(1))
-    player_copies = players.groupBy("puuid").agg(F.count("*").alias("copies"))
-    repeated_players = player_copies.where(F.col("copies") > 1)
-    seats_per_match = (
-        salted_join(participants.select("match_id", "puuid", "win"), repeated_players, "puuid", "left")
+    champions, seen = (participants.select(key).distinct() for key in ("champion", "puuid"))
+    return overview_of(players, match_headers, match_totals(players, participants), seen, champions)
+
+
+def match_totals(players: DataFrame, participants: DataFrame) -> DataFrame:
+    """Per match id: its ``rows, wins, losses``, and its ``seats, seats_won`` once joined to the players."""
+    copies, won = F.coalesce("copies", F.lit(1)), F.col("win")
+    repeated_players = players.groupBy("puuid").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    return (
+        measured_join(participants.select("match_id", "puuid", "win"), repeated_players, "puuid", "left")
         .groupBy("match_id")
-        .agg(F.sum(copies).alias("seats"), total(F.when(F.col("win"), copies)).alias("seats_won"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(won).alias("wins"),
+            F.count_if(~won).alias("losses"),
+            F.sum(copies).alias("seats"),
+            total(F.when(won, copies)).alias("seats_won"),
+        )
     )
+
+
+def overview_of(
+    players: DataFrame, match_headers: DataFrame, per_match: DataFrame, per_player: DataFrame, per_champion: DataFrame
+) -> DataFrame:
+    """The `overview` from the participants' `match_totals`, and any tables of one row per player and per champion."""
+    copies = F.coalesce("copies", F.lit(1))
     headers_per_match = match_headers.groupBy("match_id").agg(
         F.count("*").alias("copies"),
         F.count("game_duration").alias("timed_copies"),
         F.sum(F.col("game_duration").cast("double")).alias("seconds"),
     )
     seats = F.col("seats")
-    joined = seats_per_match.join(headers_per_match, "match_id", "left").agg(
+    joined = per_match.join(headers_per_match, "match_id", "left").agg(
         F.count("copies").alias("matches_count"),
         total(seats * copies).alias("participant_rows"),
         F.sum(F.col("seats_won") * copies).alias("rows_won"),
         F.try_divide(F.sum(seats * F.col("seconds")), F.sum(seats * F.col("timed_copies"))).alias("mean_seconds"),
     )
-    known_players = participants.select("puuid").distinct().join(player_copies, "puuid")
+    known_players = per_player.join(players.select("puuid").distinct(), "puuid")
     return joined.select(
-        known_players.agg(F.count("copies")).scalar().alias("players_count"),
+        known_players.agg(F.count("*")).scalar().alias("players_count"),
         "matches_count",
         "participant_rows",
-        participants.agg(F.count_distinct("champion")).scalar().alias("champions_count"),
+        per_champion.agg(F.count("champion")).scalar().alias("champions_count"),
         two_decimals(F.col("mean_seconds") / 60).alias("avg_match_duration_min"),
         two_decimals(percent("rows_won", "participant_rows")).alias("avg_win_rate"),
     )
@@ -49,7 +67,17 @@ def overview(players: DataFrame, match_headers: DataFrame, participants: DataFra
 
 def win_distribution(participants: DataFrame) -> DataFrame:
     """Rows per outcome: 'true', 'false', then null."""
-    counts = participants.groupBy("win").agg(F.count("*").alias("cnt"))
+    return _by_outcome(participants.groupBy("win").agg(F.count("*").alias("cnt")))
+
+
+def win_distribution_of(per_match: DataFrame) -> DataFrame:
+    """The `win_distribution` from `match_totals`."""
+    sums = per_match.agg(*[total(name).alias(name) for name in ("rows", "wins", "losses")])
+    counts = sums.selectExpr("stack(3, true, wins, false, losses, null, rows - wins - losses) AS (win, cnt)")
+    return _by_outcome(counts.where(F.col("cnt") > 0))
+
+
+def _by_outcome(counts: DataFrame) -> DataFrame:
     return counts.withColumn("win", F.col("win").cast("string")).orderBy(F.desc_nulls_last("win"))
 
 

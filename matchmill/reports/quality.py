@@ -33,27 +33,39 @@ def duplicate_keys(players: DataFrame, match_headers: DataFrame, participants: D
 
 def orphan_rows(players: DataFrame, match_headers: DataFrame, participants: DataFrame) -> DataFrame:
     """How many participant rows lack their match, and how many their player. A null key leads nowhere."""
+    return orphan_rows_of(players, match_headers, _rows_per(participants, "match_id"), _rows_per(participants, "puuid"))
 
-    def check(name: str, parents: DataFrame, key: str) -> DataFrame:
+
+def orphan_rows_of(
+    players: DataFrame, match_headers: DataFrame, per_match: DataFrame, per_player: DataFrame
+) -> DataFrame:
+    """The `orphan_rows` from the number of participant ``rows`` of each match id and of each player."""
+
+    def check(name: str, counted: DataFrame, parents: DataFrame, key: str) -> DataFrame:
         known = parents.select(key, F.lit(True).alias("known")).distinct()
         return (
-            _copies(participants, key)
+            counted.select(key, F.col("rows").alias("copies"))
             .join(known, key, "left")
             .select(F.lit(name).alias("check_name"), _rows_of_unknown().alias("problem_rows"))
         )
 
     return stacked(
         [
-            check("participants_without_match", match_headers, "match_id"),
-            check("participants_without_player", players, "puuid"),
+            check("participants_without_match", per_match, match_headers, "match_id"),
+            check("participants_without_player", per_player, players, "puuid"),
         ]
     )
 
 
 def participants_per_match(participants: DataFrame) -> DataFrame:
     """How many matches have each number of participant rows. All null ids count as one match."""
-    sizes = participants.groupBy("match_id").agg(F.count("*").alias("participants_count"))
-    return sizes.groupBy("participants_count").agg(F.count("*").alias("matches_count")).orderBy("participants_count")
+    return participants_per_match_of(_rows_per(participants, "match_id"))
+
+
+def participants_per_match_of(per_match: DataFrame) -> DataFrame:
+    """`participants_per_match` from the number of ``rows`` of each match id."""
+    sizes = per_match.groupBy(F.col("rows").alias("participants_count"))
+    return sizes.agg(F.count("*").alias("matches_count")).orderBy("participants_count")
 
 
 def data_quality_audit(players: DataFrame, match_headers: DataFrame, participants: DataFrame) -> DataFrame:
@@ -88,6 +100,10 @@ def data_quality_audit(players: DataFrame, match_headers: DataFrame, participant
     return audit.withColumn("sound", sound)
 
 
+def _rows_per(participants: DataFrame, key: str) -> DataFrame:
+    return participants.groupBy(key).agg(F.count("*").alias("rows"))
+
+
 def _copies(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
 

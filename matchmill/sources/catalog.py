@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matchmill.functions.columns import quoted
 from matchmill.sources.warehouse import MissingTablesError, Warehouse
@@ -29,8 +30,9 @@ def named_tables(spark: SparkSession, database: str, names: Iterable[str]) -> di
 def register_tables(warehouse: Warehouse, database: str, names: Iterable[str]) -> None:
     """Point catalog names at the Parquet tables of a warehouse, replacing tables of the same name.
 
-    The tables are external, so replacing one touches no data. A managed table is refused, because dropping it would
-    delete files that belong to someone else. A name has one location, so the tables are compacted first.
+    The tables are external, so replacing one touches no data. A managed table is refused, because its files belong
+    to someone else. An existing name is altered and so never absent, unless columns have gone or changed their type,
+    which the catalog cannot alter.
     """
     spark, names = warehouse.spark, list(names)
     if not spark.catalog.databaseExists(quoted(database)):
@@ -41,10 +43,14 @@ def register_tables(warehouse: Warehouse, database: str, names: Iterable[str]) -
     managed = [name for name in replaced if spark.catalog.getTable(_full_name(database, name)).tableType != "EXTERNAL"]
     if managed:
         raise ValueError(f"Only external tables are replaced; drop these from {database} first: {', '.join(managed)}")
-    for name in names:
-        warehouse.compact(name)
-    for name in names:
-        (location,) = warehouse.locations(name)
-        if name in replaced:
-            spark.sql(f"DROP TABLE {_full_name(database, name)}")
-        spark.catalog.createTable(_full_name(database, name), location, "parquet", warehouse.read(name).schema)
+    for name, rows in warehouse.read_all(names).items():
+        table, location = _full_name(database, name), warehouse.location(name)
+        known = spark.table(table).dtypes if name in replaced else None
+        if known and known == rows.dtypes[: len(known)]:
+            if added := rows.schema.fields[len(known) :]:
+                spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {{location}}", location=location)
+            spark.catalog.refreshTable(table)
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+            spark.catalog.createTable(table, location, "parquet", rows.schema)

@@ -1,7 +1,5 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop knows."""
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +7,7 @@ class Folder:
     """A folder, local or remote, that need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark.sparkContext._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         path = self._new_path(str(location))
         self._fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.location = self._fs.makeQualified(path).toString()
@@ -27,33 +24,46 @@ class Folder:
         """Whether the folder holds a plain file of that name."""
         return self._fs.isFile(self._path(name))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The last name, in sorted order, among the files that fit a glob pattern."""
-        found = self._fs.globStatus(self._path(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
+    def names_in(self, name: str) -> list[str]:
+        """What a subfolder holds; nothing if it does not exist."""
+        listed = self._fs.listStatus(self._path(name)) if self.exists(name) else []
+        return [found.getPath().getName() for found in listed]
 
-    def locations_matching(self, pattern: str) -> list[str]:
-        """The full locations of everything that fits a glob pattern."""
-        return [found.getPath().toString() for found in self._fs.globStatus(self._path(pattern)) or []]
+    def state_of(self, name: str) -> str | None:
+        """Size, number of files and time of a file or folder, to tell whether it has changed. None if it is absent."""
+        if not self.exists(name):
+            return None
+        content, status = self._fs.getContentSummary(self._path(name)), self._fs.getFileStatus(self._path(name))
+        return f"{content.getLength()} bytes, {content.getFileCount()} files, at {status.getModificationTime()}"
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+    def read_text(self, name: str) -> str | None:
+        """The content of a small UTF-8 file, or None if it is absent."""
+        if not self.exists(name):
+            return None
         stream = self._fs.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. An existing file is never replaced."""
-        draft, target = self._path(f"{name}.{uuid.uuid4().hex}.draft"), self._path(name)
-        stream = self._fs.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Set the content of a small file."""
+        stream = self._fs.create(self._path(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(self.child(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename something inside the folder. Nothing that exists is ever overwritten."""
+        target = self._path(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path(name), target):
+            raise OSError(f"Cannot move {self.child(name)} to {self.child(new_name)}")
+
+    def remove_own(self, name: str) -> None:
+        """Remove something that this application has written."""
+        self._fs.delete(self._path(name), True)
 
     def remove_at_exit(self, name: str) -> None:
         """Have something that this application has just written removed when the application ends."""

@@ -1,17 +1,44 @@
-"""The order in which the stored tables are written."""
+"""The order in which the stored tables are written, and how readers use it to skip files."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_LISTED_RANGES, MAX_PUSHED_RANGES = 10_000, 32
+
+
+def id_range() -> Column:
+    """``match_id`` without its last five digits: a platform and a stretch of time, since ids rise on each platform."""
+    return F.regexp_replace("match_id", r"[0-9]{1,5}\z", "")
 
 
 def clustered(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The same tables, with the participants of each match side by side again after removing repeats scattered them.
+    """The same tables, with each range of match ids together and sorted, after removing repeats scattered the rows.
+
+    This one shuffle halves the size of the files, lets every later job combine a match's rows before shuffling them,
+    and lets `in_id_ranges` skip row groups. Rebalancing also evens out the files and splits a range of too many rows.
+    """
+
+    def cluster(rows: DataFrame) -> DataFrame:
+        by_range = rows.withColumn("_id_range", id_range()).hint("rebalance", "_id_range").drop("_id_range")
+        return by_range.sortWithinPartitions("match_id")
+
+    return {name: cluster(rows) if "match_id" in rows.columns else rows for name, rows in tables.items()}
+
+
+def in_id_ranges(arrivals: DataFrame) -> Column:
+    """A filter that Parquet can apply to whole row groups, and that every ``match_id`` of ``arrivals`` passes.
 
-    This one shuffle halves the size of the files, and lets every later job combine a match's rows before shuffling
-    them. Rebalancing also evens out the files and splits a match id that holds too many rows.
+    The more ranges there are, the shorter the prefixes that stand for them, down to none.
     """
-    return {
-        name: rows.hint("rebalance", "match_id").sortWithinPartitions("match_id") if name == "participants" else rows
-        for name, rows in tables.items()
-    }
+    prefixes = {row[0] for row in arrivals.select(id_range()).distinct().limit(MAX_LISTED_RANGES + 1).collect()}
+    if len(prefixes) > MAX_LISTED_RANGES:
+        return F.lit(True)
+    nulls, prefixes = F.isnull("match_id") & F.lit(None in prefixes), prefixes - {None}
+    while len(prefixes) > MAX_PUSHED_RANGES:
+        longest = max(map(len, prefixes))
+        prefixes = {prefix[: longest - 1] for prefix in prefixes}
+    return reduce(or_, [F.col("match_id").startswith(prefix) for prefix in sorted(prefixes)], nulls)

@@ -39,11 +39,29 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like `checkpointed`, but as Parquet: readers skip columns and partitions, and the planner knows the true size."""
-    spark, name = rows.sparkSession, f"staged-{uuid.uuid4().hex}"
-    scratch = Folder(spark, scratch_root(spark))
+    return rows.sparkSession.read.schema(rows.schema).parquet(_written(rows, *partition_by))
+
+
+class GrowingTable:
+    """Staged rows to which the steps of an iteration add, and which they read back as one scan."""
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self._spark, self._schema, self._locations = spark, schema, []
+
+    def add(self, rows: DataFrame) -> None:
+        """Compute and store more rows."""
+        self._locations.append(_written(rows))
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return self._spark.read.schema(self._schema).parquet(*self._locations)
+
+
+def _written(rows: DataFrame, *partition_by: str) -> str:
+    scratch, name = Folder(rows.sparkSession, scratch_root(rows.sparkSession)), f"staged-{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(scratch.child(name))
     scratch.remove_at_exit(name)
-    return spark.read.schema(rows.schema).parquet(scratch.child(name))
+    return scratch.child(name)
 
 
 @contextmanager

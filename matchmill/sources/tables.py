@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchmill.sources.schemas import DECLARED, LONG, STORED_NAME_OF
 from matchmill.sources.warehouse import Warehouse
@@ -33,6 +34,11 @@ def conformed(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    return spark.range(1).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that has fewer splits than there are cores, before costly work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -1,25 +1,21 @@
-"""A folder of tables that can be replaced safely while they are being read.
+"""A folder of tables, each at the fixed path ``<name>.<format>``, where any reader can open it.
 
 Spark's overwrite mode empties the target before it writes, so a failed job loses the table, and a job cannot replace
-its own input. Here every write goes to a new folder, and a small manifest then names each table's current folders::
-
-    root/participants.parquet                plain files: the table until a commit replaces it
-    root/participants/000000000002-4f1c/     written for commit 2
-    root/_commits/000000000002.json          the newest manifest says what is current
-
-All tables of one commit change together or not at all. Nothing is ever moved or deleted.
+its own input. Here a table is written under ``_staging`` and renamed into place once it is complete. What stood there
+before is kept under ``_replaced``, unless this very job had written it.
 """
 
-import json
 import logging
-import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime, timezone
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchmill.concurrency import concurrently
+from matchmill.session import fit_for_scale
 from matchmill.sources.folders import Folder
 from matchmill.sources.formats import READ_OPTIONS, WRITE_OPTIONS
 from matchmill.sources.schemas import DECLARED
@@ -27,8 +23,8 @@ from matchmill.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
-_COMMITS = "_commits"
-_PUBLISHING = threading.Lock()
+# An empty file in every table that a job wrote. A stream must not follow one: a rewrite would look like new rows.
+REPLACEABLE = "_REPLACEABLE"
 
 
 class MissingTablesError(FileNotFoundError):
@@ -40,24 +36,20 @@ class MissingTablesError(FileNotFoundError):
 
 
 class ConcurrentChangeError(RuntimeError):
-    """Another job changed a table after this one had looked at it."""
+    """A table changed after this job had read it, so replacing it would lose rows."""
 
 
 class Warehouse:
-    """The tables of a folder as they were when it was opened, plus what was committed through this object since."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.folder = Folder(spark, root)
-        self.reload()
+    """The tables of a folder. One that is absent is read from its entry in ``originals`` until it is written here."""
 
-    def reload(self) -> None:
-        """Take in what other jobs have committed meanwhile."""
-        self.version, self._manifest = self._newest()
+    def __init__(self, spark: SparkSession, root: str, originals: Mapping[str, str] | None = None):
+        self.spark, self.folder, self._originals = fit_for_scale(spark), Folder(spark, root), originals or {}
+        self._as_read: dict[str, str | None] = {}
+        self._as_written: dict[str, str | None] = {}
 
     def has(self, name: str) -> bool:
-        """Whether the table exists, committed or as plain files."""
-        return self._entry(name) is not None
+        """Whether the table exists."""
+        return self._find(name) is not None
 
     def require(self, *names: str) -> None:
         """Fail, naming every one of the tables that does not exist."""
@@ -65,120 +57,133 @@ class Warehouse:
         if missing:
             raise MissingTablesError(missing, self.folder.location)
 
-    def locations(self, name: str) -> list[str]:
-        """The files or folders that hold the table now."""
-        self.require(name)
-        return [path if ":" in path else self.folder.child(path) for path in self._entry(name)["paths"]]
+    def location(self, name: str) -> str:
+        """The file or folder that holds the table. It ends in the table's format."""
+        if (found := self._find(name)) is None:
+            raise MissingTablesError([name], self.folder.location)
+        return found
 
-    def superseded(self, name: str) -> list[str]:
-        """The folders of a table's earlier and failed writes, for a retention policy to expire."""
-        current, older = self.locations(name), f"{name}/{self.version + 1:012d}"
-        written = self.folder.locations_matching(f"{name}/{'[0-9]' * 12}-*")
-        return [location for location in written if location not in current and location < self.folder.child(older)]
-
-    def read(self, name: str) -> DataFrame:
-        """The table with all its columns, as stored."""
-        locations, entry = self.locations(name), self._entry(name)
-        schema = StructType.fromJson(entry["schema"]) if entry["schema"] else None
-        return self.spark.read.load(locations, entry["format"], schema, **READ_OPTIONS[entry["format"]])
+    def read(self, name: str, files: Sequence[str] | None = None, schema: StructType | None = None) -> DataFrame:
+        """The table with all its columns, as stored; or just the given files of it."""
+        location = self.location(name)
+        file_format = location.rpartition(".")[2]
+        self._as_read[f"{name}.{file_format}"] = self.folder.state_of(f"{name}.{file_format}")
+        schema = schema or (DECLARED.get(name) if file_format != "parquet" else None)
+        return self.spark.read.load(list(files or [location]), file_format, schema, **READ_OPTIONS[file_format])
 
     def read_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables by name, after checking that all of them exist."""
         self.require(*names)
         return dict(zip(names, concurrently(self.spark, self.read, names)))
 
-    def note(self, key: str) -> str | None:
-        """What an earlier commit noted under this key; jobs record their progress this way."""
-        return self._manifest["notes"].get(key)
-
-    def label(self, name: str) -> str | None:
-        """The label of the commit that last changed the table."""
-        return self._manifest["tables"].get(name, {}).get("label")
-
-    def adopt(self, source: "Warehouse", originals: Mapping[str, str]) -> None:
-        """Start each table that is absent here as a working copy of its original in ``source``. No data is copied."""
-        absent = {name: original for name, original in originals.items() if not self.has(name)}
-        source.require(*absent.values())
-        copies = {name: {**source._entry(old), "paths": source.locations(old)} for name, old in absent.items()}
-        if copies:
-            self._publish(copies, {})
-
-    def commit(
+    def replace(
         self,
-        replace: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
-        notes: Mapping[str, str] | None = None,
-        label: str | None = None,
+        tables: Mapping[str, DataFrame],
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        partitions: Sequence[str] | None = None,
     ) -> None:
-        """Write some tables anew and add rows to others, then make all of it current in one step.
+        """Write tables anew, or only their named partition folders. Nothing is put in place before all is written.
 
-        A ``label`` vouches for the content of these tables, and is gone as soon as another commit changes them.
+        DataFrames that were read from a table before are of no use afterwards.
         """
-        append = append or {}
-        tables = {**(replace or {}), **append}
-        earlier = {name: self._paths_to_extend(name, rows, file_format) for name, rows in append.items()}
-
-        def write(name: str) -> dict:
-            rows, path = tables[name], f"{name}/{self.version + 1:012d}-{uuid.uuid4().hex[:12]}"
-            writer = rows.write.format(file_format).options(**WRITE_OPTIONS[file_format]).partitionBy(*partition_by)
-            writer.save(self.folder.child(path))
-            paths = [*earlier.get(name, []), path]
-            return {"paths": paths, "format": file_format, "schema": rows.schema.jsonValue(), "label": label}
-
-        self._publish(dict(zip(tables, concurrently(self.spark, write, tables))), notes or {})
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table that appends have spread over several folders into one. Its rows and its label stay."""
-        if len(self.locations(name)) > 1:
-            self.commit({name: self.read(name)}, label=self.label(name), file_format=self._entry(name)["format"])
-
-    def _paths_to_extend(self, name: str, rows: DataFrame, file_format: str) -> list[str]:
-        entry = self._entry(name)
-        if entry is None:
-            return []
-        if entry["format"] != file_format or self.read(name).dtypes != rows.dtypes:
-            raise ValueError(f"Rows added to {name} must have its format and its columns")
-        return entry["paths"]
-
-    def _entry(self, name: str) -> dict | None:
-        if name in self._manifest["tables"]:
-            return self._manifest["tables"][name]
-        for file_format in READ_OPTIONS:
-            if self.folder.exists(f"{name}.{file_format}"):
-                schema = DECLARED[name].jsonValue() if file_format != "parquet" and name in DECLARED else None
-                return {"paths": [f"{name}.{file_format}"], "format": file_format, "schema": schema}
-        return None
-
-    def _newest(self) -> tuple[int, dict]:
-        name = self.folder.last_match(f"{_COMMITS}/*.json")
-        if name is None:
-            return 0, {"tables": {}, "notes": {}}
-        return int(name.removesuffix(".json")), json.loads(self.folder.read_text(f"{_COMMITS}/{name}"))
-
-    def _publish(self, entries: Mapping[str, dict], notes: Mapping[str, str]) -> None:
-        def updated(manifest: dict) -> dict:
-            return {"tables": {**manifest["tables"], **entries}, "notes": {**manifest["notes"], **notes}}
-
-        with _PUBLISHING:
-            version, newest = self._newest()
-            changed = [name for name in entries if newest["tables"].get(name) != self._manifest["tables"].get(name)]
-            if changed:
-                raise ConcurrentChangeError(f"Changed by another job meanwhile: {', '.join(changed)}")
-            self.folder.create_text(f"{_COMMITS}/{version + 1:012d}.json", json.dumps(updated(newest)))
-            self.version, self._manifest = version + 1, updated(self._manifest)
-        for name in entries:
-            log.info("Committed %s: %s", name, self.locations(name)[-1])
-
-
-def open_output(spark: SparkSession, out_dir: str | None) -> Warehouse:
+
+        def write(name: str) -> str:
+            staging = f"_staging/{name}-{uuid.uuid4().hex}"
+            writer = tables[name].write.format(file_format).options(**WRITE_OPTIONS[file_format])
+            writer.partitionBy(*partition_by).save(self.folder.child(staging))
+            self.folder.write_text(f"{staging}/{REPLACEABLE}", "")
+            return staging
+
+        staged = dict(zip([f"{name}.{file_format}" for name in tables], concurrently(self.spark, write, tables)))
+        self.recover()
+        changed = [path for path in staged.keys() & self._as_read if self._as_read[path] != self.folder.state_of(path)]
+        if changed:
+            raise ConcurrentChangeError(f"Changed while this job ran, so run it again: {', '.join(changed)}")
+        for path, staging in staged.items():
+            if partitions is None or not self.folder.exists(path):
+                self._publish(staging, path)
+            else:
+                for partition in partitions:
+                    self._publish(f"{staging}/{partition}", f"{path}/{partition}")
+                self.folder.remove_own(staging)
+            self._as_read.pop(path, None)
+            log.info("Published %s", self.folder.child(path))
+
+    def append(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows as new files. A table that is not yet a Parquet folder of its own is first made one.
+
+        A stop may leave some tables extended and others not, so callers add only rows that a table lacks.
+        """
+
+        def extend(name: str) -> None:
+            rows, path = tables[name], f"{name}.parquet"
+            stored = self.read(name) if self.has(name) else rows.limit(0)
+            if stored.dtypes != rows.dtypes:
+                raise ValueError(f"Rows added to {name} must have its columns")
+            if self.folder.exists(path) and not self.folder.is_file(path):
+                rows.write.mode("append").parquet(self.folder.child(path))
+                self._as_read.pop(path)
+            else:
+                self.replace({name: stored.unionByName(rows)})
+
+        self.recover()
+        concurrently(self.spark, extend, tables)
+
+    def mark(self, name: str, quality: str) -> None:
+        """Record that a table has some quality. The record is void as soon as anyone changes the table's files."""
+        self.folder.write_text(f"_notes/{name}.{quality}", self.folder.state_of(f"{name}.parquet"))
+
+    def is_marked(self, name: str, quality: str) -> bool:
+        """Whether the table is as it was when `mark` was called."""
+        marked = self.folder.read_text(f"_notes/{name}.{quality}")
+        return marked is not None and marked == self.folder.state_of(f"{name}.parquet")
+
+    def recover(self) -> None:
+        """Put back whatever a job that stopped between the two renames of a replacement had moved aside."""
+        for path in map(unquote, self.folder.names_in("_outgoing")):
+            self.folder.move(_outgoing(path), _archived(path) if self.folder.exists(path) else path)
+            self._as_read.pop(path, None)
+
+    def _find(self, name: str) -> str | None:
+        paths = [f"{name}.{file_format}" for file_format in READ_OPTIONS]
+        found = next(filter(self.folder.exists, [*paths, *map(_outgoing, paths)]), None)
+        return self.folder.child(found) if found else self._originals.get(name)
+
+    def _publish(self, staging: str, path: str) -> None:
+        before = self.folder.state_of(path)
+        if before:
+            self.folder.move(path, _outgoing(path))
+        if self.folder.exists(staging):
+            self.folder.move(staging, path)
+        if before and before == self._as_written.get(path):
+            self.folder.remove_own(_outgoing(path))
+        elif before:
+            self.folder.move(_outgoing(path), _archived(path))
+        self._as_written[path] = self.folder.state_of(path)
+
+
+def _outgoing(path: str) -> str:
+    return f"_outgoing/{quote(path, safe='')}"
+
+
+def _archived(path: str) -> str:
+    return f"_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}/{path}"
+
+
+def open_output(spark: SparkSession, out_dir: str | None, originals: Mapping[str, str] | None = None) -> Warehouse:
     """Where a job writes. Without ``out_dir`` it is a trial run into a new scratch folder."""
-    return Warehouse(spark, out_dir or new_folder(spark, "output"))
+    output = Warehouse(spark, out_dir or new_folder(spark, "output"), originals)
+    output.recover()
+    return output
 
 
 def working_copy(source: Warehouse, out_dir: str | None, names: Iterable[str]) -> Warehouse:
     """A job's output, in which the named tables start out as the source's unless an earlier run left them there."""
-    target = open_output(source.spark, out_dir)
-    target.adopt(source, {name: name for name in names})
+    names = list(names)
+    target = open_output(source.spark, out_dir, {name: source.location(name) for name in names if source.has(name)})
+    source.require(*[name for name in names if not target.has(name)])
+    for name in names:
+        if target.location(name) in (target.folder.child(f"{name}.csv"), target.folder.child(f"{name}.json")):
+            raise ValueError(f"Only Parquet tables can be changed in place; choose another out_dir for {name}")
     return target

@@ -11,22 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchmill.sources.formats import READ_OPTIONS
 from matchmill.sources.schemas import DECLARED
-from matchmill.sources.warehouse import Warehouse
+from matchmill.sources.warehouse import REPLACEABLE, Warehouse
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that land in ``<data_dir>/<name>.<format>``, with the table's declared schema."""
     source = Warehouse(spark, data_dir)
-    folder, locations = source.folder, source.locations(name)
-    for file_format, options in READ_OPTIONS.items():
-        landing = f"{name}.{file_format}"
-        if locations == [folder.child(landing)]:
-            # The file source takes a folder or a pattern, so a single file is given as a pattern that matches it.
-            path = folder.child(f"{{{landing}}}" if folder.is_file(landing) else landing)
-            limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-            # By default Spark ignores a file that is a week older than the newest, as a backfill may well be.
-            return spark.readStream.load(path, file_format, DECLARED[name], maxFileAge="36500d", **options, **limit)
-    raise ValueError(f"{name} in {folder.location} was written by a job; a stream can only follow a landing folder")
+    folder, file_format = source.folder, source.location(name).rpartition(".")[2]
+    landing = f"{name}.{file_format}"
+    if folder.exists(f"{landing}/{REPLACEABLE}"):
+        raise ValueError(f"{name} in {folder.location} was written by a job; a stream can only follow a landing folder")
+    # The file source takes a folder or a pattern, so a single file is given as a pattern that matches it.
+    path = folder.child(f"{{{landing}}}" if folder.is_file(landing) else landing)
+    options = READ_OPTIONS[file_format] | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
+    # By default Spark ignores a file that is a week older than the newest, as a backfill may well be.
+    return spark.readStream.load(path, file_format, DECLARED[name], maxFileAge="36500d", **options)
 
 
 def start(
@@ -41,21 +40,16 @@ def start(
 
     Progress is kept under ``name`` beside the tables, so starting again with the same output resumes.
     """
-
-    def apply_to_current_tables(batch: DataFrame, _batch_id: int) -> None:
-        output.reload()
-        apply_batch(batch)
-
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", output.folder.child(f"_streams/{name}"))
         .trigger(**trigger)
-        .foreachBatch(apply_to_current_tables)
+        .foreachBatch(lambda batch, _: apply_batch(batch))
         .start()
     )
 
 
 def keep_published(summary: DataFrame, output: Warehouse, name: str, every: str | None = None) -> StreamingQuery:
     """Keep a small streaming aggregate written whole as the table ``name``."""
-    return start(summary, output, name, lambda rows: output.commit({name: rows}), "complete", every)
+    return start(summary, output, name, lambda rows: output.replace({name: rows}), "complete", every)

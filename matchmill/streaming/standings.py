@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchmill.facts import sightings
+from matchmill.operators.ranking import last_per_key
+from matchmill.sources.scratch import checkpointed
 from matchmill.sources.warehouse import Warehouse, open_output
-from matchmill.streaming.change_log import ChangeLog
+from matchmill.streaming.parts import PartedTable
 from matchmill.streaming.runner import read_stream, start
 
 _KEYS = ("region", "queue", "puuid")
+_COLUMNS = """region string, queue string, puuid string,
+    league_points long, last_seen_at timestamp, peak_points long, sightings long"""
 
 
 def ladder_standings(ladders: DataFrame) -> DataFrame:
@@ -27,14 +31,22 @@ def ladder_standings(ladders: DataFrame) -> DataFrame:
     )
 
 
-def standings_table(output: Warehouse) -> ChangeLog:
-    """The written standings; read them with ``current()``."""
-    return ChangeLog(output, "ladder_standings_log", _KEYS)
+def standings_table(output: Warehouse) -> PartedTable:
+    """The written standings. Those of one ladder lie together."""
+    return PartedTable(output, "ladder_standings", _COLUMNS, "region", "queue")
 
 
 def keep_standings(ladders: DataFrame, output: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Upsert the standings of just the players that each batch of snapshots lists."""
-    return start(ladder_standings(ladders), output, "ladder_standings", standings_table(output).apply, "update", every)
+    """Upsert the standings of the players that each batch of snapshots lists. Other ladders are not touched."""
+    table = standings_table(output)
+    table.create_if_absent()
+
+    def upsert(changed: DataFrame) -> None:
+        changed = checkpointed(changed)
+        parts = table.parts_of(changed)
+        table.rewrite(last_per_key(table.read(parts).unionByName(changed), _KEYS, ["sightings"]), parts)
+
+    return start(ladder_standings(ladders), output, "ladder_standings", upsert, "update", every)
 
 
 def run_stream_ladder_standings(
@@ -47,4 +59,4 @@ def run_stream_ladder_standings(
     """Keep each ranked player's current and peak league points while ladder snapshots land."""
     output = open_output(spark, out_dir)
     keep_standings(read_stream(spark, data_dir, "ladders", files_per_batch), output, every).awaitTermination()
-    return standings_table(output).current()
+    return standings_table(output).read()

@@ -12,6 +12,7 @@ from matchmill.functions.regions import region_of
 from matchmill.functions.times import utc_hour
 from matchmill.reports.matches import game_date
 from matchmill.sources.schemas import STATUS_OK
+from matchmill.sources.tables import no_rows
 from matchmill.sources.warehouse import open_output
 from matchmill.streaming.runner import keep_published, read_stream
 
@@ -55,6 +56,8 @@ def fetch_health(match_documents: DataFrame) -> DataFrame:
 def _published(summary: DataFrame, name: str, out_dir: str | None, every: str | None) -> DataFrame:
     output = open_output(summary.sparkSession, out_dir)
     keep_published(summary, output, name, every).awaitTermination()
+    if not output.has(name):
+        output.replace({name: no_rows(output.spark, summary.schema)})
     return output.read(name)
 
 

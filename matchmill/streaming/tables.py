@@ -1,80 +1,25 @@
 """Streams that add rows to the stored tables without ever repeating one.
 
 A copy of a row may land months after the first, so the table itself is the memory of what was seen. A batch writes
-only its new rows, and only those stored rows that share a key with it are shuffled.
+only its new rows, and reads only those row groups of the table that hold its ranges of match ids.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from matchmill.ingest.documents import extract_tables, parse_documents
-from matchmill.ingest.rejects import QUARANTINE_TABLE, document_rejects
-from matchmill.operators.joins import near_keys, unseen_rows
-from matchmill.operators.unions import aligned
-from matchmill.plans.corrections import with_matches_replaced
-from matchmill.plans.merge import merge_into
-from matchmill.sources.layout import clustered
+from matchmill.functions.json_values import allow_repeated_keys
+from matchmill.plans.extract import extend_extract
+from matchmill.plans.merge import is_merged, merge_into
 from matchmill.sources.scratch import cached
-from matchmill.sources.tables import spread
+from matchmill.sources.tables import no_rows
 from matchmill.sources.warehouse import Warehouse, open_output, working_copy
 from matchmill.streaming.runner import read_stream, start
 
-log = logging.getLogger(__name__)
-
-HEADER_SOURCES_TABLE = "match_header_sources"
-
-
-def _unseen_keys(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    known = near_keys(stored, arrivals, key).select(key).distinct().toDF("_known")
-    return arrivals.join(known, arrivals[key].eqNullSafe(known["_known"]), "left_anti")
-
-
-# For each table: what makes a row new, and the key by which stored rows are looked up.
-_NOVELTY = {
-    "players": (_unseen_keys, "puuid"),
-    "match_headers": (_unseen_keys, "match_id"),
-    "participants": (unseen_rows, "match_id"),
-    QUARANTINE_TABLE: (unseen_rows, "source_id"),
-}
-
-
-def ingest_batch(match_documents: DataFrame, output: Warehouse) -> None:
-    """Add what is new in some documents to the three tables and the quarantine, in one commit.
-
-    The tables end up as the batch extraction would write them. Fetch ids rise in landing order, so the headers
-    normally only grow; they are rewritten just when an earlier copy of a match turns up after a later one.
-    """
-    with cached(parse_documents(spread(match_documents))) as parsed:
-        # Counting fills the cache before several writes race to do so.
-        log.info("Ingesting %d documents", parsed.count())
-        arrivals = {**extract_tables(parsed), QUARANTINE_TABLE: document_rejects(parsed)}
-        sources = parsed.where("usable").groupBy("match_id").agg(F.min("fetch_id").alias("fetch_id"))
-        replace, append = {}, {**arrivals, HEADER_SOURCES_TABLE: sources}
-        for name, (unseen, key) in _NOVELTY.items():
-            if output.has(name):
-                stored = output.read(name)
-                append[name] = unseen(aligned(arrivals[name], stored), stored, key)
-        if output.has(HEADER_SOURCES_TABLE):
-            earlier = _overtaken(sources, output.read(HEADER_SOURCES_TABLE))
-            if not earlier.isEmpty():
-                corrected = arrivals["match_headers"].join(earlier, "match_id", "left_semi")
-                headers = with_matches_replaced(output.read("match_headers"), corrected)
-                replace["match_headers"] = headers.unionByName(append.pop("match_headers"))
-        output.commit(replace, append=clustered(append))
-
-
-def _overtaken(sources: DataFrame, known: DataFrame) -> DataFrame:
-    """The matches for which a batch brings a lower fetch id than any seen before."""
-    lowest = near_keys(known, sources, "match_id").groupBy("match_id").agg(F.min("fetch_id").alias("lowest_known"))
-    return sources.join(lowest, "match_id").where(F.col("fetch_id") < F.col("lowest_known"))
-
 
 def ingest_documents(match_documents: DataFrame, output: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Run `ingest_batch` over a stream of documents."""
-    return start(match_documents, output, "ingest_documents", lambda batch: ingest_batch(batch, output), every=every)
+    """Run `extend_extract` over a stream of documents."""
+    allow_repeated_keys(output.spark)
+    return start(match_documents, output, "ingest_documents", lambda batch: extend_extract(batch, output), every=every)
 
 
 def merge_extract(extract: DataFrame, target: Warehouse, table: str, every: str | None = None) -> StreamingQuery:
@@ -95,8 +40,10 @@ def run_stream_ingest_documents(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the three tables current while match documents land. Returns the participants once caught up."""
-    output = open_output(spark, out_dir)
-    ingest_documents(read_stream(spark, data_dir, "match_documents", files_per_batch), output, every).awaitTermination()
+    documents, output = read_stream(spark, data_dir, "match_documents", files_per_batch), open_output(spark, out_dir)
+    ingest_documents(documents, output, every).awaitTermination()
+    if not output.has("participants"):
+        extend_extract(no_rows(spark, documents.schema), output)
     return output.read("participants")
 
 
@@ -111,4 +58,6 @@ def run_stream_merge_extract(
     extract = read_stream(spark, data_dir, "match_headers_extract", files_per_batch)
     target = working_copy(Warehouse(spark, data_dir), out_dir, ["match_headers"])
     merge_extract(extract, target, "match_headers", every).awaitTermination()
+    if not is_merged(target, "match_headers"):
+        merge_into(target, {"match_headers": no_rows(spark, extract.schema)})
     return target.read("match_headers")

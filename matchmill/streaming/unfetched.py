@@ -13,10 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from matchmill.arguments import require_counts
 from matchmill.functions.columns import first_elements
 from matchmill.operators.joins import near_keys, skew_join
+from matchmill.sources.layout import clustered, id_range
 from matchmill.sources.schemas import STATUS_OK
 from matchmill.sources.scratch import cached
 from matchmill.sources.warehouse import Warehouse, open_output
-from matchmill.streaming.change_log import ChangeLog
+from matchmill.streaming.parts import PartedTable
 from matchmill.streaming.runner import read_stream, start
 
 ALLOWED_DELAY = timedelta(hours=1)
@@ -34,31 +35,29 @@ def crawl_events(histories: DataFrame, match_documents: DataFrame, depth: int =
     return listings.unionByName(served.select("match_id", F.col("fetched_at").alias("served_at")), True)
 
 
-def unfetched_table(output: Warehouse) -> ChangeLog:
-    """The written flags; read them with ``current()``."""
-    return ChangeLog(output, "unfetched_matches_log", ["history_id", "match_id"])
+def unfetched_table(output: Warehouse) -> PartedTable:
+    """The written flags. Those of one range of match ids lie together."""
+    columns = "history_id long, match_id string, puuid string, listed_at timestamp"
+    return PartedTable(output, "unfetched_matches", columns, id_range())
 
 
 def flag_batch(events: DataFrame, output: Warehouse) -> None:
     """Flag the unmet listings among some `crawl_events`, and clear the earlier flags that their fetches meet."""
     flags = unfetched_table(output)
     with cached(events):
-        new_listings = events.where(F.isnotnull("listed_at")).drop("served_at")
-        new_fetches = events.where(F.isnotnull("served_at")).select("match_id", "served_at")
-        listings, fetches = new_listings.withColumn("flagged", F.lit(False)), new_fetches
-        if flags.exists():
-            flagged = flags.current(lambda log: near_keys(log, new_fetches, "match_id"))
-            listings = listings.unionByName(flagged.withColumn("flagged", F.lit(True)))
-            fetches = fetches.unionByName(near_keys(output.read(SERVED_TABLE), new_listings, "match_id"))
-        first_served = fetches.groupBy("match_id").agg(F.min("served_at").alias("served_at"))
+        parts = flags.parts_of(events)
+        fetches = events.where(F.isnotnull("served_at")).select("match_id", "served_at")
+        output.append(clustered({SERVED_TABLE: fetches}))
+        served = near_keys(output.read(SERVED_TABLE), events, "match_id")
+        first_served = served.groupBy("match_id").agg(F.min("served_at").alias("served_at"))
+        listings = flags.read(parts).unionByName(events.where(F.isnotnull("listed_at")).drop("served_at")).distinct()
         met = (F.col("served_at") <= F.col("listed_at") + ALLOWED_DELAY).eqNullSafe(True)
-        judged = skew_join(listings, first_served, "match_id", "left").withColumn("met", met)
-        changes = judged.where(F.col("met") == F.col("flagged")).select(*new_listings.columns, "met")
-        flags.apply(changes, deleted="met", also_append={SERVED_TABLE: new_fetches})
+        flags.rewrite(skew_join(listings, first_served, "match_id", "left").where(~met).drop("served_at"), parts)
 
 
 def flag_unfetched(events: DataFrame, output: Warehouse, every: str | None = None) -> StreamingQuery:
     """Run `flag_batch` over a stream of `crawl_events`."""
+    unfetched_table(output).create_if_absent()
     return start(events, output, "unfetched_matches", lambda batch: flag_batch(batch, output), every=every)
 
 
@@ -74,4 +73,4 @@ def run_stream_unfetched_matches(
     documents = read_stream(spark, data_dir, "match_documents", files_per_batch)
     output = open_output(spark, out_dir)
     flag_unfetched(crawl_events(histories, documents), output, every).awaitTermination()
-    return unfetched_table(output).current()
+    return unfetched_table(output).read()

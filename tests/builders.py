@@ -55,6 +55,11 @@ def at(**offset):
     return MONDAY + timedelta(**offset)
 
 
+def naive(**offset):
+    """The same moment as results give it."""
+    return at(**offset).replace(tzinfo=None)
+
+
 def header(match_id, **offset):
     return (match_id, "CLASSIC", "31.1", 1800, int(at(**offset).timestamp() * 1000))
 

@@ -5,6 +5,7 @@ import importlib.util
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -73,6 +74,20 @@ def like_a_cluster(spark):
     )
 
 
+@contextmanager
+def work_done(spark):
+    """Count the Spark ``jobs`` that run meanwhile, and the ``rows_read`` from files by their stages."""
+    context, work = spark.sparkContext._jsc.sc(), SimpleNamespace()
+    first = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().numTotalJobs())
+    stages = {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}
+    work.jobs = len(jobs)
+    on_record = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    work.rows_read = sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in on_record)
+
+
 def _plain(table):
     table = table if isinstance(table, pa.Table) else table.toArrow()
     fields = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]

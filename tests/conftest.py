@@ -5,6 +5,7 @@ import pytest
 
 from matchmill.session import build_session
 from tests.builders import SCHEMAS, land, write_tables
+from tests.compare import JOBS
 from tests.hostile import hostile_tables
 
 
@@ -29,7 +30,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
-    """The folder that holds the sample data at its three scales."""
+    """The folder that holds the sample data at its three scales. Without it, the tests that need it are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -55,3 +58,13 @@ def hostile_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+
+
+@pytest.fixture(scope="session")
+def run(spark, tmp_path_factory):
+    """Run a job by name on the tables given as keyword arguments."""
+
+    def run_job(name, options=None, **tables):
+        return JOBS[name](spark, write_tables(tmp_path_factory.mktemp("tables"), **tables), **(options or {}))
+
+    return run_job

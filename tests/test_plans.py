@@ -1,20 +1,21 @@
 """What the writing jobs promise beyond their result: reruns, failures, resuming and what lands on disk."""
 
 import csv
-from pathlib import Path
 
 import pytest
 
 from matchmill.ingest.rejects import QUARANTINE_TABLE
+from matchmill.plans import extract as extraction
 from matchmill.plans import load, refresh
 from matchmill.plans.corrections import UNKEYED_TABLE
 from matchmill.plans.export import PARTITIONED_TABLE
 from matchmill.plans.load import trial_database
 from matchmill.plans.merge import merge_into
+from matchmill.sources.arrivals import Arrivals
 from matchmill.sources.schemas import STORED_TABLES
 from matchmill.sources.warehouse import MissingTablesError, Warehouse
-from tests.builders import body, entry, fetch, header, land, seat, write_tables
-from tests.compare import JOBS, SQL, answer, assert_rows, assert_same
+from tests.builders import at, body, entry, fetch, header, ladder, land, seat, write_tables
+from tests.compare import JOBS, SQL, answer, assert_rows, assert_same, like_a_cluster, work_done
 
 STORED = {"players": [("a",)], "match_headers": [header("EUW1_1")], "participants": [seat("EUW1_1", "a")] * 2}
 
@@ -23,10 +24,6 @@ def stop(*_, **__):
     raise InterruptedError
 
 
-def local(location):
-    return Path(location.removeprefix("file:"))
-
-
 @pytest.mark.parametrize(
     "name", ["merge_schema_drift", "replace_reloaded_matches", "incremental_champion_totals", "csv_export"]
 )
@@ -36,8 +33,9 @@ def test_a_second_run_changes_nothing(spark, hostile_dir, tmp_path, name):
 
 
 def test_a_second_upsert_changes_no_value(spark, hostile_dir, tmp_path):
-    first, second = (JOBS["upsert_match_headers"](spark, hostile_dir, str(tmp_path)) for _ in range(2))
-    assert_same(second, first.replace("inserted", "updated", "action"))
+    first = JOBS["upsert_match_headers"](spark, hostile_dir, str(tmp_path))
+    expected = first.replace("inserted", "updated", "action").toArrow()
+    assert_same(JOBS["upsert_match_headers"](spark, hostile_dir, str(tmp_path)), expected)
 
 
 def test_an_extracted_folder_can_be_merged_in_place_and_reported_on(spark, tmp_path):
@@ -56,16 +54,16 @@ def test_an_extracted_folder_can_be_merged_in_place_and_reported_on(spark, tmp_p
 def test_later_merges_only_add_rows_unless_the_columns_change(spark, tmp_path):
     target = Warehouse(spark, write_tables(tmp_path, players=[("a",), ("a",)]))
 
-    def folders_after(extract):
+    def files_after(extract):
         merge_into(target, {"players": spark.sql(extract)})
-        return target.locations("players")
+        return set(target.read("players").inputFiles())
 
-    first = folders_after("SELECT 'b' AS puuid")
-    assert folders_after("VALUES ('b'), ('c'), ('c') AS t(puuid)")[:-1] == first
+    first = files_after("SELECT 'b' AS puuid")
+    assert files_after("VALUES ('b'), ('c'), ('c') AS t(puuid)") > first
     assert_rows(target.read("players"), [("a",), ("b",), ("c",)])
-    assert len(folders_after("SELECT 'c' AS puuid, 'Cy' AS name")) == 1
-    target.commit(append={"players": target.read("players")})
-    folders_after("SELECT 'a' AS puuid")
+    assert files_after("SELECT 'c' AS puuid, 'Cy' AS name").isdisjoint(first)
+    target.append({"players": target.read("players")})
+    files_after("SELECT 'a' AS puuid")
     assert_rows(target.read("players"), [("a", None), ("b", None), ("c", None), ("c", "Cy")])
 
 
@@ -95,6 +93,34 @@ def test_totals_count_overlapping_extracts_once(spark, tmp_path):
     assert_rows(totals, [("Ana", 3, 2, 0, 0, 0, 2)])
 
 
+def test_totals_equal_a_fresh_run_whatever_lands_changes_or_stops(spark, tmp_path, monkeypatch):
+    def totals():
+        return JOBS["incremental_champion_totals"](spark, str(tmp_path), str(tmp_path / "out"))
+
+    def after_landing(stored, extracted):
+        land(tmp_path, "participants", [seat("M1", puuid) for puuid in stored])
+        land(tmp_path, "participants_extract", [seat("M1", puuid) for puuid in extracted])
+        return totals().select("games", "added_games")
+
+    assert_rows(after_landing("a", "b"), [(2, 1)])
+    assert_rows(after_landing("c", "c"), [(3, 1)])
+    assert_rows(after_landing("abd", "ef"), [(6, 2)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Arrivals, "record", stop)
+        after_landing("g", "")
+    assert_rows(after_landing("", ""), [(7, 2)])
+    store = Warehouse(spark, tmp_path)
+    store.replace({"participants": store.read("participants").where("puuid != 'a'")})
+    assert_same(totals(), answer(tmp_path, SQL["incremental_champion_totals"]))
+
+
+def test_a_named_table_follows_new_and_lost_columns(spark, tmp_path):
+    store, database = Warehouse(spark, tmp_path), trial_database()
+    for columns in ["'a' AS puuid", "'b' AS puuid, 1 AS level", "2 AS level"]:
+        load.load_tables({"players": spark.sql(f"SELECT {columns}")}, store, database)
+        assert_same(spark.table(f"{database}.players"), spark.sql(f"SELECT {columns}"))
+
+
 def test_rebuild_replaces_tables_but_only_when_all_inputs_exist(spark, tmp_path):
     options = {"out_dir": str(tmp_path / "store"), "database": trial_database()}
     JOBS["rebuild_tables"](spark, write_tables(tmp_path / "first", **STORED), **options)
@@ -134,10 +160,11 @@ def test_csv_keeps_awkward_text_and_other_readers_agree(spark, tmp_path):
     texts = [" a ", "null", '"', '""', 'a,"b"', "\\", '\\"']
     texts += ["a\nb", "a\r\nb", "a\rb", "\r", "\n", "#x", "\t", "é😀", "\0"]
     data_dir = write_tables(tmp_path, participants=[seat(text, text, text) for text in [*texts, ""]], match_headers=[])
-    read_back = JOBS["csv_export"](spark, data_dir, data_dir)
+    for _ in range(2):
+        read_back = JOBS["csv_export"](spark, data_dir, data_dir)
     assert_rows(read_back.select("match_id", "champion"), [(text, text) for text in [*texts, None]])
-    (location,) = Warehouse(spark, data_dir).locations("participants_csv")
-    with next(local(location).glob("*.csv")).open(newline="", encoding="utf-8") as file:
+    (written,) = tmp_path.glob("participants.csv/**/*.csv")
+    with written.open(newline="", encoding="utf-8") as file:
         assert [row["champion"] for row in csv.DictReader(file)] == [*texts, ""]
 
 
@@ -146,7 +173,7 @@ def test_one_region_and_day_can_be_read_alone(spark, tmp_path):
     data_dir = write_tables(tmp_path, participants=seats, match_headers=[header("EUW1_1"), header("NA1_2", hours=47)])
     for _ in range(2):
         JOBS["partitioned_export"](spark, data_dir, data_dir)
-    (location,) = Warehouse(spark, data_dir).locations(PARTITIONED_TABLE)
+    location = f"{data_dir}/{PARTITIONED_TABLE}.parquet"
     assert spark.read.parquet(location).count() == 3
     assert_rows(spark.read.parquet(f"{location}/region=North America/game_date=2025-03-04").select("puuid"), [("b",)])
 
@@ -158,13 +185,20 @@ def test_dashboard_publishes_each_report_under_its_name(spark, small_dir, tmp_pa
         assert_same(Warehouse(spark, tmp_path).read(name), answer(small_dir, SQL[name]))
 
 
+def test_dashboard_scans_the_participants_at_most_five_times(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **STORED | {"participants": STORED["participants"] * 5_000})
+    with like_a_cluster(spark), work_done(spark) as work:
+        JOBS["dashboard_refresh"](spark, data_dir)
+    assert 0 < work.rows_read // 10_000 <= 5
+
+
 @pytest.mark.parametrize("step", ["merge_into", "register_tables"])
 def test_refresh_resumes_after_a_stop_without_extracting_again(spark, hostile_dir, tmp_path, monkeypatch, step):
     job, database = JOBS["end_to_end_refresh"], trial_database()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(refresh, step, stop)
         job(spark, hostile_dir, str(tmp_path), database)
-    monkeypatch.setattr(refresh, "parse_documents", stop)
+    monkeypatch.setattr(extraction, "parse_documents", stop)
     assert_same(job(spark, hostile_dir, str(tmp_path), database), answer(hostile_dir, SQL["end_to_end_refresh"]))
     assert all(spark.catalog.tableExists(f"{database}.{name}") for name in STORED_TABLES)
     assert not Warehouse(spark, tmp_path).read(QUARANTINE_TABLE).isEmpty()
@@ -176,3 +210,30 @@ def test_refresh_picks_up_documents_that_landed_since(spark, tmp_path):
         land(data_dir, "match_documents", [fetch(number, "JP1_9", body("JP1_9", [entry(f"new{number}")]))])
         JOBS["end_to_end_refresh"](spark, data_dir, data_dir, database)
     assert_rows(spark.table(f"{database}.players"), [("a",), ("new1",), ("new2",)])
+
+
+def test_a_second_refresh_parses_only_the_new_file_and_rewrites_none(spark, tmp_path, monkeypatch):
+    data_dir, parsed, parse = write_tables(tmp_path, **STORED), [], extraction.parse_documents
+    monkeypatch.setattr(extraction, "parse_documents", lambda rows: parsed.append(rows.count()) or parse(rows))
+
+    def files_after(*numbers):
+        land(data_dir, "match_documents", [fetch(n, f"JP1_{n}", body(f"JP1_{n}", [entry(f"p{n}")])) for n in numbers])
+        JOBS["end_to_end_refresh"](spark, data_dir, data_dir)
+        return {file for name in STORED_TABLES for file in tmp_path.glob(f"{name}.parquet/*.parquet")}
+
+    assert files_after(1, 2, 3) < files_after(4)
+    assert parsed == [3, 1]
+    assert spark.read.parquet(f"{data_dir}/participants.parquet").count() == 5
+
+
+def test_a_crawl_parses_only_the_matches_that_it_lists(spark, tmp_path, monkeypatch):
+    parsed, parse = [], extraction.parse_documents
+    monkeypatch.setattr(extraction, "parse_documents", lambda rows: parsed.append(rows.count()) or parse(rows))
+    data_dir = write_tables(
+        tmp_path,
+        ladders=[ladder(1, [("a", 9)])],
+        histories=[(1, "a", at(), ["M2", None])],
+        match_documents=[fetch(n, f"M{n}", body(f"M{n}", [entry("a")])) for n in range(9)],
+    )
+    assert_rows(JOBS["crawl_extract"](spark, data_dir).select("match_id"), [("M2",)])
+    assert parsed == [1]

@@ -4,14 +4,15 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from matchmill.ingest.rejects import QUARANTINE_TABLE
 from matchmill.sources.warehouse import Warehouse
-from matchmill.streaming import change_log
+from matchmill.streaming.parts import PartedTable
 from matchmill.streaming.runner import read_stream
 from matchmill.streaming.tables import ingest_documents
-from tests.builders import at, body, entry, fetch, land, write_tables
-from tests.compare import JOBS, SQL, answer, assert_rows, assert_same, settings
+from tests.builders import at, body, entry, fetch, header, land, write_tables
+from tests.compare import JOBS, SQL, answer, assert_rows, assert_same, settings, work_done
 from tests.hostile import hostile_tables
 
 INPUTS = {
@@ -43,13 +44,16 @@ def test_shuffled_files_and_a_crash_between_sink_and_checkpoint(spark, tmp_path,
             land(data_dir, table, rows[third::3])
         return JOBS[name](spark, data_dir, out_dir, files_per_batch=1)
 
-    def commit_then_crash(*args, commit=Warehouse.commit, **options):
-        commit(*args, **options)
-        raise OSError("lost the cluster")
+    def crash_after_sink(writer, sink, attach=DataStreamWriter.foreachBatch):
+        def apply_then_crash(*batch):
+            sink(*batch)
+            raise OSError("lost the cluster")
+
+        return attach(writer, apply_then_crash)
 
     land_and_run(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the cluster"):
-        patch.setattr(Warehouse, "commit", commit_then_crash)
+        patch.setattr(DataStreamWriter, "foreachBatch", crash_after_sink)
         land_and_run(1)
     assert_same(land_and_run(2), answer(data_dir, SQL[name]))
 
@@ -87,19 +91,44 @@ def test_a_running_stream_carries_on_after_its_tables_were_compacted(spark, tmp_
     assert_rows(Warehouse(spark, out_dir).read("match_headers").select("game_mode"), [("first",)])
 
 
-def test_a_stream_does_not_follow_files_that_a_commit_has_superseded(spark, tmp_path):
+def test_a_stream_does_not_follow_a_table_that_jobs_replace(spark, tmp_path):
     warehouse = Warehouse(spark, write_tables(tmp_path, participants=[]))
-    warehouse.commit(warehouse.read_all(["participants"]))
+    warehouse.replace(warehouse.read_all(["participants"]))
     with pytest.raises(ValueError, match="landing folder"):
         JOBS["stream_champion_stats"](spark, str(tmp_path))
 
 
-def test_change_log_folds_without_changing_the_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(change_log, "FOLD_AFTER_BATCHES", 2)
-    warehouse, expected = Warehouse(spark, tmp_path), {}
-    table = change_log.ChangeLog(warehouse, "log", ["key"])
+def test_parts_are_rewritten_alone_and_may_become_empty(spark, tmp_path):
+    table, expected = PartedTable(Warehouse(spark, tmp_path), "steps", "key int, step int", "key"), {}
+    table.create_if_absent()
     for step, (key, gone) in enumerate([(1, False), (2, False), (1, True), (2, False), (1, False), (2, True)]):
-        table.apply(spark.sql(f"SELECT {key} AS key, {step} AS step, {gone} AS gone"), deleted="gone")
+        row = spark.sql(f"SELECT {key} AS key, {step} AS step")
+        table.rewrite(row.where(f"NOT {gone}"), table.parts_of(row))
         expected[key] = None if gone else step
-        assert_rows(table.current(), [row for row in expected.items() if row[1] is not None])
-        assert len(warehouse.locations("log")) <= 2
+        assert_rows(table.read(), [row for row in expected.items() if row[1] is not None])
+    assert len(list(tmp_path.glob("**/part=*"))) == 1
+
+
+@pytest.mark.parametrize("name", INPUTS)
+def test_an_empty_landing_folder_gives_the_table_of_no_arrivals(spark, tmp_path, name):
+    stored = {"match_headers": [header("M")] * 2} if name == "stream_merge_extract" else {}
+    for table in INPUTS[name]:
+        (tmp_path / "in" / f"{table}.parquet").mkdir(parents=True)
+    expected = answer(write_tables(tmp_path / "no rows", **stored, **dict.fromkeys(INPUTS[name], [])), SQL[name])
+    assert_same(JOBS[name](spark, write_tables(tmp_path / "in", **stored)), expected)
+
+
+def test_the_twentieth_batch_reads_only_its_own_ranges_of_ids(spark, tmp_path):
+    data_dir, out_dir = write_tables(tmp_path / "in", match_headers=[]), tmp_path / "out"
+
+    def land_and_run(*batches):
+        for batch in batches:
+            land(data_dir, "match_headers_extract", [header(f"JP1_{batch + 10}{n:05d}") for n in range(100)])
+        return JOBS["stream_merge_extract"](spark, data_dir, str(out_dir), files_per_batch=1)
+
+    land_and_run(*range(19))
+    with work_done(spark) as work:
+        merged = land_and_run(7)
+    assert 200 <= work.rows_read < 400
+    assert merged.count() == 1900
+    assert not [path for path in out_dir.glob("*/*") if path.is_dir() and path.parent.name != "_streams"]

@@ -1,11 +1,14 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from matchmill.session import FOR_SCALE
+from matchmill.sources.folders import Folder
 from matchmill.sources.scratch import scratch_root
-from matchmill.sources.warehouse import ConcurrentChangeError, Warehouse, working_copy
-from tests.builders import write_tables
+from matchmill.sources.warehouse import ConcurrentChangeError, Warehouse, open_output, working_copy
+from tests.builders import land, write_tables
 from tests.compare import assert_rows
 
 
@@ -18,58 +21,83 @@ def reopened(warehouse):
     return Warehouse(warehouse.spark, warehouse.folder.location)
 
 
-def test_a_table_can_be_replaced_by_a_query_over_itself(warehouse):
-    before = warehouse.read("players")
-    warehouse.commit({"players": before.distinct()})
-    assert_rows(reopened(warehouse).read("players"), [("a",)])
-    assert before.count() == 2
+def plainly(folder):
+    return sorted(pq.read_table(folder / "players.parquet")["puuid"].to_pylist())
 
 
-def test_a_failed_write_changes_none_of_its_tables(spark, warehouse):
+def test_a_table_is_replaced_at_its_path_by_a_query_over_itself(warehouse, tmp_path):
+    warehouse.replace({"players": warehouse.read("players").distinct()})
+    assert plainly(tmp_path / "data") == ["a"]
+    land(tmp_path / "data", "players", [("late",)])
+    assert_rows(reopened(warehouse).read("players"), [("a",), ("late",)])
+
+
+def test_a_failed_write_changes_none_of_its_tables(spark, warehouse, tmp_path):
     failing = spark.range(9).select(F.when(F.col("id") == 5, F.raise_error("disk full")).otherwise(1).alias("x"))
     with pytest.raises(Exception, match="disk full"):
-        warehouse.commit({"players": warehouse.read("players").limit(0), "other": failing}, notes={"step": "done"})
-    after = reopened(warehouse)
-    assert after.read("players").count() == 2
-    assert not after.has("other")
-    assert after.note("step") is None
-
-
-def test_superseded_folders_are_listed_but_kept(spark, warehouse):
-    warehouse.commit({"numbers": spark.range(1)})
-    first = warehouse.locations("numbers")
-    warehouse.commit({"numbers": spark.range(2)})
-    warehouse.commit(append={"numbers": spark.range(3)})
-    reopened(warehouse).commit(append={"numbers": spark.range(4)})
-    assert warehouse.superseded("numbers") == first
-    assert spark.read.parquet(*first).count() == 1
-
-
-def test_appending_keeps_earlier_rows_and_checks_columns(spark, warehouse):
-    warehouse.commit(append={"players": spark.sql("SELECT 'b' AS puuid")})
-    assert_rows(reopened(warehouse).read("players"), [("a",), ("a",), ("b",)])
-    with pytest.raises(ValueError, match="columns"):
-        warehouse.commit(append={"players": spark.range(1)})
+        warehouse.replace({"players": warehouse.read("players").limit(0), "other": failing})
+    assert plainly(tmp_path / "data") == ["a", "a"]
+    assert not reopened(warehouse).has("other")
+
 
+def test_a_stop_between_the_two_renames_loses_nothing(spark, warehouse, tmp_path, monkeypatch):
+    def move_then_stop(*args, move=Folder.move):
+        move(*args)
+        raise InterruptedError
 
-def test_compaction_keeps_rows_and_label(spark, warehouse):
-    warehouse.commit(append={"players": spark.sql("SELECT 'b' AS puuid")}, label="checked")
-    warehouse.compact("players")
-    assert (len(warehouse.locations("players")), warehouse.label("players")) == (1, "checked")
-    assert_rows(warehouse.read("players"), [("a",), ("a",), ("b",)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", move_then_stop)
+        warehouse.replace({"players": warehouse.read("players").distinct()})
+    assert reopened(warehouse).read("players").count() == 2
+    open_output(spark, warehouse.folder.location)
+    assert plainly(tmp_path / "data") == ["a", "a"]
 
 
-def test_a_job_cannot_overwrite_a_change_it_has_not_seen(spark, warehouse):
-    reopened(warehouse).commit({"players": spark.sql("SELECT 'rival' AS puuid")})
-    warehouse.commit({"unrelated": spark.range(1)})
+def test_whatever_the_job_did_not_write_itself_is_kept_when_replaced(spark, warehouse, tmp_path):
+    for puuid in "bcd":
+        warehouse.replace({"players": spark.sql(f"SELECT '{puuid}' AS puuid")})
+    land(tmp_path / "data", "players", [("foreign",)])
+    warehouse.replace({"players": spark.sql("SELECT 'e' AS puuid")})
+    reopened(warehouse).replace({"players": spark.sql("SELECT 'f' AS puuid")})
+    assert list(map(plainly, sorted(tmp_path.glob("data/_replaced/*")))) == [["a", "a"], ["d", "foreign"], ["e"]]
+
+
+def test_appending_keeps_earlier_rows_and_checks_columns(spark, warehouse, tmp_path):
+    for puuid in "bc":
+        warehouse.append({"players": spark.sql(f"SELECT '{puuid}' AS puuid")})
+    assert plainly(tmp_path / "data") == ["a", "a", "b", "c"]
+    with pytest.raises(ValueError, match="columns"):
+        warehouse.append({"players": spark.range(1)})
+
+
+def test_a_file_that_lands_during_a_job_stops_it_and_voids_marks(warehouse, tmp_path):
+    warehouse.replace(warehouse.read_all(["players"]))
+    warehouse.mark("players", "checked")
+    assert reopened(warehouse).is_marked("players", "checked")
+    distinct = warehouse.read("players").distinct()
+    land(tmp_path / "data", "players", [("late",)])
     with pytest.raises(ConcurrentChangeError, match="players"):
-        warehouse.commit({"players": warehouse.read("players")})
-    assert_rows(reopened(warehouse).read("players"), [("rival",)])
+        warehouse.replace({"players": distinct})
+    assert plainly(tmp_path / "data") == ["a", "a", "late"]
+    assert not warehouse.is_marked("players", "checked")
+
+
+def test_text_tables_are_not_hidden_behind_a_parquet_copy(spark, tmp_path):
+    (tmp_path / "players.csv").write_text("puuid\na\n")
+    with pytest.raises(ValueError, match="in place"):
+        working_copy(Warehouse(spark, tmp_path), str(tmp_path), ["players"])
+
+
+def test_any_session_is_fitted_for_scale_but_keeps_its_own_settings(spark, tmp_path):
+    plain, own = spark.newSession(), {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "7"}
+    plain.conf.set(*next(iter(own.items())))
+    Warehouse(plain, tmp_path)
+    assert {key: plain.conf.get(key) for key in FOR_SCALE} == FOR_SCALE | own
 
 
 def test_a_working_copy_leaves_its_source_alone(warehouse, tmp_path):
     copy = working_copy(warehouse, str(tmp_path / "copy"), ["players"])
-    copy.commit({"players": copy.read("players").distinct()})
+    copy.replace({"players": copy.read("players").distinct()})
     assert working_copy(warehouse, str(tmp_path / "copy"), ["players"]).read("players").count() == 1
     assert [path.name for path in (tmp_path / "data").iterdir()] == ["players.parquet"]
 
