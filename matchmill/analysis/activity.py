@@ -65,5 +65,5 @@ def run_approx_active_players(spark: SparkSession, data_dir: str, out_dir: str |
     """Estimated daily, weekly and overall active players. Writes ``daily_player_sketches`` for other periods."""
     sketches = daily_player_sketches(*read_tables(spark, data_dir, "participants", "match_headers"))
     output = open_output(spark, out_dir)
-    output.commit({SKETCH_TABLE: sketches})
+    output.replace({SKETCH_TABLE: sketches})
     return active_players(output.read(SKETCH_TABLE))

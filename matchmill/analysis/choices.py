@@ -26,10 +26,11 @@ def champion_ban_rates(match_headers: DataFrame) -> DataFrame:
     return banned.withColumn("ban_rate", percent("banned_in", bans.agg(F.count_distinct("match_id")).scalar()))
 
 
-def item_win_rates(participants: DataFrame, min_games: int = 10) -> DataFrame:
+def item_win_rates(participants: DataFrame, min_games: int = 1) -> DataFrame:
     """In how many games each item was held, by how many champions, and with what success.
 
-    A game is a distinct match, player, champion and outcome. Holding an item twice counts once.
+    A game is a distinct match, player, champion and outcome. Holding an item twice counts once. Every item is
+    listed, unless the caller asks for ``min_games``.
     """
     require_counts(min_games=min_games)
     item = F.explode(_nested(participants, "item_ids", "array<bigint>")).alias("item_id")
@@ -53,7 +54,7 @@ def run_champion_ban_rates(spark: SparkSession, data_dir: str, table: str = "mat
 
 
 def run_item_win_rates(
-    spark: SparkSession, data_dir: str, table: str = "participants_extract", min_games: int = 10
+    spark: SparkSession, data_dir: str, table: str = "participants_extract", min_games: int = 1
 ) -> DataFrame:
     """How often each item is held and wins, in an extract or in the merged participants."""
     return item_win_rates(Warehouse(spark, data_dir).read(table), min_games)

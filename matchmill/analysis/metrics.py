@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
 from matchmill.functions.columns import all_present
+from matchmill.functions.measures import varies
 from matchmill.operators.joins import measured_join
 from matchmill.operators.order_statistics import values_at
 from matchmill.sources.schemas import METRICS
@@ -30,7 +31,7 @@ def metric_win_correlation(participants: DataFrame) -> DataFrame:
             F.count(value).alias("rows_count"),
             F.avg(F.when(won, value)).alias("mean_won"),
             F.avg(F.when(~won, value)).alias("mean_lost"),
-            correlation.alias("correlation"),
+            F.when(varies(value) & varies(outcome), correlation).alias("correlation"),
         )
 
     return participants.distinct().agg(F.array(*map(statistics, METRICS)).alias("metrics")).select(F.inline("metrics"))
@@ -70,15 +71,16 @@ def approx_metric_percentiles(participants: DataFrame, accuracy: int = 2000) ->
 def damage_gold_regression(participants: DataFrame, min_games: int = 10) -> DataFrame:
     """The least-squares line of damage on gold for each champion, over distinct rows. Undefined values are null."""
     require_counts(min_games=min_games)
+    slope = F.when(varies(GOLD), F.when(varies(DAMAGE), F.regr_slope(DAMAGE, GOLD)).otherwise(0.0))
     return (
         participants.where(all_present("champion", GOLD, DAMAGE))
         .distinct()
         .groupBy("champion")
         .agg(
             F.count("*").alias("games"),
-            F.regr_slope(DAMAGE, GOLD).alias("slope"),
-            F.regr_intercept(DAMAGE, GOLD).alias("intercept"),
-            (F.regr_slope(DAMAGE, GOLD) * F.regr_slope(GOLD, DAMAGE)).alias("r_squared"),
+            slope.alias("slope"),
+            (F.avg(DAMAGE) - slope * F.avg(GOLD)).alias("intercept"),
+            F.when(varies(DAMAGE), slope * F.regr_slope(GOLD, DAMAGE)).alias("r_squared"),
         )
         .where(F.col("games") >= min_games)
     )

@@ -193,4 +193,14 @@ FROM bans GROUP BY 1"""
 ITEM_WIN_RATES = f"""
 SELECT item_id, count(*) AS games, count(DISTINCT champion) AS champions_count, {WIN_RATE} AS win_rate
 FROM (SELECT DISTINCT match_id, puuid, champion, win, unnest(item_ids) AS item_id FROM participants_extract)
-WHERE match_id IS NOT NULL AND item_id IS NOT NULL GROUP BY 1 HAVING games >= 10"""
+WHERE match_id IS NOT NULL AND item_id IS NOT NULL GROUP BY 1"""
+
+TEAM_SCOREBOARDS = """
+SELECT *, (gold - sum(gold) OVER (PARTITION BY match_id ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+                                  EXCLUDE CURRENT ROW))::BIGINT AS gold_lead
+FROM (SELECT match_id, team_id, count(*) AS participant_rows,
+             coalesce(string_agg(DISTINCT champion, '|' ORDER BY champion), '') AS lineup, bool_or(win) IS TRUE AS won,
+             coalesce(sum(COLUMNS('^(kills|deaths|assists|gold|damage|vision_score)$')), 0)::BIGINT
+      FROM (SELECT DISTINCT * FROM participants_extract)
+      WHERE match_id IS NOT NULL AND team_id IS NOT NULL GROUP BY 1, 2)
+QUALIFY team_id = 100"""
