@@ -64,7 +64,8 @@ def draft_win_prediction(participants: DataFrame, match_headers: DataFrame) -> D
 
     views = F.array(view("side_a", "side_b", F.col("a_won")), view("side_b", "side_a", ~F.col("a_won")))
     training = earlier.select(F.inline(views))
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features").fit(training)
+    most_tokens = training.select(F.explode("tokens")).distinct().count()
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=most_tokens).fit(training)
     penalty = 4 / (training_matches * PRIOR_SPREAD**2)
     ridge = LinearRegression(regParam=penalty, fitIntercept=False, standardization=False)
     model = ridge.fit(encoder.transform(training))
@@ -96,6 +97,6 @@ def run_draft_win_prediction(spark: SparkSession, data_dir: str, out_dir: str |
     """Predict the latest matches from their champions. Writes the predictions and ``draft_prediction_quality``."""
     predictions = checkpointed(draft_win_prediction(*read_tables(spark, data_dir, "participants", "match_headers")))
     output = open_output(spark, out_dir)
-    output.commit({PREDICTIONS_TABLE: predictions, QUALITY_TABLE: prediction_quality(predictions)})
+    output.replace({PREDICTIONS_TABLE: predictions, QUALITY_TABLE: prediction_quality(predictions)})
     log.info("Draft model on held-out matches: %s", output.read(QUALITY_TABLE).first().asDict())
     return output.read(PREDICTIONS_TABLE)

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmill.functions.measures import varies
+
 
 def standard_scores(rows: DataFrame, columns: Sequence[str]) -> Column:
     """The columns as one array, each centred and divided by its population standard deviation over ``rows``.
 
     A constant column becomes 0. MLlib's own scaler divides by the sample deviation instead.
     """
-    moments = rows.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in columns]).first()
+    moments = rows.agg(*[F.array(F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in columns]).first()
     return F.array(
         *[(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(columns, moments)]
     )

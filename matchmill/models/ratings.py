@@ -1,17 +1,19 @@
 """Elo ratings for team play, updated once a week.
 
-Within a week all matches are judged by the ratings at its beginning, so a week is one join and two aggregations over
-that week's seats. Only the weeks follow one another.
+Within a week all matches are judged by the ratings at its beginning, so only the weeks follow one another. A new rating
+is filed under the week in which its player plays next, so a week reads and writes just those who played in it, and all
+weeks together write no more rows than there are seats.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmill.facts import match_starts
 from matchmill.functions.times import monday_of, utc_day
 from matchmill.operators.joins import salted_join, skew_join
+from matchmill.operators.unions import stacked
 from matchmill.sources.schemas import BOT
-from matchmill.sources.scratch import staged
+from matchmill.sources.scratch import GrowingTable, staged
 from matchmill.sources.tables import read_tables
 
 # The rating that everyone starts with, the most that one match can change it, and the lead that means odds of 10:1.
@@ -34,8 +36,8 @@ def rated_seats(participants: DataFrame, match_headers: DataFrame) -> DataFrame:
     return salted_join(seats, weeks, "match_id").distinct()
 
 
-def after_week(ratings: DataFrame, seats: DataFrame) -> DataFrame:
-    """``puuid, games, rating`` after one more week of seats."""
+def after_week(ratings: DataFrame, seats: DataFrame, calendar: DataFrame) -> DataFrame:
+    """``puuid, games, rating, next_week`` of a week's players, given the ratings of those who have played before."""
     won, rating = F.col("win"), F.coalesce("rating", F.lit(INITIAL_RATING))
     lead = F.avg(F.when(won, rating)) - F.avg(F.when(~won, rating))
     stakes = (
@@ -46,22 +48,25 @@ def after_week(ratings: DataFrame, seats: DataFrame) -> DataFrame:
     changes = skew_join(seats, stakes, "match_id").select(
         "puuid", F.lit(1).alias("games"), F.when(won, F.col("stake")).otherwise(-F.col("stake")).alias("change")
     )
-    new_rating = F.coalesce(F.max("rating"), F.lit(INITIAL_RATING)) + F.coalesce(F.sum("change"), F.lit(0.0))
+    new_rating = F.coalesce(F.max("rating"), F.lit(INITIAL_RATING)) + F.sum("change")
     return (
-        ratings.unionByName(changes, allowMissingColumns=True)
+        stacked([ratings, changes, calendar.select("puuid", "next_week")])
         .groupBy("puuid")
-        .agg(F.sum("games").alias("games"), new_rating.alias("rating"))
+        .agg(F.sum("games").alias("games"), new_rating.alias("rating"), F.max("next_week").alias("next_week"))
     )
 
 
 def weekly_player_ratings(participants: DataFrame, match_headers: DataFrame) -> DataFrame:
     """Each player's number of rated games and their rating after the last week."""
     seats = staged(rated_seats(participants, match_headers).hint("rebalance", "week"), "week")
-    ratings = seats.sparkSession.createDataFrame([], "puuid string, games long, rating double").limit(0)
+    next_week = F.lead("week").over(Window.partitionBy("puuid").orderBy("week"))
+    calendar = staged(seats.select("puuid", "week").distinct().withColumn("next_week", next_week), "week")
+    filed = GrowingTable(seats.sparkSession, "puuid string, games long, rating double, next_week int")
     # Only the week numbers are collected, and the calendar bounds those.
     for (week,) in sorted(seats.select("week").distinct().collect()):
-        ratings = staged(after_week(ratings, seats.where(F.col("week") == week)))
-    return ratings
+        due, in_week = filed.read().where(F.col("next_week") == week).drop("next_week"), F.col("week") == week
+        filed.add(after_week(due, seats.where(in_week), calendar.where(in_week)).sortWithinPartitions("next_week"))
+    return filed.read().where(F.isnull("next_week")).drop("next_week")
 
 
 def run_weekly_player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,21 @@
 """Champions to try next, learned from which champions the same people play.
 
-The model is the closed-form item-to-item regression EASE (Steck 2019). All it needs from the data is one square
-matrix over the champions, which tasks add up from their own players; scoring is again local to each task.
+The model is item-to-item nearest neighbours (Deshpande and Karypis 2004) over sparse counts, as joins and
+aggregations. Every name takes part, however many there are: as evidence, and as a possible suggestion.
 """
 
 import logging
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
 from matchmill.facts import match_starts, with_start_time
-from matchmill.functions.columns import first_elements
 from matchmill.functions.times import SECONDS_PER_DAY
-from matchmill.operators.joins import salted_join, skew_join
-from matchmill.operators.kernels import best_columns, dense_rows, symmetric_inverse
+from matchmill.operators.joins import skew_join
+from matchmill.operators.ranking import top_per_group
 from matchmill.operators.sequences import running_count, with_running
+from matchmill.operators.unions import stacked
 from matchmill.sources.schemas import BOT
 from matchmill.sources.scratch import checkpointed, staged
 from matchmill.sources.tables import read_tables
@@ -26,10 +23,10 @@ from matchmill.sources.warehouse import open_output
 
 log = logging.getLogger(__name__)
 
-# The model covers this many of the most played names, which bounds its broadcast at 8 MB. The game has about 170
-# champions; any rarer spellings beyond the bound are still suggested, after the others and by popularity.
-MODELLED_CHAMPIONS = 1024
-PENALTY_PER_PLAYER = 0.2
+NEIGHBOURS = 32
+# A player's champions, most played first, are related to each other in runs of this many, so that the work grows
+# with the size of a pool and not with its square.
+CHAMPIONS_PER_RUN = 64
 SUGGESTIONS_TABLE = "champion_suggestions"
 QUALITY_TABLE = "champion_suggestion_hits"
 
@@ -53,24 +50,28 @@ def champion_recommendations(history: DataFrame, count: int = 5, min_champions:
     require_counts(count=count, min_champions=min_champions)
     training = history.where(F.col("picks") > 0).select("puuid", "champion", "picks")
     roster = staged(_numbered_by_popularity(training))
-    roster_size = roster.count()
-    width = min(roster_size, MODELLED_CHAMPIONS)
-    entry = F.struct("feature", F.sqrt("picks").alias("weight"))
-    pools = checkpointed(
-        salted_join(training, roster, "champion")
-        .groupBy("puuid")
-        .agg(
-            F.collect_list(F.when(F.col("feature") < width, entry)).alias("profile"),
-            F.collect_list("feature").alias("played"),
+    by_use = Window.partitionBy("puuid").orderBy(F.desc("picks"), "feature")
+    pools = staged(
+        skew_join(training, roster, "champion").select(
+            "puuid", "feature", F.sqrt("picks").alias("weight"), (F.row_number().over(by_use) - 1).alias("place")
         )
     )
-    scored = _best_modelled(pools.where(F.size("played") >= min_champions), _item_weights(pools, width), count)
-    best = F.col("best")
-    if roster_size > width:
-        last_needed = F.least(width + F.size("played") + count, F.lit(roster_size - 1))
-        best = first_elements(F.concat(best, F.array_except(F.sequence(F.lit(width), last_needed), "played")), count)
-    chosen = skew_join(scored.select("puuid", F.posexplode(best).alias("index", "feature")), roster, "feature")
-    return chosen.select("puuid", (F.col("index") + 1).alias("suggestion_rank"), "champion")
+    votes = skew_join(pools, staged(_nearest_champions(pools)), "feature").select(
+        "puuid", F.col("other").alias("feature"), (F.col("weight") * F.col("affinity")).alias("score")
+    )
+    # The most popular champions stand by without a vote, enough of them to fill any list.
+    last_needed = F.least(F.col("pool") + count, F.lit(roster.count())).cast("int") - 1
+    served = pools.groupBy("puuid").agg(F.count("*").alias("pool")).where(F.col("pool") >= min_champions)
+    reserves = served.select("puuid", F.explode(F.sequence(F.lit(0), last_needed)).alias("feature"))
+    unplayed = (
+        stacked([votes, reserves, pools.select("puuid", "feature", F.lit(True).alias("played"))])
+        .groupBy("puuid", "feature")
+        # Rounding lets popularity, not the order of floating-point sums, decide between equal champions.
+        .agg(F.rint(F.sum("score") * 1e9).alias("score"), F.max("played").alias("played"))
+        .where(F.isnull("played"))
+    )
+    best = top_per_group(unplayed, "puuid", "score", "feature", count, "suggestion_rank").join(served, "puuid")
+    return skew_join(best, roster, "feature").select("puuid", "suggestion_rank", "champion")
 
 
 def suggestion_hits(suggestions: DataFrame, history: DataFrame) -> DataFrame:
@@ -89,39 +90,21 @@ def _numbered_by_popularity(training: DataFrame) -> DataFrame:
     return numbered.select("champion", (F.col("place") - 1).cast("int").alias("feature"))
 
 
-def _item_weights(pools: DataFrame, width: int) -> np.ndarray:
-    """How much playing the champion of each row speaks for the champion of each column."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((width, width))
-        for batch in batches:
-            players = dense_rows(batch["profile"], width)
-            products += players.T @ players
-        cells = np.flatnonzero(products)
-        yield pa.record_batch({"cell": cells, "product": products.flat[cells]})
-
-    partial = pools.select("profile").mapInArrow(add_up, "cell long, product double")
-    summed = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
-    gram = PENALTY_PER_PLAYER * pools.count() * np.eye(width)
-    gram.flat[summed["cell"].to_numpy()] += summed["product"].to_numpy()
-    precision = symmetric_inverse(gram)
-    return np.eye(width) - precision / precision.diagonal()
-
-
-def _best_modelled(pools: DataFrame, weights: np.ndarray, count: int) -> DataFrame:
-    shared = pools.sparkSession.sparkContext.broadcast(weights)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            players = dense_rows(batch["profile"], len(shared.value))
-            # Rounding lets popularity, not the order of floating-point sums, decide between equal champions.
-            scores = np.where(players > 0, -np.inf, (players @ shared.value).round(9))
-            rows, _, features = best_columns(scores, count)
-            offsets = np.searchsorted(rows, np.arange(len(players) + 1))
-            best = pa.ListArray.from_arrays(offsets, features.astype(np.int32))
-            yield batch.select(["puuid", "played"]).append_column("best", best)
-
-    return pools.mapInArrow(score, "puuid string, played array<int>, best array<int>")
+def _nearest_champions(pools: DataFrame) -> DataFrame:
+    """``feature, other, affinity``: for each champion, those that its players play the most, and how much."""
+    runs = pools.groupBy("puuid", F.floor(F.col("place") / CHAMPIONS_PER_RUN)).agg(
+        F.collect_list(F.struct("feature", "weight")).alias("run")
+    )
+    together = (
+        runs.select("run", F.explode("run").alias("one"))
+        .select("one", F.explode("run").alias("two"))
+        .groupBy("one.feature", F.col("two.feature").alias("other"))
+        .agg(F.round(F.sum(F.col("one.weight") * F.col("two.weight")), 6).alias("together"))
+        .where(F.col("feature") != F.col("other"))
+    )
+    nearest = top_per_group(together, "feature", "together", "other", NEIGHBOURS, "rank")
+    played = pools.groupBy("feature").agg(F.sum("weight").alias("played"))
+    return nearest.join(played, "feature").select("feature", "other", F.expr("together / played AS affinity"))
 
 
 def run_champion_recommendations(
@@ -131,6 +114,6 @@ def run_champion_recommendations(
     history = staged(pick_history(*read_tables(spark, data_dir, "participants", "match_headers"), held_out_days))
     suggestions = checkpointed(champion_recommendations(history, count))
     output = open_output(spark, out_dir)
-    output.commit({SUGGESTIONS_TABLE: suggestions, QUALITY_TABLE: suggestion_hits(suggestions, history)})
+    output.replace({SUGGESTIONS_TABLE: suggestions, QUALITY_TABLE: suggestion_hits(suggestions, history)})
     log.info("Suggestions against held-out picks: %s", output.read(QUALITY_TABLE).first().asDict())
     return output.read(SUGGESTIONS_TABLE)

@@ -1,60 +1,92 @@
 """Bradley-Terry strengths of the champions: a beats b with probability s(a) / (s(a) + s(b)).
 
-Spark reduces all matches to the number of wins between each two champions. That table is as large for a billion
-matches as for a million, and the fit on it is a small Newton iteration.
+The wins between champions stay in Spark, as a sparse table. Each step of the fit (Newman 2023) joins the current
+ratings to it, and brings back two sums per champion. Nothing is as large as the square of the number of names.
 """
 
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.polynomial import Chebyshev
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchmill.facts import champion_records, lineups, victories
-from matchmill.operators.kernels import symmetric_inverse
-from matchmill.sources.scratch import checkpointed
+from matchmill.operators.joins import skew_join
+from matchmill.sources.scratch import checkpointed, staged
 from matchmill.sources.tables import read_table
 
 # Every champion is credited half a win over every other, so that an unbeaten one still has a finite strength.
 PRIOR_WINS = 0.5
-# The fit holds a few square matrices of this side, 128 MB each. The game has about 170 champions.
-MAX_CHAMPIONS = 4096
-TOLERANCE = 1e-11
-MAX_STEPS = 200
+TOLERANCE = 1e-10
+REMEMBERED_STEPS = 20
 
 
 def champion_strength(participants: DataFrame) -> DataFrame:
     """Each champion's games and strength, scaled to a geometric mean of 1."""
-    sides = checkpointed(lineups(participants))
-    records = champion_records(sides).orderBy("champion").limit(MAX_CHAMPIONS + 1).toArrow()
-    if len(records) > MAX_CHAMPIONS:
-        raise ValueError(f"More than {MAX_CHAMPIONS} champion names; clean the column before rating them")
-    counts = victories(sides).toArrow()
-    wins = PRIOR_WINS * (1 - np.eye(len(records)))
-    winners, losers = (pc.index_in(counts[side], records["champion"].combine_chunks()) for side in ("winner", "loser"))
-    wins[winners.to_numpy(), losers.to_numpy()] += counts["matches"].to_numpy()
-    rated = records.select(["champion", "games"]).append_column("strength", [bradley_terry(wins)])
-    return participants.sparkSession.createDataFrame(rated)
-
-
-def bradley_terry(wins: np.ndarray) -> np.ndarray:
-    """The maximum-likelihood strengths for a matrix of how often each row beat each column."""
-    meetings, log_strength = wins + wins.T, np.zeros(len(wins))
-
-    def log_chances(ratings: np.ndarray) -> np.ndarray:
-        return -np.logaddexp(0, ratings[None, :] - ratings[:, None])
-
-    for _ in range(MAX_STEPS):
-        current = log_chances(log_strength)
-        chance = np.exp(current)
-        variance = meetings * chance * chance.T
-        # Strengths are only defined up to a factor. Adding a constant to the Hessian picks the step that sums to 0.
-        hessian = np.diag(variance.sum(axis=1)) - variance + 1
-        step = symmetric_inverse(hessian) @ (wins * chance.T - wins.T * chance).sum(axis=1)
-        while np.abs(step).max(initial=0) > 0.1 and (wins * (log_chances(log_strength + step) - current)).sum() < 0:
-            step /= 2
-        log_strength += step
-        if np.abs(step).max(initial=0) < TOLERANCE:
-            break
-    return np.exp(log_strength - log_strength.sum() / max(len(wins), 1))
+    spark, sides = participants.sparkSession, checkpointed(lineups(participants))
+    records, wins = champion_records(sides).select("champion", "games").toArrow(), staged(victories(sides))
+    names = records["champion"].combine_chunks()
+
+    def surprises(ratings: np.ndarray) -> np.ndarray:
+        rated = spark.createDataFrame(pa.table({"champion": names, "rating": ratings}))
+        found, sums = _surprises(wins, rated).toArrow(), np.zeros((2, len(names)))
+        sums[found["side"].to_numpy(), pc.index_in(found["champion"], names).to_numpy()] = found["surprise"].to_numpy()
+        return sums
+
+    return spark.createDataFrame(records.append_column("strength", [bradley_terry(len(names), surprises)]))
+
+
+def bradley_terry(champions: int, surprises: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The strengths at which every champion's wins, in sum, are as surprising as its losses.
+
+    ``surprises`` gives those two sums for some log strengths. A plain step closes half of each gap and always
+    converges; the recent steps are extrapolated (Anderson 1965) whenever that leaves a smaller gap.
+    """
+    if champions < 2:
+        return np.ones(champions)
+
+    def step_from(ratings: np.ndarray) -> np.ndarray:
+        won, lost = surprises(ratings) + _prior_surprises(ratings)
+        step = np.log(won / lost) / 2
+        return step - step.mean()
+
+    points = [np.zeros(champions)]
+    steps = [step_from(points[0])]
+    while np.ptp(steps[-1]) > TOLERANCE:
+        plain, moves, changes = points[-1] + steps[-1], np.diff(points, axis=0), np.diff(steps, axis=0)
+        ahead = plain - np.clip(np.linalg.lstsq(changes.T, steps[-1], rcond=1e-12)[0] @ (moves + changes), -2, 2)
+        step = step_from(ahead)
+        if len(moves) and np.ptp(step) >= np.ptp(steps[-1]):
+            ahead, step = plain, step_from(plain)
+        points, steps = [*points[-REMEMBERED_STEPS:], ahead], [*steps[-REMEMBERED_STEPS:], step]
+    return np.exp(points[-1] - points[-1].mean())
+
+
+def _surprises(wins: DataFrame, rated: DataFrame) -> DataFrame:
+    """``champion, side, surprise``: its wins (side 0) and losses (side 1), each weighted by the chance against it."""
+    for end in ("winner", "loser"):
+        wins = skew_join(wins, rated.toDF(end, f"{end}_rating"), end)
+    surprise = F.col("matches") / (1 + F.exp(F.col("winner_rating") - F.col("loser_rating")))
+    ends = wins.select(F.posexplode(F.array("winner", "loser")).alias("side", "champion"), surprise.alias("surprise"))
+    return ends.groupBy("champion", "side").agg(F.sum("surprise").alias("surprise"))
+
+
+def _prior_surprises(ratings: np.ndarray) -> np.ndarray:
+    """The same sums for the credited wins.
+
+    A champion's chances against all others are one smooth function of its own rating, so that function is computed
+    at a few points and interpolated. The degree keeps the error at the level of rounding.
+    """
+
+    def chances_to_lose(points: np.ndarray) -> np.ndarray:
+        return np.array([(1 / (1 + np.exp(point - ratings))).sum() for point in points])
+
+    curve = Chebyshev.interpolate(chances_to_lose, 30 + 6 * int(np.ptp(ratings)), [min(ratings) - 1, max(ratings) + 1])
+    against_others = curve(ratings) - 0.5
+    return PRIOR_WINS * np.maximum([against_others, len(ratings) - 1 - against_others], np.finfo(float).eps)
 
 
 def run_champion_strength(spark: SparkSession, data_dir: str) -> DataFrame:

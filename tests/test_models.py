@@ -65,10 +65,23 @@ def test_strengths_solve_the_bradley_terry_equations(spark, data_dir):
 
 def test_strength_of_a_lone_and_of_an_unbeaten_champion(spark):
     assert_rows(champion_strength(frame(spark, "participants", [seat("M", "a")])), [("Ana", 1, 1.0)])
-    strong, weak = bradley_terry(np.array([[0, 1e9], [0.5, 0]]))
+    strong, weak = bradley_terry(2, lambda ratings: np.eye(2) * 1e9 / (1 + np.exp(ratings[0] - ratings[1])))
     assert strong / weak == pytest.approx(2e9)
 
 
+def test_strengths_of_five_thousand_names(spark):
+    dice, size = np.random.default_rng(1), 5_000
+    winners = np.concatenate([np.arange(size), dice.integers(0, 5, 40_000)])
+    losers = (winners + dice.integers(1, 20, len(winners))) % size
+    duels = enumerate(zip(winners, losers))
+    rows = [seat(f"M{n}", "p", f"{name:04d}", win) for n, duel in duels for name, win in zip(duel, (True, False))]
+    strength = np.array([row[2] for row in sorted(tuples(champion_strength(frame(spark, "participants", rows))))])
+    upset = strength[losers] / (strength[winners] + strength[losers])
+    credited = [(0.5 - own / (own + strength)).sum() for own in strength]
+    assert np.abs(np.bincount(winners, upset) - np.bincount(losers, upset, size) + credited).max() < 1e-5
+    assert len(strength) == size and strength.max() > 2
+
+
 def test_ratings_equal_a_week_by_week_loop(spark, data_dir):
     matches = f"""
         SELECT date_trunc('week', start_time), list(DISTINCT puuid) FILTER (win), list(DISTINCT puuid) FILTER (NOT win)
@@ -198,9 +211,14 @@ def test_later_outcomes_do_not_reach_the_draft_model(spark, small_dir):
     assert_rows(after, [(match_id, not a_won, chance) for match_id, a_won, chance in before])
 
 
-@pytest.mark.parametrize("modelled", [1024, 3])
-def test_suggestions_are_new_and_beat_popularity(spark, data_dir, tmp_path, monkeypatch, modelled):
-    monkeypatch.setattr(recommendations, "MODELLED_CHAMPIONS", modelled)
+def test_the_rarest_of_two_thousand_names_decides_a_suggestion(spark):
+    common = spark.range(6_000).selectExpr("string(id div 4) AS puuid", "string(id % 2000) AS champion", "1 AS picks")
+    rare = [("fan", "rare", 9), ("fan", "rarer", 9), ("new", "rare", 9), ("new", "0", 1), ("new", "1", 1)]
+    suggested = recommendations.champion_recommendations(common.union(spark.createDataFrame(rare)), count=3)
+    assert_rows(suggested.where("puuid = 'new'").drop("puuid"), [(1, "rarer"), (2, "2"), (3, "3")])
+
+
+def test_suggestions_are_new_and_beat_popularity(spark, data_dir, tmp_path):
     timed_picks = f"SELECT puuid, champion, start_time FROM {HUMAN_PICKS} JOIN {MATCH_STARTS} USING (match_id)"
     picks = rows_of(data_dir, timed_picks)
     cutoff = max(start for *_, start in picks) - timedelta(days=28)
