@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
 from matchmill.functions.measures import percent, total
-from matchmill.network.links import teammate_links
+from matchmill.network.links import Network, teammate_network
 from matchmill.operators.components import both_directions, connected_components
 from matchmill.operators.joins import skew_join
 from matchmill.operators.modularity import modularity_communities
+from matchmill.operators.unions import stacked
 from matchmill.sources.scratch import staged
 from matchmill.sources.tables import read_table
 
@@ -18,29 +19,39 @@ def premade_groups(participants: DataFrame, min_matches: int = 3) -> DataFrame:
 
     A group is named after its first player in sorted order.
     """
-    links = staged(teammate_links(participants, min_matches))
-    return _linked_groups(links).select(F.col("node").alias("puuid"), "group_id", "group_size", "partners")
+    members = _linked_groups(teammate_network(participants, min_matches))
+    return members.select(F.col("node").alias("puuid"), "group_id", "group_size", "partners")
 
 
 def player_communities(participants: DataFrame, min_matches: int = 3, readable_size: int = 30) -> DataFrame:
     """Every linked player's group, and their community within it.
 
-    A group of up to ``readable_size`` players is one community. A larger one is split by modularity, as far as every
-    part still plays most of its linked matches among itself. A community is named after its first player;
-    ``inside_share`` and ``community_inside_share`` give that percentage for the player and for the community.
+    A group of up to ``readable_size`` players is one community. A larger one is split by modularity, which is not a
+    limit on size: a close-knit community may stay larger. Every community plays more than half of its linked
+    matches among itself, and the tests hold modularity to within 0.05 of merging greedily without that duty.
+    Twins stay together. A community is named after its first player; ``inside_share`` and ``community_inside_share``
+    give the percentage of linked matches inside it, for the player and for the community.
     """
     require_counts(readable_size=readable_size)
-    links = staged(teammate_links(participants, min_matches))
-    members, edges = staged(_linked_groups(links)), both_directions(links)
-    crowded = members.where(F.col("group_size") > readable_size).select("node", "graph_weight")
+    network = teammate_network(participants, min_matches)
+    members = staged(_linked_groups(network))
+    crowded = members.where(F.col("group_size") > readable_size).select("node", F.col("group_id").alias("component"))
+    found = modularity_communities(skew_join(_twins_as_one(network), crowded, "node"))
+    placed = members.join(network.twins, "node", "left").withColumn("unit", F.coalesce("representative", "node"))
     labelled = staged(
-        members.join(modularity_communities(skew_join(edges, crowded, "node")), "node", "left").withColumn(
-            "label", F.coalesce("label", "group_id")
+        skew_join(placed, found.toDF("unit", "label"), "unit", "left").select(
+            *members.columns, F.coalesce("label", "group_id").alias("label")
         )
     )
-    by_label = skew_join(edges, labelled.select(F.col("node").alias("neighbour"), "label"), "neighbour")
-    inside = by_label.groupBy("node", "label").agg(F.sum("weight").alias("inside"))
-    players = labelled.join(inside, ["node", "label"], "left").fillna({"inside": 0})
+
+    def inner(edges: DataFrame) -> DataFrame:
+        for end in ("node", "neighbour"):
+            edges = skew_join(edges, labelled.select("node", "label").toDF(end, f"{end}_label"), end)
+        return edges.where(F.col("node_label") == F.col("neighbour_label"))
+
+    inside = _ties(Network(inner(network.duos), network.twins, inner(network.crowds)))
+    players = labelled.join(inside.select("node", F.col("weight").alias("inside")), "node", "left")
+    players = staged(players.fillna({"inside": 0}))
     communities = players.groupBy("label").agg(
         F.min("node").alias("community_id"),
         F.count("*").alias("community_size"),
@@ -57,12 +68,31 @@ def player_communities(participants: DataFrame, min_matches: int = 3, readable_s
     )
 
 
-def _linked_groups(links: DataFrame) -> DataFrame:
-    ties = both_directions(links).groupBy("node").agg(F.count("*").alias("partners"), F.sum("weight").alias("weight"))
-    members = connected_components(links).join(ties, "node")
-    groups = members.groupBy("label").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size"), F.sum("weight").alias("graph_weight")
-    )
+def _ties(network: Network) -> DataFrame:
+    """``node, partners, weight``: each linked player's number of links, and the matches on them."""
+    sums = F.sum("partners").alias("partners"), F.sum("weight").alias("weight")
+    crowds = network.crowds.withColumn("weight", F.col("weight") * F.col("partners"))
+    per_twin = crowds.groupBy(F.col("node").alias("representative")).agg(*sums)
+    ties = both_directions(network.duos), skew_join(network.twins, per_twin, "representative")
+    return stacked(rows.select("node", "partners", "weight") for rows in ties).groupBy("node").agg(*sums)
+
+
+def _twins_as_one(network: Network) -> DataFrame:
+    """``node, neighbour, weight`` in both directions, with all links of twins at their representative."""
+    duos, twins = both_directions(network.duos), network.twins
+    for end in ("node", "neighbour"):
+        duos = skew_join(duos, twins.toDF(end, "unit"), end, "left")
+        duos = duos.withColumn(end, F.coalesce("unit", end)).drop("unit")
+    crowds = skew_join(network.crowds, twins.groupBy(F.col("representative").alias("node")).count(), "node")
+    crowds = crowds.withColumn("weight", F.col("weight") * F.col("partners") * F.col("count"))
+    return stacked(rows.select("node", "neighbour", "weight") for rows in (duos, crowds))
+
+
+def _linked_groups(network: Network) -> DataFrame:
+    ends = (network.duos, network.crowds, network.twins.toDF("node", "neighbour"))
+    labels = connected_components(stacked(rows.select("node", "neighbour") for rows in ends))
+    members = labels.join(_ties(network), "node")
+    groups = members.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return skew_join(members, groups, "label").drop("label")
 
 

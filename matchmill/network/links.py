@@ -1,4 +1,11 @@
-"""Links between players who were teammates repeatedly. Computer players link nobody."""
+"""Links between players who were teammates repeatedly. Computer players link nobody.
+
+An ordinary team of five names ten duos. A match id with far too many rows is never paired up like that. Players who
+were in exactly the same oversized teams are *twins*: whatever those teams say about one, they say about all. So one
+twin stands for the rest, and links that oversized teams make by themselves are held between those representatives.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +13,7 @@ from pyspark.sql import functions as F
 from matchmill.arguments import require_counts
 from matchmill.functions.columns import all_present
 from matchmill.operators.components import both_directions
-from matchmill.operators.joins import measured_join, salted_join, skew_join
+from matchmill.operators.joins import salted_join, skew_join
 from matchmill.sources.schemas import BOT
 from matchmill.sources.scratch import checkpointed, staged
 
@@ -17,23 +24,55 @@ _TEAM = ["match_id", "win"]
 _DUO = ["node", "neighbour"]
 
 
-def teammate_links(participants: DataFrame, min_matches: int = 3) -> DataFrame:
-    """``node, neighbour, weight``: two players, in sorted order, who had the same outcome in ``weight`` matches.
+class Network(NamedTuple):
+    """All links, in a size that does not grow with the square of an oversized match.
 
-    An ordinary team of five names ten duos. Oversized matches are counted exactly too, but without naming theirs:
-    two players who share ``min_matches`` matches share one that is not among the ``min_matches - 1`` largest of
-    either, so those largest only need to confirm duos that were found elsewhere.
+    * ``duos``: ``node, neighbour, weight, partners`` for two players. ``partners`` is 1, or 0 if ``crowds`` links them
+      too; ``weight`` then has only their ordinary matches.
+    * ``twins``: ``node, representative`` for players with enough oversized matches for a link.
+    * ``crowds``: ``node, neighbour, weight, partners`` for two representatives, or one twice. Every twin of ``node``
+      shares ``weight`` oversized matches with each of ``partners`` twins of ``neighbour``. Both directions are listed.
     """
+
+    duos: DataFrame
+    twins: DataFrame
+    crowds: DataFrame
+
+
+def teammate_network(participants: DataFrame, min_matches: int = 3) -> Network:
+    """Two players are linked if they had the same outcome in at least ``min_matches`` matches."""
     require_counts(min_matches=min_matches)
     seats = participants.where(all_present(*_TEAM) & (F.col("puuid") != BOT)).select(*_TEAM, "puuid")
     sizes = staged(seats.groupBy("match_id").agg(F.count("*").alias("size")).where(F.col("size") > MAX_ORDINARY_ROWS))
+    weight, shared = F.col("weight"), F.coalesce("shared", F.lit(0))
     if sizes.isEmpty():
-        together = _ordinary_duos(seats)
-    else:
-        ordinary = _ordinary_duos(salted_join(seats, sizes, "match_id", "left_anti"))
-        oversized = checkpointed(salted_join(seats, sizes, "match_id").distinct())
-        together = _with_oversized(ordinary, oversized, min_matches)
-    return _summed(together).where(F.col("weight") >= min_matches)
+        duos = staged(_ordinary_duos(seats).where(weight >= min_matches).withColumn("partners", F.lit(1)))
+        return Network(duos, duos.select(*_DUO).toDF("node", "representative").limit(0), duos.limit(0))
+
+    ordinary = staged(_ordinary_duos(salted_join(seats, sizes, "match_id", "left_anti")))
+    oversized = staged(salted_join(seats, sizes, "match_id").distinct())
+    # The set of a player's teams is told by 128 bits, so that it need not be gathered.
+    signature = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), *_TEAM)) for seed in range(2)])
+    players = staged(
+        oversized.groupBy("puuid").agg(F.count_distinct("match_id").alias("matches"), signature.alias("signature"))
+    )
+    in_crowd = shared >= min_matches
+    duos = (
+        ordinary.join(_shared_matches(ordinary, players, oversized), _DUO, "left")
+        .where(weight + shared >= min_matches)
+        .select(*_DUO, F.when(in_crowd, weight).otherwise(weight + shared), (~in_crowd).cast("int"))
+        .toDF(*_DUO, "weight", "partners")
+    )
+    return Network(staged(duos), *_crowds(players.where(F.col("matches") >= min_matches), oversized, min_matches))
+
+
+def teammate_links(participants: DataFrame, min_matches: int = 3) -> DataFrame:
+    """``node, neighbour, weight``: every link of the `teammate_network` spelled out, its players in sorted order."""
+    duos, twins, crowds = teammate_network(participants, min_matches)
+    for end in _DUO:
+        crowds = skew_join(twins.toDF("twin", end), crowds, end).drop(end).withColumnRenamed("twin", end)
+    spelled_out = duos.unionByName(crowds.where(F.col("node") < F.col("neighbour")))
+    return spelled_out.groupBy(*_DUO).agg(F.sum("weight").alias("weight"))
 
 
 def _ordinary_duos(seats: DataFrame) -> DataFrame:
@@ -49,34 +88,46 @@ def _ordinary_duos(seats: DataFrame) -> DataFrame:
         .select("*", F.posexplode("team").alias("index", "node"))
         .withColumn("neighbour", F.explode(F.slice("team", F.col("index") + 2, MAX_ORDINARY_ROWS)))
         .where((F.col("side") == 0) | ~both_won)
-        .select(*_DUO, F.lit(1).alias("weight"))
+        .groupBy(*_DUO)
+        .agg(F.count("*").alias("weight"))
     )
 
 
-def _with_oversized(ordinary: DataFrame, seats: DataFrame, min_matches: int) -> DataFrame:
-    def seats_of(end: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.col("puuid").alias(end), *_TEAM)
+def _shared_matches(duos: DataFrame, players: DataFrame, oversized: DataFrame) -> DataFrame:
+    """``node, neighbour, shared``: in how many oversized matches duos were teammates, going by the one with fewer."""
+    duos = duos.select(*_DUO)
+    for end in _DUO:
+        duos = skew_join(duos, players.select("puuid", F.struct("matches", "puuid")).toDF(end, f"{end}_load"), end)
+    loads = [f"{end}_load" for end in _DUO]
+    duos = duos.select(*_DUO, F.least(*loads)["puuid"].alias("puuid"), F.greatest(*loads)["puuid"].alias("other"))
+    return (
+        skew_join(duos, oversized, "puuid")
+        .transform(skew_join, oversized.withColumnRenamed("puuid", "other"), ["other", *_TEAM], "left_semi")
+        .groupBy(*_DUO)
+        .agg(F.count_distinct("match_id").alias("shared"))
+    )
+
 
+def _crowds(players: DataFrame, oversized: DataFrame, min_matches: int) -> tuple[DataFrame, DataFrame]:
+    """The ``twins`` and ``crowds`` of a `Network`.
+
+    Two representatives who share ``min_matches`` matches share one that is not among the ``min_matches - 1`` largest
+    of either, so they are looked for only in the others.
+    """
+    classes = staged(players.groupBy("signature").agg(F.min("puuid").alias("first"), F.count("*").alias("members")))
+    twins = skew_join(players, classes, "signature").select("puuid", "first").toDF("node", "representative")
     by_size = Window.partitionBy("puuid").orderBy(F.desc("size"), "match_id")
-    largest = checkpointed(seats.withColumn("rank", F.dense_rank().over(by_size)).where(F.col("rank") < min_matches))
-    others = skew_join(seats, largest.select("puuid", "match_id"), ["puuid", "match_id"], "left_anti")
-    met = checkpointed(
-        skew_join(seats_of("node", others), seats_of("neighbour", others), _TEAM)
-        .where(F.col("node") < F.col("neighbour"))
-        .select(*_DUO, "match_id")
+    smaller = checkpointed(
+        skew_join(oversized, classes.select(F.col("first").alias("puuid")), "puuid")
+        .withColumn("rank", F.dense_rank().over(by_size))
+        .where(F.col("rank") >= min_matches)
+        .select("puuid", *_TEAM)
     )
-    found = _summed(ordinary.unionByName(met.select(*_DUO, F.lit(0).alias("weight"))))
-    # A duo can gain no more than the oversized matches that its first player was in, which is rarely more than one.
-    room = seats_of("node", seats).groupBy("node").agg(F.count_distinct("match_id").alias("room"))
-    within_reach = F.col("weight") + F.coalesce("room", F.lit(1)) >= min_matches
-    candidates = staged(measured_join(found, room.where("room > 1"), "node", "left").where(within_reach).drop("room"))
-    confirmed = (
-        skew_join(both_directions(candidates.select(*_DUO)), seats_of("node", largest), "node")
-        .transform(skew_join, seats_of("neighbour", seats), ["neighbour", *_TEAM], "left_semi")
-        .select(F.least(*_DUO).alias("node"), F.greatest(*_DUO).alias("neighbour"), "match_id")
+    met = skew_join(smaller.toDF("node", *_TEAM), smaller.toDF("neighbour", *_TEAM), _TEAM)
+    candidates = met.where(F.col("node") <= F.col("neighbour")).select(*_DUO).distinct()
+    linked = both_directions(_shared_matches(candidates, players, oversized).where(F.col("shared") >= min_matches))
+    partners = F.col("members") - (F.col("node") == F.col("neighbour")).cast("int")
+    crowds = skew_join(linked.distinct(), classes.withColumnRenamed("first", "neighbour"), "neighbour").select(
+        *_DUO, F.col("shared").alias("weight"), partners.alias("partners")
     )
-    return candidates.unionByName(met.unionByName(confirmed).distinct().select(*_DUO, F.lit(1).alias("weight")))
-
-
-def _summed(duos: DataFrame) -> DataFrame:
-    return duos.groupBy(*_DUO).agg(F.sum("weight").alias("weight"))
+    return staged(twins), staged(crowds.where(F.col("partners") > 0))

@@ -9,10 +9,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SWEEPS_TO_LARGER = (True, False) * 3
+MAX_INFLOW = 1 / 8
+MIN_GAIN_PER_LEVEL = 0.01
+
 
 def chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """Join consecutive batches until each has about ``rows`` rows."""
@@ -45,6 +50,48 @@ def local_components(edges: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes.take(by_priority), "root": nodes.take(by_priority[root])})
 
 
+def communities_of_component(edges: pa.Table) -> pa.Table:
+    """The remaining levels of `modularity_communities` for one component, whose last modularity was ``before``."""
+    names = pc.unique(edges["node"]).sort()
+    node, neighbour = (pc.index_in(edges[end], names).to_numpy().astype(np.int64) for end in ("node", "neighbour"))
+    weight, before, labels = edges["weight"].to_numpy(), edges["before"][0].as_py(), np.arange(len(names))
+    while True:
+        degree, inside = (np.bincount(node, part, len(names)) for part in (weight, weight * (node == neighbour)))
+        modularity = (inside.sum() - (degree * degree).sum() / weight.sum()) / weight.sum()
+        if (2 * inside > degree)[node].all() and (before is None or modularity - before < MIN_GAIN_PER_LEVEL):
+            return pa.table({"node": names, "label": names.take(labels)})
+        label = np.arange(len(names))
+        for to_larger in SWEEPS_TO_LARGER:
+            label = _swept(label, (node, neighbour, weight), degree, inside, to_larger)
+        node, neighbour, labels, before = label[node], label[neighbour], label[labels], modularity
+
+
+def _swept(label: np.ndarray, edges: tuple, degree: np.ndarray, inside: np.ndarray, to_larger: bool) -> np.ndarray:
+    (node, neighbour, weight), size = edges, len(label)
+    volume, share = np.bincount(label, degree, size), degree / weight.sum()
+    options, option_of = np.unique(node * size + label[neighbour], return_inverse=True)
+    (mover, target), pull = np.divmod(options, size), np.bincount(option_of, weight * (node != neighbour))
+    away = target != label[mover]
+    staying = np.bincount(mover, pull * ~away, size) - share * (volume[label] - degree)
+    mover, target, gain = mover[away], target[away], (pull - share[mover] * volume[target])[away]
+
+    ranked = np.lexsort((target, volume[target], gain, mover))[::-1]
+    best = ranked[np.unique(mover[ranked], return_index=True)[1]]
+    mover, target, gain, home = mover[best], target[best], gain[best], label[mover[best]]
+    must_leave = (volume[home] == degree[mover]) & (2 * inside <= degree)[mover]
+    is_larger = np.where(volume[target] == volume[home], target > home, volume[target] > volume[home])
+    moves = (is_larger == to_larger) & (must_leave | (gain > staying[mover]))
+    mover, target, home, gain = mover[moves], target[moves], home[moves], (gain - staying[mover])[moves]
+
+    inflow, top_gain = np.bincount(target, degree[mover], size), np.full(size, -np.inf)
+    np.maximum.at(top_gain, target, gain)
+    admitted = (inflow[target] <= MAX_INFLOW * weight.sum()) | (gain == top_gain[target])
+    goes = admitted & ((gain >= top_gain[home]) | (volume[home] > degree[mover]))
+    moved = label.copy()
+    moved[mover[goes]] = target[goes]
+    return moved
+
+
 def steps_within_piece(seats: pa.Table) -> pa.Table:
     """For the seats of some connected matches, how many matches each other player is from those marked ``start``."""
     matches_of, players_of = defaultdict(list), defaultdict(list)
@@ -60,28 +107,16 @@ def steps_within_piece(seats: pa.Table) -> pa.Table:
     return pa.table({"puuid": pa.array(list(steps), pa.string()), "steps": pa.array(list(steps.values()), pa.int32())})
 
 
-def dense_rows(profiles: pa.ListArray, width: int | None = None) -> np.ndarray:
-    """Lists of (feature, weight) as a matrix. With ``width`` the features are column numbers, else any labels."""
+def dense_rows(profiles: pa.ListArray) -> np.ndarray:
+    """Lists of (feature, weight) as a matrix with a column for each feature that occurs."""
     entries = profiles.flatten()
-    features = entries.field("feature")
-    if width is None:
-        encoded = features.dictionary_encode()
-        features, width = encoded.indices, len(encoded.dictionary)
-    matrix = np.zeros((len(profiles), width))
+    features = entries.field("feature").dictionary_encode()
+    matrix = np.zeros((len(profiles), len(features.dictionary)))
     owners = np.repeat(np.arange(len(profiles)), profiles.value_lengths().to_numpy())
-    matrix[owners, features.to_numpy()] = entries.field("weight").to_numpy()
+    matrix[owners, features.indices.to_numpy()] = entries.field("weight").to_numpy()
     return matrix
 
 
-def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:
-    """The inverse of a small symmetric matrix, by way of its eigenvalues.
-
-    ``numpy.linalg.inv`` is avoided on purpose: with some OpenBLAS builds its threaded LU factorisation hangs in a
-    process that has forked, and starting a Spark session forks.
-    """
-    return np.linalg.pinv(matrix, hermitian=True)
-
-
 def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, rank from 1 and column of each row's ``count`` highest finite scores. Ties go to the first column."""
     best = np.argsort(-scores, axis=1, kind="stable")[:, :count]

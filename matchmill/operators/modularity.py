@@ -3,7 +3,12 @@
 Nodes move to the neighbouring community that gains the most modularity; then each community becomes one node of a
 smaller graph, and so on. All nodes move at once, so moves alternate between going only to larger and only to smaller
 communities, which keeps two nodes from swapping for ever. A node that has no more weight inside than outside may not
-stay alone, so in the end every community keeps most of its weight to itself.
+stay alone, so in the end every community keeps most of its weight to itself. Lest simultaneous moves collapse a coarse
+graph, a community that too much weight wants to join admits only the highest gain, and a lone node waits for a
+newcomer that gains more than it would by leaving.
+
+Each connected component stops by itself, and takes no part in later levels. One that is small enough for a task, at
+first or after some levels, is finished there by the same rules and with the same result.
 """
 
 from pyspark.sql import DataFrame
@@ -11,44 +16,64 @@ from pyspark.sql import functions as F
 
 from matchmill.operators.components import composed
 from matchmill.operators.joins import skew_join
+from matchmill.operators.kernels import MAX_INFLOW, MIN_GAIN_PER_LEVEL, SWEEPS_TO_LARGER, communities_of_component
 from matchmill.sources.scratch import staged
 
-SWEEPS_TO_LARGER = (True, False, True)
-MIN_GAIN_PER_LEVEL = 0.01
+MAX_EDGES_IN_A_TASK = 500_000
 
 
 def modularity_communities(edges: DataFrame) -> DataFrame:
-    """``node, label`` for a graph given in both directions as ``node, neighbour, weight, graph_weight``.
+    """``node, label`` for a graph given in both directions as ``node, neighbour, weight, component``.
 
-    ``graph_weight`` is the weight of all such rows in the edge's connected component. Each component is judged by its
-    own weight, so its communities do not coarsen when unrelated data is added.
+    Each component is judged by its own weight, so its communities do not coarsen when unrelated data is added.
     """
+    node_type = edges.schema["node"].dataType.simpleString()
+    edges = edges.select("node", "neighbour", "weight", "component", F.lit(None).cast("double").alias("before"))
     levels: list[DataFrame] = []
-    modularity = -1.0
     while True:
         edges = staged(edges)
         nodes = _singletons(edges)
-        before, (modularity, leaky_nodes) = modularity, _assess(nodes)
-        if not leaky_nodes and (not levels or modularity - before < MIN_GAIN_PER_LEVEL):
-            return composed(levels) if levels else nodes.select("node", "label")
+        components = staged(_assess(nodes))
+        in_tasks = (
+            skew_join(edges, components.where("small"), "component", "left_semi")
+            .groupBy("component")
+            .applyInArrow(communities_of_component, f"node {node_type}, label {node_type}")
+        )
+        large = components.where("NOT small")
+        if large.isEmpty():
+            return composed([*levels, in_tasks])
+        finished = skew_join(nodes, large.where("finished"), "component", "left_semi").select("node", "label")
+        unfinished = large.where("NOT finished").select("component", "graph_weight", "modularity")
+        nodes = skew_join(nodes.drop("edges", "before"), unfinished.drop("modularity"), "component").drop("component")
+        edges = skew_join(edges.drop("before"), unfinished.withColumnRenamed("modularity", "before"), "component")
+        edges = staged(edges.drop("graph_weight"))
         for to_larger in SWEEPS_TO_LARGER:
             nodes = staged(_sweep(nodes, edges, to_larger))
-        levels.append(nodes.select("node", "label"))
-        edges = _contracted(edges, levels[-1])
+        levels.append(nodes.select("node", "label").unionByName(finished).unionByName(in_tasks))
+        edges = _contracted(edges, nodes.select("node", "label"))
 
 
 def _singletons(edges: DataFrame) -> DataFrame:
     loop = F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0)
-    return edges.groupBy("node", "graph_weight").agg(
-        F.sum("weight").alias("degree"), F.sum(loop).alias("inside"), F.col("node").alias("label")
+    return edges.groupBy("node", "component", "before").agg(
+        F.count("*").alias("edges"),
+        F.sum("weight").alias("degree"),
+        F.sum(loop).alias("inside"),
+        F.col("node").alias("label"),
     )
 
 
-def _assess(nodes: DataFrame) -> tuple[float, int]:
-    """The modularity, averaged over components by weight, and the number of nodes that keep no majority inside."""
-    inside, degree = F.col("inside"), F.col("degree")
-    surplus = inside - degree * (degree / F.col("graph_weight"))
-    return nodes.agg(F.sum(surplus) / F.sum(degree), F.count_if(2 * inside <= degree)).first()
+def _assess(nodes: DataFrame) -> DataFrame:
+    """Per component: its weight and modularity, whether it fits a task, and whether another level is not worthwhile."""
+    inside, degree, weight = F.col("inside"), F.col("degree").cast("double"), F.sum("degree")
+    modularity = (F.sum(inside) - F.sum(degree * degree) / weight) / weight
+    stalled = F.coalesce(modularity - F.col("before") < MIN_GAIN_PER_LEVEL, F.lit(True))
+    return nodes.groupBy("component", "before").agg(
+        weight.alias("graph_weight"),
+        modularity.alias("modularity"),
+        (F.sum("edges") <= MAX_EDGES_IN_A_TASK).alias("small"),
+        (F.bool_and(2 * inside > degree) & stalled).alias("finished"),
+    )
 
 
 def _sweep(nodes: DataFrame, edges: DataFrame, to_larger: bool) -> DataFrame:
@@ -71,12 +96,17 @@ def _sweep(nodes: DataFrame, edges: DataFrame, to_larger: bool) -> DataFrame:
     must_leave = (volume == degree) & (2 * F.col("inside") <= degree)
     its_turn = (F.col("best.target") > F.struct("volume", "label")) == to_larger
     moves = its_turn & (must_leave | (F.col("best.gain") > F.col("staying")))
-    return options.withColumn("label", F.when(moves, F.col("best.target.label")).otherwise(F.col("label"))).select(
-        *nodes.columns
-    )
+    wish = {"to": F.when(moves, F.col("best.target.label")), "gain": F.col("best.gain") - F.col("staying")}
+    wishes = staged(options.withColumns(wish).drop("best", "staying"))
+    demand = wishes.groupBy("to").agg(F.sum("degree").alias("inflow"), F.max("gain").alias("top_gain"))
+    for_home = demand.select(F.col("to").alias("label"), F.col("top_gain").alias("home_gain"))
+    admitted = (F.col("inflow") <= MAX_INFLOW * F.col("graph_weight")) | (F.col("gain") == F.col("top_gain"))
+    goes = admitted & (F.isnull("home_gain") | (F.col("gain") >= F.col("home_gain")) | (volume > degree))
+    decided = skew_join(skew_join(wishes, demand, "to", "left"), for_home, "label", "left")
+    return decided.withColumn("label", F.when(goes, F.col("to")).otherwise(F.col("label"))).select(*nodes.columns)
 
 
 def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("node", "neighbour"):
         edges = skew_join(edges, labels.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
-    return edges.groupBy("node", "neighbour", "graph_weight").agg(F.sum("weight").alias("weight"))
+    return edges.groupBy("node", "neighbour", "component", "before").agg(F.sum("weight").alias("weight"))

@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchmill.network import reach
-from matchmill.network.groups import player_communities
+from matchmill.network.groups import player_communities, premade_groups
 from matchmill.network.links import MAX_ORDINARY_ROWS, teammate_links
 from matchmill.network.reach import crawl_reach
-from matchmill.operators import components
+from matchmill.operators import components, modularity
 from matchmill.sources.tables import read_table
 from tests.builders import frame, ladder, seat
-from tests.compare import JOBS, assert_rows, like_a_cluster, tuples
+from tests.compare import JOBS, assert_rows, assert_same, like_a_cluster, tuples
 
 
 def links_by_brute_force(participants, min_matches=3):
@@ -60,6 +60,22 @@ def test_two_giant_matches_confirm_links_without_being_paired_up(spark):
     assert_rows(teammate_links(ordinary.unionByName(giants, allowMissingColumns=True)), [("7", "8", 3)])
 
 
+def test_groups_follow_chains_of_three_shared_matches(run):
+    twice = [row for row in thrice("c", "twice") if not row["match_id"].endswith("2")]
+    rivals = [seat(f"R{n}", puuid, win=puuid == "a") for n in range(3) for puuid in ("a", "rival")]
+    rows = thrice("b", "a") * 2 + thrice("b", "c") + thrice("c", "BOT") + thrice("BOT", "y", "Z") + twice * 2 + rivals
+    expected = [("a", "a", 3, 1), ("b", "a", 3, 2), ("c", "a", 3, 1), ("y", "Z", 2, 1), ("Z", "Z", 2, 1)]
+    assert_rows(run("premade_groups", participants=rows), expected)
+
+
+def test_three_matches_shared_by_a_hundred_thousand_players(spark):
+    giants = spark.range(300_000).selectExpr("string(id % 3) AS match_id", "string(id div 3) AS puuid", "true AS win")
+    rows = frame(spark, "participants", thrice("7", "8", "outsider")).unionByName(giants, allowMissingColumns=True)
+    found = premade_groups(rows).groupBy("group_id", "group_size", "partners").count()
+    assert_rows(found, [("0", 100_001, 99_999, 99_998), ("0", 100_001, 100_000, 2), ("0", 100_001, 2, 1)])
+    assert_rows(player_communities(rows).groupBy("community_id", "inside_share").count(), [("0", 100.0, 100_001)])
+
+
 def test_long_chains_and_hubs_need_few_passes(spark, monkeypatch):
     node = F.col("id")
     chain = spark.range(3000).select(node.alias("node"), (node + 1).alias("neighbour"))
@@ -116,3 +132,49 @@ def test_communities_split_large_groups_and_mostly_play_among_themselves(spark,
         assert row.community_inside_share > 50
         assert found[row.community_id].group_id == row.group_id
     assert max(row.community_size for row in found.values()) < max(row.group_size for row in found.values()) / 2
+
+
+def modularity_of(links, community):
+    whole, volumes = 2 * sum(weight for *_, weight in links), Counter()
+    for *ends, weight in links:
+        for end in ends:
+            volumes[community[end]] += weight
+    inside = 2 * sum(weight for first, second, weight in links if community[first] == community[second])
+    return inside / whole - sum(volume**2 for volume in volumes.values()) / whole**2, volumes
+
+
+def greedy_modularity(links):
+    community, whole = {end: end for link in links for end in link[:2]}, 2 * sum(link[2] for link in links)
+    while True:
+        (reached, volumes), between = modularity_of(links, community), Counter()
+        for *ends, weight in links:
+            between[tuple(sorted(map(community.get, ends)))] += weight
+        gains = [(weight - volumes[a] * volumes[b] / whole, a, b) for (a, b), weight in between.items() if a != b]
+        gain, one, other = max(gains, default=(0, None, None))
+        if gain <= 0:
+            return reached
+        community = {end: one if label == other else label for end, label in community.items()}
+
+
+def test_communities_come_close_to_greedy_merging(spark, medium_dir):
+    found = {row.puuid: row for row in JOBS["player_communities"](spark, medium_dir).collect()}
+    links = links_by_brute_force(read_table(spark, medium_dir, "participants"))
+    for group in {row.group_id for row in found.values() if row.group_size > 30}:
+        own = [link for link in links if found[link[0]].group_id == group]
+        reached, _ = modularity_of(own, {puuid: row.community_id for puuid, row in found.items()})
+        assert reached >= greedy_modularity(own) - 0.05
+
+
+def test_joins_and_tasks_find_the_same_communities(spark, monkeypatch):
+    dice = random.Random(1)
+    rings = [("large", 90), ("small", 12)]
+    links = [
+        (f"{name}{n}", f"{name}{(n + step) % size}", dice.randint(3, 6), name)
+        for name, size in rings
+        for n in range(size)
+        for step in (1, dice.randint(2, 5))
+    ]
+    edges = components.both_directions(spark.createDataFrame(links, ["node", "neighbour", "weight", "component"]))
+    in_tasks = modularity.modularity_communities(edges).toArrow()
+    monkeypatch.setattr(modularity, "MAX_EDGES_IN_A_TASK", 15)
+    assert_same(modularity.modularity_communities(edges), in_tasks)
