@@ -50,13 +50,14 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     named. Without items nothing is hit; no documents give no rows.
     """
     require_counts(window_words=window_words)
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
+    items = benchmark.select(*[F.col(name).cast("string").alias(name) for name in ("item_id", "text")])
     listed = map_texts(
         items, partial(_windows, window_words), "windows array<struct<words: array<string>, shingles: array<long>>>"
     )
     windows = stage(listed.select("item_id", F.inline("windows")).withColumn("window", F.array_join("words", " ")))
     widths = [row[0] for row in windows.select(F.size("words") - F.size("shingles") + 1).distinct().collect()]
-    tokens = windows.select("window", F.size("words").alias("length"), F.posexplode("shingles").alias("offset", "shingle"))
+    placed = F.posexplode("shingles").alias("offset", "shingle")
+    tokens = windows.select("window", F.size("words").alias("length"), placed)
 
     texts = keyed_texts(docs)
     counted = texts.select("text").mapInArrow(partial(_count, widths, _bit_filter(tokens)), "shingle long, seen long")

@@ -12,7 +12,8 @@ CONTAINERS = frozenset(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = CONTAINERS | HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure legend li ol p pre summary table tbody td tfoot th thead tr ul".split()
+    """blockquote caption dd dl dt figcaption figure legend li ol p pre summary
+    table tbody td tfoot th thead tr ul""".split()
 )
 _EMPTY = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _MUTE = frozenset("audio button canvas object select svg template video".split())

@@ -114,8 +114,8 @@ def _template(notice: Notice, by_name: bool, vocabulary: list[bytes], idf: np.nd
 
 def _scan(vocabulary: list[bytes], templates: list[_Template], min_score: float, texts: pa.Array) -> dict:
     words, codes = _encode(texts, vocabulary)
-    looked_up = np.flatnonzero(np.isin(codes, [template.codes[at] for template in templates for at in template.indexed]))
-    matches = defaultdict(list)
+    indexed = [template.codes[at] for template in templates for at in template.indexed]
+    looked_up, matches = np.flatnonzero(np.isin(codes, indexed)), defaultdict(list)
     for template in templates:
         for text, start, score in _places(template, words, codes, looked_up, min_score):
             matches[text].append((template.label, template.by_name, start, score))

@@ -167,7 +167,7 @@ def _sketch(rule: _Rule, texts: pa.Array) -> dict:
 
 
 def _sets_of(nodes: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
-    """``node, halves, shingles``. Sets are larger than their texts, so they are made again for the few that need them."""
+    """``node, halves, shingles``. Sets are larger than their texts, so they are made again where needed."""
 
     def shingle(batch: pa.Array) -> dict:
         sets = _shingle_sets(rule, batch)

@@ -109,8 +109,8 @@ def fit_quality_model(
         yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
 
     labelled = skew_join(statistics, agreed, "doc_id").select("label", "statistics")
-    moments = np.zeros((2, size + 1, size + 1))
-    for cell, total in labelled.mapInArrow(second_moments, "cell long, total double").groupBy("cell").sum("total").collect():
+    cells, moments = labelled.mapInArrow(second_moments, "cell long, total double"), np.zeros((2, size + 1, size + 1))
+    for cell, total in cells.groupBy("cell").sum("total").collect():
         moments.flat[cell] = total
     return _from_moments(moments, pooling, diagonal)
 
@@ -161,7 +161,8 @@ def _from_moments(moments: np.ndarray, pooling: float, diagonal: float) -> Quali
     for count, sums in zip(counts, moments):
         # A class with few rows leans further on the pooled covariance.
         own = (1 - pooling) * count / (count + size)
-        factor = np.linalg.cholesky((1 - diagonal) * (own * covariance(sums) + (1 - own) * pooled) + diagonal * variances)
+        blended = own * covariance(sums) + (1 - own) * pooled
+        factor = np.linalg.cholesky((1 - diagonal) * blended + diagonal * variances)
         classes.append(Gaussian(sums[0, 1:] / count, np.tril(np.linalg.pinv(factor)), np.log(count / counts.sum())))
     return QualityModel(*classes)
 

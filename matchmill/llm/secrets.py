@@ -130,9 +130,9 @@ def _candidates(texts: pa.Array) -> dict:
 def _matches(text: str) -> Iterator[tuple]:
     for number, rule in enumerate(RULES):
         for match in re.finditer(rule.pattern, text, re.ASCII):
-            start, end = match.span(match.lastindex)
-            if end - start >= rule.min_length:
-                yield start, number, end, hashlib.sha256(text[start:end].encode()).digest(), _looks_random(text[start:end])
+            value, (start, end) = match[match.lastindex], match.span(match.lastindex)
+            if len(value) >= rule.min_length:
+                yield start, number, end, hashlib.sha256(value.encode()).digest(), _looks_random(value)
 
 
 def _looks_random(value: str) -> bool:

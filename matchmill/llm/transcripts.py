@@ -42,7 +42,7 @@ _PRIOR_LINES = 100
 
 
 class TurnModel(NamedTuple):
-    """Log probabilities. Each row is a state, or in the last place the start; columns are next states, then features."""
+    """Log probabilities. Rows are the states and lastly the start; columns are next states, then features."""
 
     table: np.ndarray
 
@@ -184,7 +184,8 @@ def _expected_counts() -> np.ndarray:
         reply, name = ("assistant", "first name") if role == "user" else ("user", "second name")
         steps = {**{(other, True): 0.5 for other in ROLES}, (reply, True): 30, (role, False): 70}
         if opens:
-            markers = counts(_MARKERS, {role: 60, name: 15 if role != "system" else 1, "none": 15, "other name": 3}, 0.2)
+            named = 1 if role == "system" else 15
+            markers = counts(_MARKERS, {role: 60, name: named, "none": 15, "other name": 3}, 0.2)
             layouts = counts(_LAYOUTS, {"first": 20, "marked": 65, "after gap": 3, "after gap, no markers": 12}, 0.02)
         else:
             markers = counts(_MARKERS, {"none": 95, "other name": 2, "stray label": 1}, 0.5)

@@ -15,6 +15,10 @@ SPARK_SEED = 42
 ODD = [None, "", "a", "ab" * 40, "😀é" * 30, *[prose(n, 30)[:n] for n in range(18, 70)], prose(1, 20_000)]
 
 
+def short_hash(data):
+    return xxhash.xxh64_intdigest(data, SPARK_SEED) >> 32
+
+
 def brute_force(spark, texts):
     """The anchors of each text. Only the hashes of the inner strings are taken from Spark."""
     encoded = {text: (text or "").encode() for text in texts}
@@ -25,9 +29,9 @@ def brute_force(spark, texts):
         ranks = [rank[data[at : at + S]] for at in range(len(data))]
         for at in range(len(data) - K + 1):
             if min(ranks[at : at + K - S + 1]) in (ranks[at], ranks[at + K - S]):
-                yield (at + 1) << 32 | xxhash.xxh64_intdigest(data[at : at + K], SPARK_SEED) >> 32
+                yield (at + 1) << 32 | short_hash(data[at : at + K])
 
-    return {text: [*anchors(data)] or [xxhash.xxh64_intdigest(data, SPARK_SEED) >> 32] for text, data in encoded.items()}
+    return {text: [*anchors(data)] or [short_hash(data)] for text, data in encoded.items()}
 
 
 def edit(text, following):

@@ -16,6 +16,8 @@ TWO = "In winter the wheel froze, so the miller slept. In spring, he woke; the r
 MENU = '<div><ul><li><a href="/">Home</a><li><a href="/a">About us, and more.</a></ul></div>'
 BODY = f"<h1>Mill</h1><p>{ONE}<h2>Later</h2><ul><li>ice<li>mud</ul><p>{TWO}<p>End"
 TEXT = f"Mill\n{ONE}\nLater\nice\nmud\n{TWO}\nEnd"
+SCRAPS = ["<", "</", ">", "<p>", "<td>", "</p>", "<li>", "<h1>", "header", "a href", '="', "x ", "&"]
+ODD_ROWS = [(1, None, None, ""), (None, "u", "", ""), *[(2, "u", BODY, TEXT)] * 2]
 
 
 @pytest.mark.parametrize(
@@ -23,12 +25,15 @@ TEXT = f"Mill\n{ONE}\nLater\nice\nmud\n{TWO}\nEnd"
     [
         f'{MENU}<div class="x1">Buy now!</div><div class="x2">{BODY}</div><div class="x3">© 2020, the mill.</div>',
         f'<table><tr><td class="l">{MENU}<p>Since 1850.<td class="r">{BODY}</table>',
-        f'<main><article>{BODY}</article><section id="comments">{f"<article><p>{ONE * 3}</article>" * 9}</section></main>',
+        f'<main><article>{BODY}</article>'
+        f'<section id="comments">{f"<article><p>{ONE * 3}</article>" * 9}</section></main>',
         f'<div><article>{BODY}</article><div class="x9">{f"<p>{TWO * 3}" * 9}</div></div>',
-        f'<article>{BODY}<div class="adBox">{ONE}</div><form><p>{TWO}</form><ul class="x"><li><a href="/">{ONE}</a></ul>',
-        f'<form><header><h1>Site</h1></header><div class="page has-sidebar"><div>{BODY}</div><aside>{ONE}</aside></div>',
-        f'<div role="main">{BODY}<p hidden>{ONE}<p style="display: none">{TWO}</div><div class="cookie-bar">{ONE * 9}</div>',
-        f"<article><header><h1>Mill</h1><p>By Sam</header><section>{BODY[13:]}</section><footer>Tags</footer></article>",
+        f'<article>{BODY}<div class="adBox">{ONE}</div><form><p>{TWO}</form>'
+        f'<ul class="x"><li><a href="/">{ONE}</a></ul>',
+        f'<form><header><h1>Site</h1></header><div class="page has-sidebar"><div>{BODY}</div><aside>{ONE}</aside>',
+        f'<div role="main">{BODY}<p hidden>{ONE}<p style="display: none">{TWO}</div>'
+        f'<div class="cookie-bar">{ONE * 9}</div>',
+        f"<article><header><h1>Mill</h1><p>By Sam</header><section>{BODY[13:]}</section><footer>Tags</footer>",
         f'{MENU}<div class="x1"><h1>Mill</h1><div class="x2">{BODY[13:]}</div></div><div>© the mill</div>',
     ],
 )
@@ -54,14 +59,14 @@ def test_markup_is_decoded_however_broken(page, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(["<", "</", ">", "<p>", "<td>", "</p>", "<li>", "<h1>", "header", "a href", '="', "x ", "&"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_tidy_lines(parts):
     assert all(line and line == " ".join(line.split()) for line in main_text("".join(parts)).splitlines())
 
 
 @pytest.mark.parametrize(
     "cases",
-    [[], [(1, None, None, ""), (None, "u", "", ""), *[(2, "u", BODY, TEXT)] * 2, (3, "u", "<p>a." * 99_999, "\na." * 99_999)]],
+    [[], [*ODD_ROWS, (3, "u", "<p>a." * 99_999, "\na." * 99_999)]],
     ids=["no rows", "odd rows"],
 )
 def test_every_row_gets_a_text(spark, cases):

@@ -72,6 +72,6 @@ def test_query_on_sample_documents(spark, small_dir):
     assert len(found) == len(texts) and any(row.n_base for row in found)
     for row in found:
         places = dict(named_places(texts[row.doc_id]))
-        expected = len(places), min(places, default=None), max(places, default=None), ",".join(sorted({*places.values()}))
-        assert (row.n_base, row.first_word, row.last_word, row.base_labels) == expected
+        assert (row.first_word, row.last_word) == (min(places, default=None), max(places, default=None))
+        assert (row.n_base, row.base_labels) == (len(places), ",".join(sorted({*places.values()})))
         assert set(places.values()) <= set(row.labels.split(",")) and (0 < row.score <= 1) == bool(row.labels)

@@ -64,7 +64,8 @@ def test_blocks_can_be_measured_in_characters(spark):
 
 def test_odd_rows_and_pooled_sources_are_all_scheduled(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_LANES", 2)
-    rows = [(1, "twin", "a")] * 30 + [(None, None, "b")] * 20 + [(2, "", None), (3, prose(1, 99_999), "c"), (4, "", "d")]
+    rows = [(1, "twin", "a")] * 30 + [(None, None, "b")] * 20
+    rows += [(2, "", None), (3, prose(1, 99_999), "c"), (4, "", "d")]
     found = mix_sources(sourced(spark, rows), block_size=1).collect()
     assert bag(row[:3] for row in found if row.epoch == 0) == bag(rows)
     assert sorted(row.slot for row in found) == list(range(len(found)))

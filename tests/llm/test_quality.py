@@ -74,7 +74,9 @@ def test_dropping_keeps_the_good_rows_with_their_columns(spark):
 
 
 def test_held_out_accuracy_on_sample_documents(spark, medium_dir):
-    truth, found = dict(sample(medium_dir, "labels", "doc_id", "quality")), run_quality_scores(spark, medium_dir).collect()
+    truth = dict(sample(medium_dir, "labels", "doc_id", "quality"))
+    found = run_quality_scores(spark, medium_dir).collect()
     assert all(row.held_out == held_out(row.doc_id) and row.predicted == (row.score >= 0.3) for row in found)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in found if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        judged = [row for row in found if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in judged]) > 0.9

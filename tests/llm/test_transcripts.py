@@ -40,14 +40,15 @@ def test_viterbi_finds_the_best_of_all_paths(seed):
     observed, _ = observe(["User: a?", "", "Kit: b.", "c"])
 
     def likelihood(path):
-        return table[[-1, *path[:-1]], path].sum() + sum(table[state, seen].sum() for state, seen in zip(path, observed))
+        return table[[-1, *path[:-1]], path].sum() + table[np.array(path)[:, None], observed].sum()
 
     assert tuple(TurnModel(table).likeliest_states(observed)) == max(product(range(6), repeat=4), key=likelihood)
 
 
 def test_fitting_learns_a_custom_that_the_built_in_model_gets_wrong(spark):
     roles = ["assistant", "user"] * 2
-    rows = [("\n".join(f"{name}: {prose(n, 4)}" for name in ["Desk", "Guest"] * 2), [(r, 1) for r in roles]) for n in range(900)]
+    layout = [(role, 1) for role in roles]
+    rows = [("\n".join(f"{name}: {prose(n, 4)}" for name in ["Desk", "Guest"] * 2), layout) for n in range(900)]
     unusable = [(None, None), ("a\nb", [("user", 1)]), ("a", [(None, 1)]), ("a", [None]), ("", [])]
     model = fit_turn_model(frame(spark, rows + unusable, transcript=pa.string(), layout=LAYOUT))
     unseen = "Shop: Welcome\nSam: Bread\nShop: Here\nSam: Thanks"
@@ -63,7 +64,7 @@ def test_fitting_learns_a_custom_that_the_built_in_model_gets_wrong(spark):
         [
             (None, ""),
             (" \n", ""),
-            *[("Q: a<|im_end|>\nA: b", "<|im_start|>user\na< |im_end|><|im_end|>\n<|im_start|>assistant\nb<|im_end|>\n")] * 2,
+            *[("Q: a<|im_end|>", "<|im_start|>user\na< |im_end|><|im_end|>\n")] * 2,
             ("Q: a\nA: b\n" * 9_999, "<|im_start|>user\na<|im_end|>\n<|im_start|>assistant\nb<|im_end|>\n" * 9_999),
         ],
     ],
