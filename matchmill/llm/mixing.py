@@ -18,12 +18,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
+from matchmill.functions.columns import quoted
+from matchmill.llm.arrays import bounds_of
 
 # Divisible by 1 to 10 and by 100, so that the usual fractions and whole percentages are exact.
 PERIOD = 25_200
 MAX_LANES = 1_000
 SCHEDULE_COLUMNS = ("target_weight", "epoch", "block", "release", "deadline", "slot", "position")
 _BUCKETS_PER_PARTITION = 16
+_LANE = pa.struct(
+    {"lane": pa.int64(), "source": pa.string(), "pooled": pa.bool_(), "total": pa.int64(), "share": pa.int64()}
+)
 
 
 def mix_sources(
@@ -54,7 +59,7 @@ def mix_sources(
         raise ValueError("temperature must be positive, and weights finite and not negative")
     spark = docs.sparkSession
     rows = docs.select(
-        F.struct("*").alias("doc"),
+        *[F.col(quoted(name)).alias(f"own_{at}") for at, name in enumerate(docs.columns)],
         F.col("source").cast("string").alias("source"),
         F.greatest(F.lit(1) if size is None else size, F.lit(1)).cast("long").alias("size"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1).alias("draw"),
@@ -89,7 +94,7 @@ def mix_sources(
             }
         )
     )
-    own = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in SCHEDULE_COLUMNS]
+    own = [F.col(f"own_{at}").alias(name) for at, name in enumerate(docs.columns) if name not in SCHEDULE_COLUMNS]
     return scheduled.select(*own, *SCHEDULE_COLUMNS)
 
 
@@ -109,22 +114,21 @@ def pfair_period(shares: Sequence[int]) -> list[list[int]]:
 
 def _lanes(rows: DataFrame, weights: Mapping[str | None, float] | None, temperature: float) -> pa.Table:
     """``lane, source, pooled, total, share``: a row for each weight given, or at most `MAX_LANES` and one more."""
-    census = rows.groupBy("source").agg(F.sum("size").alias("total"))
+    census = rows.groupBy("source").agg(F.sum("size").alias("total")).orderBy(F.desc("total"), "source")
     if weights is None:
-        found = census.orderBy(F.desc("total"), "source").limit(MAX_LANES + 1).collect()
+        found = census.limit(MAX_LANES + 1).collect()
         lanes = [(source, False, total) for source, total in found[:MAX_LANES]]
         if len(found) > MAX_LANES:
             lanes.append((None, True, census.agg(F.sum("total")).first()[0] - sum(lane[2] for lane in lanes)))
         wanted = [(total / lanes[0][2]) ** (1 / temperature) for _, _, total in lanes]
     else:
-        named = census.where(F.col("source").isin(list(weights)) | F.isnull("source")).orderBy(F.desc("total"), "source")
+        named = census.where(F.col("source").isin(list(weights)) | F.isnull("source"))
         lanes = [(source, False, total) for source, total in named.collect() if weights.get(source)]
         wanted = [weights[source] for source, _, _ in lanes]
     shares = [max(round(PERIOD * weight / sum(wanted)), 1) for weight in wanted]
     divisor = math.gcd(*shares)
-    columns = {"lane": pa.int64(), "source": pa.string(), "pooled": pa.bool_(), "total": pa.int64(), "share": pa.int64()}
     listed = [(number, *lane, share // divisor) for number, (lane, share) in enumerate(zip(lanes, shares))]
-    return pa.Table.from_struct_array(pa.array(listed, pa.struct(columns)))
+    return pa.Table.from_struct_array(pa.array(listed, _LANE))
 
 
 def _mixture_length(turns: list[list[int]], totals: list[int], block_size: int, repeat: bool) -> int:
@@ -143,10 +147,10 @@ def _with_offsets(rows: DataFrame, lanes: pa.Table) -> DataFrame:
     """Add each row's lane, and its ``offset``: the size of all that the lane has before it in shuffled order.
 
     A lane is cut by the draw into buckets, more of them the larger it is, and each is summed by itself. Their number,
-    and so the size of the broadcast, follows from the numbers of shuffle partitions and lanes.
+    and so the size of what is collected and broadcast, follows from the numbers of shuffle partitions and lanes.
     """
-    all_buckets = _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = F.ceil(F.col("total") / max(sum(lanes["total"].to_pylist()), 1) * all_buckets)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = F.ceil(F.col("total") / max(sum(lanes["total"].to_pylist()), 1) * partitions * _BUCKETS_PER_PARTITION)
     pool = next((lane["lane"] for lane in lanes.to_pylist() if lane["pooled"]), None)
     known = rows.sparkSession.createDataFrame(lanes)
     names = known.where("NOT pooled").select("lane", F.col("source").alias("name"))
@@ -156,12 +160,11 @@ def _with_offsets(rows: DataFrame, lanes: pa.Table) -> DataFrame:
         .join(F.broadcast(known.drop("source")), "lane")
         .withColumn("bucket", F.floor(F.col("draw") / 2.0**63 * buckets))
     )
-
-    def before(partition: list[str], order: list[str]) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("size").over(earlier) - F.col("size")
-
-    sums = placed.groupBy("lane", "bucket").agg(F.sum("size").alias("size"))
-    starts = sums.select("lane", "bucket", before(["lane"], ["bucket"]).alias("start"))
-    offset = F.col("start") + before(["lane", "bucket"], ["draw", "source", "size"])
+    sums = placed.groupBy("lane", "bucket").agg(F.sum("size").alias("size")).toArrow()
+    sums = sums.sort_by([("lane", "ascending"), ("bucket", "ascending")])
+    before = bounds_of(sums["size"].to_numpy())[:-1] - bounds_of(lanes["total"].to_numpy())[sums["lane"].to_numpy()]
+    starts = rows.sparkSession.createDataFrame(sums.drop_columns("size").append_column("start", [before]))
+    in_bucket = Window.partitionBy("lane", "bucket").orderBy("draw", "source", "size")
+    so_far = F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    offset = F.col("start") + so_far - F.col("size")
     return placed.join(F.broadcast(starts), ["lane", "bucket"]).withColumn("offset", offset)
