@@ -9,6 +9,7 @@ An anchor is one long: its position, from 1, above the 32-bit hash of its k-mer.
 
 import json
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,12 +28,15 @@ def syncmers(data: Column, k: int = K, s: int = S) -> Column:
         raise ValueError("s must be at least 1 and at most k - 2")
 
     def select(content: Column, hashes: Column) -> Column:
-        kmers = F.octet_length(content) - k + 1
-        edges = F.zip_with(F.slice(hashes, 1, kmers), F.slice(hashes, k - s + 1, kmers), _lower)
-        middles = _sliding_minimum(F.slice(hashes, 2, kmers + k - s - 2), k - s - 1)
-        closed = F.zip_with(edges, middles, lambda edge, middle: edge <= middle)
-        starts = _let(closed, lambda chosen: F.filter(F.sequence(F.lit(1), kmers), lambda _, at: chosen[at]))
-        return F.transform(starts, lambda start: _anchor(start, F.substring(content, start, k)))
+        def anchor_if_closed(edge: Column, at: Column) -> Column:
+            # Nested to the right, the test ends at the first lower hash, which on average is about the fifth.
+            tests = [edge <= hashes[at + inner] for inner in range(k - s - 1, 0, -1)]
+            closed = reduce(lambda later, test: test & later, tests)
+            return F.when(closed, _anchor(at + 1, F.substring(content, at + 1, k)))
+
+        lasts = F.slice(hashes, k - s + 1, F.size(hashes))
+        edges = F.transform(lasts, lambda last, at: F.least(hashes[at], last))
+        return F.array_compact(F.transform(edges, anchor_if_closed))
 
     def anchors(content: Column) -> Column:
         starts = F.sequence(F.lit(1), F.octet_length(content) - s + 1)
@@ -70,7 +74,7 @@ def written(anchors: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The Jaccard similarity of two fingerprints, over anchors in place or over hashes anywhere, whichever is higher."""
+    """The Jaccard similarity of two fingerprints: of anchors in place or of hashes anywhere, whichever is higher."""
 
     def jaccard(left: Column, right: Column) -> Column:
         return _let(F.size(F.array_intersect(left, right)), lambda both: both / (F.size(left) + F.size(right) - both))
@@ -113,7 +117,8 @@ def fingerprint_documents(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
     A null text is empty, long texts count whole, and equal texts have equal fingerprints. Where inner hashes tie, an
     edge wins. Ids are only passed on. No rows give no rows.
     """
-    return _with_anchors(_filled(docs), k, s).select("doc_id", "anchors", written(F.col("anchors")).alias("fingerprint"))
+    fingerprint = written(F.col("anchors")).alias("fingerprint")
+    return _with_anchors(_filled(docs), k, s).select("doc_id", "anchors", fingerprint)
 
 
 def edit_sensitivity(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
@@ -172,9 +177,11 @@ def _in_ranges(texts: DataFrame) -> DataFrame:
     very often is almost surely among them, and is made single before it is shuffled.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    drawn = texts.select("doc_id", "text_hash").orderBy(F.rand(0)).take(min(partitions * _RANGES_PER_PARTITION, MAX_RANGES))
+    wanted = min(partitions * _RANGES_PER_PARTITION, MAX_RANGES)
+    drawn = texts.select("doc_id", "text_hash").orderBy(F.rand(0)).take(wanted)
     starts = sorted(set(drawn), key=lambda row: (row.doc_id is not None, row.doc_id or 0, row.text_hash))
-    bounds = F.from_json(F.lit(json.dumps([row.asDict() for row in starts])), "array<struct<doc_id long, text_hash long>>")
+    listed = json.dumps([row.asDict() for row in starts])
+    bounds = F.from_json(F.lit(listed), "array<struct<doc_id long, text_hash long>>")
 
     key, count = F.col("key"), max(len(starts), 1)
     steps = F.lit([2**power for power in reversed(range(count.bit_length()))])
@@ -190,6 +197,7 @@ def _in_ranges(texts: DataFrame) -> DataFrame:
         .unionByName(firsts)
         .withColumn("range", F.pmod(F.col("at") - F.col("is_guest").cast("int"), F.lit(count)))
         .withColumn("wrapped", F.col("at") < 0)
+        .repartitionById(partitions, "range")
     )
 
 
@@ -198,23 +206,6 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def _lower(one: Column, other: Column) -> Column:
-    return F.least(one, other)
-
-
-def _sliding_minimum(values: Column, width: int) -> Column:
-    """The minimum of every ``width`` consecutive values, by doubling the width covered."""
-    covered = 1
-    while step := min(covered, width - covered):
-
-        def widen(minima: Column, step: int = step) -> Column:
-            count = F.size(minima) - step
-            return F.zip_with(F.slice(minima, 1, count), F.slice(minima, step + 1, count), _lower)
-
-        values, covered = _let(values, widen), covered + step
-    return values
-
-
 def _anchor(position: Column, kmer: Column) -> Column:
     return position.cast("long") * _POSITION + F.shiftrightunsigned(F.xxhash64(kmer), 32)
 
