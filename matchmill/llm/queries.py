@@ -12,7 +12,7 @@ from matchmill.llm.mixing import SCHEDULE_COLUMNS, mix_sources
 from matchmill.llm.near_duplicates import near_duplicate_groups
 from matchmill.llm.quality import MIN_SCORE, is_held_out, quality_scores
 from matchmill.llm.repeats import remove_repeats
-from matchmill.llm.secrets import BASE_KINDS, scan_secrets
+from matchmill.llm.secret_scan import BASE_KINDS, scan_secrets
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
