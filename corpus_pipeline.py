@@ -12,7 +12,7 @@ from matchmill.llm.frames import on_all_cores, read_plain_table, stage
 from matchmill.llm.mixing import mix_sources
 from matchmill.llm.near_duplicates import drop_near_duplicates
 from matchmill.llm.quality import drop_low_quality
-from matchmill.llm.secrets import redact_secrets
+from matchmill.llm.secret_scan import redact_secrets
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
