@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -42,9 +42,9 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: Callable[...,
     command.add_argument("--save-as", choices=list(WRITE_OPTIONS), default="parquet", help="format for --save-to")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    jobs = all_jobs()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run the command line, over `all_jobs` unless others are given."""
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(prog="matchmill", description="Run a job, or 'list' to see them all.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     commands.add_parser("list", description="List the jobs.")

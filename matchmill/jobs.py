@@ -3,6 +3,7 @@
 import importlib
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     for name in JOB_PACKAGES:
         package = importlib.import_module(f"matchmill.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(found.name))
-            jobs.update({key.removeprefix(_PREFIX): job for key, job in members.items() if key.startswith(_PREFIX)})
+            jobs.update(jobs_in(importlib.import_module(found.name)))
     return jobs
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of one module."""
+    return {key.removeprefix(_PREFIX): job for key, job in vars(module).items() if key.startswith(_PREFIX)}

@@ -88,6 +88,28 @@ def work_done(spark):
     work.rows_read = sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in on_record)
 
 
+def lose_one_map_output(context, shuffles):
+    """Make Spark forget what the first task of each shuffle wrote, and return a check of how many were redone."""
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager().blockManagerId()
+    complete = {shuffle: tasks for shuffle in shuffles if (tasks := tracker.getNumAvailableOutputs(shuffle))}
+    for shuffle in complete:
+        tracker.unregisterMapOutput(shuffle, 0, executor)
+    return lambda: sum(tracker.getNumAvailableOutputs(shuffle) == tasks for shuffle, tasks in complete.items())
+
+
+def all_plans_of(spark, job):
+    """The plans of everything that a job runs before it returns, checkpoints included, and that of its result."""
+    bus, store = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+
+    def mark():
+        spark.sql("SELECT 1").collect()
+        bus.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first, last_plan = mark(), job()._jdf.queryExecution().executedPlan().toString()
+    return last_plan + "".join(store.execution(n).get().physicalPlanDescription() for n in range(first, mark()))
+
+
 def _plain(table):
     table = table if isinstance(table, pa.Table) else table.toArrow()
     fields = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]

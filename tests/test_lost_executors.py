@@ -3,16 +3,7 @@
 import pytest
 
 from matchmill.operators import joins
-from tests.compare import JOBS, SQL, answer, assert_same, like_a_cluster
-
-
-def lose_one_map_output(context, shuffles):
-    """Make Spark forget what the first task of each shuffle wrote, and return a check of how many were redone."""
-    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager().blockManagerId()
-    complete = {shuffle: tasks for shuffle in shuffles if (tasks := tracker.getNumAvailableOutputs(shuffle))}
-    for shuffle in complete:
-        tracker.unregisterMapOutput(shuffle, 0, executor)
-    return lambda: sum(tracker.getNumAvailableOutputs(shuffle) == tasks for shuffle, tasks in complete.items())
+from tests.compare import JOBS, SQL, answer, assert_same, like_a_cluster, lose_one_map_output
 
 
 @pytest.mark.parametrize("name", ["data_quality_audit", "match_dimension", "play_sessions", "player_recent_form"])

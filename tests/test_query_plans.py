@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tests.builders import fetch, land
-from tests.compare import JOBS, like_a_cluster
+from tests.compare import JOBS, all_plans_of, like_a_cluster
 
 TOP_LISTS = ["champion_stats", "player_stats", "combat_stats", "top_game_versions", "value_counts"]
 DECLARATIVE = [
@@ -21,24 +21,11 @@ def plan_of(spark, data_dir, name, **options):
     return JOBS[name](spark, data_dir, **options)._jdf.queryExecution().executedPlan().toString()
 
 
-def all_plans_of(spark, data_dir, name):
-    """The plans of everything that a job runs before it returns, checkpoints included, and that of its result."""
-    bus, store = spark.sparkContext._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
-
-    def latest():
-        bus.waitUntilEmpty()
-        return store.executionsList(store.executionsCount() - 1, 1).head().executionId()
-
-    spark.sql("SELECT 1").collect()
-    before, last = latest(), plan_of(spark, data_dir, name)
-    return last + "".join(store.execution(n + 1).get().physicalPlanDescription() for n in range(before, latest()))
-
-
 @pytest.mark.parametrize("name", DECLARATIVE)
 def test_rows_stay_in_the_jvm_and_no_join_is_a_product(spark, small_dir, name):
-    plans = all_plans_of(spark, small_dir, name)
+    plans = all_plans_of(spark, lambda: JOBS[name](spark, small_dir))
     with like_a_cluster(spark):
-        plans += all_plans_of(spark, small_dir, name)
+        plans += all_plans_of(spark, lambda: JOBS[name](spark, small_dir))
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop", plans)
 
 
