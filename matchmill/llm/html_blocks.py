@@ -53,6 +53,7 @@ class TagPath:
     parent: "TagPath | None"
     furniture: bool = False
     children: dict = field(default_factory=dict, repr=False)
+    elements: int = 0
     blocks: int = 0
     length: int = 0
     punctuation: int = 0
@@ -95,6 +96,7 @@ def parse_page(page: str) -> tuple[list[TagPath], list[tuple[TagPath, str, int]]
             if (role, name, furniture) not in path.children:
                 paths.append(path.children.setdefault((role, name, furniture), TagPath(role, path, furniture)))
             path = path.children[role, name, furniture]
+            path.elements += 1
         muted = muted or hidden or tag in _MUTE or (furniture and tag == "span" and not open_tags["pre"])
         stack.append(_Open(tag, path, linked or (tag == "a" and "href" in attributes.lower()), muted))
         open_tags[tag] += 1

@@ -6,8 +6,10 @@ over the tree so that headings and lists share the score of the paragraphs besid
 What authors declare (``<nav>``, ``class="ad"``, ``<article>``) weighs on the score, but a page needs none of it.
 """
 
+import math
 import re
 from collections import Counter
+from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
@@ -20,8 +22,9 @@ from matchmill.llm.html_blocks import CONTAINERS, FURNITURE_TAGS, HEADINGS, TagP
 THRESHOLD = 0.5
 # The share of a score that is left after smoothing carries it into, or out of, a layout element.
 _INWARD, _OUTWARD = 0.85, 0.3
-# The weight of text outside a declared article or main part, by whether that part has the page's headline.
-_OUTSIDE = {True: 0.001, False: 0.3}
+# The weight of text that one sign speaks against, and of text outside a declared article that has the headline too.
+_UNLIKELY, _RULED_OUT = 0.3, 0.001
+_RECORD_TAGS = frozenset(["article", "div", "li"])
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،।]")
 
 
@@ -46,9 +49,12 @@ def main_text(page: str, threshold: float = THRESHOLD) -> str:
         path.length += len(text)
         path.punctuation += len(_PUNCTUATION.findall(text))
         path.linked += min(linked, len(text))
-    furniture, weights = _declared(paths)
-    smoothed = _smoothed(paths, {path: _fused(path) * weights[path] * (path not in furniture) for path in paths})
-    scores = {path: smoothed[path] * _prose_share(path) for path in paths if path.blocks and path not in furniture}
+    furniture = _furniture(paths)
+    paths = [path for path in paths if path not in furniture]
+    records = _records(paths)
+    weights = _weights(paths, records)
+    smoothed = _smoothed(paths, {path: _fused(path, records[path]) * weights[path] for path in paths}, records)
+    scores = {path: smoothed[path] * _prose_share(path) for path in paths if path.blocks}
     bar = threshold * max(scores.values(), default=0)
     return "\n".join(text for path, text, _ in blocks if scores.get(path, 0) >= bar and scores.get(path, 0) > 0)
 
@@ -57,12 +63,26 @@ def _extract(threshold: float, pages: pa.Array) -> dict:
     return {"text": pa.array([main_text(page or "", threshold) for page in pages.to_pylist()], pa.string())}
 
 
-def _fused(path: TagPath) -> float:
-    """The geometric mean of a path's text length and punctuation, each in total and per block. Links do not count."""
+def _records(paths: list[TagPath]) -> dict[TagPath, int]:
+    """Over how many records each path's text is spread: repeated layout elements that each have several parts.
+
+    Reader comments and teasers are laid out like that, and an article is not.
+    """
+    records = {None: 1}
+    for path in paths:
+        parts = [path.blocks, *(child.elements for child in path.children.values())]
+        is_record = path.tag in _RECORD_TAGS and sum(count >= path.elements for count in parts) > 1
+        records[path] = max(records[path.parent], path.elements * is_record)
+    return records
+
+
+def _fused(path: TagPath, records: int) -> float:
+    """The geometric mean of a path's text length and punctuation, each per record and per block. Links do not count."""
     if not path.blocks:
         return 0.0
     length, punctuation = path.length - path.linked, path.punctuation + 1
-    return (length * (length / path.blocks) * punctuation * (punctuation / path.blocks)) ** 0.25
+    ratios = [amount / unit for amount in (length, punctuation) for unit in (min(records, path.blocks), path.blocks)]
+    return math.prod(ratios) ** 0.25
 
 
 def _prose_share(path: TagPath) -> float:
@@ -70,39 +90,57 @@ def _prose_share(path: TagPath) -> float:
     return 1.0 if path.tag in HEADINGS else min(1.0, 2 * (1 - path.linked / path.length))
 
 
-def _declared(paths: list[TagPath]) -> tuple[set[TagPath], dict[TagPath, float]]:
-    """The paths under something marked as furniture, and a weight by which those outside the article count less."""
+def _under(paths: list[TagPath], is_top: Callable[[TagPath], bool]) -> set[TagPath]:
+    """The paths that pass a test, and all paths below them."""
+    found = set()
+    for path in paths[1:]:
+        if path.parent in found or is_top(path):
+            found.add(path)
+    return found
+
+
+def _furniture(paths: list[TagPath]) -> set[TagPath]:
+    """The paths that the markup declares not to be the article. A mark on what wraps the whole page does not count."""
     length, headlines = Counter(), Counter()
     for path in reversed(paths):
         length[path] += path.length
         headlines[path] += path.tag in ("h1", "main")
         length[path.parent] += length[path]
         headlines[path.parent] += headlines[path]
+    in_article = _under(paths, lambda path: path.tag == "article")
+    in_main = _under(paths, lambda path: path.tag == "main")
 
-    furniture, within = set(), {"article": set(), "main": set()}
-    for path in paths[1:]:
+    def is_furniture(path: TagPath) -> bool:
         wraps_page = path.tag not in FURNITURE_TAGS and headlines[path] and 2 * length[path] > length[paths[0]]
-        is_title = path.tag == "header" and any(path.parent in inside for inside in within.values())
+        is_title = (path.tag == "header" or headlines[path]) and (path in in_article or path in in_main)
         beside_title = path.parent.tag == "header" and path.tag not in HEADINGS and not headlines[path]
-        if path.parent in furniture or beside_title or (path.furniture and not wraps_page and not is_title):
-            furniture.add(path)
-            continue
-        for tag, inside in within.items():
-            if path.tag == tag or path.parent in inside:
-                inside.add(path)
-
-    weights = dict.fromkeys(paths, 1.0)
-    for inside in within.values():
-        if any(path.blocks for path in inside):
-            outside = _OUTSIDE[any(path.tag == "h1" for path in inside)]
-            weights = {path: weight * (1 if path in inside else outside) for path, weight in weights.items()}
-    return furniture, weights
-
-
-def _smoothed(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
+        is_comment = path.tag == "article" and path.elements > 1 and path.parent in in_article
+        return (path.furniture and not wraps_page and not is_title) or beside_title or is_comment
+
+    return _under(paths, is_furniture)
+
+
+def _weights(paths: list[TagPath], records: dict[TagPath, int]) -> dict[TagPath, float]:
+    """Less than 1 for records, and for paths outside a declared article or main part or far from the headline."""
+    weights = {path: _UNLIKELY if records[path] > 1 else 1.0 for path in paths}
+    headed = {path.parent for path in paths if path.tag == "h1"}
+
+    def favour(inside: set[TagPath], outside: float, min_length: float = 0) -> None:
+        if sum(path.length - path.linked for path in inside) > min_length:
+            weights.update({path: weights[path] * outside for path in paths if path not in inside})
+
+    for tag in ("article", "main"):
+        declared = _under(paths, {path for path in paths if path.tag == tag}.__contains__)
+        favour(declared, _RULED_OUT if declared & headed else _UNLIKELY)
+    # A headline with hardly any text beside it is the name of the site.
+    favour(_under(paths, headed.__contains__), _UNLIKELY, max(path.length - path.linked for path in paths) / 4)
+    return weights
+
+
+def _smoothed(paths: list[TagPath], scores: dict[TagPath, float], records: dict[TagPath, int]) -> dict[TagPath, float]:
     """Each path's score, raised to what is left of any other's after the way between them.
 
-    Only layout elements take something off, and within an article none does.
+    Only layout elements take something off, records the most, and within an article none does.
     """
     in_article, barriers, scores = set(), set(), dict(scores)
     for path in paths[1:]:
@@ -113,9 +151,11 @@ def _smoothed(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPat
     for path in reversed(paths[1:]):
         scores[path.parent] = max(scores[path.parent], scores[path] * (_OUTWARD if path in barriers else 1))
     for path in paths[1:]:
-        # A headline belongs to the text in the element next to it, so it is spared one step outward.
-        carried = scores[path.parent] * (_INWARD if path in barriers else 1)
+        carried = scores[path.parent]
+        if path in barriers:
+            carried *= _OUTWARD if records[path] > records[path.parent] else _INWARD
+        # A headline belongs to the text in the element next to it.
         if path.tag == "h1":
-            carried = max(carried, *(scores[sibling] for sibling in path.parent.children.values()))
+            carried = max(carried, *(scores.get(sibling, 0) for sibling in path.parent.children.values()))
         scores[path] = max(scores[path], carried)
     return scores

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from matchmill.llm.html_text import extract_main_text, main_text
 from matchmill.llm.queries import run_page_text
 from tests.llm.corpus import bag, frame, sample
+from tests.llm.pages import unmarked_page
 
 # Made-up pages.
 ONE = "The mill stood by the river, and it ground all day. Nobody knew, or cared, who had built it."
@@ -24,6 +25,7 @@ ODD_ROWS = [(1, None, None, ""), (None, "u", "", ""), *[(2, "u", BODY, TEXT)] *
     "page",
     [
         f'{MENU}<div class="x1">Buy now!</div><div class="x2">{BODY}</div><div class="x3">© 2020, the mill.</div>',
+        f'<div class="x0"><h1>Site</h1><p>News, daily.</div><div class="x2"><h2>Mill</h2>{BODY[13:]}</div>',
         f'<table><tr><td class="l">{MENU}<p>Since 1850.<td class="r">{BODY}</table>',
         f'<main><article>{BODY}</article>'
         f'<section id="comments">{f"<article><p>{ONE * 3}</article>" * 9}</section></main>',
@@ -41,6 +43,15 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == TEXT
 
 
+def test_ratios_alone_find_the_article_among_comments_and_sidebars():
+    right = extracted = wanted = 0
+    for page, blocks in map(unmarked_page, range(300)):
+        found = main_text(page).splitlines()
+        right += sum(map(len, set(found) & set(blocks)))
+        extracted, wanted = extracted + sum(map(len, found)), wanted + sum(map(len, blocks))
+    assert right / wanted > 0.99 and right / extracted > 0.95
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
