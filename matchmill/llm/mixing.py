@@ -57,7 +57,7 @@ def mix_sources(
     require_counts(block_size=block_size)
     if temperature <= 0 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("temperature must be positive, and weights finite and not negative")
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop(*SCHEDULE_COLUMNS)
     rows = docs.select(
         *[F.col(quoted(name)).alias(f"own_{at}") for at, name in enumerate(docs.columns)],
         F.col("source").cast("string").alias("source"),
@@ -94,7 +94,7 @@ def mix_sources(
             }
         )
     )
-    own = [F.col(f"own_{at}").alias(name) for at, name in enumerate(docs.columns) if name not in SCHEDULE_COLUMNS]
+    own = [F.col(f"own_{at}").alias(name) for at, name in enumerate(docs.columns)]
     return scheduled.select(*own, *SCHEDULE_COLUMNS)
 
 

@@ -126,19 +126,25 @@ def apply_quality_model(statistics: DataFrame, model: QualityModel) -> DataFrame
     return statistics.mapInArrow(score, "doc_id long, text_hash long, score double")
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame | None = None) -> DataFrame:
     """``doc_id, text_hash, score`` for each input row, from a model fitted on the labels that are not held out.
 
-    A score depends on the text alone, so equal texts and repeated rows score alike, with or without an id. A null
-    text scores as the empty one, and long texts count whole. No rows give no rows.
+    The labels refer to ``labelled_docs``, by default the documents themselves. A score depends on the text alone, so
+    equal texts and repeated rows score alike, with or without an id. A null text scores as the empty one, and long
+    texts count whole. No rows give no rows.
     """
-    statistics = stage(document_statistics(docs))
-    return apply_quality_model(statistics, fit_quality_model(statistics, labels.where(~is_held_out(F.col("doc_id")))))
+    if labelled_docs is None or labelled_docs.sameSemantics(docs):
+        statistics = training = stage(document_statistics(docs))
+    else:
+        statistics, training = document_statistics(docs), document_statistics(labelled_docs)
+    return apply_quality_model(statistics, fit_quality_model(training, labels.where(~is_held_out(F.col("doc_id")))))
 
 
-def drop_low_quality(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame | None = None, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The documents, with all their columns, whose `quality_scores` reach ``min_score``."""
-    rejected = quality_scores(docs, labels).where(F.col("score") < min_score)
+    rejected = quality_scores(docs, labels, labelled_docs).where(F.col("score") < min_score)
     return join_verdicts(docs, stage(rejected.select("doc_id", "text_hash").distinct()), "left_anti")
 
 

@@ -8,8 +8,9 @@ windows share a bucket, and each bucket merges the transforms of its own shards
    windows have equal anchors. Consecutive windows with one anchor form a piece.
 2. Anchors are counted over the corpus. A piece whose anchor occurs once cannot hold a repeat. A piece whose anchor is
    crowded is cut into single windows, which go by their own hash, so that no bucket outgrows the others.
-3. Pieces go to their buckets, identical ones folded into one on both sides of the shuffle. The repeated intervals of
-   the merged transform tell which windows an earlier document has too, and the blocks cut those out.
+3. Pieces go to their buckets. On both sides of the shuffle, identical ones are folded into that of the earliest
+   document, which settles the later ones. Different pieces that share a key are indexed: the repeated intervals of the
+   merged transform tell which of their windows an earlier document has too. The blocks then cut those out.
 
 Hashes only decide where bytes meet; whether they are equal is always decided on the bytes.
 """
@@ -113,7 +114,8 @@ def _ask(blocks: DataFrame, questions_of: Callable, schema: str, buckets: int) -
             parcels = {name: lists(np.append(starts, len(keys)), values) for name, values in columns.items()}
             yield pa.record_batch({"bucket": bucket[starts], "block": np.full(len(starts), block.number), **parcels})
 
-    return blocks.mapInArrow(deal, f"bucket int, block long, {schema}").repartitionById(buckets, "bucket")
+    tasks = min(buckets, 4 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return blocks.mapInArrow(deal, f"bucket int, block long, {schema}").repartitionById(tasks, "bucket")
 
 
 def _answer(questions: DataFrame, answers_to: Callable, name: str, answer_type: str) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.llm.frames import join_verdicts, keyed_texts, map_texts, stage, unused_name
@@ -100,22 +100,26 @@ def redact_secrets(docs: DataFrame, owner: str = "source", repository: str = "do
     findings = unused_name(docs, "findings")
     found = scan_secrets(docs, owner, repository).where(F.size("findings") > 0).dropDuplicates(["doc_id", "text_hash"])
     joined = join_verdicts(docs, stage(found).withColumnRenamed("findings", findings), "left")
-    return joined.withColumn("text", F.coalesce(masked(F.col("text"), F.col(findings)), "text")).drop(findings)
+    affected = F.when(F.isnotnull(findings), F.col("text"))
+    masked = F.arrow_udf(_masked, "string")(affected, F.col(findings))
+    return joined.withColumn("text", F.coalesce(masked, "text")).drop(findings)
 
 
-def masked(text: Column, findings: Column) -> Column:
-    """The text without its findings. Those that overlap get one mask, that of the first."""
+def _masked(texts: pa.Array, findings: pa.Array) -> pa.Array:
+    """The texts without their findings. Those that overlap get one mask, that of the first."""
+    masked = [None] * len(texts)
+    for at in pc.indices_nonzero(texts.is_valid()).to_pylist():
+        text, parts, reach = _decoded(texts[at]), [], 0
+        for finding in findings[at].as_py():
+            if finding["start"] >= reach:
+                parts += [text[reach : finding["start"]], MASKS[finding["verdict"]]]
+            reach = max(reach, finding["end"])
+        masked[at] = "".join([*parts, text[reach:]])
+    return pa.array(masked, pa.string())
 
-    def cut(so_far: Column, finding: Column) -> Column:
-        mask = F.create_map(*[F.lit(part) for pair in MASKS.items() for part in pair])[finding.verdict]
-        longer = F.concat(so_far.text, F.substring(text, so_far.reach + 1, finding.start - so_far.reach), mask)
-        return F.struct(
-            F.when(finding.start >= so_far.reach, longer).otherwise(so_far.text).alias("text"),
-            F.greatest(so_far.reach, finding.end).alias("reach"),
-        )
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("reach"))
-    return F.aggregate(findings, nothing, cut, lambda done: F.concat(done.text, F.substr(text, done.reach + 1)))
+def _decoded(text: pa.Scalar) -> str:
+    return text.as_buffer().to_pybytes().decode(errors="replace")
 
 
 def _candidates(texts: pa.Array) -> dict:
@@ -123,7 +127,7 @@ def _candidates(texts: pa.Array) -> dict:
     any_rule = "|".join(f"(?:{rule.pattern})" for rule in RULES)
     found = [[] for _ in range(len(texts))]
     for at in pc.indices_nonzero(pc.match_substring_regex(texts, any_rule).fill_null(False)).to_pylist():
-        found[at] = list(_matches(texts[at].as_buffer().to_pybytes().decode(errors="replace")))
+        found[at] = list(_matches(_decoded(texts[at])))
     return {"candidates": pa.array(found, pa.list_(_CANDIDATE))}
 
 

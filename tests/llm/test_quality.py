@@ -73,6 +73,12 @@ def test_dropping_keeps_the_good_rows_with_their_columns(spark):
     assert bag(kept.collect()) == bag((*row, *CLASHING) for row in ROWS if row[0] % 4)
 
 
+def test_a_model_from_other_documents_ignores_the_ids_of_these(spark):
+    swapped = documents(spark, [(0, ROWS[1][1]), (1, ROWS[0][1])])
+    kept = drop_low_quality(swapped, labelled(spark, LABELS), documents(spark, ROWS))
+    assert [row.doc_id for row in kept.collect()] == [0]
+
+
 def test_held_out_accuracy_on_sample_documents(spark, medium_dir):
     truth = dict(sample(medium_dir, "labels", "doc_id", "quality"))
     found = run_quality_scores(spark, medium_dir).collect()
