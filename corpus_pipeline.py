@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.llm.decontamination import drop_contaminated
-from matchmill.llm.frames import on_all_cores, read_plain_table, stage
+from matchmill.llm.frames import on_all_cores, read_corpus_table, read_plain_table, stage
 from matchmill.llm.mixing import mix_sources
 from matchmill.llm.near_duplicates import drop_near_duplicates
 from matchmill.llm.quality import drop_low_quality
@@ -17,7 +17,8 @@ from matchmill.llm.secret_scan import redact_secrets
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Unless the labels show both classes, everything stays."""
-    return drop_low_quality(on_all_cores(docs), read_plain_table(spark, sf_dir, "labels"))
+    labels, labelled_docs = read_plain_table(spark, sf_dir, "labels"), read_corpus_table(spark, sf_dir, "documents")
+    return drop_low_quality(on_all_cores(docs), labels, labelled_docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
