@@ -235,7 +235,8 @@ def _clusters(contested: DataFrame, rule: _Rule) -> DataFrame:
 
     Their overlap consists of shingles that occur under several labels, and is at least the threshold's share of either
     set. So its rarest shingle is among the first few such shingles of both. Each of those names one of its holders
-    as the home, and the nodes with that holder's label are ``settled`` among themselves.
+    as the home, and the nodes with that holder's label are ``settled`` among themselves. A holder stays away if its
+    shingles from that one on, its ``room``, are too few to make it similar to even the smallest holder.
     """
     size = F.size("shingles").cast("long").alias("size")
     shingles = contested.select("node", "label", size, F.explode("shingles").alias("shingle"))
@@ -247,12 +248,15 @@ def _clusters(contested: DataFrame, rule: _Rule) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("by_rarity"))
         .withColumn("spare", (F.size("by_rarity") - needed + 1).cast("int"))
         .where(F.col("spare") > 0)
-        .select("node", "label", "size", "spare", F.explode(F.slice("by_rarity", 1, F.col("spare"))).alias("shingle"))
+        .select("*", F.posexplode(F.slice("by_rarity", 1, F.col("spare"))).alias("at", "shingle"))
+        .select("node", "label", "size", "spare", "shingle", (F.col("spare") + needed - 1 - F.col("at")).alias("room"))
     )
-    homes = prefixes.groupBy("shingle").agg(F.max(F.struct("spare", "node", "label")).alias("host"), _divided())
+    host = F.max(F.struct("spare", "node", "label")).alias("host")
+    homes = prefixes.groupBy("shingle").agg(host, F.min("size").alias("smallest"), _divided())
     settled = F.col("label") == F.col("host.label")
     return (
         skew_join(prefixes, homes.where("divided"), "shingle")
+        .where(rule.holds(F.col("room"), F.col("size") + F.col("smallest")))
         .select(F.col("host.node").alias("home"), "node", "size", settled.alias("settled"))
         .distinct()
     )
@@ -270,7 +274,7 @@ def _tiles(clusters: DataFrame, slice_shingles: int) -> DataFrame:
     others = F.sequence(F.lit(0), F.when(settled, loose).otherwise(loose + firm) - 1)
     tile = F.least("own", "other") * (loose + firm) + F.greatest("own", "other")
     return (
-        skew_join(clusters, counts, "home")
+        skew_join(clusters, counts.where(loose > 0), "home")
         .select("*", own.alias("own"), F.explode(others).alias("other"))
         .select("home", tile.alias("tile"), "node")
     )
