@@ -1,8 +1,8 @@
 """Connected components by repeated contraction.
 
 Each task joins up the edges it sees and names every piece after one of its nodes. Pieces that share a node become
-the nodes of a smaller graph, and so on until no edge is left. Names are chosen by a hash that changes with every
-pass, so even a single long chain loses a constant share of its nodes each time: passes grow with the logarithm of
+the nodes of a smaller graph, and so on until what is left is one chunk. Names are chosen by a hash that changes with
+every pass, so even a single long chain loses a constant share of its nodes each time: passes grow with the logarithm of
 the size of a component, not with its diameter.
 """
 
@@ -29,13 +29,20 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """``node, label`` for every end of the undirected edges. Two nodes share a label if a path connects them."""
     passes: list[DataFrame] = []
-    while not passes or not edges.isEmpty():
-        pieces = staged(_pieces(edges, len(passes), edges_per_chunk))
+    while True:
+        # Rebalancing keeps a node's edges together, except that it splits those of a hub.
+        by_node = both_directions(edges.select("node", "neighbour")).hint("rebalance", "node")
+        pieces = staged(_pieces(by_node.sortWithinPartitions("node", "neighbour"), len(passes), edges_per_chunk))
         labels = pieces.groupBy("node").agg(F.min("root").alias("label"))
         passes.append(labels)
         overlaps = pieces.join(labels, "node").where(F.col("root") != F.col("label"))
         edges = checkpointed(overlaps.select("root", "label").distinct().toDF("node", "neighbour"))
-    return composed(passes)
+        remaining = edges.count()
+        if not remaining:
+            return composed(passes)
+        if remaining <= edges_per_chunk:
+            last = staged(_pieces(edges.coalesce(1), len(passes), edges_per_chunk))
+            return composed([*passes, last.toDF("node", "label")])
 
 
 def composed(passes: list[DataFrame]) -> DataFrame:
@@ -53,11 +60,5 @@ def _pieces(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
         return map(local_components, chunks(batches, edges_per_chunk))
 
     node_type = edges.schema["node"].dataType.simpleString()
-    # Rebalancing keeps a node's edges together, except that it splits those of a hub.
-    return (
-        both_directions(edges.select("node", "neighbour"))
-        .hint("rebalance", "node")
-        .sortWithinPartitions("node", "neighbour")
-        .withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")})
-        .mapInArrow(contract, f"node {node_type}, root {node_type}")
-    )
+    priorities = {f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in ("node", "neighbour")}
+    return edges.withColumns(priorities).mapInArrow(contract, f"node {node_type}, root {node_type}")
