@@ -11,7 +11,7 @@ from matchmill.arguments import require_counts
 from matchmill.functions.columns import first_elements
 from matchmill.ingest.documents import parse_headers
 from matchmill.ingest.ladders import top_ladder_players
-from matchmill.operators.joins import measured_join, salted_join, skew_join
+from matchmill.operators.joins import measured_join, skew_join
 from matchmill.operators.ranking import first_per_key, last_per_key
 from matchmill.sources.scratch import checkpointed
 from matchmill.sources.tables import read_table, read_tables
@@ -39,7 +39,7 @@ def recent_match_ids(histories: DataFrame, matches_per_player: int = 20) -> Data
 
 def follow_histories(seeds: DataFrame, histories: DataFrame, matches_per_player: int) -> DataFrame:
     """Fan each seed row, which has a ``puuid``, out to ``match_pos`` and ``match_id`` of its latest matches."""
-    listed = salted_join(seeds, newest_histories(histories, matches_per_player), "puuid", "left")
+    listed = skew_join(seeds, newest_histories(histories, matches_per_player), "puuid", "left")
     skip_reason = (
         F.when(F.isnull("puuid"), "no_puuid")
         .when(F.isnull("match_ids"), "no_history")

@@ -64,8 +64,8 @@ def draft_win_prediction(participants: DataFrame, match_headers: DataFrame) -> D
 
     views = F.array(view("side_a", "side_b", F.col("a_won")), view("side_b", "side_a", ~F.col("a_won")))
     training = earlier.select(F.inline(views))
-    most_tokens = training.select(F.explode("tokens")).distinct().count()
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=most_tokens).fit(training)
+    # The vocabulary is as large as the data makes it; by default the rarest names would be dropped.
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=2**31 - 1).fit(training)
     penalty = 4 / (training_matches * PRIOR_SPREAD**2)
     ridge = LinearRegression(regParam=penalty, fitIntercept=False, standardization=False)
     model = ridge.fit(encoder.transform(training))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from matchmill.facts import match_starts
 from matchmill.functions.times import monday_of, utc_day
 from matchmill.operators.joins import salted_join, skew_join
-from matchmill.operators.unions import stacked
 from matchmill.sources.schemas import BOT
 from matchmill.sources.scratch import GrowingTable, staged
 from matchmill.sources.tables import read_tables
@@ -20,52 +19,52 @@ from matchmill.sources.tables import read_tables
 INITIAL_RATING = 1500.0
 MAX_CHANGE = 16
 TENFOLD_LEAD = 400
+# A week in which one match id has more rows than this is rated by a join, which can split it, and not by a window.
+MAX_ROWS_IN_WINDOW = 10_000
 
 
 def rated_seats(participants: DataFrame, match_headers: DataFrame) -> DataFrame:
-    """``match_id, puuid, win, week`` of the matches that have a start, both outcomes and no computer player."""
+    """``match_id, puuid, win, week, rows`` of the matches that have a start, both outcomes and no computer player."""
     seats = participants.select("match_id", "puuid", "win").dropna()
     fair = F.bool_or("win") & ~F.bool_and("win") & ~F.bool_or(F.col("puuid") == BOT)
     weeks = (
         seats.groupBy("match_id")
-        .agg(fair.alias("fair"))
+        .agg(fair.alias("fair"), F.count("*").alias("rows"))
         .where("fair")
         .join(match_starts(match_headers), "match_id")
-        .select("match_id", F.unix_date(monday_of(utc_day("start_time"))).alias("week"))
+        .select("match_id", F.unix_date(monday_of(utc_day("start_time"))).alias("week"), "rows")
     )
     return salted_join(seats, weeks, "match_id").distinct()
 
 
-def after_week(ratings: DataFrame, seats: DataFrame, calendar: DataFrame) -> DataFrame:
-    """``puuid, games, rating, next_week`` of a week's players, given the ratings of those who have played before."""
-    won, rating = F.col("win"), F.coalesce("rating", F.lit(INITIAL_RATING))
-    lead = F.avg(F.when(won, rating)) - F.avg(F.when(~won, rating))
-    stakes = (
-        skew_join(seats, ratings, "puuid", "left")
-        .groupBy("match_id")
-        .agg((MAX_CHANGE / (1 + F.pow(10.0, lead / TENFOLD_LEAD))).alias("stake"))
-    )
-    changes = skew_join(seats, stakes, "match_id").select(
-        "puuid", F.lit(1).alias("games"), F.when(won, F.col("stake")).otherwise(-F.col("stake")).alias("change")
-    )
-    new_rating = F.coalesce(F.max("rating"), F.lit(INITIAL_RATING)) + F.sum("change")
-    return (
-        stacked([ratings, changes, calendar.select("puuid", "next_week")])
-        .groupBy("puuid")
-        .agg(F.sum("games").alias("games"), new_rating.alias("rating"), F.max("next_week").alias("next_week"))
+def after_week(ratings: DataFrame, seats: DataFrame, has_hot_match: bool) -> DataFrame:
+    """``puuid, next_week, games, rating`` of a week's players, given the ratings of those who have played before."""
+    rated = skew_join(seats, ratings, "puuid", "left").fillna({"games": 0, "rating": INITIAL_RATING})
+    winners, losers = F.expr("avg(if(win, rating, NULL))"), F.expr("avg(if(win, NULL, rating))")
+    if has_hot_match:
+        rated = skew_join(rated, rated.groupBy("match_id").agg((winners - losers).alias("lead")), "match_id")
+    else:
+        in_match = Window.partitionBy("match_id")
+        rated = rated.withColumn("lead", winners.over(in_match) - losers.over(in_match))
+    change = F.expr(f"if(win, 1, -1) * {MAX_CHANGE} / (1 + pow(10, lead / {TENFOLD_LEAD}))")
+    return rated.groupBy("puuid", "next_week").agg(
+        (F.max("games") + F.count("*")).alias("games"), (F.max("rating") + F.sum(change)).alias("rating")
     )
 
 
 def weekly_player_ratings(participants: DataFrame, match_headers: DataFrame) -> DataFrame:
     """Each player's number of rated games and their rating after the last week."""
-    seats = staged(rated_seats(participants, match_headers).hint("rebalance", "week"), "week")
-    next_week = F.lead("week").over(Window.partitionBy("puuid").orderBy("week"))
-    calendar = staged(seats.select("puuid", "week").distinct().withColumn("next_week", next_week), "week")
-    filed = GrowingTable(seats.sparkSession, "puuid string, games long, rating double, next_week int")
-    # Only the week numbers are collected, and the calendar bounds those.
-    for (week,) in sorted(seats.select("week").distinct().collect()):
-        due, in_week = filed.read().where(F.col("next_week") == week).drop("next_week"), F.col("week") == week
-        filed.add(after_week(due, seats.where(in_week), calendar.where(in_week)).sortWithinPartitions("next_week"))
+    seats = rated_seats(participants, match_headers)
+    # The calendar bounds both a player's set of weeks and the rows that are collected.
+    played = seats.groupBy("puuid").agg(F.collect_set("week").alias("weeks"))
+    next_week = F.array_min(F.filter("weeks", lambda week: week > F.col("week")))
+    seats = skew_join(seats, played, "puuid").withColumn("next_week", next_week).drop("weeks")
+    seats = staged(seats.hint("rebalance", "week"), "week")
+    filed = GrowingTable(seats.sparkSession, "puuid string, next_week int, games long, rating double")
+    for week, most_rows in sorted(seats.groupBy("week").max("rows").collect()):
+        due = filed.read().where(F.col("next_week") == week).drop("next_week")
+        updated = after_week(due, seats.where(F.col("week") == week), most_rows > MAX_ROWS_IN_WINDOW)
+        filed.add(updated.sortWithinPartitions("next_week"))
     return filed.read().where(F.isnull("next_week")).drop("next_week")
 
 

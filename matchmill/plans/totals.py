@@ -31,27 +31,26 @@ def update_champion_totals(source: Warehouse, target: Warehouse, extract: DataFr
     target.append(clustered({EXTRACTED_TABLE: fresh}))
 
     inputs = Arrivals(source, "participants", target, _COUNTED), Arrivals(target, EXTRACTED_TABLE, target, _COUNTED)
-    is_current = target.is_marked(TOTALS_TABLE, _COUNTED) and not any(files.vanished for files in inputs)
-    if not is_current:
+    if not target.is_marked(TOTALS_TABLE, _COUNTED) or any(files.vanished for files in inputs):
         for files in inputs:
             files.forget()
-    arrived = _tagged(*[files.new_rows() for files in inputs], counted=False)
-    if is_current:
-        counted = near_keys(_tagged(*[files.known_rows() for files in inputs], counted=True), arrived, "match_id")
-        parts = target.read(TOTALS_TABLE).unionByName(_changes(arrived.unionByName(counted)))
-        totals = parts.groupBy("champion").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
-    else:
-        totals = _changes(arrived)
-    target.replace({TOTALS_TABLE: totals})
+        target.replace({TOTALS_TABLE: _changes(_tagged([inputs[0].new_rows()], counted=False))})
+        inputs[0].record()
+
+    arrived = _tagged([files.new_rows() for files in inputs], counted=False)
+    counted = near_keys(_tagged([files.known_rows() for files in inputs], counted=True), arrived, "match_id")
+    parts = target.read(TOTALS_TABLE).unionByName(_changes(arrived.unionByName(counted)))
+    target.replace({TOTALS_TABLE: parts.groupBy("champion").sum().toDF(*parts.columns)})
     for files in inputs:
         files.record()
     target.mark(TOTALS_TABLE, _COUNTED)
 
 
-def _tagged(stored: DataFrame, extracted: DataFrame, counted: bool) -> DataFrame:
+def _tagged(tables: list[DataFrame], counted: bool) -> DataFrame:
+    """The stored rows, which come first, and any others."""
     return stacked(
-        conformed(rows, "participants").withColumns({"stored": F.lit(rows is stored), "counted": F.lit(counted)})
-        for rows in (stored, extracted)
+        conformed(rows, "participants").withColumns({"stored": F.lit(place == 0), "counted": F.lit(counted)})
+        for place, rows in enumerate(tables)
     )
 
 
@@ -76,8 +75,5 @@ def run_incremental_champion_totals(spark: SparkSession, data_dir: str, out_dir:
     """Bring ``champion_totals`` up to date with ``participants_extract``, building it first if need be."""
     source, target = Warehouse(spark, data_dir), open_output(spark, out_dir)
     source.require("participants", "participants_extract")
-    extract = source.read("participants_extract")
-    if not target.has(TOTALS_TABLE):
-        update_champion_totals(source, target, extract.limit(0))
-    update_champion_totals(source, target, extract)
+    update_champion_totals(source, target, source.read("participants_extract"))
     return target.read(TOTALS_TABLE)

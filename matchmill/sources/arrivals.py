@@ -39,6 +39,7 @@ class Arrivals:
     def record(self) -> None:
         """Note the listed files as dealt with. Those that landed after the listing stay new."""
         self._ledger.write_text(self._note, "\n".join(self._files))
+        self._known = set(self._files)
 
     def _read(self, files: set[str]) -> DataFrame:
         if files:

@@ -11,8 +11,8 @@ MAX_LISTED_RANGES, MAX_PUSHED_RANGES = 10_000, 32
 
 
 def id_range() -> Column:
-    """``match_id`` without its last five digits: a platform and a stretch of time, since ids rise on each platform."""
-    return F.regexp_replace("match_id", r"[0-9]{1,5}\z", "")
+    """``match_id`` without its last six digits: a platform and about a week, since ids rise on each platform."""
+    return F.regexp_replace("match_id", r"[0-9]{1,6}\z", "")
 
 
 def clustered(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -40,9 +40,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a scan that has fewer splits than there are cores, before costly work on each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    """Deal out the rows of a scan that would leave cores idle, before costly work on each row.
+
+    Spark cuts a small file into one split per core, but its single row group goes to just one of them.
+    """
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(cores) if splits < cores or (splits == cores and len(scan.inputFiles()) < cores) else scan
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -6,6 +6,7 @@ before is kept under ``_replaced``, unless this very job had written it.
 """
 
 import logging
+import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 
 # An empty file in every table that a job wrote. A stream must not follow one: a rewrite would look like new rows.
 REPLACEABLE = "_REPLACEABLE"
+# Keeps one thread from taking another's replacement, between its renames, for one that has stopped.
+_RENAMING = threading.Lock()
 
 
 class MissingTablesError(FileNotFoundError):
@@ -96,7 +99,6 @@ class Warehouse:
             return staging
 
         staged = dict(zip([f"{name}.{file_format}" for name in tables], concurrently(self.spark, write, tables)))
-        self.recover()
         changed = [path for path in staged.keys() & self._as_read if self._as_read[path] != self.folder.state_of(path)]
         if changed:
             raise ConcurrentChangeError(f"Changed while this job ran, so run it again: {', '.join(changed)}")
@@ -127,7 +129,6 @@ class Warehouse:
             else:
                 self.replace({name: stored.unionByName(rows)})
 
-        self.recover()
         concurrently(self.spark, extend, tables)
 
     def mark(self, name: str, quality: str) -> None:
@@ -140,10 +141,13 @@ class Warehouse:
         return marked is not None and marked == self.folder.state_of(f"{name}.parquet")
 
     def recover(self) -> None:
-        """Put back whatever a job that stopped between the two renames of a replacement had moved aside."""
-        for path in map(unquote, self.folder.names_in("_outgoing")):
-            self.folder.move(_outgoing(path), _archived(path) if self.folder.exists(path) else path)
-            self._as_read.pop(path, None)
+        """Put back whatever a job that stopped between the two renames of a replacement had moved aside.
+
+        `open_output` does this. Until then, this library reads the table where it was left.
+        """
+        with _RENAMING:
+            for path in map(unquote, self.folder.names_in("_outgoing")):
+                self.folder.move(_outgoing(path), _archived(path) if self.folder.exists(path) else path)
 
     def _find(self, name: str) -> str | None:
         paths = [f"{name}.{file_format}" for file_format in READ_OPTIONS]
@@ -152,14 +156,15 @@ class Warehouse:
 
     def _publish(self, staging: str, path: str) -> None:
         before = self.folder.state_of(path)
-        if before:
-            self.folder.move(path, _outgoing(path))
-        if self.folder.exists(staging):
-            self.folder.move(staging, path)
-        if before and before == self._as_written.get(path):
-            self.folder.remove_own(_outgoing(path))
-        elif before:
-            self.folder.move(_outgoing(path), _archived(path))
+        with _RENAMING:
+            if before:
+                self.folder.move(path, _outgoing(path))
+            if self.folder.exists(staging):
+                self.folder.move(staging, path)
+            if before and before == self._as_written.get(path):
+                self.folder.remove_own(_outgoing(path))
+            elif before:
+                self.folder.move(_outgoing(path), _archived(path))
         self._as_written[path] = self.folder.state_of(path)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from matchmill.sources.tables import no_rows
 from matchmill.sources.warehouse import Warehouse
 
-PARTS = 1024
+PARTS = 128
 
 
 class PartedTable:

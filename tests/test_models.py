@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchmill.facts_sql import DISTINCT_PARTICIPANTS, GAMES, MATCH_STARTS, PICKS, REGION
-from matchmill.models import draft, recommendations
+from matchmill.models import draft, ratings, recommendations
 from matchmill.models.playstyles import playstyle_clusters
 from matchmill.models.similarity import similar_players
 from matchmill.models.strength import bradley_terry, champion_strength
@@ -82,7 +82,8 @@ def test_strengths_of_five_thousand_names(spark):
     assert len(strength) == size and strength.max() > 2
 
 
-def test_ratings_equal_a_week_by_week_loop(spark, data_dir):
+def test_ratings_equal_a_week_by_week_loop(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(ratings, "MAX_ROWS_IN_WINDOW", 20)
     matches = f"""
         SELECT date_trunc('week', start_time), list(DISTINCT puuid) FILTER (win), list(DISTINCT puuid) FILTER (NOT win)
         FROM participants JOIN {MATCH_STARTS} USING (match_id) WHERE puuid IS NOT NULL

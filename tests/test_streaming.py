@@ -123,7 +123,7 @@ def test_the_twentieth_batch_reads_only_its_own_ranges_of_ids(spark, tmp_path):
 
     def land_and_run(*batches):
         for batch in batches:
-            land(data_dir, "match_headers_extract", [header(f"JP1_{batch + 10}{n:05d}") for n in range(100)])
+            land(data_dir, "match_headers_extract", [header(f"JP1_{batch + 10}{n:06d}") for n in range(100)])
         return JOBS["stream_merge_extract"](spark, data_dir, str(out_dir), files_per_batch=1)
 
     land_and_run(*range(19))
