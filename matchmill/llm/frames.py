@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from matchmill.llm.arrays import BATCH_BYTES, sized_batches
 from matchmill.session import fit_for_scale
 from matchmill.sources.scratch import staged
+from matchmill.sources.tables import spread
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -20,14 +21,7 @@ def read_plain_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of texts that are worked on where they are read."""
-    return on_all_cores(read_plain_table(spark, data_dir, name))
-
-
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan of a few small files: a row group cannot be split, and work on texts is costly."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
-    return scan.repartition(cores) if is_small else scan
+    return spread(read_plain_table(spark, data_dir, name))
 
 
 def stage(rows: DataFrame) -> DataFrame:
