@@ -8,32 +8,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.llm.decontamination import drop_contaminated
-from matchmill.llm.frames import on_all_cores, read_corpus_table, read_plain_table, stage
+from matchmill.llm.frames import read_corpus_table, read_plain_table, stage
 from matchmill.llm.mixing import mix_sources
 from matchmill.llm.near_duplicates import drop_near_duplicates
 from matchmill.llm.quality import drop_low_quality
 from matchmill.llm.secret_scan import redact_secrets
+from matchmill.sources.tables import spread
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. Unless the labels show both classes, everything stays."""
     labels, labelled_docs = read_plain_table(spark, sf_dir, "labels"), read_corpus_table(spark, sf_dir, "documents")
-    return drop_low_quality(on_all_cores(docs), labels, labelled_docs)
+    return drop_low_quality(spread(docs), labels, labelled_docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, once. Wordless texts are in no group."""
-    return drop_near_duplicates(on_all_cores(docs), threshold=0.8, shingle_words=5)
+    return drop_near_duplicates(spread(docs), threshold=0.8, shingle_words=5)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have ten consecutive words of a benchmark item, or the whole of a shorter one."""
-    return drop_contaminated(on_all_cores(docs), read_plain_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(spread(docs), read_plain_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by masks and bring ``n_chars`` up to date. Every document stays, and null stays null."""
-    return redact_secrets(on_all_cores(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    return redact_secrets(spread(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
