@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchmill.facts import match_starts
 from matchmill.functions.canonical_json import canonical_json
@@ -9,11 +10,13 @@ from matchmill.functions.regions import region_of
 from matchmill.functions.times import utc_day
 from matchmill.operators.joins import SALT, salted_join
 from matchmill.sources.formats import READ_OPTIONS
+from matchmill.sources.schemas import PARTICIPANTS
 from matchmill.sources.tables import read_tables
 from matchmill.sources.warehouse import Warehouse, open_output
 
 PARTITIONED_TABLE = "participants_by_region_day"
 PARTITION_COLUMNS = ("region", "game_date")
+PARTITIONED_SCHEMA = StructType([*PARTICIPANTS]).add("region", "string").add("game_date", "date")
 
 
 def export_csv(tables: dict[str, DataFrame], output: Warehouse) -> None:
@@ -46,7 +49,7 @@ def run_partitioned_export(spark: SparkSession, data_dir: str, out_dir: str | No
     output = open_output(spark, out_dir)
     export_partitioned(*read_tables(spark, data_dir, "participants", "match_headers"), output)
     return (
-        output.read(PARTITIONED_TABLE)
+        output.read(PARTITIONED_TABLE, schema=PARTITIONED_SCHEMA)
         .groupBy(*PARTITION_COLUMNS)
         .agg(
             F.count("*").alias("participant_rows"),
