@@ -36,7 +36,9 @@ _NAMES = ("first name", "second name", "other name")
 _MARKERS = ("none", *ROLES, *_NAMES, "stray label")
 _LAYOUTS = ("first", "blank", "fenced", "marked", "crowded", "running", "after gap", "after gap, no markers")
 _SHAPES = list(product(("?", ".", ""), ("short", "medium", "long")))
-_FEATURES = (_MARKERS, _LAYOUTS, _SHAPES)
+# Marker and layout depend on each other, so they are one feature.
+_CUES = list(product(_MARKERS, _LAYOUTS))
+_FEATURES = (_CUES, _SHAPES)
 _OFFSETS = np.cumsum([0, len(_STATES), *map(len, _FEATURES)])
 _PRIOR_LINES = 100
 
@@ -163,7 +165,7 @@ def observe(lines: list[str]) -> tuple[np.ndarray, list[int]]:
         layout = next((name for name, applies in layouts.items() if applies), "after gap, no markers")
         size = "short" if len(line) < 40 else "medium" if len(line) < 200 else "long"
         shape = (line[-1] if line.endswith(("?", ".")) else "", size)
-        observed.append((_MARKERS.index("none" if fenced else kind), _LAYOUTS.index(layout), _SHAPES.index(shape)))
+        observed.append((_CUES.index(("none" if fenced else kind, layout)), _SHAPES.index(shape)))
         fenced ^= line.count("```") % 2 == 1
     return np.array(observed) + _OFFSETS[1:-1], [marker.end() if marker else 0 for marker in markers]
 
@@ -190,6 +192,7 @@ def _expected_counts() -> np.ndarray:
         else:
             markers = counts(_MARKERS, {"none": 95, "other name": 2, "stray label": 1}, 0.5)
             layouts = counts(_LAYOUTS, {"blank": 30, "fenced": 8, "running": 45, "after gap": 12, "crowded": 3}, 0.2)
-        rows.append([*counts(_STATES, steps, 0), *markers, *layouts, *counts(_SHAPES, {}, 1)])
+        cues = np.outer(markers, layouts).ravel() / _PRIOR_LINES
+        rows.append([*counts(_STATES, steps, 0), *cues, *counts(_SHAPES, {}, 1)])
     start = counts(_STATES, {("system", True): 20, ("user", True): 75, ("assistant", True): 5}, 0)
     return np.array([*rows, [*start, *np.ones(_OFFSETS[-1] - len(_STATES))]])
