@@ -4,8 +4,11 @@ Each source is shuffled and cut into blocks. Block ``j`` of a source of weight `
 ``floor(j / w)`` and due before ``ceil((j + 1) / w)``, and each slot goes to the released block with the earliest
 deadline. After any number of slots, every source is then less than one block from its share.
 
-With weights as whole numbers of slots in a period, the order repeats every period. So one period is worked out, and
-each document finds its slot by arithmetic: nothing is sorted or numbered in one place.
+Sources of equal weight have equal deadlines, so they are scheduled as one lane and take turns in it. A turn lies within
+the window of the block that takes it, so the bound holds for every single source, however many there are.
+
+With weights as whole numbers of slots in a period, the order of the lanes repeats every period. So one period is worked
+out, and each document finds its slot by arithmetic: neither documents nor sources are sorted or numbered in one place.
 """
 
 import heapq
@@ -14,21 +17,23 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
 from matchmill.functions.columns import quoted
-from matchmill.llm.arrays import bounds_of
+from matchmill.llm.arrays import ragged
+from matchmill.llm.frames import stage
+from matchmill.operators.sequences import running_count, with_running
 
 # Divisible by 1 to 10 and by 100, so that the usual fractions and whole percentages are exact.
 PERIOD = 25_200
-MAX_LANES = 1_000
+# The period is stretched once for every so many lanes, up to about a million slots, to keep their shares precise.
+LANES_PER_PERIOD, MAX_STRETCH = 100, 40
+# Sizes are graded in steps of about 1%. A 64-bit size has at most 4,033 grades, which bounds the lanes.
+GRADES_PER_DOUBLING = 64
 SCHEDULE_COLUMNS = ("target_weight", "epoch", "block", "release", "deadline", "slot", "position")
 _BUCKETS_PER_PARTITION = 16
-_LANE = pa.struct(
-    {"lane": pa.int64(), "source": pa.string(), "pooled": pa.bool_(), "total": pa.int64(), "share": pa.int64()}
-)
 
 
 def mix_sources(
@@ -43,16 +48,17 @@ def mix_sources(
     """The documents of the mixture, with their columns and `SCHEDULE_COLUMNS`. Read it by ``slot``, then ``position``.
 
     ``weights`` gives the share of each ``source``; sources that it leaves out get none, and the shares of absent ones
-    go to the rest. By default a share is proportional to the source's size to the power ``1 / temperature``, and
-    sources beyond the `MAX_LANES` largest are scheduled together as one. Shares are rounded to whole slots of a
-    `PERIOD`, at least one. A block is ``block_size`` documents, or that much of ``size``, such as a count of tokens.
+    go to the rest. By default a share is proportional to the source's size, taken to about 1%, to the power
+    ``1 / temperature``. The share of a lane is rounded to whole slots of the period, at least one, and
+    ``target_weight`` is a source's share after that. A block is ``block_size`` documents, or that much of ``size``,
+    such as a count of tokens.
 
     With ``repeat``, the mixture runs until every document has been used, and sources that run out begin another
     ``epoch``. Without, it ends when the first source runs out.
 
     Null is a source like any other. Null ids, null or long texts and repeated rows are scheduled like the rest, and a
     size that is null or below 1 counts as 1. Equal deadlines go to the larger source, then by name. Input columns
-    named like the schedule's are replaced. No rows give no rows.
+    named like the schedule's are replaced. The number of sources is not limited. No rows give no rows.
     """
     require_counts(block_size=block_size)
     if temperature <= 0 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
@@ -60,37 +66,31 @@ def mix_sources(
     spark, docs = docs.sparkSession, docs.drop(*SCHEDULE_COLUMNS)
     rows = docs.select(
         *[F.col(quoted(name)).alias(f"own_{at}") for at, name in enumerate(docs.columns)],
-        F.col("source").cast("string").alias("source"),
+        _source_key(F.col("source")).alias("source"),
         F.greatest(F.lit(1) if size is None else size, F.lit(1)).cast("long").alias("size"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1).alias("draw"),
     )
-    lanes = _lanes(rows, weights, temperature)
-    shares, totals = lanes["share"].to_pylist(), lanes["total"].to_pylist()
-    turns = pfair_period(shares)
-    length = _mixture_length(turns, totals, block_size, repeat)
-    period = sum(shares)
-    blocks = [length // period * len(own) + int(np.searchsorted(own, length % period)) for own in turns]
-    lanes = lanes.append_column("wanted", pa.array([count * block_size for count in blocks], pa.int64()))
-
-    calendar = {
-        "lane": np.repeat(np.arange(len(turns)), np.array(shares, np.int64)),
-        "turn": np.array([turn for own in turns for turn in range(len(own))], np.int64),
-        "phase": np.array([slot for own in turns for slot in own], np.int64),
-    }
+    sources = stage(_sources(rows, weights))
+    lanes = _lanes(sources, block_size)
+    calendar = _calendar(lanes, 1.0 if weights is not None else temperature, repeat)
+    period, lane_sizes = len(calendar), calendar.group_by(["lane", "members", "share", "served"]).aggregate([])
     scheduled = (
-        _with_offsets(rows, lanes)
+        _with_offsets(rows, sources, sum(lane.total for lane in lanes))
+        .join(F.broadcast(spark.createDataFrame(lane_sizes)), "lane")
+        .withColumn("wanted", F.expr(f"(served - member + members - 1) div members * {block_size}"))
         .where("offset < wanted")
         .withColumn("epoch", F.expr("explode(sequence(0L, (wanted - 1 - offset) div total))"))
         .withColumn("position", F.expr("epoch * total + offset"))
         .withColumn("block", F.expr(f"position div {block_size}"))
-        .withColumn("turn", F.expr("block % share"))
-        .join(F.broadcast(spark.createDataFrame(pa.table(calendar))), ["lane", "turn"])
+        .withColumn("lane_block", F.expr("block * members + member"))
+        .withColumn("turn", F.expr("lane_block % share"))
+        .join(F.broadcast(spark.createDataFrame(calendar.select(["lane", "turn", "phase"]))), ["lane", "turn"])
         .withColumns(
             {
-                "target_weight": F.col("share") / max(period, 1),
-                "release": F.expr(f"block * {period} div share"),
-                "deadline": F.expr(f"((block + 1) * {period} + share - 1) div share"),
-                "slot": F.expr(f"block div share * {period} + phase"),
+                "target_weight": F.col("share") / F.col("members") / max(period, 1),
+                "release": F.expr(f"block * members * {period} div share"),
+                "deadline": F.expr(f"((block + 1) * members * {period} + share - 1) div share"),
+                "slot": F.expr(f"lane_block div share * {period} + phase"),
             }
         )
     )
@@ -112,59 +112,98 @@ def pfair_period(shares: Sequence[int]) -> list[list[int]]:
     return turns
 
 
-def _lanes(rows: DataFrame, weights: Mapping[str | None, float] | None, temperature: float) -> pa.Table:
-    """``lane, source, pooled, total, share``: a row for each weight given, or at most `MAX_LANES` and one more."""
-    census = rows.groupBy("source").agg(F.sum("size").alias("total")).orderBy(F.desc("total"), "source")
+def _source_key(source: Column) -> Column:
+    """A source's name in a form that is never null, so that null joins like any other source."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
+
+
+def _sources(rows: DataFrame, weights: Mapping[str | None, float] | None) -> DataFrame:
+    """``source, total, weight, lane, member`` of the sources with a share. A lane counts its members from 0."""
+    census = rows.groupBy("source").agg(F.sum("size").alias("total"))
     if weights is None:
-        found = census.limit(MAX_LANES + 1).collect()
-        lanes = [(source, False, total) for source, total in found[:MAX_LANES]]
-        if len(found) > MAX_LANES:
-            lanes.append((None, True, census.agg(F.sum("total")).first()[0] - sum(lane[2] for lane in lanes)))
-        wanted = [(total / lanes[0][2]) ** (1 / temperature) for _, _, total in lanes]
+        grade = F.round(F.log2("total") * GRADES_PER_DOUBLING).cast("long")
+        census = census.withColumns({"weight": F.col("total"), "lane": grade})
     else:
-        named = census.where(F.col("source").isin(list(weights)) | F.isnull("source"))
-        lanes = [(source, False, total) for source, total in named.collect() if weights.get(source)]
-        wanted = [weights[source] for source, _, _ in lanes]
-    shares = [max(round(PERIOD * weight / sum(wanted)), 1) for weight in wanted]
-    divisor = math.gcd(*shares)
-    listed = [(number, *lane, share // divisor) for number, (lane, share) in enumerate(zip(lanes, shares))]
-    return pa.Table.from_struct_array(pa.array(listed, _LANE))
+        lane_of = {weight: lane for lane, weight in enumerate(sorted(set(weights.values())))}
+        listed = [(source, float(weight), lane_of[weight]) for source, weight in weights.items() if weight]
+        given = rows.sparkSession.createDataFrame(listed, "source string, weight double, lane long")
+        census = census.join(given.withColumn("source", _source_key(F.col("source"))), "source")
+    by_size = census.withColumn("smallness", -F.col("total"))
+    numbered = with_running(by_size, ["lane"], ["smallness", "source"], place=running_count())
+    return numbered.select(*census.columns, (F.col("place") - 1).alias("member"))
 
 
-def _mixture_length(turns: list[list[int]], totals: list[int], block_size: int, repeat: bool) -> int:
-    """The number of slots up to the last block that has something new, or the first that would need a repeat."""
-    period = sum(map(len, turns))
+def _lanes(sources: DataFrame, block_size: int) -> list[Row]:
+    """A row for each grade of size, or for each distinct weight given, the lane of the largest source first.
+
+    Counting the lane's blocks, ``last_new`` is the last with something new and ``first_short`` the first that its
+    source cannot fill without repeating itself.
+    """
+    sizes = sources.groupBy("lane").agg(F.count("*").alias("members"))
+    lanes = (
+        sources.join(F.broadcast(sizes), "lane")
+        .groupBy("lane", "members")
+        .agg(
+            F.sum("total").alias("total"),
+            F.max("weight").alias("weight"),
+            F.expr(f"max((total - 1) div {block_size} * members + member)").alias("last_new"),
+            F.expr(f"min(total div {block_size} * members + member)").alias("first_short"),
+            F.min(F.struct(-F.col("total"), "source")).alias("leader"),
+        )
+    )
+    return sorted(lanes.collect(), key=lambda lane: lane.leader)
+
+
+def _calendar(lanes: Sequence[Row], temperature: float, repeat: bool) -> pa.Table:
+    """A row for each slot of a period: its ``phase`` in the period, its ``lane``, and which ``turn`` of the lane it is.
+
+    ``members``, ``share`` and ``served`` are the lane's sources, its slots in a period and its slots in the mixture.
+    """
+    heaviest = max((lane.weight for lane in lanes), default=1)
+    wanted = np.array([lane.members * (lane.weight / heaviest) ** (1 / temperature) for lane in lanes])
+    slots = PERIOD * min(math.ceil(len(lanes) / LANES_PER_PERIOD), MAX_STRETCH)
+    shares = np.maximum(np.rint(slots * wanted / wanted.sum()), 1).astype(np.int64)
+    shares //= math.gcd(*shares)
+    turns, period = pfair_period(shares.tolist()), int(shares.sum())
 
     def slot(own: list[int], block: int) -> int:
         return block // len(own) * period + own[block % len(own)]
 
     if repeat:
-        return max((slot(own, (total - 1) // block_size) + 1 for own, total in zip(turns, totals)), default=0)
-    return min((slot(own, total // block_size) for own, total in zip(turns, totals)), default=0)
+        length = max((slot(own, lane.last_new) + 1 for own, lane in zip(turns, lanes)), default=0)
+    else:
+        length = min((slot(own, lane.first_short) for own, lane in zip(turns, lanes)), default=0)
+    of_lanes = {
+        "lane": [lane.lane for lane in lanes],
+        "members": [lane.members for lane in lanes],
+        "share": shares,
+        "served": [length // period * len(own) + np.searchsorted(own, length % period) for own in turns],
+    }
+    owner, turn = ragged(shares)
+    columns = {name: np.array(values, np.int64)[owner] for name, values in of_lanes.items()}
+    return pa.table({**columns, "turn": turn, "phase": np.array([at for own in turns for at in own], np.int64)})
 
 
-def _with_offsets(rows: DataFrame, lanes: pa.Table) -> DataFrame:
-    """Add each row's lane, and its ``offset``: the size of all that the lane has before it in shuffled order.
+def _with_offsets(rows: DataFrame, sources: DataFrame, corpus_size: int) -> DataFrame:
+    """Add what is known of each row's source, and its ``offset``: the size of all before it in the shuffled source.
 
-    A lane is cut by the draw into buckets, more of them the larger it is, and each is summed by itself. Their number,
-    and so the size of what is collected and broadcast, follows from the numbers of shuffle partitions and lanes.
+    A large source is cut by the draw into buckets, and each is summed by itself. Only a few sources for each shuffle
+    partition can be that large, which bounds the broadcast. The rows are shuffled once, for the sums and the join.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = F.ceil(F.col("total") / max(sum(lanes["total"].to_pylist()), 1) * partitions * _BUCKETS_PER_PARTITION)
-    pool = next((lane["lane"] for lane in lanes.to_pylist() if lane["pooled"]), None)
-    known = rows.sparkSession.createDataFrame(lanes)
-    names = known.where("NOT pooled").select("lane", F.col("source").alias("name"))
-    placed = (
-        rows.join(F.broadcast(names), F.expr("source <=> name"), "left")
-        .withColumn("lane", F.coalesce("lane", F.lit(pool)))
-        .join(F.broadcast(known.drop("source")), "lane")
-        .withColumn("bucket", F.floor(F.col("draw") / 2.0**63 * buckets))
+    buckets = F.ceil(F.col("total") / max(corpus_size, 1) * partitions * _BUCKETS_PER_PARTITION)
+    large = sources.select("source", buckets.alias("buckets")).where("buckets > 1")
+    placed = rows.join(F.broadcast(large), "source", "left").withColumn(
+        "bucket", F.floor(F.col("draw") / 2.0**63 * F.coalesce("buckets", F.lit(1)))
+    )
+    earlier = Window.partitionBy("source").orderBy("bucket")
+    starts = stage(
+        placed.groupBy("source", "bucket")
+        .agg(F.sum("size").alias("size"))
+        .select("source", "bucket", (F.sum("size").over(earlier) - F.col("size")).alias("start"))
+        .join(sources, "source")
     )
-    sums = placed.groupBy("lane", "bucket").agg(F.sum("size").alias("size")).toArrow()
-    sums = sums.sort_by([("lane", "ascending"), ("bucket", "ascending")])
-    before = bounds_of(sums["size"].to_numpy())[:-1] - bounds_of(lanes["total"].to_numpy())[sums["lane"].to_numpy()]
-    starts = rows.sparkSession.createDataFrame(sums.drop_columns("size").append_column("start", [before]))
-    in_bucket = Window.partitionBy("lane", "bucket").orderBy("draw", "source", "size")
+    in_bucket = Window.partitionBy("source", "bucket").orderBy("draw", "size")
     so_far = F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    offset = F.col("start") + so_far - F.col("size")
-    return placed.join(F.broadcast(starts), ["lane", "bucket"]).withColumn("offset", offset)
+    summed = placed.withColumn("before", so_far - F.col("size")).join(starts, ["source", "bucket"])
+    return summed.withColumn("offset", F.col("start") + F.col("before"))

@@ -7,7 +7,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matchmill.llm import mixing
 from matchmill.llm.mixing import mix_sources, pfair_period
 from matchmill.llm.queries import run_source_mixture
 from tests.llm.corpus import bag, documents, prose, sample
@@ -25,8 +24,9 @@ def assert_fair(rows):
     slots = sorted({(row.slot, str(row.source)) for row in rows})
     assert [slot for slot, _ in slots] == list(range(len(slots)))
     assert all(row.release <= row.slot < row.deadline for row in rows)
+    owners = np.array([owner for _, owner in slots])
     for source, weight in {(str(row.source), row.target_weight) for row in rows}:
-        served = np.cumsum([owner == source for _, owner in slots])
+        served = np.cumsum(owners == source)
         assert np.abs(served - weight * np.arange(1, len(slots) + 1)).max() < 1 - 1e-9
 
 
@@ -62,11 +62,22 @@ def test_blocks_can_be_measured_in_characters(spark):
     assert all(start + size == following for (start, size), (following, _) in zip(stream, stream[1:]))
 
 
-def test_odd_rows_and_pooled_sources_are_all_scheduled(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_LANES", 2)
+def test_each_of_many_sources_keeps_its_own_weight_and_blocks(spark):
+    sizes = {"large": 16, **{f"site{n}": 1 + n % 4 for n in range(1_200)}}
+    rows = [(n, "", source) for n, source in enumerate(Counter(sizes).elements())]
+    found = mix_sources(sourced(spark, rows), block_size=2).collect()
+    assert_fair(found)
+    roots = sum(size**0.5 for size in sizes.values())
+    expected = {source: size**0.5 / roots for source, size in sizes.items()}
+    assert {row.source: row.target_weight for row in found} == pytest.approx(expected, rel=0.01)
+    assert sorted(row.doc_id for row in found if row.epoch == 0) == list(range(len(rows)))
+
+
+def test_odd_rows_are_all_scheduled(spark):
     rows = [(1, "twin", "a")] * 30 + [(None, None, "b")] * 20
-    rows += [(2, "", None), (3, prose(1, 99_999), "c"), (4, "", "d")]
+    rows += [(2, "", None), (3, prose(1, 99_999), "c"), (4, "", "d"), (5, "", "")]
     found = mix_sources(sourced(spark, rows), block_size=1).collect()
+    assert_fair(found)
     assert bag(row[:3] for row in found if row.epoch == 0) == bag(rows)
     assert sorted(row.slot for row in found) == list(range(len(found)))
     assert {(row["a.b"], row.lane) for row in found} == {("a.b", "lane")}
