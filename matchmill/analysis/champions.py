@@ -60,7 +60,7 @@ def champion_patch_trends(participants: DataFrame, match_headers: DataFrame) ->
     """
     champion = F.col("champion")
     won, lost = F.array_contains("winners", champion), F.array_contains("losers", champion)
-    # Every match has exactly one champion at index 0, which lets the same pass count the matches of a patch.
+    # Every match has exactly one champion at index 0 of slice 0, which lets the same pass count a patch's matches.
     counts = (
         lineups(participants)
         .join(match_patches(match_headers), "match_id")
@@ -70,7 +70,7 @@ def champion_patch_trends(participants: DataFrame, match_headers: DataFrame) ->
             (F.count_if(won) + F.count_if(lost)).alias("games"),
             F.count_if(won).alias("wins"),
             F.count("*").alias("matches"),
-            F.count_if(F.col("index") == 0).alias("matches_led"),
+            F.count_if((F.col("index") == 0) & (F.col("slice") == 0)).alias("matches_led"),
         )
     )
     patch_matches = F.sum("matches_led").over(Window.partitionBy("major", "minor"))

@@ -1,7 +1,8 @@
 """How champions fare against and beside each other.
 
 Participant rows are never joined to themselves. Each match is first reduced to its two sets of champions, and
-combinations are counted in the task that holds the match, so only partial counts are shuffled.
+combinations are counted in the task that holds the match, so only partial counts are shuffled. A match id with thousands
+of names is shared out among the tasks.
 """
 
 import math
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
-from matchmill.facts import champion_records, lineups, teams, victories
+from matchmill.facts import champion_records, facing, full_teams, lineups, teams, victories
 from matchmill.functions.measures import percent, win_rate
 from matchmill.operators.joins import fits_broadcast, skew_join
 from matchmill.operators.unions import stacked
@@ -46,11 +47,11 @@ def champion_synergy(participants: DataFrame, min_games: int = 10) -> DataFrame:
     """The record of each two champions on one team, beside the mean of their own win rates."""
     require_counts(min_games=min_games)
     sides = lineups(participants)
-    later = F.slice("champions", F.col("index") + 2, F.size("champions"))
     duos = (
-        teams(sides)
-        .select("*", F.posexplode("champions").alias("index", "champion_a"))
-        .select("champion_a", F.explode(later).alias("champion_b"), "win")
+        facing(teams(sides), ["match_id", "win"], "champions", "champions")
+        .select(F.explode("ones").alias("champion_a"), "others", "win")
+        .select("champion_a", F.explode("others").alias("champion_b"), "win")
+        .where(F.col("champion_a") < F.col("champion_b"))
         .groupBy("champion_a", "champion_b")
         .agg(F.count("*").alias("games"), F.count_if("win").alias("wins"), win_rate().alias("win_rate"))
         .where(F.col("games") >= min_games)
@@ -70,14 +71,12 @@ def frequent_team_cores(participants: DataFrame, min_games: int = 3, one_in: int
     its last champion were frequent. That keeps the billions of rare large sets out of the shuffle.
     """
     require_counts(min_games=min_games, one_in=one_in)
-    full_teams = checkpointed(
-        teams(lineups(participants)).where(F.size("champions") == TEAM_SIZE).select("champions", "win")
-    )
-    threshold = max(min_games, math.ceil(Fraction(full_teams.count(), one_in)))
+    sides = checkpointed(full_teams(lineups(participants)))
+    threshold = max(min_games, math.ceil(Fraction(sides.count(), one_in)))
     levels: list[DataFrame] = []
     for size in range(SMALLEST_CORE, TEAM_SIZE + 1):
         names = _CORE_COLUMNS[:size]
-        candidates = full_teams.select(F.inline(_subsets(F.col("champions"), size)), "win")
+        candidates = sides.select(F.inline(_subsets(F.col("champions"), size)), "win")
         if levels:
             smaller = levels[-1].select(*names[:-1])
             if fits_broadcast(smaller):

@@ -4,12 +4,19 @@ Stored rows repeat and contradict each other, so every unit here is unique by co
 changes one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.functions.columns import all_present
 from matchmill.functions.times import instant_of
-from matchmill.operators.joins import salted_join
+from matchmill.operators.joins import measured_join, salted_join
+from matchmill.sources.schemas import TEAM_SIZE
+from matchmill.sources.scratch import staged
+
+# A match id is cut only if twice `SAMPLED_PER_SLICE` of its names are sampled, so a regular match never is.
+NAMES_PER_SLICE, SAMPLED_PER_SLICE = 1_024, 8
 
 
 def match_starts(match_headers: DataFrame) -> DataFrame:
@@ -43,14 +50,15 @@ def player_picks(participants: DataFrame) -> DataFrame:
 
 
 def lineups(participants: DataFrame) -> DataFrame:
-    """``match_id, winners, losers``: the distinct champions on each side of a match, sorted.
+    """``match_id, slices, slice, winners, losers``: the distinct champions on each side of a match, sorted.
 
-    Sets are built before the shuffle and cannot outgrow the roster of champions, however many rows share an id.
+    Sets are built before the shuffle, so repeated rows cost nothing. A match is one row, unless thousands of different
+    names share its id: those are dealt by name into ``slices`` rows. Every match has a row whose ``slice`` is 0.
     """
     won, champion = F.col("win"), F.col("champion")
     return (
-        participants.where(all_present("match_id", "champion", "win"))
-        .groupBy("match_id")
+        _with_slices(participants.select("match_id", "champion", "win").where(all_present("match_id", champion, won)))
+        .groupBy("match_id", "slices", "slice")
         .agg(
             F.sort_array(F.collect_set(F.when(won, champion))).alias("winners"),
             F.sort_array(F.collect_set(F.when(~won, champion))).alias("losers"),
@@ -58,6 +66,38 @@ def lineups(participants: DataFrame) -> DataFrame:
     )
 
 
+def _with_slices(picks: DataFrame) -> DataFrame:
+    """Add ``slices, slice``. The number of names in a match is estimated from a sample, since it changes no result."""
+    name_hash = F.hash("champion").cast("long")
+    crowded = (
+        picks.where(F.xxhash64("match_id", "champion") % (NAMES_PER_SLICE // SAMPLED_PER_SLICE) == 0)
+        .select("match_id", name_hash.alias("name_hash"))
+        .distinct()
+        .groupBy("match_id")
+        .agg((F.count("*") / SAMPLED_PER_SLICE).cast("int").alias("slices"), F.min("name_hash").alias("first_hash"))
+        .where(F.col("slices") > 1)
+    )
+    if crowded.isEmpty():
+        return picks.withColumns({"slices": F.lit(1), "slice": F.lit(0)})
+    sized = measured_join(picks, staged(crowded), "match_id", "left").fillna({"slices": 1, "first_hash": 0})
+    return sized.withColumn("slice", F.pmod(name_hash - F.col("first_hash"), "slices").cast("int"))
+
+
+def facing(rows: DataFrame, keys: Sequence[str], ones: str, others: str) -> DataFrame:
+    """``*keys, ones, others``: parts of two columns of names, in which each two names of a key meet exactly once.
+
+    A whole match is its own row. The slices of a crowded one meet in tiles, which are dealt over all tasks.
+    """
+    ones, others = F.col(ones).alias("ones"), F.col(others).alias("others")
+    cut, every_slice = rows.where(F.col("slices") > 1), F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    down = cut.select(*keys, ones, F.col("slice").alias("down"), every_slice.alias("across"))
+    across = cut.select(*keys, others, every_slice.alias("down"), F.col("slice").alias("across"))
+    # A tile is few bytes but much work, so adaptive execution must not merge these partitions.
+    tasks, tile = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*keys, "down", "across"]
+    tiles = down.repartition(tasks, *tile).join(across.repartition(tasks, *tile), tile).drop("down", "across")
+    return rows.where(F.col("slices") == 1).select(*keys, ones, others).unionByName(tiles)
+
+
 def teams(match_lineups: DataFrame) -> DataFrame:
     """Both sides of each lineup as rows with ``win`` and ``champions``. Other columns are kept."""
     sides = F.array(
@@ -67,6 +107,16 @@ def teams(match_lineups: DataFrame) -> DataFrame:
     return match_lineups.select("*", F.inline(sides)).drop("winners", "losers")
 
 
+def full_teams(match_lineups: DataFrame) -> DataFrame:
+    """``champions, win`` of the sides with exactly `TEAM_SIZE` champions, whatever the other side has."""
+    sides = teams(match_lineups)
+    # One name more than a team has is enough to show that a side is too large.
+    few = F.collect_list(F.slice("champions", 1, TEAM_SIZE + 1))
+    rejoined = sides.where(F.col("slices") > 1).groupBy("match_id", "win").agg(F.flatten(few).alias("names"))
+    whole = sides.where(F.col("slices") == 1).select("champions", "win")
+    return whole.union(rejoined.select(F.sort_array("names"), "win")).where(F.size("champions") == TEAM_SIZE)
+
+
 def champion_records(match_lineups: DataFrame, *keys: str) -> DataFrame:
     """``champion, *keys, games, wins``: on how many teams each champion was, and how many of them won."""
     picks = teams(match_lineups).select(F.explode("champions").alias("champion"), *keys, "win")
@@ -76,11 +126,12 @@ def champion_records(match_lineups: DataFrame, *keys: str) -> DataFrame:
 def victories(match_lineups: DataFrame) -> DataFrame:
     """``winner, loser, matches``: how often one champion was on the side that beat another.
 
-    Meetings are counted in the task that holds the match, so at most one row per two champions and task is shuffled.
+    Meetings are counted in the task that lists them, so at most one row per two champions and task is shuffled.
     """
     return (
-        match_lineups.select(F.explode("winners").alias("winner"), "losers")
-        .select("winner", F.explode("losers").alias("loser"))
+        facing(match_lineups, ["match_id"], "winners", "losers")
+        .select(F.explode("ones").alias("winner"), "others")
+        .select("winner", F.explode("others").alias("loser"))
         .where(F.col("winner") != F.col("loser"))
         .groupBy("winner", "loser")
         .agg(F.count("*").alias("matches"))

@@ -33,6 +33,7 @@ def drafts(participants: DataFrame, match_headers: DataFrame) -> DataFrame:
     winners, losers = F.col("winners"), F.col("losers")
     matches = (
         lineups(participants)
+        .where(F.col("slices") == 1)
         .where((F.size(winners) == TEAM_SIZE) & (F.size(losers) == TEAM_SIZE) & (winners != losers))
         .join(match_starts(match_headers), "match_id")
     )
