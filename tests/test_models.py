@@ -82,7 +82,9 @@ def test_strengths_of_five_thousand_names(spark):
     assert len(strength) == size and strength.max() > 2
 
 
-def test_ratings_equal_a_week_by_week_loop(spark, data_dir, monkeypatch):
+@pytest.mark.parametrize("unshuffled_seats", [0, ratings.MAX_UNSHUFFLED_SEATS])
+def test_ratings_equal_a_week_by_week_loop(spark, data_dir, monkeypatch, unshuffled_seats):
+    monkeypatch.setattr(ratings, "MAX_UNSHUFFLED_SEATS", unshuffled_seats)
     monkeypatch.setattr(ratings, "MAX_ROWS_IN_WINDOW", 20)
     matches = f"""
         SELECT date_trunc('week', start_time), list(DISTINCT puuid) FILTER (win), list(DISTINCT puuid) FILTER (NOT win)
