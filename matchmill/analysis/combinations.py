@@ -1,8 +1,8 @@
 """How champions fare against and beside each other.
 
 Participant rows are never joined to themselves. Each match is first reduced to its two sets of champions, and
-combinations are counted in the task that holds the match, so only partial counts are shuffled. A match id with thousands
-of names is shared out among the tasks.
+combinations are counted in the task that holds the match, so only partial counts are shuffled. A match id with
+thousands of names is shared out among the tasks.
 """
 
 import math
