@@ -24,7 +24,8 @@ from matchmill.arguments import require_counts
 from matchmill.functions.columns import quoted
 from matchmill.llm.arrays import ragged
 from matchmill.llm.frames import stage
-from matchmill.operators.sequences import running_count, with_running
+from matchmill.operators.joins import skew_join
+from matchmill.operators.sequences import running_count, running_sum, with_running
 
 # Divisible by 1 to 10 and by 100, so that the usual fractions and whole percentages are exact.
 PERIOD = 25_200
@@ -196,13 +197,9 @@ def _with_offsets(rows: DataFrame, sources: DataFrame, corpus_size: int) -> Data
     placed = rows.join(F.broadcast(large), "source", "left").withColumn(
         "bucket", F.floor(F.col("draw") / 2.0**63 * F.coalesce("buckets", F.lit(1)))
     )
-    earlier = Window.partitionBy("source").orderBy("bucket")
-    starts = stage(
-        placed.groupBy("source", "bucket")
-        .agg(F.sum("size").alias("size"))
-        .select("source", "bucket", (F.sum("size").over(earlier) - F.col("size")).alias("start"))
-        .join(sources, "source")
-    )
+    sums = placed.groupBy("source", "bucket").agg(F.sum("size").alias("size"))
+    ends = with_running(sums, ["source"], ["bucket"], end=running_sum(F.col("size")))
+    starts = stage(skew_join(ends.selectExpr("source", "bucket", "end - size AS start"), sources, "source"))
     in_bucket = Window.partitionBy("source", "bucket").orderBy("draw", "size")
     so_far = F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     summed = placed.withColumn("before", so_far - F.col("size")).join(starts, ["source", "bucket"])
