@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from matchmill.arguments import require_counts
 from matchmill.functions.columns import quoted
 from matchmill.llm.arrays import ragged
-from matchmill.llm.frames import stage
+from matchmill.llm.frames import stage, stage_numbered
 from matchmill.operators.joins import skew_join
 from matchmill.operators.sequences import running_count, running_sum, with_running
 
@@ -34,7 +34,10 @@ LANES_PER_PERIOD, MAX_STRETCH = 100, 40
 # Sizes are graded in steps of about 1%. A 64-bit size has at most 4,033 grades, which bounds the lanes.
 GRADES_PER_DOUBLING = 64
 SCHEDULE_COLUMNS = ("target_weight", "epoch", "block", "release", "deadline", "slot", "position")
+# A bucket with more rows than this, and more than a shuffle partition's share of the corpus, is summed in slices.
+MAX_ROWS_IN_WINDOW = 100_000
 _BUCKETS_PER_PARTITION = 16
+_BUCKET = ["source", "bucket"]
 
 
 def mix_sources(
@@ -197,10 +200,30 @@ def _with_offsets(rows: DataFrame, sources: DataFrame, corpus_size: int) -> Data
     placed = rows.join(F.broadcast(large), "source", "left").withColumn(
         "bucket", F.floor(F.col("draw") / 2.0**63 * F.coalesce("buckets", F.lit(1)))
     )
-    sums = placed.groupBy("source", "bucket").agg(F.sum("size").alias("size"))
-    ends = with_running(sums, ["source"], ["bucket"], end=running_sum(F.col("size")))
-    starts = stage(skew_join(ends.selectExpr("source", "bucket", "end - size AS start"), sources, "source"))
-    in_bucket = Window.partitionBy("source", "bucket").orderBy("draw", "size")
-    so_far = F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    summed = placed.withColumn("before", so_far - F.col("size")).join(starts, ["source", "bucket"])
-    return summed.withColumn("offset", F.col("start") + F.col("before"))
+    size = F.col("size")
+    sums = placed.groupBy(*_BUCKET).agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
+    crowded = (size > corpus_size / partitions) & (F.col("rows") > MAX_ROWS_IN_WINDOW)
+    starts = with_running(sums, ["source"], ["bucket"], end=running_sum(size)).select(
+        *_BUCKET, (F.col("end") - size).alias("start"), crowded.alias("crowded")
+    )
+    summed = _summed_in_buckets(placed, stage(skew_join(starts, sources, "source")))
+    return summed.withColumn("offset", F.col("start") + F.col("so_far") - size)
+
+
+def _summed_in_buckets(placed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Add the columns of each row's bucket, and ``so_far``: the size of the bucket up to and including the row.
+
+    Repeats of a row all have one draw, so no number of buckets parts them. The buckets that they crowd are numbered
+    and summed in slices. There are fewer such buckets than shuffle partitions, which bounds the broadcast.
+    """
+    order, size, crowded = ["draw", "size"], F.col("size"), buckets.where("crowded")
+    in_bucket = Window.partitionBy(*_BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def summed_whole(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("so_far", F.sum(size).over(in_bucket)).join(buckets, _BUCKET)
+
+    if crowded.isEmpty():
+        return summed_whole(placed)
+    numbered = stage_numbered(placed.join(F.broadcast(crowded), _BUCKET))
+    sliced = with_running(numbered, _BUCKET, [*order, "row"], so_far=running_sum(size)).drop("row")
+    return summed_whole(placed.join(F.broadcast(crowded), _BUCKET, "left_anti")).unionByName(sliced)

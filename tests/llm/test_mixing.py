@@ -7,8 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from matchmill.llm import mixing
 from matchmill.llm.mixing import mix_sources, pfair_period
 from matchmill.llm.queries import run_source_mixture
+from tests.compare import like_a_cluster
 from tests.llm.corpus import bag, documents, prose, sample
 
 ROWS = [(n, "x" * (n % 50), "big" if n < 500 else "mid" if n < 580 else None) for n in range(600)]
@@ -83,6 +85,19 @@ def test_odd_rows_are_all_scheduled(spark):
     assert {(row["a.b"], row.lane) for row in found} == {("a.b", "lane")}
 
 
+def test_a_hugely_repeated_row_is_spread_over_tasks_and_scheduled_the_same(spark, monkeypatch):
+    repeats = 4_000
+    docs = sourced(spark, ROWS + [(None, "", "big")] * repeats).select("doc_id", "text", "source")
+    expected = mix_sources(docs, WEIGHTS).collect()
+    monkeypatch.setattr(mixing, "MAX_ROWS_IN_WINDOW", 100)
+    with like_a_cluster(spark):
+        found = mix_sources(docs, WEIGHTS).withColumn("task", F.spark_partition_id()).collect()
+    assert_fair(found)
+    assert bag(row[:-1] for row in found) == bag(expected)
+    per_task = Counter(row.task for row in found if row.doc_id is None and row.epoch == 0)
+    assert per_task.total() == repeats and max(per_task.values()) < 0.6 * repeats
+
+
 def test_no_rows_and_bad_weights(spark):
     assert mix_sources(sourced(spark, [])).collect() == mix_sources(sourced(spark, ROWS), {}).collect() == []
     with pytest.raises(ValueError):
