@@ -1,16 +1,17 @@
 """Champions to try next, learned from which champions the same people play.
 
 The model is item-to-item nearest neighbours (Deshpande and Karypis 2004) over sparse counts, as joins and
-aggregations. Every name takes part, however many there are: as evidence, and as a possible suggestion.
+aggregations. Every name takes part, however many there are: as evidence, and as a possible suggestion. Every two
+champions of a pool are counted together, and each votes for all that anyone plays beside it.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
-from matchmill.facts import match_starts, with_start_time
+from matchmill.facts import facing, match_starts, with_start_time
 from matchmill.functions.times import SECONDS_PER_DAY
 from matchmill.operators.joins import skew_join
 from matchmill.operators.ranking import top_per_group
@@ -23,10 +24,8 @@ from matchmill.sources.warehouse import open_output
 
 log = logging.getLogger(__name__)
 
-NEIGHBOURS = 32
-# A player's champions, most played first, are related to each other in runs of this many, so that the work grows
-# with the size of a pool and not with its square.
-CHAMPIONS_PER_RUN = 64
+# A larger pool is dealt into slices that meet in tiles, which spreads its pairs over tasks and changes no result.
+CHAMPIONS_PER_SLICE = 64
 SUGGESTIONS_TABLE = "champion_suggestions"
 QUALITY_TABLE = "champion_suggestion_hits"
 
@@ -50,18 +49,15 @@ def champion_recommendations(history: DataFrame, count: int = 5, min_champions:
     require_counts(count=count, min_champions=min_champions)
     training = history.where(F.col("picks") > 0).select("puuid", "champion", "picks")
     roster = staged(_numbered_by_popularity(training))
-    by_use = Window.partitionBy("puuid").orderBy(F.desc("picks"), "feature")
-    pools = staged(
-        skew_join(training, roster, "champion").select(
-            "puuid", "feature", F.sqrt("picks").alias("weight"), (F.row_number().over(by_use) - 1).alias("place")
-        )
-    )
-    votes = skew_join(pools, staged(_nearest_champions(pools)), "feature").select(
+    sizes = training.groupBy("puuid").agg(F.count("*").alias("pool"))
+    sliced = staged(_in_slices(skew_join(skew_join(training, roster, "champion"), sizes, "puuid")))
+    pools = sliced.where(F.col("pool") >= min_champions).select("puuid", F.inline("champions"))
+    votes = skew_join(pools, staged(_affinities(sliced)), "feature").select(
         "puuid", F.col("other").alias("feature"), (F.col("weight") * F.col("affinity")).alias("score")
     )
     # The most popular champions stand by without a vote, enough of them to fill any list.
     last_needed = F.least(F.col("pool") + count, F.lit(roster.count())).cast("int") - 1
-    served = pools.groupBy("puuid").agg(F.count("*").alias("pool")).where(F.col("pool") >= min_champions)
+    served = sliced.select("puuid", "pool").where(F.col("pool") >= min_champions).distinct()
     reserves = served.select("puuid", F.explode(F.sequence(F.lit(0), last_needed)).alias("feature"))
     unplayed = (
         stacked([votes, reserves, pools.select("puuid", "feature", F.lit(True).alias("played"))])
@@ -90,21 +86,31 @@ def _numbered_by_popularity(training: DataFrame) -> DataFrame:
     return numbered.select("champion", (F.col("place") - 1).cast("int").alias("feature"))
 
 
-def _nearest_champions(pools: DataFrame) -> DataFrame:
-    """``feature, other, affinity``: for each champion, those that its players play the most, and how much."""
-    runs = pools.groupBy("puuid", F.floor(F.col("place") / CHAMPIONS_PER_RUN)).agg(
-        F.collect_list(F.struct("feature", "weight")).alias("run")
+def _in_slices(picks: DataFrame) -> DataFrame:
+    """``puuid, pool, slices, slice, champions``: each player's pool as lists of ``feature`` and ``weight``."""
+    # A slice is few bytes but many pairs and votes, so adaptive execution must not merge these partitions.
+    tasks = int(picks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        picks.withColumn("slices", F.ceil(F.col("pool") / CHAMPIONS_PER_SLICE).cast("int"))
+        .withColumn("slice", F.pmod(F.hash("feature"), "slices"))
+        .repartition(tasks, "puuid", "slice")
+        .groupBy("puuid", "pool", "slices", "slice")
+        .agg(F.collect_list(F.struct("feature", F.sqrt("picks").alias("weight"))).alias("champions"))
     )
+
+
+def _affinities(sliced: DataFrame) -> DataFrame:
+    """``feature, other, affinity``: for each champion, all others that its players play, and how much."""
     together = (
-        runs.select("run", F.explode("run").alias("one"))
-        .select("one", F.explode("run").alias("two"))
+        facing(sliced, ["puuid"], "champions", "champions")
+        .select(F.explode("ones").alias("one"), "others")
+        .select("one", F.explode("others").alias("two"))
         .groupBy("one.feature", F.col("two.feature").alias("other"))
-        .agg(F.round(F.sum(F.col("one.weight") * F.col("two.weight")), 6).alias("together"))
+        .agg(F.sum(F.col("one.weight") * F.col("two.weight")).alias("together"))
         .where(F.col("feature") != F.col("other"))
     )
-    nearest = top_per_group(together, "feature", "together", "other", NEIGHBOURS, "rank")
-    played = pools.groupBy("feature").agg(F.sum("weight").alias("played"))
-    return nearest.join(played, "feature").select("feature", "other", F.expr("together / played AS affinity"))
+    played = sliced.select(F.inline("champions")).groupBy("feature").agg(F.sum("weight").alias("played"))
+    return skew_join(together, played, "feature").select("feature", "other", F.expr("together / played AS affinity"))
 
 
 def run_champion_recommendations(
