@@ -3,12 +3,16 @@
 The hidden state of a line is its speaker's role and whether it opens a turn. What shows is the line's speaker marker,
 if any, its place in the layout, and its shape. The Viterbi path weighs these against the usual order of turns, so it
 recovers turns whose marker is missing or only a name, and passes over markers that are merely quoted.
+
+A long conversation may come in parts. Each part is read where it lies, and only short notes on the parts are brought
+together, to carry the speakers' names and the path from one part to the next.
 """
 
+import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import product
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmill.llm.frames import stage
+from matchmill.operators.joins import skew_join
+
 ROLES = ("system", "user", "assistant")
 # What transcripts commonly call each role.
 SPEAKERS = {
@@ -41,6 +48,24 @@ _CUES = list(product(_MARKERS, _LAYOUTS))
 _FEATURES = (_CUES, _SHAPES)
 _OFFSETS = np.cumsum([0, len(_STATES), *map(len, _FEATURES)])
 _PRIOR_LINES = 100
+_START = len(_STATES)
+
+
+class Context(NamedTuple):
+    """What the lines of a part take from the whole conversation.
+
+    ``names`` are its first two named speakers, or None if names mark no turns. ``entry`` and ``exit`` are the states
+    of the line before the part and of its last line.
+    """
+
+    style: int | None
+    uses_gaps: bool
+    names: list[str] | None
+    is_first: bool
+    is_last: bool
+    after_gap: bool
+    entry: int = _START
+    exit: int | None = None
 
 
 class TurnModel(NamedTuple):
@@ -55,24 +80,55 @@ class TurnModel(NamedTuple):
         with np.errstate(divide="ignore"):
             return cls(np.log(np.hstack([part / part.sum(axis=1, keepdims=True) for part in parts])))
 
-    def likeliest_states(self, observed: np.ndarray) -> list[int]:
-        """The Viterbi path for the feature columns of each line. Ties go to the lower state."""
+    def likeliest_states(self, observed: np.ndarray, entry: int = _START, last: int | None = None) -> list[int]:
+        """The Viterbi path for the feature columns of each line, from state ``entry``. Ties go to the lower state."""
         steps, emitted = self.table[:-1, : len(_STATES)], self.table[:-1].T[observed].sum(axis=1)
-        best, came_from = self.table[-1, : len(_STATES)] + emitted[0], np.zeros(emitted.shape, np.int8)
+        best, came_from = self._openings()[entry] + emitted[0], np.zeros(emitted.shape, np.int8)
         for line in range(1, len(emitted)):
             ways = best[:, None] + steps
             came_from[line], best = ways.argmax(axis=0), ways.max(axis=0) + emitted[line]
-        states = [int(best.argmax())]
+        states = [int(best.argmax()) if last is None else last]
         for choices in came_from[:0:-1]:
             states.append(int(choices[states[-1]]))
         return states[::-1]
 
+    def crossings(self, observed: np.ndarray) -> np.ndarray:
+        """The log probability of the best path over some lines, from each state before them to each last state."""
+        steps, emitted = self.table[:-1, : len(_STATES)], self.table[:-1].T[observed].sum(axis=1)
+        best = self._openings() + emitted[0]
+        for line in emitted[1:]:
+            best = (best[:, :, None] + steps).max(axis=1) + line
+        return best
+
+    def _openings(self) -> np.ndarray:
+        """The steps to a first line. Parts are cut between turns, so the step from the part before opens one."""
+        steps = self.table[:, : len(_STATES)].copy()
+        steps[:_START, [not opens for _, opens in _STATES]] = -np.inf
+        return steps
+
+
+def with_context(parts: DataFrame) -> DataFrame:
+    """Add the ``context`` that `fit_turn_model` and `format_parts` need to rows of ``conversation, part, transcript``.
 
-def fit_turn_model(labelled: DataFrame) -> TurnModel:
+    A conversation is cut between turns, and ``part`` orders its parts and tells them apart. The context is null for
+    a row that stands alone: an only part, or one whose conversation is null.
+    """
+    cut = stage(parts.dropna(subset="conversation").groupBy("conversation").count().where("count > 1").drop("count"))
+    linked = skew_join(parts, cut, "conversation").withColumn("context", F.lit(None).cast("string"))
+
+    def describe(text: str, _: None) -> dict:
+        lines = _lines(text.lstrip())
+        return _habits(lines, [_MARKER.match(line) for line in lines])
+
+    return parts.join(_carried(linked, describe, _contexts), ["conversation", "part"], "left")
+
+
+def fit_turn_model(labelled: DataFrame, context: Column | None = None) -> TurnModel:
     """Count states and features over all rows of ``transcript, layout``.
 
     ``layout`` lists the ``role`` and number of ``lines`` of each turn. Rows whose layout is null, has an unknown role
-    or does not add up to the transcript's lines are ignored. No rows give the built-in model.
+    or does not add up to the transcript's lines are ignored. No rows give the built-in model. ``context`` is for
+    parts of conversations, as `with_context` gives it.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,11 +138,14 @@ def fit_turn_model(labelled: DataFrame) -> TurnModel:
             usable = all(turn and turn["role"] in ROLES and (turn["lines"] or 0) > 0 for turn in turns)
             if usable and sum(turn["lines"] for turn in turns) == len(lines):
                 states = [_STATES.index((turn["role"], at == 0)) for turn in turns for at in range(turn["lines"])]
-                np.add.at(counts, ([-1, *states[:-1]], states), 1)
-                np.add.at(counts, (np.array(states)[:, None], observe(lines)[0]), 1)
+                around = _read_context(row["context"])
+                counts[_START, states[0]] += not around or around.is_first
+                np.add.at(counts, (np.array(states)[:-1], np.array(states)[1:]), 1)
+                np.add.at(counts, (np.array(states)[:, None], observe(lines, around)[0]), 1)
         yield pa.record_batch({"cell": np.arange(counts.size), "seen": counts.ravel()})
 
-    cells = labelled.select("transcript", "layout").mapInArrow(count, "cell long, seen double")
+    rows = labelled.select("transcript", "layout", F.lit(context).cast("string").alias("context"))
+    cells = rows.mapInArrow(count, "cell long, seen double")
     totals = np.zeros((len(_STATES) + 1, _OFFSETS[-1]))
     for cell, seen in cells.groupBy("cell").sum("seen").collect():
         totals.flat[cell] = seen
@@ -99,15 +158,19 @@ def format_transcripts(transcripts: DataFrame, model: TurnModel | None = None) -
     Markers are taken off and contents trimmed. A null or blank transcript has no turns and the empty chat, and long
     ones are decoded whole. Each row stands alone; other columns stay, but for those two. No rows give no rows.
     """
-    parse = partial(parse_transcript, model or TurnModel.from_counts())
-    turn_type = pa.list_(pa.struct({"role": pa.string(), "content": pa.string()}))
+    return _formatted(transcripts, model or TurnModel.from_counts(), F.lit(None).cast("string"))
 
-    @F.arrow_udf("array<struct<role: string, content: string>>")
-    def turns_of(texts: pa.Array) -> pa.Array:
-        return pa.array([parse(text.as_py() or "") for text in texts], turn_type)
 
-    parsed = transcripts.withColumn("turns", turns_of(F.make_valid_utf8(F.col("transcript").cast("string"))))
-    return parsed.withColumn("chat", rendered(F.col("turns")))
+def format_parts(parts: DataFrame, model: TurnModel | None = None) -> DataFrame:
+    """`format_transcripts` for the rows of `with_context`, by the likeliest path through each whole conversation."""
+    model = model or TurnModel.from_counts()
+
+    def describe(text: str, context: Context) -> list:
+        return [context, model.crossings(observe(_trimmed_lines(text, context), context)[0]).tolist()]
+
+    ends = _carried(parts.where(F.isnotnull("context")), describe, _with_end_states)
+    routed = parts.drop("context").join(ends, ["conversation", "part"], "left")
+    return _formatted(routed, model, F.col("context")).drop("context")
 
 
 def rendered(turns: Column) -> Column:
@@ -120,13 +183,14 @@ def rendered(turns: Column) -> Column:
     return F.array_join(F.transform(turns, render), "")
 
 
-def parse_transcript(model: TurnModel, transcript: str) -> list[tuple[str, str]]:
-    """The role and content of each turn of one transcript."""
+def parse_transcript(model: TurnModel, transcript: str, context: Context | None = None) -> list[tuple[str, str]]:
+    """The role and content of each turn of one transcript, or of one part in its ``context``."""
     if not transcript.strip():
         return []
-    lines, turns = _lines(transcript.strip()), []
-    observed, marker_lengths = observe(lines)
-    for line, state, marker_length in zip(lines, model.likeliest_states(observed), marker_lengths):
+    lines, turns = _trimmed_lines(transcript, context), []
+    observed, marker_lengths = observe(lines, context)
+    ends = (context.entry, context.exit) if context else ()
+    for line, state, marker_length in zip(lines, model.likeliest_states(observed, *ends), marker_lengths):
         role, opens = _STATES[state]
         if opens:
             turns.append((role, []))
@@ -134,33 +198,28 @@ def parse_transcript(model: TurnModel, transcript: str) -> list[tuple[str, str]]
     return [(role, "\n".join(content).strip()) for role, content in turns]
 
 
-def observe(lines: list[str]) -> tuple[np.ndarray, list[int]]:
+def observe(lines: list[str], context: Context | None = None) -> tuple[np.ndarray, list[int]]:
     """The model's column for each feature of each line, and the length of each line's marker."""
     markers = [_MARKER.match(line) for line in lines]
-    known = [marker for marker in markers if marker and marker[marker.lastindex].lower() in _ROLE_OF]
-    leading = markers[0] or next(iter(known), None) or next(filter(None, markers), None)
-    style = leading and leading.lastindex
-    styled = [at for at, marker in enumerate(markers) if marker and marker.lastindex == style]
-    uses_gaps = any(not lines[at - 1].strip() for at in styled if at)
-
-    names, fenced, observed = {}, False, []
-    # Where both sides go by their roles, any other label is part of what they say.
-    has_names = not {"user", "assistant"} <= {_ROLE_OF.get(markers[at][style].lower()) for at in styled}
+    context = context or _contexts([_habits(lines, markers)])[0]
+    style, uses_gaps, has_names = context.style, context.uses_gaps, context.names is not None
+    names, fenced, observed = dict(zip(context.names or (), _NAMES)), False, []
     for at, (line, marker) in enumerate(zip(map(str.strip, lines), markers)):
         kind = "stray label" if marker else "none"
         if marker and marker.lastindex == style:
             name = marker[style].lower()
             if name in _ROLE_OF or has_names:
-                kind = _ROLE_OF.get(name) or _NAMES[min(names.setdefault(name, len(names)), len(_NAMES) - 1)]
-        is_marked, after_gap = kind not in ("none", "stray label"), not lines[at - 1].strip()
+                kind = _ROLE_OF.get(name) or names.get(name, _NAMES[-1])
+        is_marked = kind not in ("none", "stray label")
+        after_gap = not lines[at - 1].strip() if at else context.after_gap
         layouts = {
-            "first": at == 0,
+            "first": at == 0 and context.is_first,
             "blank": not line,
             "fenced": fenced,
             "marked": is_marked and (after_gap or not uses_gaps),
             "crowded": is_marked,
             "running": not after_gap,
-            "after gap": bool(styled),
+            "after gap": bool(style),
         }
         layout = next((name for name, applies in layouts.items() if applies), "after gap, no markers")
         size = "short" if len(line) < 40 else "medium" if len(line) < 200 else "long"
@@ -170,6 +229,96 @@ def observe(lines: list[str]) -> tuple[np.ndarray, list[int]]:
     return np.array(observed) + _OFFSETS[1:-1], [marker.end() if marker else 0 for marker in markers]
 
 
+def _formatted(transcripts: DataFrame, model: TurnModel, context: Column) -> DataFrame:
+    parse = partial(parse_transcript, model)
+    turn_type = pa.list_(pa.struct({"role": pa.string(), "content": pa.string()}))
+
+    @F.arrow_udf("array<struct<role: string, content: string>>")
+    def turns_of(texts: pa.Array, contexts: pa.Array) -> pa.Array:
+        return pa.array([parse(*row) for row in _in_context(texts, contexts)], turn_type)
+
+    parsed = transcripts.withColumn("turns", turns_of(_valid_text(), context))
+    return parsed.withColumn("chat", rendered(F.col("turns")))
+
+
+def _carried(parts: DataFrame, describe: Callable, connect: Callable[[list], list[Context]]) -> DataFrame:
+    """``conversation, part, context`` of the parts that are not blank, made from short notes on them in their order."""
+
+    @F.arrow_udf("string")
+    def note_of(texts: pa.Array, contexts: pa.Array) -> pa.Array:
+        notes = [json.dumps(describe(*row)) if row[0].strip() else "" for row in _in_context(texts, contexts)]
+        return pa.array(notes, pa.string())
+
+    def contexts_of(notes: pa.Table) -> pa.Table:
+        notes = notes.filter([bool(note) for note in notes["note"].to_pylist()]).sort_by("part")
+        contexts = connect([json.loads(note) for note in notes["note"].to_pylist()]) if len(notes) else []
+        return notes.set_column(2, "context", pa.array(map(json.dumps, contexts), pa.string()))
+
+    noted = parts.select("conversation", "part", note_of(_valid_text(), "context").alias("note"))
+    schema = noted.withColumnRenamed("note", "context").schema
+    return stage(noted.groupBy("conversation").applyInArrow(contexts_of, schema))
+
+
+def _habits(lines: list[str], markers: list[re.Match | None]) -> dict:
+    """How some lines mark speakers. Of each marker style, ``speakers`` keeps the roles and the first two names."""
+    speakers, names = [], {}
+    for style, name in dict.fromkeys((one.lastindex, one[one.lastindex].lower()) for one in markers if one):
+        names[style] = names.get(style, 0) + (name not in _ROLE_OF)
+        if name in _ROLE_OF or names[style] < len(_NAMES):
+            speakers.append((style, name))
+    return {
+        "opening": markers[0] and markers[0].lastindex,
+        "speakers": speakers,
+        "gapped": list({marker.lastindex for line, marker in zip(lines, markers[1:]) if marker and not line.strip()}),
+        "ends_in_gap": not lines[-1].strip(),
+    }
+
+
+def _contexts(parts: list[dict]) -> list[Context]:
+    """The context of each part of a conversation, from the `_habits` of all."""
+    speakers = [speaker for part in parts for speaker in part["speakers"]]
+    known = [speaker for speaker in speakers if speaker[1] in _ROLE_OF]
+    style = parts[0]["opening"] or next((own for own, _ in known or speakers), None)
+    labels = dict.fromkeys(name for own, name in speakers if own == style)
+    # Where both sides go by their roles, any other label is part of what they say.
+    has_names = not {"user", "assistant"} <= set(map(_ROLE_OF.get, labels))
+    names = [name for name in labels if name not in _ROLE_OF][: len(_NAMES) - 1] if has_names else None
+    gaps = [False, *(part["ends_in_gap"] for part in parts[:-1])]
+    uses_gaps = any(style in part["gapped"] or (gap and part["opening"] == style) for gap, part in zip(gaps, parts))
+    return [Context(style, uses_gaps, names, at == 0, at == len(parts) - 1, gap) for at, gap in enumerate(gaps)]
+
+
+def _with_end_states(parts: list[list]) -> list[Context]:
+    """From the context and `TurnModel.crossings` of each part, its context with the ends of the likeliest path."""
+    best, came_from = np.array(parts[0][1])[_START], []
+    for _, crossings in parts[1:]:
+        ways = best[:, None] + np.array(crossings)[:_START]
+        came_from.append(ways.argmax(axis=0))
+        best = ways.max(axis=0)
+    exits = [int(best.argmax())]
+    for choices in came_from[::-1]:
+        exits.append(int(choices[exits[-1]]))
+    ends = pairwise([_START, *exits[::-1]])
+    return [Context(*context)._replace(entry=entry, exit=last) for (context, _), (entry, last) in zip(parts, ends)]
+
+
+def _valid_text() -> Column:
+    return F.make_valid_utf8(F.col("transcript").cast("string"))
+
+
+def _in_context(texts: pa.Array, contexts: pa.Array) -> Iterator[tuple[str, Context | None]]:
+    return ((text.as_py() or "", _read_context(context.as_py())) for text, context in zip(texts, contexts))
+
+
+def _read_context(written: str | None) -> Context | None:
+    return Context(*json.loads(written)) if written else None
+
+
+def _trimmed_lines(transcript: str, context: Context | None) -> list[str]:
+    """A gap at the end stays if another part follows it."""
+    return _lines(transcript.lstrip() if context and not context.is_last else transcript.strip())
+
+
 def _lines(transcript: str) -> list[str]:
     return transcript.replace("\r\n", "\n").split("\n")
 

@@ -4,7 +4,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from matchmill.llm.transcripts import TurnModel, fit_turn_model, format_transcripts, observe, parse_transcript
+from matchmill.llm.transcripts import (
+    TurnModel,
+    fit_turn_model,
+    format_parts,
+    format_transcripts,
+    observe,
+    parse_transcript,
+    with_context,
+)
 from tests.llm.corpus import bag, frame, prose
 
 # Every conversation in this file is made up for the test.
@@ -73,3 +81,18 @@ def test_fitting_learns_a_custom_that_the_built_in_model_gets_wrong(spark):
 def test_every_row_is_rendered(spark, cases):
     rows = frame(spark, [(text, 1, 2) for text, _ in cases], transcript=pa.string(), turns=pa.int64(), chat=pa.int64())
     assert bag(format_transcripts(rows).select("transcript", "chat").collect()) == bag(cases)
+
+
+def test_parts_are_decoded_like_the_whole_conversation(spark):
+    named = ["<system> Be brief.", *(f"<{('Robin', 'Kit')[n % 2]}> Line {n}" for n in range(1_100))]
+    unmarked = [f"{('Q: ', 'A: ')[n % 2] * (n % 5 > 0)}Line {n}{'?.'[n % 2]}" for n in range(40)]
+    rows, expected = [(None, 0, "Q: a"), (None, 1, "b"), (0, -1, " \n"), (9, 0, None), (9, 1, "")], {9: []}
+    for key, (turns, size) in enumerate([(named, 512), (named[:9], 1), (unmarked, 3), (named[:5], 9)]):
+        rows += [(key, at, "\n\n".join(turns[at : at + size]) + "\n") for at in range(0, len(turns), size)]
+        expected[key] = parse_transcript(BUILT_IN, "\n\n".join(turns))
+    parts = frame(spark, rows[::-1], conversation=pa.int64(), part=pa.int64(), transcript=pa.string())
+    found = {}
+    for row in format_parts(with_context(parts)).orderBy("part").collect():
+        found.setdefault(row.conversation, []).extend(map(tuple, row.turns))
+    assert found == {**expected, None: [("user", "a"), ("user", "b")]}
+    assert [role for role, _ in found[0]] == ["system", *["user", "assistant"] * 550]
