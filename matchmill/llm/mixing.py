@@ -7,37 +7,35 @@ deadline. After any number of slots, every source is then less than one block fr
 Sources of equal weight have equal deadlines, so they are scheduled as one lane and take turns in it. A turn lies within
 the window of the block that takes it, so the bound holds for every single source, however many there are.
 
-With weights as whole numbers of slots in a period, the order of the lanes repeats every period. So one period is worked
-out, and each document finds its slot by arithmetic: neither documents nor sources are sorted or numbered in one place.
+Releases and deadlines are worked out in integers of any length, so the bound holds however long the mixture is. Each
+task schedules its own stretch of slots: neither documents, sources nor slots are sorted or numbered in one place.
 """
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from decimal import Decimal
+from fractions import Fraction
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
 from matchmill.functions.columns import quoted
-from matchmill.llm.arrays import ragged
 from matchmill.llm.frames import stage, stage_numbered
 from matchmill.operators.joins import skew_join
 from matchmill.operators.sequences import running_count, running_sum, with_running
 
-# Divisible by 1 to 10 and by 100, so that the usual fractions and whole percentages are exact.
-PERIOD = 25_200
-# The period is stretched once for every so many lanes, up to about a million slots, to keep their shares precise.
-LANES_PER_PERIOD, MAX_STRETCH = 100, 40
-# Sizes are graded in steps of about 1%. A 64-bit size has at most 4,033 grades, which bounds the lanes.
-GRADES_PER_DOUBLING = 64
+SLOTS_PER_TASK = 100_000
 SCHEDULE_COLUMNS = ("target_weight", "epoch", "block", "release", "deadline", "slot", "position")
 # A bucket with more rows than this, and more than a shuffle partition's share of the corpus, is summed in slices.
 MAX_ROWS_IN_WINDOW = 100_000
 _BUCKETS_PER_PARTITION = 16
 _BUCKET = ["source", "bucket"]
+_CALENDAR_COLUMNS = ("lane", "lane_block", "release", "deadline", "slot")
+_MAX_LONG = 2**63 - 1
 
 
 def mix_sources(
@@ -52,10 +50,9 @@ def mix_sources(
     """The documents of the mixture, with their columns and `SCHEDULE_COLUMNS`. Read it by ``slot``, then ``position``.
 
     ``weights`` gives the share of each ``source``; sources that it leaves out get none, and the shares of absent ones
-    go to the rest. By default a share is proportional to the source's size, taken to about 1%, to the power
-    ``1 / temperature``. The share of a lane is rounded to whole slots of the period, at least one, and
-    ``target_weight`` is a source's share after that. A block is ``block_size`` documents, or that much of ``size``,
-    such as a count of tokens.
+    go to the rest. By default a share is proportional to the source's size to the power ``1 / temperature``.
+    ``target_weight`` is that share of the whole, unrounded. A block is ``block_size`` documents, or that much of
+    ``size``, such as a count of tokens.
 
     With ``repeat``, the mixture runs until every document has been used, and sources that run out begin another
     ``epoch``. Without, it ends when the first source runs out.
@@ -76,44 +73,54 @@ def mix_sources(
     )
     sources = stage(_sources(rows, weights))
     lanes = _lanes(sources, block_size)
-    calendar = _calendar(lanes, 1.0 if weights is not None else temperature, repeat)
-    period, lane_sizes = len(calendar), calendar.group_by(["lane", "members", "share", "served"]).aggregate([])
+    shares = _shares(lanes, 1.0 if weights is not None else temperature)
+    calendar = _calendar(spark, lanes, shares, repeat)
+    served, whole = dict(calendar.groupBy("lane").count().collect()), sum(shares)
+    lane_sizes = spark.createDataFrame(
+        [
+            (lane.lane, lane.members, served.get(lane.lane, 0), share / (whole * lane.members))
+            for lane, share in zip(lanes, shares)
+        ],
+        "lane long, members long, served long, target_weight double",
+    )
     scheduled = (
         _with_offsets(rows, sources, sum(lane.total for lane in lanes))
-        .join(F.broadcast(spark.createDataFrame(lane_sizes)), "lane")
+        .join(F.broadcast(lane_sizes), "lane")
         .withColumn("wanted", F.expr(f"(served - member + members - 1) div members * {block_size}"))
         .where("offset < wanted")
         .withColumn("epoch", F.expr("explode(sequence(0L, (wanted - 1 - offset) div total))"))
         .withColumn("position", F.expr("epoch * total + offset"))
         .withColumn("block", F.expr(f"position div {block_size}"))
         .withColumn("lane_block", F.expr("block * members + member"))
-        .withColumn("turn", F.expr("lane_block % share"))
-        .join(F.broadcast(spark.createDataFrame(calendar.select(["lane", "turn", "phase"]))), ["lane", "turn"])
-        .withColumns(
-            {
-                "target_weight": F.col("share") / F.col("members") / max(period, 1),
-                "release": F.expr(f"block * members * {period} div share"),
-                "deadline": F.expr(f"((block + 1) * members * {period} + share - 1) div share"),
-                "slot": F.expr(f"lane_block div share * {period} + phase"),
-            }
-        )
+        .join(calendar, ["lane", "lane_block"])
     )
     own = [F.col(f"own_{at}").alias(name) for at, name in enumerate(docs.columns)]
     return scheduled.select(*own, *SCHEDULE_COLUMNS)
 
 
-def pfair_period(shares: Sequence[int]) -> list[list[int]]:
-    """The slots of each lane in one period of ``sum(shares)`` slots, by earliest deadline first."""
-    period, turns = sum(shares), [[] for _ in shares]
-    waiting, released = [(0, lane) for lane in range(len(shares))], []
-    for slot in range(period):
+def pfair_slots(shares: Sequence[int], start: int, stop: int) -> Iterator[tuple[int, int, int]]:
+    """The slot, its lane and that lane's block for each slot from ``start`` up to ``stop``, by earliest deadline first.
+
+    It is enough to look back to the first release of a block that is due after ``start``. All blocks released earlier
+    are due by then, and whatever their order, they leave the same slots to the blocks that are due later.
+    """
+    whole = sum(shares)
+    since = min(start * share // whole * whole // share for share in shares)
+    blocks = [-(-since * share // whole) for share in shares]
+    waiting, released = sorted((blocks[lane] * whole // share, lane) for lane, share in enumerate(shares)), []
+    for slot in range(sum(blocks), stop):
         while waiting and waiting[0][0] <= slot:
             _, lane = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(len(turns[lane]) + 1) * period // shares[lane]), lane))
+            heapq.heappush(released, (_deadline(blocks[lane], shares[lane], whole), lane))
         _, lane = heapq.heappop(released)
-        turns[lane].append(slot)
-        heapq.heappush(waiting, (len(turns[lane]) * period // shares[lane], lane))
-    return turns
+        if slot >= start:
+            yield slot, lane, blocks[lane]
+        blocks[lane] += 1
+        heapq.heappush(waiting, (blocks[lane] * whole // shares[lane], lane))
+
+
+def _deadline(block: int, share: int, whole: int) -> int:
+    return min(-(-(block + 1) * whole // share), _MAX_LONG)
 
 
 def _source_key(source: Column) -> Column:
@@ -125,8 +132,7 @@ def _sources(rows: DataFrame, weights: Mapping[str | None, float] | None) -> Dat
     """``source, total, weight, lane, member`` of the sources with a share. A lane counts its members from 0."""
     census = rows.groupBy("source").agg(F.sum("size").alias("total"))
     if weights is None:
-        grade = F.round(F.log2("total") * GRADES_PER_DOUBLING).cast("long")
-        census = census.withColumns({"weight": F.col("total"), "lane": grade})
+        census = census.withColumns({"weight": F.col("total"), "lane": F.col("total")})
     else:
         lane_of = {weight: lane for lane, weight in enumerate(sorted(set(weights.values())))}
         listed = [(source, float(weight), lane_of[weight]) for source, weight in weights.items() if weight]
@@ -138,7 +144,7 @@ def _sources(rows: DataFrame, weights: Mapping[str | None, float] | None) -> Dat
 
 
 def _lanes(sources: DataFrame, block_size: int) -> list[Row]:
-    """A row for each grade of size, or for each distinct weight given, the lane of the largest source first.
+    """A row for each distinct size, or for each distinct weight given, the lane of the largest source first.
 
     Counting the lane's blocks, ``last_new`` is the last with something new and ``first_short`` the first that its
     source cannot fill without repeating itself.
@@ -158,34 +164,40 @@ def _lanes(sources: DataFrame, block_size: int) -> list[Row]:
     return sorted(lanes.collect(), key=lambda lane: lane.leader)
 
 
-def _calendar(lanes: Sequence[Row], temperature: float, repeat: bool) -> pa.Table:
-    """A row for each slot of a period: its ``phase`` in the period, its ``lane``, and which ``turn`` of the lane it is.
-
-    ``members``, ``share`` and ``served`` are the lane's sources, its slots in a period and its slots in the mixture.
-    """
-    heaviest = max((lane.weight for lane in lanes), default=1)
-    wanted = np.array([lane.members * (lane.weight / heaviest) ** (1 / temperature) for lane in lanes])
-    slots = PERIOD * min(math.ceil(len(lanes) / LANES_PER_PERIOD), MAX_STRETCH)
-    shares = np.maximum(np.rint(slots * wanted / wanted.sum()), 1).astype(np.int64)
-    shares //= math.gcd(*shares)
-    turns, period = pfair_period(shares.tolist()), int(shares.sum())
-
-    def slot(own: list[int], block: int) -> int:
-        return block // len(own) * period + own[block % len(own)]
-
-    if repeat:
-        length = max((slot(own, lane.last_new) + 1 for own, lane in zip(turns, lanes)), default=0)
-    else:
-        length = min((slot(own, lane.first_short) for own, lane in zip(turns, lanes)), default=0)
-    of_lanes = {
-        "lane": [lane.lane for lane in lanes],
-        "members": [lane.members for lane in lanes],
-        "share": shares,
-        "served": [length // period * len(own) + np.searchsorted(own, length % period) for own in turns],
-    }
-    owner, turn = ragged(shares)
-    columns = {name: np.array(values, np.int64)[owner] for name, values in of_lanes.items()}
-    return pa.table({**columns, "turn": turn, "phase": np.array([at for own in turns for at in own], np.int64)})
+def _shares(lanes: Sequence[Row], temperature: float) -> list[int]:
+    """Integers in the proportion of the lanes' weights. Weights are read as decimals, so 0.7 to 0.3 is 7 to 3."""
+    power = 1 / Decimal(str(temperature))
+    wanted = [lane.members * Fraction(Decimal(str(lane.weight)) ** power) for lane in lanes]
+    denominator = math.lcm(*(share.denominator for share in wanted))
+    return [int(share * denominator) for share in wanted]
+
+
+def _calendar(spark: SparkSession, lanes: Sequence[Row], shares: Sequence[int], repeat: bool) -> DataFrame:
+    """`_CALENDAR_COLUMNS` for each slot of the mixture. Release and deadline are those of the source's own block."""
+    schema = ", ".join(f"{name} long" for name in _CALENDAR_COLUMNS)
+    if not lanes:
+        return spark.createDataFrame([], schema)
+    whole, finals = sum(shares), [lane.last_new if repeat else lane.first_short for lane in lanes]
+    horizon = (max if repeat else min)(_deadline(final, share, whole) for final, share in zip(finals, shares))
+    # A stretch is no shorter than the longest window, so that looking back at most doubles the work.
+    stretch = min(max(SLOTS_PER_TASK, _deadline(0, min(shares), whole)), horizon)
+    owners = [(lane.lane, lane.members, share, final) for lane, share, final in zip(lanes, shares, finals)]
+
+    def rows_from(start: int) -> Iterator[tuple]:
+        for slot, owner, lane_block in pfair_slots(shares, start, min(start + stretch, horizon)):
+            lane, members, share, final = owners[owner]
+            block, scaled = lane_block // members, whole * members
+            yield lane, lane_block, block * scaled // share, _deadline(block, share, scaled), slot, lane_block == final
+
+    def schedule(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for start in batch["id"].to_pylist() for row in rows_from(start))
+        while some := list(islice(rows, SLOTS_PER_TASK)):
+            yield pa.record_batch([pa.array(column) for column in zip(*some)], [*_CALENDAR_COLUMNS, "is_final"])
+
+    starts = spark.range(0, horizon, stretch, -(-horizon // stretch))
+    slots = stage(starts.mapInArrow(schedule, f"{schema}, is_final boolean"))
+    length = slots.where("is_final").agg(F.max("slot") + 1 if repeat else F.min("slot")).first()[0]
+    return slots.where(F.col("slot") < length).drop("is_final")
 
 
 def _with_offsets(rows: DataFrame, sources: DataFrame, corpus_size: int) -> DataFrame:

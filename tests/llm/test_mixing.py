@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from matchmill.llm import mixing
-from matchmill.llm.mixing import mix_sources, pfair_period
+from matchmill.llm.mixing import mix_sources, pfair_slots
 from matchmill.llm.queries import run_source_mixture
 from tests.compare import like_a_cluster
 from tests.llm.corpus import bag, documents, prose, sample
@@ -35,13 +35,36 @@ def assert_fair(rows):
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.integers(1, 60), min_size=1, max_size=12))
 def test_every_lane_is_always_less_than_a_block_from_its_share(shares):
-    turns, period = pfair_period(shares), sum(shares)
+    turns, period = [[] for _ in shares], sum(shares)
+    for slot, lane, _ in pfair_slots(shares, 0, period):
+        turns[lane].append(slot)
     assert sorted(slot for own in turns for slot in own) == list(range(period))
     for own, share in zip(turns, shares):
         times = np.arange(period + 1)
         assert np.abs(np.searchsorted(own, times) * period - share * times).max() < period
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 300), min_size=1, max_size=12), st.integers(0, 1_000))
+def test_a_stretch_is_scheduled_as_if_from_the_first_slot(shares, start):
+    assert list(pfair_slots(shares, start, start + 200)) == list(pfair_slots(shares, 0, start + 200))[start:]
+
+
+def test_a_long_mixture_does_not_drift_from_the_weights_asked_for(spark):
+    docs = spark.range(330_000).selectExpr("id AS doc_id", "'' AS text", "if(id % 11 = 0, 'small', 'big') AS source")
+    mixed = mix_sources(docs, {"big": 10, "small": 1}, block_size=1).selectExpr("slot", "source = 'small' AS small")
+    slots, small = (column.to_numpy() for column in mixed.toArrow().sort_by("slot").columns)
+    assert np.abs(11 * np.cumsum(small) - (slots + 1)).max() < 11
+    assert np.array_equal(slots, np.arange(330_000))
+
+
+def test_sources_of_nearly_the_same_size_keep_their_own_weights(spark):
+    rows = [(n, "", source) for n, source in enumerate(Counter(a=1_000, b=1_004).elements())]
+    found = mix_sources(sourced(spark, rows), temperature=1, block_size=1).collect()
+    assert_fair(found)
+    assert {row.source: row.target_weight for row in found} == {"a": 1_000 / 2_004, "b": 1_004 / 2_004}
+
+
 def test_repeating_uses_every_document_in_full_blocks_whatever_the_partitions(spark):
     found = mix_sources(sourced(spark, ROWS), WEIGHTS, block_size=4).collect()
     assert_fair(found)
