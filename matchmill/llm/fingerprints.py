@@ -5,6 +5,9 @@ last. Unlike winnowing, that choice looks at nothing outside the k-mer, so a pas
 document. Any shared passage of ``2k - s - 1`` bytes has one, and about 2 in ``k - s + 1`` positions are anchors.
 
 An anchor is one long: its position, from 1, above the 32-bit hash of its k-mer.
+
+A text is short if three quarters of it are too few characters to be sure of an anchor. It then gets fine anchors as
+well: the closed syncmers of k = 3 and s = 2, which are all its 3-mers. They come last, and have bit 62 set.
 """
 
 import json
@@ -17,9 +20,11 @@ from pyspark.sql import functions as F
 from matchmill.llm.frames import keyed_texts
 
 K, S = 22, 5
+FINE_K = 3
 MAX_RANGES = 65_536
 _RANGES_PER_PARTITION = 16
 _POSITION = 2**32
+_FINE = 2**62
 
 
 def syncmers(data: Column, k: int = K, s: int = S) -> Column:
@@ -63,9 +68,13 @@ def spliced(head: Column, head_anchors: Column, tail: Column, tail_anchors: Colu
     return _let(lengths, lambda both: joined(both[0], both[1]))
 
 
-def anchored(anchors: Column, data: Column) -> Column:
-    """The anchors, or for a text too short to have any, one at position 0 that stands for the whole of it."""
-    return F.when(F.size(anchors) > 0, anchors).otherwise(F.array(_anchor(F.lit(0), data)))
+def anchored(anchors: Column, data: Column, k: int = K, s: int = S) -> Column:
+    """The anchors, or without any, one at position 0 for the whole text. Those of a short text end with fine ones."""
+    coarse = F.when(F.size(anchors) > 0, anchors).otherwise(F.array(_anchor(F.lit(0), data)))
+    is_short = (F.octet_length(data) >= FINE_K) & (F.ceil(F.length(data.cast("string")) * 0.75) < 2 * k - s - 1)
+    starts = F.sequence(F.lit(1), F.octet_length(data) - FINE_K + 1)
+    fine = F.transform(starts, lambda start: _anchor(start, F.substring(data, start, FINE_K)) + _FINE)
+    return F.when(is_short, F.concat(coarse, fine)).otherwise(coarse)
 
 
 def written(anchors: Column) -> Column:
@@ -74,7 +83,15 @@ def written(anchors: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The Jaccard similarity of two fingerprints: of anchors in place or of hashes anywhere, whichever is higher."""
+    """The Jaccard similarity of two fingerprints: of anchors in place or of hashes anywhere, whichever is higher.
+
+    Fine anchors count only if both have them.
+    """
+    has_fine = [F.try_element_at(side, F.lit(-1)) >= _FINE for side in (one, other)]
+    one, other = (
+        F.when(has_fine[0] != has_fine[1], F.filter(side, lambda anchor: anchor < _FINE)).otherwise(side)
+        for side in (one, other)
+    )
 
     def jaccard(left: Column, right: Column) -> Column:
         return _let(F.size(F.array_intersect(left, right)), lambda both: both / (F.size(left) + F.size(right) - both))
@@ -147,7 +164,7 @@ def edit_sensitivity(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
         .withColumns({"head": F.left("text", F.length("text") - quarter), "tail": F.left("next_text", quarter)})
         .withColumn("edited", F.concat("head", "tail"))
         .withColumn("found", spliced(head, F.col("anchors"), tail, F.col("next_anchors"), k, s))
-        .withColumn("edited_anchors", anchored(F.col("found"), F.col("edited").cast("binary")))
+        .withColumn("edited_anchors", anchored(F.col("found"), F.col("edited").cast("binary"), k, s))
         .select(
             "doc_id",
             "text",
@@ -166,7 +183,7 @@ def _filled(docs: DataFrame) -> DataFrame:
 
 def _with_anchors(texts: DataFrame, k: int, s: int) -> DataFrame:
     data = F.col("text").cast("binary")
-    return texts.withColumn("found", syncmers(data, k, s)).withColumn("anchors", anchored(F.col("found"), data))
+    return texts.withColumn("found", syncmers(data, k, s)).withColumn("anchors", anchored(F.col("found"), data, k, s))
 
 
 def _in_ranges(texts: DataFrame) -> DataFrame:

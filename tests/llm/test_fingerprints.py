@@ -31,7 +31,11 @@ def brute_force(spark, texts):
             if min(ranks[at : at + K - S + 1]) in (ranks[at], ranks[at + K - S]):
                 yield (at + 1) << 32 | short_hash(data[at : at + K])
 
-    return {text: [*anchors(data)] or [short_hash(data)] for text, data in encoded.items()}
+    def fine(data):
+        starts = range(len(data) - 2) if len(data.decode()) < 50 else ()
+        return [1 << 62 | (at + 1) << 32 | short_hash(data[at : at + 3]) for at in starts]
+
+    return {text: ([*anchors(data)] or [short_hash(data)]) + fine(data) for text, data in encoded.items()}
 
 
 def edit(text, following):
@@ -66,6 +70,18 @@ def test_edits_use_the_next_document_and_splice_exactly(spark, monkeypatch, rang
     )
 
 
+def test_short_texts_are_nearer_to_their_edits_than_to_the_next_text(spark):
+    found = edit_sensitivity(documents(spark, [(n, prose(n, 30)[:n]) for n in range(1, 80)])).collect()
+    assert len(found) == 79 and [row.doc_id for row in found if row.near_edited <= row.near_next] == []
+
+
+def test_fine_anchors_do_not_part_a_short_text_from_one_just_longer(spark):
+    text = prose(1, 30)
+    short, longer = (fingerprint_documents(documents(spark, [(n, text[:n])])).first().anchors for n in (49, 50))
+    pair = spark.createDataFrame([(short, longer)], ["one", "other"])
+    assert pair.select(fingerprints.likeness(F.col("one"), F.col("other"))).first()[0] >= 0.5
+
+
 def test_one_document_follows_itself_and_none_give_none(spark):
     assert [row.near_next for row in edit_sensitivity(documents(spark, [(1, prose(1, 50))] * 2)).collect()] == [1.0]
     assert edit_sensitivity(documents(spark, [])).collect() == []
