@@ -133,3 +133,19 @@ def nearest_in_block(block: pa.Table, count: int) -> pa.Table:
     rows, _, others = best_columns(cosines, count)
     ids = block["id"]
     return pa.table({"id": ids.take(rows), "neighbour": ids.take(others), "similarity": cosines[rows, others]})
+
+
+def highest_cosines(
+    sample: pa.Table, batches: Iterable[pa.RecordBatch], count: int, block_size: int
+) -> Iterator[pa.RecordBatch]:
+    """For each row of a small sample, its ``count`` highest cosines with the other rows of all batches."""
+    ids, profiles = sample["id"].combine_chunks(), sample["profile"].combine_chunks()
+    highest = np.full((len(ids), count), -np.inf)
+    for block in (batch.slice(at, block_size) for batch in batches for at in range(0, len(batch), block_size)):
+        matrix = dense_rows(pa.concat_arrays([profiles, block["profile"].cast(profiles.type)]))
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        cosines = matrix[: len(ids)] @ matrix[len(ids) :].T
+        cosines[np.arange(len(ids))[:, None] == pc.index_in(block["id"], ids).fill_null(-1).to_numpy()] = -np.inf
+        highest = np.partition(np.hstack([highest, cosines]), -count, axis=1)[:, -count:]
+    rows, ranks = np.nonzero(np.isfinite(highest))
+    yield pa.record_batch({"id": ids.take(rows), "similarity": highest[rows, ranks]})

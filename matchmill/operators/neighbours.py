@@ -1,8 +1,12 @@
-"""Approximate nearest neighbours by cosine, at a cost linear in the number of rows.
+"""Approximate nearest neighbours by cosine, with as much search as it takes to find nearly all the true ones.
 
 Rows are put in several random orders in which similar profiles tend to lie close together, as in an LSH forest (Bawa
 et al. 2005). Each order is cut into blocks of equal size, and a row is compared only within its blocks. Blocks are
 cut by position and not by hash value, so a profile that a third of all rows share fills many blocks, not a huge one.
+
+The more rows there are, the fewer true neighbours one order finds. So a sample of rows is compared with all rows, and
+the orders are doubled until the sample has enough of its true neighbours. Once that would take as many orders as there
+are blocks, every block meets every other instead, which is exact.
 """
 
 import pyarrow as pa
@@ -10,20 +14,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
-from matchmill.functions.columns import first_elements
-from matchmill.operators.kernels import nearest_in_block
+from matchmill.operators.kernels import highest_cosines, nearest_in_block
+from matchmill.operators.ranking import top_per_group
 from matchmill.operators.sequences import key_sum, running_count, with_running
+from matchmill.sources.scratch import staged
+
+# The sample must reach a recall well above the 0.9 that all rows are to have, since it only estimates theirs.
+SAMPLED_ROWS, MIN_SAMPLED_RECALL = 512, 0.95
 
 
 def nearest_neighbours(profiles: DataFrame, count: int, orderings: int = 4, block_size: int = 256) -> DataFrame:
     """``id, rank, neighbour, similarity``: ``count`` other rows for each row, or all if there are fewer.
 
     ``profiles`` has a unique ``id`` and a ``profile``, a list of ``feature`` and positive integer ``weight``.
-    Similarities are exact; more ``orderings`` or larger blocks bring the choice closer to the true nearest.
+    Similarities are exact. The search starts with ``orderings`` orders, and adds more until `MIN_SAMPLED_RECALL` holds.
     """
     require_counts(count=count, orderings=orderings, block_size=block_size)
-    block_size = max(block_size, count + 1)
-    shuffled = profiles.withColumn("ordering", F.explode(F.lit(list(range(orderings)))))
+    block_size, profiles = max(block_size, count + 1), staged(profiles.select("id", "profile"))
+    blocks = max(profiles.count() // block_size, 1)
+    if orderings < blocks:
+        bars, found, tried = staged(_sampled_bars(profiles, count, block_size)), None, 0
+        while orderings < blocks:
+            candidates = _searched(_ordered_blocks(profiles, range(tried, orderings), block_size), count)
+            found = staged(_closest(candidates.unionByName(found.drop("rank")) if tried else candidates, count))
+            if _recall(found, bars) >= MIN_SAMPLED_RECALL:
+                return found
+            tried, orderings = orderings, 2 * orderings
+    return _closest(_searched(_paired_blocks(profiles, blocks), count), count)
+
+
+def _ordered_blocks(profiles: DataFrame, orderings: range, block_size: int) -> DataFrame:
+    """``ordering, block, id, profile``: each row's block in each of some orders."""
+    shuffled = profiles.withColumn("ordering", F.explode(F.lit(list(orderings))))
     placed = with_running(
         shuffled.withColumn("signature", _signature()),
         ["ordering"],
@@ -34,23 +56,46 @@ def nearest_neighbours(profiles: DataFrame, count: int, orderings: int = 4, bloc
     # The remainder joins the last block, so that no block is too small to supply `count` neighbours.
     last_block = F.greatest(F.floor(F.col("size") / block_size) - 1, F.lit(0))
     block = F.least(F.floor((F.col("place") - 1) / block_size), last_block)
+    return placed.select("ordering", block.alias("block"), "id", "profile")
+
+
+def _paired_blocks(profiles: DataFrame, blocks: int) -> DataFrame:
+    """The same columns with a double block for every two blocks, so that every two rows meet."""
+    own, other = F.pmod(F.hash("id"), F.lit(blocks)), F.col("other")
+    paired = profiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return paired.select(F.least(own, other).alias("ordering"), F.greatest(own, other).alias("block"), "id", "profile")
+
+
+def _searched(blocks: DataFrame, count: int) -> DataFrame:
+    """``id, neighbour, similarity``: the nearest of each row within each of its blocks."""
 
     def search(rows: pa.Table) -> pa.Table:
         return nearest_in_block(rows.sort_by("id"), count)
 
-    id_type = profiles.schema["id"].dataType.simpleString()
-    candidates = (
-        placed.select("ordering", block.alias("block"), "id", "profile")
-        .groupBy("ordering", "block")
-        .applyInArrow(search, f"id {id_type}, neighbour {id_type}, similarity double")
-    )
-    closest_first = F.sort_array(F.collect_set(F.struct(-F.col("similarity"), "neighbour", "similarity")))
-    return (
-        candidates.groupBy("id")
-        .agg(closest_first.alias("found"))
-        .select("id", F.posexplode(first_elements("found", count)).alias("index", "one"))
-        .select("id", (F.col("index") + 1).alias("rank"), "one.neighbour", "one.similarity")
-    )
+    id_type = blocks.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, neighbour {id_type}, similarity double"
+    return blocks.groupBy("ordering", "block").applyInArrow(search, schema)
+
+
+def _closest(candidates: DataFrame, count: int) -> DataFrame:
+    distinct = candidates.repartition("id").dropDuplicates(["id", "neighbour"])
+    ranked = top_per_group(distinct, "id", "similarity", "neighbour", count, "rank")
+    return ranked.select("id", "rank", "neighbour", "similarity")
+
+
+def _sampled_bars(profiles: DataFrame, count: int, block_size: int) -> DataFrame:
+    """``id, bar``: for `SAMPLED_ROWS` rows, the similarity of the last of their true nearest among all rows."""
+    sample = profiles.orderBy(F.xxhash64("id"), "id").limit(SAMPLED_ROWS).toArrow()
+    schema = f"id {profiles.schema['id'].dataType.simpleString()}, similarity double"
+    highest = profiles.mapInArrow(lambda batches: highest_cosines(sample, batches, count, block_size), schema)
+    nearest = top_per_group(highest, "id", "similarity", "id", count, "rank")
+    return nearest.groupBy("id").agg(F.min("similarity").alias("bar"))
+
+
+def _recall(found: DataFrame, bars: DataFrame) -> float:
+    """The share of the sample's neighbours that are among the true nearest, or tie with the last of them."""
+    is_true = F.col("similarity") >= F.col("bar") - 1e-12
+    return found.join(F.broadcast(bars), "id").agg(F.avg(is_true.cast("int"))).first()[0]
 
 
 def _signature() -> Column:
