@@ -1,16 +1,14 @@
 """Bradley-Terry strengths of the champions: a beats b with probability s(a) / (s(a) + s(b)).
 
-The wins between champions stay in Spark, as a sparse table. Each step of the fit (Newman 2023) joins the current
-ratings to it, and brings back two sums per champion. Nothing is as large as the square of the number of names.
+The wins between champions stay in Spark as a sparse table, and so do the ratings. Each step of the fit (Newman 2023)
+joins the two, and brings back only sums whose number does not depend on the number of names.
 """
 
-from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.polynomial import Chebyshev
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.facts import champion_records, lineups, victories
@@ -24,69 +22,118 @@ TOLERANCE = 1e-10
 REMEMBERED_STEPS = 20
 
 
-def champion_strength(participants: DataFrame) -> DataFrame:
-    """Each champion's games and strength, scaled to a geometric mean of 1."""
-    spark, sides = participants.sparkSession, checkpointed(lineups(participants))
-    records, wins = champion_records(sides).select("champion", "games").toArrow(), staged(victories(sides))
-    names = records["champion"].combine_chunks()
+class _Fit(NamedTuple):
+    """Staged ``rows`` with each champion's ``rating``, next ``step``, and the recent ``moves`` and ``changes`` of both.
 
-    def surprises(ratings: np.ndarray) -> np.ndarray:
-        rated = spark.createDataFrame(pa.table({"champion": names, "rating": ratings}))
-        found, sums = _surprises(wins, rated).toArrow(), np.zeros((2, len(names)))
-        sums[found["side"].to_numpy(), pc.index_in(found["champion"], names).to_numpy()] = found["surprise"].to_numpy()
-        return sums
+    ``means`` and ``products`` are the means and covariances of the changes and, lastly, the step. ``gap`` is its range.
+    """
 
-    return spark.createDataFrame(records.append_column("strength", [bradley_terry(len(names), surprises)]))
+    rows: DataFrame
+    means: np.ndarray
+    products: np.ndarray
+    gap: float
 
 
-def bradley_terry(champions: int, surprises: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The strengths at which every champion's wins, in sum, are as surprising as its losses.
+def champion_strength(participants: DataFrame) -> DataFrame:
+    """Each champion's games and strength, scaled to a geometric mean of 1."""
+    sides = checkpointed(lineups(participants))
+    return bradley_terry(staged(champion_records(sides).select("champion", "games")), staged(victories(sides)))
 
-    ``surprises`` gives those two sums for some log strengths. A plain step closes half of each gap and always
-    converges; the recent steps are extrapolated (Anderson 1965) whenever that leaves a smaller gap.
+
+def bradley_terry(champions: DataFrame, wins: DataFrame) -> DataFrame:
+    """Add the ``strength`` at which every ``champion``'s wins, in sum, are as surprising as its losses.
+
+    ``wins`` has ``winner, loser, matches``. A plain step closes half of each gap and always converges; the recent
+    steps are extrapolated (Anderson 1965) whenever that leaves a smaller gap.
     """
-    if champions < 2:
-        return np.ones(champions)
-
-    def step_from(ratings: np.ndarray) -> np.ndarray:
-        won, lost = surprises(ratings) + _prior_surprises(ratings)
-        step = np.log(won / lost) / 2
-        return step - step.mean()
-
-    points = [np.zeros(champions)]
-    steps = [step_from(points[0])]
-    while np.ptp(steps[-1]) > TOLERANCE:
-        plain, moves, changes = points[-1] + steps[-1], np.diff(points, axis=0), np.diff(steps, axis=0)
-        ahead = plain - np.clip(np.linalg.lstsq(changes.T, steps[-1], rcond=1e-12)[0] @ (moves + changes), -2, 2)
-        step = step_from(ahead)
-        if len(moves) and np.ptp(step) >= np.ptp(steps[-1]):
-            ahead, step = plain, step_from(plain)
-        points, steps = [*points[-REMEMBERED_STEPS:], ahead], [*steps[-REMEMBERED_STEPS:], step]
-    return np.exp(points[-1] - points[-1].mean())
+    if champions.count() < 2:
+        return champions.withColumn("strength", F.lit(1.0))
+    unknown, nothing = F.lit(None).cast("double"), F.array().cast("array<double>")
+    unrated = champions.withColumns({"rating": unknown, "step": unknown, "moves": nothing, "changes": nothing})
+    fit = _moved_to(F.lit(0.0), unrated, wins)
+    while fit.gap > TOLERANCE:
+        plain = F.col("rating") + F.col("step") - float(fit.means[-1])
+        ahead = _moved_to(plain - _correction(fit), fit.rows, wins) if len(fit.means) > 1 else None
+        fit = ahead if ahead and ahead.gap < fit.gap else _moved_to(plain, fit.rows, wins)
+    centre = fit.rows.agg(F.avg("rating")).first()[0]
+    return fit.rows.select(*champions.columns, F.exp(F.col("rating") - centre).alias("strength"))
+
+
+def _moved_to(rating: Column, rows: DataFrame, wins: DataFrame) -> _Fit:
+    """The fit at new ratings, which are an expression over the rows of the fit before."""
+
+    def remembered(history: str, latest: Column) -> Column:
+        return F.slice(F.array_compact(F.array_prepend(history, latest)), 1, REMEMBERED_STEPS)
+
+    rated = rows.withColumns({"rating": rating, "moves": remembered("moves", rating - F.col("rating"))})
+    prior_won, prior_lost = _prior_surprises(rated)
+    step = F.log((F.zeroifnull("won") + prior_won) / (F.zeroifnull("lost") + prior_lost)) / 2
+    stepped = staged(
+        rated.join(_surprises(wins, rated.select("champion", "rating")), "champion", "left")
+        .withColumn("next", step)
+        .withColumns({"step": F.col("next"), "changes": remembered("changes", F.col("next") - F.col("step"))})
+        .drop("won", "lost", "next")
+    )
+    cells = sorted(
+        stepped.selectExpr("array_append(changes, step) AS terms")
+        .selectExpr("posexplode(terms) AS (down, one)", "terms")
+        .selectExpr("down", "one", "posexplode(terms) AS (across, other)")
+        .groupBy("down", "across")
+        .agg(F.covar_pop("one", "other"), F.avg("other"), F.max("other") - F.min("other"))
+        .collect()
+    )
+    terms = cells[-1].down + 1
+    products, means, ranges = np.array(cells)[:, 2:].T.reshape(3, terms, terms)
+    return _Fit(stepped, means[0], products, ranges[0, -1])
+
+
+def _correction(fit: _Fit) -> Column:
+    """What to take off a plain step, by the mix of recent changes that comes closest to that step."""
+    # The changes shrink by orders of magnitude, so they are brought to one length before they are mixed.
+    lengths = np.sqrt(fit.products.diagonal()[:-1])
+    lengths[lengths == 0] = 1
+    cosines = fit.products[:-1, :-1] / np.outer(lengths, lengths)
+    mix = np.linalg.lstsq(cosines, fit.products[:-1, -1] / lengths, rcond=1e-12)[0] / lengths
+    terms = F.transform(_doubles(mix), lambda share, at: share * (F.col("moves")[at] + F.col("changes")[at]))
+    mixed = F.aggregate(terms, F.lit(-float(mix @ fit.means[:-1])), lambda so_far, term: so_far + term)
+    return F.greatest(F.least(mixed, F.lit(2.0)), F.lit(-2.0))
 
 
 def _surprises(wins: DataFrame, rated: DataFrame) -> DataFrame:
-    """``champion, side, surprise``: its wins (side 0) and losses (side 1), each weighted by the chance against it."""
+    """``champion, won, lost``: its wins and its losses, each weighted by the chance against it."""
     for end in ("winner", "loser"):
         wins = skew_join(wins, rated.toDF(end, f"{end}_rating"), end)
     surprise = F.col("matches") / (1 + F.exp(F.col("winner_rating") - F.col("loser_rating")))
-    ends = wins.select(F.posexplode(F.array("winner", "loser")).alias("side", "champion"), surprise.alias("surprise"))
-    return ends.groupBy("champion", "side").agg(F.sum("surprise").alias("surprise"))
+    ends = wins.withColumn("surprise", surprise).selectExpr(
+        "stack(2, winner, surprise, 0D, loser, 0D, surprise) AS (champion, won, lost)"
+    )
+    return ends.groupBy("champion").agg(F.sum("won").alias("won"), F.sum("lost").alias("lost"))
 
 
-def _prior_surprises(ratings: np.ndarray) -> np.ndarray:
+def _prior_surprises(rated: DataFrame) -> list[Column]:
     """The same sums for the credited wins.
 
     A champion's chances against all others are one smooth function of its own rating, so that function is computed
     at a few points and interpolated. The degree keeps the error at the level of rounding.
     """
+    champions, lowest, highest = rated.agg(F.count("*"), F.min("rating"), F.max("rating")).first()
 
     def chances_to_lose(points: np.ndarray) -> np.ndarray:
-        return np.array([(1 / (1 + np.exp(point - ratings))).sum() for point in points])
+        against = rated.select("rating", F.posexplode(_doubles(points)).alias("at", "point"))
+        return np.array(sorted(against.groupBy("at").agg(F.expr("sum(1 / (1 + exp(point - rating)))")).collect()))[:, 1]
+
+    curve = Chebyshev.interpolate(chances_to_lose, 30 + 6 * int(highest - lowest), [lowest - 1, highest + 1])
+    shift, scale = map(float, curve.mapparms())
+    angle = F.acos(shift + scale * F.col("rating"))
+    terms = F.transform(_doubles(curve.coef), lambda coefficient, degree: coefficient * F.cos(degree * angle))
+    against_others = F.aggregate(terms, F.lit(-0.5), lambda so_far, term: so_far + term)
+    least = F.lit(float(np.finfo(float).eps))
+    return [PRIOR_WINS * F.greatest(chances, least) for chances in (against_others, champions - 1 - against_others)]
+
 
-    curve = Chebyshev.interpolate(chances_to_lose, 30 + 6 * int(np.ptp(ratings)), [min(ratings) - 1, max(ratings) + 1])
-    against_others = curve(ratings) - 0.5
-    return PRIOR_WINS * np.maximum([against_others, len(ratings) - 1 - against_others], np.finfo(float).eps)
+def _doubles(values: np.ndarray) -> Column:
+    """An array literal, made in one call to the JVM and not one per element."""
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")
 
 
 def run_champion_strength(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,10 +65,30 @@ def test_strengths_solve_the_bradley_terry_equations(spark, data_dir):
 
 def test_strength_of_a_lone_and_of_an_unbeaten_champion(spark):
     assert_rows(champion_strength(frame(spark, "participants", [seat("M", "a")])), [("Ana", 1, 1.0)])
-    strong, weak = bradley_terry(2, lambda ratings: np.eye(2) * 1e9 / (1 + np.exp(ratings[0] - ratings[1])))
+    wins = spark.createDataFrame([("a", "b", 10**9)], "winner string, loser string, matches long")
+    (_, strong), (_, weak) = sorted(tuples(bradley_terry(spark.createDataFrame([("a",), ("b",)], ["champion"]), wins)))
     assert strong / weak == pytest.approx(2e9)
 
 
+def test_strengths_are_fitted_without_collecting_the_names(spark, monkeypatch):
+    size, fetched = 1_000, []
+    rows = [seat(f"M{n}", "p", str(name), win) for n in range(1, size) for name, win in ((n // 2, True), (n, False))]
+    participants = frame(spark, "participants", rows)
+
+    def counting(fetch):
+        def counted(self):
+            found = fetch(self)
+            fetched.append(len(found))
+            return found
+
+        return counted
+
+    for method in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(participants), method, counting(getattr(type(participants), method)))
+    assert champion_strength(participants).count() == size
+    assert max(fetched) < size / 2
+
+
 def test_strengths_of_five_thousand_names(spark):
     dice, size = np.random.default_rng(1), 5_000
     winners = np.concatenate([np.arange(size), dice.integers(0, 5, 40_000)])
