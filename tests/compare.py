@@ -76,7 +76,7 @@ def like_a_cluster(spark):
 
 @contextmanager
 def work_done(spark):
-    """Count the Spark ``jobs`` that run meanwhile, and the ``rows_read`` from files by their stages."""
+    """Count the Spark ``jobs`` that run meanwhile, with their ``rows_read`` from files and their ``bytes_shuffled``."""
     context, work = spark.sparkContext._jsc.sc(), SimpleNamespace()
     first = context.dagScheduler().numTotalJobs()
     yield work
@@ -85,7 +85,9 @@ def work_done(spark):
     stages = {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}
     work.jobs = len(jobs)
     on_record = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
-    work.rows_read = sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in on_record)
+    attempts = [context.statusStore().lastStageAttempt(stage) for stage in on_record]
+    work.rows_read = sum(attempt.inputRecords() for attempt in attempts)
+    work.bytes_shuffled = sum(attempt.shuffleWriteBytes() for attempt in attempts)
 
 
 def lose_one_map_output(context, shuffles):
