@@ -4,15 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.llm.decontamination import benchmark_overlap
+from matchmill.llm.digests import id_list_digests
 from matchmill.llm.fingerprints import edit_sensitivity, written
 from matchmill.llm.frames import read_corpus_table, read_plain_table
 from matchmill.llm.html_text import extract_main_text
+from matchmill.llm.infilling import fill_in_middle, restore_texts
 from matchmill.llm.licenses import labels_of, scan_licenses
 from matchmill.llm.mixing import SCHEDULE_COLUMNS, mix_sources
 from matchmill.llm.near_duplicates import near_duplicate_groups
+from matchmill.llm.prefix_trie import PrefixTrie
 from matchmill.llm.quality import MIN_SCORE, is_held_out, quality_scores
 from matchmill.llm.repeats import remove_repeats
 from matchmill.llm.secret_scan import BASE_KINDS, scan_secrets
+from matchmill.llm.simhash import simhash_groups
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,5 +116,38 @@ def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), threshold=0.85).drop("text_hash")
 
 
+def run_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash of each document over three-word shingles, and its group at two differing bits or fewer."""
+    groups = simhash_groups(read_corpus_table(spark, data_dir, "documents"), max_distance=2, shingle_words=3)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def run_fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut between lines for infilling, and digests of the sample and of the text it restores."""
+    samples = fill_in_middle(read_corpus_table(spark, data_dir, "documents"), seed=7, percent=100, spm_percent=50)
+    return restore_texts(samples).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        *[F.sha2(text, 256).alias(f"{text}_sha256") for text in ("output", "restored")],
+    )
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Each node of a trie by its smallest member and depth, with a digest of the conversations that end there."""
+    return trie.nodes.join(id_list_digests(trie.ends, "node", "conv_id"), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("long")

@@ -1,4 +1,4 @@
-"""What two of the queries return, in DuckDB SQL and without regard for scale. The tests compare the two."""
+"""What three of the queries return, in DuckDB SQL and without regard for scale. The tests compare the two."""
 
 _LOWER_CASE = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWER_CASE}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
@@ -37,3 +37,26 @@ WITH RECURSIVE
          SELECT doc_id, doc_id AS one FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one))
 SELECT doc_id, n_shingles, min(one) AS component_id, doc_id = component_id AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY 1, 2"""
+
+FILL_IN_MIDDLE = r"""
+WITH drawn AS (
+         SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines,
+                [('0x' || sha256('7:' || doc_id)[n:n + 7])::BIGINT FOR n IN [1, 9, 17, 25]] AS draws
+         FROM documents),
+     cut AS (
+         SELECT *, len(lines) AS n, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+                CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                     WHEN draws[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+         FROM drawn),
+     parts AS (
+         SELECT *, coalesce(array_to_string(lines[1:cuts[1]], ''), '') AS prefix,
+                coalesce(array_to_string(lines[cuts[1] + 1:cuts[2]], ''), '') AS middle,
+                coalesce(array_to_string(lines[cuts[2] + 1:], ''), '') AS suffix
+         FROM cut)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts"""

@@ -6,6 +6,8 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.compare import like_a_cluster, work_done
+
 # Names that the operators use for their own columns, and some that need quoting.
 CLASHING = "row text_hash node label score spans block verdict_id verdict_hash copies kept slot epoch lane".split()
 CLASHING += ["a.b", "odd `name`"]
@@ -51,3 +53,10 @@ def sample(data_dir, name="documents", *columns):
 def plain_words(text):
     """The runs of letters, digits and non-ASCII characters, with A-Z in lower case."""
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+
+def shuffled_bytes(spark, job):
+    """What a job and the writing of its result shuffle when nothing is small enough to be broadcast unasked."""
+    with like_a_cluster(spark), work_done(spark) as work:
+        job().write.format("noop").mode("overwrite").save()
+    return work.bytes_shuffled

@@ -12,7 +12,7 @@ from tests.compare import all_plans_of, answer, assert_same, like_a_cluster, los
 QUERIES = jobs_in(queries)
 
 
-@pytest.mark.parametrize("name", ["benchmark_overlap", "near_duplicates"])
+@pytest.mark.parametrize("name", ["benchmark_overlap", "near_duplicates", "fill_in_middle"])
 def test_query_returns_what_its_sql_does(spark, medium_dir, name):
     with like_a_cluster(spark):
         assert_same(QUERIES[name](spark, medium_dir), answer(medium_dir, getattr(sql, name.upper())))
