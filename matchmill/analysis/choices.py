@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from matchmill.arguments import require_counts
 from matchmill.functions.columns import all_present
 from matchmill.functions.measures import percent, win_rate
-from matchmill.sources.warehouse import Warehouse
+from matchmill.sources.warehouse import open_input
 
 
 def _nested(rows: DataFrame, column: str, schema: str) -> Column:
@@ -50,11 +50,11 @@ def item_win_rates(participants: DataFrame, min_games: int = 1) -> DataFrame:
 
 def run_champion_ban_rates(spark: SparkSession, data_dir: str, table: str = "match_headers_extract") -> DataFrame:
     """How often each champion is banned, in an extract or in the merged match headers."""
-    return champion_ban_rates(Warehouse(spark, data_dir).read(table))
+    return champion_ban_rates(open_input(spark, data_dir).read(table))
 
 
 def run_item_win_rates(
     spark: SparkSession, data_dir: str, table: str = "participants_extract", min_games: int = 1
 ) -> DataFrame:
     """How often each item is held and wins, in an extract or in the merged participants."""
-    return item_win_rates(Warehouse(spark, data_dir).read(table), min_games)
+    return item_win_rates(open_input(spark, data_dir).read(table), min_games)

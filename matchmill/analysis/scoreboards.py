@@ -10,7 +10,7 @@ from matchmill.operators.joins import skew_join
 from matchmill.sources.schemas import METRICS, STORED_NAME_OF
 from matchmill.sources.scratch import checkpointed
 from matchmill.sources.tables import with_stored_names
-from matchmill.sources.warehouse import Warehouse
+from matchmill.sources.warehouse import open_input
 
 _SHORT_NAME_OF = {stored: short for short, stored in STORED_NAME_OF.items()}
 
@@ -60,4 +60,4 @@ def run_team_scoreboards(
     champion: str | None = None,
 ) -> DataFrame:
     """Line-up, result and totals of every team that passes the filters; by default those of one side."""
-    return team_scoreboards(Warehouse(spark, data_dir).read(table), region, team_id, puuid, champion)
+    return team_scoreboards(open_input(spark, data_dir).read(table), region, team_id, puuid, champion)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchmill.functions.columns import quoted
 from matchmill.functions.measures import total
+from matchmill.operators.sieve import sift
 from matchmill.sources.layout import in_id_ranges
 
 SALT = "_salt"
@@ -88,16 +89,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def near_keys(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
     """Thin out ``stored`` before it is shuffled to meet a much smaller table.
 
-    Every row whose key (null included) occurs in ``arrivals`` stays, and possibly others: all of them, if the keys
-    are too many to broadcast. For match ids, row groups that hold only other ranges of ids are not even read.
+    Every row whose key (null included) occurs in ``arrivals`` stays, and possibly others. For match and player ids,
+    pages that hold only other ranges of ids are not even read.
     """
-    if key == "match_id":
-        stored = stored.where(in_id_ranges(arrivals))
-    key_hash = F.xxhash64(quoted(key))
-    wanted = arrivals.select(key_hash.alias("_wanted")).distinct()
-    if not fits_broadcast(wanted):
-        return stored
-    return stored.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
+    return sift(stored.where(in_id_ranges(arrivals, key)), arrivals, [key])[0]
 
 
 def unseen_rows(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:

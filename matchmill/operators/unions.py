@@ -20,6 +20,16 @@ def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
+def widened(tables: Iterable[DataFrame]) -> DataFrame:
+    """`stacked`, where types may differ only between kinds of numbers. The widest of those is taken."""
+
+    def stack(above: DataFrame, below: DataFrame) -> DataFrame:
+        _require_compatible(above.schema, below.schema)
+        return stacked([above, below])
+
+    return reduce(stack, tables)
+
+
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name", count: str = "rows_count") -> DataFrame:
     """One row per table, also for an empty one, with its name and its number of rows."""
     return stacked(rows.select(F.lit(name).alias(label), F.count("*").alias(count)) for name, rows in tables.items())
@@ -47,9 +57,7 @@ def aligned(extract: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _united(stored: DataFrame, extract: DataFrame) -> DataFrame:
-    stored, extract = comparable(stored), comparable(extract)
-    _require_compatible(stored.schema, extract.schema)
-    return stored.unionByName(extract, allowMissingColumns=True)
+    return widened(map(comparable, (stored, extract)))
 
 
 def _require_compatible(stored: T.StructType, extract: T.StructType) -> None:

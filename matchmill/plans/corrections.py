@@ -12,7 +12,7 @@ from matchmill.operators.ranking import last_per_key
 from matchmill.sources.schemas import MATCH_HEADERS
 from matchmill.sources.scratch import checkpointed
 from matchmill.sources.tables import conformed, read_table, with_stored_names
-from matchmill.sources.warehouse import Warehouse, working_copy
+from matchmill.sources.warehouse import Warehouse, open_input, working_copy
 
 UNKEYED_TABLE = "participants_without_match_id"
 
@@ -87,12 +87,12 @@ def extract_change_report(participants: DataFrame, extract: DataFrame) -> DataFr
 def run_upsert_match_headers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Correct the stored match headers with the latest fetched documents."""
     headers = latest_headers(read_table(spark, data_dir, "match_documents"))
-    return upsert_match_headers(working_copy(Warehouse(spark, data_dir), out_dir, ["match_headers"]), headers)
+    return upsert_match_headers(working_copy(open_input(spark, data_dir), out_dir, ["match_headers"]), headers)
 
 
 def run_replace_reloaded_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load ``participants_extract`` in place of the stored rows of its matches, and return the table."""
-    source = Warehouse(spark, data_dir)
+    source = open_input(spark, data_dir)
     extract = source.read("participants_extract")
     target = working_copy(source, out_dir, ["participants"])
     replace_reloaded_matches(target, extract)
@@ -101,5 +101,5 @@ def run_replace_reloaded_matches(spark: SparkSession, data_dir: str, out_dir: st
 
 def run_extract_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ``participants_extract`` would change, match by match. Writes nothing."""
-    tables = Warehouse(spark, data_dir).read_all(["participants", "participants_extract"])
+    tables = open_input(spark, data_dir).read_all(["participants", "participants_extract"])
     return extract_change_report(*tables.values())

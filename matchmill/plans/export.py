@@ -12,7 +12,7 @@ from matchmill.operators.joins import SALT, salted_join
 from matchmill.sources.formats import READ_OPTIONS
 from matchmill.sources.schemas import PARTICIPANTS
 from matchmill.sources.tables import read_tables
-from matchmill.sources.warehouse import Warehouse, open_output
+from matchmill.sources.warehouse import Warehouse, open_input, open_output
 
 PARTITIONED_TABLE = "participants_by_region_day"
 PARTITION_COLUMNS = ("region", "game_date")
@@ -38,7 +38,8 @@ def export_partitioned(participants: DataFrame, match_headers: DataFrame, output
 
 def run_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export match headers and participants as CSV. Returns the participants as they read back."""
-    tables, output = Warehouse(spark, data_dir).read_all(["match_headers", "participants"]), open_output(spark, out_dir)
+    tables = open_input(spark, data_dir).read_all(["match_headers", "participants"])
+    output = open_output(spark, out_dir)
     export_csv(tables, output)
     schema = canonical_json(tables["participants"]).schema
     return spark.read.load(output.folder.child("participants.csv"), "csv", schema, **READ_OPTIONS["csv"])
@@ -61,4 +62,4 @@ def run_partitioned_export(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def run_canonical_json(spark: SparkSession, data_dir: str, table: str = "match_headers_extract") -> DataFrame:
     """A table with its nested cells turned into canonical JSON text."""
-    return canonical_json(Warehouse(spark, data_dir).read(table))
+    return canonical_json(open_input(spark, data_dir).read(table))

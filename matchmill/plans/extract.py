@@ -12,6 +12,7 @@ from matchmill.ingest.rejects import QUARANTINE_TABLE, document_rejects
 from matchmill.operators.joins import near_keys, salted_join, unseen_rows
 from matchmill.operators.unions import aligned, row_counts
 from matchmill.plans.corrections import with_matches_replaced
+from matchmill.sources.compaction import compact_if_due
 from matchmill.sources.layout import clustered
 from matchmill.sources.schemas import SOLO_QUEUE, STORED_TABLES
 from matchmill.sources.scratch import cached, checkpointed, staged
@@ -64,6 +65,7 @@ def extend_extract(match_documents: DataFrame, output: Warehouse, suffix: str =
         "participants" + suffix: (unseen_rows, "match_id"),
         QUARANTINE_TABLE: (unseen_rows, "source_id"),
     }
+    compact_if_due(output, [*novelty, sources_table])
     with cached(parse_documents(spread(match_documents))) as parsed:
         # Counting fills the cache before several writes race to do so.
         log.info("Extracting %d documents", parsed.count())

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.operators.unions import row_counts, stacked
-from matchmill.plans.merge import EXTRACT_SUFFIX
 from matchmill.reports.inspection import table_shapes
 from matchmill.sources.catalog import absent_tables, named_tables, register_tables
-from matchmill.sources.schemas import STORED_TABLES
-from matchmill.sources.warehouse import Warehouse, open_output
+from matchmill.sources.schemas import EXTRACT_SUFFIX, STORED_TABLES
+from matchmill.sources.warehouse import Warehouse, open_input, open_output
 
 # Repeated rows are summed before the joins. `hash(puuid)` is there for the reason given in `skew_join`.
 ACTIVITY_BY_MODE = """
@@ -71,7 +70,7 @@ def run_rebuild_tables(
 ) -> DataFrame:
     """Rebuild the three catalog tables from their files and report their shapes. A missing input replaces nothing."""
     database = database or trial_database()
-    load_tables(Warehouse(spark, data_dir).read_all(STORED_TABLES), open_output(spark, out_dir), database)
+    load_tables(open_input(spark, data_dir).read_all(STORED_TABLES), open_output(spark, out_dir), database)
     return table_shapes(named_tables(spark, database, STORED_TABLES))
 
 
@@ -86,7 +85,7 @@ def run_load_tables_if_absent(
 
     The load is offered each set of files in turn, first the stored ones and then the extract, and reports every run.
     """
-    source, store, database = Warehouse(spark, data_dir), open_output(spark, out_dir), database or trial_database()
+    source, store, database = open_input(spark, data_dir), open_output(spark, out_dir), database or trial_database()
     return stacked(
         load_tables_if_absent(source, store, database, suffix).select(F.lit(number).alias("run_number"), "*")
         for number, suffix in enumerate(suffixes, start=1)
@@ -97,5 +96,5 @@ def run_sql_over_views(
     spark: SparkSession, data_dir: str, question: str = ACTIVITY_BY_MODE, parameters: dict | None = None
 ) -> DataFrame:
     """Answer SQL over the views ``players``, ``match_headers`` and ``participants``, binding ``:name`` parameters."""
-    create_views(Warehouse(spark, data_dir))
+    create_views(open_input(spark, data_dir))
     return spark.sql(question, args=parameters)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from matchmill.operators.joins import unseen_rows
 from matchmill.operators.unions import aligned, merged, row_counts, stacked
+from matchmill.sources.compaction import compact_if_due
 from matchmill.sources.layout import clustered
-from matchmill.sources.schemas import STORED_TABLES
+from matchmill.sources.schemas import EXTRACT_SUFFIX, STORED_TABLES
 from matchmill.sources.scratch import checkpointed
 from matchmill.sources.tables import with_stored_names
-from matchmill.sources.warehouse import Warehouse, working_copy
+from matchmill.sources.warehouse import Warehouse, open_input, working_copy
 
-EXTRACT_SUFFIX = "_extract"
 _MERGED = "merged"
 
 
@@ -30,8 +30,10 @@ def merge_into(target: Warehouse, extracts: Mapping[str, DataFrame]) -> None:
     """Make each named table its `merged` rows with its extract.
 
     A table has to be shuffled whole only to find its own repeats or to take on new columns. If a merge was the last
-    to write it and the columns stay, just the extract's unseen rows are added.
+    to write it and the columns stay, just the extract's unseen rows are added. To find those, only the pages
+    that could hold the extract's ids are read, and the small files that such merges leave are joined now and then.
     """
+    compact_if_due(target, [name for name in extracts if is_merged(target, name)])
     rewritten, unseen = {}, {}
     for name, stored in target.read_all(list(extracts)).items():
         extract = with_stored_names(extracts[name])
@@ -88,9 +90,9 @@ def _shapes(**stages: Mapping[str, DataFrame]) -> DataFrame:
 def _open(
     spark: SparkSession, data_dir: str, out_dir: str | None, extract_dir: str | None, names: Sequence[str]
 ) -> tuple[Warehouse, dict[str, DataFrame]]:
-    source = Warehouse(spark, data_dir)
+    source = open_input(spark, data_dir)
     if extract_dir:
-        extracts = Warehouse(spark, extract_dir).read_all(names)
+        extracts = open_input(spark, extract_dir).read_all(names)
     else:
         extracts = dict(zip(names, source.read_all([name + EXTRACT_SUFFIX for name in names]).values()))
     return working_copy(source, out_dir, names), extracts
@@ -121,4 +123,4 @@ def run_merge_schema_drift(
 
 def run_dedupe_stored_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove fully repeated rows from the three tables and report how many went."""
-    return dedupe_tables(working_copy(Warehouse(spark, data_dir), out_dir, STORED_TABLES), STORED_TABLES)
+    return dedupe_tables(working_copy(open_input(spark, data_dir), out_dir, STORED_TABLES), STORED_TABLES)

@@ -14,7 +14,7 @@ from matchmill.reports.overview import region_activity
 from matchmill.sources.arrivals import Arrivals
 from matchmill.sources.catalog import named_tables, register_tables
 from matchmill.sources.schemas import STORED_TABLES
-from matchmill.sources.warehouse import Warehouse, working_copy
+from matchmill.sources.warehouse import Warehouse, open_input, working_copy
 
 REPORT_TABLE = "region_report"
 LANDED_SUFFIX = "_landed"
@@ -45,7 +45,7 @@ def run_end_to_end_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Extract the landed documents, merge and load them, and return the regional report. Run it again to resume."""
-    source = Warehouse(spark, data_dir)
+    source = open_input(spark, data_dir)
     target = working_copy(source, out_dir, STORED_TABLES)
     refresh(source, target, database or trial_database())
     return target.read(REPORT_TABLE)

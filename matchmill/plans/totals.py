@@ -11,10 +11,11 @@ from matchmill.functions.measures import total
 from matchmill.operators.joins import near_keys, unseen_rows
 from matchmill.operators.unions import stacked
 from matchmill.sources.arrivals import Arrivals
+from matchmill.sources.compaction import compact_if_due
 from matchmill.sources.layout import clustered
 from matchmill.sources.schemas import PARTICIPANTS
 from matchmill.sources.tables import conformed
-from matchmill.sources.warehouse import Warehouse, open_output
+from matchmill.sources.warehouse import Warehouse, open_input, open_output
 
 TOTALS_TABLE = "champion_totals"
 EXTRACTED_TABLE = "champion_totals_extracts"
@@ -26,6 +27,7 @@ def update_champion_totals(source: Warehouse, target: Warehouse, extract: DataFr
 
     They are built afresh only at first, when a counted file has changed or gone, or after an update stopped halfway.
     """
+    compact_if_due(target, [EXTRACTED_TABLE])
     rows = conformed(extract, "participants")
     fresh = unseen_rows(rows, target.read(EXTRACTED_TABLE), "match_id") if target.has(EXTRACTED_TABLE) else rows
     target.append(clustered({EXTRACTED_TABLE: fresh}))
@@ -73,7 +75,7 @@ def _changes(rows: DataFrame) -> DataFrame:
 
 def run_incremental_champion_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring ``champion_totals`` up to date with ``participants_extract``, building it first if need be."""
-    source, target = Warehouse(spark, data_dir), open_output(spark, out_dir)
+    source, target = open_input(spark, data_dir), open_output(spark, out_dir)
     source.require("participants", "participants_extract")
     update_champion_totals(source, target, source.read("participants_extract"))
     return target.read(TOTALS_TABLE)

@@ -11,7 +11,7 @@ from matchmill.functions.columns import quoted
 from matchmill.operators.ranking import top
 from matchmill.operators.unions import stacked
 from matchmill.sources.schemas import STORED_TABLES
-from matchmill.sources.warehouse import Warehouse
+from matchmill.sources.warehouse import open_input
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -58,17 +58,17 @@ def value_counts(rows: DataFrame, column: str, top_n: int | None = None) -> Data
 
 def run_table_profile(spark: SparkSession, data_dir: str, tables: Sequence[str] = STORED_TABLES) -> DataFrame:
     """The columns of some tables and how well each is filled."""
-    return table_profile(Warehouse(spark, data_dir).read_all(tables))
+    return table_profile(open_input(spark, data_dir).read_all(tables))
 
 
 def run_value_counts(
     spark: SparkSession, data_dir: str, table: str = "participants", column: str = "champion", top_n: int | None = 10
 ) -> DataFrame:
     """The most frequent values of a column; by default the most picked champions."""
-    return value_counts(Warehouse(spark, data_dir).read(table), column, top_n)
+    return value_counts(open_input(spark, data_dir).read(table), column, top_n)
 
 
 def run_table_preview(spark: SparkSession, data_dir: str, table: str = "participants", rows: int = 10) -> DataFrame:
     """Any few rows of a table, without scanning the rest."""
     require_counts(rows=rows)
-    return Warehouse(spark, data_dir).read(table).limit(rows)
+    return open_input(spark, data_dir).read(table).limit(rows)

@@ -26,6 +26,8 @@ FOR_SCALE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Without it, a column that pandas wrote without any value is taken for integers, and clashes with text.
+    "spark.sql.parquet.reader.respectUnknownTypeAnnotation.enabled": "true",
 }
 
 

@@ -3,8 +3,9 @@
 import json
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from matchmill.sources.exchange import Exchange
+from matchmill.sources.folders import DataFile
 from matchmill.sources.tables import no_rows
 from matchmill.sources.warehouse import Warehouse
 
@@ -12,16 +13,18 @@ from matchmill.sources.warehouse import Warehouse
 class Arrivals:
     """The files of a table now, held against those that ``purpose`` last recorded in ``ledger``.
 
-    A file is known by its path, size and time, so one that was rewritten has both arrived and ``vanished``. Only the
-    listing comes to the submitting process, as it does for any scan.
+    A file is known by its path, size and time, so one that was rewritten has both arrived and ``vanished``. Files that
+    the latest compaction made of known ones are known too. Only the listing comes to the submitting process, as it
+    does for any scan.
     """
 
     def __init__(self, source: Warehouse, name: str, ledger: Warehouse, purpose: str):
         self._source, self._name, self._ledger, self._note = source, name, ledger.folder, f"_notes/{name}.{purpose}"
-        listing = source.spark.read.load(source.location(name), "binaryFile", recursiveFileLookup=True)
-        described = listing.select("path", "length", F.unix_millis("modificationTime"))
-        self._files = {json.dumps(file): file.path for file in described.collect()}
+        self._location = source.location(name)
+        self._files = {self._entry(file): file for file in source.files(name)}
         self._known = set((self._ledger.read_text(self._note) or "").splitlines())
+        if self._known - self._files.keys():
+            self._follow(Exchange.latest(source.folder, f"{name}.parquet"))
         self.arrived, self.vanished = bool(self._files.keys() - self._known), bool(self._known - self._files.keys())
 
     def new_rows(self) -> DataFrame:
@@ -41,7 +44,16 @@ class Arrivals:
         self._ledger.write_text(self._note, "\n".join(self._files))
         self._known = set(self._files)
 
-    def _read(self, files: set[str]) -> DataFrame:
-        if files:
-            return self._source.read(self._name, sorted(self._files[file] for file in files))
+    def _entry(self, file: DataFile) -> str:
+        return json.dumps([file.under(self._location), file.size, file.modified])
+
+    def _follow(self, exchange: Exchange) -> None:
+        names, retired = set(exchange.added), set(map(self._entry, exchange.retired))
+        added = {entry for entry, file in self._files.items() if file.name in names}
+        if len(added) == len(names) and retired <= self._known:
+            self._known = self._known - retired | added
+
+    def _read(self, entries: set[str]) -> DataFrame:
+        if entries:
+            return self._source.read(self._name, sorted(self._files[entry] for entry in entries))
         return no_rows(self._source.spark, self._source.read(self._name).schema)

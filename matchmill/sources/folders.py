@@ -1,8 +1,23 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop knows."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file of a table: its path within the table's folder, its bytes and its time. A table of one file names none."""
+
+    name: str
+    size: int
+    modified: int
+
+    def under(self, table_location: str) -> str:
+        """The full location of the file."""
+        return f"{table_location}/{self.name}" if self.name else table_location
+
+
 class Folder:
     """A folder, local or remote, that need not exist yet."""
 
@@ -29,6 +44,25 @@ class Folder:
         listed = self._fs.listStatus(self._path(name)) if self.exists(name) else []
         return [found.getPath().getName() for found in listed]
 
+    def files_in(self, name: str = "") -> Iterator[DataFile]:
+        """The files that Spark would read as the table there, at any depth. They are listed as they are asked for."""
+
+        def walk(status, prefix: str) -> Iterator[DataFile]:
+            if not status.isDirectory():
+                yield DataFile(prefix[:-1], status.getLen(), status.getModificationTime())
+                return
+            children = self._fs.listStatusIterator(status.getPath())
+            while children.hasNext():
+                child = children.next()
+                if not _is_hidden(own_name := child.getPath().getName()):
+                    yield from walk(child, f"{prefix}{own_name}/")
+
+        return walk(self._fs.getFileStatus(self._path(name)), "") if self.exists(name) else iter(())
+
+    def count_files(self, name: str) -> int:
+        """How many files of any kind lie under a name, without listing them here."""
+        return self._fs.getContentSummary(self._path(name)).getFileCount() if self.exists(name) else 0
+
     def state_of(self, name: str) -> str | None:
         """Size, number of files and time of a file or folder, to tell whether it has changed. None if it is absent."""
         if not self.exists(name):
@@ -71,3 +105,7 @@ class Folder:
 
     def _path(self, name: str):
         return self._new_path(self.child(name))
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or name.endswith("._COPYING_") or (name.startswith("_") and "=" not in name)

@@ -3,7 +3,8 @@
 _CSV = {"header": "true", "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 
 WRITE_OPTIONS = {
-    "parquet": {},
+    # A lookup by id reads at least one page, so pages are kept to a few thousand ids.
+    "parquet": {"parquet.page.size": str(128 * 2**10)},
     "csv": {**_CSV, "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
 READ_OPTIONS = {

@@ -1,44 +1,102 @@
-"""The order in which the stored tables are written, and how readers use it to skip files."""
+"""The order in which the stored tables are written, and how readers use it to skip most of their files.
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
+Parquet notes the lowest and the highest value of every row group and of every page in it. Rows are written in order of
+their id, so those notes are narrow, and a filter made of ranges of ids reads only the pages that could hold one.
+"""
+
+import heapq
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LISTED_RANGES, MAX_PUSHED_RANGES = 10_000, 32
+MAX_LISTED_RANGES = 2_000
+MAX_ID_BYTES = 256
+
+
+class _Order(NamedTuple):
+    """SQL for what the ids ``together`` in a file share, and for what those ``sought`` as one range share."""
+
+    together: str
+    sought: str
+    most_ranges: int
+
+
+# A match id without its last six digits is a platform and about a week, since ids rise on each platform.
+_MATCH_RANGE = r"regexp_replace(match_id, r'[0-9]{1,6}\z', '')"
+# Player ids are random, so neighbours have nothing in common and each is sought by itself.
+_ORDERS = {"match_id": _Order(_MATCH_RANGE, _MATCH_RANGE, 32), "puuid": _Order("left(puuid, 3)", "puuid", 128)}
 
 
 def id_range() -> Column:
-    """``match_id`` without its last six digits: a platform and about a week, since ids rise on each platform."""
-    return F.regexp_replace("match_id", r"[0-9]{1,6}\z", "")
+    """What the match ids of one platform and about one week have in common."""
+    return F.expr(_MATCH_RANGE)
 
 
 def clustered(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The same tables, with each range of match ids together and sorted, after removing repeats scattered the rows.
+    """The same tables, with neighbouring ids together and sorted: match ids where there are any, else player ids.
 
     This one shuffle halves the size of the files, lets every later job combine a match's rows before shuffling them,
-    and lets `in_id_ranges` skip row groups. Rebalancing also evens out the files and splits a range of too many rows.
+    and lets `in_id_ranges` skip pages. Rebalancing also evens out the files and splits a range of too many rows.
     """
 
     def cluster(rows: DataFrame) -> DataFrame:
-        by_range = rows.withColumn("_id_range", id_range()).hint("rebalance", "_id_range").drop("_id_range")
-        return by_range.sortWithinPartitions("match_id")
+        key = next((key for key in _ORDERS if key in rows.columns), None)
+        if key is None:
+            return rows
+        ranged = rows.withColumn("_id_range", F.expr(_ORDERS[key].together))
+        return ranged.hint("rebalance", "_id_range").drop("_id_range").sortWithinPartitions(key)
 
-    return {name: cluster(rows) if "match_id" in rows.columns else rows for name, rows in tables.items()}
+    return {name: cluster(rows) for name, rows in tables.items()}
 
 
-def in_id_ranges(arrivals: DataFrame) -> Column:
-    """A filter that Parquet can apply to whole row groups, and that every ``match_id`` of ``arrivals`` passes.
+def in_id_ranges(arrivals: DataFrame, key: str) -> Column:
+    """A filter that Parquet can apply to whole pages, and that every ``key`` of ``arrivals`` passes, null included.
 
-    The more ranges there are, the shorter the prefixes that stand for them, down to none.
+    Where the ids make more ranges than a filter can hold, the closest ranges are joined. It lets everything pass if
+    the key is not an id, if there are more than `MAX_LISTED_RANGES`, or if an id is too long or garbled to be written
+    into a filter.
     """
-    prefixes = {row[0] for row in arrivals.select(id_range()).distinct().limit(MAX_LISTED_RANGES + 1).collect()}
-    if len(prefixes) > MAX_LISTED_RANGES:
+    if key not in _ORDERS:
         return F.lit(True)
-    nulls, prefixes = F.isnull("match_id") & F.lit(None in prefixes), prefixes - {None}
-    while len(prefixes) > MAX_PUSHED_RANGES:
-        longest = max(map(len, prefixes))
-        prefixes = {prefix[: longest - 1] for prefix in prefixes}
-    return reduce(or_, [F.col("match_id").startswith(prefix) for prefix in sorted(prefixes)], nulls)
+    is_writable = f"is_valid_utf8({key}) AND octet_length({key}) <= {MAX_ID_BYTES}"
+    listed = (
+        arrivals.selectExpr(f"isnull({key}) AS is_null", f"if({is_writable}, {key}, NULL) AS {key}")
+        .groupBy("is_null", F.expr(_ORDERS[key].sought))
+        .agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        .limit(MAX_LISTED_RANGES + 1)
+        .collect()
+    )
+    named = [(row.low, row.high) for row in listed if not row.is_null]
+    if len(listed) > MAX_LISTED_RANGES or not all(isinstance(low, str) for low, _ in named):
+        return F.lit(True)
+    ranges = _joined([(low.encode(), high.encode()) for low, high in named], _ORDERS[key].most_ranges)
+    within = f"{key} >= {_literal(ranges[0][0])} AND {_bisected(key, ranges)}" if ranges else "false"
+    return F.expr(f"{within} OR isnull({key})" if len(named) < len(listed) else within)
+
+
+def _joined(ranges: Sequence[tuple[bytes, bytes]], most: int) -> list[tuple[bytes, bytes]]:
+    """At most so many ranges, apart and in order, that cover the given ones and leave out the widest gaps."""
+
+    def number(text: bytes) -> int:
+        return int.from_bytes(text.ljust(MAX_ID_BYTES, b"\0"), "big")
+
+    lows, highs = sorted(low for low, _ in ranges), sorted(high for _, high in ranges)
+    gaps = {at: number(lows[at]) - number(highs[at - 1]) for at in range(1, len(ranges)) if lows[at] > highs[at - 1]}
+    cuts = sorted({0, *heapq.nlargest(most - 1, gaps, gaps.get), len(ranges)})
+    return [(lows[start], highs[end - 1]) for start, end in pairwise(cuts)]
+
+
+def _bisected(key: str, ranges: Sequence[tuple[bytes, bytes]]) -> str:
+    """Whether a key that is not below the first range is in any, as a binary search: a row takes few comparisons."""
+    if len(ranges) == 1:
+        return f"{key} <= {_literal(ranges[0][1])}"
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    pivot = _literal(upper[0][0])
+    return f"({key} < {pivot} AND {_bisected(key, lower)} OR {key} >= {pivot} AND {_bisected(key, upper)})"
+
+
+def _literal(text: bytes) -> str:
+    return f"string(X'{text.hex()}')"

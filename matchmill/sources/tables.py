@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchmill.sources.schemas import DECLARED, LONG, STORED_NAME_OF
-from matchmill.sources.warehouse import Warehouse
+from matchmill.sources.warehouse import open_input
 
 
 def with_stored_names(rows: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """The named tables of a folder. Fails naming every one that is missing."""
-    tables = {name: conformed(rows, name) for name, rows in Warehouse(spark, data_dir).read_all(names).items()}
+    tables = {name: conformed(rows, name) for name, rows in open_input(spark, data_dir).read_all(names).items()}
     # Documents compress tenfold and are slow to parse, so the size of their files understates the work.
     return [spread(rows) if name == "match_documents" else rows for name, rows in tables.items()]
 

@@ -2,7 +2,8 @@
 
 Spark's overwrite mode empties the target before it writes, so a failed job loses the table, and a job cannot replace
 its own input. Here a table is written under ``_staging`` and renamed into place once it is complete. What stood there
-before is kept under ``_replaced``, unless this very job had written it.
+before is kept under ``_replaced``, unless this very job had written it. Single files of a table are replaced in the
+same spirit, as `matchmill.sources.exchange` describes.
 """
 
 import logging
@@ -17,9 +18,11 @@ from pyspark.sql.types import StructType
 
 from matchmill.concurrency import concurrently
 from matchmill.session import fit_for_scale
-from matchmill.sources.folders import Folder
+from matchmill.sources.exchange import PARKED, Exchange
+from matchmill.sources.folders import DataFile, Folder
 from matchmill.sources.formats import READ_OPTIONS, WRITE_OPTIONS
-from matchmill.sources.schemas import DECLARED
+from matchmill.sources.scans import partition_columns, scan
+from matchmill.sources.schemas import DECLARED, EXTRACT_SUFFIX
 from matchmill.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -41,14 +44,24 @@ class MissingTablesError(FileNotFoundError):
 class ConcurrentChangeError(RuntimeError):
     """A table changed after this job had read it, so replacing it would lose rows."""
 
+    def __init__(self, paths: Iterable[str]):
+        super().__init__(f"Changed while this job ran, so run it again: {', '.join(paths)}")
+
 
 class Warehouse:
-    """The tables of a folder. One that is absent is read from its entry in ``originals`` until it is written here."""
+    """The tables of a folder. One that is absent is read from its entry in ``originals`` until it is written here.
+
+    Each table's state is noted when it is read, so that one that has changed since is not replaced. A job that only
+    reads from the folder can spare itself that with ``watch=False``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, originals: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, originals: Mapping[str, str] | None = None, watch: bool = True):
         self.spark, self.folder, self._originals = fit_for_scale(spark), Folder(spark, root), originals or {}
+        self._watch = watch
         self._as_read: dict[str, str | None] = {}
         self._as_written: dict[str, str | None] = {}
+        # While a table is in the state in which this job left it, no file has to be opened for its schema.
+        self._schemas: dict[str, dict[str | None, StructType]] = {}
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
@@ -66,13 +79,31 @@ class Warehouse:
             raise MissingTablesError([name], self.folder.location)
         return found
 
-    def read(self, name: str, files: Sequence[str] | None = None, schema: StructType | None = None) -> DataFrame:
-        """The table with all its columns, as stored; or just the given files of it."""
+    def files(self, name: str) -> list[DataFile]:
+        """The files that hold the table's rows."""
+        location = self.location(name)
+        files = list(Folder(self.spark, location).files_in())
+        if not _is_parked(location):
+            return files
+        root, _, path = location.rsplit("/", 2)
+        surplus = Exchange.latest(Folder(self.spark, root), path).surplus([file.name for file in files])
+        return [file for file in files if file.name not in surplus]
+
+    def partition_columns(self, name: str) -> list[str]:
+        """The columns by which the table is filed in folders, if any."""
+        return partition_columns(Folder(self.spark, self.location(name)))
+
+    def read(self, name: str, files: Sequence[DataFile] = (), schema: StructType | None = None) -> DataFrame:
+        """A `scan` of the table with all its columns, as stored; or of just the given `files` of it."""
         location = self.location(name)
         file_format = location.rpartition(".")[2]
-        self._as_read[f"{name}.{file_format}"] = self.folder.state_of(f"{name}.{file_format}")
+        if self._watch:
+            path = f"{name}.{file_format}"
+            self._as_read[path] = self.folder.state_of(path)
+            schema = schema or self._schemas.get(path, {}).get(self._as_read[path])
         schema = schema or (DECLARED.get(name) if file_format != "parquet" else None)
-        return self.spark.read.load(list(files or [location]), file_format, schema, **READ_OPTIONS[file_format])
+        files = files or (self.files(name) if _is_parked(location) else ())
+        return scan(self.spark, location, DECLARED.get(name.removesuffix(EXTRACT_SUFFIX)), files, schema)
 
     def read_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables by name, after checking that all of them exist."""
@@ -92,30 +123,33 @@ class Warehouse:
         """
 
         def write(name: str) -> str:
-            staging = f"_staging/{name}-{uuid.uuid4().hex}"
-            writer = tables[name].write.format(file_format).options(**WRITE_OPTIONS[file_format])
-            writer.partitionBy(*partition_by).save(self.folder.child(staging))
+            staging = _staging(name)
+            self._write(tables[name], staging, file_format, partition_by)
             self.folder.write_text(f"{staging}/{REPLACEABLE}", "")
             return staging
 
-        staged = dict(zip([f"{name}.{file_format}" for name in tables], concurrently(self.spark, write, tables)))
-        changed = [path for path in staged.keys() & self._as_read if self._as_read[path] != self.folder.state_of(path)]
-        if changed:
-            raise ConcurrentChangeError(f"Changed while this job ran, so run it again: {', '.join(changed)}")
-        for path, staging in staged.items():
-            if partitions is None or not self.folder.exists(path):
-                self._publish(staging, path)
+        paths = {name: f"{name}.{file_format}" for name in tables}
+        staged = dict(zip(tables, concurrently(self.spark, write, tables)))
+        watched = self._as_read.keys() & paths.values()
+        if changed := [path for path in watched if self._as_read[path] != self.folder.state_of(path)]:
+            raise ConcurrentChangeError(changed)
+        for name, staging in staged.items():
+            path = paths[name]
+            if partitions is None or not any(self.folder.files_in(path)):
+                self._publish({staging: path})
             else:
-                for partition in partitions:
-                    self._publish(f"{staging}/{partition}", f"{path}/{partition}")
+                self._publish({f"{staging}/{partition}": f"{path}/{partition}" for partition in partitions})
                 self.folder.remove_own(staging)
             self._as_read.pop(path, None)
+            if file_format == "parquet" and not partition_by:
+                self._schemas[path] = {self._as_written[path]: tables[name].schema}
             log.info("Published %s", self.folder.child(path))
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
-        """Add rows as new files. A table that is not yet a Parquet folder of its own is first made one.
+        """Add rows as new files. A table that is not yet a flat Parquet folder of its own is first made one.
 
-        A stop may leave some tables extended and others not, so callers add only rows that a table lacks.
+        Folder names cannot tell the empty text from null, so new rows are never written into partitions. A stop may
+        leave some tables extended and others not, so callers add only rows that a table lacks.
         """
 
         def extend(name: str) -> None:
@@ -123,14 +157,35 @@ class Warehouse:
             stored = self.read(name) if self.has(name) else rows.limit(0)
             if stored.dtypes != rows.dtypes:
                 raise ValueError(f"Rows added to {name} must have its columns")
-            if self.folder.exists(path) and not self.folder.is_file(path):
-                rows.write.mode("append").parquet(self.folder.child(path))
-                self._as_read.pop(path)
+            if self.folder.exists(path) and not self.folder.is_file(path) and not self.partition_columns(name):
+                self._write(rows, path, mode="append")
+                self._as_read.pop(path, None)
+                self._schemas[path] = {self.folder.state_of(path): stored.schema}
             else:
                 self.replace({name: stored.unionByName(rows)})
 
         concurrently(self.spark, extend, tables)
 
+    def exchange(self, name: str, retired: Sequence[DataFile], replacements: Mapping[str, DataFrame]) -> None:
+        """Replace some files of a Parquet table by the same rows, given for each of its folders. Its marks hold."""
+        path, staging = f"{name}.parquet", _staging(name)
+        concurrently(self.spark, lambda folder: self._write(replacements[folder], f"{staging}/{folder}"), replacements)
+        exchange = Exchange([file.name for file in self.folder.files_in(staging)], list(retired))
+        with _RENAMING:
+            before = set(self.folder.files_in(path))
+            if not before.issuperset(retired):
+                raise ConcurrentChangeError([path])
+            notes = (note.partition(".") for note in self.folder.names_in("_notes"))
+            qualities = [quality for table, _, quality in notes if table == name and self.is_marked(name, quality)]
+            exchange.begin(self.folder, path, staging)
+            self.folder.write_text(f"{PARKED}/{path}/{REPLACEABLE}", "")
+            exchange.finish(self.folder, path, _archived(path))
+        if len(self.files(name)) == len(before) - len(retired) + len(exchange.added):
+            for quality in qualities:
+                self.mark(name, quality)
+        self.folder.remove_own(staging)
+        self._as_read.pop(path, None)
+
     def mark(self, name: str, quality: str) -> None:
         """Record that a table has some quality. The record is void as soon as anyone changes the table's files."""
         self.folder.write_text(f"_notes/{name}.{quality}", self.folder.state_of(f"{name}.parquet"))
@@ -141,22 +196,30 @@ class Warehouse:
         return marked is not None and marked == self.folder.state_of(f"{name}.parquet")
 
     def recover(self) -> None:
-        """Put back whatever a job that stopped between the two renames of a replacement had moved aside.
+        """Put back whatever a job that stopped in the middle of a replacement or an exchange had moved aside.
 
         `open_output` does this. Until then, this library reads the table where it was left.
         """
         with _RENAMING:
+            for path in self.folder.names_in(PARKED):
+                Exchange.latest(self.folder, path).finish(self.folder, path, _archived(path))
             for path in map(unquote, self.folder.names_in("_outgoing")):
                 self.folder.move(_outgoing(path), _archived(path) if self.folder.exists(path) else path)
 
     def _find(self, name: str) -> str | None:
         paths = [f"{name}.{file_format}" for file_format in READ_OPTIONS]
-        found = next(filter(self.folder.exists, [*paths, *map(_outgoing, paths)]), None)
+        found = next(filter(self.folder.exists, [f"{PARKED}/{name}.parquet", *paths, *map(_outgoing, paths)]), None)
         return self.folder.child(found) if found else self._originals.get(name)
 
-    def _publish(self, staging: str, path: str) -> None:
-        before = self.folder.state_of(path)
-        with _RENAMING:
+    def _write(
+        self, rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), mode="error"
+    ) -> None:
+        rows.write.save(self.folder.child(path), file_format, mode, list(partition_by), **WRITE_OPTIONS[file_format])
+
+    def _publish(self, paths_by_staging: Mapping[str, str]) -> None:
+        def publish(staging: str) -> None:
+            path = paths_by_staging[staging]
+            before = self.folder.state_of(path)
             if before:
                 self.folder.move(path, _outgoing(path))
             if self.folder.exists(staging):
@@ -165,7 +228,18 @@ class Warehouse:
                 self.folder.remove_own(_outgoing(path))
             elif before:
                 self.folder.move(_outgoing(path), _archived(path))
-        self._as_written[path] = self.folder.state_of(path)
+            self._as_written[path] = self.folder.state_of(path)
+
+        with _RENAMING:
+            concurrently(self.spark, publish, paths_by_staging)
+
+
+def _is_parked(location: str) -> bool:
+    return location.rpartition("/")[0].endswith(f"/{PARKED}")
+
+
+def _staging(name: str) -> str:
+    return f"_staging/{name}-{uuid.uuid4().hex}"
 
 
 def _outgoing(path: str) -> str:
@@ -176,6 +250,11 @@ def _archived(path: str) -> str:
     return f"_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}/{path}"
 
 
+def open_input(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Where a job only reads."""
+    return Warehouse(spark, data_dir, watch=False)
+
+
 def open_output(spark: SparkSession, out_dir: str | None, originals: Mapping[str, str] | None = None) -> Warehouse:
     """Where a job writes. Without ``out_dir`` it is a trial run into a new scratch folder."""
     output = Warehouse(spark, out_dir or new_folder(spark, "output"), originals)

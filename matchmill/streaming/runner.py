@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchmill.sources.formats import READ_OPTIONS
 from matchmill.sources.schemas import DECLARED
-from matchmill.sources.warehouse import REPLACEABLE, Warehouse
+from matchmill.sources.warehouse import REPLACEABLE, Warehouse, open_input
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that land in ``<data_dir>/<name>.<format>``, with the table's declared schema."""
-    source = Warehouse(spark, data_dir)
+    source = open_input(spark, data_dir)
     folder, file_format = source.folder, source.location(name).rpartition(".")[2]
     landing = f"{name}.{file_format}"
     if folder.exists(f"{landing}/{REPLACEABLE}"):

@@ -1,7 +1,8 @@
 """Streams that add rows to the stored tables without ever repeating one.
 
 A copy of a row may land months after the first, so the table itself is the memory of what was seen. A batch writes
-only its new rows, and reads only those row groups of the table that hold its ranges of match ids.
+only its new rows, and reads only those pages of the table that could hold its ids. The small files that batches
+leave are joined now and then.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from matchmill.plans.extract import extend_extract
 from matchmill.plans.merge import is_merged, merge_into
 from matchmill.sources.scratch import cached
 from matchmill.sources.tables import no_rows
-from matchmill.sources.warehouse import Warehouse, open_output, working_copy
+from matchmill.sources.warehouse import Warehouse, open_input, open_output, working_copy
 from matchmill.streaming.runner import read_stream, start
 
 
@@ -56,7 +57,7 @@ def run_stream_merge_extract(
 ) -> DataFrame:
     """Merge files of ``match_headers_extract`` into the match headers as they land. Returns the table."""
     extract = read_stream(spark, data_dir, "match_headers_extract", files_per_batch)
-    target = working_copy(Warehouse(spark, data_dir), out_dir, ["match_headers"])
+    target = working_copy(open_input(spark, data_dir), out_dir, ["match_headers"])
     merge_extract(extract, target, "match_headers", every).awaitTermination()
     if not is_merged(target, "match_headers"):
         merge_into(target, {"match_headers": no_rows(spark, extract.schema)})

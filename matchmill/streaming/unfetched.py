@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matchmill.arguments import require_counts
 from matchmill.functions.columns import first_elements
 from matchmill.operators.joins import near_keys, skew_join
+from matchmill.sources.compaction import compact_if_due
 from matchmill.sources.layout import clustered, id_range
 from matchmill.sources.schemas import STATUS_OK
 from matchmill.sources.scratch import cached
@@ -44,6 +45,7 @@ def unfetched_table(output: Warehouse) -> PartedTable:
 def flag_batch(events: DataFrame, output: Warehouse) -> None:
     """Flag the unmet listings among some `crawl_events`, and clear the earlier flags that their fetches meet."""
     flags = unfetched_table(output)
+    compact_if_due(output, [SERVED_TABLE])
     with cached(events):
         parts = flags.parts_of(events)
         fetches = events.where(F.isnotnull("served_at")).select("match_id", "served_at")

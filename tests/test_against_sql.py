@@ -3,6 +3,7 @@
 import pytest
 
 from matchmill.operators import joins
+from matchmill.sources.schemas import STORED_TABLES
 from tests.compare import JOBS, SQL, answer, assert_same, like_a_cluster
 
 ORDERED = {
@@ -20,6 +21,7 @@ ORDERED = {
     "vision_ranking",
     "win_distribution",
 }
+ONE_ROW_PER_TABLE = {"compact_stored_tables"}
 
 
 def check(spark, name, data_dir):
@@ -46,4 +48,4 @@ def test_empty_tables(spark, empty_dir, name):
     if name in SQL:
         check(spark, name, empty_dir)
     else:
-        assert JOBS[name](spark, empty_dir).isEmpty()
+        assert JOBS[name](spark, empty_dir).count() == len(STORED_TABLES) * (name in ONE_ROW_PER_TABLE)
