@@ -195,3 +195,17 @@ LEFT JOIN (SELECT puuid, first(region ORDER BY n DESC, region) AS region
 LEFT JOIN (SELECT puuid, first(main_role ORDER BY n DESC, main_role) AS main_role
            FROM (SELECT puuid, main_role, count(*) AS n FROM listed WHERE main_role != '' GROUP BY 1, 2)
            GROUP BY 1) USING (puuid)"""
+
+BACKFILL_PARTICIPANT_DETAILS = f"""
+WITH listed AS (
+         SELECT match_id, fetch_id AS source_fetch_id, place, {json_value("e", "puuid", "VARCHAR")} AS puuid,
+                {json_value("e", "championName", "VARCHAR")} AS champion, {json_value("e", "win", "BOOLEAN")} AS win,
+                {json_value("e", "teamId", "BIGINT")} AS team_id,
+                {json_value("e", "teamPosition", "VARCHAR")} AS role_name,
+                {json_value("e", "totalMinionsKilled", "BIGINT")} AS minions
+         FROM (SELECT *, unnest(elements) AS e, generate_subscripts(elements, 1) AS place FROM {FIRST_DOCUMENTS}))
+SELECT stored.* EXCLUDE (number), team_id, role_name, minions, source_fetch_id
+FROM (SELECT *, row_number() OVER () AS number FROM participants) stored
+LEFT JOIN listed ON stored.match_id = listed.match_id AND stored.puuid = listed.puuid
+                AND (stored.puuid != 'BOT' OR stored.champion = listed.champion AND stored.win = listed.win)
+QUALIFY row_number() OVER (PARTITION BY number ORDER BY place) = 1"""
