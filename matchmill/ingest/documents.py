@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchmill.functions.columns import all_present, evaluated_once
+from matchmill.functions.columns import evaluated_once
 from matchmill.functions.json_values import allow_repeated_keys, parse_whole, strictly
 from matchmill.operators.ranking import first_per_key
 from matchmill.sources.schemas import MATCH_HEADERS, PARTICIPANTS, STATUS_OK
@@ -78,30 +78,41 @@ def parse_headers(match_documents: DataFrame) -> DataFrame:
     )
 
 
-def parse_documents(match_documents: DataFrame) -> DataFrame:
-    """`parse_headers` with a list of typed ``participants`` in place of the document.
+def parse_elements(match_documents: DataFrame) -> DataFrame:
+    """`parse_headers` with all ``elements`` of ``info.participants``, their values still JSON.
 
-    The list ends before the first element that lacks a key; a key whose value is null is not lacking. A document
-    that is cut short like this, or has no list at all, stays usable but gets a ``fault``.
+    ``first_broken`` is the place, from 1, of the first that lacks a key, or 0. A key with a null value is not lacking.
     """
-
-    def entry(element: Column) -> Column:
-        complete = all_present(*[element[key] for key in PARTICIPANT_KEYS.values()])
-        return F.when(complete, F.struct(*_typed(element, PARTICIPANT_KEYS, PARTICIPANTS)))
-
     elements = F.when(F.col("usable"), F.try_variant_get("document", "$.info.participants", PARTICIPANTS_SCHEMA))
-    entries = F.col("entries")
-    first_broken = F.array_position(F.transform(entries, lambda one: one.isNull()), True).cast("int")
-    list_fault = F.when(entries.isNull(), "no_participants").when(first_broken > 0, "missing_key")
-    kept = F.when(first_broken > 0, F.slice(entries, 1, first_broken - 1)).otherwise(entries)
+    is_broken = " OR ".join(f"element.{key} IS NULL" for key in PARTICIPANT_KEYS.values())
     return (
         parse_headers(match_documents)
-        .withColumn("entries", evaluated_once(F.transform(elements, entry)))
-        .withColumns({"fault": F.coalesce("fault", list_fault), "participants": kept})
-        .drop("document", "entries")
+        .withColumn("elements", evaluated_once(elements))
+        .withColumn("first_broken", F.expr(f"int(array_position(transform(elements, element -> {is_broken}), true))"))
+    )
+
+
+def check_documents(match_documents: DataFrame) -> DataFrame:
+    """`parse_headers` with the list of usable ``participants``, their values still JSON, in place of the document.
+
+    The list ends before the first element that lacks a key. A document that is cut short like this, or has no list at
+    all, stays usable but gets a ``fault``.
+    """
+    list_fault = "CASE WHEN elements IS NULL THEN 'no_participants' WHEN first_broken > 0 THEN 'missing_key' END"
+    kept = "if(first_broken > 0, slice(elements, 1, first_broken - 1), elements)"
+    return (
+        parse_elements(match_documents)
+        .withColumns({"fault": F.expr(f"coalesce(fault, {list_fault})"), "participants": F.expr(kept)})
+        .drop("document", "elements", "first_broken")
     )
 
 
+def parse_documents(match_documents: DataFrame) -> DataFrame:
+    """`check_documents` with the ``participants`` in the stored columns and types."""
+    typed = F.transform("participants", lambda element: F.struct(*_typed(element, PARTICIPANT_KEYS, PARTICIPANTS)))
+    return check_documents(match_documents).withColumn("participants", evaluated_once(typed))
+
+
 def flatten_participants(parsed: DataFrame) -> DataFrame:
     """One row per kept participant of every parsed document, with ``fetch_id`` and its place. Repeats stay."""
     return parsed.select("fetch_id", "match_id", F.posexplode("participants").alias("index", "entry")).select(

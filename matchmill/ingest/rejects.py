@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchmill.ingest.documents import parse_documents
+from matchmill.ingest.documents import check_documents
 from matchmill.operators.unions import stacked
 from matchmill.sources.tables import read_tables
 from matchmill.sources.warehouse import open_output
@@ -34,7 +34,7 @@ def ingest_rejects(ladders: DataFrame, histories: DataFrame, match_documents: Da
         [
             _rejects(ladders.where(F.isnull("entries")), "ladder", "ladder_id", "region", failed, nothing),
             _rejects(histories.where(F.isnull("match_ids")), "history", "history_id", "puuid", failed, nothing),
-            document_rejects(parse_documents(match_documents)),
+            document_rejects(check_documents(match_documents)),
         ]
     )
 

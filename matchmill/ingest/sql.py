@@ -1,8 +1,11 @@
 """What the ingest jobs return with their default arguments, in DuckDB SQL. The tests compare the two."""
 
 from matchmill.facts_sql import LADDER_ELEMENTS
+from matchmill.ingest.documents import HEADER_KEYS, PARTICIPANT_KEYS
+from matchmill.sources.schemas import BOOLEAN, LONG, MATCH_HEADERS, PARTICIPANTS, STRING
 
 _JSON_TYPES = {"VARCHAR": "'VARCHAR'", "BIGINT": "'BIGINT', 'UBIGINT'", "BOOLEAN": "'BOOLEAN'"}
+_SQL_TYPES = {STRING: "VARCHAR", LONG: "BIGINT", BOOLEAN: "BOOLEAN"}
 
 
 def json_value(source: str, path: str, sql_type: str) -> str:
@@ -16,6 +19,17 @@ def json_list(source: str, path: str) -> str:
     return f"CASE WHEN json_type({source}, '$.{path}') = 'ARRAY' THEN json_extract({source}, '$.{path}[*]') END"
 
 
+def _json_fault(field: str, source: str, path: str, typed: str) -> str:
+    kind = f"json_type({source}, '$.{path}')"
+    return f"""{{field: '{field}', fault: CASE WHEN {kind} IS NULL THEN 'absent' WHEN {kind} = 'NULL' THEN 'null'
+                                               WHEN {typed} IS NULL THEN 'mistyped' END}}"""
+
+
+def _json_faults(prefix: str, source: str, keys: dict[str, str], table) -> str:
+    types = {key: _SQL_TYPES[table[name].dataType] for name, key in keys.items()}
+    return ", ".join(_json_fault(prefix + key, source, key, json_value(source, key, types[key])) for key in types)
+
+
 _REQUIRED_KEYS = """['puuid', 'championName', 'kills', 'deaths', 'assists', 'goldEarned',
     'totalDamageDealtToChampions', 'visionScore', 'win']"""
 
@@ -72,6 +86,28 @@ SELECT 'match', fetch_id, requested_id, coalesce(unusable, if(elements IS NULL,
        if(unusable IS NULL, kept, 0)
 FROM {DOCUMENTS} WHERE unusable IS NOT NULL OR elements IS NULL OR first_broken IS NOT NULL"""
 
+DOCUMENT_FIELD_FAULTS = f"""
+WITH documents AS (SELECT *, json_extract(doc, '$.info') AS info FROM {USABLE_DOCUMENTS}),
+     entries AS (
+         SELECT fetch_id, if(place = first_broken, len(elements) - kept, 0) AS skipped, e
+         FROM (SELECT *, unnest(elements) AS e, generate_subscripts(elements, 1) AS place FROM documents)),
+     faults AS (
+         SELECT fetch_id, 0 AS skipped,
+                unnest([{_json_faults("", "info", HEADER_KEYS, MATCH_HEADERS)},
+                        {_json_fault("participants", "info", "participants", "elements")}], recursive := true)
+         FROM documents
+         UNION ALL
+         SELECT fetch_id, skipped,
+                unnest([{_json_faults("participants[].", "e", PARTICIPANT_KEYS, PARTICIPANTS)}], recursive := true)
+         FROM entries WHERE json_type(e) = 'OBJECT'
+         UNION ALL
+         SELECT fetch_id, skipped, 'participants[]', 'mistyped'
+         FROM entries WHERE json_type(e) IS DISTINCT FROM 'OBJECT')
+SELECT field, fault, count(DISTINCT fetch_id) AS documents, count(*) AS occurrences,
+       sum(if(fault = 'absent' OR field = 'participants[]', skipped, 0))::BIGINT AS rows_lost,
+       min(fetch_id) AS first_fetch_id, max(fetch_id) AS last_fetch_id
+FROM faults WHERE fault IS NOT NULL GROUP BY 1, 2"""
+
 LADDER_ENTRIES = f"""
 SELECT ladder_id, entry_pos, region, queue, fetched_at, entry.puuid AS puuid, entry.summonerName AS summoner_name,
        entry.leaguePoints AS league_points, entry.wins AS wins, entry.losses AS losses

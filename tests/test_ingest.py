@@ -122,3 +122,28 @@ def test_responses_may_land_as_json_lines(spark, tmp_path):
     line = {"history_id": 1, "puuid": "ann", "fetched_at": "2025-03-03T00:00:00Z", "match_ids": ["b", "a", "c"]}
     (tmp_path / "histories.json").write_text(json.dumps(line))
     assert_rows(JOBS["recent_match_ids"](spark, str(tmp_path), 2), [("ann", 1, "b"), ("ann", 2, "a")])
+
+
+def test_field_faults_name_the_key_and_count_the_rows_that_it_cost(run):
+    header = {"gameMode": "ARAM", "gameVersion": "31.1", "gameDuration": 9, "gameStartTimestamp": 1}
+    cut = [entry("a", kills="3"), entry("b", "win", deaths=None), entry("c", "win"), entry("d", "assists", kills=1.5)]
+    documents = [
+        fetch(1, "A", body("A", cut, **header)),
+        fetch(2, "B", body("B", [entry("a"), 7, entry("b", "win")], **header | {"gameMode": None})),
+        fetch(3, "C", body("C", {}, gameMode="ARAM", gameVersion=31, gameDuration=9)),
+        fetch(4, "D", body("D", [entry("a")], **header)),
+        fetch(5, "E", body("E", cut), status=429),
+        fetch(6, "F", "<html>"),
+    ]
+    expected = [
+        ("participants[].kills", "mistyped", 1, 2, 0, 1, 1),
+        ("participants[].deaths", "null", 1, 1, 0, 1, 1),
+        ("participants[].win", "absent", 2, 3, 3, 1, 2),
+        ("participants[].assists", "absent", 1, 1, 0, 1, 1),
+        ("participants[]", "mistyped", 1, 1, 2, 2, 2),
+        ("gameMode", "null", 1, 1, 0, 2, 2),
+        ("gameVersion", "mistyped", 1, 1, 0, 3, 3),
+        ("gameStartTimestamp", "absent", 1, 1, 0, 3, 3),
+        ("participants", "mistyped", 1, 1, 0, 3, 3),
+    ]
+    assert_rows(run("document_field_faults", match_documents=documents), expected)
