@@ -1,6 +1,6 @@
 """Statistics of the six performance metrics."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
@@ -19,22 +19,26 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def metric_win_correlation(participants: DataFrame) -> DataFrame:
-    """For each metric over distinct rows: its mean in wins and in losses, and its Pearson correlation with winning."""
-    won = F.col("win")
-
-    def statistics(metric: str) -> Column:
-        value = F.when(won.isNotNull(), F.col(metric))
-        outcome = F.when(value.isNotNull(), won.cast("int"))
-        correlation = F.try_divide(F.covar_pop(value, outcome), F.stddev_pop(value) * F.stddev_pop(outcome))
-        return F.struct(
-            F.lit(metric).alias("metric"),
+    """For each metric over distinct rows: its mean in wins and in losses, and its Pearson correlation with winning.
+
+    With only two outcomes, that correlation follows from the two means, the share of wins and the metric's spread.
+    """
+    won, value, share = F.col("win"), F.when(F.isnotnull("win"), F.col("value")), F.col("share_won")
+    values = participants.distinct().unpivot("win", list(METRICS), "metric", "value")
+    every_metric = participants.sparkSession.range(1).select(F.explode(F.lit(list(METRICS))).alias("metric"))
+    statistics = (
+        values.unionByName(every_metric, allowMissingColumns=True)
+        .groupBy("metric")
+        .agg(
             F.count(value).alias("rows_count"),
             F.avg(F.when(won, value)).alias("mean_won"),
             F.avg(F.when(~won, value)).alias("mean_lost"),
-            F.when(varies(value) & varies(outcome), correlation).alias("correlation"),
+            F.avg(F.when(value.isNotNull(), won.cast("int"))).alias("share_won"),
+            F.when(varies(value), F.stddev_pop(value)).alias("spread"),
         )
-
-    return participants.distinct().agg(F.array(*map(statistics, METRICS)).alias("metrics")).select(F.inline("metrics"))
+    )
+    correlation = F.try_divide((F.col("mean_won") - F.col("mean_lost")) * F.sqrt(share * (1 - share)), "spread")
+    return statistics.withColumn("correlation", correlation).drop("share_won", "spread")
 
 
 def performance_outliers(participants: DataFrame, min_games: int = 10) -> DataFrame:
