@@ -1,17 +1,20 @@
 """Bradley-Terry strengths of the champions: a beats b with probability s(a) / (s(a) + s(b)).
 
 The wins between champions stay in Spark as a sparse table, and so do the ratings. Each step of the fit (Newman 2023)
-joins the two, and brings back only sums whose number does not depend on the number of names.
+joins the two, and brings back only sums whose number does not depend on the number of names. Those are observed while
+the step is written, so a step takes two actions.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from numpy.polynomial import Chebyshev
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.facts import champion_records, lineups, victories
+from matchmill.functions.columns import quoted
 from matchmill.operators.joins import skew_join
 from matchmill.sources.scratch import checkpointed, staged
 from matchmill.sources.tables import read_table
@@ -20,18 +23,27 @@ from matchmill.sources.tables import read_table
 PRIOR_WINS = 0.5
 TOLERANCE = 1e-10
 REMEMBERED_STEPS = 20
+MAX_CORRECTION = 2
 
 
 class _Fit(NamedTuple):
     """Staged ``rows`` with each champion's ``rating``, next ``step``, and the recent ``moves`` and ``changes`` of both.
 
-    ``means`` and ``products`` are the means and covariances of the changes and, lastly, the step. ``gap`` is its range.
+    ``means`` and ``products`` are the means and covariances of the changes and, lastly, the step. ``ratings`` and
+    ``steps`` are the lowest and the highest of each.
     """
 
     rows: DataFrame
-    means: np.ndarray
-    products: np.ndarray
-    gap: float
+    means: np.ndarray = np.zeros(0)
+    products: np.ndarray = np.zeros((0, 0))
+    centre: float = 0.0
+    ratings: np.ndarray = np.zeros(2)
+    steps: np.ndarray = np.zeros(2)
+
+    @property
+    def gap(self) -> float:
+        """How far the steps differ. Moving all ratings alike changes no chance."""
+        return np.ptp(self.steps)
 
 
 def champion_strength(participants: DataFrame) -> DataFrame:
@@ -46,94 +58,99 @@ def bradley_terry(champions: DataFrame, wins: DataFrame) -> DataFrame:
     ``wins`` has ``winner, loser, matches``. A plain step closes half of each gap and always converges; the recent
     steps are extrapolated (Anderson 1965) whenever that leaves a smaller gap.
     """
-    if champions.count() < 2:
+    count = champions.count()
+    if count < 2:
         return champions.withColumn("strength", F.lit(1.0))
     unknown, nothing = F.lit(None).cast("double"), F.array().cast("array<double>")
-    unrated = champions.withColumns({"rating": unknown, "step": unknown, "moves": nothing, "changes": nothing})
-    fit = _moved_to(F.lit(0.0), unrated, wins)
+    unrated = champions.withColumns({"rating": F.lit(0.0), "step": unknown, "moves": nothing, "changes": nothing})
+    advanced, plain = partial(_advanced, wins, count), np.zeros(0)
+    fit = advanced(_Fit(unrated), plain)
     while fit.gap > TOLERANCE:
-        plain = F.col("rating") + F.col("step") - float(fit.means[-1])
-        ahead = _moved_to(plain - _correction(fit), fit.rows, wins) if len(fit.means) > 1 else None
-        fit = ahead if ahead and ahead.gap < fit.gap else _moved_to(plain, fit.rows, wins)
-    centre = fit.rows.agg(F.avg("rating")).first()[0]
-    return fit.rows.select(*champions.columns, F.exp(F.col("rating") - centre).alias("strength"))
-
-
-def _moved_to(rating: Column, rows: DataFrame, wins: DataFrame) -> _Fit:
-    """The fit at new ratings, which are an expression over the rows of the fit before."""
-
-    def remembered(history: str, latest: Column) -> Column:
-        return F.slice(F.array_compact(F.array_prepend(history, latest)), 1, REMEMBERED_STEPS)
-
-    rated = rows.withColumns({"rating": rating, "moves": remembered("moves", rating - F.col("rating"))})
-    prior_won, prior_lost = _prior_surprises(rated)
-    step = F.log((F.zeroifnull("won") + prior_won) / (F.zeroifnull("lost") + prior_lost)) / 2
-    stepped = staged(
-        rated.join(_surprises(wins, rated.select("champion", "rating")), "champion", "left")
-        .withColumn("next", step)
-        .withColumns({"step": F.col("next"), "changes": remembered("changes", F.col("next") - F.col("step"))})
-        .drop("won", "lost", "next")
-    )
-    cells = sorted(
-        stepped.selectExpr("array_append(changes, step) AS terms")
-        .selectExpr("posexplode(terms) AS (down, one)", "terms")
-        .selectExpr("down", "one", "posexplode(terms) AS (across, other)")
-        .groupBy("down", "across")
-        .agg(F.covar_pop("one", "other"), F.avg("other"), F.max("other") - F.min("other"))
-        .collect()
-    )
-    terms = cells[-1].down + 1
-    products, means, ranges = np.array(cells)[:, 2:].T.reshape(3, terms, terms)
-    return _Fit(stepped, means[0], products, ranges[0, -1])
+        ahead = advanced(fit, _closest_mix(fit)) if len(fit.means) > 1 else None
+        fit = ahead if ahead and ahead.gap < fit.gap else advanced(fit, plain)
+    return fit.rows.select(*champions.columns, F.exp(F.col("rating") - fit.centre).alias("strength"))
 
 
-def _correction(fit: _Fit) -> Column:
-    """What to take off a plain step, by the mix of recent changes that comes closest to that step."""
+def _closest_mix(fit: _Fit) -> np.ndarray:
+    """The mix of the recent changes that comes closest to the next step."""
     # The changes shrink by orders of magnitude, so they are brought to one length before they are mixed.
     lengths = np.sqrt(fit.products.diagonal()[:-1])
     lengths[lengths == 0] = 1
     cosines = fit.products[:-1, :-1] / np.outer(lengths, lengths)
-    mix = np.linalg.lstsq(cosines, fit.products[:-1, -1] / lengths, rcond=1e-12)[0] / lengths
-    terms = F.transform(_doubles(mix), lambda share, at: share * (F.col("moves")[at] + F.col("changes")[at]))
-    mixed = F.aggregate(terms, F.lit(-float(mix @ fit.means[:-1])), lambda so_far, term: so_far + term)
-    return F.greatest(F.least(mixed, F.lit(2.0)), F.lit(-2.0))
+    return np.linalg.lstsq(cosines, fit.products[:-1, -1] / lengths, rcond=1e-12)[0] / lengths
+
+
+def _advanced(wins: DataFrame, count: int, fit: _Fit, mix: np.ndarray) -> _Fit:
+    """The fit after its next step, less that mix of the recent moves and changes. Before the first, nothing moves."""
+
+    def remembered(history: str, latest: str) -> str:
+        return f"slice(array_compact(concat(array({latest}), {history})), 1, {REMEMBERED_STEPS}) AS {history}"
+
+    mean_step = fit.means[-1:].sum()
+    mixed = f"zip_with({_doubles(mix)}, arrays_zip(moves, changes), (share, was) -> share * (was.moves + was.changes))"
+    correction = f"aggregate({mixed}, {-float(mix @ fit.means[: len(mix)])!r}D, (sum, term) -> sum + nvl(term, 0D))"
+    move = f"step - {float(mean_step)!r}D - greatest(least({correction}, {MAX_CORRECTION}), -{MAX_CORRECTION})"
+    own = [quoted(name) for name in fit.rows.columns if name not in ("rating", "step", "moves", "changes")]
+    rated = fit.rows.selectExpr("*", f"{move} AS move").selectExpr(
+        *own, "rating + nvl(move, 0D) AS rating", remembered("moves", "move"), "step", "changes"
+    )
+    prior = _prior_surprise(rated, fit.ratings + fit.steps - mean_step + [-MAX_CORRECTION, MAX_CORRECTION])
+    won, lost = (f"{PRIOR_WINS}D * greatest({chances}, 1e-16D)" for chances in ("prior", f"{count - 1} - prior"))
+    stepped = (
+        rated.join(_surprises(wins, rated.select("champion", "rating")).hint("shuffle_hash"), "champion", "left")
+        .selectExpr("*", f"{prior} AS prior")
+        .selectExpr("*", f"ln((nvl(won, 0D) + {won}) / (nvl(lost, 0D) + {lost})) / 2 AS next")
+        .selectExpr(*own, "rating", "next AS step", "moves", remembered("changes", "next - step"))
+    )
+    return _written(stepped, fit)
+
+
+def _written(stepped: DataFrame, before: _Fit) -> _Fit:
+    """Stage a step. Only its newest change and its next step have covariances that the fit before did not know."""
+    terms = [*(f"changes[{at}]" for at in range(min(len(before.means), REMEMBERED_STEPS))), "step"]
+    wanted = {
+        "means": [f"avg({term})" for term in (*terms, "rating")],
+        "products": [f"covar_pop({new}, {term})" for new in (terms[0], "step") for term in terms],
+        "ranges": [f"{end}({name})" for name in ("rating", "step") for end in ("min", "max")],
+    }
+    observed, sums = Observation(), [F.expr(f"array({', '.join(own)}) AS {name}") for name, own in wanted.items()]
+    rows = staged(stepped.observe(observed, *sums))
+    means, new_products, ranges = (np.array(list(observed.get[name])) for name in wanted)
+    products, older = np.zeros((len(terms), len(terms))), max(len(terms) - 2, 0)
+    products[1:-1, 1:-1] = before.products[:older, :older]
+    products[[0, -1]] = products.T[[0, -1]] = new_products.reshape(2, -1)
+    return _Fit(rows, means[:-1], products, float(means[-1]), *ranges.reshape(2, 2))
 
 
 def _surprises(wins: DataFrame, rated: DataFrame) -> DataFrame:
     """``champion, won, lost``: its wins and its losses, each weighted by the chance against it."""
     for end in ("winner", "loser"):
         wins = skew_join(wins, rated.toDF(end, f"{end}_rating"), end)
-    surprise = F.col("matches") / (1 + F.exp(F.col("winner_rating") - F.col("loser_rating")))
-    ends = wins.withColumn("surprise", surprise).selectExpr(
+    ends = wins.selectExpr("*", "matches / (1 + exp(winner_rating - loser_rating)) AS surprise").selectExpr(
         "stack(2, winner, surprise, 0D, loser, 0D, surprise) AS (champion, won, lost)"
     )
     return ends.groupBy("champion").agg(F.sum("won").alias("won"), F.sum("lost").alias("lost"))
 
 
-def _prior_surprises(rated: DataFrame) -> list[Column]:
-    """The same sums for the credited wins.
+def _prior_surprise(rated: DataFrame, bounds: np.ndarray) -> str:
+    """SQL for a champion's chances to lose, summed over all others. No rating lies outside the bounds.
 
-    A champion's chances against all others are one smooth function of its own rating, so that function is computed
-    at a few points and interpolated. The degree keeps the error at the level of rounding.
+    The sum is one smooth function of the champion's own rating, so that function is computed at a few points and
+    interpolated. The degree keeps the error at the level of rounding.
     """
-    champions, lowest, highest = rated.agg(F.count("*"), F.min("rating"), F.max("rating")).first()
 
     def chances_to_lose(points: np.ndarray) -> np.ndarray:
-        against = rated.select("rating", F.posexplode(_doubles(points)).alias("at", "point"))
+        against = rated.selectExpr("rating", f"posexplode({_doubles(points)}) AS (at, point)")
         return np.array(sorted(against.groupBy("at").agg(F.expr("sum(1 / (1 + exp(point - rating)))")).collect()))[:, 1]
 
-    curve = Chebyshev.interpolate(chances_to_lose, 30 + 6 * int(highest - lowest), [lowest - 1, highest + 1])
+    curve = Chebyshev.interpolate(chances_to_lose, 30 + 6 * int(np.ptp(bounds)), bounds + [-1, 1])
     shift, scale = map(float, curve.mapparms())
-    angle = F.acos(shift + scale * F.col("rating"))
-    terms = F.transform(_doubles(curve.coef), lambda coefficient, degree: coefficient * F.cos(degree * angle))
-    against_others = F.aggregate(terms, F.lit(-0.5), lambda so_far, term: so_far + term)
-    least = F.lit(float(np.finfo(float).eps))
-    return [PRIOR_WINS * F.greatest(chances, least) for chances in (against_others, champions - 1 - against_others)]
+    term = f"coefficient * cos(degree * acos({shift!r}D + {scale!r}D * rating))"
+    return f"aggregate(transform({_doubles(curve.coef)}, (coefficient, degree) -> {term}), -0.5D, (a, b) -> a + b)"
 
 
-def _doubles(values: np.ndarray) -> Column:
-    """An array literal, made in one call to the JVM and not one per element."""
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values.tolist())})")
+def _doubles(values: np.ndarray) -> str:
+    return f"CAST(array({', '.join(f'{value!r}D' for value in values.tolist())}) AS array<double>)"
 
 
 def run_champion_strength(spark: SparkSession, data_dir: str) -> DataFrame:
