@@ -21,8 +21,6 @@ MAX_CHANGE = 16
 TENFOLD_LEAD = 400
 # A week in which one match id has more rows than this is rated by a join, which can split it, and not by a window.
 MAX_ROWS_IN_WINDOW = 10_000
-# A week of at most this many seats is less than one task's worth of work, so it is rated without any shuffle.
-MAX_UNSHUFFLED_SEATS = 50_000
 
 
 def rated_seats(participants: DataFrame, match_headers: DataFrame) -> DataFrame:
@@ -63,14 +61,9 @@ def weekly_player_ratings(participants: DataFrame, match_headers: DataFrame) ->
     seats = skew_join(seats, played, "puuid").withColumn("next_week", next_week).drop("weeks")
     seats = staged(seats.hint("rebalance", "week"), "week")
     filed = GrowingTable(seats.sparkSession, "puuid string, next_week int, games long, rating double")
-    for week, size, most_rows in sorted(seats.groupBy("week").agg(F.count("*"), F.max("rows")).collect()):
+    for week, most_rows in sorted(seats.groupBy("week").agg(F.max("rows")).collect()):
         due = filed.read().where(F.col("next_week") == week).drop("next_week")
-        playing = seats.where(F.col("week") == week)
-        if size <= MAX_UNSHUFFLED_SEATS:
-            # No more ratings are due than the week has seats.
-            updated = after_week(F.broadcast(due), playing.coalesce(1), has_hot_match=False)
-        else:
-            updated = after_week(due, playing, most_rows > MAX_ROWS_IN_WINDOW)
+        updated = after_week(due, seats.where(F.col("week") == week), most_rows > MAX_ROWS_IN_WINDOW)
         filed.add(updated.sortWithinPartitions("next_week"))
     return filed.read().where(F.isnull("next_week")).drop("next_week")
 

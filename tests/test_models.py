@@ -18,7 +18,7 @@ from matchmill.sources.schemas import METRICS
 from matchmill.sources.tables import read_tables
 from matchmill.sources.warehouse import Warehouse
 from tests.builders import frame, seat
-from tests.compare import JOBS, answer, assert_rows, like_a_cluster, tuples
+from tests.compare import JOBS, answer, assert_rows, like_a_cluster, tuples, work_done
 
 METRIC_LIST = ", ".join(METRICS)
 HUMAN_PICKS = """(
@@ -102,9 +102,13 @@ def test_strengths_of_five_thousand_names(spark):
     assert len(strength) == size and strength.max() > 2
 
 
-@pytest.mark.parametrize("unshuffled_seats", [0, ratings.MAX_UNSHUFFLED_SEATS])
-def test_ratings_equal_a_week_by_week_loop(spark, data_dir, monkeypatch, unshuffled_seats):
-    monkeypatch.setattr(ratings, "MAX_UNSHUFFLED_SEATS", unshuffled_seats)
+def test_a_fit_of_the_sample_takes_few_jobs(spark, medium_dir):
+    with work_done(spark) as work:
+        JOBS["champion_strength"](spark, medium_dir).collect()
+    assert work.jobs < 90
+
+
+def test_ratings_equal_a_week_by_week_loop(spark, data_dir, monkeypatch):
     monkeypatch.setattr(ratings, "MAX_ROWS_IN_WINDOW", 20)
     matches = f"""
         SELECT date_trunc('week', start_time), list(DISTINCT puuid) FILTER (win), list(DISTINCT puuid) FILTER (NOT win)
