@@ -19,7 +19,7 @@ def premade_groups(participants: DataFrame, min_matches: int = 3) -> DataFrame:
 
     A group is named after its first player in sorted order.
     """
-    members = _linked_groups(teammate_network(participants, min_matches))
+    members = _linked_groups(teammate_network(participants, min_matches, summed=True))
     return members.select(F.col("node").alias("puuid"), "group_id", "group_size", "partners")
 
 

@@ -3,23 +3,25 @@
 An ordinary team of five names ten duos. A match id with far too many rows is never paired up like that. Players who
 were in exactly the same oversized teams are *twins*: whatever those teams say about one, they say about all. So one
 twin stands for the rest, and links that oversized teams make by themselves are held between those representatives.
+Representatives are compared in tiles of bounded size, as matrices and not as rows.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
 from matchmill.functions.columns import all_present
-from matchmill.operators.components import both_directions
 from matchmill.operators.joins import salted_join, skew_join
+from matchmill.operators.kernels import links_in_tile
 from matchmill.sources.schemas import BOT
-from matchmill.sources.scratch import checkpointed, staged
+from matchmill.sources.scratch import staged
 
 # A real match has ten rows, or a few times as many if it was loaded again. An id with more rows than this is a
 # collision, and may hold any share of the table.
 MAX_ORDINARY_ROWS = 64
+CLASSES_PER_SLICE = 1_000
 _TEAM = ["match_id", "win"]
 _DUO = ["node", "neighbour"]
 
@@ -39,8 +41,12 @@ class Network(NamedTuple):
     crowds: DataFrame
 
 
-def teammate_network(participants: DataFrame, min_matches: int = 3) -> Network:
-    """Two players are linked if they had the same outcome in at least ``min_matches`` matches."""
+def teammate_network(participants: DataFrame, min_matches: int = 3, summed: bool = False) -> Network:
+    """Two players are linked if they had the same outcome in at least ``min_matches`` matches.
+
+    If ``summed``, ``crowds`` does not list the links between representatives. It then has far fewer rows, without
+    weights, that connect the same representatives and add up to the same ``partners`` for each.
+    """
     require_counts(min_matches=min_matches)
     seats = participants.where(all_present(*_TEAM) & (F.col("puuid") != BOT)).select(*_TEAM, "puuid")
     sizes = staged(seats.groupBy("match_id").agg(F.count("*").alias("size")).where(F.col("size") > MAX_ORDINARY_ROWS))
@@ -63,7 +69,8 @@ def teammate_network(participants: DataFrame, min_matches: int = 3) -> Network:
         .select(*_DUO, F.when(in_crowd, weight).otherwise(weight + shared), (~in_crowd).cast("int"))
         .toDF(*_DUO, "weight", "partners")
     )
-    return Network(staged(duos), *_crowds(players.where(F.col("matches") >= min_matches), oversized, min_matches))
+    regulars = players.where(F.col("matches") >= min_matches)
+    return Network(staged(duos), *_crowds(regulars, oversized, min_matches, summed))
 
 
 def teammate_links(participants: DataFrame, min_matches: int = 3) -> DataFrame:
@@ -108,26 +115,33 @@ def _shared_matches(duos: DataFrame, players: DataFrame, oversized: DataFrame) -
     )
 
 
-def _crowds(players: DataFrame, oversized: DataFrame, min_matches: int) -> tuple[DataFrame, DataFrame]:
+def _crowds(players: DataFrame, oversized: DataFrame, min_matches: int, summed: bool) -> tuple[DataFrame, DataFrame]:
     """The ``twins`` and ``crowds`` of a `Network`.
 
-    Two representatives who share ``min_matches`` matches share one that is not among the ``min_matches - 1`` largest
-    of either, so they are looked for only in the others.
+    Two representatives who share ``min_matches`` matches share a team that is not among the ``min_matches - 1``
+    largest of either, so they are looked for only in the others.
     """
     classes = staged(players.groupBy("signature").agg(F.min("puuid").alias("first"), F.count("*").alias("members")))
     twins = skew_join(players, classes, "signature").select("puuid", "first").toDF("node", "representative")
-    by_size = Window.partitionBy("puuid").orderBy(F.desc("size"), "match_id")
-    smaller = checkpointed(
-        skew_join(oversized, classes.select(F.col("first").alias("puuid")), "puuid")
-        .withColumn("rank", F.dense_rank().over(by_size))
-        .where(F.col("rank") >= min_matches)
-        .select("puuid", *_TEAM)
+    by_size = F.sort_array(F.collect_list(F.struct(-F.col("size"), *_TEAM)))
+    seated = staged(
+        skew_join(oversized, classes.select(F.col("first").alias("puuid"), "members"), "puuid")
+        .groupBy("puuid", "members")
+        .agg(by_size.alias("teams"))
     )
-    met = skew_join(smaller.toDF("node", *_TEAM), smaller.toDF("neighbour", *_TEAM), _TEAM)
-    candidates = met.where(F.col("node") <= F.col("neighbour")).select(*_DUO).distinct()
-    linked = both_directions(_shared_matches(candidates, players, oversized).where(F.col("shared") >= min_matches))
-    partners = F.col("members") - (F.col("node") == F.col("neighbour")).cast("int")
-    crowds = skew_join(linked.distinct(), classes.withColumnRenamed("first", "neighbour"), "neighbour").select(
-        *_DUO, F.col("shared").alias("weight"), partners.alias("partners")
+    smaller = seated.select("*", F.posexplode("teams").alias("place", "team")).where(F.col("place") >= min_matches - 1)
+    sizes = smaller.groupBy("team").agg(F.ceil(F.count("*") / CLASSES_PER_SLICE).alias("slices"))
+    # A tile is few bytes but much work, so adaptive execution must not merge these partitions.
+    tasks = int(players.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowds = (
+        skew_join(smaller, sizes, "team")
+        .selectExpr("*", "pmod(xxhash64(puuid), slices) AS slice", "explode(sequence(0L, slices - 1)) AS other_slice")
+        .withColumn("tile", F.expr("least(slice, other_slice) * slices + greatest(slice, other_slice)"))
+        .repartition(tasks, "team", "tile")
+        .groupBy("team", "tile")
+        .applyInArrow(
+            lambda tile: links_in_tile(tile, min_matches, summed),
+            "node string, neighbour string, weight long, partners long",
+        )
     )
-    return staged(twins), staged(crowds.where(F.col("partners") > 0))
+    return staged(twins), staged(crowds)

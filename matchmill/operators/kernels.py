@@ -92,6 +92,54 @@ def _swept(label: np.ndarray, edges: tuple, degree: np.ndarray, inside: np.ndarr
     return moved
 
 
+def links_in_tile(tile: pa.Table, min_matches: int, summed: bool) -> pa.Table:
+    """``node, neighbour, weight, partners`` between the classes of twins in one or two slices of an oversized team.
+
+    Two classes meet in every team that they share, but count only in the last. If ``summed``, a class gets one row
+    with all its partners, which leads to one class that stands for all that the tile connects it with.
+    """
+    owner, teams = (kernel(tile["teams"].combine_chunks()) for kernel in (pc.list_parent_indices, pc.list_flatten))
+    owner, place = owner.to_numpy(), tile["place"].to_numpy()
+    match = teams.field("match_id").dictionary_encode().indices.to_numpy().astype(np.int64)
+    team = 2 * match + teams.field("win").to_numpy(zero_copy_only=False)
+    is_later = np.arange(len(owner)) - np.searchsorted(owner, owner) > place[owner]
+    # Contradicting rows can put a player on both sides of one match, which still is one match.
+    is_second_side = np.append(False, (np.diff(owner) == 0) & (np.diff(match) == 0))
+    shared = _overlaps(owner, team, len(tile)) - _overlaps(owner[is_second_side], match[is_second_side], len(tile))
+    linked = (shared >= min_matches) & (_overlaps(owner[is_later], team[is_later], len(tile)) == 0)
+    own_slice, members = tile["slice"].to_numpy(), tile["members"].to_numpy()
+    linked &= own_slice[:, None] == tile["other_slice"].to_numpy()
+    partners = linked * (members - np.eye(len(tile), dtype=np.int64))
+    if summed:
+        node = np.flatnonzero(partners.any(axis=1))
+        found = node, _first_connected(linked)[node], np.zeros(len(node)), partners.sum(axis=1)[node]
+    else:
+        found = *np.nonzero(partners), shared[partners > 0], partners[partners > 0]
+    columns = [*map(tile["puuid"].take, found[:2]), *(values.astype(np.int64) for values in found[2:])]
+    return pa.table(columns, ["node", "neighbour", "weight", "partners"])
+
+
+def _overlaps(owner: np.ndarray, item: np.ndarray, size: int) -> np.ndarray:
+    """For every two owners, how many items both have. The items are taken a thousand at a time."""
+    counts, (block, column) = np.zeros((size, size), np.float32), np.divmod(item, 1_000)
+    for one in np.unique(block):
+        has = np.zeros((size, column[block == one].max() + 1), np.float32)
+        has[owner[block == one], column[block == one]] = 1
+        counts += has @ has.T
+    return counts
+
+
+def _first_connected(linked: np.ndarray) -> np.ndarray:
+    """For each node of an adjacency matrix, the first node of its component."""
+    first = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        reached = [start] if first[start] < 0 else []
+        while len(reached):
+            first[reached] = start
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (first < 0))
+    return first
+
+
 def steps_within_piece(seats: pa.Table) -> pa.Table:
     """For the seats of some connected matches, how many matches each other player is from those marked ``start``."""
     matches_of, players_of = defaultdict(list), defaultdict(list)

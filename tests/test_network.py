@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchmill.network import reach
-from matchmill.network.groups import player_communities, premade_groups
-from matchmill.network.links import MAX_ORDINARY_ROWS, teammate_links
+from matchmill.network.groups import _linked_groups, player_communities, premade_groups
+from matchmill.network.links import MAX_ORDINARY_ROWS, teammate_links, teammate_network
 from matchmill.network.reach import crawl_reach
 from matchmill.operators import components, modularity
 from matchmill.sources.tables import read_table
@@ -76,6 +76,30 @@ def test_three_matches_shared_by_a_hundred_thousand_players(spark):
     assert_rows(player_communities(rows).groupBy("community_id", "inside_share").count(), [("0", 100.0, 100_001)])
 
 
+def test_classes_in_many_tiles_give_exact_links_and_groups(spark, monkeypatch):
+    monkeypatch.setattr("matchmill.network.links.CLASSES_PER_SLICE", 5)
+    dice = random.Random(1)
+    rows = [seat(f"M{n % 9}", f"p{dice.randrange(230)}", win=dice.random() < 0.5) for n in range(9 * 70)]
+    participants = frame(spark, "participants", rows)
+    expected, group, partners = links_by_brute_force(participants), {}, Counter()
+    for *duo, _ in expected:
+        partners.update(duo)
+        joined = set(duo).union(*(group.get(puuid, ()) for puuid in duo))
+        group |= dict.fromkeys(joined, joined)
+    assert len(set(map(min, group.values()))) == 3
+    assert_rows(teammate_links(participants), expected)
+    assert_rows(premade_groups(participants), [(p, min(group[p]), len(group[p]), partners[p]) for p in group])
+
+
+def test_the_links_of_twenty_thousand_different_teammates_are_not_listed(spark):
+    """All share three matches, and each has a row and a column of a grid as two more: 200 million links."""
+    matches = "explode(array('A', 'B', 'C', concat('row', id div 100), concat('column', id % 100))) AS match_id"
+    rows = spark.range(20_000).selectExpr(matches, "string(id) AS puuid", "true AS win")
+    network = teammate_network(rows, summed=True)
+    assert network.twins.select("representative").distinct().count() == 20_000 and network.crowds.count() < 500_000
+    assert_rows(_linked_groups(network).groupBy("group_size", "partners").count(), [(20_000, 19_999, 20_000)])
+
+
 def test_long_chains_and_hubs_need_few_passes(spark, monkeypatch):
     node = F.col("id")
     chain = spark.range(3000).select(node.alias("node"), (node + 1).alias("neighbour"))
