@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -11,23 +12,29 @@ CONTAINERS = frozenset(
     "address article aside center details dialog div fieldset footer form header hgroup main menu nav section".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-BLOCKS = CONTAINERS | HEADINGS | frozenset(
-    """blockquote caption dd dl dt figcaption figure legend li ol p pre summary
-    table tbody td tfoot th thead tr ul""".split()
-)
+_TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
+BLOCKS = CONTAINERS | HEADINGS | _TABLE_PARTS
+BLOCKS |= frozenset("blockquote dd dl dt figcaption figure legend li ol p pre summary table ul".split())
 _EMPTY = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _MUTE = frozenset("audio button canvas object select svg template video".split())
 # For each element, the open ones that it ends even without their end tag.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS["tr"] = {"td", "th", "tr"}
 
-# Elements, and words in class, id and role attributes, by which authors mark what surrounds an article.
+# How plainly the markup says that an element surrounds the article: not at all, in part of a name, or outright.
+UNMARKED, SUSPECT, FURNITURE = range(3)
+# Elements and words that authors use for such things, and words that only say what kind of box something is.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
+    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav navbar navigation
     newsletter notice pager pagination popup promo related replies reply share sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+    subscribe toolbar topbar""".split()
+)
+_BOX_WORDS = frozenset(
+    """area articles bar block body bottom box button buttons container form global icons inline inner item items left
+    link links list main page panel post posts primary right secondary site slot stories thread top unit widget wrap
+    wrapper""".split()
 )
 
 _TOKEN = re.compile(
@@ -47,11 +54,14 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False)
 class TagPath:
-    """A path of block elements from the root, told apart by tag and class, with sums over the blocks at its end."""
+    """A path of elements from the root, told apart by tag and class, with sums over the text at its end.
+
+    Its steps are the block elements, and those inline ones that are named as furniture.
+    """
 
     tag: str
     parent: "TagPath | None"
-    furniture: bool = False
+    mark: int = UNMARKED
     children: dict = field(default_factory=dict, repr=False)
     elements: int = 0
     blocks: int = 0
@@ -60,22 +70,35 @@ class TagPath:
     linked: int = 0
 
 
+class Run(NamedTuple):
+    """Text between two tags."""
+
+    path: TagPath
+    text: str
+    linked: bool
+
+
 class _Open(NamedTuple):
     tag: str
+    block: str
     path: TagPath
     linked: bool
     muted: bool
 
 
-def parse_page(page: str) -> tuple[list[TagPath], list[tuple[TagPath, str, int]]]:
-    """All paths, parents first, and the blocks in page order as path, text and length of the text in links."""
-    paths, blocks, parts = [TagPath("", None)], [], []
-    stack, open_tags = [_Open("", paths[0], False, False)], Counter()
+def text_of(runs: Iterable[Run]) -> str:
+    """Runs as one line, trimmed and with white space made single."""
+    return " ".join("".join([run.text for run in runs]).split())
+
+
+def parse_page(page: str) -> tuple[list[TagPath], list[list[Run]]]:
+    """All paths, parents first, and the runs of each block in page order."""
+    paths, blocks = [TagPath("", None)], [[]]
+    stack, open_tags = [_Open("", "", paths[0], False, False)], Counter()
 
     def end_block() -> None:
-        if text := " ".join("".join(part for part, _ in parts).split()):
-            blocks.append((stack[-1].path, text, sum(len(" ".join(part.split())) for part, linked in parts if linked)))
-        parts.clear()
+        if blocks[-1]:
+            blocks.append([])
 
     def close(tag: str) -> None:
         closed = None
@@ -86,48 +109,58 @@ def parse_page(page: str) -> tuple[list[TagPath], list[tuple[TagPath, str, int]]
             open_tags[closed] -= 1
 
     def start(tag: str, attributes: str) -> None:
-        role, name, furniture, hidden = _describe(tag, attributes)
+        role, name, mark, hidden = _describe(tag, attributes)
         if tag in BLOCKS:
             end_block()
-            while stack[-1].path.tag == "p" or stack[-1].path.tag in _ENDS.get(tag, ()):
-                close(stack[-1].path.tag)
-        _, path, linked, muted = stack[-1]
-        if tag in BLOCKS:
-            if (role, name, furniture) not in path.children:
-                paths.append(path.children.setdefault((role, name, furniture), TagPath(role, path, furniture)))
-            path = path.children[role, name, furniture]
+            while stack[-1].block == "p" or stack[-1].block in _ENDS.get(tag, ()):
+                close(stack[-1].block)
+        _, block, path, linked, muted = stack[-1]
+        # In code, names such as "comment" are a highlighter's.
+        if tag in BLOCKS or (mark == FURNITURE and not open_tags["pre"] and not open_tags["code"]):
+            if (role, name, mark) not in path.children:
+                paths.append(path.children.setdefault((role, name, mark), TagPath(role, path, mark)))
+            path = path.children[role, name, mark]
             path.elements += 1
-        muted = muted or hidden or tag in _MUTE or (furniture and tag == "span" and not open_tags["pre"])
-        stack.append(_Open(tag, path, linked or (tag == "a" and "href" in attributes.lower()), muted))
+        linked, muted = linked or (tag == "a" and "href" in attributes.lower()), muted or hidden or tag in _MUTE
+        stack.append(_Open(tag, tag if tag in BLOCKS else block, path, linked, muted))
         open_tags[tag] += 1
 
     for text, _, end, tag, attributes in map(re.Match.groups, _TOKEN.finditer(page)):
         tag = tag and tag.lower()
         if text and not stack[-1].muted:
-            parts.append((html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)), stack[-1].linked))
+            decoded = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            blocks[-1].append(Run(stack[-1].path, decoded, stack[-1].linked))
         elif tag in ("br", "hr"):
             end_block()
         elif end and open_tags[tag]:
             close(tag)
         elif tag and not end and tag not in _EMPTY and not (tag in _MUTE and attributes.endswith("/")):
             start(tag, attributes)
-    end_block()
     return paths, blocks
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, str, bool, bool]:
-    """The tag that an element acts as, its name in a path, whether it is marked as furniture, and whether hidden."""
-    is_furniture = tag in FURNITURE_TAGS or tag == "form"
+def _describe(tag: str, attributes: str) -> tuple[str, str, int, bool]:
+    """The tag that an element acts as, its name in a path, how it is marked, and whether it is hidden."""
+    mark = FURNITURE if tag in FURNITURE_TAGS or tag == "form" else UNMARKED
     if not attributes:
-        return tag, "", is_furniture, False
+        return tag, "", mark, False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    # The id of a heading is usually made from its words, and says nothing about its purpose.
-    names = [values.get(key, "") for key in ("class", "role", "id") if key != "id" or tag not in HEADINGS]
-    names = " ".join(name for name in " ".join(names).split() if not _STATE_NAME.match(name))
-    words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)]
-    if tag in CONTAINERS and not is_furniture:
+    if tag in CONTAINERS and not mark:
         declared = values.get("itemprop") or values.get("role")
         tag = {"articleBody": "article", "article": "article", "main": "main"}.get(declared, tag)
+    # The id of a heading, or of an anchor in the text, is usually made from its words and says nothing of its purpose.
+    keys = ("class", "role", "id") if tag in BLOCKS and tag not in HEADINGS else ("class", "role")
+    marks = [_mark_of(tag, name) for key in keys for name in values.get(key, "").split()]
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     name = values.get("class") or (values.get("id", "") if tag in CONTAINERS or tag == "td" else "")
-    return tag, name, is_furniture or not _FURNITURE_WORDS.isdisjoint(words), hidden
+    return tag, name, max([mark, *marks]), hidden
+
+
+def _mark_of(tag: str, name: str) -> int:
+    """Furniture if the name says nothing else, as "ad-box" does, and only suspect if it does, as "share-price" does."""
+    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)} - _BOX_WORDS
+    if tag in HEADINGS or tag in _TABLE_PARTS:
+        words -= {"header", "footer"}
+    if _STATE_NAME.match(name) or words.isdisjoint(_FURNITURE_WORDS):
+        return UNMARKED
+    return FURNITURE if words <= _FURNITURE_WORDS else SUSPECT

@@ -3,12 +3,14 @@
 The paragraphs of an article hang from one path of tags and hold long, punctuated text; menus and notices hang from
 others and do not. So text length and punctuation are summed for each path of a page, fused into one score, smoothed
 over the tree so that headings and lists share the score of the paragraphs beside them, and held against a threshold.
-What authors declare (``<nav>``, ``class="ad"``, ``<article>``) weighs on the score, but a page needs none of it.
+
+Every path is scored. What authors declare (``<nav>``, ``class="ad"``, ``<article>``) only multiplies a score by a
+bounded factor: a page needs none of it, and enough prose outweighs a misleading name.
 """
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from functools import partial
 
@@ -17,13 +19,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.llm.frames import map_texts
-from matchmill.llm.html_blocks import CONTAINERS, FURNITURE_TAGS, HEADINGS, TagPath, parse_page
+from matchmill.llm.html_blocks import (
+    CONTAINERS,
+    FURNITURE,
+    FURNITURE_TAGS,
+    HEADINGS,
+    SUSPECT,
+    UNMARKED,
+    Run,
+    TagPath,
+    parse_page,
+    text_of,
+)
 
 THRESHOLD = 0.5
 # The share of a score that is left after smoothing carries it into, or out of, a layout element.
-_INWARD, _OUTWARD = 0.85, 0.3
-# The weight of text that one sign speaks against, and of text outside a declared article that has the headline too.
-_UNLIKELY, _RULED_OUT = 0.3, 0.001
+INWARD, OUTWARD = 0.85, 0.3
+# The weight of text that part of a name, its place on the page, or an outright declaration speaks against.
+DOUBTED, UNLIKELY, DISOWNED = 0.7, 0.3, 0.05
+MIN_WEIGHT = DISOWNED**2
+# Disowned text counts only from this weighted score on, which takes a few paragraphs.
+MIN_DISOWNED_SCORE = 3
 _RECORD_TAGS = frozenset(["article", "div", "li"])
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،।]")
 
@@ -31,11 +47,12 @@ _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،।]")
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``page_id, url, text`` for each row of ``page_id, url, html``, without a shuffle.
 
-    ``text`` is the blocks whose path scores at least ``threshold`` times the page's best, in page order and one to a
-    line, with character references decoded and white space made single. Paths that tie are all kept.
+    ``text`` is that of the paths which score at least ``threshold`` times the page's best, in page order and one block
+    to a line, with character references decoded and white space made single. Paths that tie are all kept.
 
-    Null or empty markup, and a page with nothing but furniture, give the empty text. Long pages are read whole. Each
-    row stands alone, so ids and urls may be null or repeat. No rows give no rows.
+    Null or empty markup, and a page with nothing but a little furniture, give the empty text. Long pages are read
+    whole. Each row stands alone, so ids and urls may be null or repeat. Other columns are not read, whatever their
+    names. No rows give no rows.
     """
     markup = pages.select("page_id", "url", F.make_valid_utf8(F.col("html").cast("string")).alias("html"))
     return map_texts(markup, partial(_extract, threshold), "text string", column="html")
@@ -44,25 +61,44 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def main_text(page: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
     paths, blocks = parse_page(page)
-    for path, text, linked in blocks:
-        path.blocks += 1
-        path.length += len(text)
-        path.punctuation += len(_PUNCTUATION.findall(text))
-        path.linked += min(linked, len(text))
-    furniture = _furniture(paths)
-    paths = [path for path in paths if path not in furniture]
-    records = _records(paths)
-    weights = _weights(paths, records)
-    smoothed = _smoothed(paths, {path: _fused(path, records[path]) * weights[path] for path in paths}, records)
-    scores = {path: smoothed[path] * _prose_share(path) for path in paths if path.blocks}
+    scores = path_scores(paths, blocks)
     bar = threshold * max(scores.values(), default=0)
-    return "\n".join(text for path, text, _ in blocks if scores.get(path, 0) >= bar and scores.get(path, 0) > 0)
+    rejected = {path for path, score in scores.items() if score < bar or not score}
+    return "\n".join(filter(None, (text_of(run for run in block if run.path not in rejected) for block in blocks)))
+
+
+def path_scores(paths: list[TagPath], blocks: list[list[Run]]) -> dict[TagPath, float]:
+    """The score of each path of a freshly parsed page that has any text."""
+    for block in blocks:
+        _count(block)
+    records, factors = _records(paths), _declared_factors(paths)
+    weights = _weights(paths, records, factors)
+
+    def credible(path: TagPath, score: float) -> float:
+        return score if weights[path] > DISOWNED or score >= MIN_DISOWNED_SCORE else 0.0
+
+    weighted = {path: credible(path, _fused(path, records[path]) * weights[path]) for path in paths}
+    smoothed = _smoothed(paths, weighted, records, factors)
+    return {path: smoothed[path] * _prose_share(path) for path in paths if path.blocks}
 
 
 def _extract(threshold: float, pages: pa.Array) -> dict:
     return {"text": pa.array([main_text(page or "", threshold) for page in pages.to_pylist()], pa.string())}
 
 
+def _count(block: list[Run]) -> None:
+    """Add a block's text to the sums of its path, or of its several paths."""
+    by_path = defaultdict(list)
+    for run in block:
+        by_path[run.path].append(run)
+    for path, runs in by_path.items():
+        if text := text_of(runs):
+            path.blocks += 1
+            path.length += len(text)
+            path.punctuation += len(_PUNCTUATION.findall(text))
+            path.linked += sum(len(text_of([run])) for run in runs if run.linked)
+
+
 def _records(paths: list[TagPath]) -> dict[TagPath, int]:
     """Over how many records each path's text is spread: repeated layout elements that each have several parts.
 
@@ -93,54 +129,63 @@ def _prose_share(path: TagPath) -> float:
 def _under(paths: list[TagPath], is_top: Callable[[TagPath], bool]) -> set[TagPath]:
     """The paths that pass a test, and all paths below them."""
     found = set()
-    for path in paths[1:]:
+    for path in paths:
         if path.parent in found or is_top(path):
             found.add(path)
     return found
 
 
-def _furniture(paths: list[TagPath]) -> set[TagPath]:
-    """The paths that the markup declares not to be the article. A mark on what wraps the whole page does not count."""
-    length, headlines = Counter(), Counter()
+def _declared_factors(paths: list[TagPath]) -> dict[TagPath, float]:
+    """What the markup of each path's last element takes off. A mark on what wraps most of the page takes nothing."""
+    length, headlines, cores = Counter(), Counter(), Counter()
+    first_article = next((path for path in paths if path.tag == "article"), None)
     for path in reversed(paths):
         length[path] += path.length
-        headlines[path] += path.tag in ("h1", "main")
-        length[path.parent] += length[path]
-        headlines[path.parent] += headlines[path]
+        headlines[path] += path.tag == "h1"
+        cores[path] += path.tag in ("h1", "main") or (path is first_article and path.elements == 1)
+        for sums in (length, headlines, cores):
+            sums[path.parent] += sums[path]
     in_article = _under(paths, lambda path: path.tag == "article")
     in_main = _under(paths, lambda path: path.tag == "main")
 
-    def is_furniture(path: TagPath) -> bool:
-        wraps_page = path.tag not in FURNITURE_TAGS and headlines[path] and 2 * length[path] > length[paths[0]]
+    def factor(path: TagPath) -> float:
+        wraps_page = path.tag not in FURNITURE_TAGS and cores[path] and 2 * length[path] > length[paths[0]]
         is_title = (path.tag == "header" or headlines[path]) and (path in in_article or path in in_main)
         beside_title = path.parent.tag == "header" and path.tag not in HEADINGS and not headlines[path]
         is_comment = path.tag == "article" and path.elements > 1 and path.parent in in_article
-        return (path.furniture and not wraps_page and not is_title) or beside_title or is_comment
+        mark = FURNITURE if beside_title or is_comment else UNMARKED if wraps_page or is_title else path.mark
+        return {UNMARKED: 1.0, SUSPECT: DOUBTED, FURNITURE: DISOWNED}[mark]
 
-    return _under(paths, is_furniture)
+    return {paths[0]: 1.0} | {path: factor(path) for path in paths[1:]}
 
 
-def _weights(paths: list[TagPath], records: dict[TagPath, int]) -> dict[TagPath, float]:
-    """Less than 1 for records, and for paths outside a declared article or main part or far from the headline."""
-    weights = {path: _UNLIKELY if records[path] > 1 else 1.0 for path in paths}
+def _weights(paths: list[TagPath], records: dict[TagPath, int], factors: dict[TagPath, float]) -> dict[TagPath, float]:
+    """The lowest factor on the way to each path, and less for records and away from what is declared or headed."""
+    weights = {}
+    for path in paths:
+        weights[path] = min(weights.get(path.parent, 1.0), factors[path])
+    prose = {path: (path.length - path.linked) * (weights[path] > DISOWNED) for path in paths}
     headed = {path.parent for path in paths if path.tag == "h1"}
 
     def favour(inside: set[TagPath], outside: float, min_length: float = 0) -> None:
-        if sum(path.length - path.linked for path in inside) > min_length:
+        if sum(prose[path] for path in inside) > min_length:
             weights.update({path: weights[path] * outside for path in paths if path not in inside})
 
     for tag in ("article", "main"):
         declared = _under(paths, {path for path in paths if path.tag == tag}.__contains__)
-        favour(declared, _RULED_OUT if declared & headed else _UNLIKELY)
+        favour(declared, DISOWNED if declared & headed else UNLIKELY)
     # A headline with hardly any text beside it is the name of the site.
-    favour(_under(paths, headed.__contains__), _UNLIKELY, max(path.length - path.linked for path in paths) / 4)
-    return weights
+    favour(_under(paths, headed.__contains__), UNLIKELY, max(prose.values()) / 4)
+    return {path: max(weights[path] * (UNLIKELY if records[path] > 1 else 1), MIN_WEIGHT) for path in paths}
 
 
-def _smoothed(paths: list[TagPath], scores: dict[TagPath, float], records: dict[TagPath, int]) -> dict[TagPath, float]:
+def _smoothed(
+    paths: list[TagPath], scores: dict[TagPath, float], records: dict[TagPath, int], factors: dict[TagPath, float]
+) -> dict[TagPath, float]:
     """Each path's score, raised to what is left of any other's after the way between them.
 
-    Only layout elements take something off, records the most, and within an article none does.
+    Layout elements take something off, records the most, though none does within an article. On the way in, so does
+    the factor of each element's markup.
     """
     in_article, barriers, scores = set(), set(), dict(scores)
     for path in paths[1:]:
@@ -149,13 +194,13 @@ def _smoothed(paths: list[TagPath], scores: dict[TagPath, float], records: dict[
         elif (path.tag in CONTAINERS and path.tag != "header") or (path.tag == "td" and path.children):
             barriers.add(path)
     for path in reversed(paths[1:]):
-        scores[path.parent] = max(scores[path.parent], scores[path] * (_OUTWARD if path in barriers else 1))
+        scores[path.parent] = max(scores[path.parent], scores[path] * (OUTWARD if path in barriers else 1))
     for path in paths[1:]:
         carried = scores[path.parent]
         if path in barriers:
-            carried *= _OUTWARD if records[path] > records[path.parent] else _INWARD
+            carried *= OUTWARD if records[path] > records[path.parent] else INWARD
         # A headline belongs to the text in the element next to it.
         if path.tag == "h1":
-            carried = max(carried, *(scores.get(sibling, 0) for sibling in path.parent.children.values()))
-        scores[path] = max(scores[path], carried)
+            carried = max(carried, *(scores[sibling] for sibling in path.parent.children.values()))
+        scores[path] = max(scores[path], carried * factors[path])
     return scores

@@ -1,12 +1,18 @@
 import html
+import math
 import re
+from collections import Counter, defaultdict
+from xml.etree import ElementTree
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matchmill.llm.html_text import extract_main_text, main_text
+from matchmill.llm import html_text
+from matchmill.llm.html_blocks import parse_page, text_of
+from matchmill.llm.html_text import INWARD, OUTWARD, UNLIKELY, extract_main_text, main_text, path_scores
 from matchmill.llm.queries import run_page_text
 from tests.llm.corpus import bag, frame, sample
 from tests.llm.pages import unmarked_page
@@ -43,6 +49,90 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f'<h1>Site</h1><div class="content-sidebar-wrap"><article><p>{ONE}<p>{TWO}</article></div>', f"{ONE}\n{TWO}"),
+        (f'<h1>Site</h1><div id="sidebar-wrap"><article><p>{ONE}</article><div id="sidebar">{TWO}</div></div>', ONE),
+        (f'<main><h1>T</h1><div class="widget Blog"><p>{ONE}<p>{TWO}</div></main>', f"T\n{ONE}\n{TWO}"),
+        (f'<article>{BODY}<section id="related-work"><h2>Others</h2><p>Few.</section>', f"{TEXT}\nOthers\nFew."),
+        (f'<article>{BODY}<h2 class="section-header">Sums</h2><table><tr class="header"><th>A', f"{TEXT}\nSums\nA"),
+        (f'<article>{BODY} at <span class="share-price">9.50</span> today.', f"{TEXT} at 9.50 today."),
+        (f'<article>{BODY} <a class="ad" href="/">Buy!</a> here.</p><ins class="ad">{ONE}</ins>', f"{TEXT} here."),
+        (f'<article>{BODY}<pre>x <span class="comment"># why</span></pre>', f"{TEXT}\nx # why"),
+        (f'<div>{MENU}<p>Since 1850.</div><div class="sidebar">{f"<p>{ONE * 6}" * 3}</div>', "\n".join([ONE * 6] * 3)),
+        (f'<div class="ad">{ONE}</div><article><h1>A</h1><p>A</article><footer>{TWO * 2}</footer>', "A\nA"),
+    ],
+    ids=range(10),
+)
+def test_names_shift_scores_but_veto_nothing(page, text):
+    assert main_text(page) == text
+
+
+def plain_scores(page):
+    """Text and score of each block of an unmarked page, with paths as tuples and every pair of them compared."""
+    elements, texts, linked, blocks = Counter(), defaultdict(list), Counter(), []
+
+    def walk(element, path):
+        for child in element:
+            own = (*path, (child.tag, child.get("class")))
+            elements[own] += 1
+            if child.tag in ("div", "ul"):
+                walk(child, own)
+            if text := child.text or child.findtext("a"):
+                texts[own].append(text)
+                linked[own] += len(child.findtext("a", ""))
+                blocks.append((own, text))
+
+    def records(path):
+        if not path:
+            return 1
+        parts = [len(texts.get(path, [])), *(count for other, count in elements.items() if other[:-1] == path)]
+        is_record = path[-1][0] in ("div", "li") and sum(count >= elements[path] for count in parts) > 1
+        return max(records(path[:-1]), elements[path] * is_record)
+
+    def ratio(path):
+        punctuation, count = sum(map("".join(texts[path]).count, ".,")) + 1, len(texts[path])
+        fused = math.sqrt(length[path] * punctuation / count / min(records(path), count))
+        return fused * UNLIKELY ** ((records(path) > 1) + (has_headline and path not in beside_headline))
+
+    def carried(source, target):
+        outward = [source[:n] for n in range(1, len(source) + 1) if source[:n] != target[:n]]
+        inward = [target[:n] for n in range(1, len(target) + 1) if source[:n] != target[:n]]
+        if target == headline and source in beside_headline:
+            outward = outward[1:]
+        entered = [OUTWARD if records(step) > records(step[:-1]) else INWARD for step in inward if step[-1][0] == "div"]
+        return ratio(source) * math.prod(entered) * OUTWARD ** sum(step[-1][0] == "div" for step in outward)
+
+    walk(ElementTree.fromstring(f"<body>{page.replace('</a>', '</a></li>')}</body>"), ())
+    length = {path: sum(map(len, own)) - linked[path] for path, own in texts.items()}
+    headline = next(path for path in texts if path[-1][0] == "h1")
+    beside_headline = [path for path in texts if path[: len(headline) - 1] == headline[:-1]]
+    has_headline = sum(map(length.get, beside_headline)) > max(length.values()) / 4
+    scores = {path: max(carried(other, path) for other in texts) * (length[path] > 0) for path in texts}
+    return [(text, pytest.approx(scores[path])) for path, text in blocks]
+
+
+def test_scores_equal_a_plain_scorer():
+    for page, _ in map(unmarked_page, range(100)):
+        paths, blocks = parse_page(page)
+        scores = path_scores(paths, blocks)
+        assert [(text_of(block), scores[block[0].path]) for block in blocks if block] == plain_scores(page)
+
+
+def test_query_on_unmarked_pages_depends_on_the_ratios(spark, tmp_path, monkeypatch):
+    pages, articles = zip(*((page, "\n".join(blocks)) for page, blocks in map(unmarked_page, range(200))))
+    pages = [page.replace("h1>", "h2>") for page in pages]
+    pq.write_table(pa.table({"page_id": range(200), "url": [""] * 200, "html": pages}), tmp_path / "pages.parquet")
+
+    def right(texts):
+        return sum(text in (article, article.partition("\n")[2]) for text, article in zip(texts, articles, strict=True))
+
+    assert right(row.text for row in sorted(run_page_text(spark, str(tmp_path)).collect())) > 180
+    monkeypatch.setattr(html_text, "_fused", lambda path, _: 10.0 * bool(path.blocks))
+    assert right(map(main_text, pages)) < 20
+
+
 def test_ratios_alone_find_the_article_among_comments_and_sidebars():
     right = extracted = wanted = 0
     for page, blocks in map(unmarked_page, range(300)):
