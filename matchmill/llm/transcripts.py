@@ -5,14 +5,14 @@ if any, its place in the layout, and its shape. The Viterbi path weighs these ag
 recovers turns whose marker is missing or only a name, and passes over markers that are merely quoted.
 
 A long conversation may come in parts. Each part is read where it lies, and only short notes on the parts are brought
-together, to carry the speakers' names and the path from one part to the next.
+together, to carry the speakers' names, open code fences and the path from one part to the next.
 """
 
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from itertools import pairwise, product
+from functools import partial, reduce
+from itertools import accumulate, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,23 +20,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmill.functions.columns import unused_name
 from matchmill.llm.frames import stage
 from matchmill.operators.joins import skew_join
+from matchmill.operators.sieve import sift
 
-ROLES = ("system", "user", "assistant")
+ROLES = ("system", "user", "assistant", "tool")
 # What transcripts commonly call each role.
 SPEAKERS = {
     "system": ("system", "developer", "instructions", "context"),
     "user": ("user", "human", "customer", "me", "q", "question", "prompt", "instruction"),
     "assistant": ("assistant", "ai", "bot", "agent", "model", "a", "answer", "response"),
+    "tool": ("tool", "function", "observation"),
 }
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+# The column that `with_context` adds.
+CONTEXT = "_conversation_context"
 
 _ROLE_OF = {speaker: role for role, speakers in SPEAKERS.items() for speaker in speakers}
 _NAME = r"([^\W\d_][\w.-]{0,19}(?: \w{1,12})?)"
 _TIME = r"(?:\[?\d\d?:\d\d(?::\d\d)?\]? )?"
 _STYLES = (rf"{_NAME}:", rf"\[{_NAME}\]:?", rf"<\|?{_NAME}\|?>", rf"\*\*{_NAME}(?::\*\*|\*\*:)", rf"#+ {_NAME}(?::|$)")
 _MARKER = re.compile(rf"{_TIME}(?:{'|'.join(_STYLES)})(?: |$)")
+# Backticks alone on a line open or close a code fence; followed by a language, they can only open one.
+_FENCE = re.compile(r"`{3,}([\w+#-]*)")
 
 _STATES = list(product(ROLES, (True, False)))
 _NAMES = ("first name", "second name", "other name")
@@ -54,8 +61,9 @@ _START = len(_STATES)
 class Context(NamedTuple):
     """What the lines of a part take from the whole conversation.
 
-    ``names`` are its first two named speakers, or None if names mark no turns. ``entry`` and ``exit`` are the states
-    of the line before the part and of its last line.
+    ``names`` are its first two named speakers, or None if names mark no turns. ``in_fence`` tells whether a code fence
+    is open before the part, and ``closes_later`` whether a later part closes one that is open after it. ``entry`` and
+    ``exit`` are the states of the line before the part and of its last line.
     """
 
     style: int | None
@@ -64,6 +72,8 @@ class Context(NamedTuple):
     is_first: bool
     is_last: bool
     after_gap: bool
+    in_fence: bool
+    closes_later: bool
     entry: int = _START
     exit: int | None = None
 
@@ -108,27 +118,29 @@ class TurnModel(NamedTuple):
 
 
 def with_context(parts: DataFrame) -> DataFrame:
-    """Add the ``context`` that `fit_turn_model` and `format_parts` need to rows of ``conversation, part, transcript``.
+    """Add the `CONTEXT` that `fit_turn_model` and `format_parts` need to rows of ``conversation, part, transcript``.
 
-    A conversation is cut between turns, and ``part`` orders its parts and tells them apart. The context is null for
-    a row that stands alone: an only part, or one whose conversation is null.
+    A conversation is cut between turns, and ``part`` orders its parts, null first. Rows that repeat a part count
+    once, and different texts under one ``part`` follow each other by their hash. The context is null for a row that
+    stands alone: an only part, a blank one, or one whose conversation is null. Other columns stay, whatever their
+    names. No rows give no rows.
     """
-    cut = stage(parts.dropna(subset="conversation").groupBy("conversation").count().where("count > 1").drop("count"))
-    linked = skew_join(parts, cut, "conversation").withColumn("context", F.lit(None).cast("string"))
+    own = parts.select("conversation", "part", "transcript")
+    cut = stage(own.dropna(subset="conversation").groupBy("conversation").count().where("count > 1").drop("count"))
 
     def describe(text: str, _: None) -> dict:
         lines = _lines(text.lstrip())
         return _habits(lines, [_MARKER.match(line) for line in lines])
 
-    return parts.join(_carried(linked, describe, _contexts), ["conversation", "part"], "left")
+    return _with_carried(parts, _carried(skew_join(own, cut, "conversation"), describe, _contexts))
 
 
-def fit_turn_model(labelled: DataFrame, context: Column | None = None) -> TurnModel:
+def fit_turn_model(labelled: DataFrame) -> TurnModel:
     """Count states and features over all rows of ``transcript, layout``.
 
     ``layout`` lists the ``role`` and number of ``lines`` of each turn. Rows whose layout is null, has an unknown role
-    or does not add up to the transcript's lines are ignored. No rows give the built-in model. ``context`` is for
-    parts of conversations, as `with_context` gives it.
+    or does not add up to the transcript's lines are ignored. No rows give the built-in model. Parts of conversations
+    should have been through `with_context`.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,7 +156,7 @@ def fit_turn_model(labelled: DataFrame, context: Column | None = None) -> TurnMo
                 np.add.at(counts, (np.array(states)[:, None], observe(lines, around)[0]), 1)
         yield pa.record_batch({"cell": np.arange(counts.size), "seen": counts.ravel()})
 
-    rows = labelled.select("transcript", "layout", F.lit(context).cast("string").alias("context"))
+    rows = labelled.select("transcript", "layout", _context_of(labelled).alias("context"))
     cells = rows.mapInArrow(count, "cell long, seen double")
     totals = np.zeros((len(_STATES) + 1, _OFFSETS[-1]))
     for cell, seen in cells.groupBy("cell").sum("seen").collect():
@@ -155,22 +167,28 @@ def fit_turn_model(labelled: DataFrame, context: Column | None = None) -> TurnMo
 def format_transcripts(transcripts: DataFrame, model: TurnModel | None = None) -> DataFrame:
     """Add ``turns`` (``role, content``) and their `rendered` ``chat`` to rows with a ``transcript``, without a shuffle.
 
-    Markers are taken off and contents trimmed. A null or blank transcript has no turns and the empty chat, and long
-    ones are decoded whole. Each row stands alone; other columns stay, but for those two. No rows give no rows.
+    Markers are taken off and contents trimmed. Where both sides go by their roles, a label that is none of the
+    `SPEAKERS` stays in the content of its turn. A marker inside a closed code fence is probably quoted, but may still
+    open a turn if the order of turns calls for it.
+
+    A null or blank transcript has no turns and the empty chat, and long ones are decoded whole. Each row stands alone;
+    other columns stay, but for those two. No rows give no rows.
     """
     return _formatted(transcripts, model or TurnModel.from_counts(), F.lit(None).cast("string"))
 
 
 def format_parts(parts: DataFrame, model: TurnModel | None = None) -> DataFrame:
-    """`format_transcripts` for the rows of `with_context`, by the likeliest path through each whole conversation."""
+    """`format_transcripts` for the rows of `with_context`, by the likeliest path through each whole conversation.
+
+    Every row gives one row, and repeated ones get equal results. Other columns stay, but for `CONTEXT`.
+    """
     model = model or TurnModel.from_counts()
 
     def describe(text: str, context: Context) -> list:
         return [context, model.crossings(observe(_trimmed_lines(text, context), context)[0]).tolist()]
 
-    ends = _carried(parts.where(F.isnotnull("context")), describe, _with_end_states)
-    routed = parts.drop("context").join(ends, ["conversation", "part"], "left")
-    return _formatted(routed, model, F.col("context")).drop("context")
+    routed = _with_carried(parts, _carried(parts.where(F.isnotnull(CONTEXT)), describe, _with_end_states))
+    return _formatted(routed, model, F.col(CONTEXT)).drop(CONTEXT)
 
 
 def rendered(turns: Column) -> Column:
@@ -203,8 +221,9 @@ def observe(lines: list[str], context: Context | None = None) -> tuple[np.ndarra
     markers = [_MARKER.match(line) for line in lines]
     context = context or _contexts([_habits(lines, markers)])[0]
     style, uses_gaps, has_names = context.style, context.uses_gaps, context.names is not None
-    names, fenced, observed = dict(zip(context.names or (), _NAMES)), False, []
-    for at, (line, marker) in enumerate(zip(map(str.strip, lines), markers)):
+    names, observed = dict(zip(context.names or (), _NAMES)), []
+    in_code = _in_closed_fences(_fences(lines, markers), context)
+    for at, (line, marker, fenced) in enumerate(zip(map(str.strip, lines), markers, in_code)):
         kind = "stray label" if marker else "none"
         if marker and marker.lastindex == style:
             name = marker[style].lower()
@@ -224,8 +243,7 @@ def observe(lines: list[str], context: Context | None = None) -> tuple[np.ndarra
         layout = next((name for name, applies in layouts.items() if applies), "after gap, no markers")
         size = "short" if len(line) < 40 else "medium" if len(line) < 200 else "long"
         shape = (line[-1] if line.endswith(("?", ".")) else "", size)
-        observed.append((_CUES.index(("none" if fenced else kind, layout)), _SHAPES.index(shape)))
-        fenced ^= line.count("```") % 2 == 1
+        observed.append((_CUES.index((kind, layout)), _SHAPES.index(shape)))
     return np.array(observed) + _OFFSETS[1:-1], [marker.end() if marker else 0 for marker in markers]
 
 
@@ -242,7 +260,7 @@ def _formatted(transcripts: DataFrame, model: TurnModel, context: Column) -> Dat
 
 
 def _carried(parts: DataFrame, describe: Callable, connect: Callable[[list], list[Context]]) -> DataFrame:
-    """``conversation, part, context`` of the parts that are not blank, made from short notes on them in their order."""
+    """``key, context`` of the distinct parts that are not blank, made from short notes on them in their order."""
 
     @F.arrow_udf("string")
     def note_of(texts: pa.Array, contexts: pa.Array) -> pa.Array:
@@ -250,18 +268,36 @@ def _carried(parts: DataFrame, describe: Callable, connect: Callable[[list], lis
         return pa.array(notes, pa.string())
 
     def contexts_of(notes: pa.Table) -> pa.Table:
-        notes = notes.filter([bool(note) for note in notes["note"].to_pylist()]).sort_by("part")
+        notes = notes.filter([bool(note) for note in notes["note"].to_pylist()])
+        notes = notes.sort_by([("part", "ascending"), ("text_hash", "ascending")], null_placement="at_start")
         contexts = connect([json.loads(note) for note in notes["note"].to_pylist()]) if len(notes) else []
-        return notes.set_column(2, "context", pa.array(map(json.dumps, contexts), pa.string()))
+        return notes.set_column(3, "context", pa.array(map(json.dumps, contexts), pa.string()))
 
-    noted = parts.select("conversation", "part", note_of(_valid_text(), "context").alias("note"))
+    noted = parts.select(*_part_key(), note_of(_valid_text(), _context_of(parts)).alias("note")).distinct()
     schema = noted.withColumnRenamed("note", "context").schema
-    return stage(noted.groupBy("conversation").applyInArrow(contexts_of, schema))
+    contexts = noted.groupBy("conversation").applyInArrow(contexts_of, schema)
+    return stage(contexts.select(F.struct(*contexts.columns[:-1]).alias("key"), "context"))
+
+
+def _with_carried(parts: DataFrame, carried: DataFrame) -> DataFrame:
+    """Set each row's `CONTEXT`. The many conversations of one part pass by the join."""
+    key = unused_name(parts, "key")
+    keyed, carried = parts.drop(CONTEXT).withColumn(key, F.struct(*_part_key())), carried.toDF(key, CONTEXT)
+    possible, alone = sift(keyed, carried, [key])
+    return possible.join(carried, key, "left").unionByName(alone, allowMissingColumns=True).drop(key)
+
+
+def _part_key() -> list[Column]:
+    return [F.col("conversation"), F.col("part"), F.xxhash64("transcript").alias("text_hash")]
+
+
+def _context_of(parts: DataFrame) -> Column:
+    return F.col(CONTEXT) if CONTEXT in parts.columns else F.lit(None).cast("string")
 
 
 def _habits(lines: list[str], markers: list[re.Match | None]) -> dict:
     """How some lines mark speakers. Of each marker style, ``speakers`` keeps the roles and the first two names."""
-    speakers, names = [], {}
+    speakers, names, fences = [], {}, [fence for fence in _fences(lines, markers) if fence]
     for style, name in dict.fromkeys((one.lastindex, one[one.lastindex].lower()) for one in markers if one):
         names[style] = names.get(style, 0) + (name not in _ROLE_OF)
         if name in _ROLE_OF or names[style] < len(_NAMES):
@@ -271,9 +307,33 @@ def _habits(lines: list[str], markers: list[re.Match | None]) -> dict:
         "speakers": speakers,
         "gapped": list({marker.lastindex for line, marker in zip(lines, markers[1:]) if marker and not line.strip()}),
         "ends_in_gap": not lines[-1].strip(),
+        "first_fence": next(iter(fences), None),
+        "leaves_open": [reduce(_is_open_after, fences, was_open) for was_open in (False, True)],
     }
 
 
+def _fences(lines: list[str], markers: list[re.Match | None]) -> list[str | None]:
+    """For each line, whether what follows its marker is a "bare" fence, an "opening" one, or none."""
+    found = [_FENCE.fullmatch(line[marker.end() if marker else 0 :].strip()) for line, marker in zip(lines, markers)]
+    return [fence and ("opening" if fence[1] or marker else "bare") for fence, marker in zip(found, markers)]
+
+
+def _is_open_after(was_open: bool, fence: str | None) -> bool:
+    return fence == "opening" or was_open != (fence == "bare")
+
+
+def _closing_ahead(fences: list[str | None], at_end: bool) -> list[bool]:
+    """From each place on, and lastly from the end: whether the next fence could close one."""
+    backwards = accumulate(fences[::-1], lambda later, fence: fence == "bare" if fence else later, initial=at_end)
+    return list(backwards)[::-1]
+
+
+def _in_closed_fences(fences: list[str | None], context: Context) -> list[bool]:
+    """Whether each line comes after the opening of a fence that is closed again, there or later."""
+    is_open = accumulate(fences, _is_open_after, initial=context.in_fence)
+    return [opened and closes for opened, closes in zip(is_open, _closing_ahead(fences, context.closes_later))]
+
+
 def _contexts(parts: list[dict]) -> list[Context]:
     """The context of each part of a conversation, from the `_habits` of all."""
     speakers = [speaker for part in parts for speaker in part["speakers"]]
@@ -285,7 +345,10 @@ def _contexts(parts: list[dict]) -> list[Context]:
     names = [name for name in labels if name not in _ROLE_OF][: len(_NAMES) - 1] if has_names else None
     gaps = [False, *(part["ends_in_gap"] for part in parts[:-1])]
     uses_gaps = any(style in part["gapped"] or (gap and part["opening"] == style) for gap, part in zip(gaps, parts))
-    return [Context(style, uses_gaps, names, at == 0, at == len(parts) - 1, gap) for at, gap in enumerate(gaps)]
+    in_fence = accumulate(parts, lambda was_open, part: part["leaves_open"][was_open], initial=False)
+    closes_later = _closing_ahead([part["first_fence"] for part in parts], False)[1:]
+    edges = enumerate(zip(gaps, in_fence, closes_later))
+    return [Context(style, uses_gaps, names, at == 0, at == len(parts) - 1, *own) for at, own in edges]
 
 
 def _with_end_states(parts: list[list]) -> list[Context]:
@@ -332,10 +395,10 @@ def _expected_counts() -> np.ndarray:
 
     rows = []
     for role, opens in _STATES:
-        reply, name = ("assistant", "first name") if role == "user" else ("user", "second name")
+        reply, name = ("assistant", "first name") if role in ("user", "tool") else ("user", "second name")
         steps = {**{(other, True): 0.5 for other in ROLES}, (reply, True): 30, (role, False): 70}
         if opens:
-            named = 1 if role == "system" else 15
+            named = 15 if role in ("user", "assistant") else 1
             markers = counts(_MARKERS, {role: 60, name: named, "none": 15, "other name": 3}, 0.2)
             layouts = counts(_LAYOUTS, {"first": 20, "marked": 65, "after gap": 3, "after gap, no markers": 12}, 0.02)
         else:

@@ -1,3 +1,4 @@
+import random
 from itertools import product
 
 import numpy as np
@@ -5,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from matchmill.llm.transcripts import (
+    ROLES,
     TurnModel,
     fit_turn_model,
     format_parts,
@@ -17,6 +19,7 @@ from tests.llm.corpus import bag, frame, prose
 
 # Every conversation in this file is made up for the test.
 BUILT_IN = TurnModel.from_counts()
+LINES = ["Q: Why?", "A: Because.", "Tool: 42", "Note: mind it", "more", "", "```", "```sh", "a ``` b"]
 LAYOUT = pa.list_(pa.struct({"role": pa.string(), "lines": pa.int32()}))
 
 
@@ -35,6 +38,11 @@ def alternating(*contents):
         ("User: One?\n\nYes.\n\nUser: Two?\n\nAssistant: No.", alternating("One?", "Yes.", "Two?", "No.")),
         ("User: Hi\nUser: Hello?\nAssistant: Yes", [("user", "Hi"), *alternating("Hello?", "Yes")]),
         ("User: How?\nAssistant: So.\nNote: with care.", alternating("How?", "So.\nNote: with care.")),
+        ("User: Is ``` a fence?\nAI: Yes.\nUser: Ah\nAI: So", alternating("Is ``` a fence?", "Yes.", "Ah", "So")),
+        ("User: See\n```\nopen\nAI: Yes.\nUser: Ah", alternating("See\n```\nopen", "Yes.", "Ah")),
+        ("Q: ```\nA: ```sh\nQ: x\nA: y\n```\nQ: Ah", alternating("```", "```sh\nQ: x\nA: y\n```", "Ah")),
+        ("Q: See\n```\nA: Close it:\n```\nQ: Ah\nA: So", alternating("See\n```", "Close it:\n```", "Ah", "So")),
+        ("Q: Time?\nA: Wait.\nTool: 9\nA: 9.", [*alternating("Time?", "Wait."), ("tool", "9"), ("assistant", "9.")]),
         ("Just a line", alternating("Just a line")),
     ],
 )
@@ -50,7 +58,25 @@ def test_viterbi_finds_the_best_of_all_paths(seed):
     def likelihood(path):
         return table[[-1, *path[:-1]], path].sum() + table[np.array(path)[:, None], observed].sum()
 
-    assert tuple(TurnModel(table).likeliest_states(observed)) == max(product(range(6), repeat=4), key=likelihood)
+    every_path = product(range(len(table) - 1), repeat=4)
+    assert tuple(TurnModel(table).likeliest_states(observed)) == max(every_path, key=likelihood)
+
+
+def test_formatted_turns_are_those_of_the_best_of_all_paths(spark):
+    def brute_force(transcript):
+        lines, turns = transcript.split("\n"), []
+        (observed, marker_lengths), table = observe(lines), BUILT_IN.table
+        paths = np.array(list(product(range(len(table) - 1), repeat=len(lines))))
+        steps = table[-1, paths[:, 0]] + table[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        best = paths[(steps + table[paths[:, :, None], observed].sum(axis=(1, 2))).argmax()]
+        for line, (role, continues), marker_length in zip(lines, zip(*np.divmod(best, 2)), marker_lengths):
+            turns.append((role, f"{turns.pop()[1]}\n{line}" if continues else line[marker_length:]))
+        return [(ROLES[role], content.strip()) for role, content in turns]
+
+    chance = random.Random(1)
+    texts = ["\n".join(["Q: So?", *chance.choices(LINES, k=n % 5)]).strip() for n in range(100)]
+    found = format_transcripts(frame(spark, list(zip(texts)), transcript=pa.string())).collect()
+    assert len(found) == 100 and all(list(map(tuple, row.turns)) == brute_force(row.transcript) for row in found)
 
 
 def test_fitting_learns_a_custom_that_the_built_in_model_gets_wrong(spark):
@@ -87,7 +113,9 @@ def test_parts_are_decoded_like_the_whole_conversation(spark):
     named = ["<system> Be brief.", *(f"<{('Robin', 'Kit')[n % 2]}> Line {n}" for n in range(1_100))]
     unmarked = [f"{('Q: ', 'A: ')[n % 2] * (n % 5 > 0)}Line {n}{'?.'[n % 2]}" for n in range(40)]
     rows, expected = [(None, 0, "Q: a"), (None, 1, "b"), (0, -1, " \n"), (9, 0, None), (9, 1, "")], {9: []}
-    for key, (turns, size) in enumerate([(named, 512), (named[:9], 1), (unmarked, 3), (named[:5], 9)]):
+    # The first fence is closed in the next part, so the one after that opens a quotation.
+    fenced = ["Q: See\n```", "A: Close it:\n```", "Q: So?\n```\n\nA: x\n\nQ: y\n```", "A: Yes.\n```", "Q: Ah"]
+    for key, (turns, size) in enumerate([(named, 512), (named[:9], 1), (unmarked, 3), (named[:5], 9), (fenced, 1)]):
         rows += [(key, at, "\n\n".join(turns[at : at + size]) + "\n") for at in range(0, len(turns), size)]
         expected[key] = parse_transcript(BUILT_IN, "\n\n".join(turns))
     parts = frame(spark, rows[::-1], conversation=pa.int64(), part=pa.int64(), transcript=pa.string())
@@ -96,3 +124,17 @@ def test_parts_are_decoded_like_the_whole_conversation(spark):
         found.setdefault(row.conversation, []).extend(map(tuple, row.turns))
     assert found == {**expected, None: [("user", "a"), ("user", "b")]}
     assert [role for role, _ in found[0]] == ["system", *["user", "assistant"] * 550]
+
+
+def test_repeated_parts_do_not_multiply_and_other_columns_stay(spark):
+    own = [(None, "<Robin> Hi", "user"), *[(0, "<Kit> Yes?", "assistant")] * 3, (1, "<Robin> Bye", "user")]
+    names = ["context", "key", "note", "count", "text_hash"]
+    rows = [(7, part, text, *names) for part, text, _ in own]
+    types = {"conversation": pa.int64(), "part": pa.int64(), "transcript": pa.string()}
+    for some in (rows, []):
+        parts = frame(spark, some, **types, **dict.fromkeys(names, pa.string()))
+        found = format_parts(with_context(parts))
+        assert found.columns == [*parts.columns, "turns", "chat"]
+        assert bag((*row[:-2], row.turns[0].role) for row in found.collect()) == bag(
+            (*row, role) for row, (_, _, role) in zip(some, own)
+        )
