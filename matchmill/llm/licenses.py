@@ -24,6 +24,8 @@ from matchmill.llm.license_notices import LICENSE_NAMES, NOTICES, Notice
 INDEXED_WORDS = 3
 # How far from its place in the template a word may stand, which allows for words put in or left out.
 SLACK = 3
+# How many words of a template are held against texts at once, which bounds the memory for any text.
+WORDS_PER_STEP = 2**18
 _MATCHES = "matches array<struct<label: string, by_name: boolean, start: long, score: double>>"
 _MATCH = pa.struct({"label": pa.string(), "by_name": pa.bool_(), "start": pa.int64(), "score": pa.float64()})
 
@@ -52,7 +54,8 @@ def scan_licenses(
     score 1. Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 
     A null text is empty and has no matches, long texts are searched whole, and repeated rows get equal results. Ids
-    are only passed on. Matches are ordered by start, then label. No rows give no rows.
+    are only passed on. Matches are ordered by start, then label. Other columns are not read, whatever their names. No
+    rows give no rows.
     """
     named = [Notice(label, (name,), name) for name, label in names.items()]
     vocabulary = sorted({word for notice in [*named, *notices] for word in _words_of(notice.text)})
@@ -131,18 +134,26 @@ def _places(
     proposed = np.concatenate([np.column_stack([words.text_of(found), found - at]) for found, at in postings])
     if not len(proposed):
         return
-    texts, starts = np.unique(proposed, axis=0).T
-    slack, length = 0 if template.by_name else SLACK, len(template.codes)
+    proposed, length = np.unique(proposed, axis=0), len(template.codes)
+    slack, last_text, last_start = 0 if template.by_name else SLACK, -1, -1
+    for some in np.array_split(proposed, len(proposed) * length // WORDS_PER_STEP + 1):
+        scores, has_keys = _agreement(template, slack, words, codes, *some.T)
+        passes = has_keys & (scores >= min_score)
+        for (text, start), score in zip(some[passes].tolist(), scores[passes].tolist()):
+            if text != last_text or start - last_start >= min(2 * slack + 1, length):
+                last_text, last_start = text, start
+                yield text, max(start - int(words.bounds[text]), 0), score
+
+
+def _agreement(
+    template: _Template, slack: int, words: Words, codes: np.ndarray, texts: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each proposed start, the score of the template there and whether all its key phrases are in place."""
+    length = len(template.codes)
     around = starts[:, None] + np.arange(-slack, length + slack)
     inside = (around >= words.bounds[texts, None]) & (around < words.bounds[texts + 1, None])
     nearby = np.where(inside, codes.take(around, mode="clip"), -1)
     # For each proposal, shift and word of the template: whether the text has that word there.
     agrees = np.lib.stride_tricks.sliding_window_view(nearby, length, axis=1) == template.codes
-    scores = 1 - ~agrees.any(axis=1) @ template.weights
     has_keys = np.all([agrees[:, :, phrase].all(axis=2).any(axis=1) for phrase in template.key_ranges], axis=0)
-
-    last_text = last_start = -1
-    for at in np.flatnonzero(has_keys & (scores >= min_score)):
-        if texts[at] != last_text or starts[at] - last_start >= min(2 * slack + 1, length):
-            last_text, last_start = texts[at], starts[at]
-            yield int(last_text), max(int(last_start - words.bounds[last_text]), 0), float(scores[at])
+    return 1 - ~agrees.any(axis=1) @ template.weights, has_keys

@@ -1,5 +1,10 @@
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from matchmill.llm import licenses
 from matchmill.llm.license_notices import LICENSE_NAMES, NOTICES, Notice
 from matchmill.llm.licenses import scan_licenses
 from matchmill.llm.queries import run_license_scan
@@ -16,6 +21,20 @@ def matches_of(spark, texts):
     return [row.matches for row in sorted(scan_licenses(documents(spark, list(enumerate(texts)))).collect())]
 
 
+def test_a_long_text_of_one_indexed_word_is_scanned_in_little_memory():
+    notice = max(NOTICES, key=lambda notice: len(notice.text))
+    vocabulary = sorted(set(plain_words(notice.text)))
+    template = licenses._template(notice, False, vocabulary, np.ones(len(vocabulary)))
+    flood = f"{vocabulary[template.codes[template.indexed[0]]].decode()} " * 200_000
+    tracemalloc.start()
+    try:
+        found = licenses._scan(vocabulary, [template], 0.6, pa.array([f"{flood} {prose(1, 20)} {notice.text}"]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [match["start"] for match in found["matches"][0].as_py()] == [200_020] and peak < 40 * 2**20
+
+
 def test_every_place_of_a_name_is_found_in_odd_rows(spark):
     rows = [
         (1, "CC BY cc-by cc cc_by MIT\nLicense"),
