@@ -6,8 +6,8 @@ document. Any shared passage of ``2k - s - 1`` bytes has one, and about 2 in ``k
 
 An anchor is one long: its position, from 1, above the 32-bit hash of its k-mer.
 
-A text is short if three quarters of it are too few characters to be sure of an anchor. It then gets fine anchors as
-well: the closed syncmers of k = 3 and s = 2, which are all its 3-mers. They come last, and have bit 62 set.
+Every text is read after ``k - 1`` bytes of padding, so that a k-mer ends at each of its bytes and one rule serves all
+lengths. The padding hashes low, which makes most of the first k-mers anchors and gives even a single word a few.
 """
 
 import json
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from matchmill.llm.frames import keyed_texts
 
 K, S = 22, 5
-FINE_K = 3
+# No UTF-8 text has this byte.
+PADDING = b"\xfe"
 MAX_RANGES = 65_536
 _RANGES_PER_PARTITION = 16
 _POSITION = 2**32
-_FINE = 2**62
 
 
 def syncmers(data: Column, k: int = K, s: int = S) -> Column:
@@ -51,30 +51,19 @@ def syncmers(data: Column, k: int = K, s: int = S) -> Column:
     return F.coalesce(_let(data, anchors), F.array())
 
 
+def text_anchors(data: Column, k: int = K, s: int = S) -> Column:
+    """The `syncmers` of a padded text. The position of each is that of its last byte in the text."""
+    return syncmers(_padded(data, k), k, s)
+
+
 def spliced(head: Column, head_anchors: Column, tail: Column, tail_anchors: Column, k: int = K, s: int = S) -> Column:
-    """The `syncmers` of ``head`` followed by ``tail``, given those of two texts that begin with them.
+    """The `text_anchors` of ``head`` followed by ``tail``, given those of two texts that begin with them.
 
     Anchors need no context, so only the k-mers across the seam are looked at anew.
     """
-
-    def joined(cut: Column, added: Column) -> Column:
-        skipped = F.greatest(cut - k + 1, F.lit(0))
-        seam = syncmers(F.concat(F.substring(head, skipped.cast("int") + 1, k), F.substring(tail, 1, k - 1)), k, s)
-        return F.concat(
-            _ending_by(head_anchors, cut, k), _moved(seam, skipped), _moved(_ending_by(tail_anchors, added, k), cut)
-        )
-
-    lengths = F.array(F.octet_length(head), F.octet_length(tail)).cast("array<long>")
-    return _let(lengths, lambda both: joined(both[0], both[1]))
-
-
-def anchored(anchors: Column, data: Column, k: int = K, s: int = S) -> Column:
-    """The anchors, or without any, one at position 0 for the whole text. Those of a short text end with fine ones."""
-    coarse = F.when(F.size(anchors) > 0, anchors).otherwise(F.array(_anchor(F.lit(0), data)))
-    is_short = (F.octet_length(data) >= FINE_K) & (F.ceil(F.length(data.cast("string")) * 0.75) < 2 * k - s - 1)
-    starts = F.sequence(F.lit(1), F.octet_length(data) - FINE_K + 1)
-    fine = F.transform(starts, lambda start: _anchor(start, F.substring(data, start, FINE_K)) + _FINE)
-    return F.when(is_short, F.concat(coarse, fine)).otherwise(coarse)
+    seam = syncmers(F.concat(F.substring(_padded(head, k), 1 - k, k - 1), F.substring(tail, 1, k - 1)), k, s)
+    cut, added = (F.octet_length(part).cast("long") for part in (head, tail))
+    return F.concat(_between(head_anchors, 1, cut), _moved(F.concat(seam, _between(tail_anchors, k, added)), cut))
 
 
 def written(anchors: Column) -> Column:
@@ -85,16 +74,12 @@ def written(anchors: Column) -> Column:
 def likeness(one: Column, other: Column) -> Column:
     """The Jaccard similarity of two fingerprints: of anchors in place or of hashes anywhere, whichever is higher.
 
-    Fine anchors count only if both have them.
+    Only the empty text has no anchors, and two of those are wholly alike.
     """
-    has_fine = [F.try_element_at(side, F.lit(-1)) >= _FINE for side in (one, other)]
-    one, other = (
-        F.when(has_fine[0] != has_fine[1], F.filter(side, lambda anchor: anchor < _FINE)).otherwise(side)
-        for side in (one, other)
-    )
 
     def jaccard(left: Column, right: Column) -> Column:
-        return _let(F.size(F.array_intersect(left, right)), lambda both: both / (F.size(left) + F.size(right) - both))
+        shared, sizes = F.size(F.array_intersect(left, right)), F.size(left) + F.size(right)
+        return F.when(sizes == 0, 1.0).otherwise(_let(shared, lambda both: both / (sizes - both)))
 
     hashes = F.array(*(F.array_distinct(F.transform(side, lambda anchor: anchor % _POSITION)) for side in (one, other)))
     return F.greatest(jaccard(one, other), _let(hashes, lambda sides: jaccard(sides[0], sides[1])))
@@ -132,7 +117,7 @@ def fingerprint_documents(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
     """``doc_id, anchors, fingerprint`` for each input row, without a shuffle.
 
     A null text is empty, long texts count whole, and equal texts have equal fingerprints. Where inner hashes tie, an
-    edge wins. Ids are only passed on. No rows give no rows.
+    edge wins. Ids are only passed on. Other columns are not read, whatever their names. No rows give no rows.
     """
     fingerprint = written(F.col("anchors")).alias("fingerprint")
     return _with_anchors(_filled(docs), k, s).select("doc_id", "anchors", fingerprint)
@@ -147,7 +132,7 @@ def edit_sensitivity(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
     near_next``.
 
     Null ids come first. Rows with one id are ordered by the hash of their text, and those with the same text too are
-    one document with one result. Otherwise as `fingerprint_documents`.
+    one document with one result. Other columns are not read. Otherwise as `fingerprint_documents`.
     """
     order = Window.partitionBy("range").orderBy("is_guest", "wrapped", "key")
     distinct = (
@@ -163,8 +148,7 @@ def edit_sensitivity(docs: DataFrame, k: int = K, s: int = S) -> DataFrame:
         .where("NOT is_guest")
         .withColumns({"head": F.left("text", F.length("text") - quarter), "tail": F.left("next_text", quarter)})
         .withColumn("edited", F.concat("head", "tail"))
-        .withColumn("found", spliced(head, F.col("anchors"), tail, F.col("next_anchors"), k, s))
-        .withColumn("edited_anchors", anchored(F.col("found"), F.col("edited").cast("binary"), k, s))
+        .withColumn("edited_anchors", spliced(head, F.col("anchors"), tail, F.col("next_anchors"), k, s))
         .select(
             "doc_id",
             "text",
@@ -182,8 +166,7 @@ def _filled(docs: DataFrame) -> DataFrame:
 
 
 def _with_anchors(texts: DataFrame, k: int, s: int) -> DataFrame:
-    data = F.col("text").cast("binary")
-    return texts.withColumn("found", syncmers(data, k, s)).withColumn("anchors", anchored(F.col("found"), data, k, s))
+    return texts.withColumn("anchors", text_anchors(F.col("text").cast("binary"), k, s))
 
 
 def _in_ranges(texts: DataFrame) -> DataFrame:
@@ -227,9 +210,13 @@ def _anchor(position: Column, kmer: Column) -> Column:
     return position.cast("long") * _POSITION + F.shiftrightunsigned(F.xxhash64(kmer), 32)
 
 
-def _ending_by(anchors: Column, length: Column, k: int) -> Column:
-    """The anchors of k-mers that lie within the first ``length`` bytes."""
-    return _let((length - k + 2) * _POSITION, lambda end: F.filter(anchors, lambda a: (a < end) & (a >= _POSITION)))
+def _padded(data: Column, k: int) -> Column:
+    return F.concat(F.lit(PADDING * (k - 1)), data)
+
+
+def _between(anchors: Column, first: int, last: Column) -> Column:
+    """The anchors from one position to another."""
+    return _let((last + 1) * _POSITION, lambda end: F.filter(anchors, lambda a: (a < end) & (a >= first * _POSITION)))
 
 
 def _moved(anchors: Column, distance: Column) -> Column:

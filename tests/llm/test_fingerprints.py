@@ -21,7 +21,7 @@ def short_hash(data):
 
 def brute_force(spark, texts):
     """The anchors of each text. Only the hashes of the inner strings are taken from Spark."""
-    encoded = {text: (text or "").encode() for text in texts}
+    encoded = {text: fingerprints.PADDING * (K - 1) + (text or "").encode() for text in texts}
     inner = {(data[at : at + S],) for data in encoded.values() for at in range(len(data))}
     rank = dict(frame(spark, list(inner), inner=pa.binary()).select("inner", F.hash("inner")).collect())
 
@@ -31,11 +31,7 @@ def brute_force(spark, texts):
             if min(ranks[at : at + K - S + 1]) in (ranks[at], ranks[at + K - S]):
                 yield (at + 1) << 32 | short_hash(data[at : at + K])
 
-    def fine(data):
-        starts = range(len(data) - 2) if len(data.decode()) < 50 else ()
-        return [1 << 62 | (at + 1) << 32 | short_hash(data[at : at + 3]) for at in starts]
-
-    return {text: ([*anchors(data)] or [short_hash(data)]) + fine(data) for text, data in encoded.items()}
+    return {text: list(anchors(data)) for text, data in encoded.items()}
 
 
 def edit(text, following):
@@ -49,6 +45,13 @@ def test_anchors_of_odd_rows_are_the_closed_syncmers(spark):
     assert all([int(anchor, 16) for anchor in row.fingerprint.split()] == row.anchors for row in found)
 
 
+def test_one_rule_holds_at_every_length(spark):
+    text = prose(1, 40)
+    found = sorted(fingerprint_documents(documents(spark, [(n, text[:n]) for n in range(len(text) + 1)])).collect())
+    assert all(row.anchors == [one for one in found[-1].anchors if one >> 32 <= row.doc_id] for row in found)
+    assert all(row.anchors for row in found[1:])
+
+
 def test_a_shared_passage_of_the_guaranteed_length_is_aligned_in_any_context(spark):
     passages = [prose(n, 20)[: 2 * K - S - 1] for n in range(100)]
     rows = [(n, f"{'<' * 9}{passage}>", f"{'(' * n}{passage}))") for n, passage in enumerate(passages)]
@@ -75,7 +78,7 @@ def test_short_texts_are_nearer_to_their_edits_than_to_the_next_text(spark):
     assert len(found) == 79 and [row.doc_id for row in found if row.near_edited <= row.near_next] == []
 
 
-def test_fine_anchors_do_not_part_a_short_text_from_one_just_longer(spark):
+def test_a_short_text_is_like_one_just_longer(spark):
     text = prose(1, 30)
     short, longer = (fingerprint_documents(documents(spark, [(n, text[:n])])).first().anchors for n in (49, 50))
     pair = spark.createDataFrame([(short, longer)], ["one", "other"])
