@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchmill.llm.arrays import WHITE_SPACE, changes, distinct, lists, mixed, split_words, text_bytes
-from matchmill.llm.frames import join_verdicts, keyed_texts, map_texts, stage
+from matchmill.llm.arrays import WHITE_SPACE, changes, distinct, lists, mixed, sized_batches, split_words, text_bytes
+from matchmill.llm.frames import keyed_texts, map_texts, stage
 from matchmill.operators.joins import skew_join
+from matchmill.operators.sieve import sift
 
 STATISTICS = (
     "log words",
@@ -131,21 +132,36 @@ def quality_scores(docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame
 
     The labels refer to ``labelled_docs``, by default the documents themselves. A score depends on the text alone, so
     equal texts and repeated rows score alike, with or without an id. A null text scores as the empty one, and long
-    texts count whole. No rows give no rows.
+    texts count whole. Other columns are not read, whatever their names. No rows give no rows.
     """
-    if labelled_docs is None or labelled_docs.sameSemantics(docs):
-        statistics = training = stage(document_statistics(docs))
-    else:
-        statistics, training = document_statistics(docs), document_statistics(labelled_docs)
-    return apply_quality_model(statistics, fit_quality_model(training, labels.where(~is_held_out(F.col("doc_id")))))
+    if labelled_docs is not None:
+        return apply_quality_model(document_statistics(docs), _fitted_on(labelled_docs, labels))
+    statistics = stage(document_statistics(docs))
+    return apply_quality_model(statistics, fit_quality_model(statistics, _training(labels)))
 
 
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, labelled_docs: DataFrame | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The documents, with all their columns, whose `quality_scores` reach ``min_score``."""
-    rejected = quality_scores(docs, labels, labelled_docs).where(F.col("score") < min_score)
-    return join_verdicts(docs, stage(rejected.select("doc_id", "text_hash").distinct()), "left_anti")
+    """The documents, with all their columns, whose `quality_scores` reach ``min_score``. No text is shuffled."""
+    model = _fitted_on(docs if labelled_docs is None else labelled_docs, labels)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        statistics = (_statistics(batch["text"]) for batch in sized_batches([pa.record_batch({"text": texts})]))
+        return pa.array(np.concatenate([model.scores(_matrix(some["statistics"])) for some in statistics]))
+
+    return docs.where(score(F.col("text").cast("string")) >= min_score)
+
+
+def _training(labels: DataFrame) -> DataFrame:
+    return labels.select(F.col("doc_id").cast("long"), "quality").where(~is_held_out(F.col("doc_id")))
+
+
+def _fitted_on(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The model alone, for which the texts without a training label need not be looked at."""
+    labelled, _ = sift(keyed_texts(docs), _training(labels), ["doc_id"])
+    return fit_quality_model(document_statistics(labelled), _training(labels))
 
 
 def _matrix(statistics: pa.Array) -> np.ndarray:

@@ -1,10 +1,21 @@
+import random
+import re
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from matchmill.llm.quality import STATISTICS, document_statistics, drop_low_quality, fit_quality_model, quality_scores
+from matchmill.llm.quality import (
+    DIAGONAL,
+    POOLING,
+    STATISTICS,
+    document_statistics,
+    drop_low_quality,
+    fit_quality_model,
+    quality_scores,
+)
 from matchmill.llm.queries import run_quality_scores
 from tests.llm.corpus import CLASHING, bag, documents, frame, prose, sample
 
@@ -25,6 +36,32 @@ def scores_of(spark, rows, labels):
     return quality_scores(documents(spark, rows), labelled(spark, labels)).select("doc_id", "score").collect()
 
 
+def plain_statistics(text):
+    words = text.encode().split()
+    lower, damped = [word.lower() for word in words], len(words) + 4
+    kinds = [rb"[.,;:?]", rb".[A-Z]", rb"\d", rb"[#$%&*<=>[\\\]^_`{|}~]", rb"!", rb"\A[^a-zA-Z0-9\x80-\xff]+\Z"]
+    counts = [
+        sum(len(word) <= 3 for word in words),
+        *(sum(bool(re.search(kind, word)) for word in words) for kind in kinds),
+        sum(one == other for one, other in pairwise(lower)),
+        *(len(values) - len(set(values)) for values in (lower, list(pairwise(lower)))),
+    ]
+    sizes = [1 + len(words), (sum(map(len, words)) + 20) / damped, 1 + len(words) / (text.count("\n") + 1)]
+    return [*np.log(sizes), *np.sqrt(np.array(counts) / damped)]
+
+
+def textbook_scores(classes, points, pooling, diagonal):
+    training, densities = np.vstack(classes), []
+    pooled = sum(len(rows) * np.cov(rows.T, bias=True) for rows in classes) / len(training)
+    for rows in classes:
+        own, offsets = (1 - pooling) * len(rows) / (len(rows) + len(STATISTICS)), points - rows.mean(axis=0)
+        covariance = (1 - diagonal) * (own * np.cov(rows.T, bias=True) + (1 - own) * pooled)
+        covariance += diagonal * np.diag(np.maximum(training.var(axis=0), 0.01))
+        distances = np.einsum("ni,ij,nj->n", offsets, np.linalg.pinv(covariance), offsets)
+        densities.append(len(rows) * np.exp(-distances / 2) / np.sqrt(np.linalg.eigvalsh(covariance).prod()))
+    return densities[1] / sum(densities)
+
+
 def test_statistics_of_a_text_counted_by_hand(spark):
     rows = [(0, "go go"), (1, "Go go go NOW!!\n| a1 b# ends."), (2, "ends. ends.")]
     found = sorted(document_statistics(documents(spark, rows).coalesce(1)).collect())[1].statistics
@@ -39,13 +76,19 @@ def test_scores_equal_the_textbook_formula(spark):
     statistics = frame(spark, list(enumerate(points.tolist())), doc_id=pa.int64(), statistics=pa.list_(pa.float64()))
     model = fit_quality_model(statistics, labelled(spark, [(n, int(n >= 80)) for n in range(280)]), 0.2, 0.1)
 
-    pooled, densities = sum(len(rows) * np.cov(rows.T, bias=True) for rows in classes) / 280, []
-    for rows in classes:
-        own, offsets = 0.8 * len(rows) / (len(rows) + size), points - rows.mean(axis=0)
-        covariance = 0.9 * (own * np.cov(rows.T, bias=True) + (1 - own) * pooled) + 0.1 * np.diag(points.var(axis=0))
-        distances = np.einsum("ni,ij,nj->n", offsets, np.linalg.pinv(covariance), offsets)
-        densities.append(len(rows) * np.exp(-distances / 2) / np.sqrt(np.linalg.eigvalsh(covariance).prod()))
-    assert model.scores(points) == pytest.approx(densities[1] / sum(densities))
+    assert model.scores(points) == pytest.approx(textbook_scores(classes, points, 0.2, 0.1))
+
+
+def test_scores_of_texts_equal_plain_counting_and_the_formula(spark):
+    # Made-up texts whose classes overlap, so that many scores lie well between 0 and 1.
+    chance, words = random.Random(1), "a Be the Mill wheel, turns. NOW x1 a#b wow! - | é \n McCoy why?".split(" ")
+    rows = [(n, " ".join(chance.choices(words + words[:2] * (n % 2), k=chance.randrange(60)))) for n in range(400)]
+    points = np.array([plain_statistics(text) for _, text in rows])
+    classes = [points[[n for n in range(label, 400, 2) if not held_out(n)]] for label in (0, 1)]
+    expected, labels = textbook_scores(classes, points, POOLING, DIAGONAL), [(n, n % 2) for n in range(400)]
+    assert [score for _, score in sorted(scores_of(spark, rows, labels))] == pytest.approx(expected)
+    kept = drop_low_quality(documents(spark, rows), labelled(spark, labels)).select("doc_id").collect()
+    assert sorted(kept) == [(n,) for n in np.flatnonzero(expected >= 0.3)] and 200 < len(kept) < 380
 
 
 def test_held_out_null_and_conflicting_labels_teach_nothing(spark):
