@@ -47,7 +47,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
     A null or wordless text matches nothing, on either side, and long texts are searched whole. Repeated documents get
     equal results, an item id counts once however often it is listed, and an item without an id causes hits but is not
-    named. Without items nothing is hit; no documents give no rows.
+    named. Other columns of either table are not read, whatever their names. Without items nothing is hit; no documents
+    give no rows.
     """
     require_counts(window_words=window_words)
     items = benchmark.select(*[F.col(name).cast("string").alias(name) for name in ("item_id", "text")])

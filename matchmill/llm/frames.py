@@ -6,7 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmill.functions.columns import unused_name
 from matchmill.llm.arrays import BATCH_BYTES, sized_batches
+from matchmill.operators.sieve import sift
 from matchmill.session import fit_for_scale
 from matchmill.sources.scratch import staged
 from matchmill.sources.tables import spread
@@ -65,19 +67,28 @@ def map_texts(
     return rows.mapInArrow(apply, ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in others), schema]))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, with as many underscores in front as it takes to differ from every column."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
+def with_row_keys(docs: DataFrame, key: str) -> DataFrame:
+    """Add a text ``key`` that tells all rows apart and is the same in every scan.
+
+    That is the ``doc_id`` wherever it is unique. Only rows that may lack such an id are numbered and written.
+    """
+    keyed = docs.withColumn(key, F.concat(F.lit("id "), F.col("doc_id").cast("string")))
+    unclear = stage(keyed.groupBy(key).count().where((F.col("count") > 1) | F.isnull(key)))
+    if unclear.isEmpty():
+        return keyed
+    doubtful, unique = sift(keyed, unclear, [key])
+    return unique.unionByName(stage(doubtful.withColumn(key, F.monotonically_increasing_id().cast("string"))))
 
 
 def join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    """Join documents to rows about them that are keyed as by `keyed_texts`. Null ids match each other."""
+    """Join documents to rows about them that are keyed as by `keyed_texts`. Null ids match each other.
+
+    Verdicts usually concern few documents, so the others are sifted out and their texts are not shuffled.
+    """
     their_id, their_hash = unused_name(docs, "verdict_id"), unused_name(docs, "verdict_hash")
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col(their_id)) & (
-        F.xxhash64(F.col("text").cast("string")) == F.col(their_hash)
-    )
+    own_id = F.col("doc_id").cast("long")
+    same = own_id.eqNullSafe(F.col(their_id)) & (F.xxhash64(F.col("text").cast("string")) == F.col(their_hash))
     renamed = verdicts.withColumnsRenamed({"doc_id": their_id, "text_hash": their_hash})
-    return docs.join(renamed, same, how).drop(their_id, their_hash)
+    possible, others = (part.drop(their_id) for part in sift(docs.withColumn(their_id, own_id), renamed, [their_id]))
+    joined = possible.join(renamed, same, how).drop(their_id, their_hash)
+    return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "left_anti") else joined

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
+from matchmill.functions.columns import unused_name
 from matchmill.llm.arrays import (
     WHITE_SPACE,
     bounds_of,
@@ -38,7 +39,7 @@ from matchmill.llm.arrays import (
     split_words,
     word_hashes,
 )
-from matchmill.llm.frames import join_verdicts, keyed_texts, map_texts, stage, stage_numbered, unused_name
+from matchmill.llm.frames import join_verdicts, keyed_texts, map_texts, stage, stage_numbered
 from matchmill.operators.components import connected_components
 from matchmill.operators.joins import skew_join
 
@@ -84,8 +85,8 @@ def near_duplicate_groups(
     and a closer one far more rarely.
 
     A null or wordless text is linked with nothing, and long texts count whole. Each row is judged by its own text,
-    so repeated rows get equal results. A row without an id is kept only if its group has no id at all. No rows give
-    no rows.
+    so repeated rows get equal results. A row without an id is kept only if its group has no id at all. Other columns
+    are not read, whatever their names. No rows give no rows.
     """
     require_counts(shingle_words=shingle_words, slice_shingles=slice_shingles)
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
@@ -128,11 +129,9 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """One document of each of the `near_duplicate_groups`, with all its columns. Of repeated rows, one stays."""
-    kept = near_duplicate_groups(docs, threshold, shingle_words).where("kept")
-    copies, text_hash = unused_name(docs, "copies"), unused_name(docs, "text_hash")
-    counted = stage(kept.groupBy("doc_id", "text_hash").agg(F.count("*").alias(copies)))
-    single = join_verdicts(docs, counted.where(F.col(copies) == 1), "left_semi")
-    repeated = counted.where(F.col(copies) > 1)
+    counted = near_duplicate_groups(docs, threshold, shingle_words).groupBy("doc_id", "text_hash", "kept").count()
+    surplus, text_hash = stage(counted.where("NOT kept OR count > 1")), unused_name(docs, "text_hash")
+    single, repeated = join_verdicts(docs, surplus, "left_anti"), surplus.where("kept")
     if repeated.isEmpty():
         return single
     twins = join_verdicts(docs, repeated, "left_semi").withColumn(text_hash, F.xxhash64("text"))

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchmill.llm.frames import join_verdicts, keyed_texts, map_texts, stage, unused_name
+from matchmill.functions.columns import unused_name
+from matchmill.llm.frames import join_verdicts, keyed_texts, map_texts, stage
 from matchmill.operators.joins import skew_join
 
 
@@ -66,7 +67,8 @@ def scan_secrets(
     ordered by start, then as in `RULES`.
 
     A null text has no findings, and long texts are searched whole. Null counts as one owner, or one repository of its
-    owner. Repeated rows count once and get equal results. No rows give no rows.
+    owner. Repeated rows count once and get equal results. Other columns are not read, whatever their names. No rows
+    give no rows.
     """
     texts = keyed_texts(docs, owner=F.col(owner).cast("string"), repository=F.col(repository).cast("string"))
     scanned = stage(map_texts(texts, _candidates, _CANDIDATES))
