@@ -1,7 +1,8 @@
 """From raw documents to a training mixture: filter by quality, deduplicate, decontaminate, redact, and mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, which holds the tables
-``documents``, ``labels`` and ``benchmark``. Nulls, repeated rows and further columns are treated as each operator says.
+``documents``, ``labels`` and ``benchmark``. Every stage reads long texts whole, passes further columns on whatever
+their names, and gives no rows for no rows. Only the last one shuffles all texts, once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +18,43 @@ from matchmill.sources.tables import spread
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Unless the labels show both classes, everything stays."""
+    """Drop what the quality classifier rejects. Unless the labels show both classes, everything stays.
+
+    Only the text decides, and null counts as empty, so repeated rows stay or go together, with or without an id.
+    """
     labels, labelled_docs = read_plain_table(spark, sf_dir, "labels"), read_corpus_table(spark, sf_dir, "documents")
     return drop_low_quality(spread(docs), labels, labelled_docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, once. Wordless texts are in no group."""
+    """Keep the smallest id of each group of near duplicates, and one of any rows that repeat an id and its text.
+
+    Null and wordless texts are in no group. A row without an id stays only if no row of its group has one.
+    """
     return drop_near_duplicates(spread(docs), threshold=0.8, shingle_words=5)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop documents that have ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Null and wordless texts stay. Each row is judged by its own text, also where ids are null or repeat.
+    """
     return drop_contaminated(spread(docs), read_plain_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by masks and bring ``n_chars`` up to date. Every document stays, and null stays null."""
+    """Replace credentials by masks and bring ``n_chars`` up to date.
+
+    Every row stays, repeats included, and a null text stays null. A null source or id is one more owner or repository.
+    """
     return redact_secrets(spread(docs)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Schedule every document, repeating small sources, so that each weighs the square root of its size."""
+    """Schedule every document, repeating small sources, so that each weighs the square root of its size.
+
+    Null is a source, and every row is a document, repeats included. Columns named like the schedule's are replaced.
+    """
     return mix_sources(docs, temperature=2.0)
 
 

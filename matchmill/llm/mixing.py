@@ -9,35 +9,56 @@ the window of the block that takes it, so the bound holds for every single sourc
 
 Releases and deadlines are worked out in integers of any length, so the bound holds however long the mixture is. Each
 task schedules its own stretch of slots: neither documents, sources nor slots are sorted or numbered in one place.
+
+The schedule is made of keys and sizes alone. Texts meet it in one shuffle, and are repeated only after that.
 """
 
 import heapq
+import logging
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from decimal import Decimal
 from fractions import Fraction
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
-from matchmill.functions.columns import quoted
-from matchmill.llm.frames import stage, stage_numbered
+from matchmill.functions.columns import quoted, unused_name
+from matchmill.llm.frames import stage, with_row_keys
 from matchmill.operators.joins import skew_join
 from matchmill.operators.sequences import running_count, running_sum, with_running
 
+log = logging.getLogger(__name__)
+
 SLOTS_PER_TASK = 100_000
 SCHEDULE_COLUMNS = ("target_weight", "epoch", "block", "release", "deadline", "slot", "position")
-# A bucket with more rows than this, and more than a shuffle partition's share of the corpus, is summed in slices.
-MAX_ROWS_IN_WINDOW = 100_000
-_BUCKETS_PER_PARTITION = 16
-_BUCKET = ["source", "bucket"]
 _CALENDAR_COLUMNS = ("lane", "lane_block", "release", "deadline", "slot")
 _MAX_LONG = 2**63 - 1
 
 
+class _Recipe(NamedTuple):
+    """The arguments of `mix_sources` that decide the calendar."""
+
+    weights: Mapping[str | None, float] | None = None
+    temperature: float = 2.0
+    block_size: int = 8
+    repeat: bool = True
+    max_epochs: int | None = None
+
+    def checked(self) -> "_Recipe":
+        """The recipe, unless no mixture could follow it."""
+        require_counts(block_size=self.block_size, max_epochs=1 if self.max_epochs is None else self.max_epochs)
+        if self.temperature <= 0 or not all(0 <= weight < math.inf for weight in (self.weights or {}).values()):
+            raise ValueError("temperature must be positive, and weights finite and not negative")
+        if self.max_epochs and self.weights is not None:
+            raise ValueError("max_epochs adjusts the default weights, so it cannot be combined with given ones")
+        return self
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
@@ -46,6 +67,7 @@ def mix_sources(
     size: Column | None = None,
     repeat: bool = True,
     seed: int = 0,
+    max_epochs: int | None = None,
 ) -> DataFrame:
     """The documents of the mixture, with their columns and `SCHEDULE_COLUMNS`. Read it by ``slot``, then ``position``.
 
@@ -55,38 +77,24 @@ def mix_sources(
     ``size``, such as a count of tokens.
 
     With ``repeat``, the mixture runs until every document has been used, and sources that run out begin another
-    ``epoch``. Without, it ends when the first source runs out.
+    ``epoch``. Without, it ends when the first source runs out. Many tiny sources beside a large one can make it far
+    larger than the corpus: the factor is logged before any text is moved, and `plan_mixture` gives it by source.
+    ``max_epochs`` lowers each default share to what that many passes over the source can fill (Chung et al. 2023), and
+    leaves a block short rather than begin one more. Every document is still used.
 
     Null is a source like any other. Null ids, null or long texts and repeated rows are scheduled like the rest, and a
     size that is null or below 1 counts as 1. Equal deadlines go to the larger source, then by name. Input columns
     named like the schedule's are replaced. The number of sources is not limited. No rows give no rows.
     """
-    require_counts(block_size=block_size)
-    if temperature <= 0 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
-        raise ValueError("temperature must be positive, and weights finite and not negative")
-    spark, docs = docs.sparkSession, docs.drop(*SCHEDULE_COLUMNS)
-    rows = docs.select(
-        *[F.col(quoted(name)).alias(f"own_{at}") for at, name in enumerate(docs.columns)],
-        _source_key(F.col("source")).alias("source"),
-        F.greatest(F.lit(1) if size is None else size, F.lit(1)).cast("long").alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1).alias("draw"),
-    )
-    sources = stage(_sources(rows, weights))
-    lanes = _lanes(sources, block_size)
-    shares = _shares(lanes, 1.0 if weights is not None else temperature)
-    calendar = _calendar(spark, lanes, shares, repeat)
-    served, whole = dict(calendar.groupBy("lane").count().collect()), sum(shares)
-    lane_sizes = spark.createDataFrame(
-        [
-            (lane.lane, lane.members, served.get(lane.lane, 0), share / (whole * lane.members))
-            for lane, share in zip(lanes, shares)
-        ],
-        "lane long, members long, served long, target_weight double",
-    )
-    scheduled = (
-        _with_offsets(rows, sources, sum(lane.total for lane in lanes))
-        .join(F.broadcast(lane_sizes), "lane")
-        .withColumn("wanted", F.expr(f"(served - member + members - 1) div members * {block_size}"))
+    recipe, docs = _Recipe(weights, temperature, block_size, repeat, max_epochs).checked(), docs.drop(*SCHEDULE_COLUMNS)
+    key = unused_name(docs, "row")
+    keyed = with_row_keys(docs, key)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
+    rows = stage(keyed.select(F.col(key).alias("row"), draw.alias("draw"), *_source_and_size(size)))
+    sources, calendar = _plan(rows, recipe)
+    summed = with_running(rows, ["source"], ["draw", "size", "row"], end=running_sum(F.col("size")))
+    schedule = (
+        skew_join(summed.withColumn("offset", F.col("end") - F.col("size")), sources, "source")
         .where("offset < wanted")
         .withColumn("epoch", F.expr("explode(sequence(0L, (wanted - 1 - offset) div total))"))
         .withColumn("position", F.expr("epoch * total + offset"))
@@ -94,8 +102,23 @@ def mix_sources(
         .withColumn("lane_block", F.expr("block * members + member"))
         .join(calendar, ["lane", "lane_block"])
     )
-    own = [F.col(f"own_{at}").alias(name) for at, name in enumerate(docs.columns)]
-    return scheduled.select(*own, *SCHEDULE_COLUMNS)
+    joined = skew_join(keyed, schedule.select(F.col("row").alias(key), *SCHEDULE_COLUMNS), key)
+    return joined.select(*map(quoted, docs.columns), *SCHEDULE_COLUMNS)
+
+
+def plan_mixture(docs: DataFrame, size: Column | None = None, **options) -> DataFrame:
+    """``source, size, target_weight, scheduled, epochs``: how much of each source `mix_sources` would give.
+
+    It takes the same options but for the seed, and reads only the sources and sizes.
+    """
+    sources, _ = _plan(docs.select(*_source_and_size(size)), _Recipe(**options).checked())
+    return sources.select(
+        F.expr("substr(nullif(source, ''), 2)").alias("source"),
+        F.col("total").alias("size"),
+        "target_weight",
+        F.col("wanted").alias("scheduled"),
+        (F.col("wanted") / F.col("total")).alias("epochs"),
+    )
 
 
 def pfair_slots(shares: Sequence[int], start: int, stop: int) -> Iterator[tuple[int, int, int]]:
@@ -128,6 +151,32 @@ def _source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
 
 
+def _source_and_size(size: Column | None) -> list[Column]:
+    at_least_one = F.greatest(F.lit(1) if size is None else size, F.lit(1)).cast("long")
+    return [_source_key(F.col("source")).alias("source"), at_least_one.alias("size")]
+
+
+def _plan(rows: DataFrame, recipe: _Recipe) -> tuple[DataFrame, DataFrame]:
+    """The `_sources`, each with its ``target_weight`` and the size ``wanted`` of it, and the `_calendar`."""
+    spark, sources = rows.sparkSession, stage(_sources(rows, recipe.weights))
+    lanes = _lanes(sources, recipe.block_size)
+    shares = _shares(lanes, recipe)
+    calendar = _calendar(spark, lanes, shares, recipe.repeat)
+    served, whole = dict(calendar.groupBy("lane").count().collect()), sum(shares)
+    expansion = sum(served.values()) * recipe.block_size / max(sum(lane.total for lane in lanes), 1)
+    log.info("The mixture has %d blocks, with room for %.2f times its sources", sum(served.values()), expansion)
+    lane_sizes = {
+        "lane": pa.array([lane.lane for lane in lanes], pa.int64()),
+        "members": pa.array([lane.members for lane in lanes], pa.int64()),
+        "served": pa.array([served.get(lane.lane, 0) for lane in lanes], pa.int64()),
+        "target_weight": pa.array([share / (whole * lane.members) for lane, share in zip(lanes, shares)], pa.float64()),
+    }
+    room = F.expr(f"(served - member + members - 1) div members * {recipe.block_size}")
+    wanted = F.least(room, F.col("total") * recipe.max_epochs) if recipe.max_epochs else room
+    sources = sources.join(F.broadcast(spark.createDataFrame(pa.table(lane_sizes))), "lane")
+    return sources.withColumn("wanted", wanted), calendar
+
+
 def _sources(rows: DataFrame, weights: Mapping[str | None, float] | None) -> DataFrame:
     """``source, total, weight, lane, member`` of the sources with a share. A lane counts its members from 0."""
     census = rows.groupBy("source").agg(F.sum("size").alias("total"))
@@ -164,10 +213,16 @@ def _lanes(sources: DataFrame, block_size: int) -> list[Row]:
     return sorted(lanes.collect(), key=lambda lane: lane.leader)
 
 
-def _shares(lanes: Sequence[Row], temperature: float) -> list[int]:
+def _shares(lanes: Sequence[Row], recipe: _Recipe) -> list[int]:
     """Integers in the proportion of the lanes' weights. Weights are read as decimals, so 0.7 to 0.3 is 7 to 3."""
-    power = 1 / Decimal(str(temperature))
-    wanted = [lane.members * Fraction(Decimal(str(lane.weight)) ** power) for lane in lanes]
+    power = 1 / Decimal(str(recipe.temperature if recipe.weights is None else 1))
+    each = [Fraction(Decimal(str(lane.weight)) ** power) for lane in lanes]
+    if recipe.max_epochs and lanes:
+        # The share that earns one block while the source that takes longest is gone through once.
+        per_block = min(share * recipe.block_size / lane.weight for lane, share in zip(lanes, each))
+        blocks = [-(-recipe.max_epochs * lane.weight // recipe.block_size) for lane in lanes]
+        each = [min(share, most * per_block) for share, most in zip(each, blocks)]
+    wanted = [lane.members * share for lane, share in zip(lanes, each)]
     denominator = math.lcm(*(share.denominator for share in wanted))
     return [int(share * denominator) for share in wanted]
 
@@ -198,44 +253,3 @@ def _calendar(spark: SparkSession, lanes: Sequence[Row], shares: Sequence[int],
     slots = stage(starts.mapInArrow(schedule, f"{schema}, is_final boolean"))
     length = slots.where("is_final").agg(F.max("slot") + 1 if repeat else F.min("slot")).first()[0]
     return slots.where(F.col("slot") < length).drop("is_final")
-
-
-def _with_offsets(rows: DataFrame, sources: DataFrame, corpus_size: int) -> DataFrame:
-    """Add what is known of each row's source, and its ``offset``: the size of all before it in the shuffled source.
-
-    A large source is cut by the draw into buckets, and each is summed by itself. Only a few sources for each shuffle
-    partition can be that large, which bounds the broadcast. The rows are shuffled once, for the sums and the join.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = F.ceil(F.col("total") / max(corpus_size, 1) * partitions * _BUCKETS_PER_PARTITION)
-    large = sources.select("source", buckets.alias("buckets")).where("buckets > 1")
-    placed = rows.join(F.broadcast(large), "source", "left").withColumn(
-        "bucket", F.floor(F.col("draw") / 2.0**63 * F.coalesce("buckets", F.lit(1)))
-    )
-    size = F.col("size")
-    sums = placed.groupBy(*_BUCKET).agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
-    crowded = (size > corpus_size / partitions) & (F.col("rows") > MAX_ROWS_IN_WINDOW)
-    starts = with_running(sums, ["source"], ["bucket"], end=running_sum(size)).select(
-        *_BUCKET, (F.col("end") - size).alias("start"), crowded.alias("crowded")
-    )
-    summed = _summed_in_buckets(placed, stage(skew_join(starts, sources, "source")))
-    return summed.withColumn("offset", F.col("start") + F.col("so_far") - size)
-
-
-def _summed_in_buckets(placed: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Add the columns of each row's bucket, and ``so_far``: the size of the bucket up to and including the row.
-
-    Repeats of a row all have one draw, so no number of buckets parts them. The buckets that they crowd are numbered
-    and summed in slices. There are fewer such buckets than shuffle partitions, which bounds the broadcast.
-    """
-    order, size, crowded = ["draw", "size"], F.col("size"), buckets.where("crowded")
-    in_bucket = Window.partitionBy(*_BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def summed_whole(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("so_far", F.sum(size).over(in_bucket)).join(buckets, _BUCKET)
-
-    if crowded.isEmpty():
-        return summed_whole(placed)
-    numbered = stage_numbered(placed.join(F.broadcast(crowded), _BUCKET))
-    sliced = with_running(numbered, _BUCKET, [*order, "row"], so_far=running_sum(size)).drop("row")
-    return summed_whole(placed.join(F.broadcast(crowded), _BUCKET, "left_anti")).unionByName(sliced)

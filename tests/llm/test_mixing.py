@@ -1,4 +1,8 @@
+import logging
+import math
 from collections import Counter
+from fractions import Fraction
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -7,8 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from matchmill.llm import mixing
-from matchmill.llm.mixing import mix_sources, pfair_slots
+from matchmill.llm.mixing import mix_sources, pfair_slots, plan_mixture
 from matchmill.llm.queries import run_source_mixture
 from tests.compare import like_a_cluster
 from tests.llm.corpus import bag, documents, prose, sample
@@ -32,6 +35,52 @@ def assert_fair(rows):
         assert np.abs(served - weight * np.arange(1, len(slots) + 1)).max() < 1 - 1e-9
 
 
+def earliest_deadline_first(shares):
+    """Slot, owner and block, by looking at the next block of every owner in every slot."""
+    weights, blocks = [Fraction(share, sum(shares)) for share in shares], [0] * len(shares)
+    for slot in count():
+        released = [at for at, weight in enumerate(weights) if math.floor(blocks[at] / weight) <= slot]
+        owner = min(released, key=lambda at: math.ceil((blocks[at] + 1) / weights[at]))
+        yield slot, owner, blocks[owner]
+        blocks[owner] += 1
+
+
+@settings(deadline=None, max_examples=100)
+@given(st.lists(st.integers(1, 90), min_size=1, max_size=6), st.integers(0, 300))
+def test_a_stretch_equals_the_plain_scheduler(shares, start):
+    expected = islice(earliest_deadline_first(shares), start, start + 50)
+    assert list(pfair_slots(shares, start, start + 50)) == list(expected)
+
+
+def test_the_mixture_equals_dealing_documents_out_one_by_one(spark):
+    docs, names = sourced(spark, ROWS), list(WEIGHTS)
+    drawn = sorted(docs.selectExpr("shiftrightunsigned(xxhash64(5, doc_id, text), 1)", "doc_id", "source").collect())
+    decks = [[row.doc_id for row in drawn if row.source == name] for name in names]
+    expected, unused = [], set(range(len(ROWS)))
+    for slot, owner, block in earliest_deadline_first(list(WEIGHTS.values())):
+        for position in range(3 * block, 3 * block + 3):
+            epoch, at = divmod(position, len(decks[owner]))
+            expected.append((decks[owner][at], epoch, block, slot, position))
+            unused.discard(decks[owner][at])
+        if not unused:
+            break
+    found = mix_sources(docs, WEIGHTS, block_size=3, seed=5).select("doc_id", "epoch", "block", "slot", "position")
+    assert bag(found.collect()) == bag(expected)
+
+
+def test_expansion_is_reported_beforehand_and_can_be_bounded(spark, caplog):
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "'' AS text", "if(id < 2000, string(id), NULL) AS source")
+    with caplog.at_level(logging.INFO, "matchmill"):
+        assert plan_mixture(docs).groupBy().sum("scheduled").first()[0] > 17 * 12_000
+    assert "room for 17.50 times" in caplog.text
+    found = mix_sources(docs, max_epochs=4).collect()
+    copies = Counter(row.doc_id for row in found)
+    assert len(copies) == 12_000 and max(copies.values()) == 4 and len(found) < 18_100
+    assert all(row.release <= row.slot < row.deadline for row in found)
+    planned = plan_mixture(docs, max_epochs=4).select("source", "scheduled").collect()
+    assert dict(planned) == Counter(row.source for row in found)
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.integers(1, 60), min_size=1, max_size=12))
 def test_every_lane_is_always_less_than_a_block_from_its_share(shares):
@@ -108,11 +157,10 @@ def test_odd_rows_are_all_scheduled(spark):
     assert {(row["a.b"], row.lane) for row in found} == {("a.b", "lane")}
 
 
-def test_a_hugely_repeated_row_is_spread_over_tasks_and_scheduled_the_same(spark, monkeypatch):
+def test_a_hugely_repeated_row_is_spread_over_tasks_and_scheduled_the_same(spark):
     repeats = 4_000
     docs = sourced(spark, ROWS + [(None, "", "big")] * repeats).select("doc_id", "text", "source")
     expected = mix_sources(docs, WEIGHTS).collect()
-    monkeypatch.setattr(mixing, "MAX_ROWS_IN_WINDOW", 100)
     with like_a_cluster(spark):
         found = mix_sources(docs, WEIGHTS).withColumn("task", F.spark_partition_id()).collect()
     assert_fair(found)
@@ -123,8 +171,9 @@ def test_a_hugely_repeated_row_is_spread_over_tasks_and_scheduled_the_same(spark
 
 def test_no_rows_and_bad_weights(spark):
     assert mix_sources(sourced(spark, [])).collect() == mix_sources(sourced(spark, ROWS), {}).collect() == []
-    with pytest.raises(ValueError):
-        mix_sources(sourced(spark, ROWS), {"big": -1})
+    for options in [{"weights": {"big": -1}}, {"max_epochs": 0}, {"weights": WEIGHTS, "max_epochs": 2}]:
+        with pytest.raises(ValueError):
+            mix_sources(sourced(spark, ROWS), **options)
 
 
 def test_query_on_sample_documents(spark, medium_dir):

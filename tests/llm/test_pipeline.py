@@ -1,9 +1,14 @@
+from functools import partial
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from matchmill.llm.frames import stage
-from tests.llm.corpus import documents, edited, prose
+from matchmill.llm.mixing import SCHEDULE_COLUMNS
+from matchmill.llm.quality import MIN_SCORE, quality_scores
+from tests.llm.corpus import CLASHING, bag, documents, edited, prose, shuffled_bytes
 
 ITEM = prose(900, 25)
 # Made-up documents; the credential is made up too.
@@ -17,7 +22,7 @@ SECRETS = [(400, f"{prose(400, 200)} token=k2vq9zslm4xw"), (None, prose(401, 150
 def land(spark, folder, rows):
     docs = [(doc_id, text, None, f"src{(doc_id or 0) % 3 or ''}", len(text or "")) for doc_id, text in rows]
     table = documents(spark, docs, lang=pa.string(), source=pa.string(), n_chars=pa.int64())
-    table.write.parquet(str(folder / "documents.parquet"))
+    table.repartition(2 * spark.sparkContext.defaultParallelism).write.parquet(str(folder / "documents.parquet"))
     labels = {"doc_id": [n for n, _ in CLEAN + JUNK], "quality": [1] * len(CLEAN) + [0] * len(JUNK)}
     pq.write_table(pa.table(labels), folder / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [ITEM]}), folder / "benchmark.parquet")
@@ -45,6 +50,24 @@ def test_unlabelled_odd_rows_pass_through(spark, tmp_path):
     assert {row[:2] for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(rows)
 
 
+def test_odd_rows_among_labelled_ones(spark, tmp_path):
+    odd = [(1000, None), (1001, ""), (1002, prose(1002, 100_000)), (None, None), (None, JUNK[0][1]), (5, JUNK[1][1])]
+    docs = land(spark, tmp_path, CLEAN + JUNK + odd + [CLEAN[9], JUNK[9]])
+    scores = quality_scores(documents(spark, odd[:4]), spark.read.parquet(str(tmp_path / "labels.parquet")), docs)
+    accepted = {row.doc_id for row in scores.collect() if row.score >= MIN_SCORE}
+    found = corpus_pipeline.run(spark, str(tmp_path)).where("epoch = 0").collect()
+    assert bag(row[:2] for row in found) == bag(CLEAN + [row for row in odd[:4] if row[0] in accepted])
+    assert all(row[name] == name for row in found for name in CLASHING if name not in SCHEDULE_COLUMNS)
+
+
+def test_only_mixing_shuffles_all_texts_and_only_once(spark, tmp_path):
+    bulk = [(n, prose(n, 9_000)) for n in range(500, 650)]
+    docs = land(spark, tmp_path, CLEAN + JUNK + COPIES + LEAKS + SECRETS + bulk)
+    all_texts = shuffled_bytes(spark, lambda: docs.repartition("doc_id"))
+    moved = [shuffled_bytes(spark, partial(apply, spark, docs, str(tmp_path))) for _, apply in corpus_pipeline.STAGES]
+    assert [size / all_texts for size in moved] == pytest.approx([0, 0, 0, 0, 1], abs=0.2)
+
+
 def test_no_documents(spark, tmp_path):
     land(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
