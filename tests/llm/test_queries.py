@@ -2,14 +2,54 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from matchmill import cli
 from matchmill.jobs import jobs_in
 from matchmill.llm import queries, sql
 from tests.compare import all_plans_of, answer, assert_same, like_a_cluster, lose_one_map_output
+from tests.llm.corpus import prose
 
 QUERIES = jobs_in(queries)
+# Made-up documents with one planted case for each query; the credential is made up too.
+ITEM, PLAIN = prose(9, 12), prose(1, 90)
+TEXTS = [PLAIN, PLAIN, f"{prose(2, 40)}\n{ITEM}", "MIT License, token=k2vq9zslm4xw", "A!! " * 40, "", None]
+PLANTED = {
+    "repeated_passages": ("n_removed", [0, len(PLAIN), 0, 0, 0, 0, 0]),
+    "benchmark_overlap": ("n_hit", [0, 0, 12, 0, 0, 0, 0]),
+    "license_scan": ("labels", ["", "", "", "mit", "", "", ""]),
+    "source_mixture": ("target_weight", [1.0] * 7),
+    "quality_scores": ("if(doc_id IN (0, 1, 4), predicted, NULL)", [1, 1, None, None, 0, None, None]),
+    "page_text": ("text", [" ".join((text or "").split()) for text in TEXTS]),
+    "secret_scan": ("spans", ["", "", "", "assign:19:31", "", "", ""]),
+    "fingerprints": ("near_next > 0.5", [True, False, False, False, False, True, False]),
+    "near_duplicates": ("component_id", [0, 0, 2, 3, 4, 5, 6]),
+    "simhash_groups": ("component_id", [0, 0, 2, 3, 4, 5, 5]),
+    "fill_in_middle": ("n", [1, 1, 2, 1, 1, 0, 0]),
+}
+
+
+@pytest.fixture(scope="module")
+def planted_dir(tmp_path_factory):
+    folder, ids = tmp_path_factory.mktemp("planted"), range(len(TEXTS))
+    pages = [text and f"<nav>Home, and more.</nav><p>{text}" for text in TEXTS]
+    tables = {
+        "documents": {"doc_id": ids, "text": TEXTS, "source": ["web"] * len(TEXTS)},
+        "pages": {"page_id": ids, "url": list(map(str, ids)), "html": pages},
+        "labels": {"doc_id": [0, 1, 2, 4], "quality": [1, 1, 1, 0]},
+        "benchmark": {"item_id": [1], "text": [ITEM]},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_finds_its_planted_case(spark, planted_dir, name):
+    result, (column, expected) = QUERIES[name](spark, planted_dir), PLANTED[name]
+    assert sorted(set(result.selectExpr(result.columns[0], column).collect())) == list(enumerate(expected))
 
 
 @pytest.mark.parametrize("name", ["benchmark_overlap", "near_duplicates", "fill_in_middle"])
