@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchmill.llm.decontamination import drop_contaminated
 from matchmill.llm.frames import read_corpus_table, read_plain_table, stage
-from matchmill.llm.mixing import mix_sources
+from matchmill.llm.mixing import USEFUL_EPOCHS, mix_sources
 from matchmill.llm.near_duplicates import drop_near_duplicates
 from matchmill.llm.quality import drop_low_quality
 from matchmill.llm.secret_scan import redact_secrets
@@ -53,9 +53,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Schedule every document, repeating small sources, so that each weighs the square root of its size.
 
-    Null is a source, and every row is a document, repeats included. Columns named like the schedule's are replaced.
+    A source so small that this would repeat it over 16 times weighs less. Null is a source, and every row is a
+    document, repeats included. Columns named like the schedule's are replaced.
     """
-    return mix_sources(docs, temperature=2.0)
+    return mix_sources(docs, temperature=2.0, max_epochs=USEFUL_EPOCHS)
 
 
 STAGES = [

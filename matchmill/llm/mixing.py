@@ -16,10 +16,11 @@ The schedule is made of keys and sizes alone. Texts meet it in one shuffle, and
 import heapq
 import logging
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from decimal import Decimal
 from fractions import Fraction
-from itertools import islice
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -35,6 +36,10 @@ from matchmill.operators.sequences import running_count, running_sum, with_runni
 log = logging.getLogger(__name__)
 
 SLOTS_PER_TASK = 100_000
+# A longer calendar has longer stretches, which bounds the notes on them that are collected.
+MAX_STRETCHES = 10_000
+# Passes over the same text beyond about this many teach a model next to nothing (Muennighoff et al. 2023).
+USEFUL_EPOCHS = 16
 SCHEDULE_COLUMNS = ("target_weight", "epoch", "block", "release", "deadline", "slot", "position")
 _CALENDAR_COLUMNS = ("lane", "lane_block", "release", "deadline", "slot")
 _MAX_LONG = 2**63 - 1
@@ -121,27 +126,68 @@ def plan_mixture(docs: DataFrame, size: Column | None = None, **options) -> Data
     )
 
 
-def pfair_slots(shares: Sequence[int], start: int, stop: int) -> Iterator[tuple[int, int, int]]:
+def pfair_slots(
+    shares: Sequence[int], start: int, stop: int, lows: Iterable[tuple[int, int]] | None = None
+) -> Iterator[tuple[int, int, int]]:
     """The slot, its lane and that lane's block for each slot from ``start`` up to ``stop``, by earliest deadline first.
 
-    It is enough to look back to the first release of a block that is due after ``start``. All blocks released earlier
-    are due by then, and whatever their order, they leave the same slots to the blocks that are due later.
+    Of the slots before, only the `backlog_lows` matter. ``lows`` may give those of all earlier stretches, in order.
     """
-    whole = sum(shares)
-    since = min(start * share // whole * whole // share for share in shares)
-    blocks = [-(-since * share // whole) for share in shares]
+    whole, blocks = sum(shares), _served(shares, start, backlog_lows(shares, 0, start) if lows is None else lows)
     waiting, released = sorted((blocks[lane] * whole // share, lane) for lane, share in enumerate(shares)), []
-    for slot in range(sum(blocks), stop):
+    for slot in range(start, stop):
         while waiting and waiting[0][0] <= slot:
             _, lane = heapq.heappop(waiting)
             heapq.heappush(released, (_deadline(blocks[lane], shares[lane], whole), lane))
         _, lane = heapq.heappop(released)
-        if slot >= start:
-            yield slot, lane, blocks[lane]
+        yield slot, lane, blocks[lane]
         blocks[lane] += 1
         heapq.heappush(waiting, (blocks[lane] * whole // shares[lane], lane))
 
 
+def backlog_lows(shares: Sequence[int], start: int, stop: int) -> list[tuple[int, int]]:
+    """The slots after ``start`` and up to ``stop`` whose backlog is lower than any later one's, with that backlog.
+
+    The backlog is the number of blocks that were released before a slot and still wait. Every slot serves one block,
+    so it does not depend on the order of service, and each stretch can work out its own.
+    """
+    whole, firsts = sum(shares), _released(shares, start)
+    lanes = zip(shares, firsts, _released(shares, stop))
+    releases = Counter(block * whole // share for share, first, end in lanes for block in range(first, end))
+    backlogs = accumulate((releases[slot] - 1 for slot in range(start, stop)), initial=sum(firsts) - start)
+    return _lows(islice(enumerate(backlogs, start), 1, None))
+
+
+def _lows(backlogs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    lows = []
+    for slot, backlog in backlogs:
+        while lows and lows[-1][1] >= backlog:
+            lows.pop()
+        lows.append((slot, backlog))
+    return lows
+
+
+def _served(shares: Sequence[int], slot: int, lows: Iterable[tuple[int, int]]) -> list[int]:
+    """How many blocks each lane has had before a slot.
+
+    The blocks that still wait are the least urgent ones for which every backlog since their release had room.
+    """
+    whole, blocks, room = sum(shares), _released(shares, slot), dict(_lows([(0, 0), *lows]))
+    latest = [(_deadline(blocks[lane] - 1, share, whole), lane) for lane, share in enumerate(shares)]
+    for _, lane in sorted(latest, reverse=True):
+        release = (blocks[lane] - 1) * whole // shares[lane]
+        less = {low: left - 1 for low, left in room.items() if low > release}
+        if min(less.values()) >= 0:
+            room |= less
+            blocks[lane] -= 1
+    return blocks
+
+
+def _released(shares: Sequence[int], slot: int) -> list[int]:
+    whole = sum(shares)
+    return [-(-slot * share // whole) for share in shares]
+
+
 def _deadline(block: int, share: int, whole: int) -> int:
     return min(-(-(block + 1) * whole // share), _MAX_LONG)
 
@@ -234,12 +280,14 @@ def _calendar(spark: SparkSession, lanes: Sequence[Row], shares: Sequence[int],
         return spark.createDataFrame([], schema)
     whole, finals = sum(shares), [lane.last_new if repeat else lane.first_short for lane in lanes]
     horizon = (max if repeat else min)(_deadline(final, share, whole) for final, share in zip(finals, shares))
-    # A stretch is no shorter than the longest window, so that looking back at most doubles the work.
-    stretch = min(max(SLOTS_PER_TASK, _deadline(0, min(shares), whole)), horizon)
+    stretch = max(SLOTS_PER_TASK, -(-horizon // MAX_STRETCHES))
+    starts = spark.range(0, horizon, stretch, -(-horizon // stretch))
+    lows = _lows_before(starts.where(F.col("id") > 0), shares, stretch) if horizon > stretch else []
     owners = [(lane.lane, lane.members, share, final) for lane, share, final in zip(lanes, shares, finals)]
 
     def rows_from(start: int) -> Iterator[tuple]:
-        for slot, owner, lane_block in pfair_slots(shares, start, min(start + stretch, horizon)):
+        earlier = (low for low in lows if low[0] <= start)
+        for slot, owner, lane_block in pfair_slots(shares, start, min(start + stretch, horizon), earlier):
             lane, members, share, final = owners[owner]
             block, scaled = lane_block // members, whole * members
             yield lane, lane_block, block * scaled // share, _deadline(block, share, scaled), slot, lane_block == final
@@ -249,7 +297,16 @@ def _calendar(spark: SparkSession, lanes: Sequence[Row], shares: Sequence[int],
         while some := list(islice(rows, SLOTS_PER_TASK)):
             yield pa.record_batch([pa.array(column) for column in zip(*some)], [*_CALENDAR_COLUMNS, "is_final"])
 
-    starts = spark.range(0, horizon, stretch, -(-horizon // stretch))
     slots = stage(starts.mapInArrow(schedule, f"{schema}, is_final boolean"))
     length = slots.where("is_final").agg(F.max("slot") + 1 if repeat else F.min("slot")).first()[0]
     return slots.where(F.col("slot") < length).drop("is_final")
+
+
+def _lows_before(ends: DataFrame, shares: Sequence[int], stretch: int) -> list[tuple[int, int]]:
+    """The `backlog_lows` of the stretches that end at each ``id``, in order: at most one a lane and stretch."""
+
+    def note(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for end in (end for batch in batches for end in batch["id"].to_pylist()):
+            yield pa.record_batch(list(map(list, zip(*backlog_lows(shares, end - stretch, end)))), ["slot", "backlog"])
+
+    return sorted(map(tuple, ends.mapInArrow(note, "slot long, backlog long").collect()))

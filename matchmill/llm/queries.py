@@ -10,7 +10,7 @@ from matchmill.llm.frames import read_corpus_table, read_plain_table
 from matchmill.llm.html_text import extract_main_text
 from matchmill.llm.infilling import fill_in_middle, restore_texts
 from matchmill.llm.licenses import labels_of, scan_licenses
-from matchmill.llm.mixing import SCHEDULE_COLUMNS, mix_sources
+from matchmill.llm.mixing import SCHEDULE_COLUMNS, USEFUL_EPOCHS, mix_sources
 from matchmill.llm.near_duplicates import near_duplicate_groups
 from matchmill.llm.prefix_trie import PrefixTrie
 from matchmill.llm.quality import MIN_SCORE, is_held_out, quality_scores
@@ -59,8 +59,12 @@ def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slots of every document in a mixture that weighs each source by the square root of its size."""
-    return mix_sources(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "source", *SCHEDULE_COLUMNS)
+    """The slots of every document in a mixture that weighs each source by the square root of its size.
+
+    A source so small that this would repeat it over 16 times weighs less.
+    """
+    mixture = mix_sources(read_plain_table(spark, data_dir, "documents"), max_epochs=USEFUL_EPOCHS)
+    return mixture.select("doc_id", "source", *SCHEDULE_COLUMNS)
 
 
 def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

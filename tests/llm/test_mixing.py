@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from matchmill.llm import mixing
 from matchmill.llm.mixing import mix_sources, pfair_slots, plan_mixture
 from matchmill.llm.queries import run_source_mixture
 from tests.compare import like_a_cluster
@@ -68,6 +69,16 @@ def test_the_mixture_equals_dealing_documents_out_one_by_one(spark):
     assert bag(found.collect()) == bag(expected)
 
 
+def test_tiny_weights_do_not_lengthen_the_stretch_of_a_task(spark, monkeypatch):
+    docs, weights = sourced(spark, ROWS), {"big": 997, "mid": 2, None: 1}
+    monkeypatch.setattr(mixing, "SLOTS_PER_TASK", 50)
+    stretches, lows_before = [], mixing._lows_before
+    monkeypatch.setattr(mixing, "_lows_before", lambda *args: stretches.append(args[-1]) or lows_before(*args))
+    found = sorted(mix_sources(docs, weights, block_size=1, repeat=False).select("slot", "source", "block").collect())
+    expected = islice(earliest_deadline_first(list(weights.values())), 501)
+    assert found == [(slot, list(weights)[owner], block) for slot, owner, block in expected] and stretches == [50]
+
+
 def test_expansion_is_reported_beforehand_and_can_be_bounded(spark, caplog):
     docs = spark.range(12_000).selectExpr("id AS doc_id", "'' AS text", "if(id < 2000, string(id), NULL) AS source")
     with caplog.at_level(logging.INFO, "matchmill"):
