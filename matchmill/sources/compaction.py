@@ -62,7 +62,7 @@ def compact_if_due(store: Warehouse, names: Iterable[str]) -> None:
     """
 
     def check(name: str) -> None:
-        path, note = f"{name}.parquet", f"_notes/compacted/{name}"
+        path, note = f"{name}.parquet", f"_notes/{name}.compacted"
         if abs(store.folder.count_files(path) - int(store.folder.read_text(note) or 0)) > MAX_NEW_FILES:
             if store.folder.exists(path):
                 compact_table(store, name, TARGET_BYTES)

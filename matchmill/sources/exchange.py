@@ -39,11 +39,17 @@ class Exchange(NamedTuple):
         for name in self.added:
             folder.move(f"{staging}/{name}", f"{PARKED}/{path}/{name}")
 
-    def finish(self, folder: Folder, path: str, archive: str) -> None:
-        """Move the `surplus` files to ``archive`` and the table back, however far an earlier attempt has come."""
+    def finish(self, folder: Folder, path: str, archive: str, own: Collection[str] = ()) -> None:
+        """Move the `surplus` files to ``archive`` and the table back, however far an earlier attempt has come.
+
+        Those that are this job's ``own`` are removed instead.
+        """
         parked = f"{PARKED}/{path}"
         for name in self.surplus([file.name for file in folder.files_in(parked)]):
-            folder.move(f"{parked}/{name}", f"{archive}/{name}")
+            if name in own:
+                folder.remove_own(f"{parked}/{name}")
+            else:
+                folder.move(f"{parked}/{name}", f"{archive}/{name}")
         if folder.exists(path):
             # Files have landed meanwhile, in a folder that their writer made anew.
             for file in list(folder.files_in(path)):
@@ -54,4 +60,4 @@ class Exchange(NamedTuple):
 
 
 def _note(path: str) -> str:
-    return f"_notes/exchanges/{path}.json"
+    return f"_notes/{path}.exchange"

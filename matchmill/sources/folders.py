@@ -63,6 +63,10 @@ class Folder:
         """How many files of any kind lie under a name, without listing them here."""
         return self._fs.getContentSummary(self._path(name)).getFileCount() if self.exists(name) else 0
 
+    def count_bytes(self, name: str) -> int:
+        """How large all those files are together."""
+        return self._fs.getContentSummary(self._path(name)).getLength() if self.exists(name) else 0
+
     def state_of(self, name: str) -> str | None:
         """Size, number of files and time of a file or folder, to tell whether it has changed. None if it is absent."""
         if not self.exists(name):

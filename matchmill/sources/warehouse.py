@@ -7,10 +7,12 @@ same spirit, as `matchmill.sources.exchange` describes.
 """
 
 import logging
+import re
 import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
+from itertools import islice
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,8 @@ log = logging.getLogger(__name__)
 REPLACEABLE = "_REPLACEABLE"
 # Keeps one thread from taking another's replacement, between its renames, for one that has stopped.
 _RENAMING = threading.Lock()
+# Spark puts one random id into the names of all files of a write.
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 
 class MissingTablesError(FileNotFoundError):
@@ -60,6 +64,7 @@ class Warehouse:
         self._watch = watch
         self._as_read: dict[str, str | None] = {}
         self._as_written: dict[str, str | None] = {}
+        self._own_writes: set[str] = set()
         # While a table is in the state in which this job left it, no file has to be opened for its schema.
         self._schemas: dict[str, dict[str | None, StructType]] = {}
 
@@ -135,10 +140,12 @@ class Warehouse:
             raise ConcurrentChangeError(changed)
         for name, staging in staged.items():
             path = paths[name]
+            parts = {f"{staging}/{partition}": f"{path}/{partition}" for partition in partitions or ()}
             if partitions is None or not any(self.folder.files_in(path)):
                 self._publish({staging: path})
+                self._as_written |= {part: self.folder.state_of(part) for part in parts.values()}
             else:
-                self._publish({f"{staging}/{partition}": f"{path}/{partition}" for partition in partitions})
+                self._publish(parts)
                 self.folder.remove_own(staging)
             self._as_read.pop(path, None)
             if file_format == "parquet" and not partition_by:
@@ -158,7 +165,10 @@ class Warehouse:
             if stored.dtypes != rows.dtypes:
                 raise ValueError(f"Rows added to {name} must have its columns")
             if self.folder.exists(path) and not self.folder.is_file(path) and not self.partition_columns(name):
-                self._write(rows, path, mode="append")
+                self._write(rows, staging := _staging(name))
+                for file in list(self.folder.files_in(staging)):
+                    self.folder.move(f"{staging}/{file.name}", f"{path}/{file.name}")
+                self.folder.remove_own(staging)
                 self._as_read.pop(path, None)
                 self._schemas[path] = {self.folder.state_of(path): stored.schema}
             else:
@@ -179,7 +189,8 @@ class Warehouse:
             qualities = [quality for table, _, quality in notes if table == name and self.is_marked(name, quality)]
             exchange.begin(self.folder, path, staging)
             self.folder.write_text(f"{PARKED}/{path}/{REPLACEABLE}", "")
-            exchange.finish(self.folder, path, _archived(path))
+            own = {file.name for file in retired if self._own_writes.intersection(_WRITE_ID.findall(file.name))}
+            exchange.finish(self.folder, path, _archived(path), own)
         if len(self.files(name)) == len(before) - len(retired) + len(exchange.added):
             for quality in qualities:
                 self.mark(name, quality)
@@ -211,10 +222,10 @@ class Warehouse:
         found = next(filter(self.folder.exists, [f"{PARKED}/{name}.parquet", *paths, *map(_outgoing, paths)]), None)
         return self.folder.child(found) if found else self._originals.get(name)
 
-    def _write(
-        self, rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), mode="error"
-    ) -> None:
-        rows.write.save(self.folder.child(path), file_format, mode, list(partition_by), **WRITE_OPTIONS[file_format])
+    def _write(self, rows: DataFrame, staging: str, file_format: str = "parquet", by: Sequence[str] = ()) -> None:
+        rows.write.save(self.folder.child(staging), file_format, partitionBy=list(by), **WRITE_OPTIONS[file_format])
+        for file in islice(self.folder.files_in(staging), 1):
+            self._own_writes.update(_WRITE_ID.findall(file.name.rpartition("/")[2]))
 
     def _publish(self, paths_by_staging: Mapping[str, str]) -> None:
         def publish(staging: str) -> None:
