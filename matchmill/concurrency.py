@@ -22,3 +22,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
         # Each call is wrapped anew, because a wrapper hands one mutable set of job properties to all its threads.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """`concurrently`, for different actions without arguments."""
+    concurrently(spark, lambda action: action(), actions)

@@ -9,24 +9,30 @@ from pyspark.sql.types import StructType
 from matchmill.sources.tables import no_rows
 from matchmill.sources.warehouse import Warehouse
 
-PARTS = 128
+PART_BYTES = 32 * 2**20
+MAX_PARTS = 1024
 
 
 class PartedTable:
-    """Plain Parquet in at most `PARTS` folders ``part=<n>``. Rows that agree in ``keys`` share a part."""
+    """Plain Parquet in folders ``part=<n>``. Rows that agree in ``keys`` share a part.
+
+    The table starts as one part, and their number doubles whenever they average more than `PART_BYTES`. Of ``count``
+    parts, the first has the number ``count``, so any folder's name tells how the table is divided.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str, columns: str, *keys: Column | str):
         self._warehouse, self._name, self._schema = warehouse, name, StructType.fromDDL(f"{columns}, part int")
-        self._part = F.pmod(F.hash(*keys), F.lit(PARTS))
+        self._hash = F.hash(*keys)
 
     def create_if_absent(self) -> None:
         """Start the table without rows."""
         if not self._warehouse.has(self._name):
-            self.rewrite(no_rows(self._warehouse.spark, self._schema), [])
+            self._write(no_rows(self._warehouse.spark, self._schema), 1)
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that rows with these keys belong to."""
-        return [part for (part,) in rows.select(self._part).distinct().collect()]
+        count = self._count()
+        return [part for (part,) in rows.select(self._part(count)).distinct().collect()] if count > 1 else [1]
 
     def read(self, parts: Sequence[int] | None = None) -> DataFrame:
         """The table, or some of its parts."""
@@ -34,6 +40,21 @@ class PartedTable:
         return (rows if parts is None else rows.where(F.col("part").isin(parts))).drop("part")
 
     def rewrite(self, rows: DataFrame, parts: Sequence[int]) -> None:
-        """Make ``rows`` the whole content of those parts."""
-        filed = rows.withColumn("part", self._part).hint("rebalance", "part")
-        self._warehouse.replace({self._name: filed}, partition_by=["part"], partitions=[f"part={n}" for n in parts])
+        """Make ``rows`` the whole content of those parts. Afterwards the table may be divided anew."""
+        count = self._count()
+        self._write(rows, count, [f"part={part}" for part in parts])
+        size = self._warehouse.folder.count_bytes(f"{self._name}.parquet")
+        if (wanted := min(2 ** (size // PART_BYTES).bit_length(), MAX_PARTS)) > count:
+            self._write(self.read(), wanted)
+
+    def _count(self) -> int:
+        names = self._warehouse.folder.names_in(f"{self._name}.parquet")
+        part = next((int(name.removeprefix("part=")) for name in names if name.startswith("part=")), 1)
+        return 2 ** (part.bit_length() - 1)
+
+    def _part(self, count: int) -> Column:
+        return count + F.pmod(self._hash, F.lit(count))
+
+    def _write(self, rows: DataFrame, count: int, partitions: Sequence[str] | None = None) -> None:
+        filed = rows.withColumn("part", self._part(count)).hint("rebalance", "part")
+        self._warehouse.replace({self._name: filed}, partition_by=["part"], partitions=partitions)

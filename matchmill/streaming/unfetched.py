@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchmill.arguments import require_counts
+from matchmill.concurrency import side_by_side
 from matchmill.functions.columns import first_elements
 from matchmill.operators.joins import near_keys, skew_join
 from matchmill.sources.compaction import compact_if_due
@@ -47,14 +48,18 @@ def flag_batch(events: DataFrame, output: Warehouse) -> None:
     flags = unfetched_table(output)
     compact_if_due(output, [SERVED_TABLE])
     with cached(events):
-        parts = flags.parts_of(events)
-        fetches = events.where(F.isnotnull("served_at")).select("match_id", "served_at")
-        output.append(clustered({SERVED_TABLE: fetches}))
-        served = near_keys(output.read(SERVED_TABLE), events, "match_id")
-        first_served = served.groupBy("match_id").agg(F.min("served_at").alias("served_at"))
-        listings = flags.read(parts).unionByName(events.where(F.isnotnull("listed_at")).drop("served_at")).distinct()
-        met = (F.col("served_at") <= F.col("listed_at") + ALLOWED_DELAY).eqNullSafe(True)
-        flags.rewrite(skew_join(listings, first_served, "match_id", "left").where(~met).drop("served_at"), parts)
+        fetches = served = events.where(F.isnotnull("served_at")).select("match_id", "served_at")
+        if output.has(SERVED_TABLE):
+            served = fetches.unionByName(near_keys(output.read(SERVED_TABLE), events, "match_id"))
+
+        def update_flags() -> None:
+            parts, first_served = flags.parts_of(events), served.groupBy("match_id").agg(F.min("served_at").alias("at"))
+            listings = flags.read(parts).unionByName(events.where(F.isnotnull("listed_at")).drop("served_at"))
+            met = (F.col("at") <= F.col("listed_at") + ALLOWED_DELAY).eqNullSafe(True)
+            unmet = skew_join(listings, first_served, "match_id", "left").where(~met)
+            flags.rewrite(unmet.drop("at").distinct(), parts)
+
+        side_by_side(output.spark, update_flags, lambda: output.append(clustered({SERVED_TABLE: fetches})))
 
 
 def flag_unfetched(events: DataFrame, output: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -98,7 +98,8 @@ def test_a_stream_does_not_follow_a_table_that_jobs_replace(spark, tmp_path):
         JOBS["stream_champion_stats"](spark, str(tmp_path))
 
 
-def test_parts_are_rewritten_alone_and_may_become_empty(spark, tmp_path):
+def test_parts_are_rewritten_alone_and_may_become_empty(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(PartedTable, "_count", lambda _: 128)
     table, expected = PartedTable(Warehouse(spark, tmp_path), "steps", "key int, step int", "key"), {}
     table.create_if_absent()
     for step, (key, gone) in enumerate([(1, False), (2, False), (1, True), (2, False), (1, False), (2, True)]):
@@ -109,6 +110,21 @@ def test_parts_are_rewritten_alone_and_may_become_empty(spark, tmp_path):
     assert len(list(tmp_path.glob("**/part=*"))) == 1
 
 
+def test_a_growing_table_is_divided_anew_and_then_rewritten_part_by_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("matchmill.streaming.parts.PART_BYTES", 20_000)
+    table = PartedTable(Warehouse(spark, tmp_path), "steps", "key long, step int", "key")
+    table.create_if_absent()
+    rows = spark.range(30_000).selectExpr("id AS key", "0 AS step")
+    table.rewrite(rows, table.parts_of(rows))
+    before, parts = set(tmp_path.glob("steps.parquet/*/*.parquet")), table.parts_of(rows.where("key = 7"))
+    table.rewrite(table.read(parts).selectExpr("key", "int(key = 7) AS step"), parts)
+    assert len(before) == 8 and len(before & set(tmp_path.glob("steps.parquet/*/*.parquet"))) == 7
+    assert_rows(table.read(), [(key, int(key == 7)) for key in range(30_000)])
+    emptied = table.read(parts).count()
+    table.rewrite(rows.limit(0), parts)
+    assert table.read().count() == 30_000 - emptied
+
+
 @pytest.mark.parametrize("name", INPUTS)
 def test_an_empty_landing_folder_gives_the_table_of_no_arrivals(spark, tmp_path, name):
     stored = {"match_headers": [header("M")] * 2} if name == "stream_merge_extract" else {}
@@ -119,16 +135,17 @@ def test_an_empty_landing_folder_gives_the_table_of_no_arrivals(spark, tmp_path,
 
 
 def test_the_twentieth_batch_reads_only_its_own_ranges_of_ids(spark, tmp_path):
-    data_dir, out_dir = write_tables(tmp_path / "in", match_headers=[]), tmp_path / "out"
+    """Its rows have been compacted with sixteen other batches by then, so it takes pages to tell them apart."""
+    data_dir, out_dir, size = write_tables(tmp_path / "in", match_headers=[]), tmp_path / "out", 10_000
 
     def land_and_run(*batches):
         for batch in batches:
-            land(data_dir, "match_headers_extract", [header(f"JP1_{batch + 10}{n:06d}") for n in range(100)])
+            land(data_dir, "match_headers_extract", [header(f"JP1_{batch + 10}{n:06d}") for n in range(size)])
         return JOBS["stream_merge_extract"](spark, data_dir, str(out_dir), files_per_batch=1)
 
     land_and_run(*range(19))
     with work_done(spark) as work:
         merged = land_and_run(7)
-    assert 200 <= work.rows_read < 400
-    assert merged.count() == 1900
+    assert 2 * size <= work.rows_read < 4 * size
+    assert merged.count() == 19 * size
     assert not [path for path in out_dir.glob("*/*") if path.is_dir() and path.parent.name != "_streams"]
