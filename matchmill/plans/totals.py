@@ -4,9 +4,12 @@ The totals count the distinct rows of two tables that normally only grow: ``part
 extract so far. Each update notes which of their files it has counted, and treats all others as arrivals.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmill.concurrency import side_by_side
 from matchmill.functions.measures import total
 from matchmill.operators.joins import near_keys, unseen_rows
 from matchmill.operators.unions import stacked
@@ -28,16 +31,22 @@ def update_champion_totals(source: Warehouse, target: Warehouse, extract: DataFr
     They are built afresh only at first, when a counted file has changed or gone, or after an update stopped halfway.
     """
     compact_if_due(target, [EXTRACTED_TABLE])
-    rows = conformed(extract, "participants")
-    fresh = unseen_rows(rows, target.read(EXTRACTED_TABLE), "match_id") if target.has(EXTRACTED_TABLE) else rows
-    target.append(clustered({EXTRACTED_TABLE: fresh}))
-
-    inputs = Arrivals(source, "participants", target, _COUNTED), Arrivals(target, EXTRACTED_TABLE, target, _COUNTED)
-    if not target.is_marked(TOTALS_TABLE, _COUNTED) or any(files.vanished for files in inputs):
-        for files in inputs:
-            files.forget()
-        target.replace({TOTALS_TABLE: _changes(_tagged([inputs[0].new_rows()], counted=False))})
-        inputs[0].record()
+    stored, fresh = Arrivals(source, "participants", target, _COUNTED), conformed(extract, "participants")
+    has_extracts = target.has(EXTRACTED_TABLE)
+    if has_extracts:
+        fresh = unseen_rows(fresh, target.read(EXTRACTED_TABLE), "match_id")
+    is_current = has_extracts and target.is_marked(TOTALS_TABLE, _COUNTED)
+    rebuilds = not is_current or stored.vanished or Arrivals(target, EXTRACTED_TABLE, target, _COUNTED).vanished
+
+    writes = [partial(target.append, clustered({EXTRACTED_TABLE: fresh}))]
+    if rebuilds:
+        stored.forget()
+        writes.append(partial(target.replace, {TOTALS_TABLE: _changes(_tagged([stored.new_rows()], counted=False))}))
+    side_by_side(target.spark, *writes)
+    inputs = stored, Arrivals(target, EXTRACTED_TABLE, target, _COUNTED)
+    if rebuilds:
+        stored.record()
+        inputs[1].forget()
 
     arrived = _tagged([files.new_rows() for files in inputs], counted=False)
     counted = near_keys(_tagged([files.known_rows() for files in inputs], counted=True), arrived, "match_id")
