@@ -55,19 +55,19 @@ def champion_strength(participants: DataFrame) -> DataFrame:
 def bradley_terry(champions: DataFrame, wins: DataFrame) -> DataFrame:
     """Add the ``strength`` at which every ``champion``'s wins, in sum, are as surprising as its losses.
 
-    ``wins`` has ``winner, loser, matches``. A plain step closes half of each gap and always converges; the recent
-    steps are extrapolated (Anderson 1965) whenever that leaves a smaller gap.
+    ``wins`` has ``winner, loser, matches``. A plain step closes half of each gap and always converges. Twice that
+    step, extrapolated from the recent ones (Anderson 1965), is taken instead whenever it leaves a smaller gap.
     """
     count = champions.count()
     if count < 2:
         return champions.withColumn("strength", F.lit(1.0))
     unknown, nothing = F.lit(None).cast("double"), F.array().cast("array<double>")
     unrated = champions.withColumns({"rating": F.lit(0.0), "step": unknown, "moves": nothing, "changes": nothing})
-    advanced, plain = partial(_advanced, wins, count), np.zeros(0)
-    fit = advanced(_Fit(unrated), plain)
+    advanced, unmixed = partial(_advanced, wins, count), np.zeros(0)
+    fit = advanced(_Fit(unrated), 1, unmixed)
     while fit.gap > TOLERANCE:
-        ahead = advanced(fit, _closest_mix(fit)) if len(fit.means) > 1 else None
-        fit = ahead if ahead and ahead.gap < fit.gap else advanced(fit, plain)
+        ahead = advanced(fit, 2, _closest_mix(fit) if len(fit.means) > 1 else unmixed)
+        fit = ahead if ahead.gap < fit.gap else advanced(fit, 1, unmixed)
     return fit.rows.select(*champions.columns, F.exp(F.col("rating") - fit.centre).alias("strength"))
 
 
@@ -80,21 +80,21 @@ def _closest_mix(fit: _Fit) -> np.ndarray:
     return np.linalg.lstsq(cosines, fit.products[:-1, -1] / lengths, rcond=1e-12)[0] / lengths
 
 
-def _advanced(wins: DataFrame, count: int, fit: _Fit, mix: np.ndarray) -> _Fit:
-    """The fit after its next step, less that mix of the recent moves and changes. Before the first, nothing moves."""
+def _advanced(wins: DataFrame, count: int, fit: _Fit, stride: int, mix: np.ndarray) -> _Fit:
+    """The fit after ``stride`` times its step, less a mix of the recent moves. Without a step, nothing moves."""
 
     def remembered(history: str, latest: str) -> str:
         return f"slice(array_compact(concat(array({latest}), {history})), 1, {REMEMBERED_STEPS}) AS {history}"
 
-    mean_step = fit.means[-1:].sum()
-    mixed = f"zip_with({_doubles(mix)}, arrays_zip(moves, changes), (share, was) -> share * (was.moves + was.changes))"
-    correction = f"aggregate({mixed}, {-float(mix @ fit.means[: len(mix)])!r}D, (sum, term) -> sum + nvl(term, 0D))"
-    move = f"step - {float(mean_step)!r}D - greatest(least({correction}, {MAX_CORRECTION}), -{MAX_CORRECTION})"
+    mean_step, mean_change = float(fit.means[-1:].sum()), float(mix @ fit.means[: len(mix)])
+    mixed = f"transform({_doubles(mix)}, (share, at) -> share * (moves[at] + {stride} * changes[at]))"
+    correction = f"aggregate({mixed}, {-stride * mean_change!r}D, (a, b) -> a + b)"
+    move = f"{stride} * (step - {mean_step!r}D) - greatest(least({correction}, {MAX_CORRECTION}), -{MAX_CORRECTION})"
     own = [quoted(name) for name in fit.rows.columns if name not in ("rating", "step", "moves", "changes")]
     rated = fit.rows.selectExpr("*", f"{move} AS move").selectExpr(
         *own, "rating + nvl(move, 0D) AS rating", remembered("moves", "move"), "step", "changes"
     )
-    prior = _prior_surprise(rated, fit.ratings + fit.steps - mean_step + [-MAX_CORRECTION, MAX_CORRECTION])
+    prior = _prior_surprise(rated, fit.ratings + stride * (fit.steps - mean_step) + [-MAX_CORRECTION, MAX_CORRECTION])
     won, lost = (f"{PRIOR_WINS}D * greatest({chances}, 1e-16D)" for chances in ("prior", f"{count - 1} - prior"))
     stepped = (
         rated.join(_surprises(wins, rated.select("champion", "rating")).hint("shuffle_hash"), "champion", "left")

@@ -105,7 +105,7 @@ def test_strengths_of_five_thousand_names(spark):
 def test_a_fit_of_the_sample_takes_few_jobs(spark, medium_dir):
     with work_done(spark) as work:
         JOBS["champion_strength"](spark, medium_dir).collect()
-    assert work.jobs < 90
+    assert work.jobs < 80
 
 
 def test_ratings_equal_a_week_by_week_loop(spark, data_dir, monkeypatch):
