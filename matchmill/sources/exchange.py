@@ -45,7 +45,8 @@ class Exchange(NamedTuple):
         Those that are this job's ``own`` are removed instead.
         """
         parked = f"{PARKED}/{path}"
-        for name in self.surplus([file.name for file in folder.files_in(parked)]):
+        named = [*self.added, *(file.name for file in self.retired)]
+        for name in self.surplus([name for name in named if folder.exists(f"{parked}/{name}")]):
             if name in own:
                 folder.remove_own(f"{parked}/{name}")
             else:

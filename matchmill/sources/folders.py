@@ -59,6 +59,10 @@ class Folder:
 
         return walk(self._fs.getFileStatus(self._path(name)), "") if self.exists(name) else iter(())
 
+    def holds(self, table: str, file: DataFile) -> bool:
+        """Whether a table still has this very file."""
+        return list(self.files_in(file.under(table))) == [file._replace(name="")]
+
     def count_files(self, name: str) -> int:
         """How many files of any kind lie under a name, without listing them here."""
         return self._fs.getContentSummary(self._path(name)).getFileCount() if self.exists(name) else 0

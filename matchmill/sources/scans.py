@@ -7,6 +7,7 @@ refuses files that disagree on a numeric type, as those of pandas do once one of
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from itertools import islice
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -20,6 +21,19 @@ from matchmill.operators.unions import widened
 from matchmill.sources.folders import DataFile, Folder
 from matchmill.sources.formats import READ_OPTIONS
 
+# Asking the file system takes several calls for each file, so more files than this are listed by a Spark job.
+MAX_FILES_ASKED_FOR = 32
+
+
+def data_files(spark: SparkSession, location: str) -> list[DataFile]:
+    """The files of the table at a location. No file is opened."""
+    table = Folder(spark, location)
+    if len(few := list(islice(table.files_in(), MAX_FILES_ASKED_FOR + 1))) <= MAX_FILES_ASKED_FOR:
+        return few
+    listing = spark.read.load(table.location, "binaryFile", recursiveFileLookup=True)
+    described = listing.select("path", "length", F.unix_millis("modificationTime")).collect()
+    return [DataFile(path.removeprefix(f"{table.location}/"), *rest) for path, *rest in described]
+
 
 def partition_columns(table: Folder) -> list[str]:
     """The columns whose values stand in the names of a table's folders, as ``<column>=<value>``."""

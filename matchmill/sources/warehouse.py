@@ -23,7 +23,7 @@ from matchmill.session import fit_for_scale
 from matchmill.sources.exchange import PARKED, Exchange
 from matchmill.sources.folders import DataFile, Folder
 from matchmill.sources.formats import READ_OPTIONS, WRITE_OPTIONS
-from matchmill.sources.scans import partition_columns, scan
+from matchmill.sources.scans import data_files, partition_columns, scan
 from matchmill.sources.schemas import DECLARED, EXTRACT_SUFFIX
 from matchmill.sources.scratch import new_folder
 
@@ -87,7 +87,7 @@ class Warehouse:
     def files(self, name: str) -> list[DataFile]:
         """The files that hold the table's rows."""
         location = self.location(name)
-        files = list(Folder(self.spark, location).files_in())
+        files = data_files(self.spark, location)
         if not _is_parked(location):
             return files
         root, _, path = location.rsplit("/", 2)
@@ -181,17 +181,17 @@ class Warehouse:
         path, staging = f"{name}.parquet", _staging(name)
         concurrently(self.spark, lambda folder: self._write(replacements[folder], f"{staging}/{folder}"), replacements)
         exchange = Exchange([file.name for file in self.folder.files_in(staging)], list(retired))
+        own = {file.name for file in retired if self._own_writes.intersection(_WRITE_ID.findall(file.name))}
         with _RENAMING:
-            before = set(self.folder.files_in(path))
-            if not before.issuperset(retired):
+            if not all(self.folder.holds(path, file) for file in retired):
                 raise ConcurrentChangeError([path])
             notes = (note.partition(".") for note in self.folder.names_in("_notes"))
             qualities = [quality for table, _, quality in notes if table == name and self.is_marked(name, quality)]
+            self.folder.write_text(f"{path}/{REPLACEABLE}", "")
+            expected = self.folder.count_files(path) - len(retired) + len(exchange.added)
             exchange.begin(self.folder, path, staging)
-            self.folder.write_text(f"{PARKED}/{path}/{REPLACEABLE}", "")
-            own = {file.name for file in retired if self._own_writes.intersection(_WRITE_ID.findall(file.name))}
             exchange.finish(self.folder, path, _archived(path), own)
-        if len(self.files(name)) == len(before) - len(retired) + len(exchange.added):
+        if self.folder.count_files(path) == expected:
             for quality in qualities:
                 self.mark(name, quality)
         self.folder.remove_own(staging)

@@ -11,8 +11,8 @@ from matchmill.operators.unions import IncompatibleColumnsError
 from matchmill.sources.schemas import METRICS
 from matchmill.sources.tables import read_table
 from matchmill.sources.warehouse import Warehouse
-from tests.builders import arrow, body, entry, fetch, header, land, seat
-from tests.compare import JOBS, SQL, answer, assert_same, work_done
+from tests.builders import arrow, body, entry, fetch, header, land, seat, write_tables
+from tests.compare import JOBS, SQL, answer, assert_rows, assert_same, work_done
 
 PARTITIONED_BY = {
     "participants": ["champion", "win"],
@@ -58,6 +58,24 @@ def test_columns_from_folder_names_have_their_type_and_place_in_any_list_of_file
         assert_same(store.read("participants", [file]), arrow("participants", rows))
 
 
+def test_a_listing_by_spark_equals_one_by_the_file_system(spark, tmp_path, monkeypatch):
+    land_partitioned(tmp_path / "team's data", "participants", SEATS + LATER["participants"])
+    (tmp_path / "team's data/participants.parquet/_SUCCESS").write_text("done")
+    asked_for = Warehouse(spark, tmp_path / "team's data").files("participants")
+    monkeypatch.setattr("matchmill.sources.scans.MAX_FILES_ASKED_FOR", 1)
+    assert sorted(Warehouse(spark, tmp_path / "team's data").files("participants")) == sorted(asked_for)
+    assert len(asked_for) == 4
+
+
+def test_an_extract_whose_columns_have_no_value_and_no_type_is_merged(spark, tmp_path):
+    write_tables(tmp_path, match_headers=[header("M")])
+    extract = pa.table({"match_id": ["N"], "game_mode": pa.nulls(1), "remark": pa.nulls(1)})
+    pq.write_table(extract, tmp_path / "match_headers_extract.parquet")
+    for _ in range(2):
+        merged = JOBS["merge_schema_drift"](spark, str(tmp_path), str(tmp_path), table="match_headers")
+        assert_rows(merged.select(extract.column_names), [("M", "CLASSIC", None), ("N", None, None)])
+
+
 def test_a_filter_reads_only_its_partition(spark, tmp_path):
     land_partitioned(tmp_path, "participants", SEATS)
     with work_done(spark) as work:
