@@ -6,7 +6,7 @@ enough to; of two shards, only the later is visited from the earlier. Each shard
 residents and queries it with residents and visitors. The sample decides only how even the shards are, never a link.
 
 At a distance of 2, about 38% of the points are near any one boundary, so twice the points take 1.38 times the visits
-for each. Fingerprints are 8 bytes, so even at 100,000 shards less is shuffled than the texts would take.
+for each. At 100,000 shards a point is sent about 200 times, which is as many bytes as a text of a page.
 """
 
 import math
