@@ -1,7 +1,7 @@
 """A Spark session set up for this library.
 
-Results do not depend on these settings, so any session will do. Those that jobs need at scale are filled in by
-`fit_for_scale` whenever a job opens a folder, whoever made the session.
+Any session will do: the settings that jobs need for large or untidy data are filled in by `fit_for_scale` whenever a
+job opens a folder, whoever made the session.
 """
 
 from collections.abc import Mapping
@@ -21,6 +21,8 @@ FOR_SCALE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches per champion or day number a few hundred; past the default of 128 a task would sort all its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Both the JVM and Python hold several copies of a batch outside the heap; the default is eight times this.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Streams accept rows however late they come, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
