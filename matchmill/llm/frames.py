@@ -18,7 +18,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def read_plain_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return fit_for_scale(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
