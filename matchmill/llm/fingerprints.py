@@ -173,12 +173,13 @@ def _in_ranges(texts: DataFrame) -> DataFrame:
     """Cut the ring of documents into ranges, each followed by a guest copy of the next range's first document.
 
     That way a document meets its successor in one shuffle, and no window spans the corpus. The ranges start at the
-    keys of at most `MAX_RANGES` randomly drawn rows; which ones they are changes no result. A row that is repeated
-    very often is almost surely among them, and is made single before it is shuffled.
+    keys of a sample, at a rate that gives about `MAX_RANGES` at most; which ones they are changes no result. A row
+    that is repeated very often is almost surely among them, and is made single before it is shuffled.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(partitions * _RANGES_PER_PARTITION, MAX_RANGES)
-    drawn = texts.select("doc_id", "text_hash").orderBy(F.rand(0)).take(wanted)
+    keys = texts.select("doc_id", "text_hash")
+    drawn = keys.sample(wanted / max(keys.count(), wanted), seed=0).collect() or keys.take(1)
     starts = sorted(set(drawn), key=lambda row: (row.doc_id is not None, row.doc_id or 0, row.text_hash))
     listed = json.dumps([row.asDict() for row in starts])
     bounds = F.from_json(F.lit(listed), "array<struct<doc_id long, text_hash long>>")
