@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 TARGET_BYTES = 128 * 2**20
 # A table that has gained more files than this is compacted before anything more is added to it.
 MAX_NEW_FILES = 16
+# The schemes of stores that rename a folder by copying all that it holds.
+OBJECT_STORES = ("s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cosn")
 
 
 def compact_table(store: Warehouse, name: str, target_bytes: int = TARGET_BYTES) -> list[DataFile]:
@@ -59,7 +61,10 @@ def compact_if_due(store: Warehouse, names: Iterable[str]) -> None:
     """Compact those of the tables that have gained more than `MAX_NEW_FILES` files. Absent ones are passed over.
 
     Jobs that add files call this before they read the table, which bounds its small files however often they run.
+    On `OBJECT_STORES` it does nothing, since moving a table aside would cost far more than its small files do.
     """
+    if store.folder.location.partition(":")[0] in OBJECT_STORES:
+        return
 
     def check(name: str) -> None:
         path, note = f"{name}.parquet", f"_notes/{name}.compacted"
