@@ -80,7 +80,8 @@ def remove_repeats(
     size the work.
 
     A null text is empty, and a text of any length is searched whole. Rows with equal ids, such as repeated rows, take
-    nothing from each other. A row without an id neither loses bytes nor causes a loss. No rows give no rows.
+    nothing from each other. A row without an id neither loses bytes nor causes a loss. Other columns are not read,
+    whatever their names. No rows give no rows.
     """
     require_counts(min_bytes=min_bytes, block_bytes=block_bytes, crowded_pieces=crowded_pieces)
     if min_bytes > SHARD_SYMBOLS:
