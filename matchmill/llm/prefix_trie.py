@@ -23,6 +23,7 @@ from matchmill.operators.joins import skew_join
 from matchmill.operators.sequences import key_sum, running_count, with_running
 from matchmill.operators.sieve import sieved
 from matchmill.operators.unions import stacked
+from matchmill.sources.scratch import GrowingTable
 
 ROOT = ""
 # A longer piece is held in several rows.
@@ -49,11 +50,34 @@ class PrefixTrie(NamedTuple):
     ends: DataFrame
 
 
-class _Forest(NamedTuple):
-    """Tries of one height. The rows of ``shares`` add up to the `_TOTALS` of each node within its own trie."""
+class _Forest:
+    """The nodes, and shares that add up to the `_TOTALS` of each as far as tries have been grafted together."""
 
-    nodes: DataFrame
-    shares: DataFrame
+    def __init__(self, single_turns: DataFrame):
+        children = single_turns.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
+        nodes = single_turns.withColumn("tokens", F.col("turns")[0]["tokens"]).drop("turns")
+        self.nodes = stage(nodes.join(children, "node", "left").fillna({"n_children": 0}))
+        own = ["bigint(n_children = 0) AS n_leaves", "(n_convs - 1) * tokens AS saved_tokens"]
+        self._own = self.nodes.selectExpr("top", "parent", "node", "conv_id", *own)
+        self._grafts = GrowingTable(nodes.sparkSession, self._own.schema.toNullable().toDDL())
+
+    def shares(self) -> DataFrame:
+        """``top, parent, node``, one of the node's members, and a part of its totals."""
+        return self._own.unionByName(self._grafts.read())
+
+    def below_cuts(self, half: int) -> DataFrame:
+        """``node, cut, conv_id`` and the totals of each lower forest: where it hangs, and a conversation in it."""
+        tops = self.shares().where(F.col("top") == _cut_depth(half))
+        return tops.groupBy(F.col("parent").alias("node"), F.col("top").alias("cut")).agg(
+            F.min("conv_id").alias("conv_id"), *_sums()
+        )
+
+    def graft(self, paths: DataFrame, height: int) -> None:
+        """Give every node on some pieces of that height the totals that its piece carries."""
+        paths = paths.select("turns", *self._own.columns)
+        while height := height // 2:
+            paths = _cut(paths, height)
+        self._grafts.add(paths.drop("turns"))
 
 
 def prefix_trie(
@@ -72,8 +96,8 @@ def prefix_trie(
     A repeated row is a repeated turn. Rows without a ``conv_id`` are in no conversation and are left out. Other
     columns are not read, whatever their names. No conversations give no nodes, not even the root.
     """
-    if turns_per_row < 1 or turns_per_row.bit_count() > 1:
-        raise ValueError("turns_per_row must be a power of two")
+    if turns_per_row < 2 or turns_per_row.bit_count() > 1:
+        raise ValueError("turns_per_row must be a power of two, and at least 2")
     rows = stage(_sequences(conversations, F.length("text") if tokens is None else tokens, turns_per_row))
     deepest = rows.agg(F.max("length")).first()[0] or 0
     height = min(2 ** max(deepest, 1).bit_length(), turns_per_row)
@@ -81,10 +105,10 @@ def prefix_trie(
 
     for half in reversed(tall_halves):
         rows = _cut_between_rows(rows, half)
-    nodes, shares = _forest(rows.select(*_PLACE, "conv_id", F.lit(1).alias("n_convs")), height, deepest)
+    forest = _forest([], rows.withColumn("n_convs", F.lit(1)), height, deepest)
     for half in tall_halves:
-        paths = skew_join(_above_cut(rows, half), _below_cut(shares, half).drop("node"), ["conv_id", "cut"])
-        shares = _grafted(shares, paths, height)
+        lower = forest.below_cuts(half).drop("node")
+        forest.graft(skew_join(_above_cut(rows, half), lower, ["conv_id", "cut"]), height)
 
     ends = _ends(rows, height)
     if conv_ids is not None:
@@ -92,7 +116,7 @@ def prefix_trie(
         turnless = listed.join(rows.where(F.col("top") == 0), "conv_id", "left_anti")
         ends = ends.unionByName(turnless.withColumn("node", F.lit(ROOT)))
     ends = stage(ends)
-    return PrefixTrie(_described(nodes, shares, ends), ends)
+    return PrefixTrie(_described(forest.nodes, forest.shares(), ends), ends)
 
 
 def _sequences(conversations: DataFrame, tokens: Column, turns_per_row: int) -> DataFrame:
@@ -105,7 +129,7 @@ def _sequences(conversations: DataFrame, tokens: Column, turns_per_row: int) ->
         "conv_id",
         "turn",
         F.when(F.col("may_tie"), F.struct(*said)).alias("tie"),
-        _name(F.sha2("role", 256), F.col("text")).alias("symbol"),
+        F.expr(_name("sha2(role, 256)", "text")).alias("symbol"),
         F.zeroifnull(tokens).cast("long").alias("tokens"),
     )
     placed = with_running(
@@ -120,44 +144,33 @@ def _sequences(conversations: DataFrame, tokens: Column, turns_per_row: int) ->
     )
 
 
-def _forest(pieces: DataFrame, height: int, deepest: int) -> _Forest:
-    """The tries of pieces that hang from multiples of ``height`` and are no longer than that."""
-    if height == 1:
-        return _single_nodes(pieces)
+def _forest(pieces: list[DataFrame], uncut: DataFrame, height: int, deepest: int) -> _Forest:
+    """The tries of pieces that hang from multiples of ``height`` and are no longer than that.
+
+    The ``uncut`` conversations wait until they reach a cut, so one long conversation costs the short ones nothing.
+    """
     half = height // 2
-    reaches_cut = F.size("turns") >= half
-    halves = stage(_merged(_cut(pieces.where(reaches_cut), half)))
-    nodes, shares = _forest(halves.unionByName(pieces.where(~reaches_cut)) if half > 1 else halves, half, deepest)
+    is_due = F.col("length") >= half
+    halves = stage(_merged(_cut(stacked([*pieces, uncut.where(is_due)]), half).where(F.size("turns") > 0)))
+    forest = _forest([halves], uncut.where(~is_due), half, deepest) if half > 1 else _Forest(halves)
     if deepest > half:
-        paths = _above_cut(halves, half).join(_below_cut(shares, half).select("node", *_TOTALS), "node")
-        shares = _grafted(shares, paths, half)
-    return _Forest(nodes, shares)
-
-
-def _single_nodes(pieces: DataFrame) -> _Forest:
-    """Pieces of one turn as nodes, each with just its own part of the totals."""
-    children = pieces.groupBy(F.col("parent").alias("node")).agg(F.count_distinct(pieces["node"]).alias("n_children"))
-    nodes = _merged(pieces).withColumn("tokens", F.col("turns")[0]["tokens"]).drop("turns")
-    nodes = stage(nodes.join(children, "node", "left").fillna({"n_children": 0}))
-    own = {"n_leaves": (F.col("n_children") == 0).cast("long"), "saved_tokens": F.expr("(n_convs - 1) * tokens")}
-    return _Forest(nodes, nodes.withColumns(own).select("top", "parent", "node", "conv_id", *_TOTALS))
+        forest.graft(_above_cut(halves, half).join(forest.below_cuts(half).select("node", *_TOTALS), "node"), half)
+    return forest
 
 
 def _cut(pieces: DataFrame, half: int) -> DataFrame:
-    """Each piece as its first ``half`` turns, and the rest under the name of those. Other columns go to both."""
-    top, parent, node, turns = map(F.col, _PLACE)
-    upper, lower, name = F.slice(turns, 1, half), F.slice(turns, half + 1, half), F.col("name")
-    halves = [(top, parent, name, upper), (top + half, name, node, lower)]
-    both = F.array(*[F.struct(*map(Column.alias, values, _PLACE)) for values in halves])
-    named = pieces.withColumn("name", F.when(F.size(turns) >= half, _name(parent, upper["symbol"])))
-    return named.select(F.inline(both), *[c for c in pieces.columns if c not in _PLACE]).where(F.size(turns) > 0)
+    """Each piece as its first ``half`` turns, and any others under the name of those. Other columns go to both."""
+    upper, lower = (f"slice(turns, {start}, {half})" for start in (1, half + 1))
+    named = pieces.selectExpr("*", f"if(size(turns) < {half}, NULL, {_name('parent', f'{upper}.symbol')}) AS name")
+    both = f"stack(2, top, parent, name, {upper}, top + {half}, name, node, {lower}) AS ({', '.join(_PLACE)})"
+    return named.selectExpr(both, *[name for name in pieces.columns if name not in _PLACE])
 
 
 def _cut_between_rows(rows: DataFrame, half: int) -> DataFrame:
     """`_cut` for halves that fill whole rows. The digests of the upper rows are combined without gathering them."""
     reaches_cut, top, cut = F.col("length") >= _cut_depth(half), F.col("top"), F.col("cut")
-    lanes = [F.bit_xor(F.xxhash64(F.lit(lane), "top", "turns")) for lane in range(2)]
-    name = _name(F.col("parent"), F.array(*lanes).cast("string")).alias("name")
+    lanes = [f"string(bit_xor(xxhash64({lane}, top, turns)))" for lane in range(2)]
+    name = F.expr(_name("parent", *lanes)).alias("name")
     names = _above_cut(rows.where(reaches_cut), half).groupBy("conv_id", "cut", "parent").agg(name).drop("parent")
     joined = skew_join(rows.where(reaches_cut).withColumn("cut", _cut_depth(half)), names, ["conv_id", "cut"])
     parent = F.when(top >= cut, F.col("name")).otherwise(F.col("parent"))
@@ -179,29 +192,13 @@ def _above_cut(pieces: DataFrame, half: int) -> DataFrame:
     return pieces.withColumn("cut", _cut_depth(half)).where(F.col("top") < F.col("cut"))
 
 
-def _below_cut(shares: DataFrame, half: int) -> DataFrame:
-    """``node, cut, conv_id`` and the totals of each lower forest: where it hangs, and a conversation through there."""
-    tops = shares.where(F.col("top") == _cut_depth(half))
-    return tops.groupBy(F.col("parent").alias("node"), F.col("top").alias("cut")).agg(
-        F.min("conv_id").alias("conv_id"), *_sums()
-    )
-
-
-def _grafted(shares: DataFrame, paths: DataFrame, height: int) -> DataFrame:
-    """The shares, and for every node on some pieces of that height a further one: the totals that its piece carries."""
-    paths = paths.select("turns", *shares.columns)
-    while height := height // 2:
-        paths = _cut(paths, height)
-    return shares.unionByName(stage(paths.drop("turns")))
-
-
 def _ends(rows: DataFrame, height: int) -> DataFrame:
-    """``conv_id, node``: follow the last piece of each conversation through all cuts."""
-    is_last = F.col("top") + F.size("turns") == F.col("length")
-    rows = rows.where(is_last)
-    while height := height // 2:
-        rows = _cut(rows, height).where(is_last)
-    return rows.select("conv_id", "node")
+    """``conv_id, node``. The last row of a conversation is cut once for each bit of its size, the highest first."""
+    halves = ", ".join(str(height >> shift) for shift in range(1, height.bit_length()))
+    upper = "slice(turns, size(turns) - size(turns) % (2 * half) + 1, half).symbol"
+    step = f"(above, half) -> if(size(turns) & half = 0, above, {_name('above', upper)})"
+    last = rows.where(F.col("top") + F.size("turns") == F.col("length"))
+    return last.selectExpr("conv_id", f"nvl(node, aggregate(array({halves}), parent, {step})) AS node")
 
 
 def _described(nodes: DataFrame, shares: DataFrame, ends: DataFrame) -> DataFrame:
@@ -227,5 +224,5 @@ def _sums(*more: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in (*more, *_TOTALS)]
 
 
-def _name(*parts: Column) -> Column:
-    return F.substring(F.sha2(F.concat_ws(" ", *parts), 256), 1, _NAME_DIGITS)
+def _name(*parts: str) -> str:
+    return f"left(sha2(concat_ws(' ', {', '.join(parts)}), 256), {_NAME_DIGITS})"

@@ -67,7 +67,7 @@ def brute_force(rows, conv_ids=()):
         )
 
 
-@pytest.mark.parametrize(("longest", "turns_per_row"), [(1, 1024), (8, 1024), (21, 1024), (3, 1), (8, 2), (21, 4)])
+@pytest.mark.parametrize(("longest", "turns_per_row"), [(1, 1024), (8, 1024), (21, 1024), (3, 2), (8, 2), (21, 4)])
 def test_nodes_equal_brute_force_however_pieces_are_held(spark, longest, turns_per_row):
     rows = branching(longest, 60, longest)
     found = trie_report(prefix_trie(table(spark, rows), turns_per_row=turns_per_row))
