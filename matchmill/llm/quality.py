@@ -161,7 +161,7 @@ def _training(labels: DataFrame) -> DataFrame:
 def _fitted_on(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """The model alone, for which the texts without a training label need not be looked at."""
     labelled, _ = sift(keyed_texts(docs), _training(labels), ["doc_id"])
-    return fit_quality_model(document_statistics(labelled), _training(labels))
+    return fit_quality_model(stage(document_statistics(labelled)), _training(labels))
 
 
 def _matrix(statistics: pa.Array) -> np.ndarray:
