@@ -1,9 +1,11 @@
 """Adding team, role and minion count to the stored participants, from the documents that have landed already.
 
 Extraction keeps ten values of each participant, but the documents hold more. Nothing has to be fetched again for them.
+The first run widens the whole table. Later ones rewrite only the files in which a row gains or changes a value.
 """
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +14,13 @@ from pyspark.sql import functions as F
 from matchmill.functions.columns import unused_name
 from matchmill.functions.json_values import strictly
 from matchmill.ingest.documents import first_copies, object_schema, parse_headers
-from matchmill.operators.joins import salted_join
+from matchmill.operators.joins import near_keys, salted_join, skew_join
 from matchmill.operators.ranking import first_per_key
 from matchmill.operators.sieve import sift
+from matchmill.plans.patching import is_patchable, patch_table
 from matchmill.sources.layout import clustered
 from matchmill.sources.schemas import BOT
-from matchmill.sources.scratch import staged
+from matchmill.sources.scratch import checkpointed, staged
 from matchmill.sources.tables import read_table
 from matchmill.sources.warehouse import Warehouse, open_input, working_copy
 
@@ -41,7 +44,7 @@ class BackfillCounts(NamedTuple):
 
 
 def participant_details(match_documents: DataFrame) -> DataFrame:
-    """``seat, details``: the `DETAILS` and the `SOURCE` of each participant in the first copy of each match.
+    """``match_id, seat, details``: the `DETAILS` and `SOURCE` of each participant in the first copy of each match.
 
     Of entries that name the same participant the first counts, whatever else it lacks. Mistyped values are null.
     """
@@ -56,7 +59,7 @@ def participant_details(match_documents: DataFrame) -> DataFrame:
         first_copies(parse_headers(match_documents), F.col("fetch_id").alias(SOURCE), listed)
         .select("match_id", SOURCE, F.posexplode("listed").alias("place", "entry"))
         .select("match_id", SOURCE, "place", "entry.*")
-        .select(_seat().alias("seat"), "place", F.struct(*DETAILS, SOURCE).alias("details"))
+        .select("match_id", _seat().alias("seat"), "place", F.struct(*DETAILS, SOURCE).alias("details"))
     )
     return first_per_key(entries.where(F.isnotnull("seat")), ["seat"], ["place"]).drop("place")
 
@@ -67,8 +70,19 @@ def with_details(participants: DataFrame, match_documents: DataFrame) -> DataFra
     A row without a source gets nulls, or keeps what it has in columns of those names. Such rows, usually most of a
     stored table, pass by the join and are not shuffled.
     """
+    return _filled_from(staged(participant_details(match_documents)), participants)
+
+
+def outdated_matches(participants: DataFrame, details: DataFrame) -> DataFrame:
+    """The ids of the matches in which a row of the widened table lacks the `participant_details` of its seat."""
+    held = F.struct(*DETAILS, SOURCE).alias("held")
+    seats = near_keys(participants, details, "match_id").select(_seat().alias("seat"), held).distinct()
+    return skew_join(seats, details, "seat").where("NOT held <=> details").select("match_id").distinct()
+
+
+def _filled_from(details: DataFrame, participants: DataFrame) -> DataFrame:
     seat, found = unused_name(participants, "seat"), unused_name(participants, "details")
-    details = staged(participant_details(match_documents)).toDF(seat, found)
+    details = details.select("seat", "details").toDF(seat, found)
     possible, others = sift(participants.withColumn(seat, _seat()), details, [seat])
 
     def filled(name: str) -> Column:
@@ -82,7 +96,14 @@ def with_details(participants: DataFrame, match_documents: DataFrame) -> DataFra
 
 def backfill_participant_details(target: Warehouse, match_documents: DataFrame) -> BackfillCounts:
     """Replace ``participants`` by its rows `with_details`. Repeating it with the same documents changes no row."""
-    target.replace({"participants": with_details(target.read("participants"), match_documents)})
+    stored = target.read("participants")
+    kinds = {name: kind for name, (_, kind) in DETAILS.items()} | {SOURCE: "bigint"}
+    if kinds.items() <= dict(stored.dtypes).items() and is_patchable(target, "participants", stored.schema):
+        details = staged(participant_details(match_documents))
+        outdated = checkpointed(outdated_matches(stored, details))
+        patch_table(target, "participants", stored.schema, outdated, partial(_filled_from, details))
+    else:
+        target.replace({"participants": with_details(stored, match_documents)})
     counts = BackfillCounts(*target.read("participants").agg(F.count(SOURCE), F.count_if(F.isnull(SOURCE))).first())
     log.info("Backfilled participants: %d rows found a source and %d did not", *counts)
     return counts

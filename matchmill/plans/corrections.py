@@ -1,14 +1,20 @@
 """Loads in which new rows replace stored ones, and a preview of what an extract would change.
 
 As with merges, the tables change in ``out_dir``, a failed load leaves them intact, and a repeated one has no effect.
+Once a table is a flat folder there, a load rewrites only the files that hold a match whose rows it changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmill.functions.canonical_json import canonical_json
+from matchmill.functions.columns import quoted, unused_name
 from matchmill.ingest.documents import parse_headers
-from matchmill.operators.joins import measured_join, near_keys, salted_join
+from matchmill.operators.joins import measured_join, near_keys, salted_join, skew_join
 from matchmill.operators.ranking import last_per_key
+from matchmill.operators.unions import comparable, stacked
+from matchmill.plans.merge import MERGED
+from matchmill.plans.patching import is_patchable, patch_table
 from matchmill.sources.schemas import MATCH_HEADERS
 from matchmill.sources.scratch import checkpointed
 from matchmill.sources.tables import conformed, read_table, with_stored_names
@@ -29,6 +35,36 @@ def with_matches_replaced(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return kept.unionByName(fresh, allowMissingColumns=True)
 
 
+def differing_matches(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The ids of those matches of ``fresh`` that are not stored with exactly its rows. Repeats count; nulls equal."""
+    sign = unused_name(stacked([stored, fresh]), "sign")
+    nearby = near_keys(stored, fresh, "match_id")
+    both = stacked([nearby.withColumn(sign, F.lit(-1)), fresh.withColumn(sign, F.lit(1))])
+    row = F.struct(*[quoted(name) for name in both.columns if name != sign])
+    return (
+        both.groupBy("match_id", row.alias("row"))
+        .agg(F.sum(sign).alias("balance"), F.max(sign).alias("newest"))
+        .groupBy("match_id")
+        .agg(F.expr("bool_or(balance != 0) AND max(newest) = 1").alias("differs"))
+        .where("differs")
+        .drop("differs")
+    )
+
+
+def replace_matches(target: Warehouse, name: str, stored: DataFrame, fresh: DataFrame) -> None:
+    """Make a table, which was read as ``stored``, its rows `with_matches_replaced`.
+
+    The rows of ``fresh`` are distinct and have ids, so a table that a merge has freed of repeats stays free of them.
+    """
+    schema = stacked([stored, fresh]).schema
+    if not is_patchable(target, name, schema):
+        target.replace({name: with_matches_replaced(stored, fresh)})
+        return
+    changed = checkpointed(differing_matches(stored, fresh))
+    news = skew_join(fresh, changed, "match_id")
+    patch_table(target, name, schema, changed, lambda rows: with_matches_replaced(rows, news), lasting=[MERGED])
+
+
 def upsert_match_headers(target: Warehouse, headers: DataFrame) -> DataFrame:
     """Let each of ``headers``, one per match, replace all stored rows of its match.
 
@@ -37,7 +73,7 @@ def upsert_match_headers(target: Warehouse, headers: DataFrame) -> DataFrame:
     stored, headers = target.read("match_headers"), checkpointed(headers)
     known = near_keys(stored, headers, "match_id").select("match_id", F.lit("updated").alias("action")).distinct()
     actions = checkpointed(headers.select("match_id").join(known, "match_id", "left").fillna({"action": "inserted"}))
-    target.replace({"match_headers": with_matches_replaced(stored, headers)})
+    replace_matches(target, "match_headers", stored, headers)
     return salted_join(target.read("match_headers"), actions, "match_id", "left").fillna({"action": "kept"})
 
 
@@ -45,13 +81,15 @@ def replace_reloaded_matches(target: Warehouse, extract: DataFrame) -> None:
     """Let an extract's distinct rows replace the stored participants match by match, so no match mixes the two.
 
     Columns that the stored table lacks are dropped. Rows without a match id are written to a table of their own.
+    Nested cells become JSON text where the stored table holds them so, as it does after a merge.
     """
     stored, extract = with_stored_names(target.read("participants")), with_stored_names(extract)
     added_columns = [name for name in extract.columns if name not in stored.columns]
-    fresh = extract.where(F.isnotnull("match_id")).drop(*added_columns).distinct()
-    target.replace(
-        {"participants": with_matches_replaced(stored, fresh), UNKEYED_TABLE: extract.where(F.isnull("match_id"))}
-    )
+    fresh = extract.where(F.isnotnull("match_id")).drop(*added_columns)
+    if canonical_json(stored).dtypes == stored.dtypes:
+        fresh = comparable(fresh)
+    target.replace({UNKEYED_TABLE: extract.where(F.isnull("match_id"))})
+    replace_matches(target, "participants", stored, fresh.distinct())
 
 
 def extract_change_report(participants: DataFrame, extract: DataFrame) -> DataFrame:

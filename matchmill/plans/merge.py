@@ -18,12 +18,12 @@ from matchmill.sources.scratch import checkpointed
 from matchmill.sources.tables import with_stored_names
 from matchmill.sources.warehouse import Warehouse, open_input, working_copy
 
-_MERGED = "merged"
+MERGED = "merged"
 
 
 def is_merged(target: Warehouse, name: str) -> bool:
     """Whether a merge was the last to change the table, which therefore has no repeated rows."""
-    return target.is_marked(name, _MERGED)
+    return target.is_marked(name, MERGED)
 
 
 def merge_into(target: Warehouse, extracts: Mapping[str, DataFrame]) -> None:
@@ -44,7 +44,7 @@ def merge_into(target: Warehouse, extracts: Mapping[str, DataFrame]) -> None:
     target.replace(clustered(rewritten))
     target.append(clustered(unseen))
     for name in extracts:
-        target.mark(name, _MERGED)
+        target.mark(name, MERGED)
 
 
 def merge_tables(target: Warehouse, extracts: Mapping[str, DataFrame]) -> DataFrame:

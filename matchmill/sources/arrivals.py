@@ -50,7 +50,7 @@ class Arrivals:
     def _follow(self, exchange: Exchange) -> None:
         names, retired = set(exchange.added), set(map(self._entry, exchange.retired))
         added = {entry for entry, file in self._files.items() if file.name in names}
-        if len(added) == len(names) and retired <= self._known:
+        if exchange.same_rows and len(added) == len(names) and retired <= self._known:
             self._known = self._known - retired | added
 
     def _read(self, entries: set[str]) -> DataFrame:

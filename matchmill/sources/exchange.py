@@ -16,19 +16,20 @@ PARKED = "_exchanging"
 
 
 class Exchange(NamedTuple):
-    """The names of the files ``added`` to a table, and the files ``retired`` for them, which held the same rows."""
+    """The names of the files ``added`` to a table, the files ``retired`` for them, and if no row changed by it."""
 
     added: list[str]
     retired: list[DataFile]
+    same_rows: bool = True
 
     @classmethod
     def latest(cls, folder: Folder, path: str) -> "Exchange":
         """The last exchange that was begun in the table at ``path``; without any, an empty one."""
-        added, retired = json.loads(folder.read_text(_note(path)) or "[[], []]")
-        return cls(added, [DataFile(*file) for file in retired])
+        added, retired, *rest = json.loads(folder.read_text(_note(path)) or "[[], []]")
+        return cls(added, [DataFile(*file) for file in retired], *rest)
 
     def surplus(self, present: Collection[str]) -> set[str]:
-        """Those files of a parked table whose rows its other files hold too."""
+        """Those files of a parked table that do not count: the old once all the new are there, and else the new."""
         is_complete = set(self.added) <= set(present)
         return set(present).intersection([file.name for file in self.retired] if is_complete else self.added)
 

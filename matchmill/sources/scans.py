@@ -14,7 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from matchmill.functions.columns import quoted
 from matchmill.operators.unions import widened
@@ -41,6 +41,17 @@ def partition_columns(table: Folder) -> list[str]:
     return [unquote(part.partition("=")[0]) for part in first.name.split("/")[:-1] if "=" in part] if first else []
 
 
+def common_schema(spark: SparkSession, location: str) -> StructType | None:
+    """The `bare` schema of the Parquet files at a location, or None if they disagree on a type."""
+    rows = _unless_types_clash(lambda _: spark.read.parquet(location, mergeSchema=True), ())
+    return None if rows is None else bare(rows.schema)
+
+
+def bare(schema: StructType) -> StructType:
+    """Only the names and types of the columns, so that the schemas of different writers can be compared."""
+    return StructType([StructField(field.name, field.dataType) for field in schema]).toNullable()
+
+
 def scan(
     spark: SparkSession,
     location: str,

@@ -10,7 +10,7 @@ import logging
 import re
 import threading
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 from itertools import islice
 from urllib.parse import quote, unquote
@@ -98,6 +98,11 @@ class Warehouse:
         """The columns by which the table is filed in folders, if any."""
         return partition_columns(Folder(self.spark, self.location(name)))
 
+    def is_flat(self, name: str) -> bool:
+        """Whether the table is a Parquet folder of this warehouse without partitions, to which files can be added."""
+        path = f"{name}.parquet"
+        return self.folder.exists(path) and not self.folder.is_file(path) and not self.partition_columns(name)
+
     def read(self, name: str, files: Sequence[DataFile] = (), schema: StructType | None = None) -> DataFrame:
         """A `scan` of the table with all its columns, as stored; or of just the given `files` of it."""
         location = self.location(name)
@@ -164,7 +169,7 @@ class Warehouse:
             stored = self.read(name) if self.has(name) else rows.limit(0)
             if stored.dtypes != rows.dtypes:
                 raise ValueError(f"Rows added to {name} must have its columns")
-            if self.folder.exists(path) and not self.folder.is_file(path) and not self.partition_columns(name):
+            if self.is_flat(name):
                 self._write(rows, staging := _staging(name))
                 for file in list(self.folder.files_in(staging)):
                     self.folder.move(f"{staging}/{file.name}", f"{path}/{file.name}")
@@ -176,11 +181,22 @@ class Warehouse:
 
         concurrently(self.spark, extend, tables)
 
-    def exchange(self, name: str, retired: Sequence[DataFile], replacements: Mapping[str, DataFrame]) -> None:
-        """Replace some files of a Parquet table by the same rows, given for each of its folders. Its marks hold."""
+    def exchange(
+        self,
+        name: str,
+        retired: Sequence[DataFile],
+        replacements: Mapping[str, DataFrame],
+        same_rows: bool = True,
+        lasting: Collection[str] = (),
+    ) -> None:
+        """Replace some files of a Parquet table by rows given for each of its folders.
+
+        If those are the ``same_rows``, all its marks hold. Otherwise only the ``lasting`` ones do, and incremental
+        jobs see the files as gone and arrived.
+        """
         path, staging = f"{name}.parquet", _staging(name)
         concurrently(self.spark, lambda folder: self._write(replacements[folder], f"{staging}/{folder}"), replacements)
-        exchange = Exchange([file.name for file in self.folder.files_in(staging)], list(retired))
+        exchange = Exchange([file.name for file in self.folder.files_in(staging)], list(retired), same_rows)
         own = {file.name for file in retired if self._own_writes.intersection(_WRITE_ID.findall(file.name))}
         with _RENAMING:
             if not all(self.folder.holds(path, file) for file in retired):
@@ -192,7 +208,7 @@ class Warehouse:
             exchange.begin(self.folder, path, staging)
             exchange.finish(self.folder, path, _archived(path), own)
         if self.folder.count_files(path) == expected:
-            for quality in qualities:
+            for quality in qualities if same_rows else set(qualities).intersection(lasting):
                 self.mark(name, quality)
         self.folder.remove_own(staging)
         self._as_read.pop(path, None)
