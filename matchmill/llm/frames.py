@@ -92,3 +92,14 @@ def join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     possible, others = (part.drop(their_id) for part in sift(docs.withColumn(their_id, own_id), renamed, [their_id]))
     joined = possible.join(renamed, same, how).drop(their_id, their_hash)
     return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
+def kept_documents(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents that are ``kept`` in ``groups``, which has a row for each of theirs. Of repeats, one stays."""
+    counted = groups.groupBy("doc_id", "text_hash", "kept").count()
+    surplus, text_hash = stage(counted.where("NOT kept OR count > 1")), unused_name(docs, "text_hash")
+    single, repeated = join_verdicts(docs, surplus, "left_anti"), surplus.where("kept")
+    if repeated.isEmpty():
+        return single
+    twins = join_verdicts(docs, repeated, "left_semi").withColumn(text_hash, F.xxhash64("text"))
+    return single.union(twins.dropDuplicates(["doc_id", text_hash]).drop(text_hash))

@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
-from matchmill.functions.columns import unused_name
 from matchmill.llm.arrays import (
     WHITE_SPACE,
     bounds_of,
@@ -39,7 +38,7 @@ from matchmill.llm.arrays import (
     split_words,
     word_hashes,
 )
-from matchmill.llm.frames import join_verdicts, keyed_texts, map_texts, stage, stage_numbered
+from matchmill.llm.frames import join_verdicts, kept_documents, keyed_texts, map_texts, stage, stage_numbered
 from matchmill.operators.components import connected_components
 from matchmill.operators.joins import skew_join
 
@@ -129,13 +128,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """One document of each of the `near_duplicate_groups`, with all its columns. Of repeated rows, one stays."""
-    counted = near_duplicate_groups(docs, threshold, shingle_words).groupBy("doc_id", "text_hash", "kept").count()
-    surplus, text_hash = stage(counted.where("NOT kept OR count > 1")), unused_name(docs, "text_hash")
-    single, repeated = join_verdicts(docs, surplus, "left_anti"), surplus.where("kept")
-    if repeated.isEmpty():
-        return single
-    twins = join_verdicts(docs, repeated, "left_semi").withColumn(text_hash, F.xxhash64("text"))
-    return single.union(twins.dropDuplicates(["doc_id", text_hash]).drop(text_hash))
+    return kept_documents(docs, near_duplicate_groups(docs, threshold, shingle_words))
 
 
 def _shingle_sets(rule: _Rule, texts: pa.Array) -> list[np.ndarray]:

@@ -18,10 +18,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchmill.functions.columns import unused_name
 from matchmill.llm.frames import stage, stage_numbered
 from matchmill.operators.joins import skew_join
 from matchmill.operators.sequences import key_sum, running_count, with_running
-from matchmill.operators.sieve import sieved
+from matchmill.operators.sieve import sieved, sift
 from matchmill.operators.unions import stacked
 from matchmill.sources.scratch import GrowingTable
 
@@ -119,22 +120,49 @@ def prefix_trie(
     return PrefixTrie(_described(forest.nodes, forest.shares(), ends), ends)
 
 
-def _sequences(conversations: DataFrame, tokens: Column, turns_per_row: int) -> DataFrame:
-    """Each conversation as one piece under the root, with its ``length``. A text is kept only to break a tie."""
+def with_last_turns(nodes: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Add the ``role`` and ``text`` of their last turn to any of the `PrefixTrie.nodes` of those conversations.
+
+    All nodes with their turns, and the ends, hold every conversation with each shared beginning stored once. Only
+    texts that the given nodes may need are shuffled, so filter them first to read just the most shared openings.
+
+    Odd rows count as in `prefix_trie`. The root gets nulls. Other columns of ``nodes`` stay, but for those two.
+    """
+    symbol, turns = unused_name(nodes, "symbol"), _turns(conversations)
+    symbols = _placed(turns, F.lit(0)).select("conv_id", "depth", F.col("symbol").alias(symbol))
+    wanted = stage(nodes.drop("role", "text").join(symbols, ["conv_id", "depth"], "left"))
+    needed = sift(turns.select(_symbol().alias(symbol), "role", "text"), wanted, [symbol])[0]
+    return skew_join(wanted, needed.distinct(), symbol, "left").drop(symbol)
+
+
+def _turns(conversations: DataFrame) -> DataFrame:
     said = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text")}
     turns = conversations.select(F.col("conv_id").cast("long"), "turn", *said).withColumns(said)
-    turns = turns.where(F.isnotnull("conv_id"))
+    return turns.where(F.isnotnull("conv_id"))
+
+
+def _symbol() -> Column:
+    return F.expr(_name("sha2(role, 256)", "text"))
+
+
+def _placed(turns: DataFrame, tokens: Column) -> DataFrame:
+    """Each turn's ``symbol, tokens, depth`` and its conversation's ``length``. A text is kept only to break a tie."""
     tied = turns.groupBy("conv_id", "turn").count().where(F.col("count") > 1)
     digested = sieved(turns, tied, ["conv_id", "turn"], "may_tie").select(
         "conv_id",
         "turn",
-        F.when(F.col("may_tie"), F.struct(*said)).alias("tie"),
-        F.expr(_name("sha2(role, 256)", "text")).alias("symbol"),
+        F.when(F.col("may_tie"), F.struct("role", "text")).alias("tie"),
+        _symbol().alias("symbol"),
         F.zeroifnull(tokens).cast("long").alias("tokens"),
     )
-    placed = with_running(
+    return with_running(
         stage_numbered(digested), ["conv_id"], ["turn", "tie", "row"], depth=running_count(), length=key_sum(F.lit(1))
     )
+
+
+def _sequences(conversations: DataFrame, tokens: Column, turns_per_row: int) -> DataFrame:
+    """Each conversation as one piece under the root, with its ``length``."""
+    placed = _placed(_turns(conversations), tokens)
     top = F.expr(f"(depth - 1) div {turns_per_row} * {turns_per_row}").alias("top")
     in_order = F.sort_array(F.collect_list(F.struct("depth", F.struct("symbol", "tokens").alias("turn"))))["turn"]
     return (

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
 from matchmill.llm.arrays import WHITE_SPACE, bounds_of, mixed, ragged, split_words, text_bytes
-from matchmill.llm.frames import keyed_texts, map_texts, stage
+from matchmill.llm.frames import kept_documents, keyed_texts, map_texts, stage
 from matchmill.llm.vantage_tree import VantageTree, pairs_within
 from matchmill.operators.components import EDGES_PER_CHUNK, connected_components
 from matchmill.operators.joins import skew_join
@@ -123,6 +123,15 @@ def simhash_groups(
     return grouped.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
 
 
+def drop_simhash_duplicates(docs: DataFrame, max_distance: int = 2, shingle_words: int = 3) -> DataFrame:
+    """One document of each of the `simhash_groups`, with all its columns, whatever their names.
+
+    Null and wordless texts make one group, and of rows that repeat an id and its text, one stays. Only the texts
+    that may be dropped are shuffled.
+    """
+    return kept_documents(docs, simhash_groups(docs, max_distance, shingle_words))
+
+
 def _fingerprints(shingle_words: int, texts: pa.Array) -> dict:
     words = split_words(texts, WHITE_SPACE)
     letters, word_bounds = text_bytes(words.values)

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchmill.llm.queries import run_simhash_groups
-from matchmill.llm.simhash import close_fingerprints, fingerprint_groups, simhash_groups
+from matchmill.llm.simhash import close_fingerprints, drop_simhash_duplicates, fingerprint_groups, simhash_groups
 from matchmill.llm.vantage_tree import LEAF_SIZE, VantageTree, pairs_within
 from tests.compare import like_a_cluster
 from tests.llm.corpus import bag, documents, edited, frame, prose, sample
@@ -111,3 +111,16 @@ def test_query_on_sample_documents(spark, medium_dir):
     smallest = smallest_ids(rows)
     expected = [(doc_id, f"{word:016x}", smallest[word]) for doc_id, word in rows]
     assert bag(run_simhash_groups(spark, medium_dir).collect()) == bag(expected)
+
+
+def test_dropping_keeps_the_first_document_of_each_group_with_its_columns(spark):
+    long = " ".join(f"word{n}" for n in range(20_000))
+    texts = [long, f"{long} more", long.upper(), "short and alone", None, "", " \n"]
+    rows = [*enumerate(texts), (3, texts[3]), (3, "another text of that id"), (None, long), (None, "without an id")]
+    smallest = smallest_ids([(doc_id, simhash(text)) for doc_id, text in rows])
+    expected = {(doc_id, text, "k", "f") for doc_id, text in rows if smallest[simhash(text)] == doc_id}
+    docs = spark.createDataFrame([(*row, "k", "f") for row in rows], ["doc_id", "text", "kept", "text_hash"])
+    kept = drop_simhash_duplicates(docs)
+    assert kept.columns == docs.columns and len(expected) == 5
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(expected, key=repr)
+    assert drop_simhash_duplicates(docs.limit(0)).isEmpty()
