@@ -26,20 +26,20 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spread(read_plain_table(spark, data_dir, name))
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Write the rows to the shared folder and read them back, letting Spark free the shuffles that made them."""
     settings = fit_for_scale(rows.sparkSession).conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return staged(rows)
+        return staged(rows, large_rows=large_rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def stage_numbered(rows: DataFrame) -> DataFrame:
+def stage_numbered(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """`stage` with a unique ``row`` number, which tells repeated rows apart and, once written, survives retries."""
-    return stage(rows.withColumn("row", F.monotonically_increasing_id()))
+    return stage(rows.withColumn("row", F.monotonically_increasing_id()), large_rows)
 
 
 def keyed_texts(docs: DataFrame, **more: Column) -> DataFrame:

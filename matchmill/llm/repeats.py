@@ -7,7 +7,8 @@ windows share a bucket, and each bucket merges the transforms of its own shards
 1. Documents are packed into blocks of bounded size. A window's anchor is its substring of lowest hash, so equal
    windows have equal anchors. Consecutive windows with one anchor form a piece.
 2. Anchors are counted over the corpus. A piece whose anchor occurs once cannot hold a repeat. A piece whose anchor is
-   crowded is cut into single windows, which go by their own hash, so that no bucket outgrows the others.
+   crowded with different pieces is cut into single windows, which go by their own hash, so that no bucket outgrows
+   the others. Copies of one piece, in however many blocks, are no crowd.
 3. Pieces go to their buckets. On both sides of the shuffle, identical ones are folded into that of the earliest
    document, which settles the later ones. Different pieces that share a key are indexed: the repeated intervals of the
    merged transform tell which of their windows an earlier document has too. The blocks then cut those out.
@@ -15,6 +16,7 @@ windows share a bucket, and each bucket merges the transforms of its own shards
 Hashes only decide where bytes meet; whether they are equal is always decided on the bytes.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -30,6 +32,7 @@ from matchmill.llm.arrays import (
     bounds_of,
     byte_strings,
     changes,
+    distinct,
     lists,
     mixed,
     portions,
@@ -39,6 +42,7 @@ from matchmill.llm.arrays import (
 )
 from matchmill.llm.bwt import SHARD_SYMBOLS, later_windows
 from matchmill.llm.frames import keyed_texts, stage, stage_numbered
+from matchmill.operators.unions import stacked
 
 BLOCK_BYTES = 4 * 2**20
 CROWDED_PIECES = 2_000
@@ -48,6 +52,10 @@ MERGE_SYMBOLS = 4 * SHARD_SYMBOLS
 _PIECE_WINDOWS, _ALL_WINDOWS = 31, 2**31 - 1
 _UNIQUE, _SHARED, _CROWDED = range(3)
 _HASHED_AT_ONCE = 2**15
+# Single windows have many times the bytes of their block, so pieces are spelled out only this many bytes at a time.
+_SPELLED_AT_ONCE = 8 * 2**20
+# A negative load is the complement of a tag for an anchor's only piece in a block, above a bit that says it repeats.
+_TAG_BITS = 14
 # The high bits of a key choose the bucket, so only its low bits travel.
 _ANCHOR_LISTS = "anchor array<int>, load array<short>"
 _PIECE_LISTS = "piece array<binary>, owner array<long>, key array<int>"
@@ -58,11 +66,11 @@ class _Block(NamedTuple):
     doc_ids: pa.Array
     bounds: np.ndarray
     data: np.ndarray
-    answers: dict[str, np.ndarray]
+    answers: dict[str, bytes]
 
 
 class _Pieces(NamedTuple):
-    """Runs of windows in a block, in text order, with the key that each is routed by."""
+    """Runs of windows in a block, with the key that each is routed by."""
 
     starts: np.ndarray
     windows: np.ndarray
@@ -89,15 +97,15 @@ def remove_repeats(
     packed = keyed_texts(docs).select("doc_id", "text").mapInArrow(
         partial(_pack, block_bytes), "doc_ids array<long>, bounds array<long>, size long, body binary"
     )
-    blocks = stage_numbered(packed).withColumnRenamed("row", "block")
+    blocks = stage_numbered(packed, large_rows=True).withColumnRenamed("row", "block")
     corpus_bytes = blocks.agg(F.sum("size")).first()[0] or 0
     buckets = max(corpus_bytes // block_bytes, 4 * docs.sparkSession.sparkContext.defaultParallelism)
 
     anchors = _ask(blocks, partial(_anchor_loads, min_bytes), _ANCHOR_LISTS, buckets)
-    blocks = blocks.join(_answer(anchors, partial(_crowding, crowded_pieces), "crowding", "byte"), "block", "left")
-    pieces = _ask(blocks, partial(_distinct_pieces, min_bytes), _PIECE_LISTS, buckets)
-    blocks = blocks.join(_answer(pieces, partial(_repeated_windows, min_bytes), "repeated", "int"), "block", "left")
-    cut = blocks.mapInArrow(
+    crowding = _answer(anchors, partial(_crowding, crowded_pieces), "crowding")
+    pieces = _ask(_with_answers(blocks, crowding), partial(_distinct_pieces, min_bytes), _PIECE_LISTS, buckets)
+    repeated = _answer(pieces, partial(_repeated_windows, min_bytes), "repeated")
+    cut = _with_answers(blocks, crowding, repeated).mapInArrow(
         lambda batches: (_cut(min_bytes, block) for block in _unpack(batches)),
         "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
     )
@@ -105,33 +113,38 @@ def remove_repeats(
 
 
 def _ask(blocks: DataFrame, questions_of: Callable, schema: str, buckets: int) -> DataFrame:
-    """One row of lists for each block and bucket. ``questions_of`` gives sorted keys and columns in their order."""
+    """Rows of lists from each block to the buckets. ``questions_of`` yields sorted keys and columns in their order."""
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _unpack(batches):
-            keys, columns = questions_of(block)
-            bucket = ((keys >> 32) * buckets >> 32).astype(np.int32)
-            starts = np.flatnonzero(changes(bucket))
-            parcels = {name: lists(np.append(starts, len(keys)), values) for name, values in columns.items()}
-            yield pa.record_batch({"bucket": bucket[starts], "block": np.full(len(starts), block.number), **parcels})
+            sent = 0
+            for keys, columns in questions_of(block):
+                bucket = ((keys >> 32) * buckets >> 32).astype(np.int32)
+                starts = np.flatnonzero(changes(bucket))
+                parcels = {name: lists(np.append(starts, len(keys)), values) for name, values in columns.items()}
+                sender = {"block": np.full(len(starts), block.number), "parcel": sent + np.arange(len(starts))}
+                yield pa.record_batch({"bucket": bucket[starts], **sender, **parcels})
+                sent += len(starts)
 
     tasks = min(buckets, 4 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return blocks.mapInArrow(deal, f"bucket int, block long, {schema}").repartitionById(tasks, "bucket")
+    return blocks.mapInArrow(deal, f"bucket int, block long, parcel long, {schema}").repartitionById(tasks, "bucket")
 
 
-def _answer(questions: DataFrame, answers_to: Callable, name: str, answer_type: str) -> DataFrame:
-    """``block, <name>``: what the buckets answer to each block's questions, in the order it asked them."""
-    asked = questions.columns[2:]
+def _answer(questions: DataFrame, answers_to: Callable, name: str) -> DataFrame:
+    """``block, parcel, <name>``: what the buckets answer to each parcel of questions, as the bytes of an array."""
+    asked = questions.columns[3:]
 
     def answer(parcels: pa.Table) -> pa.Table:
         answers = answers_to(*(pc.list_flatten(parcels[column]).combine_chunks() for column in asked))
-        bounds = bounds_of(pc.list_value_length(parcels[asked[0]]).to_numpy())
-        return parcels.select(["bucket", "block"]).append_column("answers", lists(bounds, answers))
+        bounds = bounds_of(pc.list_value_length(parcels[asked[0]]).to_numpy()) * answers.itemsize
+        return parcels.select(["block", "parcel"]).append_column(name, byte_strings(answers.view(np.uint8), bounds))
 
-    schema = f"bucket int, block long, answers array<{answer_type}>"
-    answered = questions.groupBy("bucket").applyInArrow(answer, schema)
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "answers")))["answers"]
-    return stage(answered.repartition("block").groupBy("block").agg(F.flatten(in_order).alias(name)))
+    return stage(questions.groupBy("bucket").applyInArrow(answer, f"block long, parcel long, {name} binary"))
+
+
+def _with_answers(blocks: DataFrame, *answers: DataFrame) -> DataFrame:
+    """Each block right after its answers, in the order it asked. A sort can spill, which lists of answers could not."""
+    return stacked([blocks, *answers]).repartition("block").sortWithinPartitions("block", F.asc_nulls_last("parcel"))
 
 
 def _pack(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,14 +161,19 @@ def _pack(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
+    """The blocks among some rows, each with the answers that precede it."""
+    answers = defaultdict(bytes)
     for batch in batches:
-        for row in batch.to_struct_array():
-            data = np.frombuffer(pa.decompress(row["body"].as_buffer(), row["size"].as_py(), "zstd"), np.uint8)
-            answers = {
-                name: row[name].values.to_numpy() if row[name].is_valid else np.empty(0, np.int32)
-                for name in {"crowding", "repeated"} & set(batch.column_names)
-            }
-            yield _Block(row["block"].as_py(), row["doc_ids"].values, row["bounds"].values.to_numpy(), data, answers)
+        is_block = batch["body"].is_valid().to_numpy(zero_copy_only=False)
+        for start, end in portions(is_block, 1):
+            for name in {"crowding", "repeated"} & set(batch.column_names):
+                answers[name] += text_bytes(batch[name][start:end])[0].tobytes()
+            if is_block[end - 1]:
+                row = batch.to_struct_array()[end - 1]
+                data = np.frombuffer(pa.decompress(row["body"].as_buffer(), row["size"].as_py(), "zstd"), np.uint8)
+                bounds = row["bounds"].values.to_numpy()
+                yield _Block(row["block"].as_py(), row["doc_ids"].values, bounds, data, answers)
+                answers = defaultdict(bytes)
 
 
 def _eight_bytes(data: np.ndarray, width: int) -> np.ndarray:
@@ -206,36 +224,62 @@ def _all_pieces(width: int, block: _Block) -> _Pieces:
     return _split(runs, np.full(len(starts), _PIECE_WINDOWS))[0]
 
 
-def _anchor_loads(width: int, block: _Block) -> tuple[np.ndarray, dict]:
-    """A block's anchors, each with its number of different pieces, or 2 if its only piece is repeated."""
+def _anchor_loads(width: int, block: _Block) -> Iterator[tuple[np.ndarray, dict]]:
+    """A block's anchors, each with its number of different pieces, or with a tag if it has only one."""
     starts, windows, keys = _all_pieces(width, block)
     eights = _eight_bytes(block.data, width)
     contents = mixed(_hashes(eights, starts, width)) ^ _hashes(eights, starts + windows - 1, width)
     anchors, anchor_of, occurrences = np.unique(keys, return_inverse=True, return_counts=True)
     repeated = np.flatnonzero(occurrences[anchor_of] > 1)
     different = repeated[np.unique(contents[repeated], return_index=True)[1]]
-    loads = np.maximum(np.bincount(anchor_of[different], minlength=len(anchors)), np.minimum(occurrences, 2))
-    return anchors, {"anchor": anchors.astype(np.int32), "load": np.minimum(loads, 2**15 - 1).astype(np.int16)}
+    counts, tags = np.bincount(anchor_of[different], minlength=len(anchors)), np.empty(len(anchors), np.int64)
+    tags[anchor_of] = contents >> 64 - _TAG_BITS
+    loads = np.where(counts > 1, np.minimum(counts, 2**15 - 1), ~(tags << 1 | (occurrences > 1)))
+    yield anchors, {"anchor": anchors.astype(np.int32), "load": loads.astype(np.int16)}
 
 
 def _crowding(crowded_pieces: int, anchors: pa.Array, loads: pa.Array) -> np.ndarray:
     """Class each anchor of a bucket by its load in the corpus. Anchors whose hashes collide only seem more common."""
-    anchor_of = anchors.dictionary_encode().indices.to_numpy()
-    totals = np.bincount(anchor_of, loads.to_numpy())
-    return np.select([totals == 1, totals <= crowded_pieces], [_UNIQUE, _SHARED], _CROWDED).astype(np.int8)[anchor_of]
-
-
-def _suspect_pieces(width: int, block: _Block) -> tuple[_Pieces, pa.Array, np.ndarray]:
-    """The pieces of a block that may hold a repeat, with their bytes and the ids of their documents."""
+    anchor_of, loads = anchors.dictionary_encode().indices.to_numpy().astype(np.int64), loads.to_numpy()
+    tagged = loads < 0
+    totals = np.bincount(anchor_of, np.where(tagged, 1 + (~loads & 1), loads))
+    seen = distinct(anchor_of[tagged] << _TAG_BITS | ~loads[tagged] >> 1)
+    tags = np.bincount(seen >> _TAG_BITS, minlength=len(totals))
+    # Once half of all tags are taken, they no longer tell how many pieces there are.
+    crowded = (tags + np.bincount(anchor_of, loads * ~tagged) > crowded_pieces) | (tags > 2 ** (_TAG_BITS - 1))
+    return np.select([totals == 1, crowded], [_UNIQUE, _CROWDED], _SHARED).astype(np.int8)[anchor_of]
+
+
+def _suspect_pieces(width: int, block: _Block) -> _Pieces:
+    """The pieces of a block that may hold a repeat, those of crowded anchors as single windows."""
     pieces = _all_pieces(width, block)
-    crowding = block.answers["crowding"][np.unique(pieces.keys, return_inverse=True)[1]]
+    crowding = np.frombuffer(block.answers["crowding"], np.int8)[np.unique(pieces.keys, return_inverse=True)[1]]
     suspect = crowding != _UNIQUE
-    crowded = crowding[suspect] == _CROWDED
-    pieces, origin = _split(_Pieces(*(column[suspect] for column in pieces)), np.where(crowded, 1, _PIECE_WINDOWS))
-    eights = _eight_bytes(block.data, width)
-    pieces.keys[crowded[origin]] = mixed(_hashes(eights, pieces.starts[crowded[origin]], width))
-    owners = block.doc_ids.fill_null(0).to_numpy()[np.searchsorted(block.bounds, pieces.starts, "right") - 1]
-    return pieces, _substrings(block.data, pieces.starts, pieces.windows + width - 1), owners
+    pieces, crowded = _taken(pieces, suspect), crowding[suspect] == _CROWDED
+    bounds, eights = bounds_of(np.where(crowded, pieces.windows, 1)), _eight_bytes(block.data, width)
+    suspects = _Pieces(*(np.empty(bounds[-1], kind) for kind in (np.int32, np.int8, np.uint64)))
+    for low, high in portions(np.diff(bounds), _HASHED_AT_ONCE):
+        parts, origin = _split(_taken(pieces, slice(low, high)), np.where(crowded[low:high], 1, _PIECE_WINDOWS))
+        single = crowded[low:high][origin]
+        parts.keys[single] = mixed(_hashes(eights, parts.starts[single], width))
+        for column, values in zip(suspects, parts):
+            column[bounds[low] : bounds[high]] = values
+    return suspects
+
+
+def _spelled_out(width: int, block: _Block) -> Iterator[tuple[_Pieces, pa.Array, np.ndarray]]:
+    """The suspect pieces in key order and in bounded portions, with their bytes and the ids of their documents."""
+    suspects, doc_ids = _suspect_pieces(width, block), block.doc_ids.fill_null(0).to_numpy()
+    order, step = np.argsort(suspects.keys, kind="stable"), _SPELLED_AT_ONCE // (width + _PIECE_WINDOWS)
+    for at in range(0, len(order), step):
+        starts, windows, keys = _taken(suspects, order[at : at + step])
+        pieces = _Pieces(starts.astype(np.int64), windows.astype(np.int64), keys)
+        owners = doc_ids[np.searchsorted(block.bounds, pieces.starts, "right") - 1]
+        yield pieces, _substrings(block.data, pieces.starts, pieces.windows + width - 1), owners
+
+
+def _taken(pieces: _Pieces, which: np.ndarray | slice) -> _Pieces:
+    return _Pieces(*(column[which] for column in pieces))
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -259,10 +303,10 @@ def _fold(
     return encoded.dictionary.take(order), earliest[order], key_of[order], place[codes]
 
 
-def _distinct_pieces(width: int, block: _Block) -> tuple[np.ndarray, dict]:
-    pieces, strings, owners = _suspect_pieces(width, block)
-    strings, earliest, keys, _ = _fold(strings, owners, pieces.keys)
-    return keys, {"piece": strings, "owner": earliest, "key": keys.astype(np.int32)}
+def _distinct_pieces(width: int, block: _Block) -> Iterator[tuple[np.ndarray, dict]]:
+    for pieces, strings, owners in _spelled_out(width, block):
+        strings, earliest, keys, _ = _fold(strings, owners, pieces.keys)
+        yield keys, {"piece": strings, "owner": earliest, "key": keys.astype(np.int32)}
 
 
 def _repeated_windows(width: int, strings: pa.Array, owners: pa.Array, keys: pa.Array) -> np.ndarray:
@@ -281,16 +325,27 @@ def _repeated_windows(width: int, strings: pa.Array, owners: pa.Array, keys: pa.
     return np.where(owners > earliest[folded], _ALL_WINDOWS, repeated[folded]).astype(np.int32)
 
 
+def _removed_runs(width: int, block: _Block) -> tuple[np.ndarray, np.ndarray]:
+    """Where the first and the last window start of each run of removed windows in one document."""
+    answers, removed = np.frombuffer(block.answers["repeated"], np.int32), np.zeros(len(block.data) + 1, bool)
+    for pieces, strings, owners in _spelled_out(width, block):
+        _, earliest, _, folded = _fold(strings, owners, pieces.keys)
+        repeated, answers = np.where(owners > earliest[folded], _ALL_WINDOWS, answers[folded]), answers[len(earliest) :]
+        bits = np.unpackbits(repeated.astype("<u4").view(np.uint8), bitorder="little").reshape(-1, 32).view(bool)
+        for offset in range(pieces.windows.max()):
+            removed[pieces.starts[bits[:, offset] & (offset < pieces.windows)] + offset] = True
+    is_edge = changes(removed)
+    is_edge[block.bounds] = True
+    edges = np.flatnonzero(is_edge)
+    is_run = removed[edges[:-1]]
+    return edges[:-1][is_run], edges[1:][is_run] - 1
+
+
 def _cut(width: int, block: _Block) -> pa.RecordBatch:
-    pieces, strings, owners = _suspect_pieces(width, block)
-    _, earliest, _, folded = _fold(strings, owners, pieces.keys)
-    repeated = np.where(owners > earliest[folded], _ALL_WINDOWS, block.answers["repeated"][folded])
-    piece, offset = ragged(pieces.windows * (repeated != 0))
-    windows = (pieces.starts[piece] + offset)[repeated[piece] >> offset & 1 == 1]
-
-    doc = np.searchsorted(block.bounds, windows, "right") - 1
-    opens = changes(doc) | (np.diff(windows, prepend=0) > width)
-    doc, starts, ends = doc[opens], windows[opens], windows[np.roll(opens, -1)] + width
+    firsts, lasts = _removed_runs(width, block)
+    doc = np.searchsorted(block.bounds, firsts, "right") - 1
+    opens = changes(doc) | (firsts - np.roll(lasts, 1) > width)
+    doc, starts, ends = doc[opens], firsts[opens], lasts[np.roll(opens, -1)] + width
     stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(block.data))
     kept = block.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     span_bounds = np.searchsorted(doc, np.arange(len(block.bounds)))

@@ -10,6 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmill.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Writers and readers hold a whole row group of large rows, and by default its size is first looked at after 100 rows.
+_FOR_LARGE_ROWS = {
+    "parquet.block.size": 4 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -37,9 +44,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like `checkpointed`, but as Parquet: readers skip columns and partitions, and the planner knows the true size."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(_written(rows, *partition_by))
+def staged(rows: DataFrame, *partition_by: str, large_rows: bool = False) -> DataFrame:
+    """Like `checkpointed`, but as Parquet: readers skip columns and partitions, and the planner knows the true size.
+
+    With ``large_rows``, rows of megabytes are written and read a few at a time.
+    """
+    location = _written(rows, *partition_by, **(_FOR_LARGE_ROWS if large_rows else {}))
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 class GrowingTable:
@@ -57,9 +68,9 @@ class GrowingTable:
         return self._spark.read.schema(self._schema).parquet(*self._locations)
 
 
-def _written(rows: DataFrame, *partition_by: str) -> str:
+def _written(rows: DataFrame, *partition_by: str, **options: int | bool) -> str:
     scratch, name = Folder(rows.sparkSession, scratch_root(rows.sparkSession)), f"staged-{uuid.uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(scratch.child(name))
+    rows.write.options(**options).partitionBy(*partition_by).parquet(scratch.child(name))
     scratch.remove_at_exit(name)
     return scratch.child(name)
 

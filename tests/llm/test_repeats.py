@@ -2,6 +2,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matchmill.llm import bwt
+from matchmill.llm import bwt, repeats
 from matchmill.llm.queries import run_repeated_passages
 from matchmill.llm.repeats import remove_repeats
 from tests.llm.corpus import bag, documents, edited, prose, sample
@@ -84,6 +85,36 @@ def test_a_passage_in_most_documents_is_spread_over_buckets_and_still_found(spar
     assert_exact(spark, rows + [(n, passage) for n in range(400, 600)], 50, block_bytes=9_000, crowded_pieces=8)
 
 
+def block_of(texts):
+    (packed,) = repeats._pack(2**30, [pa.record_batch({"doc_id": list(range(len(texts))), "text": texts})])
+    return next(repeats._unpack([packed.append_column("block", pa.array([0]))]))
+
+
+def test_a_block_of_crowded_anchors_is_cut_exactly_and_in_bounded_memory():
+    texts = [prose(1, 100)] * 3_000
+    block = block_of(texts)
+    block.answers["crowding"] = np.full(len(texts[0]), repeats._CROWDED, np.int8)
+    questions = [columns for _, columns in repeats._distinct_pieces(50, block)]
+    asked = [pa.concat_arrays([pa.array(part[name]) for part in questions]) for name in ("piece", "owner", "key")]
+    block.answers["repeated"] = repeats._repeated_windows(50, *asked)
+    tracemalloc.start()
+    kept, peak = repeats._cut(50, block)["kept"], tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(questions) > 1 and kept.to_pylist() == [texts[0].encode()] + [b""] * 2_999
+    assert peak < 50 * len(block.data)
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_one_passage_in_thousands_of_blocks_is_no_crowd(copies):
+    ((_, columns),) = repeats._anchor_loads(50, block_of([prose(1, 100)] * copies))
+    from_all_blocks = [pa.array(np.tile(column, 3_000)) for column in columns.values()]
+    assert set(repeats._crowding(repeats.CROWDED_PIECES, *from_all_blocks)) == {repeats._SHARED}
+
+
+def test_windows_of_one_byte_stay_in_their_documents(spark):
+    assert_exact(spark, [(n, "abc"[: 1 + n % 3]) for n in range(30)], 1)
+
+
 @pytest.mark.parametrize("width", [3, 13])
 def test_texts_of_two_letters(spark, width):
     chance = random.Random(width)
