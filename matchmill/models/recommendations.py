@@ -3,10 +3,14 @@
 The model is item-to-item nearest neighbours (Deshpande and Karypis 2004) over sparse counts, as joins and
 aggregations. Every name takes part, however many there are: as evidence, and as a possible suggestion. Every two
 champions of a pool are counted together, and each votes for all that anyone plays beside it.
+
+Votes are as many as players times champions. So the affinities of a game's roster go to the tasks as a matrix, and only
+a player's best champions leave the task. A roster too large for that gives the same suggestions by joins.
 """
 
 import logging
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from matchmill.arguments import require_counts
 from matchmill.facts import facing, match_starts, with_start_time
 from matchmill.functions.times import SECONDS_PER_DAY
 from matchmill.operators.joins import skew_join
+from matchmill.operators.kernels import best_unplayed
 from matchmill.operators.ranking import top_per_group
 from matchmill.operators.sequences import running_count, with_running
 from matchmill.operators.unions import stacked
@@ -26,6 +31,8 @@ log = logging.getLogger(__name__)
 
 # A larger pool is dealt into slices that meet in tiles, which spreads its pairs over tasks and changes no result.
 CHAMPIONS_PER_SLICE = 64
+# A matrix of 32 MB.
+MAX_NAMES_IN_A_MATRIX = 2_000
 SUGGESTIONS_TABLE = "champion_suggestions"
 QUALITY_TABLE = "champion_suggestion_hits"
 
@@ -51,22 +58,9 @@ def champion_recommendations(history: DataFrame, count: int = 5, min_champions:
     roster = staged(_numbered_by_popularity(training))
     sizes = training.groupBy("puuid").agg(F.count("*").alias("pool"))
     sliced = staged(_in_slices(skew_join(skew_join(training, roster, "champion"), sizes, "puuid")))
-    pools = sliced.where(F.col("pool") >= min_champions).select("puuid", F.inline("champions"))
-    votes = skew_join(pools, staged(_affinities(sliced)), "feature").select(
-        "puuid", F.col("other").alias("feature"), (F.col("weight") * F.col("affinity")).alias("score")
-    )
-    # The most popular champions stand by without a vote, enough of them to fill any list.
-    last_needed = F.least(F.col("pool") + count, F.lit(roster.count())).cast("int") - 1
-    served = sliced.select("puuid", "pool").where(F.col("pool") >= min_champions).distinct()
-    reserves = served.select("puuid", F.explode(F.sequence(F.lit(0), last_needed)).alias("feature"))
-    unplayed = (
-        stacked([votes, reserves, pools.select("puuid", "feature", F.lit(True).alias("played"))])
-        .groupBy("puuid", "feature")
-        # Rounding lets popularity, not the order of floating-point sums, decide between equal champions.
-        .agg(F.rint(F.sum("score") * 1e9).alias("score"), F.max("played").alias("played"))
-        .where(F.isnull("played"))
-    )
-    best = top_per_group(unplayed, "puuid", "score", "feature", count, "suggestion_rank").join(served, "puuid")
+    served, affinities, names = sliced.where(F.col("pool") >= min_champions), _affinities(sliced), roster.count()
+    choose = _best_in_tasks if names <= MAX_NAMES_IN_A_MATRIX else _best_by_joins
+    best = choose(served, affinities, names, count)
     return skew_join(best, roster, "feature").select("puuid", "suggestion_rank", "champion")
 
 
@@ -113,6 +107,37 @@ def _affinities(sliced: DataFrame) -> DataFrame:
     return skew_join(together, played, "feature").select("feature", "other", F.expr("together / played AS affinity"))
 
 
+def _best_in_tasks(sliced: DataFrame, affinities: DataFrame, names: int, count: int) -> DataFrame:
+    """``puuid, suggestion_rank, feature``: the unplayed champions with the most votes, added up where the pools lie."""
+    known, matrix = affinities.toArrow(), np.zeros((names, names))
+    matrix[known["feature"].to_numpy(), known["other"].to_numpy()] = known["affinity"].to_numpy()
+    shared = sliced.sparkSession.sparkContext.broadcast(matrix)
+    rejoined = sliced.where(F.col("slices") > 1).groupBy("puuid").agg(F.flatten(F.collect_list("champions")))
+    pools = sliced.where(F.col("slices") == 1).select("puuid", "champions").union(rejoined)
+    schema = f"puuid {pools.schema['puuid'].dataType.simpleString()}, suggestion_rank int, feature int"
+    return pools.mapInArrow(lambda batches: best_unplayed(batches, shared.value, count), schema)
+
+
+def _best_by_joins(sliced: DataFrame, affinities: DataFrame, names: int, count: int) -> DataFrame:
+    """The same for any number of names, with a row for each player and champion that gets a vote."""
+    pools = sliced.select("puuid", F.inline("champions"))
+    votes = skew_join(pools, staged(affinities), "feature").select(
+        "puuid", F.col("other").alias("feature"), (F.col("weight") * F.col("affinity")).alias("score")
+    )
+    # The most popular champions stand by without a vote, enough of them to fill any list.
+    last_needed = F.least(F.col("pool") + count, F.lit(names)).cast("int") - 1
+    served = sliced.select("puuid", "pool").distinct()
+    reserves = served.select("puuid", F.explode(F.sequence(F.lit(0), last_needed)).alias("feature"))
+    unplayed = (
+        stacked([votes, reserves, pools.select("puuid", "feature", F.lit(True).alias("played"))])
+        .groupBy("puuid", "feature")
+        # Rounding lets popularity, not the order of floating-point sums, decide between equal champions.
+        .agg(F.rint(F.sum("score") * 1e9).alias("score"), F.max("played").alias("played"))
+        .where(F.isnull("played"))
+    )
+    return top_per_group(unplayed, "puuid", "score", "feature", count, "suggestion_rank")
+
+
 def run_champion_recommendations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 5, held_out_days: int = 28
 ) -> DataFrame:

@@ -155,6 +155,20 @@ def steps_within_piece(seats: pa.Table) -> pa.Table:
     return pa.table({"puuid": pa.array(list(steps), pa.string()), "steps": pa.array(list(steps.values()), pa.int32())})
 
 
+def best_unplayed(batches: Iterable[pa.RecordBatch], affinities: np.ndarray, count: int) -> Iterator[pa.RecordBatch]:
+    """For each pool of ``champions``, the ``count`` others that it has most affinity with. Ties go to the first."""
+    for pools in (batch.slice(at, 500) for batch in batches for at in range(0, len(batch), 500)):
+        entries, weights = pools["champions"].flatten(), np.zeros((len(pools), len(affinities)))
+        owners = np.repeat(np.arange(len(pools)), pools["champions"].value_lengths().to_numpy())
+        np.add.at(weights, (owners, entries.field("feature").to_numpy()), entries.field("weight").to_numpy())
+        votes = weights @ affinities
+        # Rounding lets popularity, not the order of floating-point sums, decide between equal champions.
+        scores = np.select([weights > 0, votes > 0], [-np.inf, np.rint(votes * 1e9)], -1)
+        rows, ranks, features = best_columns(scores, count)
+        columns = [pools["puuid"].take(rows), ranks, features.astype(np.int32)]
+        yield pa.record_batch(columns, ["puuid", "suggestion_rank", "feature"])
+
+
 def dense_rows(profiles: pa.ListArray) -> np.ndarray:
     """Lists of (feature, weight) as a matrix with a column for each feature that occurs."""
     entries = profiles.flatten()

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from matchmill.models.recommendations import champion_recommendations
-from tests.compare import assert_rows, like_a_cluster
+from tests.compare import assert_rows, assert_same, like_a_cluster, work_done
 
 
 @pytest.mark.parametrize("large_pools", [[], [65, 140, 148]], ids=["small pools", "large pools"])
@@ -23,3 +23,22 @@ def test_every_pair_and_every_vote_counts(spark, large_pools):
     rows = [(f"p{player}", f"{name:03d}", int(picks[player, name])) for player, name in np.argwhere(picks)]
     with like_a_cluster(spark):
         assert_rows(champion_recommendations(spark.createDataFrame(rows, ["puuid", "champion", "picks"])), expected)
+
+
+def four_picks_each(spark, players, names):
+    picks = f"string(pmod(hash(id), {names})) AS champion", "1 + id % 7 AS picks"
+    return spark.range(4 * players).selectExpr("string(id div 4) AS puuid", *picks)
+
+
+def test_votes_are_not_shuffled(spark):
+    players, names = 10_000, 200
+    with like_a_cluster(spark), work_done(spark) as work:
+        assert len(champion_recommendations(four_picks_each(spark, players, names)).toArrow()) == 5 * players
+    assert work.bytes_shuffled < 5 * players * names
+
+
+def test_joins_and_tasks_suggest_the_same(spark, monkeypatch):
+    history = four_picks_each(spark, 60, 150)
+    in_tasks = champion_recommendations(history).toArrow()
+    monkeypatch.setattr("matchmill.models.recommendations.MAX_NAMES_IN_A_MATRIX", 10)
+    assert_same(champion_recommendations(history), in_tasks)
