@@ -169,11 +169,11 @@ def best_unplayed(batches: Iterable[pa.RecordBatch], affinities: np.ndarray, cou
         yield pa.record_batch(columns, ["puuid", "suggestion_rank", "feature"])
 
 
-def dense_rows(profiles: pa.ListArray) -> np.ndarray:
+def dense_rows(profiles: pa.ListArray, kind: type = np.float64) -> np.ndarray:
     """Lists of (feature, weight) as a matrix with a column for each feature that occurs."""
     entries = profiles.flatten()
     features = entries.field("feature").dictionary_encode()
-    matrix = np.zeros((len(profiles), len(features.dictionary)))
+    matrix = np.zeros((len(profiles), len(features.dictionary)), kind)
     owners = np.repeat(np.arange(len(profiles)), profiles.value_lengths().to_numpy())
     matrix[owners, features.indices.to_numpy()] = entries.field("weight").to_numpy()
     return matrix
@@ -181,20 +181,59 @@ def dense_rows(profiles: pa.ListArray) -> np.ndarray:
 
 def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, rank from 1 and column of each row's ``count`` highest finite scores. Ties go to the first column."""
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-    rows, ranks = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+    left, every = scores.copy(), np.arange(len(scores))
+    best = np.empty((len(scores), min(count, scores.shape[1])), np.int64)
+    finite = np.empty(best.shape, bool)
+    for rank in range(best.shape[1]):
+        best[:, rank] = columns = left.argmax(axis=1)
+        finite[:, rank], left[every, columns] = np.isfinite(left[every, columns]), -np.inf
+    rows, ranks = np.nonzero(finite)
     return rows, (ranks + 1).astype(np.int32), best[rows, ranks]
 
 
 def nearest_in_block(block: pa.Table, count: int) -> pa.Table:
-    """The ``count`` other rows of highest cosine for each row of a small block."""
-    matrix = dense_rows(block["profile"].combine_chunks())
-    products = matrix @ matrix.T
-    cosines = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
-    np.fill_diagonal(cosines, -np.inf)
-    rows, _, others = best_columns(cosines, count)
-    ids = block["id"]
-    return pa.table({"id": ids.take(rows), "neighbour": ids.take(others), "similarity": cosines[rows, others]})
+    """The ``count`` other rows of highest cosine for each row of a block. Cosines are held a strip at a time."""
+    profiles, found = block["profile"].combine_chunks(), []
+    owners = np.repeat(np.arange(len(profiles)), profiles.value_lengths().to_numpy())
+    squares = np.bincount(owners, profiles.flatten().field("weight").to_numpy().astype(float) ** 2, len(profiles))
+    # Products are integers no larger than the largest square, and single precision holds those below 2**24 exactly.
+    by_feature = dense_rows(profiles, np.float32 if squares.max() < 2**24 else np.float64).T.copy()
+    for start in range(0, len(profiles), 64):
+        strip = slice(start, start + 64)
+        present = by_feature[by_feature[:, strip].any(axis=1)]
+        cosines = np.outer(squares[strip], squares)
+        np.divide(present[:, strip].T @ present, np.sqrt(cosines, out=cosines), out=cosines)
+        np.fill_diagonal(cosines[:, strip], -np.inf)
+        rows, _, others = best_columns(cosines, count)
+        found.append((start + rows, others, cosines[rows, others]))
+    rows, others, similarity = map(np.concatenate, zip(*found))
+    return pa.table({"id": block["id"].take(rows), "neighbour": block["id"].take(others), "similarity": similarity})
+
+
+def doublings_to_meet(
+    sample: pa.Table, batches: Iterable[pa.RecordBatch], count: int, most_doublings: int
+) -> Iterator[pa.RecordBatch]:
+    """For a sample's rows in each ordering, true neighbours and how often blocks must double for the two to share one.
+
+    A true neighbour reaches the ``bar`` of the sampled row. Of many, the ``count`` that it meets first are enough.
+    """
+    orderings, blocks = sample["ordering"].to_numpy(), sample["block"].to_numpy()
+    for rows in (batch.slice(at, 2_000) for batch in batches for at in range(0, len(batch), 2_000)):
+        their_orderings, their_blocks = rows["ordering"].to_numpy(), rows["block"].to_numpy()
+        near = np.isin(orderings, their_orderings) & np.isin(blocks >> most_doublings, their_blocks >> most_doublings)
+        if not near.any():
+            continue
+        ids, profiles, bars = (sample[name].filter(near).combine_chunks() for name in ("id", "profile", "bar"))
+        matrix = dense_rows(pa.concat_arrays([profiles, rows["profile"].cast(profiles.type)]))
+        norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+        cosines = matrix[: len(ids)] @ matrix[len(ids) :].T / np.outer(norms[: len(ids)], norms[len(ids) :])
+        is_true = (cosines >= bars.to_numpy()[:, None] - 1e-12) & (ids.to_numpy()[:, None] != rows["id"].to_numpy())
+        # Two blocks become one when the highest bit in which their numbers differ is shifted out.
+        doublings = np.frexp(blocks[near, None] ^ their_blocks)[1]
+        meets = is_true & (orderings[near, None] == their_orderings) & (doublings <= most_doublings)
+        own, _, other = best_columns(np.where(meets, -doublings, -np.inf), count)
+        columns = [ids.take(own), rows["id"].take(other), doublings[own, other]]
+        yield pa.record_batch(columns, ["id", "neighbour", "doublings"])
 
 
 def highest_cosines(

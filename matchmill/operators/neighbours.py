@@ -4,58 +4,82 @@ Rows are put in several random orders in which similar profiles tend to lie clos
 et al. 2005). Each order is cut into blocks of equal size, and a row is compared only within its blocks. Blocks are
 cut by position and not by hash value, so a profile that a third of all rows share fills many blocks, not a huge one.
 
-The more rows there are, the fewer true neighbours one order finds. So a sample of rows is compared with all rows, and
-the orders are doubled until the sample has enough of its true neighbours. Once that would take as many orders as there
+The more rows there are, the fewer true neighbours one order finds. So a sample of rows is compared with all rows, which
+tells beforehand what search gives it enough of its true neighbours, and only that search is made. Every order is one
+more shuffled copy of the rows, while larger blocks shuffle nothing more. So the orders are doubled once, then the
+blocks, and the orders again only if the largest blocks are not enough. Once that would take as many orders as there
 are blocks, every block meets every other instead, which is exact.
 """
 
+import math
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmill.arguments import require_counts
-from matchmill.operators.kernels import highest_cosines, nearest_in_block
+from matchmill.operators.joins import skew_join
+from matchmill.operators.kernels import doublings_to_meet, highest_cosines, nearest_in_block
 from matchmill.operators.ranking import top_per_group
-from matchmill.operators.sequences import key_sum, running_count, with_running
+from matchmill.operators.unions import stacked
 from matchmill.sources.scratch import staged
 
 # The sample must reach a recall well above the 0.9 that all rows are to have, since it only estimates theirs.
 SAMPLED_ROWS, MIN_SAMPLED_RECALL = 512, 0.95
+# A task holds a block as one matrix.
+MAX_BLOCK_DOUBLINGS = 7
 
 
 def nearest_neighbours(profiles: DataFrame, count: int, orderings: int = 4, block_size: int = 256) -> DataFrame:
     """``id, rank, neighbour, similarity``: ``count`` other rows for each row, or all if there are fewer.
 
     ``profiles`` has a unique ``id`` and a ``profile``, a list of ``feature`` and positive integer ``weight``.
-    Similarities are exact. The search starts with ``orderings`` orders, and adds more until `MIN_SAMPLED_RECALL` holds.
+    Similarities are exact. The search has at least ``orderings`` orders and blocks of ``block_size``, and more of both
+    until `MIN_SAMPLED_RECALL` holds.
     """
     require_counts(count=count, orderings=orderings, block_size=block_size)
-    block_size, profiles = max(block_size, count + 1), staged(profiles.select("id", "profile"))
+    # An id would be shuffled with every candidate, so a number of the same order stands in for it.
+    named = staged(_numbered(staged(profiles.select("id", "profile")), "id"))
+    numbered = named.select(F.xxhash64("id").alias("draw"), F.col("number").alias("id"), "profile")
+    found = _closest(_searched(_blocks(numbered, count, orderings, max(block_size, count + 1)), count), count)
+    for end in ("neighbour", "id"):
+        found = skew_join(found, named.select("number", "id").toDF(end, "name"), end)
+        found = found.drop(end).withColumnRenamed("name", end)
+    return found.select("id", "rank", "neighbour", "similarity")
+
+
+def _numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Add a ``number`` that rises with the order, and has no gaps within a ``slice``. Staging makes both stable."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.withColumns({"number": F.monotonically_increasing_id(), "slice": F.spark_partition_id()})
+
+
+def _blocks(profiles: DataFrame, count: int, orderings: int, block_size: int) -> DataFrame:
+    """``ordering, block, id, profile``: blocks in which the rows meet enough of their true neighbours."""
     blocks = max(profiles.count() // block_size, 1)
     if orderings < blocks:
-        bars, found, tried = staged(_sampled_bars(profiles, count, block_size)), None, 0
+        bars, orders, tried = staged(_sampled_bars(profiles, count, block_size)), [], 0
         while orderings < blocks:
-            candidates = _searched(_ordered_blocks(profiles, range(tried, orderings), block_size), count)
-            found = staged(_closest(candidates.unionByName(found.drop("rank")) if tried else candidates, count))
-            if _recall(found, bars) >= MIN_SAMPLED_RECALL:
-                return found
-            tried, orderings = orderings, 2 * orderings
-    return _closest(_searched(_paired_blocks(profiles, blocks), count), count)
-
-
-def _ordered_blocks(profiles: DataFrame, orderings: range, block_size: int) -> DataFrame:
-    """``ordering, block, id, profile``: each row's block in each of some orders."""
-    shuffled = profiles.withColumn("ordering", F.explode(F.lit(list(orderings))))
-    placed = with_running(
-        shuffled.withColumn("signature", _signature()),
-        ["ordering"],
-        ["signature", "id"],
-        place=running_count(),
-        size=key_sum(F.lit(1)),
-    )
+            orders.append(_ordered_blocks(profiles, range(tried, orderings), block_size, blocks))
+            ordered = stacked(orders)
+            doublings = _doublings_needed(ordered, bars, count, MAX_BLOCK_DOUBLINGS if tried else 0)
+            if doublings is None:
+                tried, orderings = orderings, 2 * orderings
+            elif orderings < (blocks := max(blocks >> doublings, 1)):
+                return ordered.withColumn("block", F.shiftright("block", doublings))
+    return _paired_blocks(profiles, blocks)
+
+
+def _ordered_blocks(profiles: DataFrame, orderings: range, block_size: int, blocks: int) -> DataFrame:
+    """The same columns with each row's block in each of some orders."""
+    shuffled = profiles.withColumn("ordering", F.explode(F.lit(list(orderings)))).withColumn("signature", _signature())
+    ordered = staged(_numbered(shuffled.drop("draw"), "ordering", "signature", "id").drop("signature"))
+    slices = ordered.groupBy("ordering", "slice").agg(F.count("*").alias("rows"), F.min("number").alias("first"))
+    before = F.sum("rows").over(Window.partitionBy("ordering").orderBy("slice")) - F.col("rows")
+    shifts = staged(slices.select("ordering", "slice", (before - F.col("first")).alias("shift")))
+    placed = ordered.join(F.broadcast(shifts), ["ordering", "slice"])
     # The remainder joins the last block, so that no block is too small to supply `count` neighbours.
-    last_block = F.greatest(F.floor(F.col("size") / block_size) - 1, F.lit(0))
-    block = F.least(F.floor((F.col("place") - 1) / block_size), last_block)
+    block = F.least(F.floor((F.col("number") + F.col("shift")) / block_size), F.lit(blocks - 1))
     return placed.select("ordering", block.alias("block"), "id", "profile")
 
 
@@ -74,7 +98,9 @@ def _searched(blocks: DataFrame, count: int) -> DataFrame:
 
     id_type = blocks.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, neighbour {id_type}, similarity double"
-    return blocks.groupBy("ordering", "block").applyInArrow(search, schema)
+    # A block is few bytes but much work, so adaptive execution must not merge these partitions.
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartition(tasks, "ordering", "block").groupBy("ordering", "block").applyInArrow(search, schema)
 
 
 def _closest(candidates: DataFrame, count: int) -> DataFrame:
@@ -84,18 +110,28 @@ def _closest(candidates: DataFrame, count: int) -> DataFrame:
 
 
 def _sampled_bars(profiles: DataFrame, count: int, block_size: int) -> DataFrame:
-    """``id, bar``: for `SAMPLED_ROWS` rows, the similarity of the last of their true nearest among all rows."""
-    sample = profiles.orderBy(F.xxhash64("id"), "id").limit(SAMPLED_ROWS).toArrow()
+    """``id, bar``: for the `SAMPLED_ROWS` of lowest ``draw``, the similarity of the last of their true nearest."""
+    sample = profiles.orderBy("draw", "id").limit(SAMPLED_ROWS).toArrow()
     schema = f"id {profiles.schema['id'].dataType.simpleString()}, similarity double"
     highest = profiles.mapInArrow(lambda batches: highest_cosines(sample, batches, count, block_size), schema)
     nearest = top_per_group(highest, "id", "similarity", "id", count, "rank")
     return nearest.groupBy("id").agg(F.min("similarity").alias("bar"))
 
 
-def _recall(found: DataFrame, bars: DataFrame) -> float:
-    """The share of the sample's neighbours that are among the true nearest, or tie with the last of them."""
-    is_true = F.col("similarity") >= F.col("bar") - 1e-12
-    return found.join(F.broadcast(bars), "id").agg(F.avg(is_true.cast("int"))).first()[0]
+def _doublings_needed(ordered: DataFrame, bars: DataFrame, count: int, most: int) -> int | None:
+    """How often the blocks must double for the sample to reach `MIN_SAMPLED_RECALL`, or None if over ``most`` times.
+
+    A neighbour counts if it is among the true nearest, or ties with the last of them.
+    """
+    sample = ordered.join(F.broadcast(bars), "id").toArrow()
+    meetings = ordered.mapInArrow(
+        lambda batches: doublings_to_meet(sample, batches, count, most), "id long, neighbour long, doublings int"
+    )
+    first_met = meetings.groupBy("id", "neighbour").agg((-F.min("doublings")).alias("closeness"))
+    soonest = top_per_group(first_met, "id", "closeness", "neighbour", count, "rank")
+    doublings = sorted(-row.closeness for row in soonest.collect())
+    wanted = math.ceil(MIN_SAMPLED_RECALL * count * len(sample["id"].unique()))
+    return doublings[wanted - 1] if wanted <= len(doublings) else None
 
 
 def _signature() -> Column:

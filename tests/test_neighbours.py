@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from matchmill.operators.neighbours import nearest_neighbours
-from tests.compare import tuples
+from tests.compare import tuples, work_done
 
 
 @pytest.mark.parametrize(("size", "block_size", "least_recall"), [(4_000, 32, 0.9), (48, 6, 1.0)])
@@ -20,3 +20,12 @@ def test_the_search_goes_on_until_the_true_nearest_are_found(spark, size, block_
     ids, _, neighbours, similarity = map(np.array, zip(*found))
     assert len(set(zip(ids, neighbours))) == len(found) and np.allclose(similarity, cosines[ids, neighbours])
     assert (similarity >= np.sort(cosines)[ids, -5] - 1e-12).mean() >= least_recall
+
+
+def test_a_harder_search_shuffles_no_more(spark):
+    weights = np.random.default_rng(0).multinomial(8, np.full(60, 1 / 60), 4_000)
+    rows = [(n, [(int(at), int(row[at])) for at in np.flatnonzero(row)]) for n, row in enumerate(weights)]
+    profiles = spark.createDataFrame(rows, "id long, profile array<struct<feature int, weight long>>")
+    with work_done(spark) as work:
+        assert len(nearest_neighbours(profiles, 5, block_size=8).toArrow()) == 5 * len(rows)
+    assert work.bytes_shuffled < 4_000 * len(rows)
