@@ -1,12 +1,14 @@
 """Reports on the crawl and on the state of the tables, and their repair, with results worked out by hand."""
 
+import random
+
 import pytest
 
 from matchmill.plans.conform import conform_delivery
-from matchmill.plans.repair import REPORT_TABLE, SET_ASIDE_TABLE
+from matchmill.plans.repair import REPORT_TABLE, SET_ASIDE_TABLE, repaired_tables
 from matchmill.sources.warehouse import Warehouse
 from tests.builders import at, body, entry, fetch, frame, header, naive, seat, write_tables
-from tests.compare import JOBS, assert_rows
+from tests.compare import JOBS, assert_rows, like_a_cluster, work_done
 
 LADDERS = [
     (1, "euw1", "Q", at(), [("p", "s1", "Pat", 9, 2, 1), None, ("p", "s1", None, None, 0, 0)]),
@@ -149,6 +151,17 @@ def test_repair_keeps_the_fullest_row_and_accounts_for_all_others(spark, run, tm
     assert_rows(reasons, [("null_key", 2), ("no_match", 1), ("repeated_key", 7)])
 
 
+def test_repair_judges_sound_rows_without_shuffling_them(spark):
+    dice, name_bytes = random.Random(0), 400
+    seats = [seat(f"M{n // 10}", f"p{n % 50}", dice.randbytes(name_bytes // 2).hex()) for n in range(10_000)]
+    participants = frame(spark, "participants", [*seats, *seats[:7], seat("lost", "p0"), seat("M0", None)])
+    headers = frame(spark, "match_headers", [header(f"M{n}") for n in range(1_000)])
+    with like_a_cluster(spark), work_done(spark) as work:
+        report = repaired_tables(frame(spark, "players", [("p0",)]), headers, participants)[REPORT_TABLE]
+        assert_rows(report, [("players", 1, 0, 49), ("match_headers", 1_000, 0, 0), ("participants", 10_000, 9, 0)])
+    assert work.bytes_shuffled < len(seats) * name_bytes / 4
+
+
 def test_the_directory_takes_the_latest_name_and_breaks_ties_by_name(run):
     documents = [
         fetch(1, "NA1_1", body("NA1_1", [{"puuid": "a", "summonerName": "New", "teamPosition": "TOP"}]), days=1),
