@@ -15,6 +15,7 @@ from matchmill.arguments import require_counts
 from matchmill.functions.columns import all_present
 from matchmill.operators.joins import salted_join, skew_join
 from matchmill.operators.kernels import links_in_tile
+from matchmill.operators.sieve import sieved
 from matchmill.sources.schemas import BOT
 from matchmill.sources.scratch import staged
 
@@ -55,13 +56,14 @@ def teammate_network(participants: DataFrame, min_matches: int = 3, summed: bool
         duos = staged(_ordinary_duos(seats).where(weight >= min_matches).withColumn("partners", F.lit(1)))
         return Network(duos, duos.select(*_DUO).toDF("node", "representative").limit(0), duos.limit(0))
 
-    ordinary = staged(_ordinary_duos(salted_join(seats, sizes, "match_id", "left_anti")))
     oversized = staged(salted_join(seats, sizes, "match_id").distinct())
     # The set of a player's teams is told by 128 bits, so that it need not be gathered.
     signature = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), *_TEAM)) for seed in range(2)])
     players = staged(
         oversized.groupBy("puuid").agg(F.count_distinct("match_id").alias("matches"), signature.alias("signature"))
     )
+    met = _ordinary_duos(salted_join(seats, sizes, "match_id", "left_anti"))
+    ordinary = staged(_possible_links(met, players, min_matches))
     in_crowd = shared >= min_matches
     duos = (
         ordinary.join(_shared_matches(ordinary, players, oversized), _DUO, "left")
@@ -100,6 +102,14 @@ def _ordinary_duos(seats: DataFrame) -> DataFrame:
     )
 
 
+def _possible_links(duos: DataFrame, players: DataFrame, min_matches: int) -> DataFrame:
+    """Thin out the duos, most of whom met once: too few matches make a link only between two of ``players``."""
+    for end in _DUO:
+        duos = sieved(duos, players.select(F.col("puuid").alias(end)), [end], f"{end}_listed")
+    may_link = (F.col("weight") >= min_matches) | (F.col("node_listed") & F.col("neighbour_listed"))
+    return duos.where(may_link).select(*_DUO, "weight")
+
+
 def _shared_matches(duos: DataFrame, players: DataFrame, oversized: DataFrame) -> DataFrame:
     """``node, neighbour, shared``: in how many oversized matches duos were teammates, going by the one with fewer."""
     duos = duos.select(*_DUO)

@@ -10,6 +10,7 @@ from matchmill.network.groups import _linked_groups, player_communities, premade
 from matchmill.network.links import MAX_ORDINARY_ROWS, teammate_links, teammate_network
 from matchmill.network.reach import crawl_reach
 from matchmill.operators import components, modularity
+from matchmill.sources.scratch import staged
 from matchmill.sources.tables import read_table
 from tests.builders import frame, ladder, seat
 from tests.compare import JOBS, assert_rows, assert_same, like_a_cluster, tuples
@@ -60,6 +61,15 @@ def test_two_giant_matches_confirm_links_without_being_paired_up(spark):
     assert_rows(teammate_links(ordinary.unionByName(giants, allowMissingColumns=True)), [("7", "8", 3)])
 
 
+def test_an_oversized_match_does_not_make_every_chance_meeting_be_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr("matchmill.network.links.staged", lambda rows: stored.append(staged(rows)) or stored[-1])
+    rows = [seat(f"M{n // 5}", f"p{n}") for n in range(5_000)] + [seat("again", "p0"), seat("again", "p1")]
+    rows += [seat("giant", f"p{n}") for n in range(MAX_ORDINARY_ROWS + 1)] + thrice("a", "b")
+    assert_rows(teammate_links(frame(spark, "participants", rows)), [("a", "b", 3), ("p0", "p1", 3)])
+    assert max(table.count() for table in stored) < 500
+
+
 def test_groups_follow_chains_of_three_shared_matches(run):
     twice = [row for row in thrice("c", "twice") if not row["match_id"].endswith("2")]
     rivals = [seat(f"R{n}", puuid, win=puuid == "a") for n in range(3) for puuid in ("a", "rival")]
