@@ -23,7 +23,7 @@ PLANTED = {
     "source_mixture": ("target_weight", [1.0] * 7),
     "quality_scores": ("if(doc_id IN (0, 1, 4), predicted, NULL)", [1, 1, None, None, 0, None, None]),
     "page_text": ("text", [" ".join((text or "").split()) for text in TEXTS]),
-    "secret_scan": ("spans", ["", "", "", "assign:19:31", "", "", ""]),
+    "secret_scan": ("spans", ["", "", "", "assign:13:31", "", "", ""]),
     "fingerprints": ("near_next > 0.5", [True, False, False, False, False, True, False]),
     "near_duplicates": ("component_id", [0, 0, 2, 3, 4, 5, 6]),
     "simhash_groups": ("component_id", [0, 0, 2, 3, 4, 5, 5]),
