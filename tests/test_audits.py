@@ -162,6 +162,44 @@ def test_repair_judges_sound_rows_without_shuffling_them(spark):
     assert work.bytes_shuffled < len(seats) * name_bytes / 4
 
 
+def test_repair_adds_only_players_who_keep_a_row_and_counts_null_and_repeated_ids(spark, run, tmp_path):
+    seats = [*[seat("M", "twice")] * 2, seat("M", "partly"), seat("lost", "partly"), seat(None, "partly")]
+    seats += [*[seat("lost", "orphan")] * 2, seat(None, "unplaced"), seat(None, None), seat("M", None)]
+    # An id of one kind says nothing about the same text as an id of the other kind.
+    seats += [seat("M", "M"), seat("known", "known"), seat("", "")]
+    players = [("known",), ("idle",), ("idle",), (None,), (None,)]
+    headers = [header("M"), header(""), header(""), header("unplayed"), header(None)]
+    run("repair_stored_tables", {"out_dir": str(tmp_path)}, players=players, match_headers=headers, participants=seats)
+    output = Warehouse(spark, tmp_path)
+    assert_rows(output.read("players"), [(puuid,) for puuid in ("known", "idle", "twice", "partly", "M", "")])
+    expected = [("players", 2, 3, 4), ("match_headers", 3, 2, 0), ("participants", 4, 9, 0)]
+    assert_rows(output.read(REPORT_TABLE), expected)
+    reasons = output.read(SET_ASIDE_TABLE).where("table_name = 'participants'").groupBy("reason").sum("copies")
+    assert_rows(reasons, [("null_key", 4), ("no_match", 4), ("repeated_key", 1)])
+
+
+@pytest.mark.parametrize("seats", [[], [seat("M", "a")]])
+def test_repair_reports_on_empty_tables(spark, seats):
+    tables = frame(spark, "players", []), frame(spark, "match_headers", []), frame(spark, "participants", seats)
+    expected = [("players", 0, 0, 0), ("match_headers", 0, 0, 0), ("participants", 0, len(seats), 0)]
+    assert_rows(repaired_tables(*tables)[REPORT_TABLE], expected)
+
+
+@pytest.mark.parametrize(("large", "most_scans"), [("players", 3), ("match_headers", 3), ("participants", 4)])
+def test_repair_takes_its_checks_and_its_report_from_few_scans(spark, tmp_path, large, most_scans):
+    size = 10_000
+    sound = {
+        "players": [(f"p{n}",) for n in range(size)],
+        "match_headers": [header(f"M{n}") for n in range(size)],
+        "participants": [seat(f"M{n // 100}", f"p{n % 100}") for n in range(size)],
+    }
+    tables = {name: rows if name == large else rows[:100] for name, rows in sound.items()}
+    inputs = Warehouse(spark, write_tables(tmp_path / "in", **tables)).read_all(list(tables))
+    with like_a_cluster(spark), work_done(spark) as work:
+        Warehouse(spark, tmp_path / "out").replace(repaired_tables(**inputs))
+    assert 0 < work.rows_read // size <= most_scans
+
+
 def test_the_directory_takes_the_latest_name_and_breaks_ties_by_name(run):
     documents = [
         fetch(1, "NA1_1", body("NA1_1", [{"puuid": "a", "summonerName": "New", "teamPosition": "TOP"}]), days=1),
