@@ -40,7 +40,12 @@ def skew_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", keep_salt: bool = False
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    keep_salt: bool = False,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """A `skew_join` that first looks for the hot keys of ``facts``, null included, and cuts them into parts.
 
@@ -48,9 +53,10 @@ def salted_join(
     goes by its input partition: unlike a random number that is the same when a task is retried, and unlike a hash it
     tells identical rows apart. The lookup rows of a hot key are repeated for each part.
 
-    ``keep_salt`` leaves the part in the column `SALT` for a later shuffle.
+    ``keep_salt`` leaves the part in the column `SALT` for a later shuffle. If ``facts`` are ``drawn_from`` a table by
+    a costly filter on the key, the hot keys are sought in that table, so that the filter is not run just for them.
     """
-    hot = _hot_keys(facts, key)
+    hot = _hot_keys(facts if drawn_from is None else drawn_from, key)
     if not hot:
         joined = skew_join(facts, lookup, key, how).withColumn(SALT, F.lit(0))
     else:

@@ -8,7 +8,7 @@ import logging
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from matchmill.functions.columns import unused_name
@@ -83,14 +83,16 @@ def outdated_matches(participants: DataFrame, details: DataFrame) -> DataFrame:
 def _filled_from(details: DataFrame, participants: DataFrame) -> DataFrame:
     seat, found = unused_name(participants, "seat"), unused_name(participants, "details")
     details = details.select("seat", "details").toDF(seat, found)
-    possible, others = sift(participants.withColumn(seat, _seat()), details, [seat])
+    seated = participants.withColumn(seat, _seat())
+    possible, others = sift(seated, details, [seat])
 
     def filled(name: str) -> Column:
         earlier = F.col(name) if name in participants.columns else None
         return F.when(F.isnotnull(found), F.col(found)[name]).otherwise(earlier)
 
-    joined = salted_join(possible, details, seat, "left").withColumns({n: filled(n) for n in (*DETAILS, SOURCE)})
-    (in_order,) = clustered({"participants": joined.drop(seat, found)}).values()
+    joined = salted_join(possible, details, seat, "left", drawn_from=seated)
+    widened = joined.withColumns({name: filled(name) for name in (*DETAILS, SOURCE)}).drop(seat, found)
+    (in_order,) = clustered({"participants": widened}).values()
     return others.drop(seat).unionByName(in_order, allowMissingColumns=True)
 
 
@@ -98,13 +100,18 @@ def backfill_participant_details(target: Warehouse, match_documents: DataFrame)
     """Replace ``participants`` by its rows `with_details`. Repeating it with the same documents changes no row."""
     stored = target.read("participants")
     kinds = {name: kind for name, (_, kind) in DETAILS.items()} | {SOURCE: "bigint"}
+    tallies = F.count("*").alias("rows"), F.count(SOURCE).alias("found")
     if kinds.items() <= dict(stored.dtypes).items() and is_patchable(target, "participants", stored.schema):
         details = staged(participant_details(match_documents))
         outdated = checkpointed(outdated_matches(stored, details))
         patch_table(target, "participants", stored.schema, outdated, partial(_filled_from, details))
+        tally = target.read("participants").agg(*tallies).first()
     else:
-        target.replace({"participants": with_details(stored, match_documents)})
-    counts = BackfillCounts(*target.read("participants").agg(F.count(SOURCE), F.count_if(F.isnull(SOURCE))).first())
+        # No shuffle may follow the observation: only in the stage that writes does Spark count a retried task once.
+        written = Observation()
+        target.replace({"participants": with_details(stored, match_documents).observe(written, *tallies)})
+        tally = written.get
+    counts = BackfillCounts(tally["found"], tally["rows"] - tally["found"])
     log.info("Backfilled participants: %d rows found a source and %d did not", *counts)
     return counts
 

@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from matchmill.operators import joins
 from matchmill.plans import backfill
 from matchmill.plans.backfill import backfill_participant_details, with_details
 from matchmill.sources.warehouse import Warehouse
@@ -55,8 +56,9 @@ def test_rows_without_a_source_keep_the_team_that_an_extract_gave_them(spark):
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(backfill, "with_details", lambda rows, _: rows.where(F.isnull(F.raise_error("disk full"))))
-    with pytest.raises(Exception, match="disk full"):
+    fails = F.isnull(F.raise_error("disk full"))
+    monkeypatch.setattr(backfill, "with_details", lambda *tables: with_details(*tables).where(fails))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION. disk full"):
         backfill_participant_details(store, frame(spark, "match_documents", DOCUMENTS))
     assert_same(pq.read_table(tmp_path / "participants.parquet"), arrow("participants", STORED))
 
@@ -66,3 +68,52 @@ def test_rows_of_matches_without_a_document_are_not_shuffled(spark):
     with like_a_cluster(spark), work_done(spark) as work:
         assert len(with_details(stored, frame(spark, "match_documents", DOCUMENTS)).toArrow()) == 200_000
     assert work.bytes_shuffled < 20_000
+
+
+def test_widening_counts_every_row_without_reading_the_table_back(spark, tmp_path):
+    size = 10_000
+    store = Warehouse(spark, write_tables(tmp_path, participants=STORED + [seat(f"N{n}", "ann") for n in range(size)]))
+    with like_a_cluster(spark), work_done(spark) as work:
+        counts = backfill_participant_details(store, frame(spark, "match_documents", DOCUMENTS))
+    assert counts == (5, 8 + size) and 0 < work.rows_read // size <= 3
+
+
+def test_the_search_for_hot_seats_does_not_build_the_sieve(spark):
+    documents = frame(spark, "match_documents", DOCUMENTS)
+    with like_a_cluster(spark), work_done(spark) as work:
+        with_details(frame(spark, "participants", STORED), documents)
+    assert work.rows_read == 0
+
+
+def test_a_hot_seat_is_spread_over_tasks_and_every_copy_is_filled(spark, monkeypatch):
+    placed, join = [], backfill.salted_join
+
+    def watched(*tables, **options):
+        joined = join(*tables, **options)
+        placed.extend(tuples(joined.where("puuid = 'ann'").select(F.spark_partition_id())))
+        return joined
+
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(backfill, "salted_join", watched)
+    stored = frame(spark, "participants", [seat("M", "ann"), seat("N", "ann"), seat("M", None)] * 400).repartition(8)
+    with like_a_cluster(spark):
+        found = with_details(stored, frame(spark, "match_documents", DOCUMENTS))
+        assert_rows(found.groupBy("team_id").count(), [(100, 400), (None, 800)])
+    assert len(set(placed)) > 2
+
+
+@pytest.mark.parametrize(
+    ("stored", "documents", "expected"),
+    [([], DOCUMENTS, (0, 0)), (STORED, [], (0, 13)), ([], [], (0, 0)), ([seat(None, None)] * 2, DOCUMENTS, (0, 2))],
+)
+def test_empty_tables_and_null_ids_are_counted(spark, tmp_path, stored, documents, expected):
+    store = Warehouse(spark, write_tables(tmp_path, participants=stored))
+    assert backfill_participant_details(store, frame(spark, "match_documents", documents)) == expected
+    assert store.read("participants").count() == len(stored)
+
+
+def test_a_row_that_keeps_an_earlier_source_counts_as_found(spark, tmp_path):
+    store, stored = Warehouse(spark, tmp_path), frame(spark, "participants", [seat("M", "ann"), seat("N", "ann")])
+    store.replace({"participants": stored.withColumn(backfill.SOURCE, F.lit(9).cast("long"))})
+    assert backfill_participant_details(store, frame(spark, "match_documents", DOCUMENTS)) == (2, 0)
+    assert_rows(store.read("participants").select("match_id", backfill.SOURCE), [("M", 2), ("N", 9)])
