backfill_participant_details: shuffle the documents' entries once

Symptom: After the first document of each match was chosen, its entries were shuffled and sorted again just to pick the first entry of each participant.
Evidence: At ten times sf0.1 that second shuffle moved 400,128 rows and 34 of the job's 118 MB, although all entries of a match already lay in one task.
Fix: Group the entries by match id as well as by seat, which gives the same groups and lets Spark keep the partitioning that it has.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 742 -> 625 s, shuffle 1.28 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.23 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 144 -> 144 MB; at 6 GB of input CPU 3004 -> 2127 s, shuffle 16.25 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 21.77 -> 19.40 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 1 GB of input CPU 666 -> 598 s, shuffle 1.24 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.95 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 144 -> 144 MB.

@@ -61,7 +61,8 @@ def participant_details(match_documents: DataFrame) -> DataFrame:
         .select("match_id", SOURCE, "place", "entry.*")
         .select("match_id", _seat().alias("seat"), "place", F.struct(*DETAILS, SOURCE).alias("details"))
     )
-    return first_per_key(entries.where(F.isnotnull("seat")), ["seat"], ["place"]).drop("place")
+    # A seat implies its match. Naming the match as well lets Spark group the entries where `first_copies` left them.
+    return first_per_key(entries.where(F.isnotnull("seat")), ["match_id", "seat"], ["place"]).drop("place")
 
 
 def with_details(participants: DataFrame, match_documents: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from matchmill.operators import joins
 from matchmill.plans import backfill
-from matchmill.plans.backfill import backfill_participant_details, with_details
+from matchmill.plans.backfill import backfill_participant_details, participant_details, with_details
 from matchmill.sources.warehouse import Warehouse
 from tests.builders import arrow, body, entry, fetch, frame, seat, write_tables
 from tests.compare import assert_rows, assert_same, like_a_cluster, tuples, work_done
@@ -70,6 +70,26 @@ def test_rows_of_matches_without_a_document_are_not_shuffled(spark):
     assert work.bytes_shuffled < 20_000
 
 
+def test_the_entries_of_the_documents_are_shuffled_once(spark):
+    details = participant_details(frame(spark, "match_documents", DOCUMENTS))
+    assert details._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_the_first_entry_of_a_player_is_chosen_in_each_match_apart(spark):
+    def named(*puuids):
+        return [entry(puuid, teamId=place) for place, puuid in enumerate(puuids)]
+
+    copies = [("M", named("a", "a", None, "=a")), ("M=", named(None, "a", "a")), ("", named("", "", "a"))]
+    copies += [("M", named("late", "a")), (None, named("a")), ("empty", []), ("empty", named("a")), ("bare", None)]
+    documents = [fetch(n, "asked", body(*copy)) for n, copy in enumerate(copies)] + [fetch(99, "M", None)]
+    with like_a_cluster(spark):
+        details = participant_details(frame(spark, "match_documents", documents * 2).repartition(4))
+        assert_rows(
+            details.select("match_id", "details.team_id", f"details.{backfill.SOURCE}"),
+            [("M", 0, 0), ("M", 3, 0), ("M=", 1, 1), ("", 0, 2), ("", 2, 2)],
+        )
+
+
 def test_widening_counts_every_row_without_reading_the_table_back(spark, tmp_path):
     size = 10_000
     store = Warehouse(spark, write_tables(tmp_path, participants=STORED + [seat(f"N{n}", "ann") for n in range(size)]))
