@@ -8,7 +8,7 @@ from matchmill.plans.conform import conform_delivery
 from matchmill.plans.repair import REPORT_TABLE, SET_ASIDE_TABLE, repaired_tables
 from matchmill.sources.warehouse import Warehouse
 from tests.builders import at, body, entry, fetch, frame, header, naive, seat, write_tables
-from tests.compare import JOBS, assert_rows, like_a_cluster, work_done
+from tests.compare import JOBS, all_plans_of, assert_rows, like_a_cluster, work_done
 
 LADDERS = [
     (1, "euw1", "Q", at(), [("p", "s1", "Pat", 9, 2, 1), None, ("p", "s1", None, None, 0, 0)]),
@@ -200,6 +200,35 @@ def test_repair_takes_its_checks_and_its_report_from_few_scans(spark, tmp_path,
     assert 0 < work.rows_read // size <= most_scans
 
 
+def test_repair_adds_up_its_report_at_once_and_seeks_no_rivals_among_players(spark):
+    players = frame(spark, "players", [("a",), ("a",), ("a",), ("",), ("",), (None,), (None,), ("idle",)])
+    headers = frame(spark, "match_headers", [("M", "B"), ("M", "A"), (None,)])
+    seats = frame(spark, "participants", [seat("M", "a"), seat("M", "a", kills=1), seat("M", "new"), seat(None, "x")])
+    tables = {}
+
+    def report():
+        tables.update(repaired_tables(players, headers, seats))
+        return tables[REPORT_TABLE]
+
+    rankings = [line for line in all_plans_of(spark, report).splitlines() if "min(struct(" in line]
+    assert rankings and all("match_id" in line for line in rankings)
+    assert tables[REPORT_TABLE]._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_repair_keeps_one_of_each_player_and_sets_aside_the_copies_and_the_nulls(spark):
+    players = frame(spark, "players", [("a",), ("a",), ("a",), ("",), ("",), (None,), (None,), ("A",)])
+    tables = repaired_tables(players, frame(spark, "match_headers", []), frame(spark, "participants", []))
+    assert_rows(tables["players"], [("a",), ("",), ("A",)])
+    assert_rows(
+        tables[SET_ASIDE_TABLE].drop("table_name"),
+        [("repeated_key", '{"puuid":"a"}', 2), ("repeated_key", '{"puuid":""}', 1), ("null_key", '{"puuid":null}', 2)],
+    )
+    expected = [("players", 3, 5, 0), ("match_headers", 0, 0, 0), ("participants", 0, 0, 0)]
+    assert_rows(tables[REPORT_TABLE], expected, ordered=True)
+    counts = [(f"rows_{what}", "bigint") for what in ("kept", "set_aside", "added")]
+    assert tables[REPORT_TABLE].dtypes == [("table_name", "string"), *counts]
+
+
 def test_the_directory_takes_the_latest_name_and_breaks_ties_by_name(run):
     documents = [
         fetch(1, "NA1_1", body("NA1_1", [{"puuid": "a", "summonerName": "New", "teamPosition": "TOP"}]), days=1),
