backfill_participant_details: filter stored rows by match, not by seat

Symptom: Both wide scans built and hashed a long seat key for every stored row, only to probe a Bloom filter that held ten keys per match.
Evidence: At ten times sf0.1 building the filter shuffled 386,871 rows and broadcast 25 MB, and the scan that keeps 5% of the rows took 4.6 CPU s.
Fix: Key the filter by match id, and by seat only in hot matches, which the existing sample now finds too; salted_join takes those keys as hot, in place of drawn_from.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 742 -> 625 s, shuffle 1.28 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.23 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 144 -> 144 MB; at 6 GB of input CPU 3004 -> 2127 s, shuffle 16.25 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 21.77 -> 19.40 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 1 GB of input CPU 666 -> 598 s, shuffle 1.24 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.95 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 144 -> 144 MB.

@@ -5,7 +5,7 @@
 * `measured_join` is for a lookup that is likely, but not certain, to be small.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ def salted_join(
     key: str,
     how: str = "inner",
     keep_salt: bool = False,
-    drawn_from: DataFrame | None = None,
+    hot: Mapping[str | None, int] | None = None,
 ) -> DataFrame:
     """A `skew_join` that first looks for the hot keys of ``facts``, null included, and cuts them into parts.
 
@@ -53,10 +53,10 @@ def salted_join(
     goes by its input partition: unlike a random number that is the same when a task is retried, and unlike a hash it
     tells identical rows apart. The lookup rows of a hot key are repeated for each part.
 
-    ``keep_salt`` leaves the part in the column `SALT` for a later shuffle. If ``facts`` are ``drawn_from`` a table by
-    a costly filter on the key, the hot keys are sought in that table, so that the filter is not run just for them.
+    ``keep_salt`` leaves the part in the column `SALT` for a later shuffle. If ``facts`` are drawn from a table by a
+    costly filter, pass the `hot_keys` of that table as ``hot``, so that the filter is not run just to find them.
     """
-    hot = _hot_keys(facts if drawn_from is None else drawn_from, key)
+    hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
         joined = skew_join(facts, lookup, key, how).withColumn(SALT, F.lit(0))
     else:
@@ -68,12 +68,13 @@ def salted_join(
     return joined if keep_salt else joined.drop(SALT)
 
 
-def _hot_keys(facts: DataFrame, key: str) -> dict[str | None, int]:
-    """Into how many parts to cut each hot key. It is estimated from a thin sample, since it changes no result."""
+def hot_keys(facts: DataFrame, *keys: str) -> dict[str | None, int]:
+    """Into how many parts to cut each hot value of the ``keys``. A thin sample will do, since it changes no result."""
     sampled = min(SAMPLED_PER_SALT, ROWS_PER_SALT)
     parts = F.least(F.floor(F.count("*") / sampled), F.lit(MAX_SALTS_PER_KEY))
-    counted = facts.select(key).sample(sampled / ROWS_PER_SALT, seed=0).groupBy(key).agg(parts.alias("_parts"))
-    return dict(counted.where(F.col("_parts") > 1).orderBy(F.desc("_parts"), key).limit(MAX_SALTED_KEYS).collect())
+    sample = facts.select(*keys).sample(sampled / ROWS_PER_SALT, seed=0)
+    counted = sample.select(F.explode(F.array(*keys)).alias("key")).groupBy("key").agg(parts.alias("parts"))
+    return dict(counted.where(F.col("parts") > 1).orderBy(F.desc("parts"), "key").limit(MAX_SALTED_KEYS).collect())
 
 
 def measured_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

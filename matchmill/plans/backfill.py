@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matchmill.functions.columns import unused_name
 from matchmill.functions.json_values import strictly
 from matchmill.ingest.documents import first_copies, object_schema, parse_headers
-from matchmill.operators.joins import near_keys, salted_join, skew_join
+from matchmill.operators.joins import hot_keys, near_keys, salted_join, skew_join
 from matchmill.operators.ranking import first_per_key
 from matchmill.operators.sieve import sift
 from matchmill.plans.patching import is_patchable, patch_table
@@ -68,8 +68,8 @@ def participant_details(match_documents: DataFrame) -> DataFrame:
 def with_details(participants: DataFrame, match_documents: DataFrame) -> DataFrame:
     """Every participant row once, with the `participant_details` of its seat.
 
-    A row without a source gets nulls, or keeps what it has in columns of those names. Such rows, usually most of a
-    stored table, pass by the join and are not shuffled.
+    A row without a source gets nulls, or keeps what it has in columns of those names. The rows of matches without a
+    document, usually most of a stored table, pass by the join and are not shuffled.
     """
     return _filled_from(staged(participant_details(match_documents)), participants)
 
@@ -82,16 +82,21 @@ def outdated_matches(participants: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def _filled_from(details: DataFrame, participants: DataFrame) -> DataFrame:
-    seat, found = unused_name(participants, "seat"), unused_name(participants, "details")
-    details = details.select("seat", "details").toDF(seat, found)
-    seated = participants.withColumn(seat, _seat())
-    possible, others = sift(seated, details, [seat])
+    match, seat, found = (unused_name(participants, name) for name in ("match", "seat", "details"))
+    details = details.select("match_id", "seat", "details").toDF(match, seat, found)
+    seated = participants.withColumns({match: F.col("match_id").cast("string"), seat: _seat()})
+    hot = hot_keys(seated, match, seat)
+    # A document covers a whole match, so the sieve needs just one key for it, and rows that pass by need no seat.
+    # Only a hot match is sifted by seat, as its document may name few of its rows.
+    sieve_key = F.when(F.col(match).isin(list(hot)), F.col(seat)).otherwise(F.col(match))
+    parts = sift(seated.withColumn(match, sieve_key), details.withColumn(match, sieve_key), [match])
+    possible, others = (part.drop(match) for part in parts)
 
     def filled(name: str) -> Column:
         earlier = F.col(name) if name in participants.columns else None
         return F.when(F.isnotnull(found), F.col(found)[name]).otherwise(earlier)
 
-    joined = salted_join(possible, details, seat, "left", drawn_from=seated)
+    joined = salted_join(possible, details.drop(match), seat, "left", hot=hot)
     widened = joined.withColumns({name: filled(name) for name in (*DETAILS, SOURCE)}).drop(seat, found)
     (in_order,) = clustered({"participants": widened}).values()
     return others.drop(seat).unionByName(in_order, allowMissingColumns=True)

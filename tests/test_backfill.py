@@ -70,6 +70,41 @@ def test_rows_of_matches_without_a_document_are_not_shuffled(spark):
     assert work.bytes_shuffled < 20_000
 
 
+def test_rows_are_sifted_by_their_match_without_making_their_seat(spark, store):
+    found = with_details(store.read("participants"), frame(spark, "match_documents", DOCUMENTS))
+    probes = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "xxhash64" in line]
+    assert probes and not any("xxhash64(seat" in line or "xxhash64(concat" in line for line in probes)
+
+
+def test_rows_of_a_hot_match_that_its_document_does_not_name_are_not_shuffled(spark):
+    stored = spark.range(200_000).selectExpr(
+        "'M' AS match_id", "if(id = 0, 'ann', md5(string(id))) AS puuid", "'' champion", "true win"
+    )
+    with like_a_cluster(spark), work_done(spark) as work:
+        teams = with_details(stored, frame(spark, "match_documents", DOCUMENTS)).toArrow()["team_id"]
+    assert len(teams) == 200_000 and teams.drop_null().to_pylist() == [100]
+    assert work.bytes_shuffled < 50_000
+
+
+def test_rows_that_the_document_of_their_match_does_not_name_keep_what_they_have(spark):
+    ids = [("M", "ann"), ("M", "stranger"), ("M", None), ("M", ""), ("", "ann"), (None, "ann"), (None, None)] * 2
+    stored = frame(spark, "participants", [seat(*pair) for pair in ids])
+    merged = stored.withColumns({"team_id": F.lit(7).cast("long"), "match": F.lit("x")})
+    with like_a_cluster(spark):
+        found = with_details(merged, frame(spark, "match_documents", DOCUMENTS))
+        assert_rows(
+            found.select("match_id", "puuid", "match", "team_id", backfill.SOURCE),
+            [(*pair, "x", *((100, 2) if pair == ("M", "ann") else (7, None))) for pair in ids],
+        )
+
+
+def test_match_ids_that_were_stored_as_numbers_find_their_document(spark):
+    stored = frame(spark, "participants", [seat("12", "ann"), seat("13", "ann")])
+    documents = frame(spark, "match_documents", [fetch(1, "12", body("12", [entry("ann", teamId=100)]))])
+    found = with_details(stored.withColumn("match_id", F.col("match_id").cast("long")), documents)
+    assert_rows(found.select("match_id", "team_id"), [(12, 100), (13, None)])
+
+
 def test_the_entries_of_the_documents_are_shuffled_once(spark):
     details = participant_details(frame(spark, "match_documents", DOCUMENTS))
     assert details._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
